@@ -68,11 +68,12 @@ def latest_correlations(
         x, y = x - x[:, :1], y - y[:, :1]
         for row, lookback in enumerate(lookbacks):
             n = np.minimum(shared[chunk], lookback)
-            coefficients[row, chunk] = _pearson(x[:, :lookback], y[:, :lookback], n)
+            coefficients[row, chunk] = pearson_of_rows(x[:, :lookback], y[:, :lookback], n)
     return shared, coefficients
 
 
-def _pearson(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> np.ndarray:
+def pearson_of_rows(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The coefficient of each pair of rows, which hold ``n`` values and zeros otherwise; NaN if undefined."""
     with np.errstate(all="ignore"):
         sum_x, sum_y = x.sum(axis=1), y.sum(axis=1)
         spread = np.sqrt(np.vecdot(x, x) - sum_x**2 / n) * np.sqrt(np.vecdot(y, y) - sum_y**2 / n)

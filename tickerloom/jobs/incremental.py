@@ -29,6 +29,6 @@ def update_drawdowns(store: Store, quotes: DataFrame) -> DataFrame:
     summaries = store.table("drawdown_periods", days.partitioning)
     summaries.overwrite_partitions(drawdown.period_highs(reached_periods, days.partition))
     reached_coins = rows_of(summaries.read(), quotes.select("asset").distinct())
-    drawdowns = store.keyed_table(DRAWDOWNS)
+    drawdowns = store.summary_table(DRAWDOWNS)
     drawdowns.upsert(drawdown.current_drawdowns(reached_coins, high="high"), ["asset"])
     return drawdowns.read()

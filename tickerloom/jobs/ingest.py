@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators import daily, revisions
-from tickerloom.runtime import cached, in_parallel
+from tickerloom.runtime import cached, in_parallel, on_all_cores
 from tickerloom.sinks.store import Store
 from tickerloom.sources import coin_responses, stock_responses
 from tickerloom.sources.responses import IS_USABLE, latest_pulls, payloads_of
@@ -30,7 +30,7 @@ def _admit(store: Store, market: str, payloads: DataFrame, classified: DataFrame
     verdicts = classified.selectExpr(
         "pull_id", "asset", "fetched_at", "http_status", "status", f"IF({IS_USABLE}, NULL, body) AS body"
     )
-    latest = store.keyed_table(f"{market}_latest_pulls")
+    latest = store.summary_table(f"{market}_latest_pulls")
     with cached(verdicts):
         _, current = in_parallel(
             store.spark,
@@ -61,7 +61,7 @@ def ingest_coins(store: Store, payloads: DataFrame, archive: DataFrame | None =
 
     Coins that have never had a usable pull take their rows from ``archive``, if one is given.
     """
-    pulls = _admit(store, "coin", payloads, coin_responses.parse_coin_pulls(payloads))
+    pulls = _admit(store, "coin", payloads, coin_responses.parse_coin_pulls(on_all_cores(payloads)))
     return _replace_assets(store, "coin", pulls, coin_responses.coin_rows(payloads_of(payloads, pulls)), archive)
 
 

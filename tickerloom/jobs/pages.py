@@ -118,7 +118,7 @@ def publish_stablecoins(
     alignment.require_anchor(quotes, anchor)
     basket = lists.including(lists.stablecoins(assets), anchor)
     requested = lists.including(basket, *listed)
-    metrics = checkpoint(lists.rows_of(supply.supply_metrics(quotes), requested))
+    metrics = checkpoint(lists.reduce_named(quotes, requested, supply.supply_metrics))
     dates = alignment.anchor_dates(metrics, anchor)
 
     def publish_sheets() -> None:
@@ -148,7 +148,7 @@ def _stablecoin_sheets(metrics: DataFrame, dates: DataFrame, listed: Sequence[st
 
 def publish_stablecoin_summary(store: Store, quotes: DataFrame, assets: DataFrame, anchor: str = ANCHOR) -> DataFrame:
     """The supply metrics of the anchor and of every stablecoin on its own latest date."""
-    metrics = lists.rows_of(supply.supply_metrics(quotes), lists.including(lists.stablecoins(assets), anchor))
+    metrics = lists.reduce_named(quotes, lists.including(lists.stablecoins(assets), anchor), supply.supply_metrics)
     stored = store.table(STABLECOIN_SUMMARY).overwrite(supply.latest_dates(metrics))
     store.page(STABLECOIN_SUMMARY).publish({"summary": long_sheet(stored, SUMMARY_TITLES, ["asset"])})
     return stored

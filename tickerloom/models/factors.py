@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.models import centres
 from tickerloom.operators.ranking import number_rows
-from tickerloom.operators.vectors import dot, gram_and_sum, unit_vectors
+from tickerloom.operators.vectors import gram_and_sum, project, unit_vectors
 from tickerloom.runtime import checkpoint
 from tickerloom.sinks.store import Table
 
@@ -23,11 +23,8 @@ def market_factor(series: DataFrame, calendar: np.ndarray) -> DataFrame:
     strength, direction = max(strengths[-1], 1.0), directions[:, -1]
     sign = -1 if direction @ total < 0 else 1
     coins = max(np.rint(np.trace(gram)), 1)
-    return vectors.select(
-        "asset",
-        dot("vector", sign * direction / math.sqrt(strength)).alias("loading"),
-        F.lit(float(strength / coins)).alias("explained_share"),
-    )
+    loadings = project(vectors, {"loading": sign * direction / math.sqrt(strength)})
+    return loadings.withColumn("explained_share", F.lit(float(strength / coins)))
 
 
 def discover_sectors(model: Table, series: DataFrame, calendar: np.ndarray, max_sectors: int = 12) -> DataFrame:
@@ -39,19 +36,11 @@ def discover_sectors(model: Table, series: DataFrame, calendar: np.ndarray, max_
     ``affinity`` is 1 at a sector's centre. ``matrix_order`` lists the coins sector by sector, most
     typical first, which makes a correlation matrix show its blocks.
     """
-    limits = series.withColumn(
-        "limit", F.expr("5 * get(array_sort(transform(rates, rate -> abs(rate))), CAST(size(rates) DIV 2 AS INT))")
-    )
-    limited = F.expr("IF(limit > 0, transform(rates, rate -> greatest(least(rate, limit), -limit)), rates)")
-    vectors = checkpoint(unit_vectors(limits.withColumn("rates", limited), calendar, MIN_RETURNS))
+    vectors = checkpoint(unit_vectors(series, calendar, MIN_RETURNS, prepare=_limit_outliers))
     market, *axes = _significant_directions(gram_and_sum(vectors, len(calendar))[0], max_sectors)
 
     names = [f"axis_{number}" for number in range(len(axes))]
-    projected = vectors.select(
-        "asset",
-        dot("vector", market).alias("market_part"),
-        *[dot("vector", axis).alias(name) for name, axis in zip(names, axes)],
-    )
+    projected = project(vectors, {"market_part": market, **dict(zip(names, axes))})
     length = f"sqrt({' + '.join(f'{name} * {name}' for name in names)})"
     points = checkpoint(
         projected.withColumns({name: F.expr(f"zeroifnull(try_divide({name}, {length}))") for name in names})
@@ -63,7 +52,7 @@ def discover_sectors(model: Table, series: DataFrame, calendar: np.ndarray, max_
         "1 - nearest.distance / 2 AS affinity",
         "market_part * market_part AS market_share",
     )
-    ordered = number_rows(placed, ["sector"], [F.desc("affinity"), "asset"])
+    ordered = number_rows(checkpoint(placed), ["sector"], [F.desc("affinity"), "asset"])
     sizes = dict(ordered.groupBy("sector").count().collect())
     starts = np.cumsum([0] + [sizes.get(sector, 0) for sector in range(len(axes))]).tolist()
     return ordered.select(
@@ -76,6 +65,11 @@ def discover_sectors(model: Table, series: DataFrame, calendar: np.ndarray, max_
     )
 
 
+def _limit_outliers(panel: np.ndarray) -> np.ndarray:
+    limits = 5 * np.nanmedian(np.where(panel == 0, np.nan, np.abs(panel)), axis=1, keepdims=True)
+    return np.clip(panel, -limits, limits)
+
+
 def _significant_directions(gram: np.ndarray, at_most: int) -> np.ndarray:
     """The leading eigenvectors as rows: the market and at least one more."""
     strengths, directions = np.linalg.eigh(gram)

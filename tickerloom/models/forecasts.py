@@ -6,13 +6,15 @@ and scores the examples from the cutoff on. Features look only backwards.
 
 from datetime import date
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.models import linear
-from tickerloom.operators.daily import by_date
+from tickerloom.operators.rolling import along_dates, lagged, trailing_deviation, trailing_mean
 from tickerloom.runtime import checkpoint
 from tickerloom.sinks.store import Table
 
@@ -20,31 +22,36 @@ from tickerloom.sinks.store import Table
 _FLOOR = 0.0001
 
 
-def _least_squares() -> LinearRegression:
+def _least_squares() -> GeneralizedLinearRegression:
     # One pass over the data. The slight penalty keeps collinear features solvable.
-    return LinearRegression(solver="normal", regParam=1e-6)
+    return GeneralizedLinearRegression(family="gaussian", regParam=1e-6)
 
 
-def _mean(value: Column | str, first: int = Window.unboundedPreceding, last: int = 0) -> Column:
-    return F.avg(value).over(by_date().rowsBetween(first, last))
+def _with_day(daily: DataFrame) -> DataFrame:
+    return daily.withColumn("day", F.unix_date("date"))
+
+
+def _known_before(examples: DataFrame, cutoff: date) -> DataFrame:
+    return examples.where(F.col("known_on") < F.unix_date(F.lit(cutoff)))
 
 
 def forecast_volume(model: Table, days: DataFrame, cutoff: date) -> DataFrame:
     """Forecast ln(volume) from the day before, its pull towards recent means, and the weekday."""
-    traded = days.where("volume > 0").withColumn("actual", F.log("volume"))
-    lagged = traded.withColumn("baseline", F.lag("actual").over(by_date()))
-    features = {f"to_mean_{rows}": _mean("actual", -rows, -1) - F.col("baseline") for rows in (2, 7, 28)}
-    features |= {f"weekday_{day}": F.expr(f"IF(weekday(date) = {day}, 1D, 0D)") for day in range(6)}
-    examples = checkpoint(
-        lagged.withColumns({**features, "date_before": F.lag("date").over(by_date())})
-        .where("date_before = date - 1")
-        .select("asset", "date", "actual", "baseline", *features, F.expr("actual - baseline AS label"))
-    )
-    linear.fit(model, _least_squares(), examples.where(F.col("date") < cutoff), list(features))
-    predicted = F.col("baseline") + linear.score(model)
-    return examples.where(F.col("date") >= cutoff).select(
-        "asset", "date", "actual", "baseline", predicted.alias("predicted")
-    )
+    pulls = {"to_mean_2": 2, "to_mean_7": 7, "to_mean_28": 28}
+    weekdays = {f"weekday_{day}": F.expr(f"IF(weekday(date) = {day}, 1D, 0D)") for day in range(6)}
+
+    def describe(day: np.ndarray, volume: np.ndarray) -> list[np.ndarray]:
+        level = np.log(volume)
+        baseline = np.where(lagged(day) == day - 1, lagged(level), np.nan)
+        return [level, baseline, *(lagged(trailing_mean(level, rows) - level) for rows in pulls.values())]
+
+    traded = _with_day(days.where("volume > 0"))
+    described = along_dates(traded, ["day", "volume"], ["actual", "baseline", *pulls], describe)
+    examples = checkpoint(described.where("baseline IS NOT NULL")).withColumns(weekdays)
+    training = examples.where(F.col("date") < cutoff).withColumn("label", F.expr("actual - baseline"))
+    linear.fit(model, _least_squares(), training, [*pulls, *weekdays])
+    predicted = (F.col("baseline") + linear.score(model)).alias("predicted")
+    return examples.where(F.col("date") >= cutoff).select("asset", "date", "actual", "baseline", predicted)
 
 
 def forecast_volatility(
@@ -54,62 +61,44 @@ def forecast_volatility(
 
     All terms are logarithms, so that one bad price does not swamp an asset's history.
     """
-    sized = returns.where("rate_of_return IS NOT NULL").withColumns(
-        {
-            "size": F.expr(f"ln(abs(rate_of_return) + {_FLOOR})"),
-            "baseline": F.stddev_samp("rate_of_return").over(by_date().rowsBetween(1 - horizon, 0)),
-        }
-    )
-    level = F.expr(f"ln(baseline + {_FLOOR})")
-    features = {"level": level, "week": _mean("size", -6), "month": _mean("size", -29), "ever": _mean("size")}
-    outlook = {
-        "actual": F.lead("baseline", horizon).over(by_date()),
-        "known_on": F.lead("date", horizon).over(by_date()),
-        "history": F.row_number().over(by_date()),
-    }
-    examples = checkpoint(
-        sized.withColumns(features | outlook)
-        .where(f"history >= {min_history} AND known_on IS NOT NULL")
-        .select("asset", "date", "known_on", "actual", "baseline", *features)
-        .withColumn("label", F.expr(f"ln(actual + {_FLOOR}) - level"))
-    )
-    linear.fit(model, _least_squares(), examples.where(F.col("known_on") < cutoff), list(features))
-    predicted = F.greatest(F.exp(F.col("level") + linear.score(model)) - _FLOOR, F.lit(0.0))
-    return examples.where(F.col("date") >= cutoff).select(
-        "asset", "date", "actual", "baseline", predicted.alias("predicted")
-    )
-
-
-def forecast_falls(
-    model: Table, prices: DataFrame, cutoff: date, horizon: int = 30, floor: float = 0.8
-) -> DataFrame:
+    memories = {"week": 7, "month": 30, "ever": None}
+
+    def describe(day: np.ndarray, rate: np.ndarray) -> list[np.ndarray]:
+        deviation, size = trailing_deviation(rate, horizon), np.log(np.abs(rate) + _FLOOR)
+        known_on = lagged(day, -horizon)
+        known_on[: min_history - 1] = np.nan
+        means = [trailing_mean(size, rows) for rows in memories.values()]
+        return [known_on, lagged(deviation, -horizon), deviation, *means]
+
+    known = _with_day(returns.where("rate_of_return IS NOT NULL"))
+    described = along_dates(known, ["day", "rate_of_return"], ["known_on", "actual", "baseline", *memories], describe)
+    examples = checkpoint(described.dropna()).withColumn("level", F.expr(f"ln(baseline + {_FLOOR})"))
+    training = _known_before(examples, cutoff).withColumn("label", F.expr(f"ln(actual + {_FLOOR}) - level"))
+    linear.fit(model, _least_squares(), training, ["level", *memories])
+    predicted = F.greatest(F.exp(F.col("level") + linear.score(model)) - _FLOOR, F.lit(0.0)).alias("predicted")
+    return examples.where(F.col("date") >= cutoff).select("asset", "date", "actual", "baseline", predicted)
+
+
+def forecast_falls(model: Table, prices: DataFrame, cutoff: date, horizon: int = 30, floor: float = 0.8) -> DataFrame:
     """The chance that one of a coin's next ``horizon`` prices is below ``floor`` times its price.
 
     It rests on how much the coin moves, and on how far its price stands above its recent level.
     """
-    logged = prices.where("price > 0").withColumn("log_price", F.log("price"))
-    step = F.abs(F.col("log_price") - F.lag("log_price").over(by_date()))
-    moved = logged.withColumns(
-        {
-            "move": F.when(step > 0.25, 0.25).otherwise(step),
-            "excess": F.col("log_price") - _mean("log_price", -horizon, -1),
-            "fell": F.min("price").over(by_date().rowsBetween(1, horizon)) < floor * F.col("price"),
-            "known_on": F.lead("date", horizon).over(by_date()),
-            "history": F.row_number().over(by_date()),
-        }
-    )
-    features = {
-        "recent_movement": F.log(_mean("move", 1 - horizon) + 10 * _FLOOR),
-        "usual_movement": F.log(_mean("move") + 10 * _FLOOR),
-        "stretch": F.expr("greatest(least(excess, 1), -1)"),
-        "spike": F.expr("greatest(least(excess - 1, 1), 0)"),
-    }
-    examples = checkpoint(
-        moved.withColumns(features)
-        .where(f"history > {horizon} AND known_on IS NOT NULL")
-        .select("asset", "date", "known_on", "fell", *features, F.expr("CAST(fell AS DOUBLE) AS label"))
-    )
+    features = ["recent_movement", "usual_movement", "stretch", "spike"]
+
+    def describe(day: np.ndarray, price: np.ndarray) -> list[np.ndarray]:
+        known_on = lagged(day, -horizon)
+        known_on[:horizon] = np.nan
+        lowest_ahead = sliding_window_view(np.append(price[1:], np.full(horizon, np.inf)), horizon).min(axis=1)
+        level = np.log(price)
+        move = np.minimum(np.abs(np.diff(level, prepend=level[0])), 0.25)
+        movements = [np.log(trailing_mean(move, rows) + 10 * _FLOOR) for rows in (horizon, None)]
+        excess = level - lagged(trailing_mean(level, horizon))
+        return [known_on, lowest_ahead < floor * price, *movements, excess.clip(-1, 1), (excess - 1).clip(0, 1)]
+
+    priced = _with_day(prices.where("price > 0"))
+    examples = checkpoint(along_dates(priced, ["day", "price"], ["known_on", "label", *features], describe).dropna())
     classifier = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4)
-    linear.fit(model, classifier, examples.where(F.col("known_on") < cutoff), list(features))
-    risk = 1 / (1 + F.exp(-linear.score(model)))
-    return examples.where(F.col("date") >= cutoff).select("asset", "date", "fell", risk.alias("risk"))
+    linear.fit(model, classifier, _known_before(examples, cutoff), features)
+    risk = (1 / (1 + F.exp(-linear.score(model)))).alias("risk")
+    return examples.where(F.col("date") >= cutoff).select("asset", "date", F.expr("label = 1 AS fell"), risk)

@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.statistics import varies
 from tickerloom.runtime import small_table
 from tickerloom.sinks.store import Table
 
@@ -14,9 +15,12 @@ _INTERCEPT = "(intercept)"
 
 
 def fit(model: Table, estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> None:
-    """Learn ``label`` from the feature columns and store the result. Without examples all weights are 0."""
+    """Learn ``label`` from the feature columns and store the result.
+
+    Without examples whose labels differ there is nothing to learn, and all weights are 0.
+    """
     weights = [0.0] * (len(features) + 1)
-    if not examples.isEmpty():
+    if examples.agg(varies("label")).first()[0]:
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         fitted = estimator.fit(assembler.transform(examples.select("label", *features)))
         weights = [fitted.intercept, *fitted.coefficients.toArray().tolist()]

@@ -1,38 +1,132 @@
-"""The nearest valid correlation matrix to one whose cells cover different dates."""
+"""The nearest valid correlation matrix to one whose cells cover different dates.
+
+A matrix that fits one task is repaired there, by descent on the dual problem (Malick, 2004). A larger
+one stays spread over the cluster by rows. Its repair is sought as V V' with a thin V of unit rows
+(Burer and Monteiro, 2003), which needs the matrix only through products that Spark computes.
+"""
+
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickerloom.functions import panels
+from tickerloom.operators.groups import map_groups
+from tickerloom.operators.lists import long_lists
+from tickerloom.runtime import checkpoint
+
+MAX_MEMBERS_IN_TASK = 2_000
 
+# The thin factor is broadcast; this many numbers make 1 GB.
+MAX_FACTOR_SIZE = 1 << 27
+
+_KEPT = ["list_id", "asset_a", "asset_b", "correlation"]
 _SCHEMA = "list_id BIGINT, asset_a STRING, asset_b STRING, correlation DOUBLE, repaired DOUBLE"
+_MAX_STEPS = 20_000
 
 
-def nearest_correlation(target: np.ndarray, tolerance: float = 1e-7) -> np.ndarray:
-    shift, step, before = np.zeros(len(target)), 1.0, None
-    for _ in range(5000):
-        values, vectors = np.linalg.eigh(target + np.diag(shift))
-        factor = vectors[:, values > 0] * np.sqrt(values[values > 0])
-        excess = np.vecdot(factor, factor) - 1
-        if np.abs(excess).max() < tolerance:
-            factor /= np.sqrt(1 + excess)[:, None]
-            return factor @ factor.T
-        if before is not None:
-            moved, changed = shift - before[0], excess - before[1]
-            step = max((moved @ changed) / (changed @ changed), 1.0)
-        before = shift, excess
-        shift = shift - step * excess
+def repair_matrices(cells: DataFrame, members: DataFrame, max_in_task: int = MAX_MEMBERS_IN_TASK) -> DataFrame:
+    """Add ``repaired`` to every list's cells, one per pair of different members. Null cells count as 0."""
+    oversized = long_lists(members, max_in_task)
+    if oversized:
+        cells = checkpoint(cells)
+    repaired = map_groups(cells.where(~F.col("list_id").isin(oversized)), ["list_id"], _repair_in_task, _SCHEMA)
+    for list_id in oversized:
+        repaired = repaired.unionByName(_repair_across_tasks(cells.where(F.col("list_id") == list_id)))
+    return repaired
+
+
+def _descend(start: np.ndarray, gradient_at: Callable, settle: Callable, step: float, tolerance: float) -> np.ndarray:
+    """Gradient descent with Barzilai-Borwein steps. ``settle`` makes each new point feasible."""
+    point, gradient = start, gradient_at(start)
+    for _ in range(_MAX_STEPS):
+        if np.abs(gradient).max(initial=0) < tolerance:
+            return point
+        next_point = settle(point - step * gradient)
+        next_gradient = gradient_at(next_point)
+        moved, changed = next_point - point, next_gradient - gradient
+        step = abs(np.vdot(moved, changed)) / np.vdot(changed, changed) if changed.any() else 2 * step
+        point, gradient = next_point, next_gradient
     raise ArithmeticError("The repair of a correlation matrix did not converge.")
 
 
-def _repair_in_task(cells: pa.Table) -> pa.Table:
+def _unit_rows(factor: np.ndarray) -> np.ndarray:
+    return factor / np.linalg.norm(factor, axis=1, keepdims=True)
+
+
+def _repair_in_task(cells: pa.Table) -> Iterator[pa.Table]:
     positions = np.stack([cells["position_a"].to_numpy(), cells["position_b"].to_numpy()])
     members, (a, b) = np.unique(positions, return_inverse=True)
     target = np.eye(len(members))
     target[a, b] = target[b, a] = cells["correlation"].fill_null(0.0).to_numpy()
-    repaired = pa.array(nearest_correlation(target)[a, b])
-    return cells.select(["list_id", "asset_a", "asset_b", "correlation"]).append_column("repaired", repaired)
 
+    # The repair is the positive part of the target, once the diagonal is shifted so that it comes out 1.
+    def positive_factor(shift: np.ndarray) -> np.ndarray:
+        values, vectors = np.linalg.eigh(target + np.diag(shift))
+        return vectors * np.sqrt(np.maximum(values, 0))
+
+    def excess(shift: np.ndarray) -> np.ndarray:
+        return np.sum(positive_factor(shift) ** 2, axis=1) - 1
+
+    shift = _descend(np.zeros(len(members)), excess, lambda shift: np.minimum(shift, 0), 1.0, 1e-7)
+    factor = _unit_rows(positive_factor(shift))
+    yield cells.select(_KEPT).append_column("repaired", pa.array((factor @ factor.T)[a, b]))
+
+
+def thin_factor(times_target: Callable[[np.ndarray], np.ndarray], size: int, rank: int = 256) -> np.ndarray:
+    """Unit rows whose dot products are nearest to a matrix that is known only by its products.
+
+    A solution that leaves a direction unused is the best of any rank; otherwise the rank doubles.
+    """
+
+    def gradient_at(factor: np.ndarray) -> np.ndarray:
+        free = factor @ (factor.T @ factor) - times_target(factor)
+        return free - factor * np.vecdot(free, factor)[:, None]
+
+    rng, factor = np.random.default_rng(0), np.empty((size, 0))
+    while True:
+        rank = min(rank, size)
+        if size * rank > MAX_FACTOR_SIZE:
+            raise MemoryError(f"A list of {size} members needs a factor of rank {rank}, too large to broadcast.")
+        widened = np.hstack([factor, rng.normal(0, 1e-3, (size, rank - factor.shape[1]))])
+        factor = _descend(_unit_rows(widened), gradient_at, _unit_rows, 1 / max(size, 1), 1e-6)
+        if rank == size or np.linalg.eigvalsh(factor.T @ factor)[0] < 1e-4:
+            return factor
+        rank *= 2
+
+
+def _repair_across_tasks(cells: DataFrame) -> DataFrame:
+    context = cells.sparkSession.sparkContext
+    both_ways = "inline(array(struct(position_a AS i, position_b AS j), struct(position_b AS i, position_a AS j)))"
+    rows = checkpoint(
+        cells.selectExpr(both_ways, "coalesce(correlation, 0D) AS cell")
+        .groupBy("i")
+        .agg(F.collect_list("j").alias("columns"), F.collect_list("cell").alias("cells"))
+    )
+    members = np.sort(rows.select("i").toArrow()["i"].to_numpy())
+
+    def times_target(factor: np.ndarray) -> np.ndarray:
+        shared = context.broadcast(factor)
+
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                dense = np.zeros((batch.num_rows, len(members)))
+                columns = np.searchsorted(members, panels.to_matrix(batch["columns"]))
+                np.put_along_axis(dense, columns, panels.to_matrix(batch["cells"]), axis=1)
+                yield pa.record_batch({"i": batch["i"], "product": panels.to_vectors(dense @ shared.value)})
+
+        products = rows.mapInArrow(multiply, "i BIGINT, product ARRAY<DOUBLE>").toArrow().sort_by("i")
+        shared.destroy()
+        return factor + panels.to_matrix(products["product"])
+
+    solution = context.broadcast(thin_factor(times_target, len(members)) if len(members) else None)
+
+    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.searchsorted(members, batch[end].to_numpy()) for end in ("position_a", "position_b"))
+            repaired = np.vecdot(solution.value[a], solution.value[b])
+            yield batch.select(_KEPT).append_column("repaired", pa.array(repaired))
 
-def repair_matrices(cells: DataFrame, members: DataFrame) -> DataFrame:
-    """Add ``repaired`` to the cells above each list's diagonal. Null cells count as 0."""
-    return cells.groupBy("list_id").applyInArrow(_repair_in_task, _SCHEMA)
+    return cells.mapInArrow(fill_in, _SCHEMA)

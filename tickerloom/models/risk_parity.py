@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions import panels
+from tickerloom.operators.groups import map_groups
+from tickerloom.operators.lists import long_lists
 from tickerloom.operators.skew import salted_join
 from tickerloom.operators.vectors import CELLS, sum_cells, unit_vectors
 from tickerloom.runtime import checkpoint
@@ -60,13 +62,13 @@ def _solve(member_sums: Callable[[np.ndarray], np.ndarray], size: int) -> np.nda
     raise ArithmeticError("The risk parity weights did not converge.")
 
 
-def _weigh_in_task(members: pa.Table) -> pa.Table:
+def _weigh_in_task(members: pa.Table) -> Iterator[pa.Table]:
     # A basis of the members' own span makes z no longer than the list.
     units = panels.to_matrix(members["vector"])
     units = np.linalg.qr(units.T, mode="r").T if len(units) < units.shape[1] else units
     z = _solve(lambda z: _member_sums(units, z), units.shape[1])
     weights = _holdings(units, z)[0] / members["length"].to_numpy()
-    return members.select(["list_id", "asset"]).append_column("weight", pa.array(weights / weights.sum()))
+    yield members.select(["list_id", "asset"]).append_column("weight", pa.array(weights / weights.sum()))
 
 
 def _weigh_across_tasks(members: DataFrame, days: int) -> DataFrame:
@@ -94,14 +96,13 @@ def risk_parity(
 ) -> DataFrame:
     """One ``weight`` per list and member with enough returns. Days without a return count as 0."""
     entries = watchlists.select("list_id", "asset").distinct()
-    vectors = unit_vectors(series, calendar, MIN_RETURNS, missing_is_zero=True)
+    vectors = unit_vectors(series, calendar, MIN_RETURNS, prepare=np.nan_to_num)
     members = salted_join(entries, vectors, "asset", spread_by="list_id")
-    sizes = watchlists.groupBy("list_id").count()
-    long_lists = [row.list_id for row in sizes.where(f"count > {max_in_task}").collect()]
-    if long_lists:
+    oversized = long_lists(watchlists, max_in_task)
+    if oversized:
         members = checkpoint(members)
-    weights = members.where(~F.col("list_id").isin(long_lists)).groupBy("list_id").applyInArrow(_weigh_in_task, _SCHEMA)
-    for list_id in long_lists:
+    weights = map_groups(members.where(~F.col("list_id").isin(oversized)), ["list_id"], _weigh_in_task, _SCHEMA)
+    for list_id in oversized:
         own = checkpoint(members.where(F.col("list_id") == list_id))
         weights = weights.unionByName(_weigh_across_tasks(own, len(calendar)))
     return weights

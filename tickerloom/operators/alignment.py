@@ -6,7 +6,7 @@ Whatever is broadcast here has one row per date of the anchor, so the calendar b
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.daily import by_date
+from tickerloom.operators.daily import by_date, per_asset
 
 
 class MissingAnchorError(ValueError):
@@ -31,7 +31,7 @@ def align(daily: DataFrame, dates: DataFrame) -> DataFrame:
     """
     values = [name for name in daily.columns if name not in ("asset", "date")]
     calendar = dates.agg(F.collect_list("date")).scalar()
-    packed = daily.groupBy("asset").agg(F.collect_list(F.struct("date", *values)).alias("own"))
+    packed = per_asset(daily).agg(F.collect_list(F.struct("date", *values)).alias("own"))
     # The union lists the asset's own dates first, so zipping leaves the added dates without values.
     padded = packed.withColumn("date", F.array_union("own.date", calendar))
     rows = padded.select("asset", F.inline(F.arrays_zip("date", "own")))

@@ -6,11 +6,13 @@ where their returns were computed.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions.statistics import pearson, pearson_over
-from tickerloom.operators.daily import by_date
+from tickerloom.functions.panels import pearson_of_rows
+from tickerloom.functions.statistics import pearson
+from tickerloom.operators.rolling import along_dates, trailing_frames
 
 
 def _against_anchor(returns: DataFrame, anchor: str, shifts: Sequence[int] = (0,)) -> DataFrame:
@@ -53,11 +55,11 @@ def latest_correlations(returns: DataFrame, anchor: str, lookbacks: Sequence[int
 def rolling_correlations(returns: DataFrame, anchor: str, lengths: Sequence[int] = (30, 90)) -> DataFrame:
     """On every shared date, the correlation over the latest shared dates up to it."""
     paired = _against_anchor(returns, anchor).where("asset_return IS NOT NULL")
-    correlations = [
-        pearson_over("asset_return", "anchor_return", by_date().rowsBetween(1 - length, 0)).alias(f"corr_{length}")
-        for length in lengths
-    ]
-    return paired.select("asset", "date", *correlations)
+
+    def correlate(own: np.ndarray, anchors: np.ndarray) -> list[np.ndarray]:
+        return [pearson_of_rows(trailing_frames(own, n)[0], *trailing_frames(anchors, n)) for n in lengths]
+
+    return along_dates(paired, ["asset_return", "anchor_return"], [f"corr_{n}" for n in lengths], correlate)
 
 
 def lead_lag(returns: DataFrame, anchor: str, max_shift: int = 3) -> DataFrame:

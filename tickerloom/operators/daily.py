@@ -7,7 +7,7 @@ has at most one row per calendar date, which bounds every window, array and broa
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import finite, relative_change
@@ -22,6 +22,11 @@ def by_date() -> WindowSpec:
     return Window.partitionBy("asset").orderBy("date")
 
 
+def per_asset(daily: DataFrame) -> GroupedData:
+    """Group daily rows for packing into arrays. Arrays save nothing before a shuffle, so rows move first."""
+    return daily.repartition("asset").groupBy("asset")
+
+
 def quote_order() -> Column:
     """Orders the quotes of one date by (unix_ms, row_id), and puts later dates before earlier ones.
 
@@ -47,18 +52,26 @@ def distinct_quotes(quotes: DataFrame, *values: str) -> DataFrame:
     return quotes.select("asset", "date", "unix_ms", "row_id", *values).distinct()
 
 
+def whole_quote(*values: str) -> Column:
+    """A quote as a struct that sorts by (unix_ms, row_id)."""
+    return F.struct(*dict.fromkeys(["unix_ms", "row_id", *values]))
+
+
 def daily_quotes(quotes: DataFrame, *columns: str) -> DataFrame:
     """Per coin and date, columns of the first quote, even where they are null."""
-    order = quote_order()
-    return quotes.groupBy("asset", "date").agg(*[F.min_by(name, order).alias(name) for name in columns])
+    days = quotes.groupBy("asset", "date")
+    if len(columns) == 1:
+        return days.agg(F.min_by(columns[0], quote_order()).alias(columns[0]))
+    # For several columns, one sort is cheaper than tracking the order once per column.
+    firsts = days.agg(F.min(whole_quote(*columns)).alias("first"))
+    return firsts.select("asset", "date", *[f"first.{name}" for name in columns])
 
 
 def counted_daily_quotes(quotes: DataFrame) -> DataFrame:
     """Per coin and date, the whole first quote and the number of distinct quotes."""
-    order = quote_order()
-    firsts = [F.min_by(name, order).alias(name) for name in QUOTE_VALUES]
     days = distinct_quotes(quotes, *QUOTE_VALUES).groupBy("asset", "date")
-    return days.agg(F.min("unix_ms").alias("unix_ms"), *firsts, F.count("*").alias("quotes"))
+    counted = days.agg(F.min(whole_quote(*QUOTE_VALUES)).alias("first"), F.count("*").alias("quotes"))
+    return counted.select("asset", "date", "first.*", "quotes").drop("row_id")
 
 
 def daily_bars(bars: DataFrame, *columns: str) -> DataFrame:
@@ -110,6 +123,7 @@ def pack_returns(returns: DataFrame) -> DataFrame:
 
     The two arrays correspond, in no particular order. They are empty for an asset without returns.
     """
-    point = F.expr("IF(rate_of_return IS NULL, NULL, struct(unix_date(date) AS day, rate_of_return AS rate))")
-    packed = returns.groupBy("asset").agg(F.collect_list(point).alias("points"))
-    return packed.selectExpr("asset", "points.day AS days", "points.rate AS rates")
+    return per_asset(returns).agg(
+        F.expr("collect_list(nvl2(rate_of_return, unix_date(date), NULL)) AS days"),
+        F.collect_list("rate_of_return").alias("rates"),
+    )

@@ -1,11 +1,14 @@
 """Connected components and spanning forests of correlation graphs."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.groups import map_groups
 from tickerloom.operators.skew import salted_join
 from tickerloom.runtime import checkpoint
 
@@ -55,7 +58,7 @@ def _is_stars(edges: DataFrame) -> bool:
     return tangled.isEmpty()
 
 
-def _strongest_forest(edges: pa.Table) -> pa.Table:
+def _strongest_forest(edges: pa.Table) -> Iterator[pa.Table]:
     """Boruvka's method: every component takes its best outgoing edge, until none is left."""
     edges = edges.sort_by([("strength", "descending"), ("asset_a", "ascending"), ("asset_b", "ascending")])
     ends = pa.chunked_array(edges["position_a"].chunks + edges["position_b"].chunks).combine_chunks()
@@ -69,7 +72,7 @@ def _strongest_forest(edges: pa.Table) -> pa.Table:
         chosen = best[best < len(a)]
         kept[chosen] = True
         labels = join_labels(labels, a[chosen], b[chosen])
-    return edges.filter(kept).drop_columns(["square_a", "square_b"])
+    yield edges.filter(kept).drop_columns(["square_a", "square_b"])
 
 
 def spanning_forests(edges: DataFrame, longest_list: int, side: int = 512) -> DataFrame:
@@ -87,7 +90,7 @@ def spanning_forests(edges: DataFrame, longest_list: int, side: int = 512) -> Da
                 "square_b": F.expr(f"greatest(position_a, position_b) DIV {side}"),
             }
         )
-        forests = squares.groupBy("list_id", "square_a", "square_b").applyInArrow(_strongest_forest, forests.schema)
+        forests = map_groups(squares, ["list_id", "square_a", "square_b"], _strongest_forest, forests.schema)
         if side >= longest_list:
             return forests.select("list_id", "asset_a", "asset_b", "correlation")
         side *= 4

@@ -59,7 +59,7 @@ def nearest_peers(
     )
 
     bits, tables = hashing_plan(leading.count(), bucket_size, min_similarity, recall)
-    entries = number_rows(_buckets(leading, bits, tables, seed), ["table", "bucket"], ["asset"])
+    entries = number_rows(checkpoint(_buckets(leading, bits, tables, seed)), ["table", "bucket"], ["asset"])
     candidates = map_tiles(
         entries.join(leading.select("asset", "vector"), "asset"),
         ["table", "bucket"],

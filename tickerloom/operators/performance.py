@@ -10,6 +10,7 @@ from tickerloom.operators import daily
 from tickerloom.operators.alignment import beside
 from tickerloom.operators.ranking import rank_descending
 from tickerloom.operators.skew import hot_keys, salted_join, with_salt
+from tickerloom.runtime import checkpoint
 
 
 def rebase(prices: DataFrame, anchor: str) -> DataFrame:
@@ -38,7 +39,7 @@ def trailing_return_ranks(prices: DataFrame, lookbacks: Sequence[int]) -> DataFr
         F.first("date").over(newest_first).alias("end_date"),
         relative_change(F.first("price").over(newest_first), "price").alias("trailing_return"),
     )
-    returns = since_each_date.where(F.col("lookback").isin(*lookbacks))
+    returns = checkpoint(since_each_date.where(F.col("lookback").isin(*lookbacks)))
     ranked = rank_descending(returns, ["market", "lookback"], "trailing_return", unique="asset")
     return ranked.withColumnRenamed("rank", "return_rank")
 
@@ -80,10 +81,10 @@ def monthly_bars(bars: DataFrame) -> DataFrame:
 def daily_candles(quotes: DataFrame) -> DataFrame:
     """Open, high, low and close per coin and date, from distinct quotes."""
     return quotes.groupBy("asset", "date").agg(
-        F.min_by("price", daily.quote_order()).alias("open_price"),
+        F.min(daily.whole_quote("price"))["price"].alias("open_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
-        F.max_by("price", daily.quote_order()).alias("close_price"),
+        F.max(daily.whole_quote("price"))["price"].alias("close_price"),
         F.count("*").alias("quotes"),
     )
 

@@ -1,8 +1,10 @@
 """Positions and ranks within groups of any size.
 
-A window sends a whole group to one task. Here rows are first cut into even slices of their sort
-order, so a large group spans many slices. Each slice numbers its own rows, and adds the number of
-the group's rows in the slices before. Group columns must not be null.
+A window sends a whole group to one task, so it is used as it is only after a check of the group
+sizes. Otherwise rows are cut into even slices of their sort order, and a large group spans many
+slices. Each slice numbers its own rows and adds the number of the group's rows in the slices before.
+
+The check reads the rows once more: checkpoint costly ones first. Group columns must not be null.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,44 +12,65 @@ from pyspark.sql import functions as F
 
 from tickerloom.runtime import checkpoint
 
+ROWS_PER_TASK = 100_000
+
+
+def largest_group(rows: DataFrame, group: list[str]) -> int:
+    """The number of rows of the largest group; 0 without rows."""
+    largest = rows.groupBy(*group).count().orderBy(F.desc("count")).first()
+    return largest["count"] if largest else 0
 
-def number_rows(rows: DataFrame, group: list[str], order: list[Column | str]) -> DataFrame:
+
+def number_rows(
+    rows: DataFrame, group: list[str], order: list[Column | str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Add ``position``, from 0 within the group, and ``group_size``. The order must have no ties."""
-    return _number(_slice(rows, [*group, *order]), group, order).drop("slice")
+    if largest_group(rows, group) <= rows_per_task:
+        return _number_in_task(rows, group, order)
+    return _number_across_slices(_slice(rows, [*group, *order]), group, order).drop("slice")
 
 
-def rank_descending(rows: DataFrame, group: list[str], value: str, unique: str) -> DataFrame:
+def rank_descending(
+    rows: DataFrame, group: list[str], value: str, unique: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Add ``rank``: 1 plus the number of the group's rows with a strictly greater value.
 
     ``unique`` tells tied rows apart, so that even a very large tie is spread over slices.
     """
+    if largest_group(rows, group) <= rows_per_task:
+        return rows.withColumn("rank", F.rank().over(Window.partitionBy(*group).orderBy(F.desc(value))).cast("bigint"))
     order = [F.desc(value), unique]
-    in_group = _number(_slice(rows, [*group, *order]), group, order).withColumnRenamed("position", "place")
-    in_tie = _number(in_group, [*group, value], [unique])
+    in_group = _number_across_slices(_slice(rows, [*group, *order]), group, order)
+    in_tie = _number_across_slices(in_group.withColumnRenamed("position", "place"), [*group, value], [unique])
     return in_tie.select(*rows.columns, F.expr("place - position + 1 AS rank"))
 
 
+def _number_in_task(rows: DataFrame, group: list[str], order: list[Column | str]) -> DataFrame:
+    whole = Window.partitionBy(*group)
+    position = (F.row_number().over(whole.orderBy(*order)) - 1).cast("bigint")
+    return rows.withColumns({"position": position, "group_size": F.count("*").over(whole)})
+
+
 def _slice(rows: DataFrame, order: list[Column | str]) -> DataFrame:
     # Slice borders come from a sample. The checkpoint makes every later step see the same ones.
     return checkpoint(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
 
 
-def _number(sliced: DataFrame, group: list[str], order: list[Column | str]) -> DataFrame:
-    piece = [*group, "slice"]
-    whole_group, own_piece = Window.partitionBy(*group), Window.partitionBy(*piece)
-    sizes = sliced.groupBy(*piece).count()
-    offsets = sizes.withColumns(
+def _number_across_slices(sliced: DataFrame, group: list[str], order: list[Column | str]) -> DataFrame:
+    piece, whole = [*group, "slice"], Window.partitionBy(*group)
+    offsets = sliced.groupBy(*piece).count().withColumns(
         {
-            "rows_before": F.sum("count").over(whole_group.orderBy("slice")) - F.col("count"),
-            "rows_in_all": F.sum("count").over(whole_group),
+            "rows_before": F.sum("count").over(whole.orderBy("slice")) - F.col("count"),
+            "rows_in_all": F.sum("count").over(whole),
         }
     )
     # Only its first and its last group can reach beyond a slice: at most two rows per slice.
     spanning = F.broadcast(offsets.where("rows_in_all > count").drop("count"))
-    numbered = sliced.join(spanning, piece, "left").withColumns(
+    numbered = _number_in_task(sliced, piece, order)
+    moved = numbered.join(spanning, piece, "left").withColumns(
         {
-            "position": F.zeroifnull("rows_before") + F.row_number().over(own_piece.orderBy(*order)) - 1,
-            "group_size": F.coalesce("rows_in_all", F.count("*").over(own_piece)),
+            "position": F.expr("position + coalesce(rows_before, 0)"),
+            "group_size": F.coalesce("rows_in_all", "group_size"),
         }
     )
-    return numbered.drop("rows_before", "rows_in_all")
+    return moved.select(*numbered.columns)

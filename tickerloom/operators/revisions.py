@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.operators.ranking import number_rows
+from tickerloom.runtime import checkpoint, on_all_cores
 from tickerloom.sources.coin_responses import parse_coin_pulls, series_values
 from tickerloom.sources.responses import IS_USABLE
 
@@ -14,8 +15,9 @@ def price_revisions(payloads: DataFrame) -> DataFrame:
     Pulls are numbered without their bodies. Points then meet by coin and timestamp, which spreads
     even a coin that is pulled very often.
     """
-    usable = parse_coin_pulls(payloads).where(IS_USABLE).select("asset", "fetched_at", "pull_id").distinct()
-    numbers = number_rows(usable, ["asset"], ["fetched_at", "pull_id"]).where("group_size > 1")
+    pulls = parse_coin_pulls(on_all_cores(payloads))
+    usable = pulls.where(IS_USABLE).select("asset", "fetched_at", "pull_id").distinct()
+    numbers = number_rows(checkpoint(usable), ["asset"], ["fetched_at", "pull_id"]).where("group_size > 1")
     numbered = payloads.dropDuplicates(["pull_id"]).join(numbers.select("pull_id", "position"), "pull_id")
     prices = series_values(parse_coin_pulls(numbered), ["pull_id", "asset", "position"], ["price"])
     across_pulls = Window.partitionBy("unix_ms", "asset").orderBy("position")

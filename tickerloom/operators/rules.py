@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.statistics import sample_deviation
 from tickerloom.operators import drawdown
-from tickerloom.operators.daily import QUOTE_VALUES, by_date, distinct_quotes
-from tickerloom.operators.lists import rows_of
+from tickerloom.operators.daily import QUOTE_VALUES, by_date, distinct_quotes, per_asset
+from tickerloom.operators.lists import reduce_named
 from tickerloom.operators.ranking import number_rows
 from tickerloom.operators.skew import salted_join
 from tickerloom.runtime import checkpoint
@@ -29,7 +29,8 @@ def quotes_at(quotes: DataFrame, positions: DataFrame) -> DataFrame:
     A negative index counts from the end. Quote counts per date tell on which date each place falls,
     so only the quotes of those dates are sorted.
     """
-    counts = rows_of(distinct_quotes(quotes).groupBy("asset", "date").count(), positions)
+    coins = positions.select("asset").distinct()
+    counts = reduce_named(quotes, coins, lambda own: distinct_quotes(own).groupBy("asset", "date").count())
     spans = counts.withColumns(
         {
             "start": F.sum("count").over(by_date()) - F.col("count"),
@@ -44,7 +45,7 @@ def quotes_at(quotes: DataFrame, positions: DataFrame) -> DataFrame:
     )
     day = ["asset", "date"]
     candidates = distinct_quotes(quotes, *QUOTE_VALUES).join(located, day, "left_semi")
-    numbered = number_rows(candidates, day, ["unix_ms", "row_id"])
+    numbered = number_rows(checkpoint(candidates), day, ["unix_ms", "row_id"])
     return located.join(numbered, [*day, "position"]).select("asset", "row_index", *QUOTE_VALUES)
 
 
@@ -79,10 +80,12 @@ def _fixed_threshold_answers(rules: DataFrame, drawdowns: DataFrame, quotes: Dat
 
 
 def _standard_threshold_answers(rules: DataFrame, drawdowns: DataFrame, quotes: DataFrame) -> list[DataFrame]:
-    per_coin = distinct_quotes(quotes, *QUOTE_VALUES).groupBy("asset").agg(*_deviations("history"))
+    def deviations(own: DataFrame) -> DataFrame:
+        return distinct_quotes(own, *QUOTE_VALUES).groupBy("asset").agg(*_deviations("history"))
+
     watched = rules.where("feed = 'history' AND is_standard_threshold").select("asset").distinct()
-    across_coins = drawdowns.agg(*_deviations("drawdown"))
-    return [_answers(across_coins, "drawdown", True), _answers(rows_of(per_coin, watched), "history", True)]
+    per_coin, across_coins = reduce_named(quotes, watched, deviations), drawdowns.agg(*_deviations("drawdown"))
+    return [_answers(across_coins, "drawdown", True), _answers(per_coin, "history", True)]
 
 
 def _look_up(rules: DataFrame, answers: list[DataFrame]) -> DataFrame:
@@ -134,7 +137,7 @@ def outbox_lines(alerts: DataFrame) -> DataFrame:
     """One numbered line per recipient and alert. Case, padding and repeats of an address do not matter."""
     addresses = F.expr("array_distinct(transform(recipients, address -> lower(trim(address))))")
     lines = alerts.select(F.explode(addresses).alias("recipient"), "rule_id", "metric", "threshold", "current_level")
-    return number_rows(lines.where("recipient != ''"), ["recipient"], ["rule_id"]).selectExpr(
+    return number_rows(checkpoint(lines.where("recipient != ''")), ["recipient"], ["rule_id"]).selectExpr(
         "recipient",
         "rule_id",
         "CAST(position + 1 AS INT) AS line_no",
@@ -148,8 +151,9 @@ def outbox_lines(alerts: DataFrame) -> DataFrame:
 def backtest_drawdown_rules(rules: DataFrame, prices: DataFrame) -> DataFrame:
     """One row for each spell in which a drawdown rule would have fired.
 
-    Each rule gets its coin's levels as one array and finds the places where they cross its threshold.
-    These alternate between the start of a spell and the row after its end.
+    Levels have three decimals, so however many rules a coin has, they come down to at most 1,002
+    different bars. Each bar gets its coin's levels as one array and finds the places where they cross
+    it. These alternate between the start of a spell and the row after its end.
     """
     paths = (
         drawdown.running_drawdowns(prices)
@@ -157,12 +161,16 @@ def backtest_drawdown_rules(rules: DataFrame, prices: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("date", "level"))).alias("path"))
         .selectExpr("asset", "path.date AS dates", "path.level AS levels")
     )
-    replayed = rules.where(
-        "feed = 'drawdown' AND series_label = 'percent_drawdown' AND NOT is_standard_threshold"
-    ).select("rule_id", "asset", "threshold")
+    on_drawdown = rules.where("feed = 'drawdown' AND series_label = 'percent_drawdown' AND NOT is_standard_threshold")
+    replayed = (
+        on_drawdown.where("threshold < 1")
+        .withColumn("nearest", F.expr("rint(greatest(threshold * 1000, -1))"))
+        .withColumn("bar", F.expr("greatest(IF(nearest / 1000 > threshold, nearest - 1, nearest), -1) / 1000"))
+        .select("rule_id", F.struct("asset", "bar").alias("trial"))
+    )
     crossings = """filter(
         sequence(0, size(levels)),
-        i -> ((get(levels, i) > threshold) IS TRUE) != ((get(levels, i - 1) > threshold) IS TRUE)
+        i -> ((get(levels, i) > trial.bar) IS TRUE) != ((get(levels, i - 1) > trial.bar) IS TRUE)
     )"""
     spells = """zip_with(
         filter(crossings, (_, k) -> k % 2 = 0),
@@ -174,8 +182,14 @@ def backtest_drawdown_rules(rules: DataFrame, prices: DataFrame) -> DataFrame:
             array_max(slice(levels, start + 1, stop - start)) AS peak_level
         )
     )"""
-    firing = salted_join(replayed, paths, "asset", spread_by="rule_id").where("array_max(levels) > threshold")
-    return firing.withColumn("crossings", F.expr(crossings)).select("rule_id", F.inline(F.expr(spells)))
+    outcomes = (
+        paths.join(replayed.selectExpr("trial", "trial.asset").distinct(), "asset")
+        .withColumn("crossings", F.expr(crossings))
+        .select("trial", F.expr(spells).alias("spells"))
+    )
+    # The outer form keeps Spark from deriving a filter that would compute the spells twice.
+    per_rule = salted_join(replayed, outcomes, "trial", spread_by="rule_id").select("rule_id", F.inline_outer("spells"))
+    return per_rule.where("fired_on IS NOT NULL")
 
 
 def quote_breaches(rules: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -184,22 +198,30 @@ def quote_breaches(rules: DataFrame, quotes: DataFrame) -> DataFrame:
     Daily peaks give the dates. The first breach is then found by sorting the rules in among the
     quotes of their first date, highest level first: a rule's breaches are the quotes above it.
     """
-    series = F.struct("asset", "series_label").alias("series")
-    live = rules.where("feed = 'history' AND NOT is_standard_threshold AND row_index IS NULL")
-    daily_peaks = quotes.groupBy("asset", "date").agg(*[F.max(name).alias(name) for name in QUOTE_VALUES])
-    peaks = (
-        daily_peaks.unpivot(["asset", "date"], list(QUOTE_VALUES), "series_label", "level")
-        .groupBy("asset", "series_label")
-        .agg(F.collect_list(F.struct("date", "level")).alias("days"), F.max("level").alias("peak_level"))
-        .select(series, "days", "peak_level")
-    )
-    breached = (
-        salted_join(live.select("rule_id", "threshold", series), peaks, "series", spread_by="rule_id")
-        .where("peak_level > threshold")
-        .selectExpr("series.*", "rule_id", "threshold AS level", "peak_level", "days")
-        .withColumn("dates", F.expr("filter(days, day -> day.level > level).date"))
+    live = rules.where(
+        f"feed = 'history' AND series_label IN {QUOTE_VALUES} AND NOT is_standard_threshold AND row_index IS NULL"
+    ).select("rule_id", "asset", "series_label", "threshold")
+
+    def daily_peaks(own: DataFrame) -> DataFrame:
+        days = own.groupBy("asset", "date").agg(*[F.max(name).alias(name) for name in QUOTE_VALUES])
+        arrays = [F.expr(f"collect_list(coalesce({name}, double('-inf'))) AS {name}") for name in QUOTE_VALUES]
+        return per_asset(days).agg(F.collect_list("date").alias("days"), *arrays)
+
+    coins = reduce_named(quotes, live.select("asset").distinct(), daily_peaks)
+    watched = " ".join(f"WHEN '{name}' THEN {name}" for name in QUOTE_VALUES)
+    breached = checkpoint(
+        salted_join(live, coins, "asset", spread_by="rule_id", rows_per_task=2_000)
+        .withColumn("peaks", F.expr(f"CASE series_label {watched} END"))
+        .where("array_max(peaks) > threshold")
+        .selectExpr(
+            "rule_id",
+            "asset",
+            "series_label",
+            "threshold AS level",
+            "array_max(peaks) AS peak_level",
+            "filter(days, (day, i) -> peaks[i] > threshold) AS dates",
+        )
         .withColumn("date", F.array_min("dates"))
-        .drop("days")
     )
     first_days = quotes.join(breached.select("asset", "date").distinct(), ["asset", "date"], "left_semi")
     levels = first_days.unpivot(["asset", "date", "unix_ms", "row_id"], list(QUOTE_VALUES), "series_label", "level")

@@ -36,4 +36,6 @@ def salted_join(
     hot = hot_keys(many, key, rows_per_task)
     every_salt = F.explode(F.expr("sequence(0, coalesce(salts, 1) - 1)"))
     copies = few.join(hot, key, "left").withColumn("salt", every_salt).drop("salts")
+    # A shuffle join does this anyway. If Spark broadcasts ``many``, it still parts the copies.
+    copies = copies.repartition(key, "salt")
     return with_salt(many, hot, spread_by).join(copies, [key, "salt"], how).drop("salt")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import relative_change
-from tickerloom.operators.daily import QUOTE_VALUES, by_date
+from tickerloom.operators.daily import QUOTE_VALUES, by_date, whole_quote
 
 # Metric -> ending of its column title on the wide sheets, in sheet order.
 TITLE_ENDINGS = {
@@ -25,7 +25,7 @@ KEYWORD_SHEETS = {f"{keyword}-time-history": keyword for keyword in ("mc", "pric
 
 def as_day_edges(quotes: DataFrame) -> DataFrame:
     """Each quote as the ``opening`` and ``closing`` quote of a day that holds nothing else."""
-    quote = F.struct("unix_ms", "row_id", *QUOTE_VALUES)
+    quote = whole_quote(*QUOTE_VALUES)
     return quotes.select("asset", "date", quote.alias("opening"), quote.alias("closing"))
 
 

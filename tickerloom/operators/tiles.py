@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.groups import map_groups
+
 
 @dataclass(frozen=True)
 class Tile:
@@ -49,25 +51,19 @@ def map_tiles(
     schema: str,
     tasks: int | None = None,
 ) -> DataFrame:
-    """Run ``work`` on every tile. It yields batches of results as {column: array}.
-
-    Spark sizes tasks by their input. Where little input means much work, pass the number of ``tasks``.
-    """
+    """Run ``work`` on every tile of every group. It yields batches of results as {column: array}."""
     block, blocks = blocking
     copies = (
         assets.withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
     )
-    keys = [*group, "low_block", "high_block"]
 
-    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches).sort_by("asset")
-        low, high, own = key[-2].as_py(), key[-1].as_py(), rows["block"].to_numpy()
+    def run(unsorted: pa.Table) -> Iterator[pa.Table]:
+        rows = unsorted.sort_by("asset")
+        low, high, own = rows["low_block"][0].as_py(), rows["high_block"][0].as_py(), rows["block"].to_numpy()
         tile = Tile(rows, np.flatnonzero(own == low), np.flatnonzero(own == high), low == high)
         if len(tile.left) and len(tile.right):
-            for columns in work(tile):
-                yield from pa.table(columns).to_batches()
+            yield from map(pa.table, work(tile))
 
-    placed = copies.repartition(tasks, *keys) if tasks else copies
-    return placed.groupBy(*keys).applyInArrow(run, schema)
+    return map_groups(copies, [*group, "low_block", "high_block"], run, schema, tasks)

@@ -1,15 +1,17 @@
 """Return series as vectors of unit length, and their main directions."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions import panels
 
+CELLS = "cell BIGINT, value DOUBLE"
+
 
 def epoch_days(first: date, last: date) -> np.ndarray:
     """All days of a period, as days since 1970-01-01."""
@@ -17,18 +19,17 @@ def epoch_days(first: date, last: date) -> np.ndarray:
 
 
 def unit_vectors(
-    series: DataFrame, calendar: np.ndarray, min_returns: int, missing_is_zero: bool = False
+    series: DataFrame, calendar: np.ndarray, min_returns: int, prepare: Callable[[np.ndarray], np.ndarray] = np.asarray
 ) -> DataFrame:
     """Series with enough returns, not all equal, as (asset, vector, length).
 
     A vector holds the returns minus their mean, divided by their ``length``. A day without a return
-    counts as an average day, or as a return of 0 with ``missing_is_zero``.
+    counts as an average day. ``prepare`` may first change the panel of returns, row by row.
     """
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            panel = panels.to_panel(batch, calendar)
-            panel = np.nan_to_num(panel) if missing_is_zero else panel
+            panel = prepare(panels.to_panel(batch, calendar))
             centred = np.nan_to_num(panel - np.nanmean(panel, axis=1, keepdims=True))
             length = np.linalg.norm(centred, axis=1)
             vectors = panels.to_vectors(centred / length[:, None])
@@ -56,9 +57,6 @@ def gram_and_sum(vectors: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
     return totals[:-1], totals[-1]
 
 
-CELLS = "cell BIGINT, value DOUBLE"
-
-
 def sum_cells(partial_sums: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
     """Add up the tasks' shares of one small array, given as rows of (cell, value)."""
     sums = partial_sums.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
@@ -67,7 +65,14 @@ def sum_cells(partial_sums: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
     return totals
 
 
-def dot(vector: str, constants: np.ndarray) -> Column:
-    """The dot product of an array column with fixed numbers."""
-    fixed = ", ".join(f"{float(value)!r}D" for value in constants)
-    return F.expr(f"aggregate(zip_with({vector}, array({fixed}), (x, y) -> x * y), 0D, (sum, term) -> sum + term)")
+def project(vectors: DataFrame, directions: dict[str, np.ndarray]) -> DataFrame:
+    """Each asset with one column per named direction: its vector's dot product with it."""
+    basis = np.array(list(directions.values()))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            products = basis @ panels.to_matrix(batch["vector"]).T
+            yield pa.record_batch({"asset": batch["asset"], **dict(zip(directions, products))})
+
+    schema = ", ".join(["asset STRING", *(f"{name} DOUBLE" for name in directions)])
+    return vectors.select("asset", "vector").mapInArrow(multiply, schema)

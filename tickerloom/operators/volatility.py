@@ -2,55 +2,56 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.statistics import sample_deviation
-from tickerloom.operators.daily import QUOTE_VALUES, by_date, distinct_quotes
+from tickerloom.operators.daily import QUOTE_VALUES, distinct_quotes, whole_quote
+from tickerloom.operators.rolling import along_dates, trailing_deviation
 
 
 def series_levels(quotes: DataFrame) -> DataFrame:
     """Mean, deviation, two-sigma threshold and latest value of each coin's three raw series."""
-    summaries = [
-        F.struct(
-            F.lit(name).alias("series_label"),
-            F.count(name).alias("n"),
-            F.avg(name).alias("mean_value"),
-            sample_deviation(name).alias("sigma"),
-            F.expr(f"max_by({name}, struct(unix_ms, row_id)) AS latest_value"),
-        )
-        for name in QUOTE_VALUES
-    ]
-    coins = distinct_quotes(quotes, *QUOTE_VALUES).groupBy("asset").agg(F.array(*summaries).alias("series"))
-    return coins.select("asset", F.inline("series")).selectExpr(
-        "asset", "series_label", "n", "mean_value", "sigma", "2 * sigma AS threshold", "latest_value"
+
+    def summary(name: str) -> Column:
+        return F.struct(F.count(name).alias("n"), F.avg(name).alias("mean"), sample_deviation(name).alias("sigma"))
+
+    coins = distinct_quotes(quotes, *QUOTE_VALUES).groupBy("asset")
+    moments = coins.agg(*[summary(name).alias(name) for name in QUOTE_VALUES])
+    # Kept apart, since an aggregate over a struct would force the moments through a sort as well.
+    latest = quotes.groupBy("asset").agg(F.max(whole_quote(*QUOTE_VALUES)).alias("latest"))
+    series = ", ".join(f"'{name}', {name}, latest.{name}" for name in QUOTE_VALUES)
+    levels = moments.join(latest, "asset").selectExpr(
+        "asset", f"stack({len(QUOTE_VALUES)}, {series}) AS (series_label, moments, latest_value)"
+    )
+    return levels.selectExpr(
+        "asset",
+        "series_label",
+        "moments.n",
+        "moments.mean AS mean_value",
+        "moments.sigma",
+        "2 * moments.sigma AS threshold",
+        "latest_value",
     )
 
 
 def two_sigma_moves(returns: DataFrame, length: int = 90, min_length: int = 30) -> DataFrame:
     """The returns that exceed twice the deviation of up to ``length`` returns before them."""
-    before = by_date().rowsBetween(-length, -1)
-    judged = returns.where("rate_of_return IS NOT NULL").withColumns(
-        {"threshold": 2 * F.stddev_samp("rate_of_return").over(before), "place": F.row_number().over(by_date())}
-    )
-    moves = judged.where(f"place > {min_length} AND abs(rate_of_return) > threshold")
-    return moves.select("asset", "date", "rate_of_return", "threshold")
 
+    def with_thresholds(rates: np.ndarray) -> list[np.ndarray]:
+        thresholds = np.roll(2 * trailing_deviation(rates, length), 1)
+        thresholds[:min_length] = np.nan
+        return [rates, thresholds]
+
+    known = returns.where("rate_of_return IS NOT NULL")
+    judged = along_dates(known, ["rate_of_return"], ["rate_of_return", "threshold"], with_thresholds)
+    return judged.where("abs(rate_of_return) > threshold")
 
-def decayed_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
-    """Volatility whose variance keeps ``decay`` of its past at each return.
 
-    A window cannot feed on its own result, so the recurrence runs on each asset's packed returns.
-    """
+def decayed_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
+    """Volatility whose variance keeps ``decay`` of its past at each return."""
 
-    @F.pandas_udf("array<double>")
-    def volatilities(series: pd.Series) -> pd.Series:
-        return series.map(lambda rates: np.sqrt(pd.Series(rates**2).ewm(alpha=1 - decay, adjust=False).mean().values))
+    def fade(rates: np.ndarray) -> list[np.ndarray]:
+        return [np.sqrt(pd.Series(rates**2).ewm(alpha=1 - decay, adjust=False).mean().to_numpy())]
 
-    packed = (
-        returns.where("rate_of_return IS NOT NULL")
-        .groupBy("asset")
-        .agg(F.sort_array(F.collect_list(F.struct("date", "rate_of_return"))).alias("points"))
-        .select("asset", "points.date", volatilities("points.rate_of_return").alias("volatility"))
-    )
-    return packed.select("asset", F.inline(F.arrays_zip("date", "volatility")))
+    return along_dates(returns.where("rate_of_return IS NOT NULL"), ["rate_of_return"], ["volatility"], fade)

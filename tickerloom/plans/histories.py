@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.jobs import files, ingest
 from tickerloom.operators import daily, quality, revisions
 from tickerloom.plans.inputs import Inputs
+from tickerloom.runtime import on_all_cores
 from tickerloom.sinks.store import Store
 from tickerloom.sources import coin_responses, stock_responses
 from tickerloom.sources.history_files import archive_lines
@@ -73,7 +74,7 @@ def stock_csv_export(spark: SparkSession, data_dir: str, output: str | None = No
 
 def coin_pull_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Classify every coin pull, and count the timestamps lost because its series disagree."""
-    audit = coin_responses.audit_coin_pulls(Inputs(spark, data_dir).table("coin_payloads"))
+    audit = coin_responses.audit_coin_pulls(on_all_cores(Inputs(spark, data_dir).table("coin_payloads")))
     return Store.open(spark, output).table("coin_pull_audit").overwrite(audit)
 
 

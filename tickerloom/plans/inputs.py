@@ -1,5 +1,6 @@
 """The input tables of a folder, and the frames that most queries start from."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,8 +48,10 @@ class Inputs:
     def page_list(self, page_name: str) -> list[str]:
         return lists.page_list(self.table("page_assets"), page_name)
 
-    def stablecoins(self) -> DataFrame:
-        return lists.stablecoins(self.table("assets"))
+    def of_stablecoins(self, reduce: Callable[[DataFrame], DataFrame], with_anchor: bool = False) -> DataFrame:
+        """``reduce`` of the quotes of all stablecoins."""
+        names = lists.stablecoins(self.table("assets"))
+        return lists.reduce_named(self.quotes(), lists.including(names, ANCHOR) if with_anchor else names, reduce)
 
-    def stablecoins_and_anchor(self) -> DataFrame:
-        return lists.including(self.stablecoins(), ANCHOR)
+    def stablecoin_days(self, *columns: str, with_anchor: bool = False) -> DataFrame:
+        return self.of_stablecoins(lambda quotes: daily.daily_quotes(quotes, *columns), with_anchor)

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.models import behaviour, exposures, factors, forecasts
 from tickerloom.models.risk_parity import risk_parity
 from tickerloom.operators import daily, supply
-from tickerloom.operators.lists import rows_of
 from tickerloom.plans.inputs import Inputs
 from tickerloom.settings import ANCHOR, MAIN_INDEX, TRAINING_CUTOFF
 from tickerloom.sinks.store import Store
@@ -48,8 +47,7 @@ def coin_behaviour_clusters(spark: SparkSession, data_dir: str, output: str | No
 def market_regime_detection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn calm and stressed market phases, each with its own threshold for daily returns."""
     inputs, model = Inputs(spark, data_dir), Store.open(spark, output).table("regime_model")
-    metrics = rows_of(supply.supply_metrics(inputs.quotes()), inputs.stablecoins())
-    return behaviour.market_regimes(model, inputs.returns(), metrics)
+    return behaviour.market_regimes(model, inputs.returns(), inputs.of_stablecoins(supply.supply_metrics))
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

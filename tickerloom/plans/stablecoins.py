@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import pages
 from tickerloom.operators import alignment, daily, supply
-from tickerloom.operators.lists import rows_of
 from tickerloom.plans.inputs import Inputs
 from tickerloom.settings import ANCHOR
 from tickerloom.sinks.store import Store
@@ -25,9 +24,8 @@ def stablecoin_summary_page(spark: SparkSession, data_dir: str, output: str | No
 def stablecoin_keyword_sheets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the stablecoin histories into market cap, price, volume and supply sheets, one folder each."""
     inputs = Inputs(spark, data_dir)
-    quotes = inputs.quotes()
-    metrics = rows_of(supply.supply_metrics(quotes), inputs.stablecoins_and_anchor())
-    cells = supply.keyword_cells(alignment.align(metrics, alignment.anchor_dates(quotes, ANCHOR)))
+    metrics = inputs.of_stablecoins(supply.supply_metrics, with_anchor=True)
+    cells = supply.keyword_cells(alignment.align(metrics, alignment.anchor_dates(inputs.quotes(), ANCHOR)))
     return Store.open(spark, output).table("stablecoin_keyword_sheets", partitioning="sheet").overwrite(cells)
 
 
@@ -38,9 +36,7 @@ def coin_supply_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stablecoin_supply_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the anchor's market cap against the total market cap of all stablecoins."""
-    inputs = Inputs(spark, data_dir)
-    caps = rows_of(daily.daily_quotes(inputs.quotes(), "market_cap"), inputs.stablecoins_and_anchor())
-    return supply.supply_ratio(caps, ANCHOR)
+    return supply.supply_ratio(Inputs(spark, data_dir).stablecoin_days("market_cap", with_anchor=True), ANCHOR)
 
 
 def supply_ratio_oscillator(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +46,9 @@ def supply_ratio_oscillator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stablecoin_depeg_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the spells in which a stablecoin traded more than one cent away from a dollar."""
-    inputs = Inputs(spark, data_dir)
-    return supply.depeg_episodes(rows_of(inputs.coin_prices(), inputs.stablecoins()))
+    return supply.depeg_episodes(Inputs(spark, data_dir).stablecoin_days("price"))
 
 
 def stablecoin_monthly_issuance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each stablecoin's month-end supply, net issuance and share of all stablecoin supply."""
-    inputs = Inputs(spark, data_dir)
-    days = daily.daily_quotes(inputs.quotes(), "price", "market_cap")
-    return supply.monthly_issuance(rows_of(days, inputs.stablecoins()))
+    return supply.monthly_issuance(Inputs(spark, data_dir).stablecoin_days("price", "market_cap"))

@@ -48,6 +48,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def on_all_cores(stored: DataFrame) -> DataFrame:
+    """Deal out a scan that has far fewer splits than there are cores, before costly work on each row."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if 2 * stored.rdd.getNumPartitions() < cores else stored
+
+
 def small_table(spark: SparkSession, **columns) -> DataFrame:
     """A few local rows, such as a model's parameters, as a DataFrame with one partition."""
     return spark.createDataFrame(pa.table(columns)).coalesce(1)

@@ -213,10 +213,14 @@ class Store:
     def table(self, name: str, partitioning: str | None = None) -> Table:
         return Table(self.spark, f"{self.root}/tables/{name}", partitioning)
 
-    def keyed_table(self, name: str, key: str = "asset") -> Table:
+    def keyed_table(self, name: str, key: str = "asset", share: float = 1.0) -> Table:
         """A table in hash buckets of a key, for changes that reach some keys."""
-        buckets = self.buckets or self.spark.sparkContext.defaultParallelism
-        return self.table(name, f"pmod(xxhash64({key}), {buckets})")
+        buckets = int(share * (self.buckets or self.spark.sparkContext.defaultParallelism))
+        return self.table(name, f"pmod(xxhash64({key}), {buckets})" if buckets > 1 else None)
+
+    def summary_table(self, name: str, key: str = "asset") -> Table:
+        """A keyed table with a few rows per key and not a history, which needs far fewer buckets."""
+        return self.keyed_table(name, key, share=1 / 32)
 
     def dated_table(self, name: str, date: str = "date") -> Table:
         """A table in periods of a date column, for changes that reach some dates."""

@@ -30,9 +30,12 @@ def follow_candles(store: Store, quotes: DataFrame, every: str | None = None) ->
     def update(batch: DataFrame) -> None:
         seen = store.dated_table("candle_quotes")
         seen.append_new(batch, batch.columns)
-        day = ["asset", "date"]
-        candles = performance.daily_candles(seen.read(near=batch))
-        store.dated_table(CANDLES).upsert(candles.join(batch.select(*day).distinct(), day, "left_semi"), day)
+        candles, day = store.table(CANDLES, seen.partitioning), ["asset", "date"]
+        if candles.exists():
+            nearby = performance.daily_candles(seen.read(near=batch))
+            candles.upsert(nearby.join(batch.select(*day).distinct(), day, "left_semi"), day)
+        else:
+            candles.overwrite(performance.daily_candles(seen.read()))
 
     priced = quotes.where("price > 0").select("asset", "date", "unix_ms", "row_id", "price")
     return start_updates(store, CANDLES, priced, update, every)
@@ -50,7 +53,7 @@ def follow_breaches(
     """Track the breaches of each rule on live quotes, and append one alert when its first arrives."""
 
     def update(batch: DataFrame) -> None:
-        breaches = store.keyed_table(BREACHES, "rule_id")
+        breaches = store.summary_table(BREACHES, "rule_id")
         reached = breaches.fold(rules.quote_breaches(anomaly_rules, batch), rules.merge_breaches)
         alerts = reached.selectExpr(
             "rule_id", "first.unix_ms", "first.level", "current_timestamp() AS raised_at"
@@ -68,10 +71,10 @@ def follow_stablecoins(
     coins = lists.including(lists.stablecoins(assets), anchor)
 
     def last_two_dates(edges: DataFrame) -> DataFrame:
-        return supply.latest_dates(lists.rows_of(supply.merge_day_edges(edges), coins), count=2)
+        return supply.latest_dates(lists.reduce_named(edges, coins, supply.merge_day_edges), count=2)
 
     def update(batch: DataFrame) -> None:
-        state = store.keyed_table("stablecoin_last_dates")
+        state = store.summary_table("stablecoin_last_dates")
         reached = state.fold(supply.as_day_edges(batch), last_two_dates)
         summary = store.table(STABLECOIN_SUMMARY, state.partitioning)
         summary.overwrite_partitions(supply.latest_dates(supply.metrics_of_day_edges(reached)))
@@ -96,7 +99,7 @@ def follow_anchor_correlations(
         if batch.where(F.col("asset") == anchor).isEmpty():
             concerned = lists.rows_of(concerned, lists.including(batch.select("asset"), anchor))
         correlations = latest_correlations(daily.with_returns(concerned), anchor, lookbacks)
-        store.keyed_table(ANCHOR_CORRELATIONS).upsert(correlations, ["asset", "lookback"])
+        store.summary_table(ANCHOR_CORRELATIONS).upsert(correlations, ["asset", "lookback"])
 
     prices = quotes.select("asset", "date", "unix_ms", "row_id", "price")
     return start_updates(store, ANCHOR_CORRELATIONS, prices, update, every)
