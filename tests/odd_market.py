@@ -64,6 +64,9 @@ def _coin_history(rng: random.Random) -> list[tuple]:
         ANCHOR: {day: price for day, price in _walk(market, 900).items() if day not in ANCHOR_GAPS},
         "tracker": follower(1, 0.004),
         "loose-tracker": follower(1, 0.018),
+        # Both follow the anchor but share no date, which makes their list's matrix inconsistent.
+        "early-tracker": follower(1, 0.01, DAYS[:100]),
+        "late-tracker": follower(1, 0.01, DAYS[-70:]),
         "inverse": follower(-1, 0.01),
         "flat": dict.fromkeys(DAYS[-120:], 0.1),
         "worthless": dict.fromkeys(DAYS[-40:], 0.0),

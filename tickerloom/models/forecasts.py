@@ -59,23 +59,24 @@ def forecast_volatility(
 ) -> DataFrame:
     """Forecast the deviation of the next ``horizon`` returns from short, medium and long memories.
 
-    All terms are logarithms, so that one bad price does not swamp an asset's history.
+    All terms are logarithms. Deviations are taken relative to the asset's usual size of return, and are
+    limited, so that the weeks around one misprinted price do not steer the fit.
     """
-    memories = {"week": 7, "month": 30, "ever": None}
+    features = ["usual", "deviation", "week", "month"]
 
     def describe(day: np.ndarray, rate: np.ndarray) -> list[np.ndarray]:
-        deviation, size = trailing_deviation(rate, horizon), np.log(np.abs(rate) + _FLOOR)
         known_on = lagged(day, -horizon)
         known_on[: min_history - 1] = np.nan
-        means = [trailing_mean(size, rows) for rows in memories.values()]
-        return [known_on, lagged(deviation, -horizon), deviation, *means]
+        baseline, size = trailing_deviation(rate, horizon), np.log(np.abs(rate) + _FLOOR)
+        actual, usual = lagged(baseline, -horizon), trailing_mean(size)
+        label, deviation = ((np.log(value + _FLOOR) - usual).clip(-2, 2) for value in (actual, baseline))
+        return [known_on, actual, baseline, label, usual, deviation, trailing_mean(size, 7), trailing_mean(size, 30)]
 
     known = _with_day(returns.where("rate_of_return IS NOT NULL"))
-    described = along_dates(known, ["day", "rate_of_return"], ["known_on", "actual", "baseline", *memories], describe)
-    examples = checkpoint(described.dropna()).withColumn("level", F.expr(f"ln(baseline + {_FLOOR})"))
-    training = _known_before(examples, cutoff).withColumn("label", F.expr(f"ln(actual + {_FLOOR}) - level"))
-    linear.fit(model, _least_squares(), training, ["level", *memories])
-    predicted = F.greatest(F.exp(F.col("level") + linear.score(model)) - _FLOOR, F.lit(0.0)).alias("predicted")
+    columns = ["known_on", "actual", "baseline", "label", *features]
+    examples = checkpoint(along_dates(known, ["day", "rate_of_return"], columns, describe).dropna())
+    linear.fit(model, _least_squares(), _known_before(examples, cutoff), features)
+    predicted = F.greatest(F.exp(F.col("usual") + linear.score(model)) - _FLOOR, F.lit(0.0)).alias("predicted")
     return examples.where(F.col("date") >= cutoff).select("asset", "date", "actual", "baseline", predicted)
 
 

@@ -149,7 +149,8 @@ def benchmark_correlations(
 
     named = [row.asset for row in benchmarks.select("asset").take(max_broadcast + 1)]
     if len(named) > max_broadcast:
-        chosen = series.join(benchmarks, "asset", "left_semi")
+        # New column identities, since a cogroup cannot tell two uses of one DataFrame apart.
+        chosen = series.join(benchmarks, "asset", "left_semi").toDF(*series.columns)
         counts = [max(math.ceil(side.count() / block_size), 1) for side in (series, benchmarks)]
         own = [F.expr(f"pmod(xxhash64(asset), {count})") for count in counts]
         every = [F.expr(f"explode(sequence(0L, {count - 1}L))") for count in counts]

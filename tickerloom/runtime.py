@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their stages, far more than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
