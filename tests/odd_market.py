@@ -218,7 +218,7 @@ def _history_files() -> list[tuple]:
     coin, stock = "data/coin_histories/coin_history_24h_{}.csv", "data/stock_histories/stock_history_24h_{}.csv"
     versions = [
         (coin.format("plain"), "old\n0,1,2,3,2020-01-01 00:00:00"),
-        (coin.format("plain"), "\n".join(["﻿time,px", *coin_lines])),
+        (coin.format("plain"), "\n".join(["\ufefftime,px", *coin_lines])),
         (coin.format("with space.csv"), "\r\n".join(coin_lines) + "\r\n"),
         (coin.format("emptied"), "\n".join(coin_lines)),
         (coin.format("emptied"), None),
@@ -260,6 +260,7 @@ def _rules(rng: random.Random, coins: list[str]) -> list[tuple]:
     series += [("drawdown", "current_price", 9), ("drawdown", "ath_price", 40), ("drawdown", "price", 1)]
     series += [("history", "market_cap", 2e5), ("history", "volume", 2e5), ("history", "Price", 1), ("x", "price", 1)]
     addresses = ["ops@example.org", " OPS@Example.org ", "desk@example.org", "\tdesk@example.org", "", "  ", None]
+    places = [None] * 8 + [0, 1, -1, -2, 2**31 - 1, -(2**31)]
     rules = []
     for number in range(400):
         feed, label, usual = rng.choice(series)
@@ -272,7 +273,7 @@ def _rules(rng: random.Random, coins: list[str]) -> list[tuple]:
                 label,
                 rng.random() < 0.15,
                 rng.choice([None, nan, inf, -inf, 0.0] + [usual * rng.uniform(0.3, 2)] * 15),
-                rng.choice([None] * 8 + [0, 1, -1, -2, 2**31 - 1, -(2**31), rng.randint(-300, 300), rng.randint(0, 40)]),
+                rng.choice(places + [rng.randint(-300, 300), rng.randint(0, 40)]),
                 rng.choice([None, "", " padded ", 'commas, "quotes"\nand\r\nbreaks \\', "просадка"]),
                 rng.choice([None, [], *[rng.choices(addresses, k=3)] * 6]),
             )

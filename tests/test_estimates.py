@@ -91,7 +91,7 @@ def test_nearest_peers_by_hashing_with_weak_links_and_a_crowd_of_copies(spark):
     panel = np.repeat(rng.normal(size=(200, 90)), 6, axis=0) + rng.normal(size=(1_200, 90)) * 0.6
     panel = np.vstack([panel, np.repeat(panel[:1], 600, axis=0)])
     vectors = brute_force.unit_rows(pd.DataFrame(panel, index=[f"c{n:04d}" for n in rng.permutation(len(panel))]))
-    rows = spark.createDataFrame(list(zip(vectors.index, vectors.values.tolist())), "asset STRING, vector ARRAY<DOUBLE>")
+    rows = spark.createDataFrame(zip(vectors.index, vectors.values.tolist()), "asset STRING, vector ARRAY<DOUBLE>")
 
     found = peers.nearest_peers(rows, bucket_size=20).toArrow().to_pandas()
 

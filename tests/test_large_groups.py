@@ -58,7 +58,7 @@ def test_a_salted_join_is_exact_and_spreads_the_hot_key(spark, skewed, how):
 
 
 def test_hash_collisions_in_the_name_filter_let_no_other_asset_through(inputs, monkeypatch):
-    monkeypatch.setattr(lists, "_FILTER_SIZE", 2)
+    monkeypatch.setattr(skew, "FILTER_SIZE", 2)
 
     assert tuples(inputs.stablecoin_days("price").select("asset").distinct()) == [
         ("harbek",),

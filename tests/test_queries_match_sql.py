@@ -1,14 +1,30 @@
 """Every query with an exact result against its independent statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, sql_result
 from tickerloom.plans.catalog import QUERIES, has_sql
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected queries, run several at a time, since each one leaves most cores idle on small tables."""
+
+    def run(folder: str, name: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(request.getfixturevalue(case["market"]), case["name"]) for case in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_matches_its_sql(spark, market, name):
-    actual, expected = QUERIES[name](spark, market).toArrow(), sql_result(market, name)
+def test_query_matches_its_sql(results, market, name):
+    actual, expected = results[market, name].result(), sql_result(market, name)
 
     assert expected.num_rows > 0
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)

@@ -50,7 +50,10 @@ def test_drawdown_takes_halves_to_even_and_keeps_a_missing_last_price(spark):
 def test_equalling_the_peak_ends_an_episode(spark):
     episodes = drawdown.drawdown_episodes(price_paths(spark, a=[4.0, 2.0, 2.0, 4.0, None, 3.0]))
 
-    assert tuples(episodes) == [("a", day(1), 4.0, day(2), 2.0, 0.5, day(4)), ("a", day(4), 4.0, day(6), 3.0, 0.25, None)]
+    assert tuples(episodes) == [
+        ("a", day(1), 4.0, day(2), 2.0, 0.5, day(4)),
+        ("a", day(4), 4.0, day(6), 3.0, 0.25, None),
+    ]
 
 
 def test_returns_do_not_skip_missing_or_zero_prices(spark):

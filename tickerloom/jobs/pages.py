@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators import alignment, correlation, daily, drawdown, lists, rules, supply
 from tickerloom.operators.reshape import list_position, spread
+from tickerloom.operators.skew import reduce_chosen
 from tickerloom.runtime import checkpoint, in_parallel
 from tickerloom.settings import ANCHOR, LOOKBACKS
 from tickerloom.sinks.sheets import Sheet, last_updated, long_sheet, wide_sheet
@@ -118,7 +119,7 @@ def publish_stablecoins(
     alignment.require_anchor(quotes, anchor)
     basket = lists.including(lists.stablecoins(assets), anchor)
     requested = lists.including(basket, *listed)
-    metrics = checkpoint(lists.reduce_named(quotes, requested, supply.supply_metrics))
+    metrics = checkpoint(reduce_chosen(quotes, requested, supply.supply_metrics))
     dates = alignment.anchor_dates(metrics, anchor)
 
     def publish_sheets() -> None:
@@ -148,7 +149,7 @@ def _stablecoin_sheets(metrics: DataFrame, dates: DataFrame, listed: Sequence[st
 
 def publish_stablecoin_summary(store: Store, quotes: DataFrame, assets: DataFrame, anchor: str = ANCHOR) -> DataFrame:
     """The supply metrics of the anchor and of every stablecoin on its own latest date."""
-    metrics = lists.reduce_named(quotes, lists.including(lists.stablecoins(assets), anchor), supply.supply_metrics)
+    metrics = reduce_chosen(quotes, lists.including(lists.stablecoins(assets), anchor), supply.supply_metrics)
     stored = store.table(STABLECOIN_SUMMARY).overwrite(supply.latest_dates(metrics))
     store.page(STABLECOIN_SUMMARY).publish({"summary": long_sheet(stored, SUMMARY_TITLES, ["asset"])})
     return stored

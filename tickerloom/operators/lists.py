@@ -1,7 +1,5 @@
 """The ordered asset lists behind the pages."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +8,6 @@ from tickerloom.operators.ranking import largest_group, number_rows
 # A page list becomes sheet columns, up to six per asset, and spreadsheets end at 16,384 columns.
 MAX_PAGE_ASSETS = 2_500
 
-_FILTER_SIZE = 1 << 22
-
 
 def page_list(page_assets: DataFrame, page_name: str) -> list[str]:
     """The distinct assets of one page of the main dashboard, in list order."""
@@ -53,15 +49,3 @@ def including(names: DataFrame, *further: str) -> DataFrame:
 def rows_of(reduced: DataFrame, names: DataFrame) -> DataFrame:
     """The rows of the named assets, among rows in which no asset is hot."""
     return reduced.join(names.select("asset"), "asset", "left_semi")
-
-
-def reduce_named(raw: DataFrame, names: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Reduce the raw rows of the named assets only, for a ``reduce`` that treats each asset by itself.
-
-    The names grow with the market and cannot be broadcast, yet a shuffle join would send the hot asset's
-    raw rows to one task. So a filter of bounded size, the set of the names' short hashes, thins the raw
-    rows where they lie, and the exact join comes after the reduction.
-    """
-    short_hash = F.expr(f"pmod(xxhash64(asset), {_FILTER_SIZE})")
-    wanted = F.broadcast(names.select(short_hash.alias("wanted")).distinct())
-    return rows_of(reduce(raw.join(wanted, short_hash == F.col("wanted"), "left_semi")), names)

@@ -83,7 +83,8 @@ def correlated_pairs(
         for a, b, n, correlation in _strong_pairs(tile, threshold, min_shared):
             yield {"asset_a": names.take(a), "asset_b": names.take(b), "n": n, "correlation": correlation}
 
-    return _search(series, min_shared, block_size, report, "asset_a STRING, asset_b STRING, n BIGINT, correlation DOUBLE")
+    schema = "asset_a STRING, asset_b STRING, n BIGINT, correlation DOUBLE"
+    return _search(series, min_shared, block_size, report, schema)
 
 
 def correlation_families(

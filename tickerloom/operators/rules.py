@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from tickerloom.functions.statistics import sample_deviation
 from tickerloom.operators import drawdown
 from tickerloom.operators.daily import QUOTE_VALUES, by_date, distinct_quotes, per_asset
-from tickerloom.operators.lists import reduce_named
 from tickerloom.operators.ranking import number_rows
-from tickerloom.operators.skew import salted_join
+from tickerloom.operators.skew import reduce_chosen, salted_join
 from tickerloom.runtime import checkpoint
 
 # Feed -> the series that a rule can watch on it.
@@ -23,6 +22,11 @@ FEEDS = {"drawdown": drawdown.METRICS, "history": QUOTE_VALUES}
 _RULES_PER_TASK = 100_000
 
 
+def _quotes_on_days_of(quotes: DataFrame, rows: DataFrame) -> DataFrame:
+    days = rows.select("asset", "date").distinct()
+    return reduce_chosen(quotes, days, lambda own: distinct_quotes(own, *QUOTE_VALUES))
+
+
 def quotes_at(quotes: DataFrame, positions: DataFrame) -> DataFrame:
     """For each distinct (asset, row_index), the values of the coin's quote at that place in time order.
 
@@ -30,7 +34,7 @@ def quotes_at(quotes: DataFrame, positions: DataFrame) -> DataFrame:
     so only the quotes of those dates are sorted.
     """
     coins = positions.select("asset").distinct()
-    counts = reduce_named(quotes, coins, lambda own: distinct_quotes(own).groupBy("asset", "date").count())
+    counts = reduce_chosen(quotes, coins, lambda own: distinct_quotes(own).groupBy("asset", "date").count())
     spans = counts.withColumns(
         {
             "start": F.sum("count").over(by_date()) - F.col("count"),
@@ -44,7 +48,7 @@ def quotes_at(quotes: DataFrame, positions: DataFrame) -> DataFrame:
         .select("asset", "date", "position", "row_index")
     )
     day = ["asset", "date"]
-    candidates = distinct_quotes(quotes, *QUOTE_VALUES).join(located, day, "left_semi")
+    candidates = _quotes_on_days_of(quotes, located)
     numbered = number_rows(checkpoint(candidates), day, ["unix_ms", "row_id"])
     return located.join(numbered, [*day, "position"]).select("asset", "row_index", *QUOTE_VALUES)
 
@@ -84,7 +88,7 @@ def _standard_threshold_answers(rules: DataFrame, drawdowns: DataFrame, quotes:
         return distinct_quotes(own, *QUOTE_VALUES).groupBy("asset").agg(*_deviations("history"))
 
     watched = rules.where("feed = 'history' AND is_standard_threshold").select("asset").distinct()
-    per_coin, across_coins = reduce_named(quotes, watched, deviations), drawdowns.agg(*_deviations("drawdown"))
+    per_coin, across_coins = reduce_chosen(quotes, watched, deviations), drawdowns.agg(*_deviations("drawdown"))
     return [_answers(across_coins, "drawdown", True), _answers(per_coin, "history", True)]
 
 
@@ -207,7 +211,7 @@ def quote_breaches(rules: DataFrame, quotes: DataFrame) -> DataFrame:
         arrays = [F.expr(f"collect_list(coalesce({name}, double('-inf'))) AS {name}") for name in QUOTE_VALUES]
         return per_asset(days).agg(F.collect_list("date").alias("days"), *arrays)
 
-    coins = reduce_named(quotes, live.select("asset").distinct(), daily_peaks)
+    coins = reduce_chosen(quotes, live.select("asset").distinct(), daily_peaks)
     watched = " ".join(f"WHEN '{name}' THEN {name}" for name in QUOTE_VALUES)
     breached = checkpoint(
         salted_join(live, coins, "asset", spread_by="rule_id", rows_per_task=2_000)
@@ -223,7 +227,7 @@ def quote_breaches(rules: DataFrame, quotes: DataFrame) -> DataFrame:
         )
         .withColumn("date", F.array_min("dates"))
     )
-    first_days = quotes.join(breached.select("asset", "date").distinct(), ["asset", "date"], "left_semi")
+    first_days = _quotes_on_days_of(quotes, breached)
     levels = first_days.unpivot(["asset", "date", "unix_ms", "row_id"], list(QUOTE_VALUES), "series_label", "level")
     from_the_top = (
         Window.partitionBy("asset", "series_label", "date")

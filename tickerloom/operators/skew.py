@@ -1,4 +1,6 @@
-"""Salting for keys that hold a large share of all rows."""
+"""Joins in which one key may hold a large share of all rows."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +8,9 @@ from pyspark.sql import functions as F
 # Bounds the broadcast of hot keys. Any further key holds under 1/10,000 of the rows and needs no salt.
 MAX_HOT_KEYS = 10_000
 
+# Bounds the broadcast of a key filter.
+FILTER_SIZE = 1 << 22
+
 
 def hot_keys(rows: DataFrame, key: str, rows_per_task: int) -> DataFrame:
     """The keys with more rows than a task should get, and how many ``salts`` each needs."""
@@ -39,3 +44,15 @@ def salted_join(
     # A shuffle join does this anyway. If Spark broadcasts ``many``, it still parts the copies.
     copies = copies.repartition(key, "salt")
     return with_salt(many, hot, spread_by).join(copies, [key, "salt"], how).drop("salt")
+
+
+def reduce_chosen(raw: DataFrame, keys: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Reduce the raw rows of some distinct keys only, for a ``reduce`` that treats each key by itself.
+
+    The keys grow with the market and cannot be broadcast, yet a shuffle join would send a hot key's raw
+    rows to one task. So the set of the keys' short hashes thins the raw rows where they lie, and the
+    exact join comes after the reduction.
+    """
+    short_hash = F.pmod(F.xxhash64(*keys.columns), F.lit(FILTER_SIZE))
+    wanted = F.broadcast(keys.select(short_hash.alias("wanted")).distinct())
+    return reduce(raw.join(wanted, short_hash == F.col("wanted"), "left_semi")).join(keys, keys.columns, "left_semi")

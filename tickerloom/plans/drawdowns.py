@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.jobs import incremental, pages
 from tickerloom.operators import drawdown
+from tickerloom.operators.reshape import column_name
 from tickerloom.plans.inputs import Inputs
+from tickerloom.settings import DRAWDOWN_SHEET
 from tickerloom.sinks.store import Store
 
 
@@ -18,6 +20,12 @@ def ath_drawdown_page(spark: SparkSession, data_dir: str, output: str | None = N
     return stored.drop("as_of")
 
 
+def drawdown_sheet_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the drawdowns out for the front end: three labelled metric rows, a column per listed coin."""
+    sheet = drawdown.drawdown_sheet(drawdown.current_drawdowns(Inputs(spark, data_dir).coin_prices()), DRAWDOWN_SHEET)
+    return sheet.toDF("line_no", "metric", *map(column_name, DRAWDOWN_SHEET))
+
+
 def drawdown_page_readback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the drawdown sheet, with coins as columns, and read it back as one row per coin."""
     inputs, store = Inputs(spark, data_dir), Store.open(spark, output)

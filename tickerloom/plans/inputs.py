@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import daily, lists
+from tickerloom.operators.skew import reduce_chosen
 from tickerloom.operators.vectors import epoch_days
 from tickerloom.settings import ANCHOR, RECENT_DAYS
 from tickerloom.sources.tables import read_table
@@ -51,7 +52,7 @@ class Inputs:
     def of_stablecoins(self, reduce: Callable[[DataFrame], DataFrame], with_anchor: bool = False) -> DataFrame:
         """``reduce`` of the quotes of all stablecoins."""
         names = lists.stablecoins(self.table("assets"))
-        return lists.reduce_named(self.quotes(), lists.including(names, ANCHOR) if with_anchor else names, reduce)
+        return reduce_chosen(self.quotes(), lists.including(names, ANCHOR) if with_anchor else names, reduce)
 
     def stablecoin_days(self, *columns: str, with_anchor: bool = False) -> DataFrame:
         return self.of_stablecoins(lambda quotes: daily.daily_quotes(quotes, *columns), with_anchor)

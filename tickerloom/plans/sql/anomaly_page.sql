@@ -8,7 +8,8 @@ WITH page AS (
 ), history_series AS (
     SELECT 'history' AS feed, asset, series_label, list(level ORDER BY unix_ms, row_id) AS levels
     FROM (
-        SELECT *, unnest(['price', 'market_cap', 'volume']) AS series_label, unnest([price, market_cap, volume]) AS level
+        SELECT *, unnest(['price', 'market_cap', 'volume']) AS series_label,
+            unnest([price, market_cap, volume]) AS level
         FROM {parts/quotes}
     )
     GROUP BY asset, series_label

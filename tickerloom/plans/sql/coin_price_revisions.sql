@@ -6,7 +6,9 @@ WITH steps AS (
 ), prices AS (
     SELECT * FROM {parts/coin_points} WHERE name = 'prices' AND occurrence = 1
 )
-SELECT steps.pull_id, later.unix_ms, later.asset, previous_pull_id, earlier.amount AS old_price, later.amount AS new_price
+SELECT
+    steps.pull_id, later.unix_ms, later.asset, previous_pull_id,
+    earlier.amount AS old_price, later.amount AS new_price
 FROM steps
 JOIN prices later ON later.pull_id = steps.pull_id
 JOIN prices earlier ON earlier.pull_id = previous_pull_id AND earlier.unix_ms = later.unix_ms

@@ -1,0 +1,19 @@
+-- The drawdowns with metrics as rows and one column per listed coin.
+WITH cells AS (
+    SELECT
+        asset,
+        unnest([0, 1, 2]) AS line_no,
+        unnest(['current_price (usd)', 'ath_price (usd)', 'percent_drawdown']) AS metric,
+        unnest([current_price, ath_price, percent_drawdown]) AS level
+    FROM {ath_drawdown_page}
+)
+SELECT
+    line_no, metric,
+    max(level) FILTER (asset = 'korvantis') AS korvantis,
+    max(level) FILTER (asset = 'elduvium') AS elduvium,
+    max(level) FILTER (asset = 'zephrane') AS zephrane,
+    max(level) FILTER (asset = 'quillon-2') AS quillon_2,
+    max(level) FILTER (asset = 'marrowick-network') AS marrowick_network,
+    max(level) FILTER (asset = 'tessivar') AS tessivar
+FROM cells
+GROUP BY line_no, metric

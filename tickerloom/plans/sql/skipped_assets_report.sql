@@ -1,6 +1,7 @@
 -- Requested assets without a usable pull.
 WITH pulls AS (
-    SELECT 'coin' AS market, asset, pull_id, fetched_at, http_status, status = 'usable' AS usable FROM {parts/coin_pulls}
+    SELECT 'coin' AS market, asset, pull_id, fetched_at, http_status, status = 'usable' AS usable
+    FROM {parts/coin_pulls}
     UNION ALL
     SELECT 'stock', asset, pull_id, fetched_at, http_status, usable FROM {parts/stock_pulls}
 ), served AS (

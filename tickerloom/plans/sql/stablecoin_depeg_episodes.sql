@@ -7,7 +7,9 @@ WITH sided AS (
     FROM {parts/coin_days} JOIN assets USING (asset)
     WHERE kind = 'stablecoin' AND price > 0
 ), runs AS (
-    SELECT *, recency + row_number() OVER (PARTITION BY asset, side ORDER BY date) AS run FROM sided WHERE side IS NOT NULL
+    SELECT *, recency + row_number() OVER (PARTITION BY asset, side ORDER BY date) AS run
+    FROM sided
+    WHERE side IS NOT NULL
 )
 SELECT
     asset, min(date) AS start_date, max(date) AS end_date, side, count(*) AS days_off_peg,

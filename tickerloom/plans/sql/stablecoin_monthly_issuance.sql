@@ -1,6 +1,7 @@
 -- Month-end supplies, each joined to the month before.
 WITH months AS (
-    SELECT asset, CAST(date_trunc('month', date) AS DATE) AS month_start, arg_max(market_cap / price, date) AS end_supply
+    SELECT asset, CAST(date_trunc('month', date) AS DATE) AS month_start,
+        arg_max(market_cap / price, date) AS end_supply
     FROM {parts/coin_days} JOIN assets USING (asset)
     WHERE kind = 'stablecoin' AND price > 0 AND market_cap > 0
     GROUP BY ALL

@@ -1,0 +1,9 @@
+-- The supply metrics on the anchor's dates, with six columns per listed coin.
+SELECT *
+FROM (SELECT * FROM {parts/supply_metrics} SEMI JOIN {parts/anchor_dates} USING (date))
+PIVOT (
+    max(price) AS price, max(market_cap) AS mc, max(volume) AS vol, max(supply) AS supply,
+    max(supply_24h_change) AS supply_24h_change, max(vol_24h_change) AS vol_24h_change
+    FOR asset IN ('korvantis', 'plinth-usd' AS plinth_usd, 'volna-dollar' AS volna_dollar, 'harbek')
+    GROUP BY date
+)

@@ -11,8 +11,10 @@ WITH split AS (
 ), picked AS (
     SELECT
         asset, body.line_no,
-        try_cast(regexp_extract(body.fields[list_position(head.fields, 'date')], '^\d{4}-\d\d-\d\d$') AS DATE) AS trade_date,
-        try_cast(regexp_extract(body.fields[list_position(head.fields, 'close')], '^[\d.eE+-]+$') AS DOUBLE) AS close_price
+        body.fields[list_position(head.fields, 'date')] AS date_field,
+        body.fields[list_position(head.fields, 'close')] AS close_field,
+        try_cast(regexp_extract(date_field, '^\d{4}-\d\d-\d\d$') AS DATE) AS trade_date,
+        try_cast(regexp_extract(close_field, '^[\d.eE+-]+$') AS DOUBLE) AS close_price
     FROM split head JOIN split body USING (asset)
     WHERE asset != '' AND head.line_no = 1 AND body.line_no > 1
         AND list_contains(head.fields, 'close') AND len(head.fields) = len(body.fields)

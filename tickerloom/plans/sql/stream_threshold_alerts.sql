@@ -2,7 +2,9 @@
 WITH breaches AS (
     SELECT
         rule_id, date, unix_ms, row_id,
-        CASE series_label WHEN 'price' THEN price WHEN 'market_cap' THEN market_cap WHEN 'volume' THEN volume END AS level
+        CASE series_label
+            WHEN 'price' THEN price WHEN 'market_cap' THEN market_cap WHEN 'volume' THEN volume
+        END AS level
     FROM anomaly_rules JOIN {parts/quotes} USING (asset)
     WHERE feed = 'history' AND NOT is_standard_threshold AND row_index IS NULL AND level > threshold
 )

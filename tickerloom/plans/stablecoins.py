@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import pages
 from tickerloom.operators import alignment, daily, supply
+from tickerloom.operators.reshape import column_name, spread
 from tickerloom.plans.inputs import Inputs
-from tickerloom.settings import ANCHOR
+from tickerloom.settings import ANCHOR, STABLECOIN_SHEET
 from tickerloom.sinks.store import Store
 
 
@@ -21,6 +22,14 @@ def stablecoin_summary_page(spark: SparkSession, data_dir: str, output: str | No
     return pages.publish_stablecoin_summary(Store.open(spark, output), inputs.quotes(), inputs.table("assets"))
 
 
+def stablecoin_sheet_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the stablecoin histories out for the front end: a row per anchor date, six columns per listed coin."""
+    quotes = Inputs(spark, data_dir).quotes()
+    dates = alignment.anchor_dates(quotes, ANCHOR)
+    wide = spread(supply.supply_metrics(quotes), dates, STABLECOIN_SHEET, supply.METRICS)
+    return wide.toDF("date", *map(column_name, supply.wide_titles(STABLECOIN_SHEET).values()))
+
+
 def stablecoin_keyword_sheets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the stablecoin histories into market cap, price, volume and supply sheets, one folder each."""
     inputs = Inputs(spark, data_dir)

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom.jobs import incremental
 from tickerloom.operators import daily, lists, performance, rules, supply
 from tickerloom.operators.anchor import latest_correlations
+from tickerloom.operators.skew import reduce_chosen
+from tickerloom.runtime import cached
 from tickerloom.settings import ANCHOR, LOOKBACKS
 from tickerloom.sinks.store import Store
 from tickerloom.streaming.batches import start_updates
@@ -32,8 +34,8 @@ def follow_candles(store: Store, quotes: DataFrame, every: str | None = None) ->
         seen.append_new(batch, batch.columns)
         candles, day = store.table(CANDLES, seen.partitioning), ["asset", "date"]
         if candles.exists():
-            nearby = performance.daily_candles(seen.read(near=batch))
-            candles.upsert(nearby.join(batch.select(*day).distinct(), day, "left_semi"), day)
+            reached = batch.select(*day).distinct()
+            candles.upsert(reduce_chosen(seen.read(near=batch), reached, performance.daily_candles), day)
         else:
             candles.overwrite(performance.daily_candles(seen.read()))
 
@@ -71,7 +73,7 @@ def follow_stablecoins(
     coins = lists.including(lists.stablecoins(assets), anchor)
 
     def last_two_dates(edges: DataFrame) -> DataFrame:
-        return supply.latest_dates(lists.reduce_named(edges, coins, supply.merge_day_edges), count=2)
+        return supply.latest_dates(reduce_chosen(edges, coins, supply.merge_day_edges), count=2)
 
     def update(batch: DataFrame) -> None:
         state = store.summary_table("stablecoin_last_dates")
@@ -90,16 +92,20 @@ def follow_anchor_correlations(
     lookbacks: Sequence[int] = LOOKBACKS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each coin's correlation with the anchor current. A quote of the anchor concerns all coins."""
+    """Keep each coin's correlation with the anchor current.
+
+    Only a quote that opens its date changes anything: for its own coin, or for all if it is the anchor's.
+    """
 
     def update(batch: DataFrame) -> None:
-        days = store.dated_table("correlation_days")
-        days.fold(batch, incremental.first_quotes)
-        concerned = days.read()
-        if batch.where(F.col("asset") == anchor).isEmpty():
-            concerned = lists.rows_of(concerned, lists.including(batch.select("asset"), anchor))
-        correlations = latest_correlations(daily.with_returns(concerned), anchor, lookbacks)
-        store.summary_table(ANCHOR_CORRELATIONS).upsert(correlations, ["asset", "lookback"])
+        days, correlations = store.dated_table("correlation_days"), store.summary_table(ANCHOR_CORRELATIONS)
+        openings = days.fold(batch, incremental.first_quotes).select("asset", "unix_ms", "row_id")
+        with cached(openings.intersect(batch.select(*openings.columns)).select("asset").distinct()) as changed:
+            concerned = days.read()
+            if correlations.exists() and changed.where(F.col("asset") == anchor).isEmpty():
+                concerned = lists.rows_of(concerned, lists.including(changed, anchor))
+            fresh = latest_correlations(daily.with_returns(concerned), anchor, lookbacks)
+            correlations.upsert(fresh, ["asset", "lookback"])
 
     prices = quotes.select("asset", "date", "unix_ms", "row_id", "price")
     return start_updates(store, ANCHOR_CORRELATIONS, prices, update, every)
