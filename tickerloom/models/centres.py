@@ -32,7 +32,7 @@ def fit(model: Table, points: DataFrame, features: Sequence[str], groups: int, s
             F.array(*[F.when(varies(name), F.stddev_pop(name)).otherwise(1.0) for name in features]),
         ).first()
     scaled = F.array(*[F.expr(_scaled(*axis)) for axis in zip(features, means, scales)])
-    centres = sorted(_k_means(points.select(array_to_vector(scaled).alias("features")), groups, len(features)))
+    centres = sorted(_k_means(points.select(scaled.alias("point")), groups, len(features)))
     model.overwrite(
         small_table(
             model.spark,
@@ -45,9 +45,11 @@ def fit(model: Table, points: DataFrame, features: Sequence[str], groups: int, s
     )
 
 
-def _k_means(vectors: DataFrame, groups: int, dimensions: int) -> list[list[float]]:
-    if vectors.isEmpty():
-        return [[0.0] * dimensions]
+def _k_means(points: DataFrame, groups: int, dimensions: int) -> list[list[float]]:
+    distinct = [row.point for row in points.distinct().take(groups + 1)]
+    if len(distinct) <= groups:
+        return distinct or [[0.0] * dimensions]
+    vectors = points.select(array_to_vector("point").alias("features"))
     for seed in range(_ATTEMPTS):
         fitted = KMeans(k=groups, seed=seed, maxIter=200, tol=1e-3).fit(vectors)
         if min(fitted.summary.clusterSizes[: len(fitted.clusterCenters())]) > 0:

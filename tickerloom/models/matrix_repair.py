@@ -17,7 +17,7 @@ from tickerloom.operators.groups import map_groups
 from tickerloom.operators.lists import long_lists
 from tickerloom.runtime import checkpoint
 
-MAX_MEMBERS_IN_TASK = 2_000
+MAX_MEMBERS_IN_TASK = 4_000
 
 # The thin factor is broadcast; this many numbers make 1 GB.
 MAX_FACTOR_SIZE = 1 << 27
@@ -91,7 +91,7 @@ def thin_factor(times_target: Callable[[np.ndarray], np.ndarray], size: int, ran
         if size * rank > MAX_FACTOR_SIZE:
             raise MemoryError(f"A list of {size} members needs a factor of rank {rank}, too large to broadcast.")
         widened = np.hstack([factor, rng.normal(0, 1e-3, (size, rank - factor.shape[1]))])
-        factor = _descend(_unit_rows(widened), gradient_at, _unit_rows, 1 / max(size, 1), 1e-6)
+        factor = _descend(_unit_rows(widened), gradient_at, _unit_rows, 1 / size, 1e-5)
         if rank == size or np.linalg.eigvalsh(factor.T @ factor)[0] < 1e-4:
             return factor
         rank *= 2

@@ -1,11 +1,11 @@
--- The drawdowns with metrics as rows and one column per listed coin.
+-- The drawdowns with metrics as rows and one column per listed coin; the rows exist even without coins.
 WITH cells AS (
     SELECT
         asset,
         unnest([0, 1, 2]) AS line_no,
         unnest(['current_price (usd)', 'ath_price (usd)', 'percent_drawdown']) AS metric,
         unnest([current_price, ath_price, percent_drawdown]) AS level
-    FROM {ath_drawdown_page}
+    FROM (SELECT * FROM {ath_drawdown_page} UNION ALL BY NAME SELECT NULL AS asset)
 )
 SELECT
     line_no, metric,
