@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows, frame, ms, quotes, tuples
 from tickerloom.functions.times import utc_date, utc_text
-from tickerloom.operators import alignment, anchor, daily, drawdown, lists, rules, supply, volatility
+from tickerloom.operators import alignment, anchor, breaches, daily, drawdown, lists, rules, supply, volatility
 
 
 def day(number: int) -> date:
@@ -144,13 +144,23 @@ def test_a_backtest_fires_only_strictly_above_the_threshold(spark):
     configured = [(n, "", "drawdown", "a", "percent_drawdown", False, t) for n, t in enumerate(thresholds)]
     prices = price_paths(spark, a=[10.0, 7.0, 9.0, 10.0])
 
-    assert tuples(rules.backtest_drawdown_rules(frame(spark, "anomaly_rules", configured), prices)) == [
+    assert tuples(breaches.backtest_drawdown_rules(frame(spark, "anomaly_rules", configured), prices)) == [
         (1, day(2), day(3), 1, 0.3),
         (3, day(2), day(4), 2, 0.3),
         (4, day(1), None, 4, 0.3),
     ]
 
 
+def test_the_first_breach_is_the_earliest_quote_strictly_above_the_threshold(spark):
+    prices = {"00:00:00": 2.0, "00:00:30": 1.0, "00:01:00": 1.5, "00:01:10": 3.0, "00:01:20": 3.0, "09:00:00": 5.0}
+    rows = quotes(spark, *[("a", f"2023-01-01 {time}", price) for time, price in prices.items()])
+    configured = [(n, "", "history", "a", "price", False, t) for n, t in enumerate([1.2, 2.0, 3.0, 5.0])]
+
+    found = breaches.quote_breaches(frame(spark, "anomaly_rules", configured), rows.union(rows))
+
+    assert tuples(found.select("rule_id", "first.row_id", "peak_level")) == [(0, 1, 5.0), (1, 4, 5.0), (2, 6, 5.0)]
+
+
 def test_a_page_list_too_long_for_a_sheet_is_refused_not_cut(spark):
     entries = [("ath", place, f"coin-{place}") for place in range(lists.MAX_PAGE_ASSETS + 1)]
 

@@ -1,4 +1,4 @@
-"""Anomaly rules: their current levels, their alerts, and their behaviour over past data.
+"""Anomaly rules: their current levels and their alerts.
 
 A well-known coin has both many rules and many quotes. Rules therefore never meet raw quotes
 directly: quotes are reduced to what the rules ask for, and each rule looks its answer up.
@@ -6,12 +6,13 @@ directly: quotes are reduced to what the rules ask for, and each rule looks its
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.statistics import sample_deviation
 from tickerloom.operators import drawdown
-from tickerloom.operators.daily import QUOTE_VALUES, by_date, distinct_quotes, per_asset
+from tickerloom.operators.daily import QUOTE_VALUES, distinct_quotes
+from tickerloom.operators.quote_lookup import quotes_at
 from tickerloom.operators.ranking import number_rows
 from tickerloom.operators.skew import reduce_chosen, salted_join
 from tickerloom.runtime import checkpoint
@@ -22,37 +23,6 @@ FEEDS = {"drawdown": drawdown.METRICS, "history": QUOTE_VALUES}
 _RULES_PER_TASK = 100_000
 
 
-def _quotes_on_days_of(quotes: DataFrame, rows: DataFrame) -> DataFrame:
-    days = rows.select("asset", "date").distinct()
-    return reduce_chosen(quotes, days, lambda own: distinct_quotes(own, *QUOTE_VALUES))
-
-
-def quotes_at(quotes: DataFrame, positions: DataFrame) -> DataFrame:
-    """For each distinct (asset, row_index), the values of the coin's quote at that place in time order.
-
-    A negative index counts from the end. Quote counts per date tell on which date each place falls,
-    so only the quotes of those dates are sorted.
-    """
-    coins = positions.select("asset").distinct()
-    counts = reduce_chosen(quotes, coins, lambda own: distinct_quotes(own).groupBy("asset", "date").count())
-    spans = counts.withColumns(
-        {
-            "start": F.sum("count").over(by_date()) - F.col("count"),
-            "total": F.sum("count").over(Window.partitionBy("asset")),
-        }
-    )
-    located = checkpoint(
-        salted_join(positions, spans, "asset", spread_by="row_index")
-        .withColumn("position", F.expr("row_index + IF(row_index < 0, total, 0) - start"))
-        .where("position >= 0 AND position < count")
-        .select("asset", "date", "position", "row_index")
-    )
-    day = ["asset", "date"]
-    candidates = _quotes_on_days_of(quotes, located)
-    numbered = number_rows(checkpoint(candidates), day, ["unix_ms", "row_id"])
-    return located.join(numbered, [*day, "position"]).select("asset", "row_index", *QUOTE_VALUES)
-
-
 def _question() -> Column:
     """All that decides a rule's level. Fields that do not apply are null, so equal questions match."""
     return F.expr(
@@ -150,99 +120,3 @@ def outbox_lines(alerts: DataFrame) -> DataFrame:
         "threshold",
         "current_level",
     )
-
-
-def backtest_drawdown_rules(rules: DataFrame, prices: DataFrame) -> DataFrame:
-    """One row for each spell in which a drawdown rule would have fired.
-
-    Levels have three decimals, so however many rules a coin has, they come down to at most 1,002
-    different bars. Each bar gets its coin's levels as one array and finds the places where they cross
-    it. These alternate between the start of a spell and the row after its end.
-    """
-    paths = (
-        drawdown.running_drawdowns(prices)
-        .groupBy("asset")
-        .agg(F.sort_array(F.collect_list(F.struct("date", "level"))).alias("path"))
-        .selectExpr("asset", "path.date AS dates", "path.level AS levels")
-    )
-    on_drawdown = rules.where("feed = 'drawdown' AND series_label = 'percent_drawdown' AND NOT is_standard_threshold")
-    replayed = (
-        on_drawdown.where("threshold < 1")
-        .withColumn("nearest", F.expr("rint(greatest(threshold * 1000, -1))"))
-        .withColumn("bar", F.expr("greatest(IF(nearest / 1000 > threshold, nearest - 1, nearest), -1) / 1000"))
-        .select("rule_id", F.struct("asset", "bar").alias("trial"))
-    )
-    crossings = """filter(
-        sequence(0, size(levels)),
-        i -> ((get(levels, i) > trial.bar) IS TRUE) != ((get(levels, i - 1) > trial.bar) IS TRUE)
-    )"""
-    spells = """zip_with(
-        filter(crossings, (_, k) -> k % 2 = 0),
-        filter(crossings, (_, k) -> k % 2 = 1),
-        (start, stop) -> struct(
-            dates[start] AS fired_on,
-            get(dates, stop) AS cleared_on,
-            CAST(stop - start AS BIGINT) AS days_firing,
-            array_max(slice(levels, start + 1, stop - start)) AS peak_level
-        )
-    )"""
-    outcomes = (
-        paths.join(replayed.selectExpr("trial", "trial.asset").distinct(), "asset")
-        .withColumn("crossings", F.expr(crossings))
-        .select("trial", F.expr(spells).alias("spells"))
-    )
-    # The outer form keeps Spark from deriving a filter that would compute the spells twice.
-    per_rule = salted_join(replayed, outcomes, "trial", spread_by="rule_id").select("rule_id", F.inline_outer("spells"))
-    return per_rule.where("fired_on IS NOT NULL")
-
-
-def quote_breaches(rules: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Per rule on a coin's live quotes: its ``first`` breach, ``peak_level`` and breach ``dates``.
-
-    Daily peaks give the dates. The first breach is then found by sorting the rules in among the
-    quotes of their first date, highest level first: a rule's breaches are the quotes above it.
-    """
-    live = rules.where(
-        f"feed = 'history' AND series_label IN {QUOTE_VALUES} AND NOT is_standard_threshold AND row_index IS NULL"
-    ).select("rule_id", "asset", "series_label", "threshold")
-
-    def daily_peaks(own: DataFrame) -> DataFrame:
-        days = own.groupBy("asset", "date").agg(*[F.max(name).alias(name) for name in QUOTE_VALUES])
-        arrays = [F.expr(f"collect_list(coalesce({name}, double('-inf'))) AS {name}") for name in QUOTE_VALUES]
-        return per_asset(days).agg(F.collect_list("date").alias("days"), *arrays)
-
-    coins = reduce_chosen(quotes, live.select("asset").distinct(), daily_peaks)
-    watched = " ".join(f"WHEN '{name}' THEN {name}" for name in QUOTE_VALUES)
-    breached = checkpoint(
-        salted_join(live, coins, "asset", spread_by="rule_id", rows_per_task=2_000)
-        .withColumn("peaks", F.expr(f"CASE series_label {watched} END"))
-        .where("array_max(peaks) > threshold")
-        .selectExpr(
-            "rule_id",
-            "asset",
-            "series_label",
-            "threshold AS level",
-            "array_max(peaks) AS peak_level",
-            "filter(days, (day, i) -> peaks[i] > threshold) AS dates",
-        )
-        .withColumn("date", F.array_min("dates"))
-    )
-    first_days = _quotes_on_days_of(quotes, breached)
-    levels = first_days.unpivot(["asset", "date", "unix_ms", "row_id"], list(QUOTE_VALUES), "series_label", "level")
-    from_the_top = (
-        Window.partitionBy("asset", "series_label", "date")
-        .orderBy(F.desc("level"), F.isnull("rule_id"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    earliest = F.min(F.expr("IF(rule_id IS NULL, struct(unix_ms, row_id, level), NULL)")).over(from_the_top)
-    mixed = breached.unionByName(levels.where("level IS NOT NULL"), allowMissingColumns=True)
-    return mixed.select("rule_id", earliest.alias("first"), "peak_level", "dates").where("rule_id IS NOT NULL")
-
-
-def merge_breaches(breaches: DataFrame) -> DataFrame:
-    """Combine what several sets of quotes say about the same rules."""
-    return breaches.groupBy("rule_id").agg(
-        F.min("first").alias("first"),
-        F.max("peak_level").alias("peak_level"),
-        F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
-    )

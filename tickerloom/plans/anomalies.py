@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import alerts, pages
-from tickerloom.operators import drawdown, estimates, rules, volatility
+from tickerloom.operators import breaches, drawdown, estimates, rules, volatility
 from tickerloom.plans.inputs import Inputs
 from tickerloom.sinks.store import Store
 
@@ -33,7 +33,7 @@ def alert_outbox(spark: SparkSession, data_dir: str, output: str | None = None)
 def drawdown_alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the drawdown rules over history, to see when each would have fired and cleared."""
     inputs = Inputs(spark, data_dir)
-    return rules.backtest_drawdown_rules(inputs.table("anomaly_rules"), inputs.coin_prices())
+    return breaches.backtest_drawdown_rules(inputs.table("anomaly_rules"), inputs.coin_prices())
 
 
 def series_two_sigma_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.jobs import incremental
-from tickerloom.operators import daily, lists, performance, rules, supply
+from tickerloom.operators import daily, lists, performance, supply
 from tickerloom.operators.anchor import latest_correlations
+from tickerloom.operators.breaches import merge_breaches, quote_breaches
 from tickerloom.operators.skew import reduce_chosen
 from tickerloom.runtime import cached
 from tickerloom.settings import ANCHOR, LOOKBACKS
@@ -56,7 +57,7 @@ def follow_breaches(
 
     def update(batch: DataFrame) -> None:
         breaches = store.summary_table(BREACHES, "rule_id")
-        reached = breaches.fold(rules.quote_breaches(anomaly_rules, batch), rules.merge_breaches)
+        reached = breaches.fold(quote_breaches(anomaly_rules, batch), merge_breaches)
         alerts = reached.selectExpr(
             "rule_id", "first.unix_ms", "first.level", "current_timestamp() AS raised_at"
         )
