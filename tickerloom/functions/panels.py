@@ -21,12 +21,12 @@ def days_of(series: pa.Table | pa.RecordBatch) -> np.ndarray:
 def to_panel(series: pa.Table | pa.RecordBatch, calendar: np.ndarray | None = None) -> np.ndarray:
     """Lay series out on ascending ``calendar`` days, by default their own. Other days are left out."""
     calendar = days_of(series) if calendar is None else calendar
-    days = pc.list_flatten(series["days"]).to_numpy()
-    rates = pc.list_flatten(series["rates"]).to_numpy()
+    days, rates = pc.list_flatten(series["days"]), pc.list_flatten(series["rates"]).to_numpy()
     owners = np.repeat(np.arange(series.num_rows), pc.list_value_length(series["days"]).to_numpy())
-    inside = np.isin(days, calendar)
     panel = np.full((series.num_rows, len(calendar)), np.nan)
-    panel[owners[inside], len(calendar) - 1 - np.searchsorted(calendar, days[inside])] = rates[inside]
+    places = pc.index_in(days, value_set=pa.array(calendar[::-1], days.type)).fill_null(-1).to_numpy()
+    inside = places >= 0
+    panel[owners[inside], places[inside]] = rates[inside]
     return panel
 
 
@@ -59,15 +59,15 @@ def latest_correlations(
         chunk = slice(start, start + step)
         a, b = pairs[0][chunk], pairs[1][chunk]
         both = left_known[a] & right_known[b]
-        shared[chunk] = np.count_nonzero(both, axis=1)
-        depth = min(max(lookbacks), shared[chunk].max())
-        latest = np.argsort(~both, axis=1, kind="stable")[:, :depth]
+        shared[chunk] = counts = np.count_nonzero(both, axis=1)
+        places = np.arange(min(max(lookbacks), counts.max()))
         # Short pairs are padded with their latest day, whose relative value is 0.
-        latest = np.where(np.arange(depth) < shared[chunk, None], latest, latest[:, :1])
+        picks = (np.cumsum(counts) - counts)[:, None] + places * (places < counts[:, None])
+        latest = np.broadcast_to(np.arange(width), both.shape)[both].take(picks, mode="clip")
         x, y = left.take(latest + width * a[:, None]), right.take(latest + width * b[:, None])
         x, y = x - x[:, :1], y - y[:, :1]
         for row, lookback in enumerate(lookbacks):
-            n = np.minimum(shared[chunk], lookback)
+            n = np.minimum(counts, lookback)
             coefficients[row, chunk] = pearson_of_rows(x[:, :lookback], y[:, :lookback], n)
     return shared, coefficients
 

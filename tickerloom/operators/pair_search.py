@@ -45,8 +45,13 @@ def _screen(left: np.ndarray, right: np.ndarray, threshold: float, min_shared: i
     return (n >= min_shared) & ((np.abs(covariance) >= threshold * spread_x * spread_y) | too_small_to_tell)
 
 
-def _strong_pairs(tile: Tile, threshold: float, min_shared: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Batches of (a, b, n, correlation) with a < b and an absolute correlation of at least the threshold."""
+def _strong_pairs(
+    tile: Tile, threshold: float, min_shared: int, labels: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of (a, b, n, correlation) with a < b and an absolute correlation of at least the threshold.
+
+    Pairs with equal ``labels`` are left out. The caller may change those between batches.
+    """
     panel = panels.to_panel(tile.rows)
     factors = _moment_factors(panel)
     for columns in np.array_split(tile.right, math.ceil(len(tile.right) / _SCREEN_COLUMNS)):
@@ -55,7 +60,13 @@ def _strong_pairs(tile: Tile, threshold: float, min_shared: int) -> Iterator[tup
         for start in range(0, len(partners), _SCREEN_ROWS):
             rows = partners[start : start + _SCREEN_ROWS]
             passed = _screen(factors[:, rows], column_factors, threshold, min_shared)
-            i, j = np.nonzero(passed & np.less.outer(rows, columns) if tile.is_diagonal else passed)
+            if tile.is_diagonal:
+                passed &= np.less.outer(rows, columns)
+            if labels is not None:
+                passed &= np.not_equal.outer(labels[rows], labels[columns])
+            if not passed.any():
+                continue
+            i, j = np.nonzero(passed)
             a, b = np.minimum(rows[i], columns[j]), np.maximum(rows[i], columns[j])
             n, (exact,) = panels.latest_correlations(panel[rows], panel[columns], (i, j), [panel.shape[1]])
             strong = np.abs(exact) >= threshold
@@ -101,9 +112,10 @@ def correlation_families(
     """
 
     def link(tile: Tile) -> Iterator[dict]:
-        labels = nodes = np.arange(tile.rows.num_rows)
-        for a, b, _, correlation in _strong_pairs(tile, threshold, min_shared):
-            labels = join_labels(labels, a[correlation > 0], b[correlation > 0])
+        nodes = np.arange(tile.rows.num_rows)
+        labels = nodes.copy()
+        for a, b, _, correlation in _strong_pairs(tile, threshold, min_shared, labels):
+            labels[:] = join_labels(labels, a[correlation > 0], b[correlation > 0])
         linked = nodes[labels != nodes]
         yield {"node": tile.rows["asset"].take(linked), "parent": tile.rows["asset"].take(labels[linked])}
 
