@@ -1,14 +1,12 @@
 """Arithmetic in which every missing or undefined value is null, also under ANSI mode."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def finite(value: Column | str) -> Column:
-    """The value, with NaN and infinities as null. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < math.inf, F.col(value) if isinstance(value, str) else value)
+def finite(name: str) -> Column:
+    """A column with NaN and infinities as null. Spark orders NaN above infinity."""
+    return F.expr(f"IF(abs({name}) < double('inf'), {name}, NULL)")
 
 
 def relative_change(value: Column | str, previous: Column | str) -> Column:

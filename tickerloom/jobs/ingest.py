@@ -37,6 +37,8 @@ def _admit(store: Store, market: str, payloads: DataFrame, classified: DataFrame
             lambda: quarantine_pulls(store, market, verdicts),
             lambda: latest.fold(verdicts.where(IS_USABLE), latest_pulls),
         )
+    if latest.version == 1:
+        return current
     return current.join(payloads.select("pull_id").distinct(), "pull_id", "left_semi")
 
 

@@ -12,9 +12,9 @@ def column_name(title: str) -> str:
     return re.sub(r"\W+", "_", title).strip("_").lower()
 
 
-def list_position(assets: Sequence[str]) -> Column:
+def list_position(assets: Sequence[str], column: str = "asset") -> Column:
     """The place of a row's asset in a list, from 0; -1 if it is not listed."""
-    return (F.array_position(F.lit(list(assets)).cast("array<string>"), F.col("asset")) - 1).cast("int")
+    return (F.array_position(F.lit(list(assets)).cast("array<string>"), F.col(column)) - 1).cast("int")
 
 
 def spread(
@@ -30,11 +30,7 @@ def spread(
         return lines
     keys = [name for name in lines.columns if name in rows.columns]
     listed = rows.where(F.col(across).isin(*assets))
-    by_asset = F.map_from_entries(F.collect_list(F.struct(across, F.struct(*values))))
-    packed = lines.join(listed.groupBy(*keys).agg(by_asset.alias("by_asset")), keys, "left")
-    cells = [
-        F.col("by_asset")[asset][value].alias(f"{value}_{place}")
-        for place, asset in enumerate(assets)
-        for value in values
-    ]
-    return packed.select(*lines.columns, *cells)
+    by_place = F.map_from_entries(F.collect_list(F.struct(list_position(assets, across), F.struct(*values))))
+    packed = lines.join(listed.groupBy(*keys).agg(by_place.alias("by_place")), keys, "left")
+    cells = [f"by_place[{place}].{value} AS {value}_{place}" for place in range(len(assets)) for value in values]
+    return packed.selectExpr(*lines.columns, *cells)

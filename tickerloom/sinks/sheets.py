@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import utc_text
+from tickerloom.runtime import small_table
 
 # Quotes are doubled and padding is kept, so free text survives in any standard CSV reader.
 _CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -31,10 +33,8 @@ def wide_sheet(rows: DataFrame, titles: dict[str, str | None], order_by: str) ->
     Titles come from asset names, which may differ only in case. Spark refuses such column names,
     so the titles are written as the first line of cells.
     """
-    title_line = rows.sparkSession.range(1, numPartitions=1).select(
-        *[F.lit(title).cast("string").alias(column) for column, title in titles.items()]
-    )
-    lines = rows.select(*[F.col(column).cast("string") for column in titles], F.col(order_by).alias("place"))
+    title_line = small_table(rows.sparkSession, **{name: pa.array([title], "string") for name, title in titles.items()})
+    lines = rows.selectExpr(*[f"CAST({name} AS STRING) AS {name}" for name in titles], f"{order_by} AS place")
     together = lines.unionByName(title_line, allowMissingColumns=True).repartition(1)
     return Sheet(together.sortWithinPartitions(F.asc_nulls_first("place")).drop("place"), header=False)
 

@@ -16,7 +16,7 @@ def parse_coin_pulls(payloads: DataFrame) -> DataFrame:
     all_points = " AND ".join(
         f"forall(response.{key}, point -> point IS NOT NULL AND size(point) <= 2)" for key in SERIES.values()
     )
-    return parse_bodies(payloads, fields, F.expr(all_points), "bad_series")
+    return parse_bodies(payloads, fields, all_points, "bad_series")
 
 
 def series_values(pulls: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:

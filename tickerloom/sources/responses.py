@@ -1,6 +1,6 @@
 """What the coin and the stock service have in common: JSON bodies, pull status, the latest good pull."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import utc_time
@@ -8,11 +8,11 @@ from tickerloom.functions.times import utc_time
 USABLE = "usable"
 IS_USABLE = f"status = '{USABLE}'"
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'corrupt'
+)"""
 
 
 def read_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,37 +30,34 @@ def read_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _parse_enveloped(fields: str) -> Column:
+def _parse_enveloped(fields: str) -> str:
     # from_json ignores whatever follows the first value. Inside an envelope such a rest is an error.
-    enveloped = F.concat(F.lit('{"items":['), "body", F.lit('],"closed":true}'))
-    schema = f"items ARRAY<STRUCT<{fields}>>, closed BOOLEAN, corrupt STRING"
-    return F.from_json(enveloped, schema, _STRICT_JSON)
+    enveloped = """concat('{"items":[', body, '],"closed":true}')"""
+    return f"from_json({enveloped}, 'items ARRAY<STRUCT<{fields}>>, closed BOOLEAN, corrupt STRING', {_STRICT_JSON})"
 
 
-def _only_item(envelope: Column) -> Column:
-    complete = envelope["closed"] & F.isnull(envelope["corrupt"]) & (F.size(envelope["items"]) == 1)
-    return F.when(complete, F.get(envelope["items"], 0))
+def _only_item(envelope: str) -> str:
+    complete = f"{envelope}.closed AND {envelope}.corrupt IS NULL AND size({envelope}.items) = 1"
+    return f"IF({complete}, get({envelope}.items, 0), NULL)"
 
 
-def parse_bodies(payloads: DataFrame, fields: str, is_sound: Column, flaw: str) -> DataFrame:
+def parse_bodies(payloads: DataFrame, fields: str, is_sound: str, flaw: str) -> DataFrame:
     """Add ``response``, the body parsed by the declared fields, and the pull's ``status``.
 
     The status is 'no_body', 'bad_json', ``flaw`` for a JSON object that breaks the declared types
-    or ``is_sound``, or else 'usable'. The HTTP status plays no part: errors also come with 200.
+    or the condition ``is_sound``, or else 'usable'. The HTTP status plays no part: errors also come with 200.
     """
     # Later filters cannot be pushed through a generator, so every body is parsed just once.
-    parsed = payloads.withColumn("envelope", F.explode(F.array(_parse_enveloped(fields))))
-    is_object = F.exists(
-        F.array(_parse_enveloped("any_field: STRING")), lambda envelope: F.isnotnull(_only_item(envelope))
-    )
-    status = (
-        F.when(is_sound, USABLE)
-        .when(F.isnull("body") | ~F.col("body").rlike(r"(?U)\S"), "no_body")
-        .when(is_object, flaw)
-        .otherwise("bad_json")
-    )
-    responses = parsed.withColumn("response", _only_item(F.col("envelope"))).drop("envelope")
-    return responses.withColumn("status", status)
+    parsed = payloads.withColumn("envelope", F.expr(f"explode(array({_parse_enveloped(fields)}))"))
+    any_object = _parse_enveloped("any_field: STRING")
+    status = f"""CASE
+        WHEN {is_sound} THEN '{USABLE}'
+        WHEN body IS NULL OR NOT body RLIKE r'(?U)\\S' THEN 'no_body'
+        WHEN exists(array({any_object}), whole -> {_only_item("whole")} IS NOT NULL) THEN '{flaw}'
+        ELSE 'bad_json'
+    END"""
+    responses = parsed.withColumn("response", F.expr(_only_item("envelope"))).drop("envelope")
+    return responses.withColumn("status", F.expr(status))
 
 
 def latest_pulls(pulls: DataFrame) -> DataFrame:

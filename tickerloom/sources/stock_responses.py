@@ -20,7 +20,7 @@ _HAS_RECORDS = "size(response.historical) > 0 AND forall(response.historical, re
 
 
 def _parse(payloads: DataFrame, record_type: str) -> DataFrame:
-    return parse_bodies(payloads, f"historical: ARRAY<{record_type}>", F.expr(_HAS_RECORDS), "bad_records")
+    return parse_bodies(payloads, f"historical: ARRAY<{record_type}>", _HAS_RECORDS, "bad_records")
 
 
 def _records(payloads: DataFrame, record_type: str) -> DataFrame:
