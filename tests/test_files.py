@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, quotes, sheet_lines, sql_result, tuples
 from tickerloom.jobs import files
+from tickerloom.operators import daily
 from tickerloom.plans import histories
 from tickerloom.plans.inputs import Inputs
 from tickerloom.sinks.asset_files import write_asset_files
@@ -28,7 +29,20 @@ def unpacked_archive(spark, odd_market, tmp_path) -> str:
 def test_a_folder_loads_like_the_archive(spark, odd_market, store, unpacked_archive, kind, load):
     loaded = load(store, folder_lines(spark, unpacked_archive, kind))
 
-    assert_same_rows(loaded, sql_result(odd_market, f"{kind}_csv_load"))
+    assert_same_rows(loaded.drop("row_id") if kind == "coin" else loaded, sql_result(odd_market, f"{kind}_csv_load"))
+
+
+def test_loaded_files_serve_as_histories_and_the_first_line_of_a_date_wins(spark, store, tmp_path):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    (folder / "coin_history_24h_a.csv").write_text("header\n0,2,,,1970-01-01 00:00:00\n0,1,,,1970-01-01 00:00:00\n")
+    (folder / "stock_history_24h_B.csv").write_text("date,close\n1970-01-01,4\n1970-01-01,3\n")
+    coins = files.load_coin_files(store, folder_lines(spark, str(folder), "coin"))
+    stocks = files.load_stock_files(store, folder_lines(spark, str(folder), "stock"))
+
+    prices = daily.daily_prices(daily.clean_quotes(coins), daily.clean_bars(stocks))
+
+    assert tuples(prices.select("asset", "price")) == [("B", 4.0), ("a", 2.0)]
 
 
 def test_bad_coin_lines_are_quarantined_with_their_path(spark, odd_market, store):

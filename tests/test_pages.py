@@ -7,6 +7,7 @@ import pytest
 from tests.odd_market import AWKWARD_NAMES
 from tests.support import assert_same_rows, frame, quotes, sheet_lines, tuples
 from tickerloom.jobs import pages
+from tickerloom.operators import daily
 from tickerloom.operators.alignment import MissingAnchorError
 from tickerloom.plans import anomalies, comparisons, correlations, stablecoins
 from tickerloom.plans.inputs import Inputs
@@ -92,6 +93,21 @@ def test_correlation_sheets_hold_each_lists_matrix_in_list_order(spark, odd_mark
     assert skipped == {(str(entry.list_id), entry.asset) for entry in entries if entry.asset not in known}
 
 
+def test_the_main_list_gets_square_sheets_without_its_unknown_assets(spark, store):
+    paths = {"a": [1.0, 2.0, 1.0], "b": [1.0, 0.5, 1.0], "flat": [1.0, 1.0, 1.0]}
+    rows = quotes(spark, *[(name, f"2023-01-0{n}", p) for name, path in paths.items() for n, p in enumerate(path, 1)])
+    returns = daily.with_returns(daily.daily_quotes(rows, "price"))
+
+    pages.publish_correlations(store, returns, frame(spark, "watchlists", []), ["b", "unknown", "a", "flat"], [7])
+
+    titles, *lines = sheet(store, pages.CORRELATION, "correlation-matrix-7day")
+    assert titles == ["", "b", "a", "flat"] == ["", *(line[0] for line in lines)]
+    assert_same_rows(
+        [(line[0], *map(number, line[1:])) for line in lines],
+        [("b", 1.0, -1.0, None), ("a", -1.0, 1.0, None), ("flat", None, None, 1.0)],
+    )
+
+
 def test_stablecoin_sheets_pick_columns_by_keyword(spark, odd_market, store):
     stored = stablecoins.stablecoin_pages(spark, odd_market, store.root)
     shown = [ANCHOR, "mcash-vol", "tracker", "harbek"]

@@ -10,9 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, quotes, sql_result, tuples
 from tickerloom.jobs import incremental
+from tickerloom.operators.daily import clean_quotes
 from tickerloom.plans.catalog import QUERIES
 from tickerloom.settings import ANCHOR
 from tickerloom.sinks.store import Output
+from tickerloom.sources.tables import stream_table
+from tickerloom.streaming.quotes import CANDLES, follow_candles
 
 STREAMED = ["coin_history", "stock_history", "coin_payloads", "stock_payloads"]
 
@@ -24,7 +27,10 @@ def deliver(source: str, target: Path, batch: int) -> None:
         batches = [rng.choices(range(2 if asset == ANCHOR else 3), k=2) for asset in rows["asset"].to_pylist()]
         chosen = [row for row, pair in enumerate(batches) if batch in pair[: 1 if row % 5 else 2]]
         (target / f"{name}.parquet").mkdir(exist_ok=True)
-        pq.write_table(rows.take(chosen), target / f"{name}.parquet" / f"batch-{batch}.parquet")
+        # Spark ignores the file until it is complete and loses its underscore.
+        hidden = target / f"{name}.parquet" / f"_batch-{batch}.parquet"
+        pq.write_table(rows.take(chosen), hidden)
+        hidden.rename(hidden.with_name(hidden.name[1:]))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
@@ -56,6 +62,21 @@ def test_any_batching_and_a_stop_give_the_batch_result(spark, odd_market, store,
         assert_same_rows(store.table("breach_alerts").read().select("rule_id"), result.select("rule_id"))
 
 
+def test_a_running_stream_takes_files_one_by_one(spark, odd_market, store, tmp_path):
+    deliver(odd_market, tmp_path, 0)
+    arriving = clean_quotes(stream_table(spark, str(tmp_path), "coin_history", files_per_batch=1))
+    running = follow_candles(store, arriving, every="100 milliseconds")
+    try:
+        deliver(odd_market, tmp_path, 1)
+        deliver(odd_market, tmp_path, 2)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+
+    assert store.table(CANDLES).version == 3
+    assert_same_rows(store.table(CANDLES).read(), sql_result(odd_market, "stream_daily_candles"))
+
+
 def test_a_late_quote_can_lower_the_high(spark, store):
     first = quotes(spark, ("a", "2022-01-01 12:00", 100.0), ("a", "2023-01-01", 5.0), ("b", "2023-01-01", 1.0))
     late = quotes(spark, ("a", "2022-01-01", 10.0), first_id=9)

@@ -68,7 +68,7 @@ class DailyRun:
             case pages.CORRELATION:
                 bars = daily.clean_bars(store.table("stock_history").read())
                 returns = daily.with_returns(daily.daily_prices(self._quotes(), bars))
-                pages.publish_correlations(store, returns, read("watchlists"))
+                pages.publish_correlations(store, returns, read("watchlists"), self._listed("correlation"))
             case pages.STABLECOINS:
                 pages.publish_stablecoins(store, self._quotes(), read("assets"), self._listed("stablecoins"), anchor)
             case pages.STABLECOIN_SUMMARY:

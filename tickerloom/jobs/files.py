@@ -21,10 +21,15 @@ def _overwrite_all(store: Store, tables: dict[str, DataFrame]) -> list[DataFrame
 
 
 def load_coin_files(store: Store, lines: DataFrame) -> DataFrame:
-    """Store the good lines of coin files as a typed table, which is returned, and quarantine the rest."""
+    """Store the good lines of coin files as a typed table, which is returned, and quarantine the rest.
+
+    A line's number becomes its row_id, so the table can serve as a history for the pages.
+    """
     typed = checkpoint(history_files.type_coin_lines(lines))
     tables = {
-        "coin_file_rows": typed.where("reason IS NULL").select("asset", "unix_ms", *daily.QUOTE_VALUES, "date"),
+        "coin_file_rows": typed.where("reason IS NULL").selectExpr(
+            "asset", "line_no AS row_id", "unix_ms", *daily.QUOTE_VALUES, "date"
+        ),
         "coin_line_quarantine": typed.where("reason IS NOT NULL").select(*_BAD_LINE),
     }
     return _overwrite_all(store, tables)[0]
@@ -36,7 +41,7 @@ def load_stock_files(store: Store, lines: DataFrame) -> DataFrame:
     unreadable = f"reason = '{history_files.MISSING_COLUMN}'"
     tables = {
         "stock_file_rows": typed.where("reason IS NULL").selectExpr(
-            "asset", "CAST(line_no AS INT) AS line_no", "trade_date", "close_price"
+            "asset", "line_no AS row_id", "trade_date", "close_price"
         ),
         "stock_line_quarantine": typed.where(f"NOT {unreadable}").select(*_BAD_LINE),
         "stock_files_skipped": typed.where(unreadable).selectExpr("file_path", "line AS header", "reason"),

@@ -91,11 +91,18 @@ def publish_comparison(store: Store, quotes: DataFrame, listed: Sequence[str], a
 
 
 def publish_correlations(
-    store: Store, returns: DataFrame, watchlists: DataFrame, lookbacks: Sequence[int] = LOOKBACKS
+    store: Store,
+    returns: DataFrame,
+    watchlists: DataFrame,
+    listed: Sequence[str] = (),
+    lookbacks: Sequence[int] = LOOKBACKS,
 ) -> DataFrame:
-    """Every watchlist's correlation matrices, one output per lookback. Assets without history are reported."""
-    members = lists.list_members(watchlists)
-    pairs = correlation.list_pairs(daily.pack_returns(returns), members, lookbacks)
+    """Every watchlist's correlation matrices, one output per lookback. Assets without history are reported.
+
+    The main dashboard's ``listed`` assets get a square sheet of their own for each lookback.
+    """
+    series, members = daily.pack_returns(returns), lists.list_members(watchlists)
+    pairs = correlation.list_pairs(series, members, lookbacks)
     cells = store.table(CORRELATION).overwrite(correlation.matrix_cells(pairs, lookbacks))
     shown = cells.where(f"asset_a = asset_b AND lookback = {lookbacks[0]}").selectExpr("list_id", "asset_a AS asset")
     width = min(lists.longest_list(members), MAX_MATRIX_COLUMNS)
@@ -103,12 +110,29 @@ def publish_correlations(
         {
             "matrices": Sheet(correlation.matrix_lines(cells, width), split_by="lookback"),
             "skipped_assets": Sheet(members.select("list_id", "asset").join(shown, shown.columns, "left_anti")),
+            **(_square_sheets(series, listed, lookbacks) if listed else {}),
             **last_updated(store.spark),
         }
     )
     return cells
 
 
+def _with_history(listed_rows: DataFrame, listed: Sequence[str]) -> list[str]:
+    present = {row.asset for row in listed_rows.select("asset").distinct().collect()}
+    return [asset for asset in listed if asset in present]
+
+
+def _square_sheets(series: DataFrame, listed: Sequence[str], lookbacks: Sequence[int]) -> dict[str, Sheet]:
+    own = checkpoint(series.where(F.col("asset").isin(*listed)))
+    shown = _with_history(own, listed)
+    squares = checkpoint(correlation.square_sheets(own, shown, lookbacks))
+    titles = {"asset": None} | {f"correlation_{place}": asset for place, asset in enumerate(shown)}
+    return {
+        f"correlation-matrix-{lookback}day": wide_sheet(squares.where(f"lookback = {lookback}"), titles, "list_pos")
+        for lookback in lookbacks
+    }
+
+
 def publish_stablecoins(
     store: Store, quotes: DataFrame, assets: DataFrame, listed: Sequence[str], anchor: str = ANCHOR
 ) -> DataFrame:
@@ -132,8 +156,7 @@ def publish_stablecoins(
 
 
 def _stablecoin_sheets(metrics: DataFrame, dates: DataFrame, listed: Sequence[str]) -> dict[str, Sheet]:
-    with_history = {row.asset for row in metrics.select("asset").distinct().collect()}
-    shown = [asset for asset in listed if asset in with_history]
+    shown = _with_history(metrics, listed)
     summary = supply.latest_dates(metrics).withColumn("list_pos", list_position(shown))
     wide = checkpoint(spread(metrics, dates, shown, supply.METRICS))
     titles, date = supply.wide_titles(shown), {"date": "date"}

@@ -7,7 +7,6 @@ from tickerloom.operators import drawdown
 from tickerloom.operators.daily import QUOTE_VALUES, per_asset
 from tickerloom.operators.quote_lookup import quotes_on_days_of
 from tickerloom.operators.skew import reduce_chosen, salted_join
-from tickerloom.runtime import checkpoint
 
 # Each rule is held against a whole series, so a task gets few of them.
 _RULES_PER_TASK = 2_000
@@ -57,23 +56,11 @@ def backtest_drawdown_rules(rules: DataFrame, prices: DataFrame) -> DataFrame:
     return per_rule.where("fired_on IS NOT NULL")
 
 
-def quote_breaches(rules: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Per rule on a coin's live quotes: its ``first`` breach, ``peak_level`` and breach ``dates``.
+def breach_dates(rules: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The breached rules on a coin's live quotes, each with its ``peak_level`` and breach ``dates``.
 
-    Rules never meet all quotes. Daily peaks give the dates, and the first breach is the one quote
-    of the first such date that lifts the day's high over the threshold.
+    Both follow from daily peaks, so rules never meet all quotes.
     """
-    breached = checkpoint(_breach_dates(rules, quotes).withColumn("date", F.array_min("dates")))
-    day = F.struct("asset", "series_label", "date").alias("day")
-    highs = _new_highs(quotes_on_days_of(quotes, breached)).select(
-        day, "high_before", F.struct("unix_ms", "row_id", "level").alias("first")
-    )
-    met = salted_join(breached.select("*", day), highs, "day", "rule_id", rows_per_task=_RULES_PER_TASK)
-    crossing = met.where("first.level > threshold AND (high_before > threshold) IS NOT TRUE")
-    return crossing.select("rule_id", "first", "peak_level", "dates")
-
-
-def _breach_dates(rules: DataFrame, quotes: DataFrame) -> DataFrame:
     live = rules.where(
         f"feed = 'history' AND series_label IN {QUOTE_VALUES} AND NOT is_standard_threshold AND row_index IS NULL"
     ).select("rule_id", "asset", "series_label", "threshold")
@@ -94,6 +81,18 @@ def _breach_dates(rules: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def with_first_breach(breached: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Add ``first``: the one quote of a rule's first date that lifts the day's high over its threshold."""
+    dated = breached.withColumn("date", F.array_min("dates"))
+    day = F.struct("asset", "series_label", "date").alias("day")
+    highs = _new_highs(quotes_on_days_of(quotes, dated)).select(
+        day, "high_before", F.struct("unix_ms", "row_id", "level").alias("first")
+    )
+    met = salted_join(dated.select("*", day), highs, "day", "rule_id", rows_per_task=_RULES_PER_TASK)
+    crossing = met.where("first.level > threshold AND (high_before > threshold) IS NOT TRUE")
+    return crossing.select("rule_id", "first", "peak_level", "dates")
+
+
 def _new_highs(quotes: DataFrame) -> DataFrame:
     """Per series, the quotes above all earlier ones of their date, each with that ``high_before``.
 

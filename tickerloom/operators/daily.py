@@ -44,7 +44,7 @@ def clean_quotes(coin_history: DataFrame) -> DataFrame:
 
 def clean_bars(stock_history: DataFrame) -> DataFrame:
     """Turn the non-finite values of stock bars into nulls."""
-    return stock_history.withColumns({name: finite(name) for name in BAR_VALUES})
+    return stock_history.withColumns({name: finite(name) for name in BAR_VALUES if name in stock_history.columns})
 
 
 def distinct_quotes(quotes: DataFrame, *values: str) -> DataFrame:

@@ -53,13 +53,14 @@ def coin_price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def coin_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the archived coin CSV files into one typed table, and quarantine bad lines."""
     lines = archive_lines(Inputs(spark, data_dir).table("history_files"), "coin")
-    return files.load_coin_files(Store.open(spark, output), lines)
+    return files.load_coin_files(Store.open(spark, output), lines).drop("row_id")
 
 
 def stock_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load date and close from the archived stock CSV files, whose columns differ from file to file."""
     lines = archive_lines(Inputs(spark, data_dir).table("history_files"), "stock")
-    return files.load_stock_files(Store.open(spark, output), lines)
+    rows = files.load_stock_files(Store.open(spark, output), lines)
+    return rows.selectExpr("asset", "CAST(row_id AS INT) AS line_no", "trade_date", "close_price")
 
 
 def coin_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom.jobs import incremental
 from tickerloom.operators import daily, lists, performance, supply
 from tickerloom.operators.anchor import latest_correlations
-from tickerloom.operators.breaches import merge_breaches, quote_breaches
+from tickerloom.operators.breaches import breach_dates, merge_breaches, with_first_breach
 from tickerloom.operators.skew import reduce_chosen
 from tickerloom.runtime import cached
 from tickerloom.settings import ANCHOR, LOOKBACKS
@@ -57,10 +57,9 @@ def follow_breaches(
 
     def update(batch: DataFrame) -> None:
         breaches = store.summary_table(BREACHES, "rule_id")
-        reached = breaches.fold(quote_breaches(anomaly_rules, batch), merge_breaches)
-        alerts = reached.selectExpr(
-            "rule_id", "first.unix_ms", "first.level", "current_timestamp() AS raised_at"
-        )
+        with cached(breach_dates(anomaly_rules, batch)) as breached:
+            reached = breaches.fold(with_first_breach(breached, batch), merge_breaches)
+        alerts = reached.selectExpr("rule_id", "first.unix_ms", "first.level", "current_timestamp() AS raised_at")
         store.table(BREACH_ALERTS).append_new(alerts, ["rule_id"])
 
     values = quotes.select("asset", "date", "unix_ms", "row_id", *daily.QUOTE_VALUES)
