@@ -21,8 +21,8 @@ def test_returns_read_only_their_columns_and_combine_quotes_before_any_shuffle(p
         "row_id:bigint,asset:string,unix_ms:bigint,price:double",
         "row_id:bigint,asset:string,trade_date:date,close_price:double",
     ]
-    steps = re.findall(r"Exchange|partial_min_by|FileScan", plan_of("asset_daily_returns"))
-    assert steps == ["Exchange"] + ["Exchange", "partial_min_by", "FileScan"] * 2
+    steps = re.findall(r"Exchange|partial_min|FileScan", plan_of("asset_daily_returns"))
+    assert steps == ["Exchange"] + ["Exchange", "partial_min", "FileScan"] * 2
 
 
 @pytest.mark.parametrize("name", ["drawdown_history", "drawdown_episodes", "two_sigma_moves", "decayed_volatility"])

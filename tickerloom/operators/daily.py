@@ -27,16 +27,6 @@ def per_asset(daily: DataFrame) -> GroupedData:
     return daily.repartition("asset").groupBy("asset")
 
 
-def quote_order() -> Column:
-    """Orders the quotes of one date by (unix_ms, row_id), and puts later dates before earlier ones.
-
-    It is one number and not a struct, because that lets Spark use a hash aggregate and skip a sort.
-    """
-    time_of_day = f"pmod(unix_ms, {DAY_MS})"
-    midnight = f"(unix_ms - {time_of_day})"
-    return F.expr(f"CAST({time_of_day} - {midnight} AS DECIMAL(18, 0)) * {2**64}BD + row_id")
-
-
 def clean_quotes(coin_history: DataFrame) -> DataFrame:
     """Add each quote's UTC ``date`` and turn non-finite values into nulls."""
     return coin_history.withColumns({"date": utc_date("unix_ms")} | {name: finite(name) for name in QUOTE_VALUES})
@@ -59,11 +49,7 @@ def whole_quote(*values: str) -> Column:
 
 def daily_quotes(quotes: DataFrame, *columns: str) -> DataFrame:
     """Per coin and date, columns of the first quote, even where they are null."""
-    days = quotes.groupBy("asset", "date")
-    if len(columns) == 1:
-        return days.agg(F.min_by(columns[0], quote_order()).alias(columns[0]))
-    # For several columns, one sort is cheaper than tracking the order once per column.
-    firsts = days.agg(F.min(whole_quote(*columns)).alias("first"))
+    firsts = quotes.groupBy("asset", "date").agg(F.min(whole_quote(*columns)).alias("first"))
     return firsts.select("asset", "date", *[f"first.{name}" for name in columns])
 
 
@@ -101,6 +87,16 @@ def recent_period(quotes: DataFrame, days: int) -> tuple[date, date]:
     return last - timedelta(days - 1), last
 
 
+def _latest_date_first_row() -> Column:
+    """Puts later dates before earlier ones, and orders the rows of one date by (unix_ms, row_id).
+
+    It is one number and not a struct, so that Spark can use a hash aggregate and need not sort all rows.
+    """
+    time_of_day = f"pmod(unix_ms, {DAY_MS})"
+    midnight = f"(unix_ms - {time_of_day})"
+    return F.expr(f"CAST({time_of_day} - {midnight} AS DECIMAL(18, 0)) * {2**64}BD + row_id")
+
+
 def returns_between(first: date, last: date, quotes: DataFrame, bars: DataFrame | None = None) -> DataFrame:
     """The non-null returns of a period, as (asset, date, rate_of_return).
 
@@ -109,11 +105,11 @@ def returns_between(first: date, last: date, quotes: DataFrame, bars: DataFrame
     """
     eve = F.lit(first - timedelta(1))
     coin_days = quotes.groupBy("asset", F.greatest("date", eve).alias("date"))
-    prices = coin_days.agg(F.min_by("price", quote_order()).alias("price"))
+    prices = coin_days.agg(F.min_by("price", _latest_date_first_row()).alias("price"))
     if bars is not None:
         timed = bars.withColumn("unix_ms", F.expr(f"unix_date(trade_date) * {DAY_MS}L"))
         stock_days = timed.groupBy("asset", F.greatest("trade_date", eve).alias("date"))
-        prices = prices.unionByName(stock_days.agg(F.min_by("close_price", quote_order()).alias("price")))
+        prices = prices.unionByName(stock_days.agg(F.min_by("close_price", _latest_date_first_row()).alias("price")))
     returns = with_returns(prices.where(F.col("date") <= last)).where("rate_of_return IS NOT NULL")
     return returns.select("asset", "date", "rate_of_return")
 

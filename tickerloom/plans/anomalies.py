@@ -9,7 +9,10 @@ from tickerloom.sinks.store import Store
 
 
 def anomaly_page(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the drawdowns, evaluate every rule, and publish the status sheet and the alerts."""
+    """Hold every rule against its current level, after storing the drawdowns that many rules watch.
+
+    One row per rule. The status sheet, the alerts and the rules that point at nothing are written as well.
+    """
     inputs, store = Inputs(spark, data_dir), Store.open(spark, output)
     pages.store_drawdowns(store, inputs.quotes())
     stored = pages.publish_anomalies(store, inputs.quotes(), inputs.table("anomaly_rules"))
@@ -17,13 +20,19 @@ def anomaly_page(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def payloads_to_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the chain from landed coin responses through histories and drawdowns to alerts."""
+    """Go from raw coin responses to drawdown alerts in one call, without the other pages.
+
+    One row per triggered rule, with the date that its level is from.
+    """
     read = Inputs(spark, data_dir).table
     return alerts.alert_from_payloads(Store.open(spark, output), read("coin_payloads"), read("anomaly_rules"))
 
 
 def alert_outbox(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Turn the triggered rules into one ordered digest per recipient, ready for a mailer."""
+    """Queue the triggered rules for a mailer, as numbered lines per recipient.
+
+    An address counts once, however it is cased or padded. Nothing is sent.
+    """
     inputs = Inputs(spark, data_dir)
     drawdowns = drawdown.current_drawdowns(inputs.coin_prices())
     triggered = rules.triggered_rules(inputs.table("anomaly_rules"), drawdowns, inputs.quotes())
@@ -31,26 +40,41 @@ def alert_outbox(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def drawdown_alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the drawdown rules over history, to see when each would have fired and cleared."""
+    """Show how often each drawdown rule would have gone off, to help choose thresholds.
+
+    One row per rule and spell above its threshold, with its length and highest level.
+    """
     inputs = Inputs(spark, data_dir)
     return breaches.backtest_drawdown_rules(inputs.table("anomaly_rules"), inputs.coin_prices())
 
 
 def series_two_sigma_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the two-sigma threshold of every coin's price, market cap and volume."""
+    """Offer a default threshold, twice the standard deviation, for each series that a rule can watch.
+
+    Three rows per coin, for price, market cap and volume, over all its quotes.
+    """
     return volatility.series_levels(Inputs(spark, data_dir).quotes())
 
 
 def two_sigma_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which an asset's return exceeded twice its recent standard deviation."""
+    """Pick out each asset's outsized days.
+
+    A day counts if its return is beyond twice the deviation of the 30 to 90 returns before it.
+    """
     return volatility.two_sigma_moves(Inputs(spark, data_dir).returns())
 
 
 def decayed_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each asset's volatility with exponentially fading memory."""
+    """Give each asset a volatility that reacts quickly, for thresholds that follow the market.
+
+    Every return takes a 6% share of the variance, and the past keeps the rest.
+    """
     return volatility.decayed_volatility(Inputs(spark, data_dir).returns())
 
 
 def approx_volume_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose volume thresholds for each coin from the upper quantiles of all its quotes."""
+    """Sketch what counts as high volume for each coin, as a starting point for rules.
+
+    The 50%, 95% and 99% points of all its positive volumes, each within 0.05% of its true rank.
+    """
     return estimates.volume_quantiles(Inputs(spark, data_dir).quotes())

@@ -11,13 +11,16 @@ from tickerloom.sinks.store import Store
 
 
 def price_comparison_page(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish all coins' daily prices on the anchor's dates."""
+    """Give every coin a price, or a null, on exactly the anchor's dates, so that all share one chart axis.
+
+    The coins of the 'comparison' list are also published as a sheet. Without the anchor the job stops.
+    """
     inputs = Inputs(spark, data_dir)
     return pages.publish_comparison(Store.open(spark, output), inputs.quotes(), inputs.page_list("comparison"))
 
 
 def comparison_sheet_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the comparison out for the front end: a row per anchor date, a column per listed coin."""
+    """The comparison sheet as a table: a row per anchor date, and a column per coin of the main list."""
     inputs = Inputs(spark, data_dir)
     dates = alignment.anchor_dates(inputs.quotes(), ANCHOR)
     wide = spread(inputs.coin_prices(), dates, COMPARISON_SHEET, ["price"])
@@ -25,42 +28,63 @@ def comparison_sheet_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_filled_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put coins and stocks on the anchor's dates, carrying prices over weekends and short gaps."""
+    """Price every asset on the anchor's dates with its latest price of the past week.
+
+    Stocks then draw unbroken lines beside coins. age_days says how old each price is.
+    """
     inputs = Inputs(spark, data_dir)
     return alignment.fill_forward(inputs.prices(), alignment.anchor_dates(inputs.quotes(), ANCHOR))
 
 
 def rebased_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebase each asset and the anchor to 100 on their first shared date."""
+    """Index each asset against the anchor, so that prices of any size fit one chart.
+
+    Both indices start at 100 on the first date on which the two have a positive price.
+    """
     return performance.rebase(Inputs(spark, data_dir).prices(), ANCHOR)
 
 
 def trailing_return_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank coins and stocks by their return over each lookback."""
+    """Build league tables of the gain over each asset's last 7, 30, 90 and 365 prices.
+
+    Coins and stocks are ranked apart, and ties share a rank. An asset with too few prices is left out.
+    """
     return performance.trailing_return_ranks(Inputs(spark, data_dir).prices(), LOOKBACKS)
 
 
 def watchlist_equal_weight_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart each watchlist as one equally weighted basket, compounded day by day."""
+    """Sum each watchlist up as a single line that starts from 100.
+
+    On every date it earns the mean return of those members that have one.
+    """
     inputs = Inputs(spark, data_dir)
     return performance.equal_weight_index(inputs.prices(), inputs.table("watchlists"))
 
 
 def stock_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll daily stock bars up into monthly bars for long-range charts."""
+    """Condense each symbol's bars to one open, high, low, close and volume per month, for charts over years."""
     return performance.monthly_bars(Inputs(spark, data_dir).bars())
 
 
 def market_cap_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each date's 20 largest coins with their share of the whole coin market."""
+    """Show how concentrated the coin market is.
+
+    Per date, the 20 coins with the highest market cap and the dominance of each among all coins.
+    """
     return performance.market_cap_leaders(Inputs(spark, data_dir).quotes())
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the tails and the median of daily returns per market and month."""
+    """Sketch how wide daily returns ran in each month.
+
+    One row per market and month with the 5%, 50% and 95% points, each within 0.1% of its true rank.
+    """
     return estimates.return_quantiles(Inputs(spark, data_dir).returns())
 
 
 def approx_active_coins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate for every date how many different coins traded within each lookback."""
+    """Sketch the size of the living market.
+
+    Per date and lookback, the coins with any volume in that many calendar days, typically within 1%.
+    """
     return estimates.active_coins(Inputs(spark, data_dir).quotes(), LOOKBACKS)

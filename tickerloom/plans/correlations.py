@@ -12,48 +12,72 @@ from tickerloom.sinks.store import Store
 
 
 def correlation_page(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish every watchlist's correlation matrices over 7, 30, 90 and 365 shared dates."""
+    """Correlate the returns of every two assets that share a watchlist, and publish the matrices.
+
+    One row per list, lookback and cell. A cell uses the latest dates that its own two assets share, and n
+    says how many.
+    """
     inputs = Inputs(spark, data_dir)
     cells = pages.publish_correlations(Store.open(spark, output), inputs.returns(), inputs.table("watchlists"))
     return cells.drop("position_a", "position_b")
 
 
 def correlation_sheet_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the main dashboard's four correlation matrices out as square sheets in list order."""
+    """The main list's correlation sheets as a table: a row per lookback and asset, and a column per asset."""
     sheets = correlation.square_sheets(Inputs(spark, data_dir).series(), CORRELATION_SHEET, LOOKBACKS)
     return sheets.toDF("lookback", "asset", "list_pos", *map(column_name, CORRELATION_SHEET))
 
 
 def benchmark_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate every asset with each asset of the main correlation page, at all lookbacks."""
+    """Place every asset relative to those on the main correlation list.
+
+    One row per asset and benchmark, with one coefficient per lookback.
+    """
     inputs = Inputs(spark, data_dir)
     benchmarks = inputs.table("page_assets").where("page_name = 'correlation'").select("asset")
     return correlation.benchmark_correlations(inputs.series(), benchmarks, LOOKBACKS)
 
 
 def anchor_pair_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the paired returns behind each asset's correlation with the anchor."""
+    """List the points from which an asset's correlation with the anchor is computed, to plot or check it.
+
+    These are the latest 365 dates on which both have a return; recency 1 is the latest.
+    """
     return anchor.paired_returns(Inputs(spark, data_dir).returns(), ANCHOR, max(LOOKBACKS))
 
 
 def rolling_anchor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill each asset's correlation with the anchor over 30 and 90 shared dates."""
+    """Trace how each asset's tie to the anchor has changed.
+
+    On every shared date, the correlation over the 30 and the 90 shared dates that end there.
+    """
     return anchor.rolling_correlations(Inputs(spark, data_dir).returns(), ANCHOR)
 
 
 def anchor_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether each asset leads or follows the anchor, at shifts of up to three days."""
+    """Test whether the anchor's moves reach an asset early or late.
+
+    Seven correlations per asset, with the anchor's returns moved by up to three days either way.
+    """
     return anchor.lead_lag(Inputs(spark, data_dir).returns(), ANCHOR)
 
 
 def market_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every pair of assets that moved strongly with or against each other of late."""
+    """Screen the whole market for hedges and look-alikes.
+
+    Every pair with at least 50 shared dates among the last 90 days and a correlation of 0.8 or more in size.
+    The search is exact.
+    """
     series, _ = Inputs(spark, data_dir).recent_series(with_stocks=True)
     return pair_search.correlated_pairs(series)
 
 
 def correlation_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group assets into families linked by chains of very high correlation, such as trackers."""
+    """Sort all assets into families that are in effect one bet, such as a coin and its wrapped forms.
+
+    Recent correlations of 0.9 or more link assets, and a family is all that links can reach. It is named
+    after its first member.
+    """
     inputs = Inputs(spark, data_dir)
     series, _ = inputs.recent_series(with_stocks=True)
     assets = inputs.table("coin_history").select("asset").union(inputs.table("stock_history").select("asset"))
@@ -61,7 +85,11 @@ def correlation_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_nearest_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each coin's five most similar coins by recent returns, without comparing all pairs."""
+    """Suggest up to five look-alikes for each coin, from its returns of the last 90 days.
+
+    Similarities are exact and at least 0.7. In a large market about one in twenty of the weakest peers is
+    missed.
+    """
     series, calendar = Inputs(spark, data_dir).recent_series(with_stocks=False)
     return peers.nearest_peers(vectors.unit_vectors(series, calendar, factors.MIN_RETURNS))
 
@@ -73,12 +101,19 @@ def _pairs_over_90_dates(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
 
 
 def watchlist_spanning_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each watchlist's correlation matrix to the tree of its strongest links."""
+    """Keep just enough of each watchlist's strongest correlations to connect its assets, for drawing a map.
+
+    One row per kept link, from the 90-date matrix. A link needs 30 shared dates.
+    """
     pairs, members = _pairs_over_90_dates(Inputs(spark, data_dir))
     edges = pairs.where("shared_dates >= 30 AND correlation IS NOT NULL")
     return graphs.spanning_forests(edges, lists.longest_list(members))
 
 
 def correlation_matrix_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair each watchlist's pairwise correlation matrix into the nearest consistent one."""
+    """Make each watchlist's 90-date matrix fit for risk models, which need it positive semidefinite.
+
+    Cells from different dates can contradict each other. One row per pair, with its value in the closest
+    valid matrix.
+    """
     return matrix_repair.repair_matrices(*_pairs_over_90_dates(Inputs(spark, data_dir)))

@@ -7,5 +7,9 @@ from tickerloom.sinks.store import Store
 
 
 def dashboard_daily_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Refresh both histories, rebuild all pages in dependency order, and report what was written."""
+    """Run both ingests and then all six pages, skipping whatever today's run has already finished.
+
+    One row per written table, with its rows and how many of them have a value, so that a thin day shows at a
+    glance.
+    """
     return DailyRun(data_dir, Store.open(spark, output)).run_all()

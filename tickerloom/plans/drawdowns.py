@@ -14,20 +14,27 @@ from tickerloom.sinks.store import Store
 
 
 def ath_drawdown_page(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish how far each coin stands below its all-time high."""
+    """Store every coin's last price, highest daily price and the fraction lost between them.
+
+    The coins of the 'ath' list are also published as a sheet. The anomaly page reads the stored rows.
+    """
     inputs = Inputs(spark, data_dir)
     stored = pages.publish_drawdowns(Store.open(spark, output), inputs.quotes(), inputs.page_list("ath"))
     return stored.drop("as_of")
 
 
 def drawdown_sheet_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the drawdowns out for the front end: three labelled metric rows, a column per listed coin."""
+    """The drawdown sheet as a table: three labelled metric rows, and a column per coin of the main list."""
     sheet = drawdown.drawdown_sheet(drawdown.current_drawdowns(Inputs(spark, data_dir).coin_prices()), DRAWDOWN_SHEET)
     return sheet.toDF("line_no", "metric", *map(column_name, DRAWDOWN_SHEET))
 
 
 def drawdown_page_readback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the drawdown sheet, with coins as columns, and read it back as one row per coin."""
+    """Publish the drawdown sheet, then turn the file back into one row per coin.
+
+    This is how a job consumes a page that it knows only as a file. page_index is the coin's place on the
+    sheet.
+    """
     inputs, store = Inputs(spark, data_dir), Store.open(spark, output)
     pages.publish_drawdown_sheet(store, drawdown.current_drawdowns(inputs.coin_prices()), inputs.page_list("ath"))
     return pages.read_drawdown_sheet(store)
@@ -50,21 +57,35 @@ def ath_incremental_update(
 
 
 def watchlist_drawdown_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish a drawdown page for every watchlist, coins and stocks together, in list order."""
+    """Give each watchlist a drawdown table of its own, for coins and stocks alike.
+
+    One row per list and asset, numbered in list order. An asset without history keeps its place, with no
+    values.
+    """
     inputs = Inputs(spark, data_dir)
     return pages.publish_list_drawdowns(Store.open(spark, output), inputs.prices(), inputs.table("watchlists"))
 
 
 def drawdown_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill every asset's all-time high and drawdown for every past date."""
+    """Show what the drawdown page would have said about each asset on each of its dates.
+
+    A row holds the high so far, the date it was first reached, and the fraction lost since.
+    """
     return drawdown.drawdown_history(Inputs(spark, data_dir).prices())
 
 
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each history into spells below its previous high, with peak, trough, depth and recovery."""
+    """Describe every slump of every asset, to compare the present one with those before.
+
+    One row per run of prices under an earlier high: where it began, how low it went, and when the high was
+    regained.
+    """
     return drawdown.drawdown_episodes(Inputs(spark, data_dir).prices())
 
 
 def market_drawdown_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each date how much of the coin market stands at its high or deep below it."""
+    """Tell a broad sell-off from the fall of a few coins.
+
+    One row per date: coins at their high, coins more than 80% under it, and the median drawdown.
+    """
     return drawdown.drawdown_breadth(Inputs(spark, data_dir).coin_prices())

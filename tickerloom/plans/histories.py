@@ -12,19 +12,31 @@ from tickerloom.sources.history_files import archive_lines
 
 
 def coin_history_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each coin's history from its latest usable pull, and quarantine failed pulls."""
+    """Store each coin's history from its latest usable pull.
+
+    One row per coin and timestamp that all three series of the pull hold. Failed pulls are quarantined, so
+    one bad response costs no other coin its refresh.
+    """
     history = ingest.ingest_coins(Store.open(spark, output), Inputs(spark, data_dir).table("coin_payloads"))
     return history.drop("row_id")
 
 
 def stock_history_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each symbol's daily bars, oldest first, from its latest usable pull."""
+    """Store each symbol's daily bars from its latest usable pull.
+
+    One row per dated record, numbered oldest first. Unknown fields stay in the stored table; failed pulls and
+    undated records are quarantined.
+    """
     history = ingest.ingest_stocks(Store.open(spark, output), Inputs(spark, data_dir).table("stock_payloads"))
     return history.selectExpr("asset", "CAST(row_id AS INT) AS seq", "trade_date", *daily.BAR_VALUES, "pull_id")
 
 
 def coin_history_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Start from the loaded coin histories and replace the coins that have a usable pull."""
+    """Lay new pulls over the loaded coin histories.
+
+    A coin with a usable pull is swapped out whole, since the service also revises its past. Every other coin
+    keeps its rows, which have no pull_id.
+    """
     inputs, store = Inputs(spark, data_dir), Store.open(spark, output)
     if not store.table("coin_history").exists():
         ingest.import_coin_history(store, inputs.table("coin_history"))
@@ -32,7 +44,10 @@ def coin_history_refresh(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stock_history_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Start from the loaded closes, merge in the newest pulled ones, and show what changed."""
+    """Merge each symbol's latest pull into the stored closes, deleting nothing.
+
+    One row per symbol and date, with the close before and after and the action taken.
+    """
     inputs, store = Inputs(spark, data_dir), Store.open(spark, output)
     if not store.table("stock_closes").exists():
         ingest.import_stock_closes(store, inputs.table("stock_history"))
@@ -40,52 +55,81 @@ def stock_history_upsert(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stock_close_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep every version of each close across pulls, so that a past page can be reproduced."""
+    """Record which pull set each close, and which one changed it.
+
+    One row per symbol, date and value held in turn. It tells what a page showed at the time of any pull.
+    """
     payloads = Inputs(spark, data_dir).table("stock_payloads")
     return ingest.record_close_versions(Store.open(spark, output), payloads)
 
 
 def coin_price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the past prices that the coin service changed between one pull and the next."""
+    """List the prices on which two consecutive usable pulls of a coin disagree.
+
+    Such revisions explain why a past value on a page has moved.
+    """
     return revisions.price_revisions(Inputs(spark, data_dir).table("coin_payloads"))
 
 
 def coin_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the archived coin CSV files into one typed table, and quarantine bad lines."""
+    """Type the latest archived CSV file of every coin.
+
+    Columns go by position and the coin by the file's name. One row per good line; the others are quarantined.
+    """
     lines = archive_lines(Inputs(spark, data_dir).table("history_files"), "coin")
     return files.load_coin_files(Store.open(spark, output), lines).drop("row_id")
 
 
 def stock_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load date and close from the archived stock CSV files, whose columns differ from file to file."""
+    """Take date and close from the latest archived CSV file of every symbol.
+
+    Each file's own header says where the two stand. Files that lack one are reported, and bad lines are
+    quarantined.
+    """
     lines = archive_lines(Inputs(spark, data_dir).table("history_files"), "stock")
     rows = files.load_stock_files(Store.open(spark, output), lines)
     return rows.selectExpr("asset", "CAST(row_id AS INT) AS line_no", "trade_date", "close_price")
 
 
 def coin_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export one CSV per coin, and read the files back."""
+    """Write every coin's quotes to a CSV of its own, for readers that take plain files.
+
+    Returns the files as read back, one row per line, which shows that nothing was lost.
+    """
     return files.export_coin_files(Store.open(spark, output), Inputs(spark, data_dir).quotes())
 
 
 def stock_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export one CSV per symbol, and read the files back."""
+    """Write every symbol's bars to a CSV of its own, for readers that take plain files.
+
+    Returns the files as read back, one row per line, which shows that nothing was lost.
+    """
     return files.export_stock_files(Store.open(spark, output), Inputs(spark, data_dir).bars())
 
 
 def coin_pull_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Classify every coin pull, and count the timestamps lost because its series disagree."""
+    """Give every coin pull a verdict, to watch the health of the service.
+
+    Usable pulls also get their number of points, and of timestamps that all or only some of their series
+    hold.
+    """
     audit = coin_responses.audit_coin_pulls(on_all_cores(Inputs(spark, data_dir).table("coin_payloads")))
     return Store.open(spark, output).table("coin_pull_audit").overwrite(audit)
 
 
 def stock_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover which fields each symbol's records carry."""
+    """Profile the fields in each symbol's records, to notice when the service changes its format.
+
+    One row per symbol and field name: how often it is there, null, a number, or missing.
+    """
     return stock_responses.record_fields(Inputs(spark, data_dir).table("stock_payloads"))
 
 
 def skipped_assets_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the requested assets without a usable pull, and whether an older history still serves them."""
+    """Name the assets for which no pull was usable.
+
+    One row each, with the attempts made and whether the pages can fall back on a loaded history.
+    """
     read = Inputs(spark, data_dir).table
     classifiers = {"coin": coin_responses.parse_coin_pulls, "stock": stock_responses.classify_stock_pulls}
     coins, stocks = (
@@ -100,26 +144,42 @@ def skipped_assets_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coin_history_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per coin the repeats, restatements, late rows and unusable prices."""
+    """Count the flaws in each coin's loaded quotes, to tell how far its pages can be trusted.
+
+    It counts copies, restated times, missing and non-positive prices, arrivals over a day late, and dates
+    whose first quote hides a known price.
+    """
     return quality.quote_quality(Inputs(spark, data_dir).quotes())
 
 
 def coin_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of dates that each coin lacks, and the feeds that went stale."""
+    """List the runs of calendar dates on which a coin has no price, as a worklist for backfills.
+
+    A run that reaches the last date of the table marks the coin's feed as stale.
+    """
     return quality.history_gaps(Inputs(spark, data_dir).quotes())
 
 
 def stock_bar_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split stock bars into a clean table and a quarantine, and list the quarantined ones."""
+    """Sort every stock bar into a clean table or a quarantine.
+
+    Returns the quarantined ones: later bars of a date, and bars without a close or with an impossible range.
+    """
     quarantine = files.validate_stock_bars(Store.open(spark, output), Inputs(spark, data_dir).bars())
     return quarantine.select("row_id", "asset", "trade_date", "reason")
 
 
 def coin_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce raw quotes to the first one per coin and date, the base of every page."""
+    """Pick the quote that stands for each coin's date, which is its first.
+
+    The pages are built on these rows. Each also says how many quotes its date had.
+    """
     return daily.counted_daily_quotes(Inputs(spark, data_dir).quotes())
 
 
 def asset_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put coins and stocks into one table of daily prices and returns, each on its own calendar."""
+    """Give every coin and stock its daily price and its change since its own preceding date.
+
+    All correlations and volatilities start from these returns.
+    """
     return Inputs(spark, data_dir).returns()

@@ -11,58 +11,90 @@ from tickerloom.sinks.store import Store
 
 
 def benchmark_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit how each asset's returns depend on the anchor and on the main stock index."""
+    """Split each asset's returns into an anchor part, a stock index part and a rest.
+
+    One least-squares fit per asset that shares at least 60 dates with both.
+    """
     return exposures.benchmark_exposures(Inputs(spark, data_dir).returns(), ANCHOR, MAIN_INDEX)
 
 
 def unusual_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each coin's usual joint move of price and volume, and score how unusual each day is."""
+    """Score each coin's days by how oddly price and volume moved together.
+
+    This catches days that neither series would flag alone. Under a normal distribution one day in a thousand
+    is unusual.
+    """
     return exposures.unusual_days(daily.daily_quotes(Inputs(spark, data_dir).quotes(), "price", "volume"))
 
 
 def watchlist_risk_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight each watchlist's assets so that all contribute the same risk."""
+    """Propose holdings for each watchlist in which no asset carries more of the risk than another.
+
+    Risk comes from the last 90 days, with covariances shrunk by a tenth. A list's weights add up to 1.
+    """
     inputs = Inputs(spark, data_dir)
     series, calendar = inputs.recent_series(with_stocks=True)
     return risk_parity(series, inputs.table("watchlists"), calendar)
 
 
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the one movement that explains most recent coin returns, and each coin's part in it."""
+    """Measure how much the coin market moves as one.
+
+    Each coin's loading on the first principal component of the last 90 days, and the share of variance that
+    it explains.
+    """
     return factors.market_factor(*Inputs(spark, data_dir).recent_series(with_stocks=False))
 
 
 def coin_sector_discovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Discover sectors of coins that moved together in the last year, apart from the market."""
+    """Find groups of coins that moved together in the last year, beyond what the whole market did.
+
+    One row per coin with its sector. Sorting a correlation matrix by matrix_order brings out its blocks.
+    """
     series, calendar = Inputs(spark, data_dir).recent_series(with_stocks=False, days=365)
     return factors.discover_sectors(Store.open(spark, output).table("sector_model"), series, calendar)
 
 
 def coin_behaviour_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn five groups of coins that are alike in movement, tie to the anchor and drawdown."""
+    """Sort coins into five types by size of daily move, correlation with the anchor and drawdown.
+
+    Types are numbered from the calmest. Centres and scaling are stored, so new coins can be placed later.
+    """
     returns = daily.with_returns(Inputs(spark, data_dir).coin_prices())
     return behaviour.behaviour_clusters(Store.open(spark, output).table("behaviour_model"), returns, ANCHOR)
 
 
 def market_regime_detection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn calm and stressed market phases, each with its own threshold for daily returns."""
+    """Label every date calm or stressed, so that a threshold need not be the same in both.
+
+    One row per date with the four measures behind the label, and the two-sigma coin return of its phase.
+    """
     inputs, model = Inputs(spark, data_dir), Store.open(spark, output).table("regime_model")
     return behaviour.market_regimes(model, inputs.returns(), inputs.of_stablecoins(supply.supply_metrics))
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn each coin's expected next-day volume, against which its daily change can be judged."""
+    """Predict each coin's log volume a day ahead, to tell a true surge from a weekday pattern.
+
+    One row per day from the training cutoff on, beside the actual value and the day before's.
+    """
     days = daily.daily_quotes(Inputs(spark, data_dir).quotes(), "volume")
     return forecasts.forecast_volume(Store.open(spark, output).table("volume_model"), days, TRAINING_CUTOFF)
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn to forecast each asset's volatility over its next seven returns."""
+    """Predict the deviation of each asset's next seven returns, for thresholds that look ahead.
+
+    One row per day from the training cutoff on, beside the actual value and that of the last seven.
+    """
     model = Store.open(spark, output).table("volatility_model")
     return forecasts.forecast_volatility(model, Inputs(spark, data_dir).returns(), TRAINING_CUTOFF)
 
 
 def drawdown_risk_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn the chance that a coin falls by more than a fifth within its next 30 daily prices."""
+    """Warn of falls: the chance that a coin loses over 20% at some point in its next 30 prices.
+
+    One row per day from the training cutoff on, beside whether it did.
+    """
     model = Store.open(spark, output).table("fall_model")
     return forecasts.forecast_falls(model, Inputs(spark, data_dir).coin_prices(), TRAINING_CUTOFF)

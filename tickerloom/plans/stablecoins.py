@@ -11,19 +11,26 @@ from tickerloom.sinks.store import Store
 
 
 def stablecoin_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish stablecoin price, market cap, volume and supply histories on the anchor's dates."""
+    """Store six daily measures of the anchor and every stablecoin, on the anchor's dates.
+
+    They are price, market cap, volume, supply, and the changes of supply and volume. The 'stablecoins' list
+    is also published as six sheets.
+    """
     inputs, store = Inputs(spark, data_dir), Store.open(spark, output)
     return pages.publish_stablecoins(store, inputs.quotes(), inputs.table("assets"), inputs.page_list("stablecoins"))
 
 
 def stablecoin_summary_page(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the latest price, market cap, volume, supply and daily changes of each stablecoin."""
+    """Store and publish where the anchor and each stablecoin stand now.
+
+    One row per coin, with the six measures of its own latest date.
+    """
     inputs = Inputs(spark, data_dir)
     return pages.publish_stablecoin_summary(Store.open(spark, output), inputs.quotes(), inputs.table("assets"))
 
 
 def stablecoin_sheet_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the stablecoin histories out for the front end: a row per anchor date, six columns per listed coin."""
+    """The full stablecoin sheet as a table: a row per anchor date, and six columns per coin of the main list."""
     quotes = Inputs(spark, data_dir).quotes()
     dates = alignment.anchor_dates(quotes, ANCHOR)
     wide = spread(supply.supply_metrics(quotes), dates, STABLECOIN_SHEET, supply.METRICS)
@@ -31,7 +38,11 @@ def stablecoin_sheet_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stablecoin_keyword_sheets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split the stablecoin histories into market cap, price, volume and supply sheets, one folder each."""
+    """Deal the measures of all stablecoins out to four sheets: mc, price, vol and supply.
+
+    A column goes to every sheet whose keyword is in its title. One row per cell, and one stored folder per
+    sheet.
+    """
     inputs = Inputs(spark, data_dir)
     metrics = inputs.of_stablecoins(supply.supply_metrics, with_anchor=True)
     cells = supply.keyword_cells(alignment.align(metrics, alignment.anchor_dates(inputs.quotes(), ANCHOR)))
@@ -39,25 +50,37 @@ def stablecoin_keyword_sheets(spark: SparkSession, data_dir: str, output: str |
 
 
 def coin_supply_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive every coin's circulating supply and the daily changes of its supply and volume."""
+    """Work out every coin's supply, as market cap over price, on each of its dates.
+
+    With it come the changes of supply and volume since the quote before.
+    """
     return supply.supply_metrics(Inputs(spark, data_dir).quotes()).drop(*daily.QUOTE_VALUES)
 
 
 def stablecoin_supply_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the anchor's market cap against the total market cap of all stablecoins."""
+    """Gauge the buying power that waits in stablecoins.
+
+    Per anchor date, the anchor's market cap divided by that of all stablecoins together.
+    """
     return supply.supply_ratio(Inputs(spark, data_dir).stablecoin_days("market_cap", with_anchor=True), ANCHOR)
 
 
 def supply_ratio_oscillator(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far the supply ratio stands from its recent mean, in standard deviations."""
+    """Turn the supply ratio into a standard score against its last 90 values, which takes out its trend."""
     return supply.ratio_oscillator(stablecoin_supply_ratio(spark, data_dir))
 
 
 def stablecoin_depeg_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the spells in which a stablecoin traded more than one cent away from a dollar."""
+    """List the times a stablecoin lost its peg.
+
+    One row per run of daily prices under 0.99 or over 1.01, with its worst price and whether it still lasts.
+    """
     return supply.depeg_episodes(Inputs(spark, data_dir).stablecoin_days("price"))
 
 
 def stablecoin_monthly_issuance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each stablecoin's month-end supply, net issuance and share of all stablecoin supply."""
+    """Follow which stablecoins mint and which redeem.
+
+    One row per coin and month: its last supply, the change over the month, and its part of the total.
+    """
     return supply.monthly_issuance(Inputs(spark, data_dir).stablecoin_days("price", "market_cap"))

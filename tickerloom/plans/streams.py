@@ -16,35 +16,50 @@ def _quote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_coin_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the coin histories current as responses land, replacing a coin at each newer good pull."""
+    """The coin ingest as a stream.
+
+    Each coin ends up with the rows of its latest usable pull, in whatever order the pulls land.
+    """
     store = Store.open(spark, output)
     ingest.follow_coin_pulls(store, stream_table(spark, data_dir, "coin_payloads")).awaitTermination()
     return store.table(ingest.COIN_HISTORY).read().drop("row_id", "utc_text")
 
 
 def stream_stock_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert closes by symbol and date as responses land, the newest pull winning."""
+    """Maintain one close per symbol and date from a stream of responses.
+
+    It comes from the newest pull that holds the date, so dates that later pulls drop are kept.
+    """
     store = Store.open(spark, output)
     ingest.follow_stock_pulls(store, stream_table(spark, data_dir, "stock_payloads")).awaitTermination()
     return store.table(ingest.NEWEST_CLOSES).read().select("asset", "trade_date", "close_price", "pull_id")
 
 
 def stream_daily_candles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build each coin's daily open, high, low and close from quotes that come late and repeat."""
+    """Maintain a candle per coin and date from a stream of quotes.
+
+    A late quote revises its candle, and a repeated one is not counted again.
+    """
     store = Store.open(spark, output)
     quotes.follow_candles(store, _quote_stream(spark, data_dir)).awaitTermination()
     return store.table(quotes.CANDLES).read()
 
 
 def stream_ath_drawdown(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep every coin's all-time high and drawdown current as quotes arrive."""
+    """The drawdown table as a stream, with one row per coin.
+
+    It stays exact when a late quote replaces the price that was the high.
+    """
     store = Store.open(spark, output)
     quotes.follow_drawdowns(store, _quote_stream(spark, data_dir)).awaitTermination()
     return store.table(quotes.DRAWDOWNS).read()
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Raise an alert as soon as an arriving quote passes the threshold of a rule on its coin."""
+    """Watch every quote, not just the daily ones, for rules on a coin's live price, market cap or volume.
+
+    One row per breached rule: its first breach, its peak and its number of dates. Each rule alerts once.
+    """
     store, rules = Store.open(spark, output), read_table(spark, data_dir, "anomaly_rules")
     quotes.follow_breaches(store, _quote_stream(spark, data_dir), rules).awaitTermination()
     return store.table(quotes.BREACHES).read().selectExpr(
@@ -57,21 +72,24 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str, output: str | No
 
 
 def stream_stablecoin_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each stablecoin's latest supply and daily changes current as quotes arrive."""
+    """The stablecoin summary as a stream: per coin, its latest price, supply and changes."""
     store, assets = Store.open(spark, output), read_table(spark, data_dir, "assets")
     quotes.follow_stablecoins(store, _quote_stream(spark, data_dir), assets).awaitTermination()
     return store.table(quotes.STABLECOIN_SUMMARY).read().drop("market_cap", "volume")
 
 
 def stream_anchor_correlation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each coin's correlation with the anchor current at all lookbacks as quotes arrive."""
+    """Maintain every coin's correlation with the anchor from a stream of quotes, one row per lookback."""
     store = Store.open(spark, output)
     quotes.follow_anchor_correlations(store, _quote_stream(spark, data_dir)).awaitTermination()
     return store.table(quotes.ANCHOR_CORRELATIONS).read()
 
 
 def stream_closes_in_anchor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Join the stock stream with the coin stream, to price each close in anchor coins."""
+    """Express stock closes in anchor coins, from a stream of bars and one of quotes.
+
+    Each close is divided by the anchor's last price in the 24 hours up to 21:00 UTC.
+    """
     store, bars = Store.open(spark, output), daily.clean_bars(stream_table(spark, data_dir, "stock_history"))
     closes.follow_closes_in_anchor(store, bars, _quote_stream(spark, data_dir)).awaitTermination()
     return store.table(closes.CLOSES_IN_ANCHOR).read()
