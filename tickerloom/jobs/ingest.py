@@ -31,15 +31,14 @@ def _admit(store: Store, market: str, payloads: DataFrame, classified: DataFrame
         "pull_id", "asset", "fetched_at", "http_status", "status", f"IF({IS_USABLE}, NULL, body) AS body"
     )
     latest = store.summary_table(f"{market}_latest_pulls")
+    is_first_run = not latest.exists()
     with cached(verdicts):
         _, current = in_parallel(
             store.spark,
             lambda: quarantine_pulls(store, market, verdicts),
             lambda: latest.fold(verdicts.where(IS_USABLE), latest_pulls),
         )
-    if latest.version == 1:
-        return current
-    return current.join(payloads.select("pull_id").distinct(), "pull_id", "left_semi")
+    return current if is_first_run else current.join(payloads.select("pull_id").distinct(), "pull_id", "left_semi")
 
 
 def _replace_assets(

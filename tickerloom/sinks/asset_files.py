@@ -4,13 +4,11 @@ The path names the asset: ``histories/name=<asset>.csv/``. The name is URL-encod
 ``%``. One too long for a file system is shortened, and spelled out in the sheet ``long_names``.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.skew import hot_keys
+from tickerloom.runtime import tuned
 from tickerloom.sinks.sheets import Sheet
 from tickerloom.sinks.store import Page
 
@@ -58,22 +56,12 @@ def write_asset_files(
     )
 
 
-@contextmanager
-def _listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
-    """By default Spark starts a task per folder, up to 10,000, which takes longer than the listing itself."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(before), 2 * spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def read_asset_files(page: Page, schema: str) -> DataFrame:
     """All lines of the page's files, typed by position, each with the ``asset`` from its path."""
     options = {"header": True, "mode": "FAILFAST"}
-    with _listing_in_few_tasks(page.spark):
+    # By default Spark lists each folder in a task of its own, which takes longer than the listing.
+    tasks = 2 * page.spark.sparkContext.defaultParallelism
+    with tuned(page.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
         lines = page.spark.read.csv(page.sheet_path("histories"), f"{schema}, name STRING", **options)
     long_names = page.spark.read.csv(page.sheet_path("long_names"), "name STRING, in_full STRING", **options)
     asset = "url_decode(replace(coalesce(in_full, left(name, length(name) - length('.csv'))), '~', '%'))"
