@@ -45,14 +45,8 @@ def _screen(left: np.ndarray, right: np.ndarray, threshold: float, min_shared: i
     return (n >= min_shared) & ((np.abs(covariance) >= threshold * spread_x * spread_y) | too_small_to_tell)
 
 
-def _strong_pairs(
-    tile: Tile, threshold: float, min_shared: int, labels: np.ndarray | None = None
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Batches of (a, b, n, correlation) with a < b and an absolute correlation of at least the threshold.
-
-    Pairs with equal ``labels`` are left out. The caller may change those between batches.
-    """
-    panel = panels.to_panel(tile.rows)
+def _candidates(tile: Tile, panel: np.ndarray, threshold: float, min_shared: int) -> Iterator[np.ndarray]:
+    """Batches of the pairs (a, b), with a < b, that pass the screen."""
     factors = _moment_factors(panel)
     for columns in np.array_split(tile.right, math.ceil(len(tile.right) / _SCREEN_COLUMNS)):
         column_factors = factors[:, columns]
@@ -62,15 +56,17 @@ def _strong_pairs(
             passed = _screen(factors[:, rows], column_factors, threshold, min_shared)
             if tile.is_diagonal:
                 passed &= np.less.outer(rows, columns)
-            if labels is not None:
-                passed &= np.not_equal.outer(labels[rows], labels[columns])
-            if not passed.any():
-                continue
-            i, j = np.nonzero(passed)
-            a, b = np.minimum(rows[i], columns[j]), np.maximum(rows[i], columns[j])
-            n, (exact,) = panels.latest_correlations(panel[rows], panel[columns], (i, j), [panel.shape[1]])
-            strong = np.abs(exact) >= threshold
-            yield a[strong], b[strong], n[strong], exact[strong]
+            if passed.any():
+                i, j = np.nonzero(passed)
+                yield np.sort([rows[i], columns[j]], axis=0)
+
+
+def _exact(panel: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of shared dates and the correlation of each pair, in double precision."""
+    involved, local_pairs = np.unique(pairs, return_inverse=True)
+    own = panel[involved]
+    n, (correlation,) = panels.latest_correlations(own, own, local_pairs, [panel.shape[1]])
+    return n, correlation
 
 
 def _search(
@@ -90,9 +86,12 @@ def correlated_pairs(
     """Every pair of packed series with enough shared dates and an absolute correlation of ``threshold``."""
 
     def report(tile: Tile) -> Iterator[dict]:
-        names = tile.rows["asset"]
-        for a, b, n, correlation in _strong_pairs(tile, threshold, min_shared):
-            yield {"asset_a": names.take(a), "asset_b": names.take(b), "n": n, "correlation": correlation}
+        panel = panels.to_panel(tile.rows)
+        for pairs in _candidates(tile, panel, threshold, min_shared):
+            n, correlation = _exact(panel, pairs)
+            strong = np.abs(correlation) >= threshold
+            a, b = (tile.rows["asset"].take(side) for side in pairs[:, strong])
+            yield {"asset_a": a, "asset_b": b, "n": n[strong], "correlation": correlation[strong]}
 
     schema = "asset_a STRING, asset_b STRING, n BIGINT, correlation DOUBLE"
     return _search(series, min_shared, block_size, report, schema)
@@ -112,10 +111,13 @@ def correlation_families(
     """
 
     def link(tile: Tile) -> Iterator[dict]:
-        nodes = np.arange(tile.rows.num_rows)
-        labels = nodes.copy()
-        for a, b, _, correlation in _strong_pairs(tile, threshold, min_shared, labels):
-            labels[:] = join_labels(labels, a[correlation > 0], b[correlation > 0])
+        panel = panels.to_panel(tile.rows)
+        labels = nodes = np.arange(len(panel))
+        for pairs in _candidates(tile, panel, threshold, min_shared):
+            # A few pairs join most of a crowd. Of the rest, only those still apart need computing.
+            for stride in (257, 17, 1):
+                apart = pairs[:, labels[pairs[0]] != labels[pairs[1]]][:, ::stride]
+                labels = join_labels(labels, *apart[:, _exact(panel, apart)[1] >= threshold])
         linked = nodes[labels != nodes]
         yield {"node": tile.rows["asset"].take(linked), "parent": tile.rows["asset"].take(labels[linked])}
 

@@ -22,6 +22,8 @@ from tickerloom.runtime import checkpoint
 # Similarities that agree to this many decimals are ties, whatever order their sums were taken in.
 _DECIMALS = 12
 
+_ROWS_PER_STEP = 128
+
 
 def hashing_plan(coins: int, bucket_size: int, min_similarity: float, recall: float) -> tuple[int, int]:
     """Bits per hash and number of tables that find a pair at ``min_similarity`` with chance ``recall``."""
@@ -37,7 +39,7 @@ def nearest_peers(
     peers: int = 5,
     min_similarity: float = 0.7,
     recall: float = 0.95,
-    bucket_size: int = 1_024,
+    bucket_size: int = 4_096,
     seed: int = 0,
 ) -> DataFrame:
     """Up to ``peers`` rows of (asset, peer, similarity) per unit vector. Similarities are exact."""
@@ -92,16 +94,26 @@ def _buckets(vectors: DataFrame, bits: int, tables: int, seed: int) -> DataFrame
 
 def _best_in_tile(tile: Tile, peers: int, min_similarity: float) -> Iterator[dict]:
     matrix, names = panels.to_matrix(tile.rows["vector"]), tile.rows["asset"]
-    similarity = matrix[tile.left] @ matrix[tile.right].T
-    if tile.is_diagonal:
-        np.fill_diagonal(similarity, -1)
-    views = [(tile.left, tile.right, similarity), (tile.right, tile.left, similarity.T)]
-    for assets, others, scores in views[: 1 if tile.is_diagonal else 2]:
-        last_place = max(scores.shape[1] - peers, 0)
-        bar = np.partition(scores, last_place, axis=1)[:, last_place] - 10.0**-_DECIMALS
-        i, j = np.nonzero(scores >= np.maximum(bar, min_similarity)[:, None])
-        order = np.lexsort((j, -scores[i, j].round(_DECIMALS), i))
-        i, j = i[order], j[order]
-        best = np.arange(len(i)) - np.searchsorted(i, i) < peers
-        i, j = i[best], j[best]
-        yield {"asset": names.take(assets[i]), "peer": names.take(others[j]), "similarity": scores[i, j]}
+    directions = [(tile.left, tile.right)] if tile.is_diagonal else [(tile.left, tile.right), (tile.right, tile.left)]
+    for seekers, others in directions:
+        other_vectors = matrix[others].T
+        for assets in np.array_split(seekers, math.ceil(len(seekers) / _ROWS_PER_STEP)):
+            scores = matrix[assets] @ other_vectors
+            if tile.is_diagonal:
+                scores[np.arange(len(assets)), assets] = -1
+            i, j = _best_cells(scores, peers, min_similarity)
+            yield {"asset": names.take(assets[i]), "peer": names.take(others[j]), "similarity": scores[i, j]}
+
+
+def _best_cells(scores: np.ndarray, count: int, minimum: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of each row's ``count`` highest scores of at least ``minimum``; ties go to the left."""
+    bars = np.full(len(scores), minimum)
+    crowded = np.count_nonzero(scores >= minimum, axis=1) > count
+    if crowded.any():
+        last_place = np.partition(scores[crowded], -count, axis=1)[:, -count]
+        bars[crowded] = np.maximum(last_place - 10.0**-_DECIMALS, minimum)
+    i, j = np.nonzero(scores >= bars[:, None])
+    order = np.lexsort((j, -scores[i, j].round(_DECIMALS), i))
+    i, j = i[order], j[order]
+    best = np.arange(len(i)) - np.searchsorted(i, i) < count
+    return i[best], j[best]
