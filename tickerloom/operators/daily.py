@@ -47,9 +47,23 @@ def whole_quote(*values: str) -> Column:
     return F.struct(*dict.fromkeys(["unix_ms", "row_id", *values]))
 
 
+def _latest_date_first_row() -> Column:
+    """Puts later dates before earlier ones, and orders the rows of one date by (unix_ms, row_id).
+
+    It is one number and not a struct, so that Spark can use a hash aggregate and need not sort all rows.
+    """
+    time_of_day = f"pmod(unix_ms, {DAY_MS})"
+    midnight = f"(unix_ms - {time_of_day})"
+    return F.expr(f"CAST({time_of_day} - {midnight} AS DECIMAL(18, 0)) * {2**64}BD + row_id")
+
+
 def daily_quotes(quotes: DataFrame, *columns: str) -> DataFrame:
     """Per coin and date, columns of the first quote, even where they are null."""
-    firsts = quotes.groupBy("asset", "date").agg(F.min(whole_quote(*columns)).alias("first"))
+    days = quotes.groupBy("asset", "date")
+    if len(columns) == 1:
+        return days.agg(F.min_by(columns[0], _latest_date_first_row()).alias(columns[0]))
+    # For several columns, one sort is cheaper than tracking the order once per column.
+    firsts = days.agg(F.min(whole_quote(*columns)).alias("first"))
     return firsts.select("asset", "date", *[f"first.{name}" for name in columns])
 
 
@@ -87,16 +101,6 @@ def recent_period(quotes: DataFrame, days: int) -> tuple[date, date]:
     return last - timedelta(days - 1), last
 
 
-def _latest_date_first_row() -> Column:
-    """Puts later dates before earlier ones, and orders the rows of one date by (unix_ms, row_id).
-
-    It is one number and not a struct, so that Spark can use a hash aggregate and need not sort all rows.
-    """
-    time_of_day = f"pmod(unix_ms, {DAY_MS})"
-    midnight = f"(unix_ms - {time_of_day})"
-    return F.expr(f"CAST({time_of_day} - {midnight} AS DECIMAL(18, 0)) * {2**64}BD + row_id")
-
-
 def returns_between(first: date, last: date, quotes: DataFrame, bars: DataFrame | None = None) -> DataFrame:
     """The non-null returns of a period, as (asset, date, rate_of_return).
 
