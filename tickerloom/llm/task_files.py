@@ -1,0 +1,27 @@
+"""Files that tasks write and read themselves, in a folder that all executors share."""
+
+import re
+
+import pyarrow as pa
+from pyarrow import fs
+
+
+def resolve(path: str) -> tuple[fs.FileSystem, str]:
+    """Accept a path as Spark spells it."""
+    if path.startswith("file:") or "://" not in path:
+        return fs.LocalFileSystem(use_mmap=True), re.sub("^file:(//)?", "", path)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+
+
+def create_file(path: str) -> pa.NativeFile:
+    """Open a new file. Its name should be unique, so that a repeated task never touches another attempt's file."""
+    system, name = resolve(path)
+    system.create_dir(name.rpartition("/")[0])
+    return system.open_output_stream(name, compression=None)
+
+
+def map_file(path: str) -> pa.Buffer:
+    """A file's content. On a mounted file system it is mapped, not copied; from an object store it is fetched."""
+    system, name = resolve(path)
+    with system.open_input_file(name) as source:
+        return source.read_buffer()
