@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def address(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -50,5 +54,10 @@ class Location:
         """Remove a scratch folder that this application made, once the application ends."""
         self._system.deleteOnExit(self._path)
 
+    def remove_now(self) -> None:
+        """Remove a scratch folder early. Only one that was given to ``remove_on_exit`` can go this way."""
+        if self._system.cancelDeleteOnExit(self._path):
+            self._system.delete(self._path, True)
+
     def _matches(self, pattern: str):
         return self._system.globStatus(self._path.suffix(f"/{pattern}")) or []

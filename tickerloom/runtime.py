@@ -46,11 +46,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
     The table outlives any executor. Its folder is made here, and removed when the application ends.
     """
+    return _scratch_table(rows)[0]
+
+
+@contextmanager
+def brief_checkpoint(rows: DataFrame) -> Iterator[DataFrame]:
+    """A large checkpoint that is removed as soon as the block ends. Nothing may read it afterwards."""
+    table, folder = _scratch_table(rows)
+    try:
+        yield table
+    finally:
+        folder.remove_now()
+
+
+def _scratch_table(rows: DataFrame) -> tuple[DataFrame, Location]:
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "checkpoint")
-    rows.write.parquet(folder)
-    Location(spark, folder).remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = Location(spark, scratch_folder(spark, "checkpoint"))
+    rows.write.parquet(folder.path)
+    folder.remove_on_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path), folder
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk that finished steps' shuffles take. Spark does so only after a garbage collection."""
+    spark._jvm.System.gc()
 
 
 def on_all_cores(stored: DataFrame) -> DataFrame:
