@@ -25,9 +25,9 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LAYOUT = frozenset("article body center div main section td".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _CONTROLS = frozenset("audio button canvas label object select svg template video".split())
-_CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
+_ITEMS = frozenset("dd dt li td th tr".split())
 _OTHER_BLOCKS = frozenset("address blockquote br caption details dl figcaption figure hr ol p pre summary table ul".split())
-_BLOCKS = _HEADINGS | _LAYOUT | _FURNITURE | _CLOSED_BY_SIBLING | _OTHER_BLOCKS
+_BLOCKS = _HEADINGS | _LAYOUT | _FURNITURE | _ITEMS | _OTHER_BLOCKS
 
 # Words in a class, id or role by which pages label their furniture.
 _FURNITURE_LABELS = frozenset(
@@ -93,7 +93,7 @@ class _Stripper:
 
     def _text(self, source: str) -> None:
         if source and not (inside := self._stack[-1]).muted:
-            self._pieces.append(text := unescape(_ENDLESS_REFERENCE.sub("�", source)))
+            self._pieces.append(text := unescape(_ENDLESS_REFERENCE.sub("\ufffd", source)))
             if inside.heading or not inside.link:
                 self._unlinked += len(text.strip(" \t\r\n|·•/»>-"))
 
@@ -106,8 +106,9 @@ class _Stripper:
     def _start(self, name: str, attributes: str) -> None:
         if is_block := name in _BLOCKS:
             self._close("p")
-            if name in _CLOSED_BY_SIBLING and self._stack[-1].block == name:
-                self._close(name)
+            # An item or row ends the one before it, but a cell does not end its own row.
+            while name in _ITEMS and (before := self._stack[-1].block) in _ITEMS and (before != "tr" or name == "tr"):
+                self._close(before)
         if name in _VOID or (name in _CONTROLS and attributes.endswith("/")):
             return
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
