@@ -182,7 +182,9 @@ def stripped_lines(html: str, window: int) -> list[Line]:
     """The page's lines without furniture. Outside an article, the edge of a box leaves ``window`` empty lines."""
     page = _Stripper(html)
     stripped = _covered(_furniture(page), len(page.lines))
-    articles = [span for span in page.spans["article"] if not all(stripped[span[0] : span[1]])] or page.spans["main"]
+    shown = [0, *accumulate(not count for count in stripped)]
+    articles = [(first, stop) for first, stop in page.spans["article"] if shown[stop] > shown[first]]
+    articles = articles or page.spans["main"]
     in_article = _covered(articles, len(page.lines))
     continues_article = _covered([(first + 1, stop) for first, stop in articles if stop > first], len(page.lines))
     edges = {edge for span in page.spans["layout"] + articles for edge in span if not continues_article[edge]}
