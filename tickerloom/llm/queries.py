@@ -5,7 +5,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.llm import bpe, exact_dedup, main_text, packing, personal_data, quality, token_files
+from tickerloom.llm import bpe, exact_dedup, jaccard, main_text, packing, passage_dedup, personal_data, quality, token_files
 from tickerloom.llm.fragments import TOKEN
 from tickerloom.llm.frames import read_corpus
 from tickerloom.llm.tokens import tokenize, tokenizer_file
@@ -71,6 +71,23 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's number of four-word shingles, and its group under a Jaccard similarity of 0.85."""
+    groups = jaccard.near_copy_groups(read_corpus(spark, sf_dir, "documents"), words_per_shingle=4, threshold=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document goes as 50-byte strings of earlier ones, and a digest of what is left."""
+    return passage_dedup.remove_repeated_passages(read_corpus(spark, sf_dir, "documents"), min_length=50).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of every page, and its length in code points."""
     texts = main_text.extract_main_text(read_corpus(spark, sf_dir, "pages"))
