@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Bounds the broadcast of hot keys. Any further key holds under 1/10,000 of the rows and needs no salt.
 MAX_HOT_KEYS = 10_000
 
-# Bounds the broadcast of a key filter.
+# Bounds the broadcast of a key filter, in 64-bit words. With 25 million keys it still stops 98% of the others.
 FILTER_SIZE = 1 << 22
 
 
@@ -46,13 +46,23 @@ def salted_join(
     return with_salt(many, hot, spread_by).join(copies, [key, "salt"], how).drop("salt")
 
 
+def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of the given keys and a few others, without a shuffle.
+
+    The keys grow with the market and cannot be broadcast, but their Bloom filter can: each key sets four bits
+    in one of its words.
+    """
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod({hashed}, {FILTER_SIZE})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52, 58))
+    bloom = F.broadcast(keys.groupBy(word.alias("word")).agg(F.expr(f"bit_or({bits}) AS bits")))
+    return rows.join(bloom, (word == F.col("word")) & F.expr(f"({bits}) & ~bits = 0"), "left_semi")
+
+
 def reduce_chosen(raw: DataFrame, keys: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Reduce the raw rows of some distinct keys only, for a ``reduce`` that treats each key by itself.
 
-    The keys grow with the market and cannot be broadcast, yet a shuffle join would send a hot key's raw
-    rows to one task. So the set of the keys' short hashes thins the raw rows where they lie, and the
-    exact join comes after the reduction.
+    A shuffle join would send a hot key's raw rows to one task. So they are thinned where they lie, and the exact
+    join comes after the reduction.
     """
-    short_hash = F.pmod(F.xxhash64(*keys.columns), F.lit(FILTER_SIZE))
-    wanted = F.broadcast(keys.select(short_hash.alias("wanted")).distinct())
-    return reduce(raw.join(wanted, short_hash == F.col("wanted"), "left_semi")).join(keys, keys.columns, "left_semi")
+    return reduce(thinned(raw, keys)).join(keys, keys.columns, "left_semi")

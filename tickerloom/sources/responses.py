@@ -1,13 +1,18 @@
 """What the coin and the stock service have in common: JSON bodies, pull status, the latest good pull."""
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import utc_time
+from tickerloom.operators.skew import reduce_chosen
 
 USABLE = "usable"
 IS_USABLE = f"status = '{USABLE}'"
 
+_SEAL = f"seal_{secrets.token_hex(16)}"
+
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
@@ -30,26 +35,31 @@ def read_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _parse_enveloped(fields: str) -> str:
-    # from_json ignores whatever follows the first value. Inside an envelope such a rest is an error.
-    enveloped = """concat('{"items":[', body, '],"closed":true}')"""
-    return f"from_json({enveloped}, 'items ARRAY<STRUCT<{fields}>>, closed BOOLEAN, corrupt STRING', {_STRICT_JSON})"
+def _parse_enveloped(body: str, fields: str) -> str:
+    """from_json ignores whatever follows the first value. So the body goes into an array, followed by a seal.
+
+    Only a body that is exactly one value leaves the seal as that array's second item. No body can know the
+    names of the array and of the seal, and so none can forge them.
+    """
+    enveloped = f"""concat('{{"{_SEAL}":[', {body}, ',{{"{_SEAL}":true}}]}}')"""
+    schema = f"{_SEAL} ARRAY<STRUCT<{fields}, {_SEAL}: BOOLEAN>>, corrupt STRING"
+    return f"from_json({enveloped}, '{schema}', {_STRICT_JSON})"
 
 
 def _only_item(envelope: str) -> str:
-    complete = f"{envelope}.closed AND {envelope}.corrupt IS NULL AND size({envelope}.items) = 1"
-    return f"IF({complete}, get({envelope}.items, 0), NULL)"
+    items = f"{envelope}.{_SEAL}"
+    return f"IF({envelope}.corrupt IS NULL AND get({items}, 1).{_SEAL}, get({items}, 0), NULL)"
 
 
-def parse_bodies(payloads: DataFrame, fields: str, is_sound: str, flaw: str) -> DataFrame:
-    """Add ``response``, the body parsed by the declared fields, and the pull's ``status``.
+def parse_bodies(payloads: DataFrame, fields: str, is_sound: str, flaw: str, body: str = "body") -> DataFrame:
+    """Add ``response``, the ``body`` parsed by the declared fields, and the pull's ``status``.
 
     The status is 'no_body', 'bad_json', ``flaw`` for a JSON object that breaks the declared types
     or the condition ``is_sound``, or else 'usable'. The HTTP status plays no part: errors also come with 200.
     """
     # Later filters cannot be pushed through a generator, so every body is parsed just once.
-    parsed = payloads.withColumn("envelope", F.expr(f"explode(array({_parse_enveloped(fields)}))"))
-    any_object = _parse_enveloped("any_field: STRING")
+    parsed = payloads.withColumn("envelope", F.expr(f"explode(array({_parse_enveloped(body, fields)}))"))
+    any_object = _parse_enveloped("body", "any_field: STRING")
     status = f"""CASE
         WHEN {is_sound} THEN '{USABLE}'
         WHEN body IS NULL OR NOT body RLIKE r'(?U)\\S' THEN 'no_body'
@@ -60,6 +70,13 @@ def parse_bodies(payloads: DataFrame, fields: str, is_sound: str, flaw: str) ->
     return responses.withColumn("status", F.expr(status))
 
 
+def verdicts_of(classified: DataFrame) -> DataFrame:
+    """Classified pulls without their bulk: only a failed one keeps its body."""
+    return classified.selectExpr(
+        "pull_id", "asset", "fetched_at", "http_status", "status", f"IF({IS_USABLE}, NULL, body) AS body"
+    )
+
+
 def latest_pulls(pulls: DataFrame) -> DataFrame:
     """Per asset, the greatest (fetched_at, pull_id)."""
     latest = pulls.groupBy("asset").agg(F.max(F.struct("fetched_at", "pull_id")).alias("pull"))
@@ -67,5 +84,5 @@ def latest_pulls(pulls: DataFrame) -> DataFrame:
 
 
 def payloads_of(payloads: DataFrame, pulls: DataFrame) -> DataFrame:
-    """One payload row for each of the given pulls. Copies are merged before the join sees them."""
-    return payloads.dropDuplicates(["pull_id"]).join(pulls.select("pull_id"), "pull_id", "left_semi")
+    """One payload row for each of the given pulls. Other bodies are thinned out before copies are merged."""
+    return reduce_chosen(payloads, pulls.select("pull_id"), lambda chosen: chosen.dropDuplicates(["pull_id"]))

@@ -16,32 +16,46 @@ BAR_FIELDS = {
     "volume": "volume",
 }
 
-_HAS_RECORDS = "size(response.historical) > 0 AND forall(response.historical, record -> record IS NOT NULL)"
+# Read as text, any value fits, so no odd field can void a pull. But "1.5" would then pass for 1.5. So every
+# string of a body first gets an s as its first letter, with which no other JSON value starts.
+_STRING_REST = r'''((?:[^"\\]++|\\.)*+"?)'''
+_MARKED_BODY = f"""regexp_replace(body, r'"{_STRING_REST}', '"s$1')"""
 
+_HAS_RECORDS = "size(response.shistorical) > 0 AND forall(response.shistorical, record -> record IS NOT NULL)"
 
-def _parse(payloads: DataFrame, record_type: str) -> DataFrame:
-    return parse_bodies(payloads, f"historical: ARRAY<{record_type}>", _HAS_RECORDS, "bad_records")
+
+def classify_stock_pulls(payloads: DataFrame) -> DataFrame:
+    """Parse and classify pulls. One is usable if ``historical`` is a non-empty array of objects."""
+    return parse_bodies(payloads, "shistorical: ARRAY<MAP<STRING, STRING>>", _HAS_RECORDS, "bad_records", _MARKED_BODY)
 
 
-def _records(payloads: DataFrame, record_type: str) -> DataFrame:
-    usable = _parse(payloads, record_type).where(IS_USABLE)
+def _records(payloads: DataFrame) -> DataFrame:
+    usable = classify_stock_pulls(payloads).where(IS_USABLE)
     return usable.select(
-        "asset", "fetched_at", "pull_id", F.posexplode("response.historical").alias("record_no", "record")
+        "asset", "fetched_at", "pull_id", F.posexplode("response.shistorical").alias("record_no", "record")
     )
 
 
-def _number(value: Column) -> Column:
-    # A direct cast would also turn "1.5" and true into numbers; their JSON text does not convert.
-    return F.to_json(value).try_cast("double")
+def _field(name: str) -> Column:
+    return F.col("record")[f"s{name}"]
 
 
-def _trade_date() -> Column:
-    return parse_date(F.expr("left(try_cast(record['date'] AS STRING), 10)"))
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(2))
 
 
-def classify_stock_pulls(payloads: DataFrame) -> DataFrame:
-    """Add each pull's status. One is usable if ``historical`` is a non-empty array of objects."""
-    return _parse(payloads, "STRUCT<any_field: STRING>")
+def _json_text(value: Column) -> Column:
+    as_string = F.to_json(_unmarked(value).cast("variant"))
+    as_other = F.regexp_replace(value, f'"s{_STRING_REST}', '"$1')
+    return F.coalesce(F.when(value.startswith("s"), as_string).otherwise(as_other), F.lit("null"))
+
+
+def _number(name: str) -> Column:
+    return _field(name).try_cast("double")
+
+
+def _trade_date() -> Column:
+    return parse_date(F.substring(_field("date"), 2, 10))
 
 
 def stock_records(payloads: DataFrame) -> DataFrame:
@@ -49,16 +63,19 @@ def stock_records(payloads: DataFrame) -> DataFrame:
 
     Fields beyond the known ones are kept in ``extra_fields``, each value as JSON text.
     """
-    record = F.col("record")
-    further = F.map_filter(record, lambda name, _: ~name.isin("date", *BAR_FIELDS.values()))
-    return _records(payloads, "MAP<STRING, VARIANT>").select(
+    known = [f"s{name}" for name in ("date", *BAR_FIELDS.values())]
+    further = F.transform(
+        F.array_except(F.map_keys("record"), F.lit(known)),
+        lambda name: F.struct(_unmarked(name), _json_text(F.col("record")[name])),
+    )
+    return _records(payloads).select(
         "asset",
         "pull_id",
         "record_no",
-        F.to_json(record["date"]).alias("date_field"),
+        F.when(F.isnull(_trade_date()) & F.map_contains_key("record", "sdate"), _json_text(_field("date"))).alias("date_field"),
         _trade_date().alias("trade_date"),
-        *[_number(record[field]).alias(column) for column, field in BAR_FIELDS.items()],
-        F.transform_values(further, lambda _, value: F.to_json(value)).alias("extra_fields"),
+        *[_number(field).alias(column) for column, field in BAR_FIELDS.items()],
+        F.map_from_entries(further).alias("extra_fields"),
     )
 
 
@@ -73,9 +90,9 @@ def stock_rows(records: DataFrame) -> DataFrame:
 
 def pulled_closes(payloads: DataFrame) -> DataFrame:
     """Per usable pull and date, the close of that date's first record."""
-    records = _records(payloads.dropDuplicates(["pull_id"]), "STRUCT<date: VARIANT, close: VARIANT>")
+    records = _records(payloads.dropDuplicates(["pull_id"]))
     return (
-        records.withColumns({"trade_date": _trade_date(), "close_price": _number(F.col("record.close"))})
+        records.withColumns({"trade_date": _trade_date(), "close_price": _number("close")})
         .where("trade_date IS NOT NULL")
         .groupBy("pull_id", "asset", "fetched_at", "trade_date")
         .agg(F.min_by("close_price", "record_no").alias("close_price"))
@@ -84,17 +101,17 @@ def pulled_closes(payloads: DataFrame) -> DataFrame:
 
 def record_fields(payloads: DataFrame) -> DataFrame:
     """Per symbol and field name, how many records hold it, hold it as null or a number, or lack it."""
-    records = _records(payloads.dropDuplicates(["pull_id"]), "MAP<STRING, VARIANT>")
     # Every record also yields one nameless field, which counts the records in the same pass.
     names = F.expr("array_union(map_keys(record), array(CAST(NULL AS STRING)))")
-    value = F.expr("record[field_name]")
+    value = F.expr("record[name]")
     counts = (
-        records.withColumn("field_name", F.explode(names))
-        .groupBy("asset", "field_name")
+        _records(payloads.dropDuplicates(["pull_id"]))
+        .withColumn("name", F.explode(names))
+        .groupBy("asset", _unmarked(F.col("name")).alias("field_name"))
         .agg(
             F.count("*").alias("present"),
-            F.count_if(F.is_variant_null(value)).alias("null_values"),
-            F.count_if(F.to_json(value).rlike(r"\A[-\d]")).alias("numeric_values"),
+            F.count_if(F.isnull(value)).alias("null_values"),
+            F.count_if(value.rlike(r'\A[-\d"]')).alias("numeric_values"),
         )
     )
     absent = F.max("present").over(Window.partitionBy("asset")) - F.col("present")
