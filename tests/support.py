@@ -93,7 +93,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 def sheet_lines(folder: str) -> list[list[str]]:
     """The cells of a written sheet, as a standard CSV reader sees them."""
     lines = []
-    for part in sorted(Path(folder.removeprefix("file:")).glob("part-*.csv")):
+    for part in sorted(Path(folder.removeprefix("file:")).glob("part-*")):
         with part.open(newline="", encoding="utf-8") as text:
             lines += csv.reader(text)
     return lines

@@ -4,12 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, quotes, sheet_lines, sql_result, tuples
+from tests.support import assert_same_rows, quotes, sql_result, tuples
 from tickerloom.jobs import files
 from tickerloom.operators import daily
 from tickerloom.plans import histories
 from tickerloom.plans.inputs import Inputs
-from tickerloom.sinks.asset_files import write_asset_files
+from tickerloom.sinks.asset_files import AssetFiles
 from tickerloom.sources.history_files import folder_lines
 
 
@@ -74,21 +74,34 @@ def test_an_export_replaces_a_coins_file_with_its_lines_in_time_order(spark, sto
         store, quotes(spark, ("a", "1970-01-02", 0.1 + 0.2, float("nan")), ("a", "1970-01-01", 1.0, 2.0, 3.0))
     )
 
-    folder = Path(store.page("coin_files").sheet_path("histories")) / "name=a.csv"
-    assert len(list(folder.glob("part-*.csv"))) == 1
-    assert sheet_lines(str(folder)) == [
+    written = Path(store.page("coin_files").sheet_path("histories")) / "coin_history_24h_a.csv"
+    assert [line.split(",") for line in written.read_text().splitlines()] == [
         ["unix", "price(usd)", "market_cap(usd)", "volume(usd)", "utc"],
         ["0", "1.0", "2.0", "3.0", "1970-01-01 00:00:00"],
         ["86400000", "0.30000000000000004", "", "", "1970-01-02 00:00:00"],
     ]
 
 
-def test_only_an_oversized_coin_is_written_in_consecutive_parts(spark, store, as_if_large):
-    rows = spark.range(3_000).selectExpr("IF(id % 3 = 0, string(id % 5), 'hot') AS asset", "id")
-    write_asset_files(store.page("p"), rows, {"id": "id"}, ["id"], max_lines=500)
+def test_a_coin_that_spans_many_tasks_is_one_file_with_one_header(spark, store, as_if_large):
+    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, string(id % 5), 'hot') AS asset", "id")
 
-    root = Path(store.page("p").sheet_path("histories"))
-    parts = {folder.name: len(list(folder.glob("part-*.csv"))) for folder in root.glob("name=*")}
-    assert parts.pop("name=hot.csv") > 3 and set(parts.values()) == {1}
-    written = [int(cell) for (cell,) in sheet_lines(str(root / "name=hot.csv")) if cell != "id"]
-    assert written == [number for number in range(3_000) if number % 3]
+    store.page("p").publish({"histories": AssetFiles(rows, "coin", {"id": "id"}, ["id"])})
+
+    written = {file.stem.rpartition("_")[2]: file for file in Path(store.page("p").sheet_path("histories")).glob("*.csv")}
+    assert sorted(written) == ["0", "1", "2", "3", "4", "hot"]
+    assert written["hot"].read_text().split() == ["id", *(str(number) for number in range(300_000) if number % 3)]
+
+
+def test_exports_load_unchanged_whatever_the_names(spark, odd_market, store):
+    names = ["~~x", "a:b/c*[{%20+", "é" * 100, "x" * 300, "_hidden", ".."]
+    own = Inputs(spark, odd_market).quotes().unionByName(quotes(spark, *[(name, "2023-01-01", 1.0) for name in names]))
+    coins, stocks = files.export_coin_files(store, own), histories.stock_csv_export(spark, odd_market, store.root)
+
+    def lines(market: str):
+        return folder_lines(spark, store.page(f"{market}_files").sheet_path("histories"), market)
+
+    assert_same_rows(coins.select("asset").distinct(), own.select("asset").distinct())
+    assert_same_rows(files.load_coin_files(store, lines("coin")).drop("row_id", "date"), coins.drop("utc_text"))
+    assert_same_rows(
+        files.load_stock_files(store, lines("stock")).drop("row_id"), stocks.select("asset", "trade_date", "close_price")
+    )

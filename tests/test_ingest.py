@@ -3,9 +3,12 @@
 import os
 from datetime import date, datetime
 
+import pytest
+
 from tests.odd_market import coin_body, stock_body
 from tests.support import frame, tuples
-from tickerloom.jobs import ingest
+from tickerloom.jobs import files, ingest
+from tickerloom.sources import coin_responses, stock_responses
 from tickerloom.sources.responses import read_landed_responses
 
 
@@ -67,6 +70,44 @@ def test_stock_ingest_keeps_further_fields_and_quarantines_undated_records(spark
     assert tuples(undated) == [(1, "bad_date"), (2, "no_date")]
 
 
+def test_an_odd_further_field_costs_a_symbol_nothing(spark, store):
+    odd = r'''{"historical": [{"date": "2023-01-02", "close": "2", "x": {"a":1,"a":"s\"b"}}, {"date": "2023-01-01", "close": 1, "x": null}]}'''
+    ingest.ingest_stocks(store, pulls(spark, (1, "A", 0, closes(day1=5.0, day2=6.0))))
+
+    history = ingest.ingest_stocks(store, pulls(spark, (2, "A", 1, odd)))
+
+    assert history.orderBy("row_id").select("close_price", "extra_fields", "pull_id").collect() == [
+        (1.0, {"x": "null"}, 2),
+        (None, {"x": r'{"a":1,"a":"s\"b"}'}, 2),
+    ]
+    assert tuples(stock_responses.record_fields(pulls(spark, (2, "A", 1, odd)))) == [
+        ("A", "close", 2, 0, 1, 0),
+        ("A", "date", 2, 0, 0, 0),
+        ("A", "x", 2, 1, 0, 0),
+    ]
+
+
+def test_further_fields_can_be_exported(spark, store):
+    body = stock_body({"date": "2023-01-02", "label": 'Jan 2, "23"', "vwap": 1.5}, {"date": "2023-01-03"})
+
+    exported = files.export_stock_files(store, ingest.ingest_stocks(store, pulls(spark, (1, "A", 0, body))), ["label", "vwap"])
+
+    assert tuples(exported.select("label", "vwap")) == [('Jan 2, "23"', "1.5"), (None, None)]
+
+
+@pytest.mark.parametrize(
+    ("classify", "good"),
+    [(coin_responses.parse_coin_pulls, coin_body([[1, 1.0]])), (stock_responses.classify_stock_pulls, closes(day1=1.0))],
+    ids=["coin", "stock"],
+)
+def test_only_exactly_one_object_is_usable(spark, classify, good):
+    broken = [good + '],"x":[1', '{}],"items":[' + good, good + "]}", good + '],"closed":true}', f"{good},{good}", f"[{good}]"]
+
+    classified = classify(pulls(spark, *[(n, "a", 0, body) for n, body in enumerate([good, *broken])]))
+
+    assert tuples(classified.select("pull_id", "status")) == list(enumerate(["usable"] + ["bad_json"] * len(broken)))
+
+
 def test_upserting_again_leaves_the_closes_as_they_are(spark, store):
     bars = [(day, "A", date(2023, 1, day), None, None, None, 1.0) for day in (1, 2, 3)]
     ingest.import_stock_closes(store, frame(spark, "stock_history", bars))

@@ -1,15 +1,18 @@
 """The published sheets, as a plain CSV reader sees them."""
 
+import json
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from tests.odd_market import AWKWARD_NAMES
-from tests.support import assert_same_rows, frame, quotes, sheet_lines, tuples
+from tests.support import assert_same_rows, frame, quotes, sheet_lines, sql_result, tuples
 from tickerloom.jobs import pages
-from tickerloom.operators import daily
+from tickerloom.operators import daily, lists
 from tickerloom.operators.alignment import MissingAnchorError
-from tickerloom.plans import anomalies, comparisons, correlations, stablecoins
+from tickerloom.operators.drawdown import METRIC_LABELS
+from tickerloom.plans import anomalies, comparisons, correlations, drawdowns, stablecoins
 from tickerloom.plans.inputs import Inputs
 from tickerloom.settings import ANCHOR, LOOKBACKS
 
@@ -65,34 +68,82 @@ def test_aligned_pages_stop_without_the_anchor(spark, store):
     assert store.outputs() == {}
 
 
-@pytest.mark.parametrize("width", [4, pages.MAX_MATRIX_COLUMNS])
-def test_correlation_sheets_hold_each_lists_matrix_in_list_order(spark, odd_market, store, monkeypatch, width):
-    monkeypatch.setattr(pages, "MAX_MATRIX_COLUMNS", width)
+def matrix_sheet(store, lookback: int) -> list[list[str]]:
+    return sheet_lines(f"{store.page(pages.CORRELATION).sheet_path('matrices')}/lookback={lookback}")
+
+
+def test_correlation_sheets_hold_each_lists_matrix_in_list_order(spark, odd_market, store):
     cells = correlations.correlation_page(spark, odd_market, store.root).drop("n").collect()
     known = {cell.asset_a for cell in cells}
     entries = Inputs(spark, odd_market).table("watchlists").orderBy("list_pos").collect()
 
     written, column_orders, row_orders = [], {}, {}
     for lookback in LOOKBACKS:
-        for line in sheet_lines(f"{store.page(pages.CORRELATION).sheet_path('matrices')}/lookback={lookback}"):
-            list_id, band, asset, *texts = line
+        for list_id, asset, *texts in matrix_sheet(store, lookback):
+            key = (int(list_id), lookback)
             if not asset:
-                columns = [text for text in texts if text]
-                column_orders.setdefault((int(list_id), lookback), {})[int(band)] = columns
-            elif list_id != "list_id":
-                written += [(int(list_id), lookback, asset, b, number(text)) for b, text in zip(columns, texts)]
-                row_orders.setdefault((int(list_id), lookback, band), []).append(asset)
+                column_orders[key] = texts
+            else:
+                written += [(*key, asset, b, number(text)) for b, text in zip(column_orders[key], texts, strict=True)]
+                row_orders.setdefault(key, []).append(asset)
 
     def listed(list_id: int) -> list[str]:
         return list(dict.fromkeys(e.asset for e in entries if e.list_id == list_id and e.asset in known))
 
     assert_same_rows(written, cells)
     assert all(order == listed(key[0]) for key, order in row_orders.items())
-    assert all(sum((bands[n] for n in sorted(bands)), []) == listed(key[0]) for key, bands in column_orders.items())
+    assert column_orders == row_orders
     skipped = {tuple(line) for line in sheet(store, pages.CORRELATION, "skipped_assets")} - {("list_id", "asset")}
     assert skipped == {(str(entry.list_id), entry.asset) for entry in entries if entry.asset not in known}
 
 
+def test_a_long_list_is_one_square_matrix(spark, store, as_if_large):
+    names = [f"coin-{number * 7 % 300}" for number in range(300)]
+    rows = quotes(spark, *[(name, "2023-01-01", 1.0) for name in names])
+    watchlist = frame(spark, "watchlists", [(1, place, name) for place, name in enumerate(names)])
+
+    pages.publish_correlations(store, daily.with_returns(daily.daily_quotes(rows, "price")), watchlist, lookbacks=[7])
+
+    assert matrix_sheet(store, 7) == [["1", "", *names]] + [["1", a, *("1.0" * (a == b) for b in names)] for a in names]
+
+
+def test_a_page_list_of_thousands_is_published_whole(spark, store):
+    entries = frame(spark, "page_assets", [("ath", place, f"coin-{place % 3_000}") for place in range(3_100)])
+
+    pages.publish_drawdowns(store, quotes(spark, ("coin-2999", "2023-01-01", 2.0)), lists.page_list(entries, "ath"))
+
+    titles, current, *_ = sheet(store, pages.DRAWDOWN, "ath_drawdown")
+    assert titles[1:] == [f"coin-{place}" for place in range(3_000)]
+    assert current[1:] == [""] * 2_999 + ["2.0"]
+
+
+def test_a_front_end_finds_each_current_sheet_through_a_fixed_path(spark, store):
+    page = Path(store.page(pages.DRAWDOWN).path)
+    for price in (1.0, 2.0):
+        pages.publish_drawdowns(store, quotes(spark, ("a", "2023-01-01", price)), ["a"])
+
+        assert (page / "ath_drawdown.csv").read_text().splitlines()[1] == f"current_price (usd),{price}"
+        assert sheet_lines(str(page / json.loads((page / "current.json").read_text())["ath_drawdown"]))[1][1] == str(price)
+
+
+def test_wide_tables_follow_the_page_lists(spark, market):
+    inputs = Inputs(spark, market)
+    levels = {asset: values for asset, *values in tuples(sql_result(market, "ath_drawdown_page"))}
+    metrics = {(asset, day): values for asset, day, *values in tuples(sql_result(market, "parts/supply_metrics"))}
+    coins, pegged = inputs.page_list("ath"), inputs.page_list("stablecoins")
+
+    assert_same_rows(
+        drawdowns.drawdown_sheet_wide(spark, market),
+        [(n, label, *(levels.get(coin, [None] * 3)[n] for coin in coins)) for n, label in enumerate(METRIC_LABELS.values())],
+    )
+    wide = stablecoins.stablecoin_sheet_wide(spark, market)
+    assert wide.columns[:3] == ["date", f"{ANCHOR}_price", f"{ANCHOR}_mc"]
+    assert_same_rows(
+        wide,
+        [(day, *(v for coin in pegged for v in metrics.get((coin, day), [None] * 6))) for own, day in metrics if own == ANCHOR],
+    )
+
+
 def test_the_main_list_gets_square_sheets_without_its_unknown_assets(spark, store):
     paths = {"a": [1.0, 2.0, 1.0], "b": [1.0, 0.5, 1.0], "flat": [1.0, 1.0, 1.0]}
     rows = quotes(spark, *[(name, f"2023-01-0{n}", p) for name, path in paths.items() for n, p in enumerate(path, 1)])

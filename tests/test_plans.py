@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from tickerloom.operators import drawdown, quote_lookup, rules
 from tickerloom.plans.catalog import QUERIES
+from tickerloom.plans.inputs import Inputs
+from tickerloom.runtime import checkpoint
+from tickerloom.sources.responses import payloads_of
 
 
 @pytest.fixture
@@ -37,6 +41,45 @@ def test_a_fixed_sheet_pushes_its_assets_into_every_scan(plan_of, name):
     assert len(re.findall(r"PushedFilters: .*(In|EqualTo)\(asset,", plan)) == plan.count("ReadSchema") > 0
 
 
+def steps_above_scans(plan: str, table: str) -> list[list[str]]:
+    """For each scan of a table, the operators from it up to the first shuffle."""
+    nodes = [(len(found[1]), found[2]) for line in plan.splitlines() if (found := re.match(r"([ :]*[+:]- )(.*)", line))]
+    paths = []
+    for place in (place for place, (_, text) in enumerate(nodes) if text.startswith("FileScan") and table in text):
+        depth, path = nodes[place][0], []
+        for level, text in reversed(nodes[:place]):
+            if level < depth and not (path and path[-1].startswith("Exchange")):
+                depth, path = level, [*path, text]
+        paths.append(path)
+    return paths
+
+
+def test_bodies_are_thinned_before_their_only_shuffle(spark, sample_market, capsys, as_if_large):
+    payloads = Inputs(spark, sample_market).table("coin_payloads")
+
+    payloads_of(payloads, spark.range(5).toDF("pull_id")).explain()
+
+    (path,) = steps_above_scans(capsys.readouterr().out, "body#")
+    assert "BroadcastHashJoin" in path[0] or "BroadcastHashJoin" in path[1]
+    assert path[-1].startswith("Exchange")
+
+
+def test_rules_shuffle_raw_quotes_only_once(spark, sample_market, capsys, as_if_large, monkeypatch):
+    def explained(rows):
+        rows.explain()
+        return checkpoint(rows)
+
+    inputs = Inputs(spark, sample_market)
+    drawdowns = checkpoint(drawdown.current_drawdowns(inputs.coin_prices()))
+    for module in (rules, quote_lookup):
+        monkeypatch.setattr(module, "checkpoint", explained)
+
+    rules.evaluate_rules(inputs.table("anomaly_rules"), drawdowns, inputs.quotes()).explain()
+
+    paths = steps_above_scans(capsys.readouterr().out, "row_id#")
+    assert sorted(any("partial_max" in step for step in path) for path in paths) == [False, True]
+
+
 def test_leaders_are_limited_before_the_shuffle_by_date(plan_of):
     assert re.search(r"WindowGroupLimit .*20, Partial", plan_of("market_cap_leaders"))
 

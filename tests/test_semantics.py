@@ -3,11 +3,9 @@
 from datetime import date
 from math import inf, nan
 
-import pytest
-
 from tests.support import assert_same_rows, frame, ms, quotes, tuples
 from tickerloom.functions.times import utc_date, utc_text
-from tickerloom.operators import alignment, anchor, breaches, daily, drawdown, lists, rules, supply, volatility
+from tickerloom.operators import alignment, anchor, breaches, daily, drawdown, rules, supply, volatility
 
 
 def day(number: int) -> date:
@@ -160,10 +158,3 @@ def test_the_first_breach_is_the_earliest_quote_strictly_above_the_threshold(spa
     found = breaches.with_first_breach(breached, rows.union(rows))
 
     assert tuples(found.select("rule_id", "first.row_id", "peak_level")) == [(0, 1, 5.0), (1, 4, 5.0), (2, 6, 5.0)]
-
-
-def test_a_page_list_too_long_for_a_sheet_is_refused_not_cut(spark):
-    entries = [("ath", place, f"coin-{place}") for place in range(lists.MAX_PAGE_ASSETS + 1)]
-
-    with pytest.raises(ValueError, match="too many for a sheet"):
-        lists.page_list(frame(spark, "page_assets", entries), "ath")

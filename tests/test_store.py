@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import sheet_lines, tuples
+from tickerloom.files import Location
 from tickerloom.runtime import checkpoint, in_parallel, scratch_folder
 from tickerloom.sinks import store as store_module
 from tickerloom.sinks.sheets import Sheet
@@ -77,6 +78,27 @@ def test_append_new_adds_each_key_once_and_compacts(spark, store, monkeypatch):
     assert len(table.folders()) == 1
 
 
+def test_a_journal_reduces_on_reading_and_keeps_few_folders(spark, store, monkeypatch):
+    journal = store.journal("j", lambda rows: rows.groupBy("asset").agg(F.max("price").alias("price")))
+    for price in (1, 5, 2, 4, 3):
+        journal.append(prices(spark, ("a", price), (f"b{price % 2}", price)))
+
+    assert tuples(journal.read()) == [("a", 5), ("b0", 4), ("b1", 5)]
+    assert len(journal.folders()) == 2
+    for pushed in (0, 10):
+        monkeypatch.setattr(store_module, "_MAX_PUSHED_KEYS", pushed)
+        assert tuples(journal.read(prices(spark, ("b0", 0)).select("asset"))) == [("b0", 4)]
+
+
+def test_opening_a_table_finds_its_last_commit_without_a_listing(store, monkeypatch):
+    monkeypatch.delattr(Location, "names")
+    commits = Path(store.root, "tables", "t", "commits")
+    commits.mkdir(parents=True)
+    for version in range(1, 35):
+        assert store.table("t").version == version - 1
+        (commits / f"{version:08d}.json").write_text("{}")
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, store):
     store.keyed_table("t").overwrite(prices(spark))
 

@@ -1,6 +1,8 @@
 """Small control files on whatever file system the session reaches (local, HDFS, object stores)."""
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -26,11 +28,25 @@ class Location:
 
     def names(self, pattern: str = "*") -> list[str]:
         """Names of the folder's entries that match a glob."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        matches = self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
+        return [status.getPath().getName() for status in matches]
 
-    def count(self, pattern: str) -> int:
-        """Number of the folder's entries that match a glob."""
-        return len(self._matches(pattern))
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def stamp(self) -> str:
+        """A text that changes when the file is written again, or when files enter or leave the folder."""
+        if not self.exists():
+            return f"{self.address()} is missing"
+        return f"{self.address()} {self.size()} {self._system.getFileStatus(self._path).getModificationTime()}"
+
+    def last_number(self, name: Callable[[int], str]) -> int:
+        """The highest of the folder's entries that are numbered from 1 without gaps, found without listing them."""
+        step = 1
+        while (self / name(step)).exists():
+            step *= 2
+        return bisect_left(range(step), True, step // 2 + 1, key=lambda number: not (self / name(number)).exists()) - 1
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -41,15 +57,19 @@ class Location:
 
     def create(self, text: str) -> None:
         """Make this file appear with its whole content at once. It must not exist yet."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        draft = self._draft(text)
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"Another writer created {self.path} first.")
 
+    def publish(self, text: str) -> None:
+        """Give this file a new content at once, whether or not it exists."""
+        draft = self._draft(text)
+        if not self._system.rename(draft, self._path):
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf()).rename(draft, self._path, options)
+
     def remove_on_exit(self) -> None:
         """Remove a scratch folder that this application made, once the application ends."""
         self._system.deleteOnExit(self._path)
@@ -59,5 +79,11 @@ class Location:
         if self._system.cancelDeleteOnExit(self._path):
             self._system.delete(self._path, True)
 
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
+    def _draft(self, text: str):
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        return draft

@@ -1,13 +1,15 @@
 """Loading and exporting history CSV files, and splitting rows into sound ones and a quarantine."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.functions.times import utc_text
 from tickerloom.operators import daily, quality
 from tickerloom.runtime import checkpoint, in_parallel
-from tickerloom.sinks.asset_files import read_asset_files, write_asset_files
+from tickerloom.sinks.asset_files import AssetFiles, read_asset_files
 from tickerloom.sinks.store import Store
 from tickerloom.sources import history_files
 from tickerloom.sources.stock_responses import BAR_FIELDS
@@ -71,14 +73,24 @@ def export_coin_files(store: Store, quotes: DataFrame) -> DataFrame:
         "utc": utc_text("unix_ms"),
     }
     order = ["unix_ms", "row_id"]
-    write_asset_files(page, quotes.select("asset", *order, *daily.QUOTE_VALUES), columns, order)
-    return read_asset_files(page, "unix_ms BIGINT, price DOUBLE, market_cap DOUBLE, volume DOUBLE, utc_text STRING")
+    page.publish({"histories": AssetFiles(quotes.select("asset", *order, *daily.QUOTE_VALUES), "coin", columns, order)})
+    schema = "unix_ms BIGINT, price DOUBLE, market_cap DOUBLE, volume DOUBLE, utc_text STRING"
+    return read_asset_files(page, "coin", schema)
 
 
-def export_stock_files(store: Store, bars: DataFrame) -> DataFrame:
-    """Write one CSV per symbol, oldest first, and return what reading the files back gives."""
+def export_stock_files(store: Store, bars: DataFrame, further_fields: Sequence[str] = ()) -> DataFrame:
+    """Write one CSV per symbol, oldest first, and return what reading the files back gives.
+
+    ``further_fields`` names entries of an ingested history's ``extra_fields``, which become one-line text columns.
+    """
     page = store.page("stock_files")
+    further = {
+        f"further_{place}": F.translate(F.try_parse_json(bars["extra_fields"][field]).try_cast("string"), "\r\n", "  ")
+        for place, field in enumerate(further_fields)
+    }
     columns = {"date": "trade_date"} | {field: column for column, field in BAR_FIELDS.items()}
     order = ["trade_date", "row_id"]
-    write_asset_files(page, bars.select("asset", *order, *BAR_FIELDS), columns, order)
-    return read_asset_files(page, ", ".join(["trade_date DATE", *(f"{column} DOUBLE" for column in BAR_FIELDS)]))
+    rows = bars.withColumns(further).select("asset", *order, *BAR_FIELDS, *further)
+    page.publish({"histories": AssetFiles(rows, "stock", columns | dict(zip(further_fields, further)), order)})
+    types = ["trade_date DATE", *(f"{name} DOUBLE" for name in BAR_FIELDS), *(f"{name} STRING" for name in further)]
+    return read_asset_files(page, "stock", ", ".join(types)).withColumnsRenamed(dict(zip(further, further_fields)))

@@ -5,30 +5,43 @@ not undo. The state is therefore each date's first quote, stored by period. Ever
 repeats, so applying the same quotes again, wholly or after a stop, changes nothing.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.operators import daily, drawdown
 from tickerloom.operators.lists import rows_of
 from tickerloom.sinks.store import Store
 
-DRAWDOWNS = "current_drawdowns"
-
 
 def first_quotes(quotes: DataFrame) -> DataFrame:
     """Each date's first quote, with all that is needed to compare it with later arrivals."""
     return daily.daily_quotes(quotes, "unix_ms", "row_id", "price")
 
 
-def update_drawdowns(store: Store, quotes: DataFrame) -> DataFrame:
-    """Merge new quotes into the stored drawdowns, and return that table.
+def update_drawdowns(store: Store, quotes: DataFrame, name: str = "drawdown") -> DataFrame:
+    """Merge new quotes into the drawdown table of this name, and return that table.
 
     Only the periods that the quotes fall in are read by date; all others count through their summary.
     """
-    days = store.dated_table("drawdown_days")
+    days = store.dated_table(f"{name}_days")
     reached_periods = days.fold(quotes, first_quotes)
-    summaries = store.table("drawdown_periods", days.partitioning)
+    summaries = store.table(f"{name}_periods", days.partitioning)
     summaries.overwrite_partitions(drawdown.period_highs(reached_periods, days.partition))
     reached_coins = rows_of(summaries.read(), quotes.select("asset").distinct())
-    drawdowns = store.summary_table(DRAWDOWNS)
+    drawdowns = store.summary_table(name)
     drawdowns.upsert(drawdown.current_drawdowns(reached_coins, high="high"), ["asset"])
     return drawdowns.read()
+
+
+def update_since(store: Store, quotes: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The drawdowns of the quotes loaded before a date, and those after merging in all later ones.
+
+    The earlier state is stored once under its date, so every later call reads only the increment.
+    """
+    name, before = f"drawdown_since_{cutoff}", store.table(f"drawdown_before_{cutoff}")
+    is_new = F.col("loaded_at") >= F.lit(cutoff).cast("timestamp_ntz")
+    if not before.exists():
+        before.overwrite(update_drawdowns(store, quotes.where(~is_new), name))
+    return before.read(), update_drawdowns(store, quotes.where(is_new), name)

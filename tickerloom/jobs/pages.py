@@ -14,7 +14,7 @@ from tickerloom.operators.reshape import list_position, spread
 from tickerloom.operators.skew import reduce_chosen
 from tickerloom.runtime import checkpoint, in_parallel
 from tickerloom.settings import ANCHOR, LOOKBACKS
-from tickerloom.sinks.sheets import Sheet, last_updated, long_sheet, wide_sheet
+from tickerloom.sinks.sheets import RaggedSheet, Sheet, last_updated, long_sheet, wide_sheet
 from tickerloom.sinks.store import Store
 from tickerloom.sources.sheets import read_transposed
 
@@ -43,8 +43,6 @@ ANOMALY_TITLES = {
     "description": "Description",
 }
 
-MAX_MATRIX_COLUMNS = 128
-
 
 def publish_drawdown_sheet(store: Store, drawdowns: DataFrame, listed: Sequence[str]) -> None:
     """Publish three labelled metric rows with a column per listed coin."""
@@ -101,14 +99,13 @@ def publish_correlations(
 
     The main dashboard's ``listed`` assets get a square sheet of their own for each lookback.
     """
-    series, members = daily.pack_returns(returns), lists.list_members(watchlists)
+    series, members = daily.pack_returns(returns), checkpoint(lists.list_members(watchlists))
     pairs = correlation.list_pairs(series, members, lookbacks)
     cells = store.table(CORRELATION).overwrite(correlation.matrix_cells(pairs, lookbacks))
     shown = cells.where(f"asset_a = asset_b AND lookback = {lookbacks[0]}").selectExpr("list_id", "asset_a AS asset")
-    width = min(lists.longest_list(members), MAX_MATRIX_COLUMNS)
     store.page(CORRELATION).publish(
         {
-            "matrices": Sheet(correlation.matrix_lines(cells, width), split_by="lookback"),
+            "matrices": RaggedSheet(correlation.matrix_lines(cells), split_by="lookback"),
             "skipped_assets": Sheet(members.select("list_id", "asset").join(shown, shown.columns, "left_anti")),
             **(_square_sheets(series, listed, lookbacks) if listed else {}),
             **last_updated(store.spark),
@@ -178,9 +175,15 @@ def publish_stablecoin_summary(store: Store, quotes: DataFrame, assets: DataFram
     return stored
 
 
-def publish_anomalies(store: Store, quotes: DataFrame, anomaly_rules: DataFrame) -> DataFrame:
-    """Every rule's status, the alerts, and the rules that resolve to nothing. Needs the drawdown job's table."""
-    evaluated = rules.evaluate_rules(anomaly_rules, store.table(DRAWDOWN).read(), quotes)
+def publish_anomalies(
+    store: Store, quotes: DataFrame, anomaly_rules: DataFrame, further_feeds: Sequence[str] = ()
+) -> DataFrame:
+    """Every rule's status, the alerts, and the rules that resolve to nothing. Needs the drawdown job's table.
+
+    ``further_feeds`` names stored tables with one row per asset, such as the stablecoin summary, that rules may watch.
+    """
+    further = {name: store.table(name).read() for name in further_feeds}
+    evaluated = rules.evaluate_rules(anomaly_rules, store.table(DRAWDOWN).read(), quotes, further)
     stored = store.table(ANOMALIES).overwrite(evaluated)
     alerts = stored.where("triggered").select("rule_id", "asset", *ANOMALY_TITLES, "recipients")
     unresolved = stored.where("problem IS NOT NULL").select(

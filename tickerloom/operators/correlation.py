@@ -83,25 +83,23 @@ def matrix_cells(pairs: DataFrame, lookbacks: Sequence[int]) -> DataFrame:
     )
 
 
-def matrix_lines(cells: DataFrame, width: int) -> DataFrame:
-    """Lay all lists' matrices out as sheet lines, rows and columns in list order.
+def matrix_lines(cells: DataFrame) -> DataFrame:
+    """Lay all lists' matrices out as ``cells`` of sheet lines, rows and columns in list order.
 
-    Each matrix starts with a line that has no asset and names the columns. A list longer than
-    ``width`` continues in further bands of columns, so no line grows with its list.
+    A line holds the list, the row's asset and one value per member. Each matrix starts with a line that has
+    no asset and names the columns. Lines are sorted across tasks, so a long list spreads over several.
     """
-    band = ["lookback", "list_id", "band"]
-    banded = cells.withColumn("band", F.expr(f"position_b DIV {width}"))
+    order = ["lookback", "list_id", "line_no"]
     own_text = "struct(position_a AS line_no, asset_a AS asset, CAST(correlation AS STRING) AS text)"
     column_title = "struct(-1L AS line_no, CAST(NULL AS STRING) AS asset, asset_b AS text)"
     texts = F.expr(f"inline(IF(asset_a = asset_b, array({own_text}, {column_title}), array({own_text})))")
     lines = (
-        banded.select(*band, "position_b", texts)
-        .repartition(*band)
-        .groupBy(*band, "line_no", "asset")
+        cells.select("lookback", "list_id", "position_b", texts)
+        .repartitionByRange(*order)
+        .groupBy(*order, "asset")
         .agg(F.expr("sort_array(collect_list(struct(position_b, text))).text AS texts"))
     )
-    columns = [f"get(texts, {place}) AS column_{place + 1}" for place in range(width)]
-    return lines.sortWithinPartitions(*band, "line_no").selectExpr(*band, "asset", *columns)
+    return lines.sortWithinPartitions(*order).selectExpr("lookback", "array(string(list_id), asset) || texts AS cells")
 
 
 def square_sheets(series: DataFrame, assets: Sequence[str], lookbacks: Sequence[int]) -> DataFrame:

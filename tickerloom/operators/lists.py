@@ -5,17 +5,11 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.ranking import largest_group, number_rows
 
-# A page list becomes sheet columns, up to six per asset, and spreadsheets end at 16,384 columns.
-MAX_PAGE_ASSETS = 2_500
-
 
 def page_list(page_assets: DataFrame, page_name: str) -> list[str]:
-    """The distinct assets of one page of the main dashboard, in list order."""
-    listed = page_assets.where(F.col("page_name") == page_name).orderBy("list_pos")
-    entries = listed.select("asset").take(MAX_PAGE_ASSETS + 1)
-    if len(entries) > MAX_PAGE_ASSETS:
-        raise ValueError(f"The list {page_name!r} has over {MAX_PAGE_ASSETS} entries, too many for a sheet.")
-    return list(dict.fromkeys(entry.asset for entry in entries))
+    """The distinct assets of one page of the main dashboard, in list order. They become the columns of its sheets."""
+    entries = page_assets.where(F.col("page_name") == page_name).select("list_pos", "asset").collect()
+    return list(dict.fromkeys(entry.asset for entry in sorted(entries)))
 
 
 def list_members(watchlists: DataFrame) -> DataFrame:

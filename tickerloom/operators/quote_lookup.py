@@ -1,13 +1,14 @@
-"""Finding single raw quotes without sorting a coin's whole history."""
+"""Finding single raw quotes without sorting a coin's whole history in one task."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.operators.daily import QUOTE_VALUES, by_date, distinct_quotes
-from tickerloom.operators.ranking import number_rows
-from tickerloom.operators.skew import reduce_chosen, salted_join
+from tickerloom.operators.daily import QUOTE_VALUES, distinct_quotes, whole_quote
+from tickerloom.operators.skew import reduce_chosen, thinned
 from tickerloom.runtime import checkpoint
 
+_HOUR_MS = 3_600_000
+
 
 def quotes_on_days_of(quotes: DataFrame, rows: DataFrame) -> DataFrame:
     """The distinct quotes of every (asset, date) that occurs in ``rows``."""
@@ -15,26 +16,43 @@ def quotes_on_days_of(quotes: DataFrame, rows: DataFrame) -> DataFrame:
     return reduce_chosen(quotes, days, lambda own: distinct_quotes(own, *QUOTE_VALUES))
 
 
-def quotes_at(quotes: DataFrame, positions: DataFrame) -> DataFrame:
+def last_quotes(quotes: DataFrame) -> DataFrame:
+    """The values of each coin's last quote. Copies do not matter here, so quotes combine before the shuffle."""
+    latest = quotes.groupBy("asset").agg(F.max(whole_quote(*QUOTE_VALUES)).alias("last"))
+    return latest.select("asset", *(f"last.{name}" for name in QUOTE_VALUES))
+
+
+def numbered_quotes(quotes: DataFrame) -> DataFrame:
+    """Each distinct quote with its ``hour``, and its ``place`` among its coin's quotes of that hour, in one shuffle."""
+    timed = quotes.selectExpr("asset", f"unix_ms DIV {_HOUR_MS} AS hour", "unix_ms", "row_id", *QUOTE_VALUES)
+    place = F.row_number().over(Window.partitionBy("asset", "hour").orderBy("unix_ms", "row_id")).cast("bigint") - 1
+    return timed.repartition("asset", "hour").distinct().select("asset", "hour", place.alias("place"), *QUOTE_VALUES)
+
+
+def quotes_at(numbered: DataFrame, positions: DataFrame) -> DataFrame:
     """For each distinct (asset, row_index), the values of the coin's quote at that place in time order.
 
-    A negative index counts from the end. Quote counts per date tell on which date each place falls,
-    so only the quotes of those dates are sorted.
+    A negative index counts from the end. Quote counts tell in which hour each place falls. A coin's places are cut
+    into as many bands as it has hours, so a position meets only the hours of its own band.
     """
-    coins = positions.select("asset").distinct()
-    counts = reduce_chosen(quotes, coins, lambda own: distinct_quotes(own).groupBy("asset", "date").count())
-    spans = counts.withColumns(
+    coin = Window.partitionBy("asset")
+    hours = numbered.groupBy("asset", "hour").count().withColumns(
         {
-            "start": F.sum("count").over(by_date()) - F.col("count"),
-            "total": F.sum("count").over(Window.partitionBy("asset")),
+            "start": F.sum("count").over(coin.orderBy("hour")) - F.col("count"),
+            "total": F.sum("count").over(coin),
+            "width": F.ceil(F.avg("count").over(coin)),
         }
     )
+    banded = hours.selectExpr(
+        "asset", "hour", "start", "count", "explode(sequence(start DIV width, (start + count - 1) DIV width)) AS band"
+    )
     located = checkpoint(
-        salted_join(positions, spans, "asset", spread_by="row_index")
-        .withColumn("position", F.expr("row_index + IF(row_index < 0, total, 0) - start"))
-        .where("position >= 0 AND position < count")
-        .select("asset", "date", "position", "row_index")
+        positions.join(hours.where("start = 0").select("asset", "total", "width"), "asset")
+        .withColumn("position", F.expr("row_index + IF(row_index < 0, total, 0)"))
+        .withColumn("band", F.expr("position DIV width"))
+        .join(banded, ["asset", "band"])
+        .where("position >= start AND position < start + count")
+        .selectExpr("asset", "hour", "position - start AS place", "row_index")
     )
-    day = ["asset", "date"]
-    numbered = number_rows(checkpoint(quotes_on_days_of(quotes, located)), day, ["unix_ms", "row_id"])
-    return located.join(numbered, [*day, "position"]).select("asset", "row_index", *QUOTE_VALUES)
+    key = ["asset", "hour", "place"]
+    return located.join(thinned(numbered, located.select(*key)), key).select("asset", "row_index", *QUOTE_VALUES)

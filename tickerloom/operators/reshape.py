@@ -12,6 +12,17 @@ def column_name(title: str) -> str:
     return re.sub(r"\W+", "_", title).strip("_").lower()
 
 
+def column_names(*titles: str) -> list[str]:
+    """Identifiers for the titles of one sheet. One that is empty or already taken gets its place appended."""
+    names: dict[str, None] = {}
+    for place, title in enumerate(titles):
+        name = column_name(title)
+        while not name or name in names:
+            name = f"{name}_{place}"
+        names[name] = None
+    return list(names)
+
+
 def list_position(assets: Sequence[str], column: str = "asset") -> Column:
     """The place of a row's asset in a list, from 0; -1 if it is not listed."""
     return (F.array_position(F.lit(list(assets)).cast("array<string>"), F.col(column)) - 1).cast("int")

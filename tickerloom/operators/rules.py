@@ -4,6 +4,7 @@ A well-known coin has both many rules and many quotes. Rules therefore never mee
 directly: quotes are reduced to what the rules ask for, and each rule looks its answer up.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,15 +12,12 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.statistics import sample_deviation
 from tickerloom.operators import drawdown
-from tickerloom.operators.daily import QUOTE_VALUES, distinct_quotes
-from tickerloom.operators.quote_lookup import quotes_at
+from tickerloom.operators.daily import QUOTE_VALUES
+from tickerloom.operators.quote_lookup import last_quotes, numbered_quotes, quotes_at
 from tickerloom.operators.ranking import number_rows
-from tickerloom.operators.skew import reduce_chosen, salted_join
+from tickerloom.operators.skew import salted_join, thinned
 from tickerloom.runtime import checkpoint
 
-# Feed -> the series that a rule can watch on it.
-FEEDS = {"drawdown": drawdown.METRICS, "history": QUOTE_VALUES}
-
 _RULES_PER_TASK = 100_000
 
 
@@ -28,61 +26,69 @@ def _question() -> Column:
     return F.expr(
         """struct(
             feed, series_label, is_standard_threshold,
-            IF(feed = 'drawdown' AND is_standard_threshold, NULL, asset) AS asset,
+            IF(feed != 'history' AND is_standard_threshold, NULL, asset) AS asset,
             IF(feed = 'history' AND NOT is_standard_threshold, coalesce(row_index, -1), NULL) AS row_index
         ) AS question"""
     )
 
 
+def _series_of(values: DataFrame) -> list[str]:
+    return [name for name, kind in values.dtypes if kind == "double"]
+
+
 def _answers(values: DataFrame, feed: str, is_standard: bool) -> DataFrame:
     """Rows with one column per series of a feed, as rows of (question, current_level)."""
     absent = {"asset": F.expr("CAST(NULL AS STRING)"), "row_index": F.expr("CAST(NULL AS INT)")}
     complete = values.withColumns({name: null for name, null in absent.items() if name not in values.columns})
-    levels = complete.unpivot(list(absent), list(FEEDS[feed]), "series_label", "current_level")
+    levels = complete.unpivot(list(absent), _series_of(values), "series_label", "current_level")
     asked = levels.withColumns({"feed": F.lit(feed), "is_standard_threshold": F.lit(is_standard)})
     return asked.select(_question(), "current_level", F.lit(True).alias("answered"))
 
 
-def _deviations(feed: str) -> list[Column]:
-    return [sample_deviation(name).alias(name) for name in FEEDS[feed]]
-
+def _deviations(values: DataFrame) -> list[Column]:
+    return [sample_deviation(name).alias(name) for name in _series_of(values)]
 
-def _fixed_threshold_answers(rules: DataFrame, drawdowns: DataFrame, quotes: DataFrame) -> list[DataFrame]:
-    on_quotes = rules.where("feed = 'history' AND NOT is_standard_threshold")
-    positions = on_quotes.selectExpr("asset", "coalesce(row_index, -1) AS row_index").distinct()
-    return [_answers(drawdowns, "drawdown", False), _answers(quotes_at(quotes, positions), "history", False)]
 
+def _with_levels(rules: DataFrame, pages: Mapping[str, DataFrame], quotes: DataFrame, gauges: bool) -> DataFrame:
+    """Add each rule's ``current_level``; for standard rules only with ``gauges``.
 
-def _standard_threshold_answers(rules: DataFrame, drawdowns: DataFrame, quotes: DataFrame) -> list[DataFrame]:
-    def deviations(own: DataFrame) -> DataFrame:
-        return distinct_quotes(own, *QUOTE_VALUES).groupBy("asset").agg(*_deviations("history"))
-
-    watched = rules.where("feed = 'history' AND is_standard_threshold").select("asset").distinct()
-    per_coin, across_coins = reduce_chosen(quotes, watched, deviations), drawdowns.agg(*_deviations("drawdown"))
-    return [_answers(across_coins, "drawdown", True), _answers(per_coin, "history", True)]
-
-
-def _look_up(rules: DataFrame, answers: list[DataFrame]) -> DataFrame:
+    Raw quotes are shuffled once, and only for coins whose rules ask for more than the last quote.
+    """
+    on_quotes = rules.where("feed = 'history'")
+    wants_last = F.expr("NOT is_standard_threshold AND coalesce(row_index, -1) = -1")
+    numbered = checkpoint(numbered_quotes(thinned(quotes, on_quotes.where(~wants_last).select("asset"))))
+    positions = on_quotes.where("NOT is_standard_threshold AND row_index != -1").select("asset", "row_index").distinct()
+    answers = [
+        _answers(last_quotes(thinned(quotes, on_quotes.where(wants_last).select("asset"))), "history", False),
+        _answers(quotes_at(numbered, positions), "history", False),
+        *(_answers(page, feed, False) for feed, page in pages.items()),
+    ]
+    if gauges:
+        answers.append(_answers(numbered.groupBy("asset").agg(*_deviations(numbered)), "history", True))
+        answers += [_answers(page.agg(*_deviations(page)), feed, True) for feed, page in pages.items()]
     levels = reduce(lambda some, more: some.unionByName(more), answers)
     return salted_join(rules.select("*", _question()), levels, "question", "rule_id", "left", _RULES_PER_TASK)
 
 
-def evaluate_rules(rules: DataFrame, drawdowns: DataFrame, quotes: DataFrame) -> DataFrame:
+def evaluate_rules(
+    rules: DataFrame, drawdowns: DataFrame, quotes: DataFrame, further_pages: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Every rule with its ``current_level``, whether it is ``triggered``, and any ``problem``.
 
-    A standard rule reports its series' deviation as the level and twice that as the threshold.
-    It is a gauge, and never triggers.
+    The feeds are 'history', 'drawdown' and the names of ``further_pages``. A page has one row per asset, and
+    each of its columns of type double is a series. A standard rule reports its series' deviation as the level
+    and twice that as the threshold. It is a gauge, and never triggers.
     """
-    answers = _fixed_threshold_answers(rules, drawdowns, quotes)
-    answers += _standard_threshold_answers(rules, drawdowns, quotes)
-    known_series = " OR ".join(f"feed = '{feed}' AND series_label IN {labels}" for feed, labels in FEEDS.items())
+    pages = {"drawdown": drawdowns.select("asset", *drawdown.METRICS), **(further_pages or {})}
+    feeds = {"history": list(QUOTE_VALUES)} | {feed: _series_of(page) for feed, page in pages.items()}
+    known = F.coalesce(*(F.when(F.col("feed") == feed, F.col("series_label").isin(own)) for feed, own in feeds.items()))
     problem = (
-        F.when(~F.col("feed").isin(*FEEDS), "unknown_feed")
-        .when(~F.expr(known_series), "unknown_series")
+        F.when(F.isnull(known), "unknown_feed")
+        .when(~known, "unknown_series")
         .when(F.isnull("answered"), "no_such_asset_or_position")
     )
     return (
-        _look_up(rules, answers)
+        _with_levels(rules, pages, quotes, gauges=True)
         .withColumn("threshold", F.expr("IF(is_standard_threshold, 2 * current_level, threshold)"))
         .withColumns({"triggered": F.expr("(current_level > threshold) IS TRUE"), "problem": problem})
         .drop("question", "answered")
@@ -92,7 +98,7 @@ def evaluate_rules(rules: DataFrame, drawdowns: DataFrame, quotes: DataFrame) ->
 def triggered_rules(rules: DataFrame, drawdowns: DataFrame, quotes: DataFrame) -> DataFrame:
     """Only the triggered rules. This skips the deviations, since standard rules cannot trigger."""
     fixed = rules.where("NOT is_standard_threshold AND threshold IS NOT NULL")
-    levels = _look_up(fixed, _fixed_threshold_answers(fixed, drawdowns, quotes))
+    levels = _with_levels(fixed, {"drawdown": drawdowns.select("asset", *drawdown.METRICS)}, quotes, gauges=False)
     return levels.where("current_level > threshold").drop("question", "answered")
 
 

@@ -3,13 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerloom.jobs import incremental, pages
 from tickerloom.operators import drawdown
-from tickerloom.operators.reshape import column_name
+from tickerloom.operators.reshape import column_names
 from tickerloom.plans.inputs import Inputs
-from tickerloom.settings import DRAWDOWN_SHEET
 from tickerloom.sinks.store import Store
 
 
@@ -25,8 +23,10 @@ def ath_drawdown_page(spark: SparkSession, data_dir: str, output: str | None = N
 
 def drawdown_sheet_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drawdown sheet as a table: three labelled metric rows, and a column per coin of the main list."""
-    sheet = drawdown.drawdown_sheet(drawdown.current_drawdowns(Inputs(spark, data_dir).coin_prices()), DRAWDOWN_SHEET)
-    return sheet.toDF("line_no", "metric", *map(column_name, DRAWDOWN_SHEET))
+    inputs = Inputs(spark, data_dir)
+    listed = inputs.page_list("ath")
+    sheet = drawdown.drawdown_sheet(drawdown.current_drawdowns(inputs.coin_prices()), listed)
+    return sheet.toDF(*column_names("line_no", "metric", *listed))
 
 
 def drawdown_page_readback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,13 +45,9 @@ def ath_incremental_update(
 ) -> DataFrame:
     """Update the stored drawdowns from the rows loaded since a date, and show each coin before and after.
 
-    A store without drawdowns is first filled from the rows loaded before that date.
+    The state before that date is built on the first call and kept, so a second call gives the same answer.
     """
-    quotes, store = Inputs(spark, data_dir).quotes(), Store.open(spark, output)
-    is_new = F.col("loaded_at") >= F.lit(loaded_since).cast("timestamp_ntz")
-    stored = store.table(incremental.DRAWDOWNS)
-    before = stored.read() if stored.exists() else incremental.update_drawdowns(store, quotes.where(~is_new))
-    after = incremental.update_drawdowns(store, quotes.where(is_new))
+    before, after = incremental.update_since(Store.open(spark, output), Inputs(spark, data_dir).quotes(), loaded_since)
     old = before.selectExpr("asset", "ath_price AS old_ath_price", "percent_drawdown AS old_percent_drawdown")
     return after.join(old, "asset", "left").select(*old.columns, *drawdown.METRICS)
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import pages
 from tickerloom.operators import alignment, daily, supply
-from tickerloom.operators.reshape import column_name, spread
+from tickerloom.operators.reshape import column_names, spread
 from tickerloom.plans.inputs import Inputs
-from tickerloom.settings import ANCHOR, STABLECOIN_SHEET
+from tickerloom.settings import ANCHOR
 from tickerloom.sinks.store import Store
 
 
@@ -31,10 +31,10 @@ def stablecoin_summary_page(spark: SparkSession, data_dir: str, output: str | No
 
 def stablecoin_sheet_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full stablecoin sheet as a table: a row per anchor date, and six columns per coin of the main list."""
-    quotes = Inputs(spark, data_dir).quotes()
-    dates = alignment.anchor_dates(quotes, ANCHOR)
-    wide = spread(supply.supply_metrics(quotes), dates, STABLECOIN_SHEET, supply.METRICS)
-    return wide.toDF("date", *map(column_name, supply.wide_titles(STABLECOIN_SHEET).values()))
+    inputs = Inputs(spark, data_dir)
+    quotes, listed = inputs.quotes(), inputs.page_list("stablecoins")
+    wide = spread(supply.supply_metrics(quotes), alignment.anchor_dates(quotes, ANCHOR), listed, supply.METRICS)
+    return wide.toDF(*column_names("date", *supply.wide_titles(listed).values()))
 
 
 def stablecoin_keyword_sheets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
 """Session set-up, shared scratch space and concurrent actions."""
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -20,10 +19,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share most of their stages, far more than the 100 that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without this, a cached result keeps all its shuffle partitions, however empty they are.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
-_TUNING = threading.Lock()
-
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. No result depends on these settings, so any session will do."""
@@ -83,24 +82,10 @@ def small_table(spark: SparkSession, **columns) -> DataFrame:
     return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
 
-@contextmanager
-def tuned(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
-    """Change a setting for one step and put it back. Other threads see it, so it may affect only speed."""
-    with _TUNING:
-        before = spark.conf.get(setting)
-        spark.conf.set(setting, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, before)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. Lineage stays, so blocks of a lost executor are recomputed."""
-    # Without this, a cached result keeps all its shuffle partitions, however empty they are.
-    with tuned(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
-        rows.persist()
+    rows.persist()
     try:
         yield rows
     finally:

@@ -11,8 +11,6 @@ LOOKBACKS = (7, 30, 90, 365)
 
 # The fixed columns of the sheets that the front end reads, in display order.
 COMPARISON_SHEET = ("korvantis", "elduvium", "zephrane", "quillon-2", "marrowick-network", "tessivar")
-DRAWDOWN_SHEET = COMPARISON_SHEET
-STABLECOIN_SHEET = ("korvantis", "plinth-usd", "volna-dollar", "harbek")
 CORRELATION_SHEET = ("korvantis", "elduvium", "^QZXV", "^VRLT", "BRLQ", "KX-Q.ZNB", "OQUSD")
 
 # Calendar dates that count as "recent", ending on the last date with a coin quote.

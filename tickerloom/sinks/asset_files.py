@@ -1,68 +1,69 @@
-"""Histories as one CSV per asset, and reading them back.
+"""Histories as one CSV file per asset, named as the history loader expects them, and reading them back."""
 
-The path names the asset: ``histories/name=<asset>.csv/``. The name is URL-encoded with ``~`` for
-``%``. One too long for a file system is shortened, and spelled out in the sheet ``long_names``.
-"""
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.skew import hot_keys
-from tickerloom.runtime import tuned
-from tickerloom.sinks.sheets import Sheet
+from tickerloom.files import Location
+from tickerloom.functions import file_names
+from tickerloom.sinks.sheets import CSV_OPTIONS
 from tickerloom.sinks.store import Page
+from tickerloom.sources.history_files import FILE_PATH, file_pattern, with_asset
+from tickerloom.task_files import create_file
 
-MAX_LINES_IN_ONE_FILE = 2_000_000
 
-_MAX_NAME_LENGTH = 240
+@dataclass(frozen=True)
+class AssetFiles:
+    """Each asset's distinct rows in order, under one header. ``columns`` maps titles to values.
 
-
-def _encoded_name() -> Column:
-    return F.expr("replace(url_encode(asset), '%', '~')")
-
-
-def _is_overlong() -> Column:
-    # Spark writes each * in a folder name as three characters.
-    return F.length(F.replace(_encoded_name(), F.lit("*"), F.lit("%2A"))) > _MAX_NAME_LENGTH
-
-
-def _folder_name() -> Column:
-    shortened = F.concat(F.substring(_encoded_name(), 1, 60), F.lit("~~"), F.sha1("asset"))
-    return F.concat(F.when(_is_overlong(), shortened).otherwise(_encoded_name()), F.lit(".csv"))
-
-
-def write_asset_files(
-    page: Page,
-    rows: DataFrame,
-    columns: dict[str, Column | str],
-    order_by: list[str],
-    max_lines: int = MAX_LINES_IN_ONE_FILE,
-) -> None:
-    """Replace the page with one file per asset that holds its distinct rows in order.
-
-    ``columns`` maps titles to values. An asset with more than ``max_lines`` rows is written by
-    several tasks, as consecutive part files in its folder.
+    Lines are sorted and formatted in ranges, so a busy asset's work is spread over many tasks. Only the finished
+    bytes then meet in the task that streams them into the asset's file.
     """
-    oversized = hot_keys(rows, "asset", max_lines)
-    lines = rows.distinct().join(oversized, "asset", "left").withColumn("name", _folder_name())
-    cuts = [F.expr(f"nvl2(salts, {column}, NULL)") for column in order_by]
-    ordered = lines.repartitionByRange("asset", *cuts).sortWithinPartitions("name", *order_by)
-    long_names = rows.select("asset").distinct().where(_is_overlong())
-    page.publish(
-        {
-            "histories": Sheet(ordered.select("name", *columns.values()).toDF("name", *columns), split_by="name"),
-            "long_names": Sheet(long_names.select(_folder_name().alias("name"), _encoded_name().alias("in_full"))),
-        }
-    )
-
 
-def read_asset_files(page: Page, schema: str) -> DataFrame:
+    rows: DataFrame
+    market: str
+    columns: dict[str, Column | str]
+    order_by: list[str]
+
+    def write(self, path: str) -> None:
+        header, order_by = ",".join(self.columns), self.order_by
+        prefix = f"{Location(self.rows.sparkSession, path).address()}/{self.market}_history_24h_"
+
+        def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                borders = pa.concat_arrays([pa.array([0], pa.int32()), pc.run_end_encode(batch["asset"]).run_ends])
+                blocks = pc.binary_join(pa.ListArray.from_arrays(borders, batch["text"]), "\n")
+                yield batch.drop_columns("text").take(borders[:-1]).append_column("text", blocks)
+
+        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = (block for batch in batches for block in zip(batch["name"].to_pylist(), batch["text"]))
+            for name, own in groupby(blocks, key=lambda block: block[0]):
+                with create_file(f"{prefix}{name}.csv") as sink:
+                    sink.write(f"{header}\n".encode())
+                    for _, text in own:
+                        sink.writelines([text.as_buffer(), b"\n"])
+                yield pa.record_batch({"name": [name]})
+
+        distinct = self.rows.distinct()
+        ordered = distinct.repartitionByRange("asset", *order_by).sortWithinPartitions("asset", *order_by)
+        lines = ordered.select("asset", *order_by, F.to_csv(F.struct(*self.columns.values()), CSV_OPTIONS).alias("text"))
+        blocks = lines.mapInArrow(join_lines, lines.schema).repartition("asset").sortWithinPartitions("asset", *order_by)
+        named = blocks.select(file_names.asset_in_file_name().alias("name"), "text")
+        named.mapInArrow(write_files, "name STRING").write.format("noop").mode("append").save()
+
+        overlong = self.rows.select("asset").distinct().where(file_names.is_overlong())
+        long_names = overlong.select(file_names.asset_in_file_name().alias("asset"), F.col("asset").alias("in_full"))
+        long_names.write.parquet(f"{path}/{file_names.LONG_NAMES}/{self.market}")
+
+
+def read_asset_files(page: Page, market: str, schema: str) -> DataFrame:
     """All lines of the page's files, typed by position, each with the ``asset`` from its path."""
-    options = {"header": True, "mode": "FAILFAST"}
-    # By default Spark lists each folder in a task of its own, which takes longer than the listing.
-    tasks = 2 * page.spark.sparkContext.defaultParallelism
-    with tuned(page.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
-        lines = page.spark.read.csv(page.sheet_path("histories"), f"{schema}, name STRING", **options)
-    long_names = page.spark.read.csv(page.sheet_path("long_names"), "name STRING, in_full STRING", **options)
-    asset = "url_decode(replace(coalesce(in_full, left(name, length(name) - length('.csv'))), '~', '%'))"
-    return lines.join(long_names, "name", "left").selectExpr(f"{asset} AS asset", *lines.columns[:-1])
+    folder = page.sheet_path("histories")
+    options = {"header": True, "mode": "FAILFAST", "pathGlobFilter": file_pattern(market), **CSV_OPTIONS}
+    lines = page.spark.read.options(**options).csv(folder, schema)
+    return with_asset(lines.selectExpr("*", FILE_PATH), folder, market).select("asset", *lines.columns)

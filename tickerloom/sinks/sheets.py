@@ -2,29 +2,50 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import utc_text
 from tickerloom.runtime import small_table
 
 # Quotes are doubled and padding is kept, so free text survives in any standard CSV reader.
-_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+class Writable(Protocol):
+    def write(self, path: str) -> None: ...
 
 
 @dataclass(frozen=True)
 class Sheet:
-    """Rows in the order in which they are written; ``split_by`` makes one subfolder per value."""
+    """Rows in the order in which they are written. ``is_one_file`` marks a sheet that the calendar bounds."""
 
     rows: DataFrame
     header: bool = True
-    split_by: str | None = None
+    is_one_file: bool = False
+
+    def write(self, path: str) -> None:
+        self.rows.write.options(header=self.header, **CSV_OPTIONS).csv(path)
+
+
+@dataclass(frozen=True)
+class RaggedSheet:
+    """CSV lines that each have their own number of ``cells``, with one subfolder per value of ``split_by``."""
+
+    rows: DataFrame
+    split_by: str
 
     def write(self, path: str) -> None:
-        writer = self.rows.write.options(header=self.header, **_CSV_OPTIONS)
-        (writer.partitionBy(self.split_by) if self.split_by else writer).csv(path)
+        def quoted(cell: Column) -> Column:
+            doubled = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+            return F.when(cell.rlike('[,"\r\n]'), doubled).otherwise(cell)
+
+        # Spark's CSV writer pads all lines to one width, so finished lines go through its text writer.
+        line = F.array_join(F.transform("cells", quoted), ",", "")
+        self.rows.select(self.split_by, line).write.partitionBy(self.split_by).text(path)
 
 
 def wide_sheet(rows: DataFrame, titles: dict[str, str | None], order_by: str) -> Sheet:
@@ -36,7 +57,7 @@ def wide_sheet(rows: DataFrame, titles: dict[str, str | None], order_by: str) ->
     title_line = small_table(rows.sparkSession, **{name: pa.array([title], "string") for name, title in titles.items()})
     lines = rows.selectExpr(*[f"CAST({name} AS STRING) AS {name}" for name in titles], f"{order_by} AS place")
     together = lines.unionByName(title_line, allowMissingColumns=True).repartition(1)
-    return Sheet(together.sortWithinPartitions(F.asc_nulls_first("place")).drop("place"), header=False)
+    return Sheet(together.sortWithinPartitions(F.asc_nulls_first("place")).drop("place"), header=False, is_one_file=True)
 
 
 def long_sheet(rows: DataFrame, titles: dict[str, str], order_by: Sequence[str]) -> Sheet:
@@ -47,4 +68,4 @@ def long_sheet(rows: DataFrame, titles: dict[str, str], order_by: Sequence[str])
 def last_updated(spark: SparkSession) -> dict[str, Sheet]:
     """The sheet that tells when a page was made, in UTC."""
     now = utc_text("unix_millis(current_timestamp())").alias("Last Updated")
-    return {"last_updated": Sheet(spark.range(1, numPartitions=1).select(now))}
+    return {"last_updated": Sheet(spark.range(1, numPartitions=1).select(now), is_one_file=True)}

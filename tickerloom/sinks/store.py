@@ -23,14 +23,21 @@ from pyspark.sql.types import StructType
 
 from tickerloom.files import Location
 from tickerloom.runtime import cached, in_parallel, scratch_folder
-from tickerloom.sinks.sheets import Sheet
+from tickerloom.sinks.sheets import Sheet, Writable
 
+_COMMIT = "{:08d}.json"
 _PART = "part"
 _WHOLE = "all"
 
 # An append rewrites the partitions it reaches once one of them is spread over this many folders.
 _MAX_FOLDERS = 16
 
+# A journal merges its newest folders once this many of them are of a similar size.
+_MERGE_WIDTH = 4
+
+# Up to this many keys are pushed into the scan of a journal as a filter. More are joined.
+_MAX_PUSHED_KEYS = 1_000
+
 
 class Output:
     """The commit history of one table or page. A commit maps each part to its folders."""
@@ -39,7 +46,7 @@ class Output:
         self.spark = spark
         self.path = path
         self._commits = Location(spark, f"{path}/commits")
-        self.version = self._commits.count("*.json")
+        self.version = self._commits.last_number(_COMMIT.format)
         self._state = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
 
     def exists(self) -> bool:
@@ -62,11 +69,14 @@ class Output:
         data = Location(self.spark, f"{self.path}/data")
         return [f"{data.path}/{name}" for name in sorted(data.names()) if name not in used]
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(self._state["schema"])).parquet(*folders)
+
     def _new_folder(self) -> str:
         return f"data/{uuid.uuid4().hex}"
 
     def _commit_file(self, version: int) -> Location:
-        return self._commits / f"{version:08d}.json"
+        return self._commits / _COMMIT.format(version)
 
     def _commit(self, **state) -> None:
         self._commit_file(self.version + 1).create(json.dumps(state))
@@ -75,14 +85,28 @@ class Output:
 
 
 class Page(Output):
-    """A set of named CSV sheets that are replaced together."""
+    """A set of named CSV sheets that are replaced together.
 
-    def publish(self, sheets: dict[str, Sheet]) -> None:
+    Front ends need not read commits: ``current.json`` always names each sheet's folder, and a sheet
+    that is one file also stands at the fixed path ``<sheet>.csv``.
+    """
+
+    def publish(self, sheets: dict[str, Writable]) -> None:
         folder = self._new_folder()
         writes = [partial(sheet.write, f"{self.path}/{folder}/{name}") for name, sheet in sheets.items()]
         in_parallel(self.spark, *writes)
         self._commit(parts={name: [f"{folder}/{name}"] for name in sheets})
 
+        page = Location(self.spark, self.path)
+
+        def copy(name: str) -> None:
+            written = page / f"{folder}/{name}"
+            (page / f"{name}.csv").publish((written / written.names("part-*")[0]).read_text())
+
+        index = partial((page / "current.json").publish, json.dumps({name: f"{folder}/{name}" for name in sheets}))
+        single = [name for name, sheet in sheets.items() if isinstance(sheet, Sheet) and sheet.is_one_file]
+        in_parallel(self.spark, index, *[partial(copy, name) for name in single])
+
     def sheet_path(self, name: str) -> str:
         """The folder that holds the current version of a sheet."""
         folders = self.folders({name})
@@ -168,9 +192,6 @@ class Table(Output):
             return {_WHOLE}
         return {str(part) for (part,) in rows.select(self.partition).distinct().collect()}
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(self._state["schema"])).parquet(*folders)
-
     def _rewrite(self, parts: set[str], rows: DataFrame) -> DataFrame:
         untouched = {part: folders for part, folders in self._state["parts"].items() if part not in parts}
         return self._write(rows, lambda written: {**untouched, **written})
@@ -192,6 +213,47 @@ class Table(Output):
         return self._read([f"{self.path}/{folders[0]}" for folders in written.values()])
 
 
+class Journal(Output):
+    """A table for frequent small changes, of which a batch writes only its own rows.
+
+    Its content is ``reduce`` of all rows ever appended, worked out on reading. ``reduce`` must treat each asset
+    by itself, accept its own output and ignore repeats. Folders of similar size are merged now and then, so there
+    are only a logarithmic number of them, and a row is rewritten only a logarithmic number of times.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, path)
+        self._reduce = reduce
+
+    def read(self, assets: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of some distinct assets. Files are sorted by asset, so a few assets cost little."""
+        rows = self._read(self.folders())
+        if assets is not None:
+            few = [row.asset for row in assets.take(_MAX_PUSHED_KEYS + 1)]
+            pushed = len(few) <= _MAX_PUSHED_KEYS
+            rows = rows.where(F.col("asset").isin(few)) if pushed else rows.join(assets, "asset", "left_semi")
+        return self._reduce(rows)
+
+    def append(self, rows: DataFrame) -> None:
+        sizes = self._state.get("sizes", {}) | self._write(rows)
+        self._commit(schema=self._reduce(rows).schema.jsonValue(), parts={_WHOLE: list(sizes)}, sizes=sizes)
+        newest = [*sizes][-1:]
+        for folder in reversed([*sizes][:-1]):
+            if sizes[folder] > 2 * sum(map(sizes.get, newest)):
+                break
+            newest.append(folder)
+        if len(newest) >= _MERGE_WIDTH:
+            merged = self._write(self._read([f"{self.path}/{folder}" for folder in newest]))
+            sizes = {folder: size for folder, size in sizes.items() if folder not in newest} | merged
+            self._commit(schema=self._state["schema"], parts={_WHOLE: list(sizes)}, sizes=sizes)
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        folder = self._new_folder()
+        target = Location(self.spark, f"{self.path}/{folder}")
+        self._reduce(rows).hint("rebalance", "asset").sortWithinPartitions("asset").write.parquet(target.path)
+        return {folder: target.size()}
+
+
 @dataclass(frozen=True)
 class Store:
     """The folder that holds the outputs of a deployment.
@@ -226,13 +288,16 @@ class Store:
         """A table in periods of a date column, for changes that reach some dates."""
         return self.table(name, f"floor(unix_date({date}) / {self.period_days})")
 
+    def journal(self, name: str, reduce: Callable[[DataFrame], DataFrame]) -> Journal:
+        return Journal(self.spark, f"{self.root}/journals/{name}", reduce)
+
     def page(self, name: str) -> Page:
         return Page(self.spark, f"{self.root}/pages/{name}")
 
     def outputs(self) -> dict[str, Output]:
-        """Every table and page, by its path below the root."""
+        """Every table, journal and page, by its path below the root."""
         return {
             f"{kind}/{name}": Output(self.spark, f"{self.root}/{kind}/{name}")
-            for kind in ("tables", "pages")
+            for kind in ("tables", "journals", "pages")
             for name in sorted(Location(self.spark, f"{self.root}/{kind}").names())
         }

@@ -7,17 +7,35 @@ one by one, so a bad line costs only itself and every stock file can have its ow
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions import text
+from tickerloom.files import Location
+from tickerloom.functions import file_names, text
 from tickerloom.runtime import checkpoint
 
 MISSING_COLUMN = "missing_column"
 
+FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path"
+
 
 def _asset_in(path: Column | str, prefix: str) -> Column:
     """The asset that a path names; empty for stray paths."""
     return F.regexp_extract(path, rf"\A{prefix}_history_24h_([^/]+)\.csv\z", 1)
 
 
+def file_pattern(market: str) -> str:
+    return f"{market}_history_24h_?*.csv"
+
+
+def with_asset(rows: DataFrame, folder: str, market: str) -> DataFrame:
+    """Add the ``asset`` that ``file_path`` names, also where an export had to encode or shorten it."""
+    spelled = _asset_in(F.substring_index("file_path", "/", -1), market)
+    named = rows.withColumn("asset", file_names.decoded_asset(spelled))
+    table = Location(rows.sparkSession, f"{folder}/{file_names.LONG_NAMES}/{market}")
+    if not table.exists():
+        return named
+    long_names = rows.sparkSession.read.schema("asset STRING, in_full STRING").parquet(table.path)
+    return named.join(long_names, "asset", "left").withColumn("asset", F.coalesce("in_full", "asset")).drop("in_full")
+
+
 def archive_lines(history_files: DataFrame, market: str) -> DataFrame:
     """Lines of the latest version of each file of one market, 'coin' or 'stock'."""
     newest_first = Window.partitionBy("file_path").orderBy(F.desc("written_at"), F.desc("file_id"))
@@ -39,12 +57,10 @@ def folder_lines(spark: SparkSession, folder: str, market: str) -> DataFrame:
     Large files are read in splits by many tasks. A line's number is its place within its split
     plus the number of lines in the splits before.
     """
-    files = spark.read.text(
-        folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"{market}_history_24h_?*.csv"
-    )
+    files = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=file_pattern(market))
     lines = checkpoint(
         files.select(
-            F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path"),
+            F.expr(FILE_PATH),
             F.expr("_metadata.file_block_start AS split"),
             F.monotonically_increasing_id().alias("serial"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
@@ -61,12 +77,11 @@ def folder_lines(spark: SparkSession, folder: str, market: str) -> DataFrame:
         .select(
             "file_path",
             "split",
-            _asset_in(F.substring_index("file_path", "/", -1), market).alias("asset"),
             text.csv_fields(F.first("first_line").over(in_file)).alias("header"),
             (F.sum("lines").over(in_file) - F.col("last_serial")).alias("offset"),
         )
     )
-    return lines.join(splits, ["file_path", "split"]).selectExpr(
+    return lines.join(with_asset(splits, folder, market), ["file_path", "split"]).selectExpr(
         "file_path", "asset", "header", "serial + offset AS line_no", "line"
     )
 

@@ -4,6 +4,7 @@ Each ends up the same for any batching, arrival order and number of repeats.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,11 @@ from tickerloom.sinks.store import Store
 from tickerloom.streaming.batches import start_updates
 
 CANDLES = "daily_candles"
-DRAWDOWNS = incremental.DRAWDOWNS
+DRAWDOWNS = "live_drawdown"
 BREACHES = "rule_breaches"
 BREACH_ALERTS = "breach_alerts"
 STABLECOIN_SUMMARY = "current_stablecoin_summary"
-ANCHOR_CORRELATIONS = "current_anchor_correlations"
+ANCHOR_CORRELATIONS = "live_anchor_correlations"
 
 
 def follow_candles(store: Store, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -47,7 +48,7 @@ def follow_candles(store: Store, quotes: DataFrame, every: str | None = None) ->
 def follow_drawdowns(store: Store, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep every coin's all-time high and drawdown current."""
     prices = quotes.select("asset", "date", "unix_ms", "row_id", "price")
-    return start_updates(store, DRAWDOWNS, prices, lambda batch: incremental.update_drawdowns(store, batch), every)
+    return start_updates(store, DRAWDOWNS, prices, partial(incremental.update_drawdowns, store, name=DRAWDOWNS), every)
 
 
 def follow_breaches(
@@ -98,12 +99,13 @@ def follow_anchor_correlations(
     """
 
     def update(batch: DataFrame) -> None:
-        days, correlations = store.dated_table("correlation_days"), store.summary_table(ANCHOR_CORRELATIONS)
-        openings = days.fold(batch, incremental.first_quotes).select("asset", "unix_ms", "row_id")
+        days = store.journal("correlation_days", incremental.first_quotes)
+        correlations = store.summary_table(ANCHOR_CORRELATIONS)
+        days.append(batch)
+        openings = days.read(batch.select("asset").distinct()).select("asset", "unix_ms", "row_id")
         with cached(openings.intersect(batch.select(*openings.columns)).select("asset").distinct()) as changed:
-            concerned = days.read()
-            if correlations.exists() and changed.where(F.col("asset") == anchor).isEmpty():
-                concerned = lists.rows_of(concerned, lists.including(changed, anchor))
+            only_some = correlations.exists() and changed.where(F.col("asset") == anchor).isEmpty()
+            concerned = days.read(lists.including(changed, anchor) if only_some else None)
             fresh = latest_correlations(daily.with_returns(concerned), anchor, lookbacks)
             correlations.upsert(fresh, ["asset", "lookback"])
 
