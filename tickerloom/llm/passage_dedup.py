@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tickerloom.files import Location
 from tickerloom.llm.arrays import SLICE_BYTES, from_binary, runs_of
 from tickerloom.llm.suffix_arrays import SPAN, Entries, LevelFamily, suffix_array
-from tickerloom.llm.task_files import create_file, map_file
 from tickerloom.runtime import checkpoint, release_shuffles
+from tickerloom.task_files import create_file, map_file
 
 ENTRIES_PER_SHARD = 1 << 18
 BATCHES_PER_SHARD = 8
@@ -94,7 +94,7 @@ class SuffixIndex:
         sharding = Sharding(*json.loads(settings.read_text()))
 
         routed = _route(texts, sharding)
-        if done := commits.count("*.txt"):
+        if done := commits.last_number("{}.txt".format):
             latest = spark.read.parquet((self._folder / (commits / f"{done}.txt").read_text()).path)
             routed = routed.unionByName(latest.select("shard", "level").dropna(), allowMissingColumns=True)
         name = f"batches/{uuid.uuid4().hex}"

@@ -25,9 +25,9 @@ from tickerloom.files import Location
 from tickerloom.llm.arrays import from_binary, offsets_of, row_slices, sliced, to_binary
 from tickerloom.llm.fragments import TOKEN
 from tickerloom.llm.frames import shuffle_partitions
-from tickerloom.llm.task_files import create_file, map_file, resolve
 from tickerloom.llm.tokens import read_tokenizer, tokenize
 from tickerloom.runtime import checkpoint
+from tickerloom.task_files import create_file, map_file, resolve
 
 _TOKENS_PER_BATCH = 1 << 20
 _DOCUMENT = pa.struct([("doc_id", pa.int64()), ("offset", pa.int32()), ("n_tokens", pa.int64())])
