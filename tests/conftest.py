@@ -29,7 +29,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_market() -> str:
     """The folder of the mid-sized sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_market() -> str:
+    """The folder of the largest sample tables, for accuracy that only shows on many assets."""
+    return _sample_folder("sf0.1")
+
+
+def _sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 @pytest.fixture(scope="session")

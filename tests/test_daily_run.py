@@ -2,7 +2,11 @@
 
 import math
 import shutil
+from contextlib import suppress
+from datetime import datetime
+from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,9 +14,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_market import coin_body
-from tests.support import assert_same_rows, sql_result
+from tests.support import assert_same_rows, sql_result, write_table
 from tickerloom import cli
-from tickerloom.jobs import pages
+from tickerloom.jobs import daily_run, pages
 from tickerloom.jobs.daily_run import JOBS, DailyRun
 from tickerloom.plans.catalog import QUERIES
 from tickerloom.plans.dashboard import dashboard_daily_run
@@ -70,6 +74,33 @@ def test_a_restart_finishes_the_run_without_redoing_jobs(spark, odd_market, stor
     assert [job for job in JOBS if store.table(job).version == 2] == [pages.DRAWDOWN]
 
 
+def test_an_open_run_is_resumed_on_any_day_and_new_inputs_start_another(odd_market, store, tmp_path, monkeypatch):
+    inputs = Path(shutil.copytree(odd_market, tmp_path / "inputs"))
+    days = count(738_000)
+    monkeypatch.setattr(daily_run, "datetime", SimpleNamespace(now=lambda _: datetime.fromordinal(next(days))))
+    monkeypatch.setattr(DailyRun, "report", lambda *_: None)
+
+    def jobs_run(folder: Path | str, stop_at: str | None = None) -> set[str]:
+        done = set()
+
+        def run_job(_, job: str) -> None:
+            if job == stop_at:
+                raise OSError("stopped")
+            done.add(job)
+
+        monkeypatch.setattr(DailyRun, "run_job", run_job)
+        with suppress(OSError):
+            DailyRun(str(folder), store).run_all()
+        return done
+
+    assert jobs_run(inputs, stop_at=pages.ANOMALIES) == set(JOBS) - {pages.ANOMALIES}
+    assert jobs_run(inputs) == {pages.ANOMALIES}
+    assert jobs_run(inputs, stop_at=pages.ANOMALIES) == set(JOBS) - {pages.ANOMALIES}
+    write_table(inputs, "coin_payloads", [])
+    assert jobs_run(inputs, stop_at=pages.ANOMALIES) == set(JOBS) - {pages.ANOMALIES}
+    assert jobs_run(odd_market) == set(JOBS)
+
+
 def test_a_page_needs_its_history_and_a_job_needs_a_known_name(odd_market, store):
     with pytest.raises(FileNotFoundError, match="coin_history"):
         DailyRun(odd_market, store).run_job(pages.COMPARISON)

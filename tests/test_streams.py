@@ -62,6 +62,19 @@ def test_any_batching_and_a_stop_give_the_batch_result(spark, odd_market, store,
         assert_same_rows(store.table("breach_alerts").read().select("rule_id"), result.select("rule_id"))
 
 
+@pytest.mark.parametrize("name", ["stream_coin_ingest", "stream_stock_upsert", "stream_anchor_correlation"])
+def test_a_small_batch_writes_little_however_much_is_stored(spark, large_market, sample_market, store, tmp_path, name):
+    def written(source: str, rows: int | None) -> int:
+        for table in STREAMED:
+            (tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
+            pq.write_table(pq.read_table(f"{source}/{table}.parquet")[:rows], tmp_path / f"{table}.parquet/{rows}.parquet")
+        before = set(Path(store.root).rglob("*.parquet"))
+        QUERIES[name](spark, str(tmp_path), store.root)
+        return sum(file.stat().st_size for file in set(Path(store.root).rglob("*.parquet")) - before)
+
+    assert written(large_market, None) > 10 * written(sample_market, 12) > 0
+
+
 def test_a_running_stream_takes_files_one_by_one(spark, odd_market, store, tmp_path):
     deliver(odd_market, tmp_path, 0)
     arriving = clean_quotes(stream_table(spark, str(tmp_path), "coin_history", files_per_batch=1))

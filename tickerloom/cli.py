@@ -58,7 +58,7 @@ def load_csv(options: argparse.Namespace) -> None:
 
 
 def outputs(options: argparse.Namespace) -> None:
-    """Print the folders that hold the current version of every table and page."""
+    """Print the folders that hold the current version of every output."""
     for name, output in _store(options).outputs().items():
         folders = output.unused_folders() if options.unused else output.folders() if output.exists() else []
         for folder in folders:
@@ -78,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
 
     daily_run = command(run, "input", "output")
     daily_run.add_argument("--job", choices=JOBS, help="run only this job")
-    daily_run.add_argument("--run-id", help="jobs complete under this id are skipped (default: today's UTC date)")
+    daily_run.add_argument("--run-id", help="jobs complete under this id are skipped (default: the open run)")
     daily_run.add_argument("--anchor", default=ANCHOR, help="the coin whose dates the pages follow")
     command(query, "input", "output").add_argument("name", choices=QUERIES, metavar="name")
     command(queries)

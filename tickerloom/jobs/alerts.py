@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from tickerloom.jobs import ingest, pages
-from tickerloom.operators import daily, rules
+from tickerloom.jobs import ingest
+from tickerloom.operators import daily, drawdown, rules
 from tickerloom.sinks.store import Store
 
 
@@ -11,9 +11,10 @@ def alert_from_payloads(store: Store, payloads: DataFrame, anomaly_rules: DataFr
     """Run the chain from coin responses to drawdown alerts, each stage reading what the last one wrote.
 
     Every stage replaces its output in one commit, so a restart at any point repeats no alert.
+    Only pulled coins count, so the chain keeps a drawdown page of its own beside the dashboard's.
     """
-    quotes = daily.clean_quotes(ingest.ingest_coins(store, payloads))
-    drawdowns = pages.store_drawdowns(store, quotes)
+    quotes = daily.clean_quotes(ingest.pulled_rows(ingest.ingest_coins(store, payloads)))
+    drawdowns = store.table("pulled_drawdown_page").overwrite(drawdown.current_drawdowns(daily.daily_quotes(quotes, "price")))
     return store.table("drawdown_alerts").overwrite(rules.drawdown_alerts(anomaly_rules, drawdowns))
 
 

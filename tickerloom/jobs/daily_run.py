@@ -14,7 +14,7 @@ from tickerloom.operators import daily, lists
 from tickerloom.runtime import in_parallel
 from tickerloom.settings import ANCHOR
 from tickerloom.sinks.store import Store
-from tickerloom.sources.tables import read_table
+from tickerloom.sources.tables import SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +40,12 @@ class DailyRun:
         self.anchor = anchor
 
     def run_all(self, run_id: str | None = None) -> DataFrame:
-        """Run the jobs that are not yet complete under ``run_id``, by default today's UTC date."""
-        resume = partial(self._resume, run_id or datetime.now(UTC).date().isoformat())
+        """Run the jobs that are not yet complete under ``run_id``.
+
+        Without one, the last run is resumed however long ago it stopped. A new run starts once that is complete,
+        or if the inputs have changed.
+        """
+        resume = partial(self._resume, run_id or self._open_run())
         in_parallel(self.store.spark, partial(resume, "coin_history"), partial(resume, "stock_history"))
         in_parallel(
             self.store.spark,
@@ -90,6 +94,17 @@ class DailyRun:
         ]
         return reduce(lambda some, more: some.unionByName(more), counts)
 
+    def _open_run(self) -> str:
+        spark, runs = self.store.spark, Location(self.store.spark, f"{self.store.root}/runs")
+        tables = [Location(spark, f"{self.input_folder}/{name}.parquet").stamp() for name in SCHEMAS]
+        inputs, record = "\n".join([self.anchor, *tables]), "{:08d}/inputs.txt".format
+        last = runs.last_number(record)
+        if last and (runs / record(last)).read_text() == inputs:
+            if not all((runs / f"{last:08d}/{job}.done").exists() for job in JOBS):
+                return f"{last:08d}"
+        (runs / record(last + 1)).create(inputs)
+        return f"{last + 1:08d}"
+
     def _resume(self, run_id: str, *jobs: str) -> None:
         for job in jobs:
             receipt = Location(self.store.spark, f"{self.store.root}/runs/{run_id}/{job}.done")

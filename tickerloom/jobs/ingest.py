@@ -1,7 +1,8 @@
 """From landed service responses to stored histories.
 
 Bodies are classified where they lie, and only the small verdicts are shuffled to choose each asset's
-latest usable pull. A failed pull goes to quarantine and touches nothing else.
+latest usable pull. Only the chosen bodies are then shuffled, once, to merge their copies.
+A failed pull goes to quarantine and touches nothing else.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from tickerloom.operators import daily, revisions
 from tickerloom.runtime import cached, in_parallel, on_all_cores
 from tickerloom.sinks.store import Store
 from tickerloom.sources import coin_responses, stock_responses
-from tickerloom.sources.responses import IS_USABLE, latest_pulls, payloads_of
+from tickerloom.sources.responses import IS_USABLE, latest_pulls, payloads_of, verdicts_of
 
 
 def quarantine_pulls(store: Store, market: str, classified: DataFrame) -> None:
@@ -27,12 +28,9 @@ def _admit(store: Store, market: str, payloads: DataFrame, classified: DataFrame
 
     That record is kept apart from the history, because a pull without rows still outranks older ones.
     """
-    verdicts = classified.selectExpr(
-        "pull_id", "asset", "fetched_at", "http_status", "status", f"IF({IS_USABLE}, NULL, body) AS body"
-    )
     latest = store.summary_table(f"{market}_latest_pulls")
     is_first_run = not latest.exists()
-    with cached(verdicts):
+    with cached(verdicts_of(classified)) as verdicts:
         _, current = in_parallel(
             store.spark,
             lambda: quarantine_pulls(store, market, verdicts),
@@ -52,7 +50,7 @@ def _replace_assets(
     archived = archive.select(*[name for name in rows.columns if name in archive.columns]).distinct()
     kept = archived.join(store.table(f"{market}_latest_pulls").read(), "asset", "left_anti")
     if history.exists():
-        pulled_before = history.read().where("pull_id IS NOT NULL").join(pulls, "asset", "left_anti")
+        pulled_before = pulled_rows(history.read()).join(pulls, "asset", "left_anti")
         rows = rows.unionByName(pulled_before)
     return history.overwrite(rows.unionByName(kept, allowMissingColumns=True))
 
@@ -68,7 +66,7 @@ def ingest_coins(store: Store, payloads: DataFrame, archive: DataFrame | None =
 
 def ingest_stocks(store: Store, payloads: DataFrame, archive: DataFrame | None = None) -> DataFrame:
     """The same for stocks. Records without a valid date go to a quarantine of their own."""
-    pulls = _admit(store, "stock", payloads, stock_responses.classify_stock_pulls(payloads))
+    pulls = _admit(store, "stock", payloads, stock_responses.classify_stock_pulls(on_all_cores(payloads)))
     with cached(stock_responses.stock_records(payloads_of(payloads, pulls))) as records:
         undated = records.where("trade_date IS NULL").drop("trade_date")
         rejected = undated.withColumn("reason", F.expr("nvl2(date_field, 'bad_date', 'no_date')"))
@@ -81,11 +79,19 @@ def ingest_stocks(store: Store, payloads: DataFrame, archive: DataFrame | None =
 
 
 def import_coin_history(store: Store, coin_history: DataFrame) -> None:
-    """Start the stored history from loaded quotes, keeping the lowest row_id of each quote time."""
+    """Store the loaded quotes of every coin without a usable pull so far, the lowest row_id of each quote time."""
     firsts = [F.min_by(name, "row_id").alias(name) for name in daily.QUOTE_VALUES]
     quotes = daily.clean_quotes(coin_history).groupBy("asset", "unix_ms").agg(*firsts)
+    coins = coin_history.select("asset").distinct()
+    if (pulled := store.table("coin_latest_pulls")).exists():
+        quotes, coins = (rows.join(pulled.read(), "asset", "left_anti") for rows in (quotes, coins))
     unpulled = quotes.withColumn("pull_id", F.lit(None).cast("bigint"))
-    store.keyed_table("coin_history").overwrite(coin_responses.as_history(unpulled))
+    store.keyed_table("coin_history").replace(coins, coin_responses.as_history(unpulled))
+
+
+def pulled_rows(history: DataFrame) -> DataFrame:
+    """The rows of a stored history that came from pulls, and not from an import or an archive."""
+    return history.where("pull_id IS NOT NULL")
 
 
 def _first_closes(bars: DataFrame) -> DataFrame:

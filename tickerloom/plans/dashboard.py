@@ -7,7 +7,7 @@ from tickerloom.sinks.store import Store
 
 
 def dashboard_daily_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run both ingests and then all six pages, skipping whatever today's run has already finished.
+    """Run both ingests and then all six pages, or finish a run on the same inputs that was stopped.
 
     One row per written table, with its rows and how many of them have a value, so that a thin day shows at a
     glance.

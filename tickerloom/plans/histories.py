@@ -18,7 +18,7 @@ def coin_history_ingest(spark: SparkSession, data_dir: str, output: str | None =
     one bad response costs no other coin its refresh.
     """
     history = ingest.ingest_coins(Store.open(spark, output), Inputs(spark, data_dir).table("coin_payloads"))
-    return history.drop("row_id")
+    return ingest.pulled_rows(history).drop("row_id")
 
 
 def stock_history_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,7 +28,9 @@ def stock_history_ingest(spark: SparkSession, data_dir: str, output: str | None
     undated records are quarantined.
     """
     history = ingest.ingest_stocks(Store.open(spark, output), Inputs(spark, data_dir).table("stock_payloads"))
-    return history.selectExpr("asset", "CAST(row_id AS INT) AS seq", "trade_date", *daily.BAR_VALUES, "pull_id")
+    return ingest.pulled_rows(history).selectExpr(
+        "asset", "CAST(row_id AS INT) AS seq", "trade_date", *daily.BAR_VALUES, "pull_id"
+    )
 
 
 def coin_history_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -38,8 +40,7 @@ def coin_history_refresh(spark: SparkSession, data_dir: str, output: str | None
     keeps its rows, which have no pull_id.
     """
     inputs, store = Inputs(spark, data_dir), Store.open(spark, output)
-    if not store.table("coin_history").exists():
-        ingest.import_coin_history(store, inputs.table("coin_history"))
+    ingest.import_coin_history(store, inputs.table("coin_history"))
     return ingest.ingest_coins(store, inputs.table("coin_payloads")).drop("row_id", "utc_text")
 
 

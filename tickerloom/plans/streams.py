@@ -22,7 +22,7 @@ def stream_coin_ingest(spark: SparkSession, data_dir: str, output: str | None =
     """
     store = Store.open(spark, output)
     ingest.follow_coin_pulls(store, stream_table(spark, data_dir, "coin_payloads")).awaitTermination()
-    return store.table(ingest.COIN_HISTORY).read().drop("row_id", "utc_text")
+    return ingest.live_coin_history(store).drop("row_id")
 
 
 def stream_stock_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -32,7 +32,7 @@ def stream_stock_upsert(spark: SparkSession, data_dir: str, output: str | None =
     """
     store = Store.open(spark, output)
     ingest.follow_stock_pulls(store, stream_table(spark, data_dir, "stock_payloads")).awaitTermination()
-    return store.table(ingest.NEWEST_CLOSES).read().select("asset", "trade_date", "close_price", "pull_id")
+    return ingest.live_stock_closes(store)
 
 
 def stream_daily_candles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
