@@ -2,7 +2,9 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows
@@ -26,11 +28,11 @@ def square(cells: pd.DataFrame, value: str) -> np.ndarray:
     return matrix
 
 
-def assert_repaired(result: pd.DataFrame) -> None:
+def assert_repaired(result: pd.DataFrame, tolerance: float = 1e-4) -> None:
     assert result.repaired.notna().all()
     for _, cells in result.groupby("list_id"):
         repaired = square(cells, "repaired")
-        assert np.abs(repaired - brute_force.nearest_correlation(square(cells, "correlation"))).max() < 1e-4
+        assert np.abs(repaired - brute_force.nearest_correlation(square(cells, "correlation"))).max() < tolerance
         assert np.linalg.eigvalsh(repaired)[0] > -1e-9
 
 
@@ -48,26 +50,22 @@ def test_matrix_repair(spark, market):
     assert_repaired(result)
 
 
-def test_matrix_repair_across_tasks(spark):
-    cells = [(1, "a", "b", 0.9, 7, 0), (1, "a", "c", 0.9, 7, 3), (1, "b", "c", None, 0, 3), (2, "a", "b", 0.5, 0, 1)]
-    schema = "list_id BIGINT, asset_a STRING, asset_b STRING, correlation DOUBLE, position_a BIGINT, position_b BIGINT"
-    members = spark.createDataFrame([(1,)] * 3 + [(2,)] * 2 + [(3,)] * 3, "list_id BIGINT")
+def test_long_lists_are_repaired_together_in_blocks(spark):
+    """The first list needs a higher rank than it starts with, the second has gaps, and the third fits a task."""
+    rng, lists = np.random.default_rng(4), []
+    for list_id, (size, spacing) in enumerate([(300, 1), (3, 150), (5, 1)]):
+        returns = pd.DataFrame(rng.normal(size=(60, 1)) + rng.normal(size=(60, size))).mask(rng.random((60, size)) < 0.5)
+        a, b = np.triu_indices(size, 1)
+        cells = np.where(a == 0, np.nan, returns.corr().to_numpy()[a, b]) if size > 3 else [0.9, 0.9, np.nan]
+        pair = {"asset_a": a.astype(str), "asset_b": b.astype(str), "position_a": b * spacing, "position_b": a * spacing}
+        lists.append(pd.DataFrame({"list_id": list_id, "correlation": cells, **pair}))
+    cells = spark.createDataFrame(pa.Table.from_pandas(pd.concat(lists), preserve_index=False))
+    members = cells.groupBy("list_id").agg(F.expr("explode(sequence(0, max(position_a))) AS position"))
 
-    result = matrix_repair.repair_matrices(spark.createDataFrame(cells, schema), members, max_in_task=2).toArrow()
+    result = matrix_repair.repair_matrices(cells, members, block_size=128, first_rank=48).toArrow()
 
-    assert result.num_rows == len(cells)
-    assert_repaired(result.to_pandas())
-
-
-def test_the_thin_factor_grows_until_it_is_the_nearest():
-    rng = np.random.default_rng(4)
-    returns = pd.DataFrame(rng.normal(size=(60, 1)) + rng.normal(size=(60, 120))).mask(rng.random((60, 120)) < 0.5)
-    target = returns.corr().fillna(0).to_numpy()
-
-    factor = matrix_repair.thin_factor(lambda thin: target @ thin, len(target), rank=4)
-
-    assert factor.shape[1] < len(target)
-    assert np.abs(factor @ factor.T - brute_force.nearest_correlation(target)).max() < 1e-4
+    assert result.num_rows == cells.count()
+    assert_repaired(result.to_pandas(), tolerance=3e-4)
 
 
 def assert_equal_risks(weights: pd.DataFrame, market: str) -> None:

@@ -1,59 +1,55 @@
 """The nearest valid correlation matrix to one whose cells cover different dates.
 
-A matrix that fits one task is repaired there, by descent on the dual problem (Malick, 2004). A larger
-one stays spread over the cluster by rows. Its repair is sought as V V' with a thin V of unit rows
-(Burer and Monteiro, 2003), which needs the matrix only through products that Spark computes.
+A list that fits one block is repaired within its task, by descent on the dual problem (Malick, 2004).
+For longer ones the repair is sought as V V' with a thin V of unit rows (Burer and Monteiro, 2003).
+The matrix is then a table of tiles and V a table of row blocks. One join per step multiplies them, for all long
+lists together, and neither of them ever leaves the executors. Both ways end well within 0.001 of the target.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from contextlib import ExitStack
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions import panels
 from tickerloom.operators.groups import map_groups
-from tickerloom.operators.lists import long_lists
-from tickerloom.runtime import checkpoint
+from tickerloom.runtime import brief_checkpoint, checkpoint
 
-MAX_MEMBERS_IN_TASK = 4_000
-
-# The thin factor is broadcast; this many numbers make 1 GB.
-MAX_FACTOR_SIZE = 1 << 27
+BLOCK_SIZE = 512
+FIRST_RANK = 256
 
 _KEPT = ["list_id", "asset_a", "asset_b", "correlation"]
 _SCHEMA = "list_id BIGINT, asset_a STRING, asset_b STRING, correlation DOUBLE, repaired DOUBLE"
+_FACTORS = "list_id BIGINT, block BIGINT, rank BIGINT, factor BINARY, velocity BINARY, slope DOUBLE, done BOOLEAN"
+_TILE = ["list_id", "row_block", "block"]
 _MAX_STEPS = 20_000
 
+# A step is stable as long as 1 / _DAMPING stays below 2 (1 + _MOMENTUM).
+_MOMENTUM, _DAMPING = 0.65, 0.35
+_LEVEL_SLOPE = 2e-4
+
+# A direction that carries less than this share of one member's variance counts as unused.
+_UNUSED = 2e-3
 
-def repair_matrices(cells: DataFrame, members: DataFrame, max_in_task: int = MAX_MEMBERS_IN_TASK) -> DataFrame:
+
+def repair_matrices(
+    cells: DataFrame, members: DataFrame, block_size: int = BLOCK_SIZE, first_rank: int = FIRST_RANK
+) -> DataFrame:
     """Add ``repaired`` to every list's cells, one per pair of different members. Null cells count as 0."""
-    oversized = long_lists(members, max_in_task)
-    if oversized:
-        cells = checkpoint(cells)
-    repaired = map_groups(cells.where(~F.col("list_id").isin(oversized)), ["list_id"], _repair_in_task, _SCHEMA)
-    for list_id in oversized:
-        repaired = repaired.unionByName(_repair_across_tasks(cells.where(F.col("list_id") == list_id)))
-    return repaired
-
-
-def _descend(start: np.ndarray, gradient_at: Callable, settle: Callable, step: float, tolerance: float) -> np.ndarray:
-    """Gradient descent with Barzilai-Borwein steps. ``settle`` makes each new point feasible."""
-    point, gradient = start, gradient_at(start)
-    for _ in range(_MAX_STEPS):
-        if np.abs(gradient).max(initial=0) < tolerance:
-            return point
-        next_point = settle(point - step * gradient)
-        next_gradient = gradient_at(next_point)
-        moved, changed = next_point - point, next_gradient - gradient
-        step = abs(np.vdot(moved, changed)) / np.vdot(changed, changed) if changed.any() else 2 * step
-        point, gradient = next_point, next_gradient
-    raise ArithmeticError("The repair of a correlation matrix did not converge.")
+    long_lists = members.where(f"position = {block_size}").select("list_id")
+    if long_lists.isEmpty():
+        return map_groups(cells, ["list_id"], _repair_in_task, _SCHEMA)
+    cells, long_lists = checkpoint(cells), checkpoint(long_lists)
+    short = map_groups(cells.join(long_lists, "list_id", "left_anti"), ["list_id"], _repair_in_task, _SCHEMA)
+    return short.unionByName(_repair_in_blocks(cells.join(long_lists, "list_id", "left_semi"), block_size, first_rank))
 
 
 def _unit_rows(factor: np.ndarray) -> np.ndarray:
-    return factor / np.linalg.norm(factor, axis=1, keepdims=True)
+    """Rows of zeros, which stand for list members without history, stay zero."""
+    return factor / np.maximum(np.linalg.norm(factor, axis=1, keepdims=True), 1e-300)
 
 
 def _repair_in_task(cells: pa.Table) -> Iterator[pa.Table]:
@@ -63,70 +59,112 @@ def _repair_in_task(cells: pa.Table) -> Iterator[pa.Table]:
     target[a, b] = target[b, a] = cells["correlation"].fill_null(0.0).to_numpy()
 
     # The repair is the positive part of the target, once the diagonal is shifted so that it comes out 1.
-    def positive_factor(shift: np.ndarray) -> np.ndarray:
+    def positive_factor(shift: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         values, vectors = np.linalg.eigh(target + np.diag(shift))
-        return vectors * np.sqrt(np.maximum(values, 0))
-
-    def excess(shift: np.ndarray) -> np.ndarray:
-        return np.sum(positive_factor(shift) ** 2, axis=1) - 1
-
-    shift = _descend(np.zeros(len(members)), excess, lambda shift: np.minimum(shift, 0), 1.0, 1e-7)
-    factor = _unit_rows(positive_factor(shift))
-    yield cells.select(_KEPT).append_column("repaired", pa.array((factor @ factor.T)[a, b]))
-
+        factor = vectors * np.sqrt(np.maximum(values, 0))
+        return factor, np.sum(factor**2, axis=1) - 1
 
-def thin_factor(times_target: Callable[[np.ndarray], np.ndarray], size: int, rank: int = 256) -> np.ndarray:
-    """Unit rows whose dot products are nearest to a matrix that is known only by its products.
+    shift, step = np.zeros(len(members)), 1.0
+    factor, excess = positive_factor(shift)
+    for _ in range(_MAX_STEPS):
+        if np.abs(excess).max() < 1e-7:
+            factor = _unit_rows(factor)
+            yield cells.select(_KEPT).append_column("repaired", pa.array((factor @ factor.T)[a, b]))
+            return
+        moved = np.minimum(shift - step * excess, 0) - shift
+        factor, next_excess = positive_factor(shift := shift + moved)
+        changed, excess = next_excess - excess, next_excess
+        # The step length of Barzilai and Borwein.
+        step = abs(moved @ changed) / (changed @ changed) if changed.any() else 2 * step
+    raise ArithmeticError("The repair of a correlation matrix did not converge.")
 
-    A solution that leaves a direction unused is the best of any rank; otherwise the rank doubles.
-    """
 
-    def gradient_at(factor: np.ndarray) -> np.ndarray:
-        free = factor @ (factor.T @ factor) - times_target(factor)
-        return free - factor * np.vecdot(free, factor)[:, None]
-
-    rng, factor = np.random.default_rng(0), np.empty((size, 0))
-    while True:
-        rank = min(rank, size)
-        if size * rank > MAX_FACTOR_SIZE:
-            raise MemoryError(f"A list of {size} members needs a factor of rank {rank}, too large to broadcast.")
-        widened = np.hstack([factor, rng.normal(0, 1e-3, (size, rank - factor.shape[1]))])
-        factor = _descend(_unit_rows(widened), gradient_at, _unit_rows, 1 / size, 1e-5)
-        if rank == size or np.linalg.eigvalsh(factor.T @ factor)[0] < 1e-4:
-            return factor
-        rank *= 2
-
-
-def _repair_across_tasks(cells: DataFrame) -> DataFrame:
-    context = cells.sparkSession.sparkContext
-    both_ways = "inline(array(struct(position_a AS i, position_b AS j), struct(position_b AS i, position_a AS j)))"
-    rows = checkpoint(
-        cells.selectExpr(both_ways, "coalesce(correlation, 0D) AS cell")
-        .groupBy("i")
-        .agg(F.collect_list("j").alias("columns"), F.collect_list("cell").alias("cells"))
+def _repair_in_blocks(cells: DataFrame, size: int, first_rank: int) -> DataFrame:
+    def dense(entries: pa.Table) -> Iterator[pa.Table]:
+        tile = np.zeros((size, size))
+        tile[entries["i"].to_numpy() % size, entries["j"].to_numpy() % size] = entries["cell"].to_numpy()
+        yield entries.select(_TILE)[:1].append_column("tile", [[tile.tobytes()]])
+
+    def start(rows: pa.Table) -> Iterator[pa.Table]:
+        (own,) = rows.to_pylist()
+        present = np.diag(np.frombuffer(own["tile"]).reshape(size, size))
+        factor = _unit_rows(present[:, None] * np.random.default_rng(own["block"]).normal(size=(size, first_rank)))
+        yield pa.table(_factor_row(own, factor, 0 * factor, np.inf))
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(batch.num_rows))
+        for _, strip in groupby(rows, key=lambda row: (row["list_id"], row["row_block"])):
+            yield _step_block(strip, size)
+
+    def fill_in(own: pa.Table, sides: pa.Table) -> pa.Table:
+        left, right = (np.frombuffer(sides[side][0].as_py()).reshape(size, -1) for side in ("left", "right"))
+        repaired = (left @ right.T)[own["position_a"].to_numpy() % size, own["position_b"].to_numpy() % size]
+        return own.select(_KEPT).append_column("repaired", pa.array(repaired))
+
+    upper = cells.selectExpr("list_id", "position_a AS i", "position_b AS j", "coalesce(correlation, 0D) AS cell")
+    mirrored = upper.union(upper.select("list_id", "j", "i", "cell"))
+    entries = mirrored.union(mirrored.selectExpr("list_id", "i", "i AS j", "1D").distinct())
+    placed = entries.selectExpr("*", f"i DIV {size} AS row_block", f"j DIV {size} AS block")
+    tiles = checkpoint(map_groups(placed, _TILE, dense, "list_id BIGINT, row_block BIGINT, block BIGINT, tile BINARY"))
+
+    factors = checkpoint(map_groups(tiles.where("row_block = block"), _TILE, start, _FACTORS))
+    with ExitStack() as latest:
+        for _ in range(_MAX_STEPS):
+            if (moving := factors.where("NOT done")).isEmpty():
+                break
+            strips = tiles.join(moving.hint("merge"), ["list_id", "block"]).repartition("list_id", "row_block")
+            stepped = strips.sortWithinPartitions("list_id", "row_block", F.expr("block != row_block"), "block")
+            with latest.pop_all():
+                following = stepped.mapInArrow(step, _FACTORS).union(factors.where("done"))
+                factors = latest.enter_context(brief_checkpoint(following))
+        else:
+            raise ArithmeticError("The repair of a correlation matrix did not converge.")
+        solved = checkpoint(factors.select("list_id", "block", "factor"))
+
+    tiled = cells.selectExpr("*", f"position_a DIV {size} AS row_block", f"position_b DIV {size} AS block")
+    sides = (
+        tiled.select(*_TILE)
+        .distinct()
+        .join(solved.toDF("list_id", "row_block", "left"), ["list_id", "row_block"])
+        .join(solved.toDF("list_id", "block", "right"), ["list_id", "block"])
     )
-    members = np.sort(rows.select("i").toArrow()["i"].to_numpy())
-
-    def times_target(factor: np.ndarray) -> np.ndarray:
-        shared = context.broadcast(factor)
+    return tiled.groupBy(*_TILE).cogroup(sides.toDF(*sides.columns).groupBy(*_TILE)).applyInArrow(fill_in, _SCHEMA)
 
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                dense = np.zeros((batch.num_rows, len(members)))
-                columns = np.searchsorted(members, panels.to_matrix(batch["columns"]))
-                np.put_along_axis(dense, columns, panels.to_matrix(batch["cells"]), axis=1)
-                yield pa.record_batch({"i": batch["i"], "product": panels.to_vectors(dense @ shared.value)})
 
-        products = rows.mapInArrow(multiply, "i BIGINT, product ARRAY<DOUBLE>").toArrow().sort_by("i")
-        shared.destroy()
-        return factor + panels.to_matrix(products["product"])
+def _step_block(strip: Iterator[dict], size: int) -> pa.RecordBatch:
+    """Move one row block of V, given its tiles one by one, each with its column's block and its own first.
 
-    solution = context.broadcast(thin_factor(times_target, len(members)) if len(members) else None)
-
-    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.searchsorted(members, batch[end].to_numpy()) for end in ("position_a", "position_b"))
-            repaired = np.vecdot(solution.value[a], solution.value[b])
-            yield batch.select(_KEPT).append_column("repaired", pa.array(repaired))
-
-    return cells.mapInArrow(fill_in, _SCHEMA)
+    Every block of a list sums the same V'V and sees the same slopes, so all decide alike when to stop. A solution
+    that leaves a direction unused is the best of any rank; otherwise the rank doubles.
+    """
+    gradient = gram = misfit = steepest = 0.0
+    for place, row in enumerate(strip):
+        other = np.frombuffer(row["factor"]).reshape(size, -1)
+        if place == 0:
+            own, factor = row, other
+        residual = factor @ other.T - np.frombuffer(row["tile"]).reshape(size, size)
+        gradient, gram = gradient + residual @ other, gram + other.T @ other
+        misfit, steepest = misfit + np.abs(residual).sum(axis=1), max(steepest, row["slope"])
+
+    strengths, axes = np.linalg.eigh(gram)
+    if steepest < _LEVEL_SLOPE and strengths[0] < _UNUSED:
+        return _factor_row(own, factor, np.empty(0), steepest, done=True)
+    if steepest < max(_LEVEL_SLOPE, strengths[0] / 20):
+        seeds = np.random.default_rng([own["block"], own["rank"]]).normal(0, 0.1 / own["rank"] ** 0.5, factor.shape)
+        widened = _unit_rows(np.hstack([factor, seeds * factor.any(axis=1, keepdims=True)]))
+        return _factor_row(own, widened, 0 * widened, np.inf)
+
+    # A damped Gauss-Newton step for each row, kept tangent to its unit sphere.
+    outward = np.vecdot(gradient, factor)
+    gradient = gradient - outward[:, None] * factor
+    ease = 1 / (np.maximum(strengths, 1e-9) + _DAMPING * (misfit + np.abs(outward))[:, None])
+    turned, pull = factor @ axes, gradient @ axes * ease
+    along = np.vecdot(pull, turned) / np.maximum(np.vecdot(turned * ease, turned), 1e-300)
+    velocity = _MOMENTUM * np.frombuffer(own["velocity"]).reshape(size, -1) - (pull - along[:, None] * turned * ease) @ axes.T
+    moved = _unit_rows(factor + velocity)
+    return _factor_row(own, moved, moved - factor, np.linalg.norm(gradient, axis=1).max())
+
+
+def _factor_row(own: dict, factor: np.ndarray, velocity: np.ndarray, slope: float, done: bool = False) -> pa.RecordBatch:
+    state = {"rank": factor.shape[1], "factor": factor.tobytes(), "velocity": velocity.tobytes(), "slope": slope, "done": done}
+    return pa.RecordBatch.from_pylist([{"list_id": own["list_id"], "block": own["block"], **state}])
