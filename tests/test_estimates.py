@@ -80,6 +80,13 @@ def assert_peers(found: pd.DataFrame, vectors: pd.DataFrame) -> None:
     assert not (found.asset == found.peer).any() and not found.duplicated(["asset", "peer"]).any()
 
 
+@pytest.mark.parametrize("coins", [0, 50, 4_096, 10**9])
+def test_markets_of_every_size_are_hashed(coins):
+    bits, tables = peers.hashing_plan(coins, bucket_size=4_096, min_similarity=0.7, recall=0.99)
+
+    assert 1 < tables < 2**bits and coins / 2**bits <= 4_096
+
+
 def test_nearest_peers(spark, market):
     found = correlations.approx_nearest_peers(spark, market).toArrow().to_pandas()
 

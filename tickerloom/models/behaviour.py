@@ -38,7 +38,8 @@ def market_regimes(model: Table, returns: DataFrame, stablecoin_metrics: DataFra
 
     Four measures, each averaged over the last ``days`` days, describe a date: the mean absolute return
     of coins and of stocks, how much coins move in the same direction, and the mean absolute change
-    of stablecoin supply. The phase in which coins move more is the stressed one.
+    of stablecoin supply. The phase in which coins move more is the stressed one. All measures and the threshold
+    are estimated from changes clipped at 25%.
     """
 
     def limited(change: str) -> str:

@@ -1,5 +1,6 @@
 """K-means groups that are fitted by Spark ML, stored as a table of centres and assigned in SQL."""
 
+import json
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,18 +13,19 @@ from tickerloom.functions.statistics import varies
 from tickerloom.runtime import small_table
 from tickerloom.sinks.store import Table
 
-_ATTEMPTS = 5
-
 
 def _scaled(feature: str, mean: float, scale: float) -> str:
     return f"(({feature} - {mean!r}D) / {scale!r}D)"
 
 
-def fit(model: Table, points: DataFrame, features: Sequence[str], groups: int, standardise: bool = True) -> None:
+def fit(
+    model: Table, points: DataFrame, features: Sequence[str], groups: int, standardise: bool = True, surplus: int = 1
+) -> None:
     """Learn groups of stored points, and store a row of (cluster, feature, centre, mean, scale) for each.
 
     Groups are numbered by their centre's first feature, ascending. There are fewer of them only if
-    there are fewer distinct points.
+    there are fewer distinct points, and none is empty. With many groups, k-means tends to join two true ones and
+    split a third. Against that it can look for ``surplus`` times as many, of which the closest are then merged.
     """
     means, scales = [0.0] * len(features), [1.0] * len(features)
     if standardise:
@@ -32,7 +34,7 @@ def fit(model: Table, points: DataFrame, features: Sequence[str], groups: int, s
             F.array(*[F.when(varies(name), F.stddev_pop(name)).otherwise(1.0) for name in features]),
         ).first()
     scaled = F.array(*[F.expr(_scaled(*axis)) for axis in zip(features, means, scales)])
-    centres = sorted(_k_means(points.select(scaled.alias("point")), groups, len(features)))
+    centres = sorted(_k_means(points.select(scaled.alias("point")), groups, len(features), surplus))
     model.overwrite(
         small_table(
             model.spark,
@@ -45,23 +47,50 @@ def fit(model: Table, points: DataFrame, features: Sequence[str], groups: int, s
     )
 
 
-def _k_means(points: DataFrame, groups: int, dimensions: int) -> list[list[float]]:
+def _k_means(points: DataFrame, groups: int, dimensions: int, surplus: int) -> list[list[float]]:
     distinct = [row.point for row in points.distinct().take(groups + 1)]
     if len(distinct) <= groups:
         return distinct or [[0.0] * dimensions]
     vectors = points.select(array_to_vector("point").alias("features"))
-    for seed in range(_ATTEMPTS):
-        fitted = KMeans(k=groups, seed=seed, maxIter=200, tol=1e-3).fit(vectors)
-        if min(fitted.summary.clusterSizes[: len(fitted.clusterCenters())]) > 0:
-            break
-    return [centre.tolist() for centre in fitted.clusterCenters()]
+    fitted = KMeans(k=groups * surplus, seed=0, maxIter=200 if surplus == 1 else 20, tol=1e-3).fit(vectors)
+    found = np.array(fitted.clusterCenters())
+    return without_empty_groups(points, _merge_closest(found, fitted.summary.clusterSizes[: len(found)], groups), groups)
+
+
+def _merge_closest(centres: np.ndarray, sizes: list[int], groups: int) -> list[list[float]]:
+    """Ward's method: join the two groups whose union adds least to the sum of squares, until few enough are left."""
+    weights = np.maximum(sizes, 1e-9)
+    while len(centres) > groups:
+        squares = np.sum(centres**2, axis=1)
+        costs = (np.add.outer(squares, squares) - 2 * centres @ centres.T) / np.add.outer(1 / weights, 1 / weights)
+        np.fill_diagonal(costs, np.inf)
+        pair = list(divmod(np.argmin(costs), len(centres)))
+        centres[pair[0]], weights[pair[0]] = np.average(centres[pair], 0, weights[pair]), weights[pair].sum()
+        centres, weights = np.delete(centres, pair[1], 0), np.delete(weights, pair[1])
+    return centres.tolist()
+
+
+def without_empty_groups(points: DataFrame, centres: list[list[float]], groups: int) -> list[list[float]]:
+    """Replace centres that no ``point`` is nearest to, one by one, by the point farthest from all centres."""
+    while True:
+        placed = points.select("point", _nearest_of(F.col("point"), centres).alias("nearest"))
+        used = placed.groupBy("nearest.cluster").agg(F.max(F.struct("nearest.distance", "point"))).collect()
+        centres = [centres[cluster] for cluster, _ in used]
+        if len(centres) >= groups:
+            return centres
+        centres.append(max(farthest for _, farthest in used).point)
+
+
+def _nearest_of(point: Column, centres: list[list[float]]) -> Column:
+    def option(centre: Column, cluster: Column) -> Column:
+        gaps = F.zip_with(point, centre, lambda a, b: (a - b) * (a - b))
+        return F.struct(F.aggregate(gaps, F.lit(0.0), lambda a, b: a + b).alias("distance"), cluster.alias("cluster"))
+
+    return F.array_min(F.transform(F.from_json(F.lit(json.dumps(centres)), "ARRAY<ARRAY<DOUBLE>>"), option))
 
 
 def nearest(model: Table) -> Column:
     """A row's nearest stored centre, as a struct of squared ``distance`` and ``cluster``."""
-    terms: dict[int, list[str]] = {}
-    for row in model.read().collect():
-        gap = f"{_scaled(row.feature, row.mean, row.scale)} - {row.centre!r}D"
-        terms.setdefault(row.cluster, []).append(f"pow({gap}, 2)")
-    options = [f"struct({' + '.join(parts)} AS distance, {cluster} AS cluster)" for cluster, parts in terms.items()]
-    return F.expr(f"array_min(array({', '.join(options)}))")
+    rows = sorted(model.read().collect())
+    axes = [F.expr(_scaled(row.feature, row.mean, row.scale)) for row in rows if row.cluster == 0]
+    return _nearest_of(F.array(*axes), np.reshape([row.centre for row in rows], (-1, len(axes))).tolist())

@@ -1,11 +1,14 @@
 """The common movement of the coin market, and the sectors that show once it is removed."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions import panels
 from tickerloom.models import centres
 from tickerloom.operators.ranking import number_rows
 from tickerloom.operators.vectors import gram_and_sum, project, unit_vectors
@@ -14,6 +17,9 @@ from tickerloom.sinks.store import Table
 
 MIN_RETURNS = 60
 
+# The largest eigenvalue of noise itself varies by a few percent.
+_EDGE_MARGIN = 1.05
+
 
 def market_factor(series: DataFrame, calendar: np.ndarray) -> DataFrame:
     """Each coin's ``loading`` on the first principal component, and the share that it explains."""
@@ -27,41 +33,47 @@ def market_factor(series: DataFrame, calendar: np.ndarray) -> DataFrame:
     return loadings.withColumn("explained_share", F.lit(float(strength / coins)))
 
 
-def discover_sectors(model: Table, series: DataFrame, calendar: np.ndarray, max_sectors: int = 12) -> DataFrame:
-    """Group coins by how they move apart from the market.
+def discover_sectors(model: Table, series: DataFrame) -> DataFrame:
+    """Group coins by how they move apart from the market, over their whole histories.
 
     Returns are limited to five times the coin's median size, so that misprints cannot lead. The first
-    principal component is the market and is dropped. Further ones count if they stand out from the
-    Marchenko-Pastur edge of pure noise, and coins are grouped by their direction among those.
-    ``affinity`` is 1 at a sector's centre. ``matrix_order`` lists the coins sector by sector, most
-    typical first, which makes a correlation matrix show its blocks.
+    principal component is the market and is dropped. Every further one counts that stands out from pure noise,
+    and coins are grouped by their direction among those. ``affinity`` is 1 at a sector's centre.
+    ``matrix_order`` lists the coins sector by sector, most typical first, which makes a correlation matrix show
+    its blocks. A coin that cannot be placed comes last, with a null sector and the ``reason``.
     """
+    series = checkpoint(series)
+    calendar = np.sort(series.select(F.explode("days").alias("day")).distinct().toArrow()["day"].to_numpy())
+    calendar = calendar if len(calendar) > 1 else np.arange(2)
     vectors = checkpoint(unit_vectors(series, calendar, MIN_RETURNS, prepare=_limit_outliers))
-    market, *axes = _significant_directions(gram_and_sum(vectors, len(calendar))[0], max_sectors)
+    market, *axes = _significant_directions(vectors, len(calendar))
 
     names = [f"axis_{number}" for number in range(len(axes))]
     projected = project(vectors, {"market_part": market, **dict(zip(names, axes))})
-    length = f"sqrt({' + '.join(f'{name} * {name}' for name in names)})"
-    points = checkpoint(
-        projected.withColumns({name: F.expr(f"zeroifnull(try_divide({name}, {length}))") for name in names})
-    )
-    centres.fit(model, points, names, groups=len(axes) + 1, standardise=False)
+    measured = projected.withColumn("length", F.expr(f"sqrt(aggregate(array({', '.join(names)}), 0D, (a, x) -> a + x * x))"))
+    points = checkpoint(measured.withColumns({name: F.expr(f"zeroifnull(try_divide({name}, length))") for name in names}))
+    centres.fit(model, points, names, groups=len(axes) + 1, standardise=False, surplus=4)
     placed = points.withColumn("nearest", centres.nearest(model)).selectExpr(
         "asset",
         "nearest.cluster AS sector",
         "1 - nearest.distance / 2 AS affinity",
         "market_part * market_part AS market_share",
     )
-    ordered = number_rows(checkpoint(placed), ["sector"], [F.desc("affinity"), "asset"])
-    sizes = dict(ordered.groupBy("sector").count().collect())
-    starts = np.cumsum([0] + [sizes.get(sector, 0) for sector in range(len(axes))]).tolist()
+    reason = f"CASE WHEN size(rates) < {MIN_RETURNS} THEN 'too_few_returns' WHEN sector IS NULL THEN 'no_movement' END"
+    coins = series.join(placed, "asset", "left").selectExpr(
+        *placed.columns, f"{reason} AS reason", f"coalesce(sector, {len(axes) + 1}) AS part"
+    )
+    ordered = number_rows(checkpoint(coins), ["part"], [F.desc("affinity"), "asset"])
+    sizes = dict(ordered.groupBy("part").count().collect())
+    starts = np.cumsum([0] + [sizes.get(part, 0) for part in range(len(axes) + 1)]).tolist()
     return ordered.select(
         "asset",
         "sector",
-        F.col("group_size").alias("sector_size"),
+        F.expr("nvl2(sector, group_size, NULL) AS sector_size"),
         "affinity",
         "market_share",
-        (F.get(F.lit(starts), "sector") + F.col("position")).alias("matrix_order"),
+        (F.get(F.lit(starts), "part") + F.col("position")).alias("matrix_order"),
+        "reason",
     )
 
 
@@ -70,12 +82,21 @@ def _limit_outliers(panel: np.ndarray) -> np.ndarray:
     return np.clip(panel, -limits, limits)
 
 
-def _significant_directions(gram: np.ndarray, at_most: int) -> np.ndarray:
-    """The leading eigenvectors as rows: the market and at least one more."""
-    strengths, directions = np.linalg.eigh(gram)
-    coins = max(np.trace(gram), 1.0)
-    # Quiet days, and days that few coins cover, count for less than a whole day.
-    effective_days = coins**2 / max(np.sum(np.diag(gram) ** 2), 1e-12)
-    noise_edge = (1 - strengths[-1] / coins) * (1 + math.sqrt(coins / effective_days)) ** 2
-    count = np.clip(np.count_nonzero(strengths > noise_edge), 2, at_most)
-    return directions[:, ::-1].T[:count]
+def _significant_directions(vectors: DataFrame, days: int) -> np.ndarray:
+    """The leading eigenvectors as rows: the market, and all above the edge of noise, but at least one.
+
+    Histories differ in length and days in volatility, so no formula gives that edge. It is measured on what the
+    market leaves, with signs flipped at random, which destroys only the links (Hong, Sheng and Dobriban, 2020).
+    """
+    strengths, directions = np.linalg.eigh(gram_and_sum(vectors, days)[0])
+    market = directions[:, -1]
+
+    def flip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = panels.to_matrix(batch["vector"])
+            signs = [np.random.default_rng(seed).choice([-1, 1], days) for seed in batch["seed"].to_pylist()]
+            yield pa.record_batch({"vector": panels.to_vectors((matrix - np.outer(matrix @ market, market)) * signs)})
+
+    noise = vectors.selectExpr("crc32(asset) AS seed", "vector").mapInArrow(flip, "vector ARRAY<DOUBLE>")
+    edge = _EDGE_MARGIN * np.linalg.eigvalsh(gram_and_sum(noise, days)[0])[-1]
+    return directions[:, ::-1].T[: max(np.count_nonzero(strengths > max(edge, 1e-9)), 2)]

@@ -24,12 +24,13 @@ _DECIMALS = 12
 
 _ROWS_PER_STEP = 128
 
+# Even a small market is hashed, so that the search behaves alike at every size.
+_FEWEST_BITS = 5
+
 
 def hashing_plan(coins: int, bucket_size: int, min_similarity: float, recall: float) -> tuple[int, int]:
     """Bits per hash and number of tables that find a pair at ``min_similarity`` with chance ``recall``."""
-    if coins <= bucket_size:
-        return 0, 1
-    bits = math.ceil(math.log2(coins / bucket_size))
+    bits = max(math.ceil(math.log2(max(coins, 1) / bucket_size)), _FEWEST_BITS)
     same_bucket = (1 - math.acos(min_similarity) / math.pi) ** bits
     return bits, math.ceil(math.log(1 - recall) / math.log(1 - same_bucket))
 
@@ -38,7 +39,7 @@ def nearest_peers(
     vectors: DataFrame,
     peers: int = 5,
     min_similarity: float = 0.7,
-    recall: float = 0.95,
+    recall: float = 0.99,
     bucket_size: int = 4_096,
     seed: int = 0,
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions import panels
+from tickerloom.operators.groups import map_groups
 
 CELLS = "cell BIGINT, value DOUBLE"
 
@@ -51,9 +52,19 @@ def gram_and_sum(vectors: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
         for batch in batches:
             matrix = panels.to_matrix(batch["vector"])
             totals += np.vstack([matrix.T @ matrix, matrix.sum(axis=0)])
-        yield pa.record_batch({"cell": np.arange(totals.size), "value": totals.ravel()})
-
-    totals = sum_cells(vectors.select("vector").mapInArrow(partial_sums, CELLS), (size + 1, size))
+        if totals.any():
+            yield pa.record_batch({"row": np.arange(size + 1), "sums": panels.to_vectors(totals)})
+
+    def add_up(shares: pa.Table) -> Iterator[pa.Table]:
+        total = panels.to_matrix(shares["sums"]).sum(axis=0, keepdims=True)
+        yield pa.table({"row": shares["row"][:1], "sums": panels.to_vectors(total)})
+
+    # Shares are added in two steps, so that no task holds one from every task before it.
+    schema, totals = "row BIGINT, sums ARRAY<DOUBLE>", np.zeros((size + 1, size))
+    shares = vectors.select("vector").mapInArrow(partial_sums, schema).withColumn("lot", F.expr("spark_partition_id() DIV 1024"))
+    rows = map_groups(map_groups(shares, ["row", "lot"], add_up, schema), ["row"], add_up, schema).toArrow()
+    if rows.num_rows:
+        totals[rows["row"].to_numpy()] = panels.to_matrix(rows["sums"])
     return totals[:-1], totals[-1]
 
 

@@ -87,8 +87,7 @@ def correlation_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nearest_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest up to five look-alikes for each coin, from its returns of the last 90 days.
 
-    Similarities are exact and at least 0.7. In a large market about one in twenty of the weakest peers is
-    missed.
+    Similarities are exact and at least 0.7. About one in a hundred of the weakest peers is missed.
     """
     series, calendar = Inputs(spark, data_dir).recent_series(with_stocks=False)
     return peers.nearest_peers(vectors.unit_vectors(series, calendar, factors.MIN_RETURNS))

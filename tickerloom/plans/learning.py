@@ -47,12 +47,13 @@ def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coin_sector_discovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Find groups of coins that moved together in the last year, beyond what the whole market did.
+    """Find groups of coins that move together, beyond what the whole market does.
 
-    One row per coin with its sector. Sorting a correlation matrix by matrix_order brings out its blocks.
+    One row per coin with its sector, or with the reason why it has none. Sorting a correlation matrix by
+    matrix_order brings out its blocks.
     """
-    series, calendar = Inputs(spark, data_dir).recent_series(with_stocks=False, days=365)
-    return factors.discover_sectors(Store.open(spark, output).table("sector_model"), series, calendar)
+    series = daily.pack_returns(daily.with_returns(Inputs(spark, data_dir).coin_prices()))
+    return factors.discover_sectors(Store.open(spark, output).table("sector_model"), series)
 
 
 def coin_behaviour_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -68,6 +69,7 @@ def market_regime_detection(spark: SparkSession, data_dir: str, output: str | No
     """Label every date calm or stressed, so that a threshold need not be the same in both.
 
     One row per date with the four measures behind the label, and the two-sigma coin return of its phase.
+    That is a clipped estimate: against misprints, a daily return counts only up to 25% either way.
     """
     inputs, model = Inputs(spark, data_dir), Store.open(spark, output).table("regime_model")
     return behaviour.market_regimes(model, inputs.returns(), inputs.of_stablecoins(supply.supply_metrics))
