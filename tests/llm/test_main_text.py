@@ -23,13 +23,18 @@ LAYOUTS = {
     "no labels": f"<div>{LINKS}</div><div>{NOISE}</div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div>"
     f"<div><div><p>Someone<p>{NOISE}</div><div><p>Another<p>{NOISE}</div></div><div>{NOISE}</div>",
     "title apart": f"<div>{LINKS}</div><div><h1>{BLOCKS[0]}</h1><div>{PARAGRAPHS}</div></div><div>{NOISE}</div>",
+    "misleading labels": f'<div class="with-sidebar"><div class="entry-header"><h2>{BLOCKS[0]}</h2></div>{PARAGRAPHS}'
+    f'<div class="post-comments">{prose(7, 400)}</div></div>',
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>{NOISE}</table>",
     "flat": f"{LINKS}{STORY}{LINKS}<p>{NOISE}",
     "form around all": f"<form><div class=menu>{LINKS}</div><div>{STORY}</div><div class=footer>{NOISE}</div></form>",
     "unclosed menu": f"<nav>{LINKS}<article>{STORY}</article><footer>{NOISE}",
     "comments as articles": f"<article>{STORY}</article><article><p>{prose(7, 500)}</article>",
     "furniture inside": f"<article><header><h1>{BLOCKS[0]}</h1></header>"
-    + "".join(f'<section><p>{block}<span class="ad">Buy</span></p><div class="ad">{NOISE}</div></section>' for block in BLOCKS[1:])
+    + "".join(
+        f'<section><p>{block}<span class="ad">Buy</span></p><div class="ad">{NOISE}</div></section>'
+        for block in BLOCKS[1:]
+    )
     + f"<footer>{NOISE}</footer></article>",
 }
 
@@ -65,9 +70,18 @@ def test_long_broken_pages_take_linear_time(unit):
 
 
 def test_odd_rows_come_out_as_they_went_in(spark):
-    rows = [(1, "u", None), (2, None, ""), (None, "u", "<p>a"), (3, "u", "<p>b"), (3, "u", "<p>b"), (4, "u", prose(1, 99_000))]
-
-    assert bag(extract_main_text(pages(spark, rows))) == Counter((n, u, (h or "").removeprefix("<p>")) for n, u, h in rows)
+    rows = [
+        (1, "u", None),
+        (2, None, ""),
+        (None, "u", "<p>a"),
+        (3, "u", "<p>b"),
+        (3, "u", "<p>b"),
+        (4, "u", prose(1, 99_000)),
+    ]
+
+    assert bag(extract_main_text(pages(spark, rows))) == Counter(
+        (n, u, (h or "").removeprefix("<p>")) for n, u, h in rows
+    )
     assert extract_main_text(pages(spark, [])).isEmpty()
 
 
@@ -75,7 +89,9 @@ def test_the_sample_pages_give_exactly_their_articles(spark, sample_corpus):
     expected = Counter()
     for page in pq.read_table(f"{sample_corpus}/pages.parquet").to_pylist():
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))))
+        text = "\n".join(
+            filter(None, (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article)))
+        )
         expected[page["page_id"], page["url"], text, len(text)] += 1
 
     assert bag(page_texts(spark, sample_corpus)) == expected

@@ -26,7 +26,9 @@ _LAYOUT = frozenset("article body center div main section td".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _CONTROLS = frozenset("audio button canvas label object select svg template video".split())
 _ITEMS = frozenset("dd dt li td th tr".split())
-_OTHER_BLOCKS = frozenset("address blockquote br caption details dl figcaption figure hr ol p pre summary table ul".split())
+_OTHER_BLOCKS = frozenset(
+    "address blockquote br caption details dl figcaption figure hr ol p pre summary table ul".split()
+)
 _BLOCKS = _HEADINGS | _LAYOUT | _FURNITURE | _ITEMS | _OTHER_BLOCKS
 
 # Words in a class, id or role by which pages label their furniture.
@@ -37,6 +39,10 @@ _FURNITURE_LABELS = frozenset(
     sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
+# Words that make a label say something else: "has-sidebar", "tag-cookies", "entry-header".
+_DISCLAIMING_LABELS = frozenset("category has no tag with without".split())
+_ARTICLE_LABELS = frozenset("article content entry post story".split())
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
@@ -129,8 +135,10 @@ class _Stripper:
     def _is_furniture(self, name: str, values: dict[str, str]) -> bool:
         if name in _CONTROLS or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
             return True
-        labels = {word.lower() for key in ("class", "id", "role") for word in _LABEL_WORD.findall(values.get(key, ""))}
-        marks = labels & _FURNITURE_LABELS | {name} & _FURNITURE
+        marks = {name} & _FURNITURE
+        for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
+            if not (words := {word.lower() for word in _LABEL_WORD.findall(label)}) & _DISCLAIMING_LABELS:
+                marks |= words & _FURNITURE_LABELS - ({"header"} if words & _ARTICLE_LABELS else set())
         return bool(marks - {"header"} if self._open["article"] else marks)
 
     def _close(self, name: str) -> None:
