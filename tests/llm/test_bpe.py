@@ -16,7 +16,9 @@ from tickerloom.llm.fragments import TOKEN, FragmentMemo
 from tickerloom.llm.queries import bpe_round_trip
 from tickerloom.llm.tokens import library_encoder, tokenizer_file
 
-PIECES = [*"''  \n\t\r\x0b\x1c\x85\u00a0\u3000stdmS1²!.é漢😀\x00", "re", "ve", "ll", " the", "<|endoftext|>", "<|end", "aaaa"]
+PIECES = [
+    *"''  \n\t\r\x0b\x1c\x85\u00a0\u3000stdmS1²!.é漢😀\x00", "re", "ve", "ll", " the", "<|endoftext|>", "<|end", "aaaa"
+]
 TEXTS = st.one_of(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), st.text(max_size=30))
 
 
@@ -77,7 +79,10 @@ def test_odd_rows_make_the_round_trip(spark, library_ids):
 def test_any_ids_decode_as_in_the_library(spark, library):
     draw = random.Random(4)
     rows = [[draw.choice([draw.randrange(256), draw.randrange(50_300)]) for _ in range(n % 12)] for n in range(300)]
-    encoded = spark.createDataFrame([*((n, packed(ids), "old") for n, ids in enumerate(rows)), (-1, None, "old")], "n INT, token_ids BINARY, text STRING")
+    encoded = spark.createDataFrame(
+        [*((n, packed(ids), "old") for n, ids in enumerate(rows)), (-1, None, "old")],
+        "n INT, token_ids BINARY, text STRING",
+    )
 
     decoded = dict(bpe.decode(encoded, tokenizer_file()).select("n", "text").collect())
 

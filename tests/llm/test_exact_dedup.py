@@ -14,7 +14,9 @@ def groups_by_brute_force(rows):
     groups = defaultdict(list)
     for doc_id, text in rows:
         groups[re.sub("[ \t-\r]", "", text or "")].append((doc_id, text))
-    return [sorted(group, key=lambda row: (-len(row[1] or ""), row[0] is None, row[0] or 0)) for group in groups.values()]
+    return [
+        sorted(group, key=lambda row: (-len(row[1] or ""), row[0] is None, row[0] or 0)) for group in groups.values()
+    ]
 
 
 def brute_force(rows):
@@ -57,7 +59,9 @@ def test_dropping_leaves_one_whole_row_per_text(spark):
     kept = drop_exact_copies(docs)
 
     assert kept.columns == docs.columns
-    assert bag(kept, "doc_id", "text", "kept") == Counter((*group[0], "mine") for group in groups_by_brute_force(odd_rows()))
+    assert bag(kept, "doc_id", "text", "kept") == Counter(
+        (*group[0], "mine") for group in groups_by_brute_force(odd_rows())
+    )
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -64,7 +64,9 @@ def tangled_rows():
 )
 def test_every_boundary_finds_every_link(sets, threshold, boundary):
     sets = sorted(sets, key=len, reverse=True)
-    table = pa.table({"size": list(map(len, sets)), "shared": [np.array(sorted(own), np.uint64).tobytes() for own in sets]})
+    table = pa.table(
+        {"size": list(map(len, sets)), "shared": [np.array(sorted(own), np.uint64).tobytes() for own in sets]}
+    )
 
     found = [(row, other) for row, others, _ in HeavyLight(threshold, boundary).links(table) for other in others]
 
@@ -73,7 +75,9 @@ def test_every_boundary_finds_every_link(sets, threshold, boundary):
 
 def test_the_boundary_rises_with_the_length_of_the_lists(spark):
     def boundary(level):
-        sets = spark.createDataFrame([(size, bytes([level] * size)) for size in range(1, 400)], "size LONG, levels BINARY")
+        sets = spark.createDataFrame(
+            [(size, bytes([level] * size)) for size in range(1, 400)], "size LONG, levels BINARY"
+        )
         return cheapest_boundary(sets, Fraction(4, 5))
 
     assert boundary(level=4) < 10 < boundary(level=40) < 200

@@ -76,7 +76,9 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, words, padded):
 
 
 def test_the_layout_does_not_depend_on_the_partitioning(spark):
-    pieces = spark.range(50_000).selectExpr("id AS doc_id", "0 AS start", "IF(id % 3 = 0, 7, 1 + id * id % 100) AS length")
+    pieces = spark.range(50_000).selectExpr(
+        "id AS doc_id", "0 AS start", "IF(id % 3 = 0, 7, 1 + id * id % 100) AS length"
+    )
 
     assert bag(place_pieces(pieces, 100)) == bag(place_pieces(pieces.repartition(5), 100))
     with pytest.raises(ValueError, match="length from 1 to 50"):

@@ -41,7 +41,10 @@ def tangled_rows():
         start = draw.randrange(len(source))
         return source[start : start + draw.randrange(20, 140)]
 
-    texts = [f"{excerpt()}{prose(n, 3, 9)} a phrase that nearly every text has {prose(-n, 4, 9)}{excerpt()}" for n in range(300)]
+    texts = [
+        f"{excerpt()}{prose(n, 3, 9)} a phrase that nearly every text has {prose(-n, 4, 9)}{excerpt()}"
+        for n in range(300)
+    ]
     texts += ["".join(draw.choices("a\x00", [12, 1], k=400)) for _ in range(30)]
     texts += [unit * count for unit in ("a", "ab", "xyz ", prose(1, 4), prose(2, 6)) for count in (13, 49, 50, 51, 700)]
     draw.shuffle(texts)
@@ -52,7 +55,9 @@ def test_fifty_bytes_match_and_forty_nine_do_not(spark):
     fifty = "".join(map(chr, range(65, 115)))
     rows = [(1, f"1{fifty}1{fifty}"), (2, f"2{fifty}2"), (3, fifty[:49]), (4, fifty[49:]), (5, fifty * 2)]
 
-    assert set(bag(remove_repeated_passages(documents(spark, rows, 1)).selectExpr("doc_id", "size(spans)", "kept"))) == {
+    assert set(
+        bag(remove_repeated_passages(documents(spark, rows, 1)).selectExpr("doc_id", "size(spans)", "kept"))
+    ) == {
         (1, 0, rows[0][1].encode()),
         (2, 1, b"22"),
         (3, 0, fifty[:49].encode()),
@@ -96,7 +101,9 @@ def test_a_stored_index_takes_batches_in_any_order(spark, tmp_path):
     rows = tangled_rows()
     folder = str(tmp_path / "index")
 
-    first, second, third = (SuffixIndex(spark, folder).add(documents(spark, part)) for part in (rows[40:-20], rows[:40], rows[-20:]))
+    first, second, third = (
+        SuffixIndex(spark, folder).add(documents(spark, part)) for part in (rows[40:-20], rows[:40], rows[-20:])
+    )
 
     assert results(cut_spans(documents(spark, rows), first.union(second).union(third))) == brute_force(rows)
     listed = spark.read.parquet(f"{folder}/batches/*").where("level IS NOT NULL").groupBy("level").count()

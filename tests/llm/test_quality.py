@@ -47,9 +47,13 @@ def test_counts_equal_brute_force(spark):
 
 
 def test_the_host_decides_how_its_documents_are_treated(spark):
-    shares = {"good.test": (100, 2), "fine.test": (100, 3), "mixed.test": (100, 30), "Farm.test": (100, 90), None: (50, 49)}
+    shares = {
+        "good.test": (100, 2), "fine.test": (100, 3), "mixed.test": (100, 30), "Farm.test": (100, 90), None: (50, 49)
+    }
     rows = [
-        (None, with_symbols(n) if n < bad else prose(n, 60), host) for host, (size, bad) in shares.items() for n in range(size)
+        (None, with_symbols(n) if n < bad else prose(n, 60), host)
+        for host, (size, bad) in shares.items()
+        for n in range(size)
     ]
     rows += [(1, with_symbols(1), "tiny.test"), (2, with_symbols(2), "tiny.test"), (3, prose(3, 60), "tiny.test")]
 
@@ -82,7 +86,9 @@ def test_the_prior_is_recovered_and_shrinking_beats_raw_rates(spark):
 
 
 def test_dropping_keeps_whole_rows_and_tells_equal_ids_apart(spark):
-    docs = documents(spark, [(1, prose(1, 60), "a"), (1, prose(1, 60), "a"), (1, "short", "a"), (None, prose(2, 60), None)])
+    docs = documents(
+        spark, [(1, prose(1, 60), "a"), (1, prose(1, 60), "a"), (1, "short", "a"), (None, prose(2, 60), None)]
+    )
 
     kept = drop_low_quality(docs)
 

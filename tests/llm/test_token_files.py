@@ -17,20 +17,26 @@ def test_files_hold_all_ids_in_order(spark, as_if_large, tmp_path, library_ids,
     rows = odd_rows() + [(100 + n, prose(n, n % 50)) for n in range(200)] + [(50, prose(9, 250_000))]
     folder = str(tmp_path / "token files")
 
-    manifest = write_token_files(documents(spark, rows), folder, tokenizer_file(), end_id, length, shard_tokens).collect()
+    manifest = write_token_files(
+        documents(spark, rows), folder, tokenizer_file(), end_id, length, shard_tokens
+    ).collect()
 
     read = read_token_files(spark, folder).orderBy("start").collect()
     ids = [np.frombuffer(row.token_ids, TOKEN).tolist() for row in read]
     assert [row.doc_id for row in read] == sorted((row[0] for row in rows), key=lambda n: (n is None, n or 0))
     assert [row.start for row in read] == np.cumsum([0, *map(len, ids)])[:-1].tolist()
-    assert Counter((row.doc_id, *own) for row, own in zip(read, ids)) == Counter((n, *library_ids(t), end_id) for n, t in rows)
+    assert Counter((row.doc_id, *own) for row, own in zip(read, ids)) == Counter(
+        (n, *library_ids(t), end_id) for n, t in rows
+    )
 
     sequences = list(TokenSequences(folder))
     assert {(len(values), len(mask)) for values, mask in sequences} == {(length, length)}
     assert [token for values, mask in sequences for token in values.filter(mask).to_pylist()] == sum(ids, [])
     assert 1 < len(manifest) >= sum(mask.false_count > 0 for _, mask in sequences)
     schema = pa.ipc.open_stream(f"{folder}/{manifest[0].file}").schema
-    assert (schema.field("input_ids").type.list_size, schema.field("input_ids").type.value_type.bit_width) == (length, width)
+    assert (
+        schema.field("input_ids").type.list_size, schema.field("input_ids").type.value_type.bit_width
+    ) == (length, width)
 
 
 def test_random_access_copies_nothing_and_ignores_files_of_lost_tasks(spark, tmp_path, library_ids):

@@ -100,10 +100,12 @@ def _entries(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
 
 
 def _leaf_runs(entries: DataFrame, range_bits: int) -> DataFrame:
-    texts = entries.groupBy("lane", "digest", "witness").agg(F.min("claim").alias("claim"), F.count("*").alias("copies"))
+    copies = entries.groupBy("lane", "digest", "witness")
+    texts = copies.agg(F.min("claim").alias("claim"), F.count("*").alias("copies"))
     placed = texts.withColumn("prefix", F.expr(f"bigint(conv(rpad(hex(digest), {_PREFIX_BITS // 4}, '0'), 16, 10))"))
     run = F.sort_array(F.collect_list(F.struct("prefix", "digest", "witness", "claim", "copies")))
-    return placed.groupBy("lane", F.shiftright("prefix", _PREFIX_BITS - range_bits).alias("range")).agg(run.alias("run"))
+    own_range = F.shiftright("prefix", _PREFIX_BITS - range_bits)
+    return placed.groupBy("lane", own_range.alias("range")).agg(run.alias("run"))
 
 
 def _exchange(runs: DataFrame, bits: int, range_bits: int) -> DataFrame:

@@ -111,8 +111,8 @@ class WordCutter:
         """Ask the tokenizers library about new characters, since Python may know another version of Unicode."""
         samples = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
         for code in np.unique(characters[self._kinds[characters] == _UNKNOWN]):
-            alike = (kind for kind, sign in samples.items() if len(self._pattern.pre_tokenize_str(sign + chr(code))) == 1)
-            self._kinds[code] = next(alike, _SPACE)
+            words = {kind: self._pattern.pre_tokenize_str(sign + chr(code)) for kind, sign in samples.items()}
+            self._kinds[code] = next((kind for kind in samples if len(words[kind]) == 1), _SPACE)
 
 
 class FragmentMemo:

@@ -112,7 +112,8 @@ def cheapest_boundary(sets: DataFrame, threshold: Fraction) -> int:
         by_size[size] = totals
     subsets, lists, entries = map(offsets_of, by_size.T)
     smallest_listed = least_overlap(np.arange(_ALWAYS_HEAVY + 1), threshold)
-    return int(np.argmin(subsets + lists[-1] - lists[smallest_listed] + (entries[-1] - entries) / _ENTRIES_PER_SIGNATURE))
+    signatures = subsets + lists[-1] - lists[smallest_listed]
+    return int(np.argmin(signatures + (entries[-1] - entries) / _ENTRIES_PER_SIGNATURE))
 
 
 def _marks(places: np.ndarray, size: int) -> np.ndarray:

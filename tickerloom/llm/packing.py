@@ -73,7 +73,8 @@ def cut_pieces(encoded: DataFrame, capacity: int = 2048) -> DataFrame:
     starts = f"filter(sequence(0, doc_tokens, {capacity}), start -> start < doc_tokens)"
     # Reading a binary column copies it. Bound to a lambda variable, a long document is read once for all its pieces.
     pieces = f"inline(transform(array(token_ids), token_ids -> transform({starts}, start -> {piece}))[0])"
-    return sized.selectExpr("doc_id", "doc_tokens", pieces).select("doc_id", "start", "length", "doc_tokens", "token_ids")
+    cut = sized.selectExpr("doc_id", "doc_tokens", pieces)
+    return cut.select("doc_id", "start", "length", "doc_tokens", "token_ids")
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -147,5 +148,6 @@ def _with_rank(pieces: DataFrame) -> DataFrame:
     before = F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count")
     # At most RANK_GROUPS rows, and one more per length.
     firsts = F.broadcast(grouped.groupBy("length", "group").count().select("length", "group", before.alias("before")))
-    in_group = F.row_number().over(Window.partitionBy("length", "group").orderBy("piece.doc_id", "piece.start", "row_no"))
+    group = Window.partitionBy("length", "group").orderBy("piece.doc_id", "piece.start", "row_no")
+    in_group = F.row_number().over(group)
     return grouped.join(firsts, ["length", "group"]).withColumn("rank", F.col("before") + in_group - 1)

@@ -161,7 +161,8 @@ def _plan_shards(texts: DataFrame, min_length: int, shard_entries: int) -> Shard
     entries = stride * (counts.agg(F.sum("count")).first()[0] or 0)
     hot = counts.where(F.col("count") * stride > shard_entries / 4).orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS)
     shards = max(entries // shard_entries + 1, 4 * texts.sparkSession.sparkContext.defaultParallelism)
-    return Sharding(min_length, shards, entries // shards // BATCHES_PER_SHARD, sorted(hot.toArrow()["key"].to_pylist()))
+    hot_keys = sorted(hot.toArrow()["key"].to_pylist())
+    return Sharding(min_length, shards, entries // shards // BATCHES_PER_SHARD, hot_keys)
 
 
 def _route(texts: DataFrame, sharding: Sharding, number: int = 0, passes: int = 1) -> DataFrame:
@@ -172,7 +173,9 @@ def _route(texts: DataFrame, sharding: Sharding, number: int = 0, passes: int =
     return ordered.mapInArrow(partial(_deal_out, sharding, number, passes), schema)
 
 
-def _deal_out(sharding: Sharding, number: int, passes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal_out(
+    sharding: Sharding, number: int, passes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     layout, hot_keys = Entries(sharding.min_length), np.array(sharding.hot_keys, np.int64)
     for batch in batches:
         doc_ids, variants = batch["doc_id"].to_numpy(), batch["variant"].to_numpy()
@@ -223,7 +226,8 @@ def _scan(routed: DataFrame, sharding: Sharding, folder: str | None = None) -> D
     """Run each shard's family. Gives covered spans (start << 32 | end) and, with a folder, the files of its levels."""
 
     def scan_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for first in range(0, len(batch), 64) for row in batch.slice(first, 64).to_pylist())
+        parts = (part for batch in batches for part in pa.table(batch).to_batches(max_chunksize=64))
+        rows = (row for part in parts for row in part.to_pylist())
         for shard, own in groupby(rows, key=lambda row: row["shard"]):
             yield from _scan_shard(shard, own, sharding, folder)
 
@@ -256,5 +260,6 @@ def _scan_shard(shard: int, rows: Iterator[dict], sharding: Sharding, folder: st
 
 
 def _span_rows(spans: np.ndarray) -> pa.RecordBatch:
-    columns = [spans["doc_id"].copy(), spans["variant"].astype(np.int64), spans["start"].astype(np.int64) << 32 | spans["end"]]
-    return pa.record_batch([*columns, pa.nulls(len(spans), pa.int64()), pa.nulls(len(spans), pa.string())], schema=_SCANNED)
+    packed = spans["start"].astype(np.int64) << 32 | spans["end"]
+    no_level = [pa.nulls(len(spans), pa.int64()), pa.nulls(len(spans), pa.string())]
+    return pa.record_batch([spans["doc_id"].copy(), spans["variant"].astype(np.int64), packed, *no_level], _SCANNED)

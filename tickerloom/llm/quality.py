@@ -73,10 +73,11 @@ def judge_documents(
     )
     failures = F.count_if(F.col("failed_rules") != "")
     hosts = checkpoint(measured.groupBy("host").agg(F.count("*").alias("documents"), failures.alias("failures")))
-    judged = look_up(measured, host_verdicts(hosts, screen_above, block_above), ["host"], spread_by="row_no")
+    verdicts = host_verdicts(hosts, screen_above, block_above)
+    judged = look_up(measured, verdicts, ["host"], spread_by="row_no")
     kept = "CASE host_verdict WHEN 'trusted' THEN NOT base_failed WHEN 'screened' THEN failed_rules = '' ELSE false END"
     return judged.selectExpr(
-        "doc_id", *SIGNALS, "base_failed", f"{kept} AS kept", "failed_rules", "host", "host_rate", "host_verdict", "row_key"
+        "doc_id", *SIGNALS, "base_failed", f"{kept} AS kept", "failed_rules", *verdicts.columns, "row_key"
     )
 
 

@@ -5,7 +5,17 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.llm import bpe, exact_dedup, jaccard, main_text, packing, passage_dedup, personal_data, quality, token_files
+from tickerloom.llm import (
+    bpe,
+    exact_dedup,
+    jaccard,
+    main_text,
+    packing,
+    passage_dedup,
+    personal_data,
+    quality,
+    token_files,
+)
 from tickerloom.llm.fragments import TOKEN
 from tickerloom.llm.frames import read_corpus
 from tickerloom.llm.tokens import tokenize, tokenizer_file

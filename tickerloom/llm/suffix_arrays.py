@@ -81,7 +81,8 @@ class Entries:
         counts = left + fields["right"] - self.reach + 1
         rows, shifts = np.repeat(np.arange(len(entries)), counts), ranges(self.reach - left, counts)
         single = entries[rows].view(self._record)
-        single["suffix"] = sliding_window_view(np.hstack([fields["before"], fields["suffix"]]), self.length, 1)[rows, shifts]
+        in_text_order = np.hstack([fields["before"], fields["suffix"]])
+        single["suffix"] = sliding_window_view(in_text_order, self.length, axis=1)[rows, shifts]
         single["before"], single["left"], single["right"] = 0, 0, self.reach
         single["at"] = single["at"] + shifts - self.reach
         return single.view(self.dtype)
@@ -94,7 +95,8 @@ class Entries:
         return b"".join(pa.compress(part, "zstd", asbytes=True) for part in parts)
 
     def decompress(self, packed: bytes, count: int) -> np.ndarray:
-        data = np.frombuffer(pa.CompressedInputStream(pa.py_buffer(packed), "zstd").read(count * self.dtype.itemsize), np.uint8)
+        stream = pa.CompressedInputStream(pa.py_buffer(packed), "zstd")
+        data = np.frombuffer(stream.read(count * self.dtype.itemsize), np.uint8)
         table = np.zeros((count, self.dtype.itemsize), np.uint8)
         text, numbers = table[:, : self._context - 2], table[:, self._context - 2 :]
         numbers[:] = data[: numbers.size].reshape(-1, count).T

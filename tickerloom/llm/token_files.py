@@ -77,12 +77,15 @@ def write_token_files(
 
     # Texts are ordered before they are encoded: they are smaller than their ids, and the sort reads its input twice.
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    ordered = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     shards = checkpoint(tokenize(ordered, tokenizer_path, end_id).mapInArrow(write, _SHARDS))
 
-    earlier = Window.orderBy("task", "part")
-    firsts = {f"first_{unit}": F.sum(f"n_{unit}s").over(earlier) - F.col(f"n_{unit}s") for unit in ("token", "sequence")}
-    shards.withColumns(firsts).drop("task", "part").write.parquet(f"{folder}/manifest")
+    # This window sees one small row per file.
+    for unit in ("token", "sequence"):
+        size = F.col(f"n_{unit}s")
+        shards = shards.withColumn(f"first_{unit}", F.sum(size).over(Window.orderBy("task", "part")) - size)
+    shards.drop("task", "part").write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
 
@@ -159,7 +162,8 @@ class _ShardWriter:
 
     def append(self, rows: pa.RecordBatch) -> None:
         ids, offsets = from_binary(rows["token_ids"], TOKEN)
-        added = pa.table({"doc_id": rows["doc_id"], "start": self.n_tokens + offsets[:-1], "n_tokens": np.diff(offsets)})
+        starts = self.n_tokens + offsets[:-1]
+        added = pa.table({"doc_id": rows["doc_id"], "start": starts, "n_tokens": np.diff(offsets)})
         self._documents = pa.concat_tables([self._documents, added])
         self._ids = np.concatenate([self._ids, ids.astype(self._ids.dtype)])
         self.n_documents += rows.num_rows

@@ -56,13 +56,16 @@ def canonical_url(url: Column | str) -> Column:
     host = F.regexp_replace(url_host(url), r"^(.*@)?(www\.)?|\.?(:80|:443)?\z", "")
     path = F.coalesce(F.try_url_decode(F.replace(url_path(url), F.lit("+"), F.lit("%2B"))), url_path(url))
     segments = F.filter(F.split(path, "/"), lambda segment: ~segment.isin("", "."))
-    resolved = F.when(path.contains(".."), F.aggregate(segments, F.array().cast("array<string>"), _step)).otherwise(segments)
-    parameters = F.filter(F.split(_part(url, 3), "&"), lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING))
+    walked = F.aggregate(segments, F.array().cast("array<string>"), _step)
+    resolved = F.when(path.contains(".."), walked).otherwise(segments)
+    parameters = F.filter(F.split(_part(url, 3), "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     return F.when(host != "", F.concat_ws("?", F.concat_ws("/", host, resolved), query))
 
 
-def judge_urls(pages: DataFrame, block_list: DataFrame, rules: Sequence[Rule] = (), bits_per_url: float = 16) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, block_list: DataFrame, rules: Sequence[Rule] = (), bits_per_url: float = 16
+) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``canonical_url`` and ``listed``.
 
     The longest fitting rule decides; of equally long ones, one that blocks. Without a rule, a page is blocked
@@ -84,7 +87,8 @@ def judge_urls(pages: DataFrame, block_list: DataFrame, rules: Sequence[Rule] =
         F.monotonically_increasing_id().alias("row_no"),
     )
     probed = checkpoint(probe_filter(parsed, build_filter(listed, blocks), blocks))
-    hits = look_up(probed.where("possible"), listed.withColumn("listed", F.lit(True)), ["canonical_url"], "row_no", "left")
+    marked = listed.withColumn("listed", F.lit(True))
+    hits = look_up(probed.where("possible"), marked, ["canonical_url"], spread_by="row_no", how="left")
     checked = hits.unionByName(probed.where("NOT possible"), allowMissingColumns=True).fillna({"listed": False})
     return checked.withColumn("fit", _best_rule(rules)).selectExpr(
         "page_id",
@@ -108,7 +112,8 @@ def probe_filter(rows: DataFrame, bloom: DataFrame, blocks: int) -> DataFrame:
     block, bits = _block_and_bits(blocks)
     all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()))
     possible = F.coalesce(all_set, F.lit(False)) & F.isnotnull("canonical_url")
-    return rows.join(F.broadcast(bloom), block == F.col("block"), "left").select(*rows.columns, possible.alias("possible"))
+    probed = rows.join(F.broadcast(bloom), block == F.col("block"), "left")
+    return probed.select(*rows.columns, possible.alias("possible"))
 
 
 def _block_and_bits(blocks: int) -> tuple[Column, dict[str, Column]]:
