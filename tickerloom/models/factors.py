@@ -50,8 +50,9 @@ def discover_sectors(model: Table, series: DataFrame) -> DataFrame:
 
     names = [f"axis_{number}" for number in range(len(axes))]
     projected = project(vectors, {"market_part": market, **dict(zip(names, axes))})
-    measured = projected.withColumn("length", F.expr(f"sqrt(aggregate(array({', '.join(names)}), 0D, (a, x) -> a + x * x))"))
-    points = checkpoint(measured.withColumns({name: F.expr(f"zeroifnull(try_divide({name}, length))") for name in names}))
+    length = F.expr(f"sqrt(aggregate(array({', '.join(names)}), 0D, (total, x) -> total + x * x))")
+    directions = {name: F.expr(f"zeroifnull(try_divide({name}, length))") for name in names}
+    points = checkpoint(projected.withColumn("length", length).withColumns(directions))
     centres.fit(model, points, names, groups=len(axes) + 1, standardise=False, surplus=4)
     placed = points.withColumn("nearest", centres.nearest(model)).selectExpr(
         "asset",
