@@ -58,7 +58,12 @@ def test_stablecoin_supply_ratio(run):
 
     assert_same_rows(
         run("stablecoin_supply_ratio", quotes, assets=[*STABLE, (ANCHOR, "coin", "stablecoin")]),
-        [(day(1), 90.0, 30.0, 2, 3.0), (day(2), 90.0, 0.0, 0, None), (day(3), None, 5.0, 1, None), (day(4), 90.0, 0.0, 1, None)],
+        [
+            (day(1), 90.0, 30.0, 2, 3.0),
+            (day(2), 90.0, 0.0, 0, None),
+            (day(3), None, 5.0, 1, None),
+            (day(4), 90.0, 0.0, 1, None),
+        ],
     )
 
 
@@ -114,7 +119,9 @@ def test_coin_price_revisions(run):
 
 
 def test_coin_pull_audit(run):
-    bodies = [" \n", "[]", series("[[1, 2, 3]]"), series("[]"), series("[[1, 1], [1], [2], []]", "[[1], [2]]", "[[1], [3]]")]
+    bodies = [
+        " \n", "[]", series("[[1, 2, 3]]"), series("[]"), series("[[1, 1], [1], [2], []]", "[[1], [2]]", "[[1], [3]]")
+    ]
 
     assert_same_rows(
         run("coin_pull_audit", coin_payloads=[pull(n, "a", 0, body, 500) for n, body in enumerate(bodies)] * 2),
@@ -129,7 +136,9 @@ def test_coin_pull_audit(run):
 
 
 def test_stock_payload_fields(run):
-    bodies = [stock_body({"x": 1, "X": None}, {"x": "1"}), stock_body({"x": -1e-3}, {}), '{"historical": [{"y": 1}, 2]}']
+    bodies = [
+        stock_body({"x": 1, "X": None}, {"x": "1"}), stock_body({"x": -1e-3}, {}), '{"historical": [{"y": 1}, 2]}'
+    ]
 
     assert_same_rows(
         run("stock_payload_fields", stock_payloads=[pull(n, "A", 0, body) for n, body in enumerate(bodies)] * 2),
@@ -162,7 +171,9 @@ def test_coin_history_quality(run):
 def test_coin_history_gaps(run):
     quotes = path("a", None, 0, nan, ..., 1) + path("b", None, first=6) + path("c", 1, 1, first=5)
 
-    assert_same_rows(run("coin_history_gaps", quotes), [("a", day(3), day(4), 2, False), ("a", day(6), day(6), 1, True)])
+    assert_same_rows(
+        run("coin_history_gaps", quotes), [("a", day(3), day(4), 2, False), ("a", day(6), day(6), 1, True)]
+    )
 
 
 def test_stock_bar_validation(run):
@@ -186,10 +197,13 @@ def test_stock_csv_export(run):
 
 
 def test_stock_monthly_bars(run):
-    bars = [("A", 1, None, 5, 1, 2, 0, 10), ("A", 2, 3, nan, 2, 4, 0, 1), ("A", 2, 9, 9, 0, 9, 0, 9), ("A", 31), ("A", 32)]
+    bars = [
+        ("A", 1, None, 5, 1, 2, 0, 10), ("A", 2, 3, nan, 2, 4, 0, 1), ("A", 2, 9, 9, 0, 9, 0, 9), ("A", 31), ("A", 32)
+    ]
 
     assert_same_rows(
-        run("stock_monthly_bars", bars=bars), [("A", day(1), 3, 3.0, 5.0, 1.0, 4.0, 11.0), ("A", day(32), 1, *[None] * 5)]
+        run("stock_monthly_bars", bars=bars),
+        [("A", day(1), 3, 3.0, 5.0, 1.0, 4.0, 11.0), ("A", day(32), 1, *[None] * 5)],
     )
 
 
@@ -202,7 +216,9 @@ def test_calendar_filled_prices(run):
 def test_rebased_performance(run):
     rebased = run("rebased_performance", path(ANCHOR, 1, 2, 0, 8) + path("a", -1, 5, 6, 10, 11))
 
-    assert_same_rows(rebased.where("asset = 'a'"), [("a", day(2), day(2), 100.0, 100.0), ("a", day(4), day(2), 200.0, 400.0)])
+    assert_same_rows(
+        rebased.where("asset = 'a'"), [("a", day(2), day(2), 100.0, 100.0), ("a", day(4), day(2), 200.0, 400.0)]
+    )
 
 
 def test_trailing_return_ranks(run):
@@ -230,11 +246,15 @@ def test_watchlist_equal_weight_index(run):
 
 def test_market_cap_leaders(run):
     tied = [*"abcdefghijklmnopqrs", "Z"]
-    quotes = [(name, "2023-01-01", 1, cap) for name, cap in [*zip(tied, [1] * 20), ("top", 5), ("zero", 0), ("zero", 9)]]
+    quotes = [
+        (name, "2023-01-01", 1, cap) for name, cap in [*zip(tied, [1] * 20), ("top", 5), ("zero", 0), ("zero", 9)]
+    ]
 
     assert_same_rows(
         run("market_cap_leaders", quotes),
-        [(day(1), 1, "top", 5.0, 0.2)] + [(day(1), rank, name, 1.0, 0.04) for rank, name in enumerate(["Z", *tied[:18]], 2)],
+        [(day(1), 1, "top", 5.0, 0.2)] + [
+            (day(1), rank, name, 1.0, 0.04) for rank, name in enumerate(["Z", *tied[:18]], 2)
+        ],
     )
 
 
@@ -262,13 +282,24 @@ def test_watchlist_drawdown_pages(run):
     watchlist = [(1, place, asset) for place, asset in [(9, "a"), (2, "S"), (4, " a"), (3, "a")]]
 
     assert_same_rows(
-        run("watchlist_drawdown_pages", path("a", 4, None), [("S", 1, 0, 0, 0, 4), ("S", 3, 0, 0, 0, 3)], watchlists=watchlist),
-        [(1, "S", 0, day(3), 3.0, 4.0, 0.25), (1, "a", 1, day(2), None, 4.0, None), (1, " a", 2, None, None, None, None)],
+        run(
+            "watchlist_drawdown_pages",
+            path("a", 4, None),
+            [("S", 1, 0, 0, 0, 4), ("S", 3, 0, 0, 0, 3)],
+            watchlists=watchlist,
+        ),
+        [
+            (1, "S", 0, day(3), 3.0, 4.0, 0.25),
+            (1, "a", 1, day(2), None, 4.0, None),
+            (1, " a", 2, None, None, None, None),
+        ],
     )
 
 
 def test_benchmark_correlations(run):
-    quotes = with_returns("m", 1, 0, 1, 0, 1, 0, 1, 0) + with_returns("a", 0, 0, 1, 0, 1, 0, 1, 0) + path("flat", 1, 1, 1)
+    quotes = with_returns("m", 1, 0, 1, 0, 1, 0, 1, 0) + with_returns(
+        "a", 0, 0, 1, 0, 1, 0, 1, 0
+    ) + path("flat", 1, 1, 1)
     listed = [("correlation", 0, "m"), ("correlation", 1, "unknown"), ("ath", 0, "a")]
 
     # Over all eight dates the sums of products are 1.5 across, 2 for m and 1.875 for a.
@@ -285,7 +316,9 @@ def test_anchor_pair_returns(run):
 
 
 def test_rolling_anchor_correlation(run):
-    rolling = run("rolling_anchor_correlation", with_returns(ANCHOR, 1, *[0, 1] * 15) + with_returns("a", 0, *[0, 1] * 15))
+    rolling = run(
+        "rolling_anchor_correlation", with_returns(ANCHOR, 1, *[0, 1] * 15) + with_returns("a", 0, *[0, 1] * 15)
+    )
 
     # Only the first return differs, and on the last date it has left the shorter window.
     assert_same_rows(
@@ -298,7 +331,8 @@ def test_anchor_lead_lag(run):
     lags = run("anchor_lead_lag", with_returns(ANCHOR, 1, 0, 3) + with_returns("a", 1, 0, 3, first=3))
 
     assert_same_rows(
-        lags.drop("asset"), [(-3, 0, None), (-2, 0, None), (-1, 0, None), (0, 1, None), (1, 2, -1.0), (2, 3, 1.0), (3, 2, -1.0)]
+        lags.drop("asset"),
+        [(-3, 0, None), (-2, 0, None), (-1, 0, None), (0, 1, None), (1, 2, -1.0), (2, 3, 1.0), (3, 2, -1.0)],
     )
 
 
@@ -311,14 +345,17 @@ def test_two_sigma_moves(run):
 
 def test_decayed_volatility(run):
     assert_same_rows(
-        run("decayed_volatility", path("a", 1, 2, None, 4, ..., 2)), [("a", day(2), 1.0), ("a", day(6), sqrt(0.94 + 0.06 / 4))]
+        run("decayed_volatility", path("a", 1, 2, None, 4, ..., 2)),
+        [("a", day(2), 1.0), ("a", day(6), sqrt(0.94 + 0.06 / 4))],
     )
 
 
 def test_benchmark_exposures(run):
     anchor, index = [1, -0.5] * 30, [0, 0, 1, -0.5] * 15
     own = [0.01 + 0.5 * a - 0.25 * i for a, i in zip(anchor, index)]
-    quotes = with_returns(ANCHOR, *anchor) + with_returns("a", *own) + with_returns("short", *own[:59]) + path("flat", *[1] * 61)
+    quotes = with_returns(ANCHOR, *anchor) + with_returns("a", *own) + with_returns("short", *own[:59]) + path(
+        "flat", *[1] * 61
+    )
     bars = [(MAIN_INDEX, n, 0, 0, 0, close) for n, (_, _, close) in enumerate(with_returns("", *index), 1)]
 
     assert_same_rows(
@@ -357,7 +394,9 @@ def test_alert_outbox(run):
 def test_stream_daily_candles(run):
     prices = [("00:00", 0), ("01:00", 3), ("01:00", 9), ("23:59:59.999", 1), ("23:59:59.999", 2)]
 
-    candles = run("stream_daily_candles", [("a", f"2023-01-01 {time}", price) for time, price in prices] + path("b", nan))
+    candles = run(
+        "stream_daily_candles", [("a", f"2023-01-01 {time}", price) for time, price in prices] + path("b", nan)
+    )
 
     assert_same_rows(candles, [("a", day(1), 3.0, 9.0, 1.0, 2.0, 4)])
 
@@ -369,4 +408,6 @@ def test_stream_closes_in_anchor(run):
     closes = run("stream_closes_in_anchor", [(ANCHOR, f"2023-01-{time}", price) for time, price in prices], bars)
 
     quoted = ms("2023-01-01 21:00")
-    assert_same_rows(closes, [(1, "S", day(1), quoted, 2.0), (2, "S", day(2), quoted, 3.0), (3, "S", day(2), quoted, -1.0)])
+    assert_same_rows(
+        closes, [(1, "S", day(1), quoted, 2.0), (2, "S", day(2), quoted, 3.0), (3, "S", day(2), quoted, -1.0)]
+    )

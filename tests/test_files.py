@@ -87,7 +87,9 @@ def test_a_coin_that_spans_many_tasks_is_one_file_with_one_header(spark, store,
 
     store.page("p").publish({"histories": AssetFiles(rows, "coin", {"id": "id"}, ["id"])})
 
-    written = {file.stem.rpartition("_")[2]: file for file in Path(store.page("p").sheet_path("histories")).glob("*.csv")}
+    written = {
+        file.stem.rpartition("_")[2]: file for file in Path(store.page("p").sheet_path("histories")).glob("*.csv")
+    }
     assert sorted(written) == ["0", "1", "2", "3", "4", "hot"]
     assert written["hot"].read_text().split() == ["id", *(str(number) for number in range(300_000) if number % 3)]
 
@@ -103,5 +105,6 @@ def test_exports_load_unchanged_whatever_the_names(spark, odd_market, store):
     assert_same_rows(coins.select("asset").distinct(), own.select("asset").distinct())
     assert_same_rows(files.load_coin_files(store, lines("coin")).drop("row_id", "date"), coins.drop("utc_text"))
     assert_same_rows(
-        files.load_stock_files(store, lines("stock")).drop("row_id"), stocks.select("asset", "trade_date", "close_price")
+        files.load_stock_files(store, lines("stock")).drop("row_id"),
+        stocks.select("asset", "trade_date", "close_price"),
     )

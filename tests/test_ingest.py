@@ -71,7 +71,10 @@ def test_stock_ingest_keeps_further_fields_and_quarantines_undated_records(spark
 
 
 def test_an_odd_further_field_costs_a_symbol_nothing(spark, store):
-    odd = r'''{"historical": [{"date": "2023-01-02", "close": "2", "x": {"a":1,"a":"s\"b"}}, {"date": "2023-01-01", "close": 1, "x": null}]}'''
+    odd = r"""{"historical": [
+        {"date": "2023-01-02", "close": "2", "x": {"a":1,"a":"s\"b"}},
+        {"date": "2023-01-01", "close": 1, "x": null}
+    ]}"""
     ingest.ingest_stocks(store, pulls(spark, (1, "A", 0, closes(day1=5.0, day2=6.0))))
 
     history = ingest.ingest_stocks(store, pulls(spark, (2, "A", 1, odd)))
@@ -90,18 +93,25 @@ def test_an_odd_further_field_costs_a_symbol_nothing(spark, store):
 def test_further_fields_can_be_exported(spark, store):
     body = stock_body({"date": "2023-01-02", "label": 'Jan 2, "23"', "vwap": 1.5}, {"date": "2023-01-03"})
 
-    exported = files.export_stock_files(store, ingest.ingest_stocks(store, pulls(spark, (1, "A", 0, body))), ["label", "vwap"])
+    exported = files.export_stock_files(
+        store, ingest.ingest_stocks(store, pulls(spark, (1, "A", 0, body))), ["label", "vwap"]
+    )
 
     assert tuples(exported.select("label", "vwap")) == [('Jan 2, "23"', "1.5"), (None, None)]
 
 
 @pytest.mark.parametrize(
     ("classify", "good"),
-    [(coin_responses.parse_coin_pulls, coin_body([[1, 1.0]])), (stock_responses.classify_stock_pulls, closes(day1=1.0))],
+    [
+        (coin_responses.parse_coin_pulls, coin_body([[1, 1.0]])),
+        (stock_responses.classify_stock_pulls, closes(day1=1.0)),
+    ],
     ids=["coin", "stock"],
 )
 def test_only_exactly_one_object_is_usable(spark, classify, good):
-    broken = [good + '],"x":[1', '{}],"items":[' + good, good + "]}", good + '],"closed":true}', f"{good},{good}", f"[{good}]"]
+    broken = [
+        good + '],"x":[1', '{}],"items":[' + good, good + "]}", good + '],"closed":true}', f"{good},{good}", f"[{good}]"
+    ]
 
     classified = classify(pulls(spark, *[(n, "a", 0, body) for n, body in enumerate([good, *broken])]))
 

@@ -54,10 +54,14 @@ def test_long_lists_are_repaired_together_in_blocks(spark):
     """The first list needs a higher rank than it starts with, the second has gaps, and the third fits a task."""
     rng, lists = np.random.default_rng(4), []
     for list_id, (size, spacing) in enumerate([(300, 1), (3, 150), (5, 1)]):
-        returns = pd.DataFrame(rng.normal(size=(60, 1)) + rng.normal(size=(60, size))).mask(rng.random((60, size)) < 0.5)
+        returns = pd.DataFrame(rng.normal(size=(60, 1)) + rng.normal(size=(60, size))).mask(
+            rng.random((60, size)) < 0.5
+        )
         a, b = np.triu_indices(size, 1)
         cells = np.where(a == 0, np.nan, returns.corr().to_numpy()[a, b]) if size > 3 else [0.9, 0.9, np.nan]
-        pair = {"asset_a": a.astype(str), "asset_b": b.astype(str), "position_a": b * spacing, "position_b": a * spacing}
+        pair = {
+            "asset_a": a.astype(str), "asset_b": b.astype(str), "position_a": b * spacing, "position_b": a * spacing
+        }
         lists.append(pd.DataFrame({"list_id": list_id, "correlation": cells, **pair}))
     cells = spark.createDataFrame(pa.Table.from_pandas(pd.concat(lists), preserve_index=False))
     members = cells.groupBy("list_id").agg(F.expr("explode(sequence(0, max(position_a))) AS position"))

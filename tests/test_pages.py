@@ -123,7 +123,9 @@ def test_a_front_end_finds_each_current_sheet_through_a_fixed_path(spark, store)
         pages.publish_drawdowns(store, quotes(spark, ("a", "2023-01-01", price)), ["a"])
 
         assert (page / "ath_drawdown.csv").read_text().splitlines()[1] == f"current_price (usd),{price}"
-        assert sheet_lines(str(page / json.loads((page / "current.json").read_text())["ath_drawdown"]))[1][1] == str(price)
+        assert sheet_lines(
+            str(page / json.loads((page / "current.json").read_text())["ath_drawdown"])
+        )[1][1] == str(price)
 
 
 def test_wide_tables_follow_the_page_lists(spark, market):
@@ -134,13 +136,19 @@ def test_wide_tables_follow_the_page_lists(spark, market):
 
     assert_same_rows(
         drawdowns.drawdown_sheet_wide(spark, market),
-        [(n, label, *(levels.get(coin, [None] * 3)[n] for coin in coins)) for n, label in enumerate(METRIC_LABELS.values())],
+        [
+            (n, label, *(levels.get(coin, [None] * 3)[n] for coin in coins))
+            for n, label in enumerate(METRIC_LABELS.values())
+        ],
     )
     wide = stablecoins.stablecoin_sheet_wide(spark, market)
     assert wide.columns[:3] == ["date", f"{ANCHOR}_price", f"{ANCHOR}_mc"]
     assert_same_rows(
         wide,
-        [(day, *(v for coin in pegged for v in metrics.get((coin, day), [None] * 6))) for own, day in metrics if own == ANCHOR],
+        [
+            (day, *(v for coin in pegged for v in metrics.get((coin, day), [None] * 6)))
+            for own, day in metrics if own == ANCHOR
+        ],
     )
 
 

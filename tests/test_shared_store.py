@@ -28,7 +28,9 @@ def test_two_orders_and_a_second_run_change_no_result(spark, odd_market, tmp_pat
     with ThreadPoolExecutor() as pool:
         forwards, backwards = pool.map(run_twice, [STATEFUL, STATEFUL[::-1]])
 
-    expected = {name: sql_result(odd_market, name) if has_sql(name) else rows for name, rows in forwards[: len(STATEFUL)]}
+    expected = {
+        name: sql_result(odd_market, name) if has_sql(name) else rows for name, rows in forwards[: len(STATEFUL)]
+    }
     for name, rows in forwards + backwards:
         assert_same_rows(rows, expected[name])
     assert Store(spark, str(tmp_path / STATEFUL[0])).table(pages.DRAWDOWN).version == 2

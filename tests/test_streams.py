@@ -67,7 +67,9 @@ def test_a_small_batch_writes_little_however_much_is_stored(spark, large_market,
     def written(source: str, rows: int | None) -> int:
         for table in STREAMED:
             (tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
-            pq.write_table(pq.read_table(f"{source}/{table}.parquet")[:rows], tmp_path / f"{table}.parquet/{rows}.parquet")
+            pq.write_table(
+                pq.read_table(f"{source}/{table}.parquet")[:rows], tmp_path / f"{table}.parquet/{rows}.parquet"
+            )
         before = set(Path(store.root).rglob("*.parquet"))
         QUERIES[name](spark, str(tmp_path), store.root)
         return sum(file.stat().st_size for file in set(Path(store.root).rglob("*.parquet")) - before)

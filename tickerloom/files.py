@@ -68,7 +68,8 @@ class Location:
             hadoop = self.spark._jvm.org.apache.hadoop.fs
             options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
             options[0] = hadoop.Options.Rename.OVERWRITE
-            hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf()).rename(draft, self._path, options)
+            context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+            context.rename(draft, self._path, options)
 
     def remove_on_exit(self) -> None:
         """Remove a scratch folder that this application made, once the application ends."""

@@ -14,7 +14,8 @@ def alert_from_payloads(store: Store, payloads: DataFrame, anomaly_rules: DataFr
     Only pulled coins count, so the chain keeps a drawdown page of its own beside the dashboard's.
     """
     quotes = daily.clean_quotes(ingest.pulled_rows(ingest.ingest_coins(store, payloads)))
-    drawdowns = store.table("pulled_drawdown_page").overwrite(drawdown.current_drawdowns(daily.daily_quotes(quotes, "price")))
+    current = drawdown.current_drawdowns(daily.daily_quotes(quotes, "price"))
+    drawdowns = store.table("pulled_drawdown_page").overwrite(current)
     return store.table("drawdown_alerts").overwrite(rules.drawdown_alerts(anomaly_rules, drawdowns))
 
 

@@ -54,7 +54,8 @@ def _k_means(points: DataFrame, groups: int, dimensions: int, surplus: int) -> l
     vectors = points.select(array_to_vector("point").alias("features"))
     fitted = KMeans(k=groups * surplus, seed=0, maxIter=200 if surplus == 1 else 20, tol=1e-3).fit(vectors)
     found = np.array(fitted.clusterCenters())
-    return without_empty_groups(points, _merge_closest(found, fitted.summary.clusterSizes[: len(found)], groups), groups)
+    merged = _merge_closest(found, fitted.summary.clusterSizes[: len(found)], groups)
+    return without_empty_groups(points, merged, groups)
 
 
 def _merge_closest(centres: np.ndarray, sizes: list[int], groups: int) -> list[list[float]]:

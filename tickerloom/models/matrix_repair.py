@@ -160,11 +160,15 @@ def _step_block(strip: Iterator[dict], size: int) -> pa.RecordBatch:
     ease = 1 / (np.maximum(strengths, 1e-9) + _DAMPING * (misfit + np.abs(outward))[:, None])
     turned, pull = factor @ axes, gradient @ axes * ease
     along = np.vecdot(pull, turned) / np.maximum(np.vecdot(turned * ease, turned), 1e-300)
-    velocity = _MOMENTUM * np.frombuffer(own["velocity"]).reshape(size, -1) - (pull - along[:, None] * turned * ease) @ axes.T
+    descent = (along[:, None] * turned * ease - pull) @ axes.T
+    velocity = _MOMENTUM * np.frombuffer(own["velocity"]).reshape(size, -1) + descent
     moved = _unit_rows(factor + velocity)
     return _factor_row(own, moved, moved - factor, np.linalg.norm(gradient, axis=1).max())
 
 
-def _factor_row(own: dict, factor: np.ndarray, velocity: np.ndarray, slope: float, done: bool = False) -> pa.RecordBatch:
-    state = {"rank": factor.shape[1], "factor": factor.tobytes(), "velocity": velocity.tobytes(), "slope": slope, "done": done}
-    return pa.RecordBatch.from_pylist([{"list_id": own["list_id"], "block": own["block"], **state}])
+def _factor_row(
+    own: dict, factor: np.ndarray, velocity: np.ndarray, slope: float, done: bool = False
+) -> pa.RecordBatch:
+    block = {"list_id": own["list_id"], "block": own["block"], "rank": factor.shape[1]}
+    state = {"factor": factor.tobytes(), "velocity": velocity.tobytes(), "slope": slope, "done": done}
+    return pa.RecordBatch.from_pylist([block | state])

@@ -61,7 +61,8 @@ def gram_and_sum(vectors: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
 
     # Shares are added in two steps, so that no task holds one from every task before it.
     schema, totals = "row BIGINT, sums ARRAY<DOUBLE>", np.zeros((size + 1, size))
-    shares = vectors.select("vector").mapInArrow(partial_sums, schema).withColumn("lot", F.expr("spark_partition_id() DIV 1024"))
+    lot = F.expr("spark_partition_id() DIV 1024")
+    shares = vectors.select("vector").mapInArrow(partial_sums, schema).withColumn("lot", lot)
     rows = map_groups(map_groups(shares, ["row", "lot"], add_up, schema), ["row"], add_up, schema).toArrow()
     if rows.num_rows:
         totals[rows["row"].to_numpy()] = panels.to_matrix(rows["sums"])

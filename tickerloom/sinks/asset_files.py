@@ -51,8 +51,10 @@ class AssetFiles:
 
         distinct = self.rows.distinct()
         ordered = distinct.repartitionByRange("asset", *order_by).sortWithinPartitions("asset", *order_by)
-        lines = ordered.select("asset", *order_by, F.to_csv(F.struct(*self.columns.values()), CSV_OPTIONS).alias("text"))
-        blocks = lines.mapInArrow(join_lines, lines.schema).repartition("asset").sortWithinPartitions("asset", *order_by)
+        line = F.to_csv(F.struct(*self.columns.values()), CSV_OPTIONS)
+        lines = ordered.select("asset", *order_by, line.alias("text"))
+        joined = lines.mapInArrow(join_lines, lines.schema)
+        blocks = joined.repartition("asset").sortWithinPartitions("asset", *order_by)
         named = blocks.select(file_names.asset_in_file_name().alias("name"), "text")
         named.mapInArrow(write_files, "name STRING").write.format("noop").mode("append").save()
 

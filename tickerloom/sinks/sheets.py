@@ -57,7 +57,8 @@ def wide_sheet(rows: DataFrame, titles: dict[str, str | None], order_by: str) ->
     title_line = small_table(rows.sparkSession, **{name: pa.array([title], "string") for name, title in titles.items()})
     lines = rows.selectExpr(*[f"CAST({name} AS STRING) AS {name}" for name in titles], f"{order_by} AS place")
     together = lines.unionByName(title_line, allowMissingColumns=True).repartition(1)
-    return Sheet(together.sortWithinPartitions(F.asc_nulls_first("place")).drop("place"), header=False, is_one_file=True)
+    ordered = together.sortWithinPartitions(F.asc_nulls_first("place")).drop("place")
+    return Sheet(ordered, header=False, is_one_file=True)
 
 
 def long_sheet(rows: DataFrame, titles: dict[str, str], order_by: Sequence[str]) -> Sheet:

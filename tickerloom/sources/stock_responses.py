@@ -68,11 +68,12 @@ def stock_records(payloads: DataFrame) -> DataFrame:
         F.array_except(F.map_keys("record"), F.lit(known)),
         lambda name: F.struct(_unmarked(name), _json_text(F.col("record")[name])),
     )
+    has_bad_date = F.isnull(_trade_date()) & F.map_contains_key("record", "sdate")
     return _records(payloads).select(
         "asset",
         "pull_id",
         "record_no",
-        F.when(F.isnull(_trade_date()) & F.map_contains_key("record", "sdate"), _json_text(_field("date"))).alias("date_field"),
+        F.when(has_bad_date, _json_text(_field("date"))).alias("date_field"),
         _trade_date().alias("trade_date"),
         *[_number(field).alias(column) for column, field in BAR_FIELDS.items()],
         F.map_from_entries(further).alias("extra_fields"),

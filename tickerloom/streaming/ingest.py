@@ -26,14 +26,17 @@ def follow_coin_pulls(store: Store, payloads: DataFrame, every: str | None = Non
             quotes = series_values(parse_coin_pulls(payloads_of(batch, pulls)), _PULL, list(SERIES))
             # Each pull also gets a row without a time, so that an empty one still outranks older ones.
             rows = quotes.unionByName(pulls, allowMissingColumns=True)
-            in_parallel(store.spark, lambda: quarantine_pulls(store, "coin", verdicts), lambda: _coins(store).append(rows))
+            in_parallel(
+                store.spark, lambda: quarantine_pulls(store, "coin", verdicts), lambda: _coins(store).append(rows)
+            )
 
     return start_updates(store, _COIN_HISTORY, payloads, update, every)
 
 
 def live_coin_history(store: Store) -> DataFrame:
     """The streamed history, which the page jobs take like the stored one."""
-    return _coins(store).read().where("unix_ms IS NOT NULL").selectExpr("asset", "unix_ms", *SERIES, "pull_id", "0L AS row_id")
+    quotes = _coins(store).read().where("unix_ms IS NOT NULL")
+    return quotes.selectExpr("asset", "unix_ms", *SERIES, "pull_id", "0L AS row_id")
 
 
 def follow_stock_pulls(store: Store, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
