@@ -75,6 +75,9 @@ class Location:
         """Remove a scratch folder that this application made, once the application ends."""
         self._system.deleteOnExit(self._path)
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def remove_now(self) -> None:
         """Remove a scratch folder early. Only one that was given to ``remove_on_exit`` can go this way."""
         if self._system.cancelDeleteOnExit(self._path):

@@ -1,12 +1,15 @@
 """Session set-up, shared scratch space and concurrent actions."""
 
+import gc
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +43,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/tickerloom-{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Make a folder in shared scratch space for outputs that nobody asked to keep. It goes with the application."""
+    folder = Location(spark, scratch_folder(spark, label))
+    folder.make_folder()
+    folder.remove_on_exit()
+    return folder.path
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage with a table in shared scratch space.
 
@@ -67,8 +78,17 @@ def _scratch_table(rows: DataFrame) -> tuple[DataFrame, Location]:
 
 
 def release_shuffles(spark: SparkSession) -> None:
-    """Free the disk that finished steps' shuffles take. Spark does so only after a garbage collection."""
-    spark._jvm.System.gc()
+    """Free the disk that finished steps' shuffles take, which Spark does only after a garbage collection."""
+    gc.collect()
+
+    def collect() -> None:
+        with suppress(Py4JError, OSError):
+            spark._jvm.System.gc()
+
+    # Python tells the JVM about the plans it has dropped only once a second.
+    timer = threading.Timer(1.5, collect)
+    timer.daemon = True
+    timer.start()
 
 
 def on_all_cores(stored: DataFrame) -> DataFrame:

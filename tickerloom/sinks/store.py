@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.files import Location
-from tickerloom.runtime import cached, in_parallel, scratch_folder
+from tickerloom.runtime import cached, in_parallel, temporary_folder
 from tickerloom.sinks.sheets import Sheet, Writable
 
 _COMMIT = "{:08d}.json"
@@ -269,8 +269,8 @@ class Store:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> "Store":
-        """The store at ``root``, or a new empty one in shared scratch space."""
-        return cls(spark, str(root or scratch_folder(spark, "store")).rstrip("/"))
+        """The store at ``root``, or a temporary one in shared scratch space."""
+        return cls(spark, str(root or temporary_folder(spark, "store")).rstrip("/"))
 
     def table(self, name: str, partitioning: str | None = None) -> Table:
         return Table(self.spark, f"{self.root}/tables/{name}", partitioning)
