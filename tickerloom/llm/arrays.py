@@ -75,3 +75,5 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
         if batch.num_rows:
             for rows in row_slices(from_binary(batch[column])[1], size):
                 yield batch[rows]
+        # Workers outlive their tasks, and Arrow would keep its largest working set for good.
+        pa.default_memory_pool().release_unused()

@@ -7,17 +7,18 @@ fragments, even in scripts without spaces. Fragments are encoded independently,
 
 import heapq
 import json
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tickerloom.llm.arrays import from_binary, offsets_of, to_binary
+from tickerloom.llm.arrays import from_binary, offsets_of, sliced, to_binary
 from tickerloom.llm.fragments import TOKEN, FragmentMemo, WordCutter, added_tokens, is_plain_byte_level, token_bytes
-from tickerloom.llm.tokens import Coder, encode_texts, read_tokenizer, recode
+from tickerloom.llm.tokens import ENCODED, Coder, encode_batches, read_tokenizer, texts_of, worker_coder
 
 # Merging in step takes one pass per merge. Longer fragments take a heap, which is n log n.
 _LONGEST_IN_STEP = 48
@@ -137,7 +138,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Ids are only passed on, so null ids and repeated rows come out as they went in. Further columns are ignored,
     and an empty table gives no rows. Nothing is shuffled.
     """
-    return encode_texts(docs, Encoder, _byte_level_definition(docs, tokenizer_path))
+    return texts_of(docs).mapInArrow(partial(encode_batches, _coder(docs, Encoder, tokenizer_path)), ENCODED)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -146,12 +147,28 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     Null ids spell the empty text. An id outside the vocabulary is skipped, and bytes that are no UTF-8, as
     after a cut inside a character, become U+FFFD. All rows and other columns stay as they are.
     """
-    rows = encoded.withColumn("text", F.coalesce("token_ids", F.lit(b"")))
-    return recode(rows, "text", StringType(), decoder, _byte_level_definition(encoded, tokenizer_path))
+    rows = encoded.drop("text")
+    schema = StructType([*rows.schema, StructField("text", StringType())])
+    return rows.mapInArrow(partial(_decode_batches, _coder(rows, decoder, tokenizer_path)), schema)
 
 
-def _byte_level_definition(rows: DataFrame, tokenizer_path: str) -> str:
+def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``decode`` of ``encode`` in one worker, which spares the ids a trip through the JVM."""
+    to_ids, to_text = (_coder(docs, build, tokenizer_path) for build in (Encoder, decoder))
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decode_batches(to_text, encode_batches(to_ids, batches))
+
+    return texts_of(docs).mapInArrow(both_ways, f"{ENCODED}, text STRING")
+
+
+def _decode_batches(to_text: Coder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches, "token_ids"):
+        yield batch.append_column("text", to_text(batch["token_ids"].fill_null(b"")))
+
+
+def _coder(rows: DataFrame, build: Callable[[str], Coder], tokenizer_path: str) -> Coder:
     definition = read_tokenizer(rows.sparkSession, tokenizer_path)
     if not is_plain_byte_level(json.loads(definition)):
         raise ValueError(f"{tokenizer_path} is not a plain byte-level BPE tokenizer.")
-    return definition
+    return worker_coder(rows.sparkSession, build, definition)

@@ -19,7 +19,7 @@ from tickerloom.llm import (
 from tickerloom.llm.fragments import TOKEN
 from tickerloom.llm.frames import read_corpus
 from tickerloom.llm.tokens import tokenize, tokenizer_file
-from tickerloom.runtime import scratch_folder
+from tickerloom.runtime import temporary_folder
 
 SEQUENCE_LENGTH = 2048
 
@@ -43,7 +43,7 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_file_digests(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as token files; from those, each one's place, number of ids and checksum."""
-    folder = output or scratch_folder(spark, "tokens")
+    folder = output or temporary_folder(spark, "tokens")
     docs = read_corpus(spark, sf_dir, "documents")
     token_files.write_token_files(docs, folder, tokenizer_file(), FILE_END_ID, SEQUENCE_LENGTH)
     written = token_files.read_token_files(spark, folder)
@@ -74,8 +74,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document and decode it again: the number of ids, and digests of the ids and of the text."""
-    tokenizer = tokenizer_file()
-    decoded = bpe.decode(bpe.encode(read_corpus(spark, sf_dir, "documents"), tokenizer), tokenizer)
+    decoded = bpe.encode_and_decode(read_corpus(spark, sf_dir, "documents"), tokenizer_file())
     return decoded.selectExpr(
         "doc_id", _N_TOKENS, "sha2(token_ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256"
     )

@@ -25,7 +25,7 @@ from tickerloom.files import Location
 from tickerloom.llm.arrays import from_binary, offsets_of, row_slices, sliced, to_binary
 from tickerloom.llm.fragments import TOKEN
 from tickerloom.llm.frames import shuffle_partitions
-from tickerloom.llm.tokens import read_tokenizer, tokenize
+from tickerloom.llm.tokens import document_encoder, encode_batches, read_tokenizer, texts_of
 from tickerloom.runtime import checkpoint
 from tickerloom.task_files import create_file, map_file, resolve
 
@@ -57,13 +57,15 @@ def write_token_files(
     target = Location(spark, folder)
     if (target / "manifest").exists():
         raise FileExistsError(f"{folder} already holds token files.")
-    vocabulary = Tokenizer.from_str(read_tokenizer(spark, tokenizer_path)).get_vocab()
+    definition = read_tokenizer(spark, tokenizer_path)
+    encode, vocabulary = document_encoder(spark, definition, end_id), Tokenizer.from_str(definition).get_vocab()
     dtype = np.dtype("<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4")
     address = target.address()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        slices = sliced(batches, "token_ids", TOKEN.itemsize * min(shard_tokens, _TOKENS_PER_BATCH))
+        encoded = encode_batches(encode, batches)
+        slices = sliced(encoded, "token_ids", TOKEN.itemsize * min(shard_tokens, _TOKENS_PER_BATCH))
         for part, rows in enumerate(slices):
             file = f"shards/{task:06}-{part:04}-{uuid.uuid4().hex}.arrows"
             with create_file(f"{address}/{file}") as sink:
@@ -77,9 +79,8 @@ def write_token_files(
 
     # Texts are ordered before they are encoded: they are smaller than their ids, and the sort reads its input twice.
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = checkpoint(tokenize(ordered, tokenizer_path, end_id).mapInArrow(write, _SHARDS))
+    ordered = texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    shards = checkpoint(ordered.mapInArrow(write, _SHARDS))
 
     # This window sees one small row per file.
     for unit in ("token", "sequence"):

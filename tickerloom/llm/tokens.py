@@ -3,12 +3,13 @@
 import json
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -19,6 +20,8 @@ from tickerloom.llm.frames import whole_text
 
 Coder = Callable[[pa.Array], pa.Array]
 
+ENCODED = "doc_id BIGINT, token_ids BINARY"
+
 _WORDS_PER_CALL = 1000
 
 
@@ -34,24 +37,28 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
     return Location(spark, path if ":/" in path else f"file:{os.path.abspath(path)}").read_text()
 
 
-def recode(rows: DataFrame, column: str, kind: DataType, build: Callable[[str], Coder], definition: str) -> DataFrame:
-    """Replace a column's values with a coder that each worker builds once from a tokenizer's JSON."""
+def worker_coder(spark: SparkSession, build: Callable[[str], Coder], definition: str) -> Coder:
+    """A coder for tasks to call, which each worker builds once from a tokenizer's JSON."""
     # Workers keep a broadcast value between tasks, and with it the coder and the words it has met.
-    shared = rows.sparkSession.sparkContext.broadcast({"definition": definition})
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def code(values: pa.Array) -> pa.Array:
         held = shared.value
         if "coder" not in held:
             held["coder"] = build(held["definition"])
-        for batch in sliced(batches, column):
-            yield batch.drop_columns(column).append_column(column, held["coder"](batch[column]))
+        return held["coder"](values)
+
+    return code
+
 
-    return rows.mapInArrow(run, StructType([*rows.drop(column).schema, StructField(column, kind)]))
+def texts_of(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
 
 
-def encode_texts(docs: DataFrame, build: Callable[[str], Coder], definition: str) -> DataFrame:
-    """``doc_id`` and ``token_ids`` of every document, in the same order."""
-    return recode(docs.select("doc_id", whole_text().alias("token_ids")), "token_ids", BinaryType(), build, definition)
+def encode_batches(encode: Coder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within a task: turn batches of ``texts_of`` into small ones of ``ENCODED``."""
+    for batch in sliced(batches, "text"):
+        yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": encode(batch["text"])})
 
 
 def library_encoder(definition: str) -> Coder:
@@ -85,11 +92,17 @@ def library_encoder(definition: str) -> Coder:
     return encode
 
 
+def document_encoder(spark: SparkSession, definition: str, end_id: int) -> Coder:
+    """A coder for tasks that gives each text's ids from the tokenizers library, followed by ``end_id``."""
+    encode, end = worker_coder(spark, library_encoder, definition), np.array(end_id, TOKEN).tobytes()
+    return lambda texts: pc.binary_join_element_wise(encode(texts), end, b"")
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """One row per input row, in the same order: ``doc_id``, and ``token_ids`` with ``end_id`` appended.
 
     The ids are those of the tokenizers library without special tokens added, truncation or padding, as a binary
     value of little-endian unsigned 32-bit integers. A null or empty text gives the end id alone.
     """
-    encoded = encode_texts(docs, library_encoder, read_tokenizer(docs.sparkSession, tokenizer_path))
-    return encoded.withColumn("token_ids", F.concat("token_ids", F.lit(np.array(end_id, TOKEN).tobytes())))
+    encode = document_encoder(docs.sparkSession, read_tokenizer(docs.sparkSession, tokenizer_path), end_id)
+    return texts_of(docs).mapInArrow(partial(encode_batches, encode), ENCODED)
