@@ -1,3 +1,5 @@
+"""All pages built here, the broken ones too, are made up for the tests."""
+
 import html
 import re
 from collections import Counter

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import bag, documents, odd_rows, prose
+from tickerloom.llm import passage_dedup
 from tickerloom.llm.passage_dedup import SuffixIndex, cut_spans, remove_repeated_passages
 from tickerloom.llm.queries import repeated_passages
 from tickerloom.llm.suffix_arrays import Entries, LevelFamily
@@ -67,7 +68,8 @@ def test_fifty_bytes_match_and_forty_nine_do_not(spark):
 
 
 @pytest.mark.parametrize("length, passes, shard_entries", [(50, 2, 1 << 18), (50, 3, 400), (21, 1, 5000)])
-def test_odd_and_tangled_rows_equal_brute_force(spark, length, passes, shard_entries):
+def test_odd_and_tangled_rows_equal_brute_force(spark, monkeypatch, length, passes, shard_entries):
+    monkeypatch.setattr(passage_dedup, "FAN_OUT", 5)
     rows = odd_rows()[:-1] + tangled_rows()
 
     cut = remove_repeated_passages(documents(spark, rows), length, passes, shard_entries)

@@ -41,6 +41,7 @@ def test_files_hold_all_ids_in_order(spark, as_if_large, tmp_path, library_ids,
 
 def test_random_access_copies_nothing_and_ignores_files_of_lost_tasks(spark, tmp_path, library_ids):
     write_token_files(documents(spark, [(1, prose(1, 5000))]), str(tmp_path), tokenizer_file(), 2, sequence_length=64)
+    # A broken file, made up for the test.
     (tmp_path / "shards" / "000000-0000-lost.arrows").write_bytes(b"half a file")
     sequences = TokenSequences(str(tmp_path))
     allocated = pa.total_allocated_bytes()

@@ -1,3 +1,5 @@
+"""All URLs and lists here are made up for the tests."""
+
 from collections import Counter
 
 import pytest

@@ -10,6 +10,7 @@ each window goes to the shard of its own hash.
 
 import json
 import uuid
+import zlib
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import groupby, pairwise
@@ -29,6 +30,12 @@ from tickerloom.task_files import create_file, map_file
 ENTRIES_PER_SHARD = 1 << 18
 BATCHES_PER_SHARD = 8
 
+# Entries travel in compressed parcels, one per destination, which a task makes up once it holds this many.
+_ENTRIES_PER_SENDING = 1 << 19
+
+# More destinations would leave parcels too small to pay. Further shards are reached through groups of shards.
+FAN_OUT = 8192
+
 # Bounds the list of frequent keys that tasks get. Any further one stays exact, and only makes its shard larger.
 MAX_HOT_KEYS = 1 << 22
 
@@ -166,17 +173,50 @@ def _plan_shards(texts: DataFrame, min_length: int, shard_entries: int) -> Shard
 
 
 def _route(texts: DataFrame, sharding: Sharding, number: int = 0, passes: int = 1) -> DataFrame:
-    """The entries of every ``passes``-th shard, as one compressed value per stretch of text and shard."""
+    """Parcels with the entries of every ``passes``-th shard, and the spans of the copies that collapsed on the way."""
+    schema = "shard BIGINT, count BIGINT, entries BINARY, spans BINARY, level STRING"
+    group = 1
+    while sharding.shards > passes * group * FAN_OUT:
+        group *= FAN_OUT
     # Which copies collapse depends on their neighbours. A fixed order lets a repeated task send the same rows.
     ordered = texts.sortWithinPartitions("doc_id", "variant")
-    schema = "shard BIGINT, count BIGINT, entries BINARY, spans BINARY, level STRING"
-    return ordered.mapInArrow(partial(_deal_out, sharding, number, passes), schema)
+    routed = ordered.mapInArrow(partial(_deal_out, sharding, number, passes, group), schema)
+    while group > 1:
+        # A group is spread over as many tasks as it has shards.
+        relayed = routed.repartition("shard", F.spark_partition_id() % group).sortWithinPartitions("shard")
+        group //= FAN_OUT
+        routed = relayed.mapInArrow(partial(_relay, sharding, group), schema)
+    return routed
+
+
+class _Outbox:
+    """Gathers addressed entries, and sends them as one parcel per ``group`` consecutive shards."""
+
+    def __init__(self, layout: Entries, group: int):
+        self._layout, self._group, self._waiting = layout, group, bytearray()
+
+    def add(self, entries: np.ndarray) -> Iterator[pa.RecordBatch]:
+        self._waiting += entries.data
+        if len(self._waiting) >= _ENTRIES_PER_SENDING * entries.itemsize:
+            yield from self.send()
+
+    def send(self) -> Iterator[pa.RecordBatch]:
+        entries, self._waiting = np.frombuffer(self._waiting, self._layout.dtype), bytearray()
+        groups = self._layout.shards(entries) // self._group
+        order = np.argsort(groups, kind="stable")
+        destinations, borders = runs_of(groups[order])
+        parcels = [
+            {"shard": destination, "count": stop - start, "entries": self._layout.compress(entries[order[start:stop]])}
+            for destination, (start, stop) in zip(destinations.tolist(), pairwise(borders.tolist()))
+        ]
+        yield pa.RecordBatch.from_pylist(parcels, _ROUTED)
 
 
 def _deal_out(
-    sharding: Sharding, number: int, passes: int, batches: Iterator[pa.RecordBatch]
+    sharding: Sharding, number: int, passes: int, group: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     layout, hot_keys = Entries(sharding.min_length), np.array(sharding.hot_keys, np.int64)
+    outbox = _Outbox(layout, group)
     for batch in batches:
         doc_ids, variants = batch["doc_id"].to_numpy(), batch["variant"].to_numpy()
         for data, offsets, anchors in _stretches(batch, layout):
@@ -187,13 +227,28 @@ def _deal_out(
             rows = np.searchsorted(offsets, anchors[0], "right") - 1
             built = layout.build(data, anchors, doc_ids[rows], variants[rows], offsets[rows])
             entries, hashes, copies = _collapse(layout, built, keys[wanted], hot_keys)
-            routed = [
-                {"shard": shard, "count": len(own), "entries": layout.compress(own)}
-                for shard, own in _by_shard(entries, hashes % sharding.shards)
-                if shard % passes == number
-            ]
-            routed.append({"shard": int(doc_ids[0]) % sharding.shards, "spans": copies.tobytes()})
-            yield pa.RecordBatch.from_pylist(routed, _ROUTED)
+            layout.shards(entries)[:] = hashes % sharding.shards
+            yield from outbox.add(entries[layout.shards(entries) % passes == number])
+            if len(copies):
+                carrier = zlib.crc32(copies) % sharding.shards
+                yield pa.RecordBatch.from_pylist([{"shard": carrier, "spans": copies.tobytes()}], _ROUTED)
+    yield from outbox.send()
+
+
+def _relay(sharding: Sharding, group: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    layout = Entries(sharding.min_length)
+    outbox = _Outbox(layout, group)
+    for row in _rows_of(batches):
+        if row["entries"]:
+            yield from outbox.add(layout.decompress(row["entries"], row["count"]))
+        else:
+            yield pa.RecordBatch.from_pylist([row], _ROUTED)
+    yield from outbox.send()
+
+
+def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    parts = (part for batch in batches for part in pa.table(batch).to_batches(max_chunksize=64))
+    return (row for part in parts for row in part.to_pylist())
 
 
 def _collapse(layout: Entries, entries: np.ndarray, keys: np.ndarray, hot_keys: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -216,19 +271,11 @@ def _among(keys: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
     return np.searchsorted(sorted_keys, keys, "right") > np.searchsorted(sorted_keys, keys)
 
 
-def _by_shard(entries: np.ndarray, shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(shards, kind="stable")
-    numbers, borders = runs_of(shards[order])
-    return zip(numbers.tolist(), (entries[order[start:stop]] for start, stop in pairwise(borders)))
-
-
 def _scan(routed: DataFrame, sharding: Sharding, folder: str | None = None) -> DataFrame:
     """Run each shard's family. Gives covered spans (start << 32 | end) and, with a folder, the files of its levels."""
 
     def scan_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in pa.table(batch).to_batches(max_chunksize=64))
-        rows = (row for part in parts for row in part.to_pylist())
-        for shard, own in groupby(rows, key=lambda row: row["shard"]):
+        for shard, own in groupby(_rows_of(batches), key=lambda row: row["shard"]):
             yield from _scan_shard(shard, own, sharding, folder)
 
     arriving = routed.repartition("shard").sortWithinPartitions("shard", F.isnull("level"))

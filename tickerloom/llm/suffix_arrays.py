@@ -37,7 +37,8 @@ class Entries:
         self.length, self.key = length, 8 * (length // 16)
         self.reach = length - self.key
         context = [("suffix", "u1", length), ("before", "u1", self.reach), ("left", "u1"), ("right", "u1")]
-        self._record = np.dtype([*context, ("doc", ">u8"), ("variant", "<u4"), ("at", "<u4"), ("extra", "<u4")])
+        origin = [("doc", ">u8"), ("variant", "<u4"), ("at", "<u4"), ("extra", "<u4")]
+        self._record = np.dtype([*context, *origin, ("shard", "<u4")])
         self._context = np.dtype(context).itemsize
         self._in_suffix = np.tri(self.reach + 1, length, self.key - 1, bool)
         self._in_before = np.tri(self.reach + 1, self.reach, -1, bool)[:, ::-1].copy()
@@ -106,6 +107,10 @@ class Entries:
     def keys(self, entries: np.ndarray) -> np.ndarray:
         return _leading(entries, self.key)
 
+    def shards(self, entries: np.ndarray) -> np.ndarray:
+        """A view of the shards that the entries are addressed to."""
+        return entries.view(self._record)["shard"]
+
     def without_copies(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of sorted entries: those that no earlier document has too, and the spans that the others cover."""
         entries = self._without_periods(entries)
