@@ -20,7 +20,7 @@ from tickerloom.llm.personal_data import mask_personal_data
 from tickerloom.llm.quality import drop_low_quality
 from tickerloom.llm.queries import PACKED_END_ID, SEQUENCE_LENGTH
 from tickerloom.llm.tokens import tokenizer_file
-from tickerloom.runtime import build_session, release_shuffles, scratch_folder
+from tickerloom.runtime import build_session, release_shuffles, temporary_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +61,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents. Each one's table goes to ``output``, or to shared scratch space."""
-    folder = output or scratch_folder(spark, "corpus")
+    """Apply all stages to the folder's documents. Their tables go to ``output``, or to a temporary shared folder."""
+    folder = output or temporary_folder(spark, "corpus")
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
