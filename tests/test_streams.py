@@ -63,18 +63,22 @@ def test_any_batching_and_a_stop_give_the_batch_result(spark, odd_market, store,
 
 
 @pytest.mark.parametrize("name", ["stream_coin_ingest", "stream_stock_upsert", "stream_anchor_correlation"])
-def test_a_small_batch_writes_little_however_much_is_stored(spark, large_market, sample_market, store, tmp_path, name):
-    def written(source: str, rows: int | None) -> int:
+def test_a_small_batch_writes_the_same_however_much_is_stored(spark, odd_market, large_market, tmp_path, name):
+    def bytes_written(folder: Path, source: str, rows: slice) -> int:
         for table in STREAMED:
-            (tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
-            pq.write_table(
-                pq.read_table(f"{source}/{table}.parquet")[:rows], tmp_path / f"{table}.parquet/{rows}.parquet"
-            )
-        before = set(Path(store.root).rglob("*.parquet"))
-        QUERIES[name](spark, str(tmp_path), store.root)
-        return sum(file.stat().st_size for file in set(Path(store.root).rglob("*.parquet")) - before)
-
-    assert written(large_market, None) > 10 * written(sample_market, 12) > 0
+            (landing := folder / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
+            pq.write_table(pq.read_table(f"{source}/{table}.parquet")[rows], landing / f"from-{rows.start}.parquet")
+        before = set(folder.glob("store/**/*.parquet"))
+        QUERIES[name](spark, str(folder), str(folder / "store"))
+        return sum(file.stat().st_size for file in set(folder.glob("store/**/*.parquet")) - before)
+
+    (little, onto_little), (much, onto_much) = (
+        [bytes_written(tmp_path / size, *batch) for batch in [(stored, slice(5, None)), (odd_market, slice(0, 5))]]
+        for size, stored in [("little", odd_market), ("much", large_market)]
+    )
+
+    assert much > 4 * little
+    assert 0 < onto_much < 1.5 * onto_little
 
 
 def test_a_running_stream_takes_files_one_by_one(spark, odd_market, store, tmp_path):

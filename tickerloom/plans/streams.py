@@ -82,7 +82,7 @@ def stream_anchor_correlation(spark: SparkSession, data_dir: str, output: str |
     """Maintain every coin's correlation with the anchor from a stream of quotes, one row per lookback."""
     store = Store.open(spark, output)
     quotes.follow_anchor_correlations(store, _quote_stream(spark, data_dir)).awaitTermination()
-    return store.table(quotes.ANCHOR_CORRELATIONS).read()
+    return quotes.live_anchor_correlations(store)
 
 
 def stream_closes_in_anchor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ DRAWDOWNS = "live_drawdown"
 BREACHES = "rule_breaches"
 BREACH_ALERTS = "breach_alerts"
 STABLECOIN_SUMMARY = "current_stablecoin_summary"
-ANCHOR_CORRELATIONS = "live_anchor_correlations"
+_ANCHOR_CORRELATIONS = "live_anchor_correlations"
 
 
 def follow_candles(store: Store, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -93,21 +93,30 @@ def follow_anchor_correlations(
     lookbacks: Sequence[int] = LOOKBACKS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each coin's correlation with the anchor current.
+    """Keep each coin's correlation with the anchor current, in ``live_anchor_correlations``.
 
     Only a quote that opens its date changes anything: for its own coin, or for all if it is the anchor's.
     """
 
     def update(batch: DataFrame) -> None:
         days = store.journal("correlation_days", incremental.first_quotes)
-        correlations = store.summary_table(ANCHOR_CORRELATIONS)
+        correlations = store.journal(_ANCHOR_CORRELATIONS, _newest_correlations)
         days.append(batch)
         openings = days.read(batch.select("asset").distinct()).select("asset", "unix_ms", "row_id")
         with cached(openings.intersect(batch.select(*openings.columns)).select("asset").distinct()) as changed:
             only_some = correlations.exists() and changed.where(F.col("asset") == anchor).isEmpty()
             concerned = days.read(lists.including(changed, anchor) if only_some else None)
             fresh = latest_correlations(daily.with_returns(concerned), anchor, lookbacks)
-            correlations.upsert(fresh, ["asset", "lookback"])
+            correlations.append(fresh.withColumn("version", F.lit(days.version)))
 
     prices = quotes.select("asset", "date", "unix_ms", "row_id", "price")
-    return start_updates(store, ANCHOR_CORRELATIONS, prices, update, every)
+    return start_updates(store, _ANCHOR_CORRELATIONS, prices, update, every)
+
+
+def live_anchor_correlations(store: Store) -> DataFrame:
+    return store.journal(_ANCHOR_CORRELATIONS, _newest_correlations).read().drop("version")
+
+
+def _newest_correlations(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy("asset", "lookback").agg(F.max(F.struct("version", "n", "correlation")).alias("newest"))
+    return newest.select("asset", "lookback", "newest.*")
