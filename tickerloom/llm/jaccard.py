@@ -9,7 +9,7 @@ that share a signature into one task, without a row per pair:
 2. Where a signature still has nodes of different components, their blocks are joined with each other.
    So no link is lost; only links inside a known component are skipped.
 
-Joins on a signature, home or component are many-to-one, and adaptive execution splits their hot keys.
+A signature, home or component may hold any share of all nodes, so the joins on them are salted.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import sliced
@@ -55,9 +55,8 @@ def near_copy_groups(
     but names a component only if no other id does. Further columns are ignored; an empty table gives no rows.
     """
     with _self_join(docs, words_per_shingle, threshold, boundary, block_shingles) as join:
-        labelled = _with_labels(join.nodes.select("node", "digest", "first"), join.components())
-        firsts = labelled.groupBy("label").agg(F.min("first").getField("row_key").alias("keeper"))
-        keepers = labelled.join(firsts, "label").select("digest", "keeper")
+        labelled = checkpoint(_with_labels(join.nodes.select("node", "digest", "first"), join.components()))
+        keepers = _with_total(labelled, "label", F.min("first")["row_key"].alias("keeper")).select("digest", "keeper")
         return checkpoint(
             join.per_document(keepers).selectExpr(
                 "row_key.doc_id",
@@ -118,11 +117,11 @@ class _SelfJoin:
         # A node takes one of a block's seats, or more if it is long.
         seats = f"least(size * {SETS_PER_BLOCK} DIV {block_shingles} + 1, {SETS_PER_BLOCK // 8})"
         self._blocks = F.expr(f"ceil(sum({seats}) / {SETS_PER_BLOCK})")
-        signed = nodes.select("node", "size", "shared").mapInArrow(
-            partial(_postings, plan), "signature BIGINT, node BIGINT, size BIGINT"
-        )
-        pivots = signed.groupBy("signature").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes"))
-        self._lists = checkpoint(signed.join(pivots.where("nodes > 1").drop("nodes"), "signature"))
+        schema = "signature BIGINT, node BIGINT, size BIGINT"
+        postings = nodes.select("node", "size", "shared").mapInArrow(partial(_postings, plan), schema)
+        with brief_checkpoint(postings) as signed:
+            pivot = F.when(F.count("*") > 1, F.min("node")).alias("pivot")
+            self._lists = checkpoint(_with_total(signed, "signature", pivot).where("pivot IS NOT NULL"))
         self._homes = checkpoint(self._lists.groupBy("node", "size").agg(F.min("pivot").alias("group")))
 
     def components(self) -> DataFrame:
@@ -136,11 +135,12 @@ class _SelfJoin:
 
         # A component larger than a block becomes a group of its own, whose blocks never meet each other again.
         labelled = checkpoint(_with_labels(self._homes, stars))
-        loads = labelled.groupBy("label").agg((self._blocks > 1).alias("large"))
-        members = self._in_blocks(labelled.join(loads, "label").withColumn("group", F.expr("IF(large, ~label, group)")))
+        sized = _with_total(labelled, "label", (self._blocks > 1).alias("large"))
+        members = self._in_blocks(checkpoint(sized.withColumn("group", F.expr("IF(large, ~label, group)"))))
         split_homes = guests.where("blocks > 1").select("group").distinct()
         merged = self._merged_labels(self._open_tiles(members, unfinished=split_homes)).toDF("label", "root")
-        return labelled.join(merged, "label", "left").select("node", F.coalesce("root", "label").alias("parent"))
+        relabelled = look_up(labelled, merged, ["label"], spread_by="node", how="left")
+        return relabelled.selectExpr("node", "coalesce(root, label) AS parent")
 
     def all_links(self) -> DataFrame:
         members = self._in_blocks(self._homes.withColumn("label", F.col("node")))
@@ -155,15 +155,15 @@ class _SelfJoin:
 
     def _in_blocks(self, members: DataFrame) -> DataFrame:
         """Add the number of ``blocks`` that a node's group needs, and its own ``block``."""
-        needed = members.groupBy("group").agg(self._blocks.alias("blocks"))
-        return checkpoint(members.join(needed, "group").withColumn("block", F.expr("pmod(xxhash64(node), blocks)")))
+        sized = _with_total(members, "group", self._blocks.alias("blocks"))
+        return checkpoint(sized.withColumn("block", F.expr("pmod(xxhash64(node), blocks)")))
 
     def _with_sets(self, members: DataFrame) -> DataFrame:
         return members.join(self.nodes.select("node", "size", "shared", "first.row_key.doc_id"), "node")
 
     def _open_tiles(self, members: DataFrame, unfinished: DataFrame) -> DataFrame:
         """The sets of the block pairs that may hold a new link. Only ``unfinished`` groups also meet themselves."""
-        spans = [bound(name).alias(f"{bound.__name__}_{name}") for name in ("label", "size") for bound in (F.min, F.max)]
+        spans = [F.expr(f"{end}({name}) AS {end}_{name}") for name in ("label", "size") for end in ("min", "max")]
         listed = self._lists.select("signature", "node").join(members, "node")
         present = listed.groupBy("signature", "group", "blocks").agg(*spans)
         top, bottom = self._plan.threshold.as_integer_ratio()
@@ -191,6 +191,11 @@ class _SelfJoin:
         return map_groups(tiles, _TILE, partial(work, self._plan), schema)
 
 
+def _with_total(nodes: DataFrame, key: str, total: Column) -> DataFrame:
+    """Add an aggregate over each key's nodes, which a window would compute in one task."""
+    return look_up(nodes, nodes.groupBy(key).agg(total), [key], spread_by="node")
+
+
 def _with_labels(nodes: DataFrame, stars: DataFrame) -> DataFrame:
     return nodes.join(stars, "node", "left").withColumn("label", F.coalesce("parent", "node")).drop("parent")
 
