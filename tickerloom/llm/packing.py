@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickerloom.llm.arrays import offsets_of
 from tickerloom.llm.fragments import TOKEN
 from tickerloom.llm.tokens import tokenize
 from tickerloom.runtime import checkpoint, small_table
@@ -145,9 +146,12 @@ def _integer_table(spark: SparkSession, rows: list[tuple], names: list[str]) ->
 def _with_rank(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0: within hashed groups, plus the size of the groups before."""
     grouped = pieces.withColumn("group", F.expr("pmod(xxhash64(coalesce(piece.doc_id, row_no), piece.start), groups)"))
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count")
     # At most RANK_GROUPS rows, and one more per length.
-    firsts = F.broadcast(grouped.groupBy("length", "group").count().select("length", "group", before.alias("before")))
-    group = Window.partitionBy("length", "group").orderBy("piece.doc_id", "piece.start", "row_no")
-    in_group = F.row_number().over(group)
+    sizes = grouped.groupBy("length", "group").count().toArrow()
+    length, group, count = map(np.asarray, sizes.sort_by([("length", "ascending"), ("group", "ascending")]).columns)
+    starts = offsets_of(count)
+    before = starts[:-1] - starts[np.searchsorted(length, length)]
+    firsts = F.broadcast(small_table(pieces.sparkSession, length=length, group=group, before=before))
+    order = Window.partitionBy("length", "group").orderBy("piece.doc_id", "piece.start", "row_no")
+    in_group = F.row_number().over(order)
     return grouped.join(firsts, ["length", "group"]).withColumn("rank", F.col("before") + in_group - 1)
