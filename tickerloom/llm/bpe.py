@@ -23,6 +23,9 @@ from tickerloom.llm.tokens import ENCODED, Coder, encode_batches, read_tokenizer
 # Merging in step takes one pass per merge. Longer fragments take a heap, which is n log n.
 _LONGEST_IN_STEP = 48
 
+# Merging is cheap here, so little is gained by larger slices or a larger memo, and workers stay small.
+_SLICE_BYTES, _MEMO_BYTES = 1 << 20, 8 << 20
+
 
 class Encoder:
     """Texts to ids, for all texts of a batch at once."""
@@ -30,7 +33,7 @@ class Encoder:
     def __init__(self, definition: str):
         spec = json.loads(definition)
         vocabulary, tokens, added = spec["model"]["vocab"], token_bytes(spec), added_tokens(spec)
-        self._words, self._memo = WordCutter(spec), FragmentMemo(self._encode_fragments)
+        self._words, self._memo = WordCutter(spec), FragmentMemo(self._encode_fragments, _MEMO_BYTES)
         self._added = pa.array(list(added), pa.binary())
         self._added_ids = to_binary(np.array(list(added.values()), TOKEN), np.arange(len(added) + 1))
         self._byte_ids = np.array([tokens.index(bytes([byte])) for byte in range(256)], np.int32)
@@ -138,7 +141,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Ids are only passed on, so null ids and repeated rows come out as they went in. Further columns are ignored,
     and an empty table gives no rows. Nothing is shuffled.
     """
-    return texts_of(docs).mapInArrow(partial(encode_batches, _coder(docs, Encoder, tokenizer_path)), ENCODED)
+    return texts_of(docs).mapInArrow(partial(_encode_batches, _coder(docs, Encoder, tokenizer_path)), ENCODED)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -157,11 +160,15 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     to_ids, to_text = (_coder(docs, build, tokenizer_path) for build in (Encoder, decoder))
 
     def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _decode_batches(to_text, encode_batches(to_ids, batches))
+        return _decode_batches(to_text, _encode_batches(to_ids, batches))
 
     return texts_of(docs).mapInArrow(both_ways, f"{ENCODED}, text STRING")
 
 
+def _encode_batches(to_ids: Coder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return encode_batches(to_ids, sliced(batches, "text", _SLICE_BYTES))
+
+
 def _decode_batches(to_text: Coder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "token_ids"):
         yield batch.append_column("text", to_text(batch["token_ids"].fill_null(b"")))
