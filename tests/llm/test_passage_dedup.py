@@ -10,7 +10,7 @@ from tests.llm.corpus import bag, documents, odd_rows, prose
 from tickerloom.llm import passage_dedup
 from tickerloom.llm.passage_dedup import SuffixIndex, cut_spans, remove_repeated_passages
 from tickerloom.llm.queries import repeated_passages
-from tickerloom.llm.suffix_arrays import Entries, LevelFamily
+from tickerloom.llm.suffix_arrays import ORIGIN, Excerpts, LevelFamily, Windows
 
 
 def brute_force(rows, length=50):
@@ -87,16 +87,20 @@ def test_texts_longer_than_a_stretch_are_matched_whole(spark):
 
 
 def test_levels_are_sorted_and_merge_geometrically():
-    layout = Entries(50)
-    family = LevelFamily(layout)
+    windows = Windows(50)
+    family = LevelFamily(windows)
     for doc_id in range(100):
         data = np.frombuffer(prose(doc_id, 300).encode(), np.uint8)
-        anchors = layout.anchors(data, np.array([0, len(data)]))
-        family.add(layout.build(data, anchors, np.array([doc_id]), 0, 0))
+        places, starts, ends = windows.anchors(data, np.array([0, len(data)]))
+        origins = np.zeros(len(places), ORIGIN)
+        origins["doc_id"], origins["size"], origins["anchor"] = doc_id, ends - starts, places - starts
+        family.add(Excerpts.cut(data, starts, origins))
 
-        classes = [len(level).bit_length() for level in family.levels]
+        classes = [len(level.suffixes).bit_length() for level in family.levels]
         assert classes == sorted(set(classes), reverse=True)
-    assert all(level.tolist() == sorted(level.tolist()) for level in family.levels)
+    for (origins, texts), order, _ in family.levels:
+        suffixes = [texts[n].as_py()[origins["anchor"][n] :][: windows.key] for n in order]
+        assert suffixes == sorted(suffixes)
 
 
 def test_a_stored_index_takes_batches_in_any_order(spark, tmp_path):

@@ -1,7 +1,7 @@
 """Removing passages that an earlier document already has, with a logarithmic family of suffix arrays.
 
-The index is sharded by a hash of the entries' keys, so that all matches of an entry lie in its own shard and a
-shard fits a task. Entries reach their shard in batches. Each batch gets a suffix array, is merge-scanned against
+The index is sharded by a hash of the suffixes' keys, so that all matches of a suffix lie in its own shard and a
+shard fits a task. Suffixes reach their shard in batches. Each batch gets a suffix array, is merge-scanned against
 the shard's levels, and becomes a level itself; levels of equal size merge (``suffix_arrays``).
 
 Copies collapse before the shuffle. A key too frequent for one shard is indexed window by window instead, and
@@ -13,25 +13,27 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.files import Location
-from tickerloom.llm.arrays import SLICE_BYTES, from_binary, runs_of
-from tickerloom.llm.suffix_arrays import SPAN, Entries, LevelFamily, suffix_array
+from tickerloom.llm.arrays import from_binary, opens_run, runs_of, to_binary
+from tickerloom.llm.suffix_arrays import ORIGIN, SPAN, Excerpts, LevelFamily, SuffixArray, Windows, hashes_at
 from tickerloom.runtime import checkpoint, release_shuffles
 from tickerloom.task_files import create_file, map_file
 
-ENTRIES_PER_SHARD = 1 << 18
+SUFFIXES_PER_SHARD = 1 << 18
 BATCHES_PER_SHARD = 8
 
-# Entries travel in compressed parcels, one per destination, which a task makes up once it holds this many.
-_ENTRIES_PER_SENDING = 1 << 19
+# Excerpts travel in compressed parcels, one per destination, which a task makes up once it holds this many.
+_EXCERPTS_PER_SENDING = 1 << 19
+_STRETCH_BYTES = 1 << 20
 
 # More destinations would leave parcels too small to pay. Further shards are reached through groups of shards.
 FAN_OUT = 8192
@@ -40,24 +42,25 @@ FAN_OUT = 8192
 MAX_HOT_KEYS = 1 << 22
 
 _ROUTED = pa.schema(
-    {"shard": pa.int64(), "count": pa.int64(), "entries": pa.binary(), "spans": pa.binary(), "level": pa.string()}
+    {"shard": pa.int64(), "count": pa.int64(), "parcel": pa.binary(), "spans": pa.binary(), "level": pa.string()}
 )
 _SCANNED = pa.schema(
-    {"doc_id": pa.int64(), "variant": pa.int64(), "span": pa.int64(), "shard": pa.int64(), "level": pa.string()}
+    {"doc_id": pa.int64(), "variant": pa.int64(), "spans": pa.binary()}
+    | {"shard": pa.int64(), "count": pa.int64(), "level": pa.string()}
 )
 
 
 class Sharding(NamedTuple):
-    """How entries are dealt out. It balances the work and never affects which matches are found."""
+    """How suffixes are dealt out. It balances the work and never affects which matches are found."""
 
     min_length: int
     shards: int
-    batch_entries: int
+    batch_size: int
     hot_keys: list[int]
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_length: int = 50, passes: int = 3, shard_entries: int = ENTRIES_PER_SHARD
+    docs: DataFrame, min_length: int = 50, passes: int = 2, shard_size: int = SUFFIXES_PER_SHARD
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_length`` bytes that a document with a smaller id also has.
 
@@ -70,7 +73,7 @@ def remove_repeated_passages(
     another, so such a row stays whole and cuts nothing. Further columns are ignored; an empty table gives no rows.
     """
     texts = _indexed_texts(docs)
-    sharding = _plan_shards(texts, min_length, shard_entries)
+    sharding = _plan_shards(texts, min_length, shard_size)
     found = []
     for number in range(passes):
         found.append(checkpoint(_scan(_route(texts, sharding, number, passes), sharding)))
@@ -96,18 +99,19 @@ class SuffixIndex:
         """
         spark, texts, commits = docs.sparkSession, _indexed_texts(docs), self._folder / "commits"
         if not (settings := self._folder / "sharding.json").exists():
-            planned = _plan_shards(texts, self._min_length, ENTRIES_PER_SHARD // self._growth)
-            settings.create(json.dumps(planned._replace(batch_entries=ENTRIES_PER_SHARD // BATCHES_PER_SHARD)))
+            planned = _plan_shards(texts, self._min_length, SUFFIXES_PER_SHARD // self._growth)
+            settings.create(json.dumps(planned._replace(batch_size=SUFFIXES_PER_SHARD // BATCHES_PER_SHARD)))
         sharding = Sharding(*json.loads(settings.read_text()))
 
         routed = _route(texts, sharding)
         if done := commits.last_number("{}.txt".format):
             latest = spark.read.parquet((self._folder / (commits / f"{done}.txt").read_text()).path)
-            routed = routed.unionByName(latest.select("shard", "level").dropna(), allowMissingColumns=True)
+            levels = latest.select("shard", "count", "level").dropna()
+            routed = routed.unionByName(levels, allowMissingColumns=True)
         name = f"batches/{uuid.uuid4().hex}"
         _scan(routed, sharding, self._folder.address()).write.parquet((self._folder / name).path)
         (commits / f"{done + 1}.txt").create(name)
-        return spark.read.parquet((self._folder / name).path).select("doc_id", "variant", "span").dropna()
+        return spark.read.parquet((self._folder / name).path).select("doc_id", "variant", "spans").dropna()
 
 
 def cut_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -121,7 +125,7 @@ def cut_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
     def cut(texts: pa.Array, covered: pa.Array) -> pa.Array:
         return pa.array([_cut(text, spans) for text, spans in zip(texts, covered)], result)
 
-    covered = found.groupBy("doc_id", "variant").agg(F.collect_set("span").alias("covered"))
+    covered = found.groupBy("doc_id", "variant").agg(F.collect_set("spans").alias("covered"))
     joined = _as_bytes(docs).join(covered, ["doc_id", "variant"], "left")
     return joined.withColumn("cut", cut(F.when(F.isnotnull("covered"), F.col("text")), "covered")).selectExpr(
         "doc_id", "bigint(length(text)) AS n_bytes", "cut.spans", "coalesce(cut.kept, text) AS kept"
@@ -131,7 +135,7 @@ def cut_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
 def _cut(text: pa.BinaryScalar, covered: pa.ListScalar) -> tuple[list[tuple[int, int]], bytes | None]:
     if not covered.is_valid:
         return [], None
-    packed = np.sort(covered.values.to_numpy())
+    packed = np.sort(np.frombuffer(b"".join(covered.values.to_numpy(zero_copy_only=False)), np.int64))
     starts, ends = packed >> 32, np.maximum.accumulate(packed & 0xFFFFFFFF)
     gaps = starts[1:] > ends[:-1]
     starts, ends, data = starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist(), text.as_py()
@@ -147,35 +151,34 @@ def _indexed_texts(docs: DataFrame) -> DataFrame:
     return _as_bytes(docs).where("doc_id IS NOT NULL")
 
 
-def _stretches(batch: pa.RecordBatch, layout: Entries) -> Iterator[tuple[np.ndarray, np.ndarray, tuple]]:
+def _stretches(batch: pa.RecordBatch, windows: Windows) -> Iterator[tuple[np.ndarray, np.ndarray, tuple]]:
     """A batch's bytes in overlapping stretches of bounded size, with its texts' offsets and anchors in each."""
     data, offsets = from_binary(batch["text"])
-    for begin in range(0, len(data), SLICE_BYTES):
-        stretch = data[begin : begin + SLICE_BYTES + layout.length - 1]
-        yield stretch, offsets - begin, layout.anchors(stretch, np.clip(offsets - begin, 0, len(stretch)))
+    for begin in range(0, len(data), _STRETCH_BYTES):
+        stretch = data[begin : begin + _STRETCH_BYTES + windows.length - 1]
+        yield stretch, offsets - begin, windows.anchors(stretch, np.clip(offsets - begin, 0, len(stretch)))
 
 
-def _plan_shards(texts: DataFrame, min_length: int, shard_entries: int) -> Sharding:
+def _plan_shards(texts: DataFrame, min_length: int, shard_size: int) -> Sharding:
     """Size the shards, and find the keys that would fill a quarter of one, from evenly spaced anchors of all texts."""
-    layout, stride = Entries(min_length), max(1, shard_entries // 256)
+    windows, stride = Windows(min_length), max(1, shard_size // 256)
 
     def spaced_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for data, _, (places, _, _) in _stretches(batch, layout):
-                yield pa.record_batch({"key": layout.key_hashes(data, places[::stride]).view(np.int64)})
+            for data, _, (places, _, _) in _stretches(batch, windows):
+                yield pa.record_batch({"key": hashes_at(data, places[::stride], windows.key).view(np.int64)})
 
     counts = checkpoint(texts.select("text").mapInArrow(spaced_keys, "key BIGINT").groupBy("key").count())
-    entries = stride * (counts.agg(F.sum("count")).first()[0] or 0)
-    hot = counts.where(F.col("count") * stride > shard_entries / 4).orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS)
-    shards = max(entries // shard_entries + 1, 4 * texts.sparkSession.sparkContext.defaultParallelism)
+    suffixes = stride * (counts.agg(F.sum("count")).first()[0] or 0)
+    hot = counts.where(F.col("count") * stride > shard_size / 4).orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS)
+    shards = max(suffixes // shard_size + 1, 4 * texts.sparkSession.sparkContext.defaultParallelism)
     hot_keys = sorted(hot.toArrow()["key"].to_pylist())
-    return Sharding(min_length, shards, entries // shards // BATCHES_PER_SHARD, hot_keys)
+    return Sharding(min_length, shards, suffixes // shards // BATCHES_PER_SHARD, hot_keys)
 
 
 def _route(texts: DataFrame, sharding: Sharding, number: int = 0, passes: int = 1) -> DataFrame:
-    """Parcels with the entries of every ``passes``-th shard, and the spans of the copies that collapsed on the way."""
-    schema = "shard BIGINT, count BIGINT, entries BINARY, spans BINARY, level STRING"
-    group = 1
+    """Parcels with the excerpts of every ``passes``-th shard, and the spans of the copies that collapsed on the way."""
+    schema, group = from_arrow_schema(_ROUTED), 1
     while sharding.shards > passes * group * FAN_OUT:
         group *= FAN_OUT
     # Which copies collapse depends on their neighbours. A fixed order lets a repeated task send the same rows.
@@ -185,62 +188,89 @@ def _route(texts: DataFrame, sharding: Sharding, number: int = 0, passes: int =
         # A group is spread over as many tasks as it has shards.
         relayed = routed.repartition("shard", F.spark_partition_id() % group).sortWithinPartitions("shard")
         group //= FAN_OUT
-        routed = relayed.mapInArrow(partial(_relay, sharding, group), schema)
+        routed = relayed.mapInArrow(partial(_relay, group), schema)
     return routed
 
 
 class _Outbox:
-    """Gathers addressed entries, and sends them as one parcel per ``group`` consecutive shards."""
+    """Gathers addressed excerpts, and sends them as one parcel per ``group`` consecutive shards."""
 
-    def __init__(self, layout: Entries, group: int):
-        self._layout, self._group, self._waiting = layout, group, bytearray()
+    def __init__(self, group: int):
+        self._group, self._waiting, self._count = group, [], 0
 
-    def add(self, entries: np.ndarray) -> Iterator[pa.RecordBatch]:
-        self._waiting += entries.data
-        if len(self._waiting) >= _ENTRIES_PER_SENDING * entries.itemsize:
+    def add(self, excerpts: Excerpts) -> Iterator[pa.RecordBatch]:
+        # Ordered now, while they are in the processor's cache, they are later gathered in long runs.
+        order = np.argsort(excerpts.origins["shard"].astype(np.uint16), kind="stable")
+        self._waiting.append(excerpts.take(order))
+        self._count += len(excerpts.texts)
+        if self._count >= _EXCERPTS_PER_SENDING:
             yield from self.send()
 
     def send(self) -> Iterator[pa.RecordBatch]:
-        entries, self._waiting = np.frombuffer(self._waiting, self._layout.dtype), bytearray()
-        groups = self._layout.shards(entries) // self._group
+        if not self._count:
+            return
+        excerpts, self._waiting, self._count = Excerpts.joined(self._waiting), [], 0
+        groups = excerpts.origins["shard"] // self._group
         order = np.argsort(groups, kind="stable")
         destinations, borders = runs_of(groups[order])
-        parcels = [
-            {"shard": destination, "count": stop - start, "entries": self._layout.compress(entries[order[start:stop]])}
+        parcels = (
+            {"shard": destination, "count": stop - start, "parcel": excerpts.take(order[start:stop]).packed()}
             for destination, (start, stop) in zip(destinations.tolist(), pairwise(borders.tolist()))
-        ]
-        yield pa.RecordBatch.from_pylist(parcels, _ROUTED)
+        )
+        while some := list(islice(parcels, len(destinations) // 16 + 1)):
+            yield pa.RecordBatch.from_pylist(some, _ROUTED)
 
 
 def _deal_out(
     sharding: Sharding, number: int, passes: int, group: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    layout, hot_keys = Entries(sharding.min_length), np.array(sharding.hot_keys, np.int64)
-    outbox = _Outbox(layout, group)
+    windows, hot_keys, outbox = Windows(sharding.min_length), np.array(sharding.hot_keys, np.int64), _Outbox(group)
+
+    def thinned(excerpts: Excerpts) -> Excerpts:
+        needless, spans = excerpts.copies()
+        copies.extend(spans.tobytes())
+        return excerpts.take(~needless)
+
     for batch in batches:
-        doc_ids, variants = batch["doc_id"].to_numpy(), batch["variant"].to_numpy()
-        for data, offsets, anchors in _stretches(batch, layout):
-            keys = layout.key_hashes(data, anchors[0])
-            wanted = np.flatnonzero((keys % sharding.shards % passes == number) | _among(keys, hot_keys))
-            wanted = wanted[np.argsort(keys[wanted])]
-            anchors = tuple(values[wanted] for values in anchors)
-            rows = np.searchsorted(offsets, anchors[0], "right") - 1
-            built = layout.build(data, anchors, doc_ids[rows], variants[rows], offsets[rows])
-            entries, hashes, copies = _collapse(layout, built, keys[wanted], hot_keys)
-            layout.shards(entries)[:] = hashes % sharding.shards
-            yield from outbox.add(entries[layout.shards(entries) % passes == number])
-            if len(copies):
+        for data, offsets, anchors in _stretches(batch, windows):
+            keys, copies = hashes_at(data, anchors[0], windows.key), bytearray()
+            shards, hot = (keys % sharding.shards).astype(np.uint32), _among(keys.view(np.int64), hot_keys)
+            for is_hot, rows in enumerate(map(np.flatnonzero, [~hot & (shards % passes == number), hot])):
+                if not len(rows):
+                    continue
+                excerpts = _excerpts(batch, data, offsets, *(values[rows] for values in (*anchors, shards)))
+                excerpts = thinned(excerpts.without_periods(windows.length))
+                if is_hot:
+                    excerpts = windows.singly(excerpts)
+                    texts, starts = from_binary(excerpts.texts)
+                    excerpts.origins["shard"] = hashes_at(texts, starts[:-1], windows.length) % sharding.shards
+                    excerpts = thinned(excerpts.take(excerpts.origins["shard"] % passes == number))
+                yield from outbox.add(excerpts)
+            if copies:
                 carrier = zlib.crc32(copies) % sharding.shards
-                yield pa.RecordBatch.from_pylist([{"shard": carrier, "spans": copies.tobytes()}], _ROUTED)
+                yield pa.RecordBatch.from_pylist([{"shard": carrier, "spans": copies}], _ROUTED)
     yield from outbox.send()
 
 
-def _relay(sharding: Sharding, group: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    layout = Entries(sharding.min_length)
-    outbox = _Outbox(layout, group)
+def _excerpts(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, *anchors: np.ndarray) -> Excerpts:
+    places, starts, ends, shards = anchors
+    texts = np.repeat(np.arange(batch.num_rows), np.diff(np.searchsorted(starts, offsets)))
+    names = [batch[name].to_numpy()[texts] for name in ("doc_id", "variant")]
+    fields = [*names, starts - offsets[texts], ends - offsets[texts], shards, ends - starts, places - starts]
+    return Excerpts.cut(data, starts, np.asarray(np.rec.fromarrays(fields, ORIGIN)).view(ORIGIN))
+
+
+def _among(keys: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
+    if not len(sorted_keys):
+        return np.zeros(len(keys), dtype=bool)
+    return sorted_keys.take(np.searchsorted(sorted_keys, keys), mode="clip") == keys
+
+
+def _relay(group: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    outbox = _Outbox(group)
     for row in _rows_of(batches):
-        if row["entries"]:
-            yield from outbox.add(layout.decompress(row["entries"], row["count"]))
+        if row["parcel"]:
+            yield from outbox.add(Excerpts.unpacked(row["parcel"], row["count"]))
         else:
             yield pa.RecordBatch.from_pylist([row], _ROUTED)
     yield from outbox.send()
@@ -251,62 +281,56 @@ def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row for part in parts for row in part.to_pylist())
 
 
-def _collapse(layout: Entries, entries: np.ndarray, keys: np.ndarray, hot_keys: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Of entries in the order of their keys' hashes: those to send, the hash to send each by, and the copies' spans."""
-    sizes = np.diff(runs_of(keys)[1])
-    alone = np.repeat(sizes == 1, sizes) & ~_among(keys, hot_keys)
-    others, copies = layout.without_copies(suffix_array(entries[~alone]))
-    other_keys = layout.hashes(others, layout.key)
-    hot = _among(other_keys, hot_keys)
-    windows, window_copies = layout.without_copies(suffix_array(layout.single_windows(others[hot])))
-    return (
-        np.concatenate([entries[alone], others[~hot], windows]),
-        np.concatenate([keys[alone], other_keys[~hot], layout.hashes(windows, layout.length)]),
-        np.concatenate([copies, window_copies]),
-    )
-
-
-def _among(keys: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
-    keys = keys.view(np.int64)
-    return np.searchsorted(sorted_keys, keys, "right") > np.searchsorted(sorted_keys, keys)
-
-
 def _scan(routed: DataFrame, sharding: Sharding, folder: str | None = None) -> DataFrame:
-    """Run each shard's family. Gives covered spans (start << 32 | end) and, with a folder, the files of its levels."""
+    """Run each shard's family. Gives documents' covered spans and, with a folder, the files of all levels."""
 
     def scan_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, own in groupby(_rows_of(batches), key=lambda row: row["shard"]):
             yield from _scan_shard(shard, own, sharding, folder)
 
     arriving = routed.repartition("shard").sortWithinPartitions("shard", F.isnull("level"))
-    return arriving.mapInArrow(scan_shards, "doc_id BIGINT, variant BIGINT, span BIGINT, shard BIGINT, level STRING")
+    return arriving.mapInArrow(scan_shards, from_arrow_schema(_SCANNED))
 
 
 def _scan_shard(shard: int, rows: Iterator[dict], sharding: Sharding, folder: str | None) -> Iterator[pa.RecordBatch]:
-    """Stored levels come first among a shard's rows, and then the new entries."""
-    layout = Entries(sharding.min_length)
-    family, stored, waiting = LevelFamily(layout), {}, bytearray()
+    """Stored levels come first among a shard's rows, and then the new excerpts."""
+    windows = Windows(sharding.min_length)
+    family, stored, waiting, count, found = LevelFamily(windows), {}, [], 0, bytearray()
     for row in rows:
         if row["level"]:
-            stored[row["level"]] = np.frombuffer(map_file(f"{folder}/{row['level']}"), layout.dtype)
-            family = LevelFamily(layout, stored.values())
-        elif row["spans"]:
-            yield _span_rows(np.frombuffer(row["spans"], SPAN))
-        elif row["entries"]:
-            waiting += layout.decompress(row["entries"], row["count"]).data
-            if len(waiting) >= sharding.batch_entries * layout.dtype.itemsize:
-                yield _span_rows(family.add(np.frombuffer(waiting, layout.dtype)))
-                waiting = bytearray()
+            excerpts = Excerpts.unpacked(map_file(f"{folder}/{row['level']}"), row["count"])
+            stored[row["level"]] = SuffixArray.of_ordered(excerpts, windows.key)
+            family = LevelFamily(windows, stored.values())
+        elif row["parcel"]:
+            waiting.append(Excerpts.unpacked(row["parcel"], row["count"]))
+            if (count := count + row["count"]) >= sharding.batch_size:
+                found += family.add(Excerpts.joined(waiting)).tobytes()
+                waiting, count = [], 0
+        found += row["spans"] or b""
+        if len(found) >= SUFFIXES_PER_SHARD * SPAN.itemsize:
+            yield _span_rows(found)
+            found = bytearray()
     if waiting:
-        yield _span_rows(family.add(np.frombuffer(waiting, layout.dtype)))
+        found += family.add(Excerpts.joined(waiting)).tobytes()
+    if found:
+        yield _span_rows(found)
     for level in family.levels if folder else []:
         if not (name := next((name for name, known in stored.items() if known is level), None)):
-            with create_file(f"{folder}/{(name := f'levels/{shard}-{uuid.uuid4().hex}')}") as sink:
-                sink.write(level.view(np.uint8))
-        yield pa.RecordBatch.from_pylist([{"shard": shard, "level": name}], _SCANNED)
-
-
-def _span_rows(spans: np.ndarray) -> pa.RecordBatch:
-    packed = spans["start"].astype(np.int64) << 32 | spans["end"]
-    no_level = [pa.nulls(len(spans), pa.int64()), pa.nulls(len(spans), pa.string())]
-    return pa.record_batch([spans["doc_id"].copy(), spans["variant"].astype(np.int64), packed, *no_level], _SCANNED)
+            name = f"levels/{shard}-{uuid.uuid4().hex}"
+            with create_file(f"{folder}/{name}") as sink:
+                sink.write(level.excerpts.take(level.suffixes).packed())
+        yield pa.RecordBatch.from_pylist([{"shard": shard, "count": len(level.keys), "level": name}], _SCANNED)
+
+
+def _span_rows(found: bytearray) -> pa.RecordBatch:
+    """One row per document, with its spans united where they touch, each as start << 32 | end."""
+    spans = np.frombuffer(found, SPAN)
+    spans = spans.take(np.lexsort((spans["variant"].astype(np.uint64) << 32 | spans["start"], spans["doc_id"])))
+    text = np.cumsum(opens_run(spans["doc_id"]) | opens_run(spans["variant"])) << 32
+    ends = np.maximum.accumulate(text | spans["end"])
+    firsts = np.flatnonzero(np.append(True, (text | spans["start"])[1:] > ends[:-1]))
+    united = spans["start"][firsts].astype(np.int64) << 32 | np.maximum.reduceat(ends, firsts) & 0xFFFFFFFF
+    borders = runs_of(text[firsts])[1]
+    names = [spans[name][firsts[borders[:-1]]].astype(np.int64) for name in ("doc_id", "variant")]
+    no_level = [pa.nulls(len(borders) - 1, kind) for kind in _SCANNED.types[3:]]
+    return pa.record_batch([*names, to_binary(united, borders), *no_level], _SCANNED)

@@ -2,242 +2,244 @@
 
 A *window* is a string of the shortest length that counts as a match. Each window has an *anchor*: the place of
 its inner key with the smallest hash. Equal windows have equal anchors, so indexing only the suffixes that start
-at anchors, one in fourteen, misses no match. An entry carries the bytes of all its anchor's windows. Entries thus
-sort in suffix order, and any match is confirmed on the text itself without fetching a document.
+at anchors, one in fourteen, misses no match. A suffix travels with its *excerpt*, the bytes of all its anchor's
+windows, so any match is confirmed on the text itself without fetching a document.
 """
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow.compute as pc
 
-from tickerloom.llm.arrays import mix, opens_run, ranges, runs_of
+from tickerloom.llm.arrays import from_binary, mix, offsets_of, opens_run, ranges, runs_of, to_binary
 
 # A covered range of bytes. ``variant`` tells apart different texts that share an id.
 SPAN = np.dtype([("doc_id", "<i8"), ("variant", "<u4"), ("start", "<u4"), ("end", "<u4")])
 
-# Flipping the sign bit makes the bytes of signed ids sort like the ids.
-_SIGN = np.uint64(1 << 63)
+# An excerpt's origin. Its span is longer than its ``size`` where periodic text repeats it over and over.
+ORIGIN = np.dtype([*SPAN.descr, ("shard", "<u4"), ("size", "<u2"), ("anchor", "<u2")])
 
 # Anchors are chosen in blocks that stay in the processor's cache, and whose places fit in 16 bits.
-_BLOCK = 60_000
+_BLOCK = 30_000
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Entries:
-    """Builds and reads index entries for one match length. An array of entries is an array of byte strings.
+class Excerpts(NamedTuple):
+    """The text that an index holds: one excerpt per indexed suffix."""
 
-    An entry is the suffix from its anchor on, the bytes before the anchor, how far its windows reach to the left
-    and right of the key, and its origin. ``extra`` is how much further periodic text repeats the same entry.
-    """
+    origins: np.ndarray
+    texts: pa.BinaryArray
+
+    @staticmethod
+    def cut(data: np.ndarray, starts: np.ndarray, origins: np.ndarray) -> "Excerpts":
+        """Excerpts overlap. So they are copied out at one width, and then rid of what lies beyond their size."""
+        width = int(origins["size"].max(initial=1))
+        wide = _strings_at(np.pad(data, (0, width)), starts, width)
+        borders = np.arange(2 * len(starts) + 1) // 2 * width
+        borders[1::2] += origins["size"]
+        return Excerpts(origins, to_binary(wide.view(np.uint8), borders).take(np.arange(0, 2 * len(starts), 2)))
+
+    @staticmethod
+    def joined(parts: list["Excerpts"]) -> "Excerpts":
+        origins = np.concatenate([part.origins.view(np.uint8) for part in parts]).view(ORIGIN)
+        return Excerpts(origins, pa.concat_arrays([part.texts for part in parts]))
+
+    @staticmethod
+    def unpacked(packed: bytes | pa.Buffer, count: int) -> "Excerpts":
+        stream = pa.CompressedInputStream(pa.py_buffer(packed), "zstd")
+        planes = np.frombuffer(stream.read_buffer(count * ORIGIN.itemsize), np.uint8).reshape(-1, count)
+        origins = planes.T.copy().view(ORIGIN).ravel()
+        offsets = offsets_of(origins["size"])
+        return Excerpts(origins, to_binary(np.frombuffer(stream.read_buffer(offsets[-1]), np.uint8), offsets))
+
+    def packed(self) -> bytes:
+        """Compressed, with the origins laid out byte plane by byte plane."""
+        planes = self.origins.view(np.uint8).reshape(-1, ORIGIN.itemsize).T.copy()
+        return b"".join(pa.compress(part, "zstd") for part in (planes, from_binary(self.texts)[0]))
+
+    def take(self, rows: np.ndarray) -> "Excerpts":
+        rows = np.flatnonzero(rows) if rows.dtype == bool else rows
+        return Excerpts(self.origins.take(rows), self.texts.take(rows))
+
+    def copies(self) -> tuple[np.ndarray, np.ndarray]:
+        """Which excerpts add nothing to an index, and the spans of those that a document with a smaller id has too."""
+        codes = self.texts.dictionary_encode().indices.to_numpy()
+        covered = _in_later_document(codes, self.origins["doc_id"])
+        # What is left of a repeated row is needed only once.
+        rivals = np.flatnonzero(~covered & (np.bincount(codes[~covered])[codes] > 1))
+        alike = np.column_stack([codes[rivals], *(self.origins[name][rivals] for name in ("variant", "start", "end"))])
+        needless = covered.copy()
+        needless[np.delete(rivals, np.unique(alike, axis=0, return_index=True)[1])] = True
+        return needless, _spans(self.origins.compress(covered))
+
+    def without_periods(self, longest: int) -> "Excerpts":
+        """For excerpts in text order: let one stand for equal ones that follow in steps of at most ``longest``."""
+        origins, goes_on = self.origins, np.zeros(len(self.texts), dtype=bool)
+        goes_on[1:] = origins["start"][1:] - origins["start"][:-1] <= longest
+        goes_on &= ~opens_run(origins["doc_id"]) & ~opens_run(origins["variant"])
+        goes_on[1:] &= pc.equal(self.texts[1:], self.texts[:-1]).to_numpy(zero_copy_only=False)
+        firsts = np.flatnonzero(~goes_on)
+        merged = self.take(firsts)
+        merged.origins["end"] = np.maximum.reduceat(origins["end"], firsts)
+        return merged
+
+
+class Windows:
+    """Anchors, keys and matches for one length of window."""
 
     def __init__(self, length: int):
-        if not 16 <= length <= 480:
-            raise ValueError("The shortest match must have 16 to 480 bytes.")
+        if not 16 <= length <= 10_000:
+            raise ValueError("The shortest match must have 16 to 10,000 bytes.")
         self.length, self.key = length, 8 * (length // 16)
-        self.reach = length - self.key
-        context = [("suffix", "u1", length), ("before", "u1", self.reach), ("left", "u1"), ("right", "u1")]
-        origin = [("doc", ">u8"), ("variant", "<u4"), ("at", "<u4"), ("extra", "<u4")]
-        self._record = np.dtype([*context, *origin, ("shard", "<u4")])
-        self._context = np.dtype(context).itemsize
-        self._in_suffix = np.tri(self.reach + 1, length, self.key - 1, bool)
-        self._in_before = np.tri(self.reach + 1, self.reach, -1, bool)[:, ::-1].copy()
-        self.dtype = np.dtype(f"S{self._record.itemsize}")
 
     def anchors(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each anchor's place in the texts' bytes, and where its first and its last window start."""
-        chosen = np.full(len(data), -1, np.int32)
+        """Each anchor's place in the texts' bytes, and where its excerpt starts and ends."""
+        chosen = np.empty(len(data), np.int32)
         for start in range(0, len(data) - self.length + 1, _BLOCK):
             best = self._best_keys(data[start : start + _BLOCK + self.length - 1])
             chosen[start : start + len(best)] = best + start
         too_late = np.maximum(offsets[1:] - self.length + 1, offsets[:-1])
         chosen[ranges(too_late, offsets[1:] - too_late)] = -1
         places, borders = runs_of(chosen)
-        return places[places >= 0], borders[:-1][places >= 0], borders[1:][places >= 0] - 1
-
-    def key_hashes(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return _hash_words(_words(data)[places + step] for step in range(0, self.key, 8))
-
-    def hashes(self, entries: np.ndarray, size: int) -> np.ndarray:
-        """Hashes of about the first ``size`` bytes of each suffix. For the key's size they equal ``key_hashes``."""
-        whole_words = entries.view(self._record)["suffix"][:, : size // 8 * 8]
-        return _hash_words(np.ascontiguousarray(whole_words).view("<u8").T)
-
-    def build(self, data: np.ndarray, anchors: tuple[np.ndarray, ...], doc_ids, variants, starts) -> np.ndarray:
-        """The entries of some anchors. ``starts`` says where each one's document begins in ``data``."""
-        places, first, last = anchors
-        left, right = places - first, last + self.reach - places
-        around = sliding_window_view(np.pad(data, self.length), self.length + self.reach)[places + self.key]
-        fields = np.zeros(len(places), self._record)
-        fields["suffix"] = around[:, self.reach :] * self._in_suffix.take(right, axis=0)
-        fields["before"] = around[:, : self.reach] * self._in_before.take(left, axis=0)
-        fields["left"], fields["right"] = left, right
-        fields["doc"], fields["variant"], fields["at"] = doc_ids.view(np.uint64) ^ _SIGN, variants, places - starts
-        return fields.view(self.dtype)
-
-    def single_windows(self, entries: np.ndarray) -> np.ndarray:
-        """One entry per window, anchored at the window's own start."""
-        fields = entries.view(self._record)
-        left = fields["left"].astype(np.int64)
-        counts = left + fields["right"] - self.reach + 1
-        rows, shifts = np.repeat(np.arange(len(entries)), counts), ranges(self.reach - left, counts)
-        single = entries[rows].view(self._record)
-        in_text_order = np.hstack([fields["before"], fields["suffix"]])
-        single["suffix"] = sliding_window_view(in_text_order, self.length, axis=1)[rows, shifts]
-        single["before"], single["left"], single["right"] = 0, 0, self.reach
-        single["at"] = single["at"] + shifts - self.reach
-        return single.view(self.dtype)
-
-    def compress(self, entries: np.ndarray) -> bytes:
-        """Entries for a shuffle: their numbers byte plane by byte plane, and their text without the padding."""
-        table = entries.view(np.uint8).reshape(len(entries), -1)
-        text, numbers = table[:, : self._context - 2], table[:, self._context - 2 :]
-        parts = [numbers.T.tobytes(), text[self._used_bytes(numbers)]]
-        return b"".join(pa.compress(part, "zstd", asbytes=True) for part in parts)
-
-    def decompress(self, packed: bytes, count: int) -> np.ndarray:
-        stream = pa.CompressedInputStream(pa.py_buffer(packed), "zstd")
-        data = np.frombuffer(stream.read(count * self.dtype.itemsize), np.uint8)
-        table = np.zeros((count, self.dtype.itemsize), np.uint8)
-        text, numbers = table[:, : self._context - 2], table[:, self._context - 2 :]
-        numbers[:] = data[: numbers.size].reshape(-1, count).T
-        text[self._used_bytes(numbers)] = data[numbers.size :]
-        return table.view(self.dtype).ravel()
-
-    def keys(self, entries: np.ndarray) -> np.ndarray:
-        return _leading(entries, self.key)
-
-    def shards(self, entries: np.ndarray) -> np.ndarray:
-        """A view of the shards that the entries are addressed to."""
-        return entries.view(self._record)["shard"]
-
-    def without_copies(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of sorted entries: those that no earlier document has too, and the spans that the others cover."""
-        entries = self._without_periods(entries)
-        copies = self.are_copies(entries)
-        return entries[~copies], self.whole_spans(entries[copies])
-
-    def are_copies(self, entries: np.ndarray) -> np.ndarray:
-        """For sorted entries: whether a document with a smaller id has the same windows."""
-        return _in_later_document(_leading(entries, self._context), entries.view(self._record)["doc"])
-
-    def whole_spans(self, entries: np.ndarray) -> np.ndarray:
-        fields = entries.view(self._record)
-        return self._spans(entries, fields["left"], fields["right"])
-
-    def partial_spans(self, entries: np.ndarray) -> np.ndarray:
-        """Compare sorted entries window by window. All windows of an entry overlap, so its matches form one span."""
-        fields = entries.view(self._record)
-        docs, lefts, rights = fields["doc"].astype(np.uint64), fields["left"].copy(), fields["right"].copy()
-        left, right = np.full((2, len(entries)), -1)
-        for back in range(self.reach + 1):
-            rows = np.flatnonzero((lefts >= back) & (rights >= self.reach - back))
-            parts = [fields["suffix"][rows, : self.length - back], fields["before"][rows, self.reach - back :]]
-            windows = np.hstack(parts).view(f"S{self.length}").ravel()
-            order = np.argsort(windows, kind="stable")
-            matched = rows[order][_in_later_document(windows[order], docs[rows[order]])]
-            left[matched], right[matched] = back, np.maximum(right[matched], self.reach - back)
-        return self._spans(entries[left >= 0], left[left >= 0], right[left >= 0])
-
-    def _used_bytes(self, numbers: np.ndarray) -> np.ndarray:
-        """Which bytes of ``suffix`` and ``before`` are text, given ``left`` and ``right`` as the first two columns."""
-        return np.hstack([self._in_suffix.take(numbers[:, 1], axis=0), self._in_before.take(numbers[:, 0], axis=0)])
-
-    def _spans(self, entries: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        fields, spans = entries.view(self._record), np.empty(len(entries), SPAN)
-        spans["doc_id"], spans["variant"] = (fields["doc"] ^ _SIGN).view(np.int64), fields["variant"]
-        spans["start"], spans["end"] = fields["at"] - left, fields["at"] + fields["extra"] + self.key + right
-        return spans
-
-    def _without_periods(self, entries: np.ndarray) -> np.ndarray:
-        """Let one entry stand for equal ones of its document that follow so closely that their windows touch."""
-        opens = opens_run(_leading(entries, self._record.fields["at"][1]))
-        if opens.all():
-            return entries
-        fields = entries.view(self._record)
-        starts = np.cumsum(opens) << 33 | fields["at"]
-        order = np.argsort(starts, kind="stable")
-        starts, ends = starts[order], np.maximum.accumulate((starts + fields["extra"])[order])
-        firsts = np.flatnonzero(np.append(True, starts[1:] > ends[:-1] + self.length))
-        merged = entries[order[firsts]]
-        merged.view(self._record)["extra"] = np.maximum.reduceat(ends, firsts) - starts[firsts]
-        return merged
+        return places[places >= 0], borders[:-1][places >= 0], borders[1:][places >= 0] + self.length - 1
+
+    def singly(self, excerpts: Excerpts) -> Excerpts:
+        """One excerpt per window, anchored at the window's own start."""
+        data, offsets = from_binary(excerpts.texts)
+        counts = np.diff(offsets) - self.length + 1
+        origins, shifts = np.repeat(excerpts.origins, counts), ranges(np.zeros_like(counts), counts)
+        origins["end"] = origins["end"] - origins["size"] + self.length + shifts
+        origins["start"], origins["size"], origins["anchor"] = origins["start"] + shifts, self.length, 0
+        texts = _strings_at(data, ranges(offsets[:-1], counts), self.length)
+        return Excerpts(origins, to_binary(texts.view(np.uint8), np.arange(len(texts) + 1) * self.length))
+
+    def matches(self, excerpts: Excerpts) -> np.ndarray:
+        """The spans of all windows that an excerpt from a document with a smaller id has too."""
+        windows = self.singly(excerpts)
+        covered = _in_later_document(windows.texts.dictionary_encode().indices.to_numpy(), windows.origins["doc_id"])
+        return _spans(windows.origins.compress(covered))
 
     def _best_keys(self, block: np.ndarray) -> np.ndarray:
         """For each window of a block: the place of the leftmost of its keys with the smallest hash."""
         words, count = _words(block).copy(), len(block) - self.key + 1
-        hashes = np.zeros(count, np.uint64)
-        for step in range(0, self.key, 8):
+        hashes = words[:count] * _GOLDEN
+        for step in range(8, self.key, 8):
             hashes += words[step : step + count]
-            hashes *= np.uint64(0x9E3779B97F4A7C15)
+            hashes *= _GOLDEN
         best, width = hashes.view("<u4")[1::2] & 0xFFFF0000 | np.arange(count, dtype=np.uint32), 1
-        while step := min(width, self.reach + 1 - width):
+        while step := min(width, self.length - self.key + 1 - width):
             best, width = np.minimum(best[:-step], best[step:]), width + step
         return best & 0xFFFF
 
 
-def suffix_array(entries: np.ndarray) -> np.ndarray:
-    """Entries in suffix order. Sorting by the first eight bytes as a number leaves little to the string sort."""
-    return merge_sorted([entries[np.argsort(_leading(entries, 8).view(">u8").astype(np.uint64))]])
-
-
-def merge_sorted(arrays: list[np.ndarray]) -> np.ndarray:
-    """NumPy's stable sort of strings merges the sorted stretches that it finds."""
-    entries = np.concatenate(arrays)
-    return entries[np.argsort(entries, kind="stable")]
+class SuffixArray(NamedTuple):
+    """Excerpts, their numbers in the order of their suffixes, and those suffixes' keys, which decide the order."""
+
+    excerpts: Excerpts
+    suffixes: np.ndarray
+    keys: np.ndarray
+
+    @staticmethod
+    def of(excerpts: Excerpts, depth: int) -> "SuffixArray":
+        """Sorting by the first eight bytes as a number leaves little to do for the string sort."""
+        data, offsets = from_binary(excerpts.texts)
+        starts = offsets[:-1] + excerpts.origins["anchor"]
+        roughly = np.argsort(_words(data)[starts].byteswap())
+        return SuffixArray(excerpts, roughly, _strings_at(data, starts[roughly], depth))._sorted()
+
+    @staticmethod
+    def of_ordered(excerpts: Excerpts, depth: int) -> "SuffixArray":
+        """The array of excerpts that already stand in suffix order, as those of a stored level do."""
+        data, offsets = from_binary(excerpts.texts)
+        keys = _strings_at(data, offsets[:-1] + excerpts.origins["anchor"], depth)
+        return SuffixArray(excerpts, np.arange(len(keys)), keys)
+
+    def merged(self, other: "SuffixArray") -> "SuffixArray":
+        suffixes = np.concatenate([self.suffixes, other.suffixes + len(self.suffixes)])
+        keys = np.concatenate([self.keys, other.keys])
+        return SuffixArray(Excerpts.joined([self.excerpts, other.excerpts]), suffixes, keys)._sorted()
+
+    def merge_scan(self, other: "SuffixArray") -> list[np.ndarray]:
+        """Walk both arrays in step. For the suffixes of each: whether the other array has one with the same key."""
+        keys = np.concatenate([self.keys, other.keys])
+        order = np.argsort(keys, kind="stable")
+        runs, is_own = np.cumsum(_opens_key(keys.take(order))), order < len(self.keys)
+        shared, meets = np.zeros((2, len(keys) + 1), dtype=bool)
+        shared[runs[1:][(runs[1:] == runs[:-1]) & (is_own[1:] != is_own[:-1])]] = True
+        meets[order] = shared[runs]
+        return np.split(meets[:-1], [len(self.keys)])
+
+    def without(self, rows: np.ndarray) -> "SuffixArray":
+        stays = np.ones(len(self.suffixes), dtype=bool)
+        stays[rows] = False
+        ranks = np.flatnonzero(stays[self.suffixes])
+        return SuffixArray(self.excerpts.take(stays), offsets_of(stays)[self.suffixes[ranks]], self.keys.take(ranks))
+
+    def _sorted(self) -> "SuffixArray":
+        """NumPy's stable sort of strings merges the sorted stretches that it finds."""
+        order = np.argsort(self.keys, kind="stable")
+        return SuffixArray(self.excerpts, self.suffixes[order], self.keys.take(order))
 
 
 class LevelFamily:
     """Suffix arrays of geometrically falling sizes (Bentley and Saxe, 1980), which never change once built.
 
-    A batch meets only a logarithmic number of levels, and an entry is merged only a logarithmic number of times.
+    A batch meets only a logarithmic number of levels, and a suffix is merged only a logarithmic number of times.
     """
 
-    def __init__(self, layout: Entries, levels: Iterable[np.ndarray] = ()):
-        self._layout = layout
-        self.levels = sorted(levels, key=len, reverse=True)
+    def __init__(self, windows: Windows, levels: Iterable[SuffixArray] = ()):
+        self._windows = windows
+        self.levels = sorted(levels, key=_size_class, reverse=True)
 
-    def add(self, entries: np.ndarray) -> np.ndarray:
+    def add(self, excerpts: Excerpts) -> np.ndarray:
         """Index a batch, and return the spans that its matches cover.
 
         Of two matching documents the one with the larger id is covered, whichever came first.
         """
-        batch, own_copies = self._layout.without_copies(suffix_array(entries))
-        batch, matches = self._merge_scan(batch)
-        while self.levels and len(self.levels[-1]).bit_length() <= len(batch).bit_length():
-            batch = merge_sorted([self.levels.pop(), batch])
-        if len(batch):
+        batch = SuffixArray.of(excerpts, self._windows.key)
+        opens = _opens_key(batch.keys)
+        meets, met = ~(opens & np.append(opens[1:], True)), []
+        for level in self.levels:
+            own, theirs = batch.merge_scan(level)
+            meets |= own
+            met.append(level.excerpts.take(level.suffixes[theirs]))
+
+        involved = batch.suffixes[meets]
+        together = Excerpts.joined([*met, excerpts.take(involved)])
+        needless, copies = together.copies()
+        spans = np.concatenate([copies, self._windows.matches(self._contested(together.take(~needless)))])
+
+        batch = batch.without(involved[needless[len(needless) - len(involved) :]])
+        while self.levels and _size_class(self.levels[-1]) <= _size_class(batch):
+            batch = self.levels.pop().merged(batch)
+        if len(batch.keys):
             self.levels.append(batch)
-        return np.concatenate([own_copies, *matches])
+        return spans
 
-    def _merge_scan(self, batch: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Walk the batch's sorted keys along each level, and compare the entries that meet on a key."""
-        layout = self._layout
-        keys, borders = runs_of(layout.keys(batch))
-        meets, met = np.diff(borders) > 1, []
-        for level in self.levels:
-            known = layout.keys(level)
-            low = np.searchsorted(known, keys)
-            found = known[np.minimum(low, len(known) - 1)] == keys
-            met.append(level[ranges(low[found], np.searchsorted(known, keys[found], "right") - low[found])])
-            meets |= found
+    def _contested(self, excerpts: Excerpts) -> Excerpts:
+        """Once copies are gone, only excerpts that still share their key need comparing window by window."""
+        data, offsets = from_binary(excerpts.texts)
+        hashes = hashes_at(data, offsets[:-1] + excerpts.origins["anchor"], self._windows.key)
+        _, key, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        return excerpts.take(counts[key] > 1)
+
+
+def hashes_at(data: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the whole eight-byte words among the ``size`` bytes at each place."""
+    hashes = np.zeros(len(places), np.uint64)
+    for word in _strings_at(data, places, size // 8 * 8).view("<u8").reshape(-1, size // 8).T:
+        hashes = (hashes ^ hashes >> 29 ^ word) * _GOLDEN
+    return mix(hashes)
 
-        involved = np.flatnonzero(np.repeat(meets, np.diff(borders)))
-        together = np.concatenate([batch[involved], *met])
-        order = np.argsort(together, kind="stable")
-        together, is_new = together[order], order < len(involved)
-        copies = layout.are_copies(together)
 
-        firsts, (_, groups) = together[~copies], runs_of(layout.keys(together[~copies]))
-        news = np.append(0, np.cumsum(is_new[~copies]))[groups]
-        undecided = np.repeat((np.diff(groups) > 1) & (np.diff(news) > 0), np.diff(groups))
-        spans = [layout.whole_spans(together[copies]), layout.partial_spans(firsts[undecided])]
-        return np.delete(batch, involved[order[copies & is_new]]), spans
+def _size_class(level: SuffixArray) -> int:
+    return len(level.keys).bit_length()
 
 
-def _leading(strings: np.ndarray, size: int) -> np.ndarray:
-    """A view of each string's first bytes."""
-    return strings.view({"names": ["head"], "formats": [f"S{size}"], "itemsize": strings.itemsize})["head"]
+def _strings_at(data: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    return np.ndarray(max(len(data) - size + 1, 0), f"S{size}", data, strides=1)[places]
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -245,13 +247,16 @@ def _words(data: np.ndarray) -> np.ndarray:
     return np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=1)
 
 
-def _hash_words(columns: Iterable[np.ndarray]) -> np.ndarray:
-    hashes = np.uint64(0)
-    for column in columns:
-        hashes = mix(hashes + column)
-    return hashes
+def _opens_key(sorted_keys: np.ndarray) -> np.ndarray:
+    words = sorted_keys.view("<u8").reshape(-1, sorted_keys.itemsize // 8)
+    return np.logical_or.reduce([opens_run(word) for word in words.T])
+
+
+def _in_later_document(codes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    doc_ids, earliest = doc_ids.copy(), np.full(len(codes), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, codes, doc_ids)
+    return doc_ids > earliest[codes]
 
 
-def _in_later_document(sorted_values: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    starts = np.flatnonzero(opens_run(sorted_values))
-    return docs > np.repeat(np.minimum.reduceat(docs, starts), np.diff(starts, append=len(docs)))
+def _spans(origins: np.ndarray) -> np.ndarray:
+    return origins[list(SPAN.names)].astype(SPAN)
