@@ -211,6 +211,22 @@ def test_the_anomaly_sheet_keeps_free_text_intact(spark, odd_market, store):
     assert problems == {"problem", "unknown_feed", "unknown_series", "no_such_asset_or_position"}
 
 
+def test_rules_can_watch_any_stored_page(spark, store):
+    rows = quotes(spark, ("s", "2023-01-01", 2.0, 10.0), ("t", "2023-01-01", 1.0, 7.0))
+    feed = pages.STABLECOIN_SUMMARY
+    pages.store_drawdowns(store, rows)
+    pages.publish_stablecoin_summary(store, rows, frame(spark, "assets", [(n, "coin", "stablecoin") for n in "st"]))
+    watched = [("supply", False), ("supply", True), ("date", False)]
+    rules = frame(spark, "anomaly_rules", [(n, "", feed, "s", *rule, 4.0) for n, rule in enumerate(watched)])
+
+    status = pages.publish_anomalies(store, rows, rules, further_feeds=[feed])
+
+    assert_same_rows(
+        status.select("rule_id", "current_level", "triggered", "problem"),
+        [(0, 5.0, True, None), (1, 2**0.5, False, None), (2, None, False, "unknown_series")],
+    )
+
+
 @pytest.mark.parametrize("query", [anomalies.alert_outbox, anomalies.payloads_to_alerts])
 def test_a_rerun_repeats_no_alert(spark, odd_market, store, query):
     assert_same_rows(query(spark, odd_market, store.root), query(spark, odd_market, store.root))

@@ -1,7 +1,7 @@
 """Running a stream as repeatable updates of stored tables.
 
 Rows can be months late and none may be dropped, so no watermark could ever release state. State
-lives in partitioned tables instead of executor memory. Every update ignores repeats, so the batch
+lives in stored tables instead of executor memory. Every update ignores repeats, so the batch
 that Spark replays after a stop changes nothing twice.
 """
 
