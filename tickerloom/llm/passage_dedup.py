@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.files import Location
 from tickerloom.llm.arrays import from_binary, opens_run, runs_of, to_binary
+from tickerloom.llm.frames import shuffle_partitions
 from tickerloom.llm.suffix_arrays import ORIGIN, SPAN, Excerpts, LevelFamily, SuffixArray, Windows, hashes_at
 from tickerloom.runtime import checkpoint, release_shuffles
 from tickerloom.task_files import create_file, map_file
@@ -76,7 +77,7 @@ def remove_repeated_passages(
     sharding = _plan_shards(texts, min_length, shard_size)
     found = []
     for number in range(passes):
-        found.append(checkpoint(_scan(_route(texts, sharding, number, passes), sharding)))
+        found.append(checkpoint(_scan(_route(texts, sharding, number, passes), sharding, passes)))
         release_shuffles(docs.sparkSession)
     return cut_spans(docs, reduce(DataFrame.union, found))
 
@@ -109,7 +110,7 @@ class SuffixIndex:
             levels = latest.select("shard", "count", "level").dropna()
             routed = routed.unionByName(levels, allowMissingColumns=True)
         name = f"batches/{uuid.uuid4().hex}"
-        _scan(routed, sharding, self._folder.address()).write.parquet((self._folder / name).path)
+        _scan(routed, sharding, folder=self._folder.address()).write.parquet((self._folder / name).path)
         (commits / f"{done + 1}.txt").create(name)
         return spark.read.parquet((self._folder / name).path).select("doc_id", "variant", "spans").dropna()
 
@@ -281,14 +282,17 @@ def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row for part in parts for row in part.to_pylist())
 
 
-def _scan(routed: DataFrame, sharding: Sharding, folder: str | None = None) -> DataFrame:
+def _scan(routed: DataFrame, sharding: Sharding, passes: int = 1, folder: str | None = None) -> DataFrame:
     """Run each shard's family. Gives documents' covered spans and, with a folder, the files of all levels."""
 
     def scan_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, own in groupby(_rows_of(batches), key=lambda row: row["shard"]):
             yield from _scan_shard(shard, own, sharding, folder)
 
-    arriving = routed.repartition("shard").sortWithinPartitions("shard", F.isnull("level"))
+    # Shards are dealt out in turn. Hashing so few, large keys would give some tasks several times their share.
+    tasks = min(shuffle_partitions(routed), sharding.shards // passes + 1)
+    dealt = routed.repartitionById(tasks, F.expr(f"int(shard DIV {passes} % {tasks})"))
+    arriving = dealt.sortWithinPartitions("shard", F.isnull("level"))
     return arriving.mapInArrow(scan_shards, from_arrow_schema(_SCANNED))
 
 
