@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, documents, odd_rows, prose
 from tickerloom.llm.exact_dedup import drop_exact_copies, exact_copies
+from tickerloom.llm.frames import keep_rows, read_corpus, row_key
+from tickerloom.runtime import checkpoint
 
 RESULT = ["doc_id", "keep_id", "group_size", "kept"]
 
@@ -64,6 +66,15 @@ def test_dropping_leaves_one_whole_row_per_text(spark):
     )
 
 
+def test_dropping_shuffles_the_texts_once(spark, sample_corpus, as_if_large, capsys):
+    docs = read_corpus(spark, sample_corpus, "documents")
+    kept = checkpoint(docs.select(row_key("text").alias("row_key")))
+
+    keep_rows(docs, row_key("text"), kept, once=True).explain()
+
+    assert capsys.readouterr().out.count("Exchange") == len(["texts", "keys"])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_exact_copies(documents(spark, [])).isEmpty()
     assert exact_copies(documents(spark, [])).isEmpty()

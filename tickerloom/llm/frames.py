@@ -30,8 +30,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def look_up(many: DataFrame, few: DataFrame, keys: list[str], spread_by: Column | str, how: str = "inner") -> DataFrame:
-    """Hash-join one row of ``few`` to each row of ``many``, in which one key may hold any share of the rows.
+def look_up(
+    many: DataFrame,
+    few: DataFrame,
+    keys: list[str],
+    spread_by: Column | str,
+    how: str = "inner",
+    strategy: str | None = None,
+) -> DataFrame:
+    """Join one row of ``few`` to each row of ``many``, in which one key may hold any share of the rows.
 
     A value of the first key that would fill more than half a partition is salted by ``spread_by``.
     ``many`` is read three times, so it should be a stored table or close to one.
@@ -40,7 +47,8 @@ def look_up(many: DataFrame, few: DataFrame, keys: list[str], spread_by: Column
     hot = hot_keys(many, keys[0], share)
     every_salt = F.explode(F.expr("sequence(0, coalesce(salts, 1) - 1)"))
     copies = few.join(hot, keys[0], "left").withColumn("salt", every_salt).drop("salts")
-    return with_salt(many, hot, spread_by).join(copies.hint("shuffle_hash"), [*keys, "salt"], how).drop("salt")
+    hinted = copies.hint(strategy) if strategy else copies
+    return with_salt(many, hot, spread_by).join(hinted, [*keys, "salt"], how).drop("salt")
 
 
 def row_key(*content: Column | str) -> Column:
@@ -53,8 +61,9 @@ def keep_rows(docs: DataFrame, key: Column, kept: DataFrame, once: bool = False)
 
     Verdicts are reached on narrow rows, and this is the only shuffle of the texts themselves.
     """
-    rows = docs.select(key.alias("row_key"), F.struct("*").alias("row"))
+    # Struct keys that differ in nullability get a cast, and the window and the join would each need a shuffle.
+    rows = docs.select(key.cast("string").alias("row_key"), F.struct("*").alias("row"))
     if once:
         copies = Window.partitionBy("row_key").orderBy(F.xxhash64(F.col("row").cast("string")))
         rows = rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
-    return rows.join(kept.select("row_key"), "row_key", "left_semi").select("row.*")
+    return rows.join(kept.select(F.col("row_key").cast("string")).distinct(), "row_key", "left_semi").select("row.*")

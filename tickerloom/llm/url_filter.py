@@ -88,7 +88,7 @@ def judge_urls(
     )
     probed = checkpoint(probe_filter(parsed, build_filter(listed, blocks), blocks))
     marked = listed.withColumn("listed", F.lit(True))
-    hits = look_up(probed.where("possible"), marked, ["canonical_url"], spread_by="row_no", how="left")
+    hits = look_up(probed.where("possible"), marked, ["canonical_url"], "row_no", "left", strategy="shuffle_hash")
     checked = hits.unionByName(probed.where("NOT possible"), allowMissingColumns=True).fillna({"listed": False})
     return checked.withColumn("fit", _best_rule(rules)).selectExpr(
         "page_id",
