@@ -43,5 +43,16 @@ def csv_fields(line: Column | str) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """A CSV field without the double quotes that enclose it."""
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")).otherwise(field)
+    """The text of a CSV field: without the double quotes that enclose it, and with those inside undoubled."""
+    inside = F.replace(F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
+
+
+def csv_line(cells: Column | str) -> Column:
+    """An array of texts as one CSV line, quoted only where needed. Null cells are empty."""
+
+    def quoted(cell: Column) -> Column:
+        doubled = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike('[,"\r\n]'), doubled).otherwise(cell)
+
+    return F.array_join(F.transform(cells, quoted), ",", "")

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import utc_text
-from tickerloom.operators import daily, quality
+from tickerloom.operators import daily, quality, spikes
 from tickerloom.runtime import checkpoint, in_parallel
 from tickerloom.sinks.asset_files import AssetFiles, read_asset_files
 from tickerloom.sinks.store import Store
@@ -61,18 +61,32 @@ def validate_stock_bars(store: Store, bars: DataFrame) -> DataFrame:
     return _overwrite_all(store, tables)[0]
 
 
+def quarantine_spikes(store: Store, coin_history: DataFrame) -> DataFrame:
+    """Put each distinct quote into the clean history or into the quarantine, and return what that does to each coin."""
+    marked = checkpoint(spikes.mark_spikes(coin_history))
+    tables = {
+        "coin_spike_quarantine": marked.where("is_spike").drop("is_spike"),
+        "coin_history_clean": marked.where("NOT is_spike").drop("is_spike"),
+        "coin_spike_effects": spikes.spike_effects(marked),
+    }
+    return _overwrite_all(store, tables)[-1]
+
+
+def coin_file_columns() -> dict[str, Column]:
+    """The titles that downstream readers expect in a coin's file, and the values of a quote below them."""
+    return {
+        "unix": F.col("unix_ms"),
+        "price(usd)": F.col("price"),
+        "market_cap(usd)": F.col("market_cap"),
+        "volume(usd)": F.col("volume"),
+        "utc": utc_text("unix_ms"),
+    }
+
+
 def export_coin_files(store: Store, quotes: DataFrame) -> DataFrame:
     """Write one CSV per coin in time order, and return what reading the files back gives."""
     page = store.page("coin_files")
-    # The header that downstream readers expect.
-    columns = {
-        "unix": "unix_ms",
-        "price(usd)": "price",
-        "market_cap(usd)": "market_cap",
-        "volume(usd)": "volume",
-        "utc": utc_text("unix_ms"),
-    }
-    order = ["unix_ms", "row_id"]
+    columns, order = coin_file_columns(), ["unix_ms", "row_id"]
     page.publish({"histories": AssetFiles(quotes.select("asset", *order, *daily.QUOTE_VALUES), "coin", columns, order)})
     schema = "unix_ms BIGINT, price DOUBLE, market_cap DOUBLE, volume DOUBLE, utc_text STRING"
     return read_asset_files(page, "coin", schema)

@@ -44,11 +44,15 @@ ANOMALY_TITLES = {
 }
 
 
-def publish_drawdown_sheet(store: Store, drawdowns: DataFrame, listed: Sequence[str]) -> None:
-    """Publish three labelled metric rows with a column per listed coin."""
+def drawdown_sheet(drawdowns: DataFrame, listed: Sequence[str]) -> Sheet:
+    """Three labelled metric rows with a column per listed coin."""
     titles = {"metric": None} | {f"level_{place}": asset for place, asset in enumerate(listed)}
-    sheet = wide_sheet(drawdown.drawdown_sheet(drawdowns, listed), titles, order_by="line_no")
-    store.page(DRAWDOWN).publish({"ath_drawdown": sheet, **last_updated(store.spark)})
+    return wide_sheet(drawdown.drawdown_sheet(drawdowns, listed), titles, order_by="line_no")
+
+
+def publish_drawdown_sheet(store: Store, drawdowns: DataFrame, listed: Sequence[str]) -> None:
+    """Publish the drawdowns of the listed coins, with the time of the run."""
+    store.page(DRAWDOWN).publish({"ath_drawdown": drawdown_sheet(drawdowns, listed), **last_updated(store.spark)})
 
 
 def read_drawdown_sheet(store: Store) -> DataFrame:
@@ -77,14 +81,19 @@ def publish_list_drawdowns(store: Store, prices: DataFrame, watchlists: DataFram
     return stored
 
 
+def comparison_sheet(prices: DataFrame, listed: Sequence[str], anchor: str = ANCHOR) -> Sheet:
+    """A row per date of the anchor, with the daily price of each listed coin."""
+    wide = spread(prices, alignment.anchor_dates(prices, anchor), listed, ["price"])
+    titles = {"date": "date"} | {f"price_{place}": asset for place, asset in enumerate(listed)}
+    return wide_sheet(wide, titles, order_by="date")
+
+
 def publish_comparison(store: Store, quotes: DataFrame, listed: Sequence[str], anchor: str = ANCHOR) -> DataFrame:
     """All coins' daily prices on the anchor's dates."""
     alignment.require_anchor(quotes, anchor)
     aligned = alignment.align(daily.daily_quotes(quotes, "price"), alignment.anchor_dates(quotes, anchor))
     stored = store.table(COMPARISON).overwrite(aligned)
-    wide = spread(stored, alignment.anchor_dates(stored, anchor), listed, ["price"])
-    titles = {"date": "date"} | {f"price_{place}": asset for place, asset in enumerate(listed)}
-    store.page(COMPARISON).publish({"time_histories": wide_sheet(wide, titles, order_by="date")})
+    store.page(COMPARISON).publish({"time_histories": comparison_sheet(stored, listed, anchor)})
     return stored
 
 

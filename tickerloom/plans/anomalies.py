@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs import alerts, pages
+from tickerloom.jobs import alerts, pages, sheet_alerts
 from tickerloom.operators import breaches, drawdown, estimates, rules, volatility
 from tickerloom.plans.inputs import Inputs
 from tickerloom.sinks.store import Store
@@ -28,6 +28,19 @@ def payloads_to_alerts(spark: SparkSession, data_dir: str, output: str | None =
     return alerts.alert_from_payloads(Store.open(spark, output), read("coin_payloads"), read("anomaly_rules"))
 
 
+def published_sheet_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the drawdown, comparison and stablecoin supply sheets, and hold rules against the files.
+
+    One row per rule: the first two coins' drawdowns, every stablecoin's last change of supply, and a two-sigma
+    gauge of each compared price. The status sheet and the alerts are written as well.
+    """
+    inputs, store = Inputs(spark, data_dir), Store.open(spark, output)
+    sheets = sheet_alerts.publish_watched_sheets(
+        store, inputs.quotes(), inputs.table("assets"), inputs.page_list("ath"), inputs.page_list("comparison")
+    )
+    return sheet_alerts.watch_sheets(store, sheets)
+
+
 def alert_outbox(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Queue the triggered rules for a mailer, as numbered lines per recipient.
 

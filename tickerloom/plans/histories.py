@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs import files, ingest
+from tickerloom.jobs import files, handoff, ingest
 from tickerloom.operators import daily, quality, revisions
 from tickerloom.plans.inputs import Inputs
 from tickerloom.runtime import on_all_cores
@@ -108,6 +108,16 @@ def stock_csv_export(spark: SparkSession, data_dir: str, output: str | None = No
     return files.export_stock_files(Store.open(spark, output), Inputs(spark, data_dir).bars())
 
 
+def csv_handoff_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep one CSV per asset current from the landed responses, and measure the assets from those files alone.
+
+    One row per file: its columns, records and filled cells, the asset's drawdown, and its correlation with the
+    anchor over 365 shared dates. An asset whose pulls all failed keeps its earlier file.
+    """
+    read = Inputs(spark, data_dir).table
+    return handoff.hand_off(Store.open(spark, output), read("coin_payloads"), read("stock_payloads"))
+
+
 def coin_pull_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every coin pull a verdict, to watch the health of the service.
 
@@ -170,6 +180,14 @@ def stock_bar_validation(spark: SparkSession, data_dir: str, output: str | None
     return quarantine.select("row_id", "asset", "trade_date", "reason")
 
 
+def price_spike_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Take out the quotes that stand over ten times above or below both neighbours, and store the rest.
+
+    One row per coin, with the number of rows on either side and its high and drawdown before and after.
+    """
+    return files.quarantine_spikes(Store.open(spark, output), Inputs(spark, data_dir).table("coin_history"))
+
+
 def coin_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the quote that stands for each coin's date, which is its first.
 

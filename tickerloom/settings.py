@@ -13,6 +13,10 @@ LOOKBACKS = (7, 30, 90, 365)
 COMPARISON_SHEET = ("korvantis", "elduvium", "zephrane", "quillon-2", "marrowick-network", "tessivar")
 CORRELATION_SHEET = ("korvantis", "elduvium", "^QZXV", "^VRLT", "BRLQ", "KX-Q.ZNB", "OQUSD")
 
+# Levels above which the watched sheets raise an alert: a drawdown, and a day's growth of a coin's supply.
+DRAWDOWN_ALERT = 0.8
+SUPPLY_GROWTH_ALERT = 0.01
+
 # Calendar dates that count as "recent", ending on the last date with a coin quote.
 RECENT_DAYS = 90
 

@@ -31,36 +31,52 @@ class AssetFiles:
     order_by: list[str]
 
     def write(self, path: str) -> None:
-        header, order_by = ",".join(self.columns), self.order_by
-        prefix = f"{Location(self.rows.sparkSession, path).address()}/{self.market}_history_24h_"
-
-        def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                borders = pa.concat_arrays([pa.array([0], pa.int32()), pc.run_end_encode(batch["asset"]).run_ends])
-                blocks = pc.binary_join(pa.ListArray.from_arrays(borders, batch["text"]), "\n")
-                yield batch.drop_columns("text").take(borders[:-1]).append_column("text", blocks)
-
-        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (block for batch in batches for block in zip(batch["name"].to_pylist(), batch["text"]))
-            for name, own in groupby(blocks, key=lambda block: block[0]):
-                with create_file(f"{prefix}{name}.csv") as sink:
+        order = ["asset", *self.order_by]
+        ordered = self.rows.distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+        lines = ordered.select(*order, F.to_csv(F.struct(*self.columns.values()), CSV_OPTIONS).alias("text"))
+        blocks = lines.mapInArrow(_join_lines, lines.schema)
+        write_asset_lines(blocks, self.rows, path, self.market, self.order_by, header=",".join(self.columns))
+
+
+def write_asset_lines(
+    lines: DataFrame, assets: DataFrame, folder: str, market: str, order_by: list[str], header: str | None = None
+) -> None:
+    """Stream the ``text`` of each ``asset`` into its file, nulls of ``order_by`` first, after a shared ``header``.
+
+    A file takes the place of the asset's earlier one at once, and the folder's other files stay. ``assets`` names
+    the same assets as ``lines``, and should be cheaper to read.
+    """
+    target = Location(lines.sparkSession, folder)
+    target.make_folder()
+    prefix = f"{target.address()}/{market}_history_24h_"
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (block for batch in _join_lines(batches) for block in zip(batch["asset"].to_pylist(), batch["text"]))
+        for name, own in groupby(blocks, key=lambda block: block[0]):
+            with create_file(f"{prefix}{name}.csv") as sink:
+                if header is not None:
                     sink.write(f"{header}\n".encode())
-                    for _, text in own:
-                        sink.writelines([text.as_buffer(), b"\n"])
-                yield pa.record_batch({"name": [name]})
-
-        distinct = self.rows.distinct()
-        ordered = distinct.repartitionByRange("asset", *order_by).sortWithinPartitions("asset", *order_by)
-        line = F.to_csv(F.struct(*self.columns.values()), CSV_OPTIONS)
-        lines = ordered.select("asset", *order_by, line.alias("text"))
-        joined = lines.mapInArrow(join_lines, lines.schema)
-        blocks = joined.repartition("asset").sortWithinPartitions("asset", *order_by)
-        named = blocks.select(file_names.asset_in_file_name().alias("name"), "text")
-        named.mapInArrow(write_files, "name STRING").write.format("noop").mode("append").save()
-
-        overlong = self.rows.select("asset").distinct().where(file_names.is_overlong())
-        long_names = overlong.select(file_names.asset_in_file_name().alias("asset"), F.col("asset").alias("in_full"))
-        long_names.write.parquet(f"{path}/{file_names.LONG_NAMES}/{self.market}")
+                for _, text in own:
+                    sink.writelines([text.as_buffer(), b"\n"])
+            yield pa.record_batch({"name": [name]})
+
+    # Shortened names are spelled out first, so that no reader meets a file whose asset it cannot tell.
+    spelled = file_names.asset_in_file_name().alias("asset")
+    overlong = assets.select("asset").distinct().where(file_names.is_overlong())
+    long_names = overlong.select(spelled, F.col("asset").alias("in_full"))
+    if not long_names.isEmpty():
+        long_names.write.mode("append").parquet(f"{folder}/{file_names.LONG_NAMES}/{market}")
+
+    ordered = lines.repartition("asset").sortWithinPartitions("asset", *order_by).select(spelled, "text")
+    ordered.mapInArrow(write_files, "name STRING").write.format("noop").mode("append").save()
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make one row of each run of an asset's lines: its first row, with the ``text`` of them all."""
+    for batch in batches:
+        borders = pa.concat_arrays([pa.array([0], pa.int32()), pc.run_end_encode(batch["asset"]).run_ends])
+        blocks = pc.binary_join(pa.ListArray.from_arrays(borders, batch["text"]), "\n")
+        yield batch.drop_columns("text").take(borders[:-1]).append_column("text", blocks)
 
 
 def read_asset_files(page: Page, market: str, schema: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.text import csv_line
 from tickerloom.functions.times import utc_text
 from tickerloom.runtime import small_table
 
@@ -39,13 +40,41 @@ class RaggedSheet:
     split_by: str
 
     def write(self, path: str) -> None:
-        def quoted(cell: Column) -> Column:
-            doubled = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-            return F.when(cell.rlike('[,"\r\n]'), doubled).otherwise(cell)
-
         # Spark's CSV writer pads all lines to one width, so finished lines go through its text writer.
-        line = F.array_join(F.transform("cells", quoted), ",", "")
-        self.rows.select(self.split_by, line).write.partitionBy(self.split_by).text(path)
+        self.rows.select(self.split_by, csv_line("cells")).write.partitionBy(self.split_by).text(path)
+
+
+@dataclass(frozen=True)
+class JoinedSheet:
+    """A sheet of any length that readers want as one file: one ``header`` line and other ``lines`` of ``cells``.
+
+    Lines are sorted by ``place`` and formatted in parallel. Publishing then joins the finished parts.
+    """
+
+    header: DataFrame
+    lines: DataFrame
+
+    def write(self, path: str) -> None:
+        together = self.lines.unionByName(self.header, allowMissingColumns=True)
+        together.orderBy(F.asc_nulls_first("place")).select(csv_line("cells")).write.text(path)
+
+
+def table_sheet(rows: DataFrame, order_by: Sequence[str]) -> JoinedSheet:
+    """All rows of a table under its column names."""
+    header = rows.sparkSession.range(1, numPartitions=1).select(F.lit(rows.columns).alias("cells"))
+    cells = F.array(*[F.col(name).cast("string") for name in rows.columns])
+    return JoinedSheet(header, rows.select(cells.alias("cells"), F.struct(*order_by).alias("place")))
+
+
+def series_sheet(cells: DataFrame, dates: DataFrame, label: str, value: str) -> JoinedSheet:
+    """One labelled line per series, with a column per date, ascending. Every series needs a row on each date."""
+
+    def line(first: Column, values: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct("date", F.col(values).alias("value"))))["value"]
+        return F.concat(F.array(first), in_order.cast("array<string>")).alias("cells")
+
+    lines = cells.groupBy(label).agg(line(F.col(label), value)).withColumnRenamed(label, "place")
+    return JoinedSheet(dates.agg(line(F.lit(label), "date")), lines)
 
 
 def wide_sheet(rows: DataFrame, titles: dict[str, str | None], order_by: str) -> Sheet:

@@ -13,17 +13,19 @@ the version it was read from. Each output has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.files import Location
 from tickerloom.runtime import cached, in_parallel, temporary_folder
-from tickerloom.sinks.sheets import Sheet, Writable
+from tickerloom.sinks.sheets import JoinedSheet, Sheet, Writable
+from tickerloom.task_files import concatenate
 
 _COMMIT = "{:08d}.json"
 _PART = "part"
@@ -101,11 +103,16 @@ class Page(Output):
 
         def copy(name: str) -> None:
             written = page / f"{folder}/{name}"
-            (page / f"{name}.csv").publish((written / written.names("part-*")[0]).read_text())
+            Location(self.spark, self.fixed_path(name)).publish((written / written.names("part-*")[0]).read_text())
 
         index = partial((page / "current.json").publish, json.dumps({name: f"{folder}/{name}" for name in sheets}))
         single = [name for name, sheet in sheets.items() if isinstance(sheet, Sheet) and sheet.is_one_file]
-        in_parallel(self.spark, index, *[partial(copy, name) for name in single])
+        joins = [partial(self._join_parts, name) for name, sheet in sheets.items() if isinstance(sheet, JoinedSheet)]
+        in_parallel(self.spark, index, *[partial(copy, name) for name in single], *joins)
+
+    def fixed_path(self, name: str) -> str:
+        """Where every version of a sheet that is one file stands in turn."""
+        return f"{self.path}/{name}.csv"
 
     def sheet_path(self, name: str) -> str:
         """The folder that holds the current version of a sheet."""
@@ -114,6 +121,18 @@ class Page(Output):
             raise KeyError(f"The page {self.path} has no sheet {name!r}.")
         return folders[0]
 
+    def _join_parts(self, name: str) -> None:
+        """Have an executor stream a sheet's finished parts to its fixed path."""
+        folder = Location(self.spark, self.sheet_path(name))
+        numbered = sorted(folder.names("part-*"), key=lambda part: int(part.split("-")[1]))
+        source, target = folder.address(), Location(self.spark, self.fixed_path(name)).address()
+
+        def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            concatenate([f"{source}/{part}" for part in numbered], target)
+            yield from batches
+
+        self.spark.range(1, numPartitions=1).mapInArrow(join, "id BIGINT").write.format("noop").mode("append").save()
+
 
 class Table(Output):
     """A Parquet table. Changes read and rewrite only the partitions they reach.

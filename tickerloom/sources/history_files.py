@@ -32,7 +32,7 @@ def with_asset(rows: DataFrame, folder: str, market: str) -> DataFrame:
     table = Location(rows.sparkSession, f"{folder}/{file_names.LONG_NAMES}/{market}")
     if not table.exists():
         return named
-    long_names = rows.sparkSession.read.schema("asset STRING, in_full STRING").parquet(table.path)
+    long_names = rows.sparkSession.read.schema("asset STRING, in_full STRING").parquet(table.path).distinct()
     return named.join(long_names, "asset", "left").withColumn("asset", F.coalesce("in_full", "asset")).drop("in_full")
 
 
@@ -86,6 +86,17 @@ def folder_lines(spark: SparkSession, folder: str, market: str) -> DataFrame:
     )
 
 
+def file_shapes(lines: DataFrame) -> DataFrame:
+    """Per file: its sorted ``field_names``, comma-joined, its number of records and their number of filled cells."""
+    is_record = F.expr("line_no > 1 AND line != ''")
+    filled = F.size(F.array_remove(F.array_remove(text.csv_fields("line"), ""), '""'))
+    counts = lines.groupBy("file_path").agg(
+        F.count_if(is_record).alias("row_count"), F.sum(F.when(is_record, filled).otherwise(0)).alias("filled_cells")
+    )
+    names = F.array_join(F.sort_array(F.transform("header", text.unquote)), ",").alias("field_names")
+    return lines.where("line_no = 1").select("file_path", "asset", names).join(counts, "file_path")
+
+
 def type_coin_lines(lines: DataFrame) -> DataFrame:
     """Type data lines by position, whatever the header says. ``reason`` is null for good lines."""
     split = lines.where("line_no > 1 AND line != ''").withColumn("fields", F.split("line", ","))

@@ -1,14 +1,74 @@
 """Reading published CSV sheets back."""
 
+from typing import Literal, NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions import text
+from tickerloom.operators.ranking import number_rows
+from tickerloom.runtime import checkpoint
+
+
+class SheetFile(NamedTuple):
+    """A CSV file with a header line, and how its series lie.
+
+    Series in 'columns' are labelled by the header, and those in 'rows' by their first cell. The first ``skip``
+    columns, such as a column of dates, are passed over.
+    """
+
+    path: str
+    series_in: Literal["columns", "rows"] = "columns"
+    skip: int = 0
+
 
 def read_sheet(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """A sheet's cells as text. Quoted cells may hold commas, quotes and line breaks."""
     return spark.read.csv(path, header=header, escape='"', multiLine=True, lineSep="\n")
 
 
+def read_series(spark: SparkSession, sheet: SheetFile) -> DataFrame:
+    """One row per cell of every series: ``series_label``, ``position`` from 0, and ``value``.
+
+    A cell that is empty, missing from a short line or no finite number has a null value. Of series with the same
+    label, the first counts.
+    """
+    if sheet.series_in not in ("columns", "rows"):
+        raise ValueError(f"Series lie in 'columns' or in 'rows', not in {sheet.series_in!r}.")
+    lines = _numbered_lines(spark, sheet.path).withColumn("cells", F.slice("cells", sheet.skip + 1, F.size("cells")))
+    header, body = lines.where("position = 0"), lines.where("position > 0")
+    if sheet.series_in == "rows":
+        series = body.groupBy(F.expr("coalesce(get(cells, 0), '') AS series_label")).agg(
+            F.expr("min_by(slice(cells, 2, size(cells)), position) AS cells")
+        )
+        cells = series.select("series_label", F.posexplode("cells").alias("position", "cell"))
+    else:
+        titles = header.select(F.posexplode("cells").alias("place", "title"))
+        places = titles.groupBy(F.expr("coalesce(title, '') AS series_label")).agg(F.min("place").alias("place"))
+        sized = body.withColumn("width", header.select(F.size("cells")).scalar())
+        padded = F.expr("concat(cells, array_repeat(string(NULL), width - size(cells)))")
+        placed = sized.select(F.expr("position - 1 AS position"), F.posexplode(padded).alias("place", "cell"))
+        # The labels are the cells of a single line, which bounds the broadcast.
+        cells = placed.join(F.broadcast(places), "place")
+    value = text.parse_decimal(F.col("cell"))
+    return cells.select("series_label", F.col("position").cast("bigint"), value.alias("value"))
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A file's lines as ``cells``, with their ``position`` from 0. Blank lines do not count.
+
+    The file is read in splits by many tasks, unless a quoted cell spans lines: then no split could tell where it is.
+    """
+    lines = spark.read.text(path).where("value != ''")
+    cells = F.transform(text.csv_fields("value"), text.unquote)
+    if not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
+        lines = read_sheet(spark, path, header=False)
+        cells = F.array(*lines.columns[:-1], F.regexp_replace(lines.columns[-1], r"\r\z", ""))
+    order = ["_metadata.file_block_start AS split", "monotonically_increasing_id() AS serial"]
+    placed = checkpoint(lines.select(cells.alias("cells"), F.lit(path).alias("file"), *map(F.expr, order)))
+    return number_rows(placed, ["file"], ["split", "serial"]).select("position", "cells")
+
+
 def read_transposed(spark: SparkSession, path: str, labels: dict[str, str]) -> DataFrame:
     """Turn a sheet with metrics as rows and assets as columns into one row per asset.
 

@@ -89,6 +89,41 @@ def stock_rows(records: DataFrame) -> DataFrame:
     )
 
 
+def record_cells(payloads: DataFrame) -> DataFrame:
+    """Each usable pull as lines of text ``cells``: its titles, without a ``trade_date``, and its dated records.
+
+    The columns are the date and every other field that any record has, the bar's numbers first. A further field
+    holds its string or else its JSON text. Line breaks become spaces, since history files are read line by line.
+    """
+    numbers = [f"s{name}" for name in BAR_FIELDS.values()]
+    seen = F.expr("flatten(transform(response.shistorical, record -> map_keys(record)))")
+    names = F.array_union(F.array_prepend(F.array_intersect(F.lit(numbers), seen), "sdate"), seen)
+
+    def one_line(cell: Column) -> Column:
+        return F.translate(cell, "\r\n", "  ")
+
+    def cell(name: Column) -> Column:
+        value = F.col("record")[name]
+        return (
+            F.when(F.isnull("record"), one_line(_unmarked(name)))
+            .when(name == "sdate", F.col("trade_date").cast("string"))
+            .when(name.isin(numbers), value.try_cast("double").cast("string"))
+            .when(value.startswith("s"), one_line(_unmarked(value)))
+            .when(value.isNotNull(), _json_text(value))
+        )
+
+    titles_and_records = F.expr("concat(array(NULL), response.shistorical)")
+    return (
+        classify_stock_pulls(payloads)
+        .where(IS_USABLE)
+        .withColumn("names", names)
+        .select("asset", "names", F.posexplode(titles_and_records).alias("record_no", "record"))
+        .withColumn("trade_date", _trade_date())
+        .where("record IS NULL OR trade_date IS NOT NULL")
+        .select("asset", "trade_date", "record_no", F.transform("names", cell).alias("cells"))
+    )
+
+
 def pulled_closes(payloads: DataFrame) -> DataFrame:
     """Per usable pull and date, the close of that date's first record."""
     records = _records(payloads.dropDuplicates(["pull_id"]))

@@ -1,6 +1,7 @@
 """Files that tasks write and read themselves, in a folder that all executors share."""
 
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -29,6 +30,14 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
     system.move(draft, name)
 
 
+def concatenate(sources: list[str], target: str) -> None:
+    """Stream files, one after the other, into a file that appears or changes at once."""
+    with create_file(target) as sink:
+        for system, name in map(resolve, sources):
+            with system.open_input_stream(name) as source:
+                shutil.copyfileobj(source, sink)
+
+
 def map_file(path: str) -> pa.Buffer:
     """A file's content. On a mounted file system it is mapped, not copied; from an object store it is fetched."""
     system, name = resolve(path)
