@@ -1,13 +1,14 @@
 """Finding and masking personal data by anchor expansion.
 
 One Aho-Corasick pass finds the anchors of all kinds: at-signs, digits, schemes and cue words. From each anchor
-a small parser walks outwards to the borders of the item and validates it. Parsers never backtrack, and each
-kind resumes where its last attempt ended, so the time is linear in the text. Nothing is shuffled.
+a small parser walks outwards to the borders of the item and validates it. Parsers look only a few groups ahead,
+and each kind resumes where its last attempt ended, so the time is linear in the text. Nothing is shuffled.
 """
 
 import ipaddress
 import re
 from collections.abc import Callable, Iterator
+from itertools import product
 from string import ascii_letters, ascii_uppercase, digits, hexdigits
 
 import ahocorasick
@@ -34,6 +35,10 @@ _CODE = frozenset(ascii_uppercase + digits)
 _ACCOUNT = _CODE | {"-"}
 _SECRET = frozenset(ascii_letters + digits + "_-+/=.~!@#$%^&*")
 
+# The lengths of the groups in which card numbers are printed, and the first two digits that card issuers use.
+_CARD_LAYOUTS = [(4, 4, 4, 4, 3), (4, 4, 4, 4), (4, 6, 5), (4, 6, 4)]
+_CARD_ISSUERS = range(22, 70)
+
 # What may stand between a cue and its value, and before the word that ends a street's name.
 _NUMBER_LEAD = re.compile(r"\.?(?: (?:number|no\.?|nr\.?|id))?(?: is)?[ :=#]{1,4}", re.IGNORECASE)
 _ASSIGNMENT = re.compile(r"""["']? {0,3}[=:] {0,3}["']?""")
@@ -93,6 +98,24 @@ def _card(text: str, at: int, after: int, floor: int) -> Attempt:
     return at, end, 13 <= len(number) <= 19 and _passes_luhn(number)
 
 
+def _card_in_run(text: str, at: int, after: int, floor: int) -> Attempt:
+    """A card beside other numbers, such as its expiry date, with which it fails as a whole."""
+    groups, _ = _parts(text, at, _DIGITS, " -", most=5)
+    lengths = tuple(map(len, groups))
+    counts = [len(layout) for layout in _CARD_LAYOUTS if lengths[: len(layout)] == layout]
+    for count in counts if counts and int(groups[0][:2]) in _CARD_ISSUERS else [1]:
+        if 13 <= len(number := "".join(groups[:count])) <= 19 and _passes_luhn(number):
+            return at, at + len(number) + count - 1, True
+    return at, at + lengths[0], False
+
+
+def _ssn(text: str, at: int, after: int, floor: int) -> Attempt:
+    """A US social security number: none of its three groups is zero, and some first groups are never issued."""
+    groups, end = _parts(text, at, _DIGITS, "-")
+    issued = tuple(map(len, groups)) == (3, 2, 4) and all(map(int, groups)) and groups[0] != "666" and groups[0] < "900"
+    return at, end, issued and not _inside_word(text, at, end)
+
+
 def _dialled(text: str, at: int) -> str:
     return text[at : _right(text, at, _DIALLED)].rstrip(" ().-")
 
@@ -102,6 +125,29 @@ def _phone(text: str, at: int, after: int, floor: int) -> Attempt:
     return at, after + len(number), number[:1] in _DIGITS and 9 <= _count_digits(number) <= 15
 
 
+def _phone_in_run(text: str, at: int, after: int, floor: int) -> Attempt:
+    """An international number with other numbers behind it. It ends at the last space that leaves it valid."""
+    end, count = at, 0
+    for word in _dialled(text, after).split(" "):
+        if count + _count_digits(word) > 15:
+            break
+        end, count = end + 1 + len(word), count + _count_digits(word)
+    number = text[after:end].rstrip(" ().-")
+    return at, after + len(number), number[:1] in _DIGITS and count >= 9
+
+
+def _national_phone(text: str, at: int, after: int, floor: int) -> Attempt:
+    """A North American number without its country: (NNN) NNN-NNNN, or all three groups joined by - or by a dot."""
+    groups, end = _parts(text, at, _DIGITS, "-.")
+    start = at
+    if len(groups) == 1 and text[at - 1 : at] == "(" and text.startswith(")", end):
+        rest, stop = _parts(text, end + 1 + text.startswith(" ", end + 1), _DIGITS, "-.")
+        if len(rest) == 2:
+            start, end, groups = at - 1, stop, groups + rest
+    dialable = tuple(map(len, groups)) == (3, 3, 4) and groups[0] >= "200"
+    return start, end, dialable and not _inside_word(text, start, end)
+
+
 def _local_phone(text: str, at: int, after: int, floor: int) -> Attempt:
     number = _dialled(text, after)
     end = after + len(number)
@@ -130,15 +176,17 @@ def _login(text: str, at: int, after: int, floor: int) -> Attempt:
 
 
 def _iban(text: str, at: int, after: int, floor: int) -> Attempt:
-    lead = _NUMBER_LEAD.match(text, after)
-    groups, end = _parts(text, lead.end(), _CODE, " ", most=9) if lead else ([], after)
-    while groups:
-        code = "".join(groups)
-        if 15 <= len(code) <= 34 and code[:2].isalpha() and code[2:4].isdigit():
-            if int("".join(str(int(sign, 36)) for sign in code[4:] + code[:4])) % 97 == 1:
-                return lead.end(), end, True
-        end -= len(groups.pop()) + 1
-    return at, after, False
+    """Expands from the country's last letter and the check digits. The code is in one piece or in groups of four."""
+    start = at - 1
+    if start >= floor and text[start].isalpha() and not text[max(start - 1, 0) : start].isalnum():
+        groups, end = _parts(text, start, _CODE, " ", most=9)
+        while groups:
+            code = "".join(groups)
+            if 15 <= len(code) <= 34 and all(len(group) == 4 for group in groups[:-1]):
+                if int("".join(str(int(sign, 36)) for sign in code[4:] + code[:4])) % 97 == 1:
+                    return start, end, True
+            end -= len(groups.pop()) + 1
+    return at, _right(text, at, _CODE), False
 
 
 def _account(text: str, at: int, after: int, floor: int) -> Attempt:
@@ -156,6 +204,11 @@ def _secret(text: str, at: int, after: int, floor: int) -> Attempt:
     return lead.end(), lead.end() + len(value), len(value) >= 8 and 0 < _count_digits(value) < len(value)
 
 
+def _shaped(*places: str) -> list[str]:
+    """All anchors with one of the given characters at each place. They keep short numbers from most parsers."""
+    return list(map("".join, product(*places)))
+
+
 # Each kind's parser and anchors, in the order in which spans are reported. Cues also count in title and upper case.
 KINDS: dict[str, tuple[Parser, list[str]]] = {
     "email": (_email, ["@"]),
@@ -163,15 +216,19 @@ KINDS: dict[str, tuple[Parser, list[str]]] = {
     "card": (_card, list(digits)),
     "phone": (_phone, ["+"]),
     "account": (_account, ["account", "acct", "passport", "routing", "ssn", "social security"]),
-    "iban": (_iban, ["iban"]),
+    "card_in_run": (_card_in_run, _shaped(digits, digits, digits, digits)),
+    "iban": (_iban, _shaped(ascii_uppercase, digits, digits)),
     "ipv6": (_ipv6, [":"]),
     "login": (_login, ["://"]),
+    "phone_in_run": (_phone_in_run, ["+"]),
+    "phone_national": (_national_phone, _shaped(digits, digits, digits, "-.)")),
     "secret": (_secret, ["token", "password", "passwd", "secret", "api_key", "apikey", "access_key"]),
+    "ssn": (_ssn, _shaped(digits, digits, digits, "-")),
     "street": (_street, [" street", " avenue", " road", " lane", " boulevard", " drive"]),
     "tel": (_local_phone, ["tel:", "sms:", "fax:", "phone:", "telephone:", "mobile:"]),
 }
 
-# The kinds that their form alone gives away, without a cue.
+# Spans of these kinds are always reported. One of another kind is left out if a span found before covers it.
 BASE_KINDS = ["email", "ip", "card", "phone"]
 
 
@@ -193,17 +250,21 @@ def spans_in(text: str, automaton: ahocorasick.Automaton) -> list[Span]:
         for kind in kinds:
             if (at := last + 1 - length) >= resume[kind]:
                 start, resume[kind], valid = KINDS[kind][0](text, at, last + 1, resume[kind])
-                if valid:
+                if valid and (kind in BASE_KINDS or not _is_covered(found, start, resume[kind])):
                     found[kind].append((kind, start, resume[kind]))
     return [span for spans in found.values() for span in spans]
 
 
+def _is_covered(found: dict[str, list[Span]], start: int, end: int) -> bool:
+    return any(first <= start and end <= stop for spans in found.values() for _, first, stop in spans[-1:])
+
+
 def masked(text: str, spans: list[Span]) -> str:
-    """Replace each span by ``[KIND]``. Overlapping spans go together, under the name of the first."""
+    """Replace each span by the first word of its kind, as in ``[CARD]``. Overlapping ones go as the first."""
     pieces, done = [], 0
     for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2])):
         if start >= done:
-            pieces += [text[done:start], f"[{kind.upper()}]"]
+            pieces += [text[done:start], f"[{kind.partition('_')[0].upper()}]"]
         done = max(done, end)
     return "".join([*pieces, text[done:]])
 
@@ -211,7 +272,9 @@ def masked(text: str, spans: list[Span]) -> str:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id`` and ``spans``, an array of (kind, start, end) in code points, end exclusive.
 
-    Of each kind the leftmost candidates count, and one that fails its validation is not tried again in parts.
+    Of each base kind the leftmost candidates count, and one that fails its validation is not tried again in parts.
+    A card or phone number that fails only for the numbers beside it comes as 'card_in_run' or 'phone_in_run'.
+
     A null or empty text has no spans. Each row is read by itself, however long, and ids are only passed on, so
     null ids and repeated rows come out as they went in. Further columns are ignored; an empty table gives no rows.
     """
