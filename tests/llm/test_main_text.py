@@ -17,6 +17,12 @@ STORY = f"<h1>{BLOCKS[0]}</h1>{PARAGRAPHS}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(6)) + "</ul>"
 NOISE = prose(9, 14)
 
+# Three blocks in a row that weigh nothing, and their lines.
+WEIGHTLESS = {
+    "links": ("<ul>" + "".join(f'<li><a href="#{name}">{name}</a></li>' for name in "abc") + "</ul>", list("abc")),
+    "dashes": ("<table><tr><td>-<td>-<td>-</table>", list("---")),
+}
+
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>"
     f"<aside><p>{prose(8, 400)}</aside></main><form><label>Mail</label><input></form><footer>{NOISE}</footer>",
@@ -49,6 +55,39 @@ def test_the_article_is_found_in_any_layout(layout, indented):
     assert main_text(page.replace("><", ">\n  <") if indented else page).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("element", ["article", "main"])
+@pytest.mark.parametrize("kind", WEIGHTLESS)
+def test_a_declared_article_is_kept_whole_across_weightless_blocks(element, kind):
+    gap, lines = WEIGHTLESS[kind]
+    story = f"{gap}<h1>T</h1><p>intro</p>{gap}<p>{prose(4, 5000)}</p><aside>{NOISE}</aside>{gap}<p>End.</p>{gap}"
+
+    text = main_text(f"{LINKS}<{element}>{story}</{element}>{LINKS}<p>{NOISE}")
+
+    assert text.split("\n") == [*lines, "T", "intro", *lines, prose(4, 5000), *lines, "End.", *lines]
+
+
+def test_the_title_decides_only_between_articles():
+    gap, lines = WEIGHTLESS["links"]
+    page = f"<main><article><h1>T</h1>{gap}{PARAGRAPHS}</article><article><p>{prose(7, 500)}</article></main>"
+
+    assert main_text(page).split("\n") == ["T", *lines, *BLOCKS[1:]]
+
+
+@pytest.mark.parametrize("frame", ["<main><h1>T</h1><p>intro</p>{}</main>", "<main><h1>T</h1><p>intro</main>{}"])
+def test_the_title_of_an_article_may_stand_in_the_main_element(frame):
+    page = frame.format(f"<article><h2>Part</h2>{PARAGRAPHS}</article>")
+
+    assert main_text(page).split("\n") == ["T", "intro", "Part", *BLOCKS[1:]]
+
+
+@pytest.mark.parametrize("teaser_words", [14, 60])
+def test_a_main_element_is_kept_whole_beside_a_teaser_article(teaser_words):
+    gap, lines = WEIGHTLESS["links"]
+    page = f"<main>{STORY}{gap}<p>More.</p></main><article><p>{prose(9, teaser_words)}</article>"
+
+    assert main_text(page).split("\n") == [*BLOCKS, *lines, "More."]
+
+
 @pytest.mark.parametrize(
     "page, text",
     [

@@ -1,16 +1,16 @@
 """The main text of web pages, found by the distribution of text over blocks of lines.
 
-Stripping the markup leaves one line per block of the page, and empty lines where layout and page furniture
-stood. Summed over a sliding window of lines, the length of the text surges where an article begins and dives to
-zero where it ends. The text between those points is kept. Lines come from the tags, not from the line breaks of
-the source, so a minified page gives the same result as an indented one.
+Stripping the markup and the page furniture leaves one line per block of the page. Summed over a sliding window of
+lines, the length of the text surges where prose begins, and dives to zero where it or its box ends. An article may
+dive many times, at a list of links for instance, so the element around the strongest stretch is kept whole. Lines
+come from the tags, not from the line breaks of the source, so a minified page gives the same result as an indented one.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import unescape
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,6 +22,7 @@ from tickerloom.llm.frames import whole_text
 # HTML elements by what they mean for the text.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_DECLARED = frozenset("article main".split())
 _LAYOUT = frozenset("article body center div main section td".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _CONTROLS = frozenset("audio button canvas label object select svg template video".split())
@@ -59,10 +60,17 @@ class Line(NamedTuple):
     text: str
     weight: int
     heading: str = ""
-    in_article: bool = False
 
 
-_EMPTY = Line("", 0)
+class _Span(NamedTuple):
+    """The lines of an element, or without a name, those of a stretch of text."""
+
+    first: int
+    stop: int
+    name: str = ""
+
+    def holds(self, other: "_Span") -> bool:
+        return self.first <= other.first and other.stop <= self.stop
 
 
 class _Element(NamedTuple):
@@ -82,7 +90,8 @@ class _Stripper:
 
     def __init__(self, html: str):
         self.lines: list[Line] = []
-        self.spans: dict[str, list[tuple[int, int]]] = {"article": [], "main": [], "layout": [], "furniture": []}
+        self.boxes: list[_Span] = []
+        self.furniture: list[_Span] = []
         self._stack, self._open, self._pieces, self._unlinked = [_Element()], Counter(), [], 0
         done = 0
         for tag in _MARKUP.finditer(html):
@@ -153,92 +162,120 @@ class _Stripper:
             self._end_line()
         element = self._stack.pop()
         self._open[name] -= 1
-        span = (element.first_line, len(self.lines))
+        span = _Span(element.first_line, len(self.lines), name)
         if element.furniture and name != "body":
-            self.spans["furniture"].append(span)
-        if name in ("article", "main"):
-            self.spans[name].append(span)
-        if name in _LAYOUT and span[1] - span[0] > 1:
-            self.spans["layout"].append(span)
+            self.furniture.append(span)
+        if name in _DECLARED or (name in _LAYOUT and span.stop - span.first > 1):
+            self.boxes.append(span)
         return name
 
 
-def _covered(spans: Iterable[tuple[int, int]], size: int) -> list[int]:
+def _covered(spans: Iterable[_Span], size: int) -> list[int]:
     """For each of ``size`` lines and for their end: the number of spans that hold it."""
     steps = [0] * (size + 1)
-    for first, stop in spans:
-        steps[first] += 1
-        steps[stop] -= 1
+    for span in spans:
+        steps[span.first] += 1
+        steps[span.stop] -= 1
     return list(accumulate(steps))
 
 
-def _furniture(page: _Stripper) -> list[tuple[int, int]]:
+def _outermost(spans: Iterable[_Span]) -> list[_Span]:
+    """The spans that lie in no other, in the order of the page. Of equal ones the first counts."""
+    outer = []
+    for span in sorted(spans, key=lambda span: (span.first, -span.stop)):
+        if not outer or span.first >= outer[-1].stop:
+            outer.append(span)
+    return outer
+
+
+def _furniture(page: _Stripper) -> list[_Span]:
     """The spans to strip. A form or a labelled box around the title and most of the text is the page itself."""
-    declared = _covered(page.spans["article"] + page.spans["main"], len(page.lines))
+    declared = _covered((box for box in page.boxes if box.name in _DECLARED), len(page.lines))
     prose = [0, *accumulate(0 if line.heading else line.weight for line in page.lines)]
     titles = [0, *accumulate(line.heading == "h1" for line in page.lines)]
     headlines = [0, *accumulate(line.heading == "h1" and inside > 0 for line, inside in zip(page.lines, declared))]
     return [
-        (first, stop)
-        for first, stop in page.spans["furniture"]
+        _Span(first, stop)
+        for first, stop, *_ in page.furniture
         if headlines[stop] == headlines[first]
         and (titles[stop] == titles[first] or 2 * (prose[stop] - prose[first]) <= prose[-1])
     ]
 
 
-def stripped_lines(html: str, window: int) -> list[Line]:
-    """The page's lines without furniture. Outside an article, the edge of a box leaves ``window`` empty lines."""
+def _strip(html: str) -> tuple[list[Line], list[_Span]]:
+    """The page's lines without furniture, and the boxes that hold some of them, inner ones first."""
     page = _Stripper(html)
     stripped = _covered(_furniture(page), len(page.lines))
     shown = [0, *accumulate(not count for count in stripped)]
-    articles = [(first, stop) for first, stop in page.spans["article"] if shown[stop] > shown[first]]
-    articles = articles or page.spans["main"]
-    in_article = _covered(articles, len(page.lines))
-    continues_article = _covered([(first + 1, stop) for first, stop in articles if stop > first], len(page.lines))
-    edges = {edge for span in page.spans["layout"] + articles for edge in span if not continues_article[edge]}
-    lines = []
-    for number, line in enumerate(page.lines):
-        if number in edges:
-            lines += [_EMPTY] * window
-        if not stripped[number]:
-            lines.append(line._replace(in_article=in_article[number] > 0))
-    return lines
-
-
-def _stretches(lines: list[Line], window: int) -> Iterator[tuple[list[Line], int]]:
-    """The lines from each rise of the windows' sums to their dive back to zero, and the peak in between."""
+    boxes = [box._replace(first=shown[box.first], stop=shown[box.stop]) for box in page.boxes]
+    lines = [line for line, count in zip(page.lines, stripped) if not count]
+    return lines, [box for box in boxes if box.stop > box.first]
+
+
+def _articles(boxes: list[_Span], size: int) -> list[_Span]:
+    """The outermost articles. A main element without an article in it counts as one."""
+    articles = [box for box in boxes if box.name == "article"]
+    inside = [0, *accumulate(_covered(articles, size))]
+    return _outermost(articles + [box for box in boxes if box.name == "main" and inside[box.stop] == inside[box.first]])
+
+
+def _window_sums(lines: list[Line], window: int) -> list[int]:
     totals = [0, *accumulate([line.weight for line in lines] + [0] * (window - 1))]
-    sums = [totals[end] - totals[max(end - window, 0)] for end in range(1, len(totals))]
-    for has_text, ends in groupby(range(len(sums)), key=lambda end: sums[end] > 0):
-        if has_text:
-            ends = list(ends)
-            yield lines[ends[0] : ends[-1] - window + 2], max(sums[ends[0] : ends[-1] + 1])
+    return [totals[end] - totals[max(end - window, 0)] for end in range(1, len(totals))]
+
+
+def _stretches(lines: list[Line], boxes: list[_Span], window: int) -> Iterator[_Span]:
+    """Each article with text, whole; elsewhere from each rise of the windows' sums to their dive or a box's edge."""
+    articles = _articles(boxes, len(lines))
+    yield from (box for box in articles if any(line.weight for line in lines[box.first : box.stop]))
+    in_article = _covered(articles, len(lines))
+    edges = {0, len(lines), *(edge for box in boxes for edge in (box.first, box.stop))}
+    for first, stop in pairwise(sorted(edges)):
+        sums = [] if in_article[first] else _window_sums(lines[first:stop], window)
+        for has_text, ends in groupby(range(len(sums)), key=lambda end: sums[end] > 0):
+            if has_text:
+                ends = list(ends)
+                yield _Span(first + ends[0], first + ends[-1] - window + 2)
+
+
+def _container(lines: list[Line], boxes: list[_Span], best: _Span) -> _Span:
+    """The lines of the article that the strongest stretch is, or is part of."""
+    if best.name and any(line.heading == "h1" for line in lines[best.first : best.stop]):
+        return best
+    return next((box for box in boxes if box.name == "main" and box.holds(best)), best)
 
 
 def main_text(html: str, window: int = 3, surge: int = 120, min_share: float = 0.4) -> str:
     """The blocks from the first surge to the last dive, one per line.
 
-    The strongest stretch always counts, however short the article. Another one is a surge if a window of it
-    reaches ``surge`` characters and it has ``min_share`` of the strongest one's text. Link text weighs nothing.
+    The strongest stretch always counts, however short the article, and with it every line of the ``<article>`` or
+    ``<main>`` that holds it. Another one is a surge if a window of it reaches ``surge`` characters and it has
+    ``min_share`` of the strongest one's text. Link text weighs nothing.
     """
-    stretches = list(_stretches(stripped_lines(html, window), window))
+    lines, boxes = _strip(html)
+    stretches = sorted(_stretches(lines, boxes, window))
     if not stretches:
         return ""
-    declared = [lines[0].in_article for lines, _ in stretches]
-    masses = [sum(line.weight for line in lines) for lines, _ in stretches]
-    titled = [any(line.heading == "h1" and line.in_article for line in lines) for lines, _ in stretches]
+    texts = [lines[stretch.first : stretch.stop] for stretch in stretches]
+    declared = [stretch.name in _DECLARED for stretch in stretches]
+    masses = [sum(line.weight for line in text) for text in texts]
+    titled = [declared[n] and any(line.heading == "h1" for line in text) for n, text in enumerate(texts)]
     best = max(range(len(stretches)), key=lambda n: (titled[n], masses[n] * (4 if declared[n] else 1)))
+    container = _container(lines, boxes, stretches[best])
     surges = [
         n
-        for n, (_, peak) in enumerate(stretches)
-        if n == best
-        or (peak >= surge and masses[n] >= min_share * masses[best])
-        and (declared[n], titled[n]) == (declared[best], titled[best])
+        for n, stretch in enumerate(stretches)
+        if container.holds(stretch)
+        or (masses[n] >= min_share * masses[best] and max(_window_sums(texts[n], window)) >= surge)
+        and declared[n] == declared[best]
+        and (titled[n] == titled[best] or stretch.name != stretches[best].name)
     ]
     first = surges[0]
-    if first and not stretches[first][0][0].heading and stretches[first - 1][0][0].heading == "h1":
+    openings = [next(line.heading for line in text if line.weight) for text in texts]
+    if first and not openings[first] and openings[first - 1] == "h1":
         first -= 1
-    return "\n".join(line.text for lines, _ in stretches[first : surges[-1] + 1] for line in lines if line.text)
+    kept = _covered([container, *stretches[first : surges[-1] + 1]], len(lines))
+    return "\n".join(line.text for line, count in zip(lines, kept) if count)
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 120, min_share: float = 0.4) -> DataFrame:
