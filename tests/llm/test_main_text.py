@@ -88,6 +88,65 @@ def test_a_main_element_is_kept_whole_beside_a_teaser_article(teaser_words):
     assert main_text(page).split("\n") == [*BLOCKS, *lines, "More."]
 
 
+@pytest.mark.parametrize("lengths", [(50, 300, 80), (3000, 5, 80), (5, 50, 3000)])
+@pytest.mark.parametrize(
+    "section",
+    [
+        "<section><h2>{}</h2><p>{}</p></section>",
+        "<div><h2>{}</h2><p>{}</p></div>",
+        "<section><div><div><p>{}<p>{}</div></div></section>",
+        "<div><p>{}<p>{}</div>",
+    ],
+)
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "{}",
+        '<div class="post">{}</div>',
+        LAYOUTS["no labels"].replace(STORY, "{}"),
+        f"<div>{LAYOUTS['no labels']}</div>".replace(STORY, "{}"),
+        f'<div><div class="post">{{}}</div><div><h2>About</h2><p>{NOISE}</div></div>',
+    ],
+    ids=["no box", "one box", "among others", "wrapped among others", "beside a column"],
+)
+def test_an_untagged_article_keeps_sections_of_uneven_length(frame, section, lengths):
+    parts = [(f"Part {n}", prose(n, words)) for n, words in enumerate(lengths)]
+    page = "<body>" + frame.format("<h1>T</h1>" + "".join(section.format(*part) for part in parts))
+
+    assert main_text(page).split("\n") == ["T", *(line for part in parts for line in part)]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><div>{STORY}</div><div><p>Last<p>words.</div></div>",
+        f'<div class="post"><div>{STORY}</div><p>Last<p>words.</div>',
+        f"<div>{STORY}</div><div><h2>Last</h2><p>words.</div>",
+    ],
+    ids=["boxes", "loose paragraphs", "no box"],
+)
+def test_the_title_may_lie_in_the_longest_section(page):
+    assert main_text(page).split("\n") == [*BLOCKS, "Last", "words."]
+
+
+@pytest.mark.parametrize("kind", WEIGHTLESS)
+def test_an_untagged_article_keeps_its_weightless_blocks(kind):
+    gap, lines = WEIGHTLESS[kind]
+    story = f"<h1>T</h1><p>intro</p>{gap}<p>{prose(4, 5000)}</p>{gap}<p>End.</p>"
+    expected = ["T", "intro", *lines, prose(4, 5000), *lines, "End."]
+
+    assert main_text(f"{LINKS}<div>{story}</div><p>{NOISE}").split("\n") == expected
+    assert main_text(f'{LINKS}<div class="post">{story}{gap}</div><p>{NOISE}').split("\n") == expected + lines
+
+
+def test_a_lone_closing_paragraph_stays_with_the_article_in_its_box():
+    assert main_text(f"<div><div>{STORY}</div><p>Last.</p></div><div>{NOISE}</div>").split("\n") == [*BLOCKS, "Last."]
+
+
+def test_deeply_nested_sections_are_all_kept():
+    assert main_text("<div><p>a<p>b" * 30_000).split("\n") == ["a", "b"] * 30_000
+
+
 @pytest.mark.parametrize(
     "page, text",
     [

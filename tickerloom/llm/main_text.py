@@ -7,6 +7,7 @@ come from the tags, not from the line breaks of the source, so a minified page g
 """
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import unescape
@@ -32,6 +33,9 @@ _OTHER_BLOCKS = frozenset(
 )
 _BLOCKS = _HEADINGS | _LAYOUT | _FURNITURE | _ITEMS | _OTHER_BLOCKS
 
+# Headings rank by their names, and text without one ranks below them all.
+_NO_HEADING = "h7"
+
 # Words in a class, id or role by which pages label their furniture.
 _FURNITURE_LABELS = frozenset(
     """ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
@@ -60,6 +64,7 @@ class Line(NamedTuple):
     text: str
     weight: int
     heading: str = ""
+    block: str = ""
 
 
 class _Span(NamedTuple):
@@ -68,16 +73,21 @@ class _Span(NamedTuple):
     first: int
     stop: int
     name: str = ""
+    label: str = ""
 
     def holds(self, other: "_Span") -> bool:
         return self.first <= other.first and other.stop <= self.stop
 
+    def is_labelled_article(self) -> bool:
+        return any(word.lower() in _ARTICLE_LABELS for word in _LABEL_WORD.findall(self.label))
+
 
 class _Element(NamedTuple):
     """An open element, and what the text inside inherits from it."""
 
     name: str = ""
     first_line: int = 0
+    label: str = ""
     furniture: bool = False
     block: str = ""
     heading: str = ""
@@ -115,7 +125,8 @@ class _Stripper:
     def _end_line(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.lines.append(Line(text, min(self._unlinked, len(text)), self._stack[-1].heading))
+                inside = self._stack[-1]
+                self.lines.append(Line(text, min(self._unlinked, len(text)), inside.heading, inside.block))
             self._pieces, self._unlinked = [], 0
 
     def _start(self, name: str, attributes: str) -> None:
@@ -133,6 +144,7 @@ class _Stripper:
             _Element(
                 name,
                 len(self.lines),
+                label=f"{values.get('class', '')} {values.get('id', '')}",
                 furniture=furniture and is_block,
                 block=name if is_block else parent.block,
                 heading=name if name in _HEADINGS else parent.heading,
@@ -162,7 +174,7 @@ class _Stripper:
             self._end_line()
         element = self._stack.pop()
         self._open[name] -= 1
-        span = _Span(element.first_line, len(self.lines), name)
+        span = _Span(element.first_line, len(self.lines), name, element.label)
         if element.furniture and name != "body":
             self.furniture.append(span)
         if name in _DECLARED or (name in _LAYOUT and span.stop - span.first > 1):
@@ -238,19 +250,83 @@ def _stretches(lines: list[Line], boxes: list[_Span], window: int) -> Iterator[_
                 yield _Span(first + ends[0], first + ends[-1] - window + 2)
 
 
-def _container(lines: list[Line], boxes: list[_Span], best: _Span) -> _Span:
-    """The lines of the article that the strongest stretch is, or is part of."""
-    if best.name and any(line.heading == "h1" for line in lines[best.first : best.stop]):
+def _top_heading(lines: list[Line], parts: Iterable[_Span]) -> str:
+    headings = (line.heading for part in parts for line in lines[part.first : part.stop])
+    return min(filter(None, headings), default=_NO_HEADING)
+
+
+def _prose_parts(lines: list[Line], spans: list[_Span], best: _Span, surge: int) -> Iterator[_Span]:
+    """The strongest stretch, and what stands beside it or beside a box around it and has prose or may be its title."""
+    for part in _outermost(span for span in spans if span is best or not span.holds(best)):
+        text = [line for line in lines[part.first : part.stop] if not line.heading]
+        mass = sum(line.weight for line in text)
+        is_title = part.first < best.first and (not text or _top_heading(lines, [part]) == "h1")
+        if part is best or is_title or mass >= surge or 2 * mass > sum(len(line.text) for line in text):
+            yield part
+
+
+def _opens_section(lines: list[Line], part: _Span, title: str) -> bool:
+    return part.name == "section" or "" < lines[part.first].heading <= max(title, "h2")
+
+
+def _adjoining(lines: list[Line], last: _Span, parts: Iterable[_Span]) -> Iterator[_Span]:
+    """Going outwards from ``last``: the parts that follow on directly, or open a section after a list of links."""
+    for part in parts:
+        if part.first != last.stop and part.stop != last.first and not _opens_section(lines, part, _NO_HEADING):
+            return
+        yield (last := part)
+
+
+def _goes_on(lines: list[Line], box: _Span, title: str, beside: list[_Span], in_box: bool) -> bool:
+    """Whether a box is one section among the parts beside it, rather than the whole article."""
+    if box.name == "section":
+        return True
+    if title == "h1":
+        beside = [part for part in beside if part.first >= box.stop or lines[part.first].heading == "h1"]
+        if box.is_labelled_article():
+            return any(part.is_labelled_article() for part in beside)
+    has_paragraphs = any(part.stop - part.first > 1 or lines[part.first].block == "p" for part in beside)
+    return (has_paragraphs and (in_box or title != "h1")) or any(_opens_section(lines, part, title) for part in beside)
+
+
+def _container(lines: list[Line], boxes: list[_Span], stretches: list[_Span], best: _Span, surge: int) -> _Span:
+    """The lines of the article that the strongest stretch is, or is part of.
+
+    An undeclared article grows box by box, for as long as the next box is labelled as an article, or brings the
+    title or further sections. The page itself also holds all that is not the article, so it adds only what adjoins.
+    """
+    around = [box for box in boxes if box.holds(best) and box.name != "body"]
+    main = next((box for box in around if box.name == "main"), None)
+    title = _top_heading(lines, [best])
+    if best.name and (title == "h1" or not main):
         return best
-    return next((box for box in boxes if box.name == "main" and box.holds(best)), best)
+    if main:
+        return main
+    parts = list(_prose_parts(lines, boxes + stretches, best, surge))
+    firsts = [part.first for part in parts]
+    page, inner, kept = _Span(0, len(lines)), best, [best]
+    for box in [*around, page]:
+        before = parts[bisect_left(firsts, box.first) : bisect_left(firsts, inner.first)]
+        after = parts[bisect_left(firsts, inner.stop) : bisect_left(firsts, box.stop)]
+        beside = [*_adjoining(lines, inner, reversed(before)), *_adjoining(lines, inner, after)]
+        lacks_title = box is not page and (title == _NO_HEADING or _top_heading(lines, before) < title)
+        belongs = inner is best or lacks_title or box.is_labelled_article()
+        if (before or after) and not belongs and not _goes_on(lines, inner, title, beside, box is not page):
+            break
+        kept += beside if box is page else before + after
+        inner, title = box, min(title, _top_heading(lines, before))
+        if box.is_labelled_article():
+            kept.append(box)
+    return _Span(min(part.first for part in kept), max(part.stop for part in kept))
 
 
 def main_text(html: str, window: int = 3, surge: int = 120, min_share: float = 0.4) -> str:
     """The blocks from the first surge to the last dive, one per line.
 
     The strongest stretch always counts, however short the article, and with it every line of the ``<article>`` or
-    ``<main>`` that holds it. Another one is a surge if a window of it reaches ``surge`` characters and it has
-    ``min_share`` of the strongest one's text. Link text weighs nothing.
+    ``<main>`` that holds it, or else the title and all sections of its box, of any length. A stretch outside of that
+    is a surge if a window of it reaches ``surge`` characters and it has ``min_share`` of the strongest one's text.
+    Link text weighs nothing.
     """
     lines, boxes = _strip(html)
     stretches = sorted(_stretches(lines, boxes, window))
@@ -261,7 +337,7 @@ def main_text(html: str, window: int = 3, surge: int = 120, min_share: float = 0
     masses = [sum(line.weight for line in text) for text in texts]
     titled = [declared[n] and any(line.heading == "h1" for line in text) for n, text in enumerate(texts)]
     best = max(range(len(stretches)), key=lambda n: (titled[n], masses[n] * (4 if declared[n] else 1)))
-    container = _container(lines, boxes, stretches[best])
+    container = _container(lines, boxes, stretches, stretches[best], surge)
     surges = [
         n
         for n, stretch in enumerate(stretches)
