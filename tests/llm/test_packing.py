@@ -89,6 +89,21 @@ def test_an_empty_table_gives_no_rows(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(), end_id=1).isEmpty()
 
 
+def test_the_query_places_the_ids_and_not_just_their_checksums(spark, sample_corpus, monkeypatch):
+    placed_columns = []
+
+    def place(pieces, capacity):
+        placed_columns.extend(pieces.columns)
+        return place_pieces(pieces, capacity)
+
+    monkeypatch.setattr("tickerloom.llm.packing.place_pieces", place)
+
+    pieces = packed_pieces(spark, sample_corpus)
+
+    assert "token_ids" in placed_columns
+    assert pieces.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+
+
 def test_the_sample_documents_pack_with_little_padding(spark, sample_corpus, sample_rows, library_ids):
     ids = {doc_id: np.array([*library_ids(text), 1], TOKEN) for doc_id, text in sample_rows}
 

@@ -18,7 +18,7 @@ from tickerloom.llm import (
 )
 from tickerloom.llm.fragments import TOKEN
 from tickerloom.llm.frames import read_corpus
-from tickerloom.llm.tokens import tokenize, tokenizer_file
+from tickerloom.llm.tokens import tokenizer_file
 from tickerloom.runtime import temporary_folder
 
 SEQUENCE_LENGTH = 2048
@@ -105,7 +105,7 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies once all are packed into sequences, with a checksum of its ids."""
-    encoded = tokenize(read_corpus(spark, sf_dir, "documents"), tokenizer_file(), PACKED_END_ID)
-    pieces = packing.cut_pieces(encoded, SEQUENCE_LENGTH)
-    digests = pieces.selectExpr("doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens")
-    return packing.place_pieces(digests, SEQUENCE_LENGTH)
+    docs = read_corpus(spark, sf_dir, "documents")
+    return packing.pack_documents(docs, tokenizer_file(), PACKED_END_ID, SEQUENCE_LENGTH).selectExpr(
+        "doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
