@@ -77,6 +77,18 @@ def _scratch_table(rows: DataFrame) -> tuple[DataFrame, Location]:
     return spark.read.schema(rows.schema).parquet(folder.path), folder
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark removes each action's shuffle files as it ends, and not at some garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Free the disk that finished steps' shuffles take, which Spark does only after a garbage collection."""
     gc.collect()
