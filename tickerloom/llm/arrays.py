@@ -36,6 +36,11 @@ def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[starts], np.append(starts, len(values))
 
 
+def is_blank(data: np.ndarray) -> np.ndarray:
+    """Whether each byte separates words: a space, or one from tab to carriage return."""
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+
+
 def mix(hashes: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finaliser of SplitMix64."""
     hashes = (hashes ^ (hashes >> 30)) * 0xBF58476D1CE4E5B9
