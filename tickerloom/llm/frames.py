@@ -8,6 +8,7 @@ from tickerloom.operators.skew import hot_keys, with_salt
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "pages": "page_id BIGINT, url STRING, html STRING",
+    "labels": "doc_id BIGINT, quality INT, toxic INT",
 }
 
 # The characters that separate words: space, tab, line feed, vertical tab, form feed and carriage return.
@@ -26,6 +27,11 @@ def whole_text(column: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def words_of(text: Column | str) -> Column:
+    """A text's words: its maximal runs of characters that are not blanks."""
+    return F.regexp_extract_all(text, F.lit(r"\S++"), 0)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
