@@ -10,11 +10,20 @@ from tests.support import assert_same_rows
 from tickerloom.llm import exact_dedup, quality, queries, url_filter
 from tickerloom.runtime import checkpoint
 
+STATED_IN_SQL = [
+    queries.exact_copies,
+    queries.quality_verdicts,
+    queries.infill_digests,
+    queries.filter_interactions,
+    queries.repeated_words,
+]
 
-@pytest.mark.parametrize("query", [queries.exact_copies, queries.quality_verdicts])
+
+@pytest.mark.parametrize("query", STATED_IN_SQL)
 def test_query_matches_its_sql(spark, sample_corpus, query):
     with duckdb.connect() as database:
-        database.sql(f"CREATE VIEW documents AS FROM '{sample_corpus}/documents.parquet'")
+        for table in ("documents", "labels"):
+            database.sql(f"CREATE VIEW {table} AS FROM '{sample_corpus}/{table}.parquet'")
         expected = database.sql(queries.equivalent_sql(query.__name__)).to_arrow_table()
 
     actual = query(spark, sample_corpus).toArrow()

@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from tickerloom.llm import (
     bpe,
     exact_dedup,
+    fill_in_middle,
+    filter_audit,
     jaccard,
     main_text,
     packing,
     passage_dedup,
     personal_data,
     quality,
+    substring_dedup,
     token_files,
 )
 from tickerloom.llm.fragments import TOKEN
-from tickerloom.llm.frames import read_corpus
+from tickerloom.llm.frames import read_corpus, words_of
 from tickerloom.llm.tokens import tokenizer_file
 from tickerloom.runtime import temporary_folder
 
@@ -27,6 +30,11 @@ SEQUENCE_LENGTH = 2048
 FILE_END_ID = 2
 PACKED_END_ID = 1
 
+INFILL_SEED = 7
+
+# The letter of each audited filter, and its column in ``filter_audit.flag_documents``.
+AUDITED_FILTERS = {"A": "short", "B": "repetitive", "C": "shouting", "D": "symbols", "E": "copy"}
+
 _N_TOKENS = f"length(token_ids) DIV {TOKEN.itemsize} AS n_tokens"
 
 
@@ -109,3 +117,32 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.pack_documents(docs, tokenizer_file(), PACKED_END_ID, SEQUENCE_LENGTH).selectExpr(
         "doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def infill_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document cut between lines and rearranged for infilling, with digests of that text and of its undoing."""
+    moved = fill_in_middle.fill_in_middle(read_corpus(spark, sf_dir, "documents"), INFILL_SEED, unit="line")
+    return moved.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per language, what five filters remove at each step of each order, and how many good and toxic documents go."""
+    flagged = filter_audit.flag_documents(read_corpus(spark, sf_dir, "documents"), part="lang")
+    labels = {"good": F.expr("quality = 1"), "toxic": F.expr("toxic = 1")}
+    labelled = filter_audit.with_labels(flagged, read_corpus(spark, sf_dir, "labels"), **labels)
+    return filter_audit.audit_filters(labelled, AUDITED_FILTERS, labels=list(labels), separator="").drop("filter")
+
+
+def repeated_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document go as repeats of twenty words or more, and a digest of the words left."""
+    cut = substring_dedup.remove_repeated_words(read_corpus(spark, sf_dir, "documents"), min_words=20)
+    kept = F.array_join(words_of("text"), " ")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
