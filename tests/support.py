@@ -2,16 +2,20 @@
 
 import csv
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators.daily import clean_quotes
 from tickerloom.plans.catalog import equivalent_sql
+from tickerloom.sinks.store import Output
 from tickerloom.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -97,3 +101,35 @@ def sheet_lines(folder: str) -> list[list[str]]:
         with part.open(newline="", encoding="utf-8") as text:
             lines += csv.reader(text)
     return lines
+
+
+def bytes_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """How many bytes of files an action reads and writes. All tasks of a local session count in one JVM."""
+
+    def so_far() -> list[int]:
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+        return [counters.getLong(name) for name in ("bytesRead", "bytesWritten")]
+
+    # Vectored reads bypass the counters.
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    try:
+        read, written = so_far()
+        action()
+        return so_far()[0] - read, so_far()[1] - written
+    finally:
+        spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+
+
+@contextmanager
+def stopped_at(monkeypatch: pytest.MonkeyPatch, output_name: str) -> Iterator[None]:
+    """Expect the block to stop where it is about to commit the output of this name."""
+    commit = Output._commit
+
+    def commit_or_stop(output: Output, **state) -> None:
+        if output.path.endswith(f"/{output_name}"):
+            raise OSError("stopped")
+        commit(output, **state)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Output, "_commit", commit_or_stop)
+        yield

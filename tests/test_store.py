@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import sheet_lines, tuples
 from tickerloom.files import Location
+from tickerloom.operators import skew
 from tickerloom.runtime import checkpoint, in_parallel, scratch_folder
 from tickerloom.sinks import store as store_module
 from tickerloom.sinks.sheets import Sheet
@@ -84,9 +85,9 @@ def test_a_journal_reduces_on_reading_and_keeps_few_folders(spark, store, monkey
         journal.append(prices(spark, ("a", price), (f"b{price % 2}", price)))
 
     assert tuples(journal.read()) == [("a", 5), ("b0", 4), ("b1", 5)]
-    assert len(journal.folders()) == 2
+    assert len({Path(folder).parent for folder in journal.folders()}) == 2
     for pushed in (0, 10):
-        monkeypatch.setattr(store_module, "_MAX_PUSHED_KEYS", pushed)
+        monkeypatch.setattr(skew, "MAX_PUSHED_KEYS", pushed)
         assert tuples(journal.read(prices(spark, ("b0", 0)).select("asset"))) == [("b0", 4)]
 
 

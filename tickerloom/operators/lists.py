@@ -1,6 +1,6 @@
 """The ordered asset lists behind the pages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.ranking import largest_group, number_rows
@@ -34,10 +34,14 @@ def stablecoins(assets: DataFrame) -> DataFrame:
     return assets.where("kind = 'stablecoin'").select("asset")
 
 
+def named(spark: SparkSession, *assets: str) -> DataFrame:
+    """Some asset names as a column."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(assets)).cast("array<string>")).alias("asset"))
+
+
 def including(names: DataFrame, *further: str) -> DataFrame:
     """A column of asset names with further names added, each name once."""
-    listed = F.explode(F.lit(list(further)).cast("array<string>")).alias("asset")
-    return names.unionByName(names.sparkSession.range(1, numPartitions=1).select(listed)).distinct()
+    return names.unionByName(named(names.sparkSession, *further)).distinct()
 
 
 def rows_of(reduced: DataFrame, names: DataFrame) -> DataFrame:

@@ -11,6 +11,10 @@ MAX_HOT_KEYS = 10_000
 # Bounds the broadcast of a key filter, in 64-bit words. With 25 million keys it still stops 98% of the others.
 FILTER_SIZE = 1 << 22
 
+# Up to this many keys become a filter that reaches the scan. More are broadcast, up to this many bytes.
+MAX_PUSHED_KEYS = 256
+MAX_BROADCAST_BYTES = 64 << 20
+
 
 def hot_keys(rows: DataFrame, key: str, rows_per_task: int) -> DataFrame:
     """The keys with more rows than a task should get, and how many ``salts`` each needs."""
@@ -66,3 +70,20 @@ def reduce_chosen(raw: DataFrame, keys: DataFrame, reduce: Callable[[DataFrame],
     join comes after the reduction.
     """
     return reduce(thinned(raw, keys)).join(keys, keys.columns, "left_semi")
+
+
+def of_keys(raw: DataFrame, keys: DataFrame, keep: bool = True) -> DataFrame:
+    """The raw rows whose key is in the single column of ``keys``, or with ``keep=False`` all the others.
+
+    Rows stay where they lie, unless the keys are too many to broadcast: then hot keys are salted. The key of a raw
+    row must not be null. ``keys`` is read up to three times, so it should be a stored table or close to one.
+    """
+    (key,), distinct = keys.columns, keys.dropna().distinct()
+    few = [value for (value,) in distinct.take(MAX_PUSHED_KEYS + 1)]
+    if len(few) <= MAX_PUSHED_KEYS:
+        return raw.where(F.col(key).isin(few) if keep else ~F.col(key).isin(few))
+    how = "left_semi" if keep else "left_anti"
+    if distinct.agg(F.sum(F.octet_length(F.col(key).cast("string")) + 32)).first()[0] <= MAX_BROADCAST_BYTES:
+        return raw.join(F.broadcast(distinct), key, how).select(*raw.columns)
+    whole_row = F.struct(*raw.columns).cast("string")
+    return salted_join(thinned(raw, distinct) if keep else raw, distinct, key, whole_row, how).select(*raw.columns)

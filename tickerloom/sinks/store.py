@@ -13,7 +13,7 @@ the version it was read from. Each output has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,10 +23,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.files import Location
+from tickerloom.operators.skew import of_keys
 from tickerloom.runtime import cached, in_parallel, temporary_folder
 from tickerloom.sinks.sheets import JoinedSheet, Sheet, Writable
 from tickerloom.task_files import concatenate
 
+Parts = dict[str, list[str]]
+Reduce = Callable[[DataFrame], DataFrame]
+
+# The buckets of a table with a few rows per key, as a share of those of a history.
+SUMMARY_SHARE = 1 / 32
+
 _COMMIT = "{:08d}.json"
 _PART = "part"
 _WHOLE = "all"
@@ -37,8 +44,8 @@ _MAX_FOLDERS = 16
 # A journal merges its newest folders once this many of them are of a similar size.
 _MERGE_WIDTH = 4
 
-# Up to this many keys are pushed into the scan of a journal as a filter. More are joined.
-_MAX_PUSHED_KEYS = 1_000
+# Sorted files get small row groups and pages, so that a filter on their key skips nearly all other rows.
+SORTED_FILES = {"parquet.block.row.count.limit": 1 << 17, "parquet.page.row.count.limit": 1 << 12}
 
 
 class Output:
@@ -71,9 +78,6 @@ class Output:
         data = Location(self.spark, f"{self.path}/data")
         return [f"{data.path}/{name}" for name in sorted(data.names()) if name not in used]
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(self._state["schema"])).parquet(*folders)
-
     def _new_folder(self) -> str:
         return f"data/{uuid.uuid4().hex}"
 
@@ -134,22 +138,62 @@ class Page(Output):
         self.spark.range(1, numPartitions=1).mapInArrow(join, "id BIGINT").write.format("noop").mode("append").save()
 
 
-class Table(Output):
-    """A Parquet table. Changes read and rewrite only the partitions they reach.
+class Partitioned(Output):
+    """Parquet files in partitions, each file sorted by the columns of ``order``.
 
-    ``partitioning`` is a SQL expression with few, plain values. It is fixed by the first write.
-    The methods that change the table return the rows they wrote, read from the new files.
+    ``partitioning`` is a SQL expression with few, plain values. It and the order are fixed by the first write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partitioning: str | None = None, order: Sequence[str] = ()):
         super().__init__(spark, path)
-        self.partitioning = self._state.get("partitioning", partitioning)
+        self.partitioning = self._state.get("partitioning") if self.exists() else partitioning
+        self.order = self._state.get("order", list(order))
 
     @property
     def partition(self) -> Column:
         """The partition that a row belongs to."""
         return F.expr(self.partitioning) if self.partitioning else F.lit(_WHOLE)
 
+    def rows_of(self, keys: DataFrame | None) -> DataFrame:
+        """The written rows of some keys, or of all. Other partitions stay closed, and other row groups unread."""
+        if keys is None:
+            return self._read(self.folders())
+        return of_keys(self._read(self.folders(self._parts_of(keys))), keys)
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(self._state["schema"])).parquet(*folders)
+
+    def _parts_of(self, rows: DataFrame) -> set[str]:
+        if not self.partitioning:
+            return {_WHOLE}
+        return {str(part) for (part,) in rows.select(self.partition).distinct().collect()}
+
+    def _write_files(self, rows: DataFrame, folder: str) -> Parts:
+        target, options = f"{self.path}/{folder}", SORTED_FILES if self.order else {}
+        if not self.partitioning:
+            (rows.sortWithinPartitions(*self.order) if self.order else rows).write.options(**options).parquet(target)
+            return {_WHOLE: [folder]}
+        # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
+        placed = rows.withColumn(_PART, self.partition).hint("rebalance", _PART)
+        placed.sortWithinPartitions(_PART, *self.order).write.options(**options).partitionBy(_PART).parquet(target)
+        names = Location(self.spark, target).names(f"{_PART}=*")
+        return {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
+
+    def _commit_parts(self, rows: DataFrame, parts: Parts, **further) -> None:
+        layout = {"schema": rows.schema.jsonValue(), "partitioning": self.partitioning, "order": self.order}
+        self._commit(parts=parts, **layout, **further)
+
+    def _extended(self, written: Parts) -> Parts:
+        before = self._state.get("parts", {})
+        return {part: before.get(part, []) + written.get(part, []) for part in {**before, **written}}
+
+
+class Table(Partitioned):
+    """A Parquet table. Changes read and rewrite only the partitions they reach.
+
+    The methods that change the table return the rows they wrote, read from the new files.
+    """
+
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """All rows, or only those of the partitions that the rows of ``near`` belong to."""
         return self._read(self.folders(None if near is None else self._parts_of(near)))
@@ -167,7 +211,8 @@ class Table(Output):
         if not self.exists():
             return self.overwrite(rows)
         parts = self._parts_of(keys)
-        kept = self._read(self.folders(parts)).join(keys, keys.columns, "left_anti")
+        stored = self._read(self.folders(parts))
+        kept = stored.join(keys, keys.columns, "left_anti") if keys.columns[1:] else of_keys(stored, keys, keep=False)
         return self._rewrite(parts, rows.unionByName(kept))
 
     def upsert(self, rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -177,7 +222,7 @@ class Table(Output):
         with cached(rows):
             return self.replace(rows.select(*keys), rows)
 
-    def fold(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def fold(self, rows: DataFrame, reduce: Reduce) -> DataFrame:
         """Keep the table equal to ``reduce`` of all rows ever given.
 
         ``reduce`` must accept its own output and ignore repeats, as minima and maxima do.
@@ -202,75 +247,55 @@ class Table(Output):
             if any(len(before.get(part, [])) >= _MAX_FOLDERS for part in parts):
                 self._rewrite(parts, stored.unionByName(new))
             else:
-                self._write(new, lambda written: {
-                    part: before.get(part, []) + written.get(part, []) for part in {**before, **written}
-                })
-
-    def _parts_of(self, rows: DataFrame) -> set[str]:
-        if not self.partitioning:
-            return {_WHOLE}
-        return {str(part) for (part,) in rows.select(self.partition).distinct().collect()}
+                self._write(new, self._extended)
 
     def _rewrite(self, parts: set[str], rows: DataFrame) -> DataFrame:
         untouched = {part: folders for part, folders in self._state["parts"].items() if part not in parts}
         return self._write(rows, lambda written: {**untouched, **written})
 
-    def _write(self, rows: DataFrame, all_parts: Callable[[dict], dict]) -> DataFrame:
+    def _write(self, rows: DataFrame, all_parts: Callable[[Parts], Parts]) -> DataFrame:
         """Write rows to a new folder, and commit ``all_parts`` of the parts that were written."""
-        folder = self._new_folder()
-        target = f"{self.path}/{folder}"
-        if self.partitioning:
-            # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
-            placed = rows.withColumn(_PART, self.partition).hint("rebalance", _PART)
-            placed.write.partitionBy(_PART).parquet(target)
-            names = Location(self.spark, target).names(f"{_PART}=*")
-            written = {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
-        else:
-            rows.write.parquet(target)
-            written = {_WHOLE: [folder]}
-        self._commit(schema=rows.schema.jsonValue(), partitioning=self.partitioning, parts=all_parts(written))
+        written = self._write_files(rows, self._new_folder())
+        self._commit_parts(rows, all_parts(written))
         return self._read([f"{self.path}/{folders[0]}" for folders in written.values()])
 
 
-class Journal(Output):
+class Journal(Partitioned):
     """A table for frequent small changes, of which a batch writes only its own rows.
 
-    Its content is ``reduce`` of all rows ever appended, worked out on reading. ``reduce`` must treat each asset
+    Its content is ``reduce`` of all rows ever appended, worked out on reading. ``reduce`` must treat each key
     by itself, accept its own output and ignore repeats. Folders of similar size are merged now and then, so there
     are only a logarithmic number of them, and a row is rewritten only a logarithmic number of times.
     """
 
-    def __init__(self, spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame]):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, reduce: Reduce, partitioning: str | None, order: Sequence[str]):
+        super().__init__(spark, path, partitioning, order)
         self._reduce = reduce
 
-    def read(self, assets: DataFrame | None = None) -> DataFrame:
-        """All rows, or those of some distinct assets. Files are sorted by asset, so a few assets cost little."""
-        rows = self._read(self.folders())
-        if assets is not None:
-            few = [row.asset for row in assets.take(_MAX_PUSHED_KEYS + 1)]
-            pushed = len(few) <= _MAX_PUSHED_KEYS
-            rows = rows.where(F.col("asset").isin(few)) if pushed else rows.join(assets, "asset", "left_semi")
-        return self._reduce(rows)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The content, or that of some keys."""
+        return self._reduce(self.rows_of(keys))
 
     def append(self, rows: DataFrame) -> None:
-        sizes = self._state.get("sizes", {}) | self._write(rows)
-        self._commit(schema=self._reduce(rows).schema.jsonValue(), parts={_WHOLE: list(sizes)}, sizes=sizes)
+        self._add(rows, in_place_of=[])
+        sizes = self._state["sizes"]
         newest = [*sizes][-1:]
         for folder in reversed([*sizes][:-1]):
             if sizes[folder] > 2 * sum(map(sizes.get, newest)):
                 break
             newest.append(folder)
         if len(newest) >= _MERGE_WIDTH:
-            merged = self._write(self._read([f"{self.path}/{folder}" for folder in newest]))
-            sizes = {folder: size for folder, size in sizes.items() if folder not in newest} | merged
-            self._commit(schema=self._state["schema"], parts={_WHOLE: list(sizes)}, sizes=sizes)
-
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        folder = self._new_folder()
-        target = Location(self.spark, f"{self.path}/{folder}")
-        self._reduce(rows).hint("rebalance", "asset").sortWithinPartitions("asset").write.parquet(target.path)
-        return {folder: target.size()}
+            merged = tuple(f"{self.path}/{folder}" for folder in newest)
+            self._add(self._read([folder for folder in self.folders() if folder.startswith(merged)]), newest)
+
+    def _add(self, rows: DataFrame, in_place_of: list[str]) -> None:
+        folder, reduced = self._new_folder(), self._reduce(rows)
+        parts = {
+            part: [name for name in folders if not name.startswith(tuple(in_place_of))]
+            for part, folders in self._extended(self._write_files(reduced, folder)).items()
+        }
+        sizes = {name: size for name, size in self._state.get("sizes", {}).items() if name not in in_place_of}
+        self._commit_parts(reduced, parts, sizes=sizes | {folder: Location(self.spark, f"{self.path}/{folder}").size()})
 
 
 @dataclass(frozen=True)
@@ -294,21 +319,21 @@ class Store:
     def table(self, name: str, partitioning: str | None = None) -> Table:
         return Table(self.spark, f"{self.root}/tables/{name}", partitioning)
 
-    def keyed_table(self, name: str, key: str = "asset", share: float = 1.0) -> Table:
-        """A table in hash buckets of a key, for changes that reach some keys."""
-        buckets = int(share * (self.buckets or self.spark.sparkContext.defaultParallelism))
-        return self.table(name, f"pmod(xxhash64({key}), {buckets})" if buckets > 1 else None)
+    def keyed_table(self, name: str, order: Sequence[str] = ("asset",), share: float = 1.0) -> Table:
+        """A sorted table in hash buckets of its first column of ``order``, for reading and changing some keys."""
+        return Table(self.spark, f"{self.root}/tables/{name}", self._bucket_of(order[0], share), order)
 
-    def summary_table(self, name: str, key: str = "asset") -> Table:
-        """A keyed table with a few rows per key and not a history, which needs far fewer buckets."""
-        return self.keyed_table(name, key, share=1 / 32)
+    def summary_table(self, name: str) -> Table:
+        """A keyed table with a few rows per asset and not a history, which needs far fewer buckets."""
+        return self.keyed_table(name, share=SUMMARY_SHARE)
 
     def dated_table(self, name: str, date: str = "date") -> Table:
         """A table in periods of a date column, for changes that reach some dates."""
         return self.table(name, f"floor(unix_date({date}) / {self.period_days})")
 
-    def journal(self, name: str, reduce: Callable[[DataFrame], DataFrame]) -> Journal:
-        return Journal(self.spark, f"{self.root}/journals/{name}", reduce)
+    def journal(self, name: str, reduce: Reduce, order: Sequence[str] = ("asset",), share: float = 1.0) -> Journal:
+        """A journal that is laid out like a keyed table."""
+        return Journal(self.spark, f"{self.root}/journals/{name}", reduce, self._bucket_of(order[0], share), order)
 
     def page(self, name: str) -> Page:
         return Page(self.spark, f"{self.root}/pages/{name}")
@@ -320,3 +345,7 @@ class Store:
             for kind in ("tables", "journals", "pages")
             for name in sorted(Location(self.spark, f"{self.root}/{kind}").names())
         }
+
+    def _bucket_of(self, key: str, share: float) -> str | None:
+        buckets = int(share * (self.buckets or self.spark.sparkContext.defaultParallelism))
+        return f"pmod(xxhash64({key}), {buckets})" if buckets > 1 else None
