@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tickerloom.files import Location
 from tickerloom.functions.numbers import finite
 from tickerloom.jobs import ingest, pages
+from tickerloom.jobs.history import coin_history, stock_history
 from tickerloom.operators import daily, lists
 from tickerloom.runtime import in_parallel
 from tickerloom.settings import ANCHOR
 from tickerloom.sinks.store import Store
-from tickerloom.sources.tables import SCHEMAS, read_table
+from tickerloom.sources.tables import SCHEMAS, read_table, table_stamp
 
 log = logging.getLogger(__name__)
 
@@ -58,25 +59,27 @@ class DailyRun:
         return self.report(*JOBS)
 
     def run_job(self, job: str) -> None:
-        """Run one job now, on whatever the jobs before it have stored."""
+        """Run one job now, on whatever the jobs before it and the ingest streams have stored."""
         store, read, anchor = self.store, self._input, self.anchor
         match job:
             case "coin_history":
-                ingest.ingest_coins(store, read("coin_payloads"), archive=read("coin_history"))
+                ingest.ingest_coins(store, read("coin_payloads"), read(job), self._stamp(job))
             case "stock_history":
-                ingest.ingest_stocks(store, read("stock_payloads"), archive=read("stock_history"))
+                ingest.ingest_stocks(store, read("stock_payloads"), read(job), self._stamp(job))
             case pages.DRAWDOWN:
                 pages.publish_drawdowns(store, self._quotes(), self._listed("ath"))
             case pages.COMPARISON:
-                pages.publish_comparison(store, self._quotes(), self._listed("comparison"), anchor)
+                anchor_quotes = self._quotes(lists.named(store.spark, anchor))
+                pages.publish_comparison(store, self._quotes(), self._listed("comparison"), anchor, anchor_quotes)
             case pages.CORRELATION:
-                bars = daily.clean_bars(store.table("stock_history").read())
+                bars = daily.clean_bars(stock_history(store).read())
                 returns = daily.with_returns(daily.daily_prices(self._quotes(), bars))
                 pages.publish_correlations(store, returns, read("watchlists"), self._listed("correlation"))
             case pages.STABLECOINS:
-                pages.publish_stablecoins(store, self._quotes(), read("assets"), self._listed("stablecoins"), anchor)
+                listed = self._listed("stablecoins")
+                pages.publish_stablecoins(store, self._stablecoin_quotes(*listed), read("assets"), listed, anchor)
             case pages.STABLECOIN_SUMMARY:
-                pages.publish_stablecoin_summary(store, self._quotes(), read("assets"), anchor)
+                pages.publish_stablecoin_summary(store, self._stablecoin_quotes(), read("assets"), anchor)
             case pages.ANOMALIES:
                 pages.publish_anomalies(store, self._quotes(), read("anomaly_rules"))
             case _:
@@ -118,8 +121,14 @@ class DailyRun:
     def _input(self, name: str) -> DataFrame:
         return read_table(self.store.spark, self.input_folder, name)
 
-    def _quotes(self) -> DataFrame:
-        return daily.clean_quotes(self.store.table("coin_history").read())
+    def _stamp(self, name: str) -> str:
+        return table_stamp(self.store.spark, self.input_folder, name)
+
+    def _quotes(self, coins: DataFrame | None = None) -> DataFrame:
+        return daily.clean_quotes(coin_history(self.store).read(coins))
+
+    def _stablecoin_quotes(self, *further: str) -> DataFrame:
+        return self._quotes(lists.including(lists.stablecoins(self._input("assets")), self.anchor, *further))
 
     def _listed(self, page_name: str) -> list[str]:
         return lists.page_list(self._input("page_assets"), page_name)

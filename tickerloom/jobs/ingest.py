@@ -1,18 +1,21 @@
 """From landed service responses to stored histories.
 
-Bodies are classified where they lie, and only the small verdicts are shuffled to choose each asset's
-latest usable pull. Only the chosen bodies are then shuffled, once, to merge their copies.
-A failed pull goes to quarantine and touches nothing else.
+Pulls that an earlier run took in are passed over. The other bodies are classified where they lie, and only the small
+verdicts are shuffled to choose each asset's latest usable pull. Only the chosen bodies are then shuffled, once, to
+merge their copies. A failed pull goes to quarantine and touches nothing else.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.jobs.history import Archive, History, coin_history, stock_history
 from tickerloom.operators import daily, revisions
 from tickerloom.runtime import cached, in_parallel, on_all_cores
 from tickerloom.sinks.store import Store
 from tickerloom.sources import coin_responses, stock_responses
-from tickerloom.sources.responses import IS_USABLE, latest_pulls, payloads_of, verdicts_of
+from tickerloom.sources.responses import IS_USABLE, PULL, latest_pulls, payloads_of, verdicts_of
 
 
 def quarantine_pulls(store: Store, market: str, classified: DataFrame) -> None:
@@ -23,70 +26,86 @@ def quarantine_pulls(store: Store, market: str, classified: DataFrame) -> None:
     store.dated_table(f"{market}_pull_quarantine", "CAST(fetched_at AS DATE)").append_new(failed, ["pull_id"])
 
 
-def _admit(store: Store, market: str, payloads: DataFrame, classified: DataFrame) -> DataFrame:
-    """The (asset, pull_id) of those payloads that are their asset's latest usable pull ever seen.
+def ingest_coins(
+    store: Store, payloads: DataFrame, archive: DataFrame | None = None, archive_stamp: str | None = None
+) -> DataFrame:
+    """Replace the stored history of every coin with a new usable pull, and return the whole table.
 
-    That record is kept apart from the history, because a pull without rows still outranks older ones.
+    Coins that have never had a usable pull take their distinct rows from ``archive``, if one is given. It is not read
+    while its ``archive_stamp`` is that of the last run.
     """
-    latest = store.summary_table(f"{market}_latest_pulls")
-    is_first_run = not latest.exists()
-    with cached(verdicts_of(classified)) as verdicts:
-        _, current = in_parallel(
+    history = coin_history(store)
+    new = history.unseen(payloads)
+    with cached(verdicts_of(coin_responses.parse_coin_pulls(on_all_cores(new)))) as verdicts:
+        pulls = history.winning_pulls(verdicts)
+        rows = coin_responses.coin_rows(payloads_of(new, pulls))
+        in_parallel(
             store.spark,
-            lambda: quarantine_pulls(store, market, verdicts),
-            lambda: latest.fold(verdicts.where(IS_USABLE), latest_pulls),
+            partial(quarantine_pulls, store, "coin", verdicts),
+            partial(history.refresh, pulls, rows, _distinct(archive, archive_stamp)),
         )
-    return current if is_first_run else current.join(payloads.select("pull_id").distinct(), "pull_id", "left_semi")
+        history.record(verdicts)
+    return history.table().read()
 
 
-def _replace_assets(
-    store: Store, market: str, pulls: DataFrame, rows: DataFrame, archive: DataFrame | None
+def ingest_stocks(
+    store: Store, payloads: DataFrame, archive: DataFrame | None = None, archive_stamp: str | None = None
 ) -> DataFrame:
-    history = store.keyed_table(f"{market}_history")
-    if archive is None:
-        history.replace(pulls.select("asset"), rows)
-        return history.read()
-
-    archived = archive.select(*[name for name in rows.columns if name in archive.columns]).distinct()
-    kept = archived.join(store.table(f"{market}_latest_pulls").read(), "asset", "left_anti")
-    if history.exists():
-        pulled_before = pulled_rows(history.read()).join(pulls, "asset", "left_anti")
-        rows = rows.unionByName(pulled_before)
-    return history.overwrite(rows.unionByName(kept, allowMissingColumns=True))
-
-
-def ingest_coins(store: Store, payloads: DataFrame, archive: DataFrame | None = None) -> DataFrame:
-    """Replace the stored history of every coin with a new usable pull, and return the whole table.
-
-    Coins that have never had a usable pull take their rows from ``archive``, if one is given.
-    """
-    pulls = _admit(store, "coin", payloads, coin_responses.parse_coin_pulls(on_all_cores(payloads)))
-    return _replace_assets(store, "coin", pulls, coin_responses.coin_rows(payloads_of(payloads, pulls)), archive)
+    """The same for stocks. Records without a valid date go to a quarantine of their own."""
+    history = stock_history(store)
+    new = history.unseen(payloads)
+    with cached(verdicts_of(stock_responses.classify_stock_pulls(on_all_cores(new)))) as verdicts:
+        pulls = history.winning_pulls(verdicts)
+        with cached(stock_responses.stock_records(payloads_of(new, pulls))) as records:
+            undated = records.where("trade_date IS NULL").drop("trade_date")
+            rejected = undated.withColumn("reason", F.expr("nvl2(date_field, 'bad_date', 'no_date')"))
+            in_parallel(
+                store.spark,
+                partial(quarantine_pulls, store, "stock", verdicts),
+                partial(store.table("stock_record_quarantine").append_new, rejected, ["pull_id", "record_no"]),
+                partial(history.refresh, pulls, stock_responses.stock_rows(records), _distinct(archive, archive_stamp)),
+            )
+        history.record(verdicts)
+    return history.table().read()
+
+
+def _distinct(archive: DataFrame | None, stamp: str | None) -> Archive | None:
+    return None if archive is None else Archive(archive, "distinct rows", lambda rows: rows.distinct(), stamp)
+
+
+def append_coin_pulls(history: History, payloads: DataFrame) -> None:
+    """Add each coin's latest usable pull to the history's journal. Nothing that is stored is read or rewritten."""
+    with cached(verdicts_of(coin_responses.parse_coin_pulls(on_all_cores(payloads)))) as verdicts:
+        pulls = latest_pulls(verdicts.where(IS_USABLE))
+        chosen = coin_responses.parse_coin_pulls(payloads_of(payloads, pulls))
+        in_parallel(
+            payloads.sparkSession,
+            partial(quarantine_pulls, history.store, "coin", verdicts),
+            partial(history.append, pulls, coin_responses.series_values(chosen, PULL, list(coin_responses.SERIES))),
+        )
 
 
-def ingest_stocks(store: Store, payloads: DataFrame, archive: DataFrame | None = None) -> DataFrame:
-    """The same for stocks. Records without a valid date go to a quarantine of their own."""
-    pulls = _admit(store, "stock", payloads, stock_responses.classify_stock_pulls(on_all_cores(payloads)))
-    with cached(stock_responses.stock_records(payloads_of(payloads, pulls))) as records:
-        undated = records.where("trade_date IS NULL").drop("trade_date")
-        rejected = undated.withColumn("reason", F.expr("nvl2(date_field, 'bad_date', 'no_date')"))
-        _, history = in_parallel(
-            store.spark,
-            lambda: store.table("stock_record_quarantine").append_new(rejected, ["pull_id", "record_no"]),
-            lambda: _replace_assets(store, "stock", pulls, stock_responses.stock_rows(records), archive),
+def append_stock_pulls(history: History, payloads: DataFrame) -> None:
+    """Add the closes of all usable pulls to the history's journal."""
+    with cached(verdicts_of(stock_responses.classify_stock_pulls(on_all_cores(payloads)))) as verdicts:
+        closes = stock_responses.pulled_closes(on_all_cores(payloads))
+        in_parallel(
+            payloads.sparkSession,
+            partial(quarantine_pulls, history.store, "stock", verdicts),
+            partial(history.append, latest_pulls(verdicts.where(IS_USABLE)), closes),
         )
-    return history
 
 
-def import_coin_history(store: Store, coin_history: DataFrame) -> None:
+def import_coin_history(store: Store, loaded: DataFrame) -> None:
     """Store the loaded quotes of every coin without a usable pull so far, the lowest row_id of each quote time."""
-    firsts = [F.min_by(name, "row_id").alias(name) for name in daily.QUOTE_VALUES]
-    quotes = daily.clean_quotes(coin_history).groupBy("asset", "unix_ms").agg(*firsts)
-    coins = coin_history.select("asset").distinct()
-    if (pulled := store.table("coin_latest_pulls")).exists():
-        quotes, coins = (rows.join(pulled.read(), "asset", "left_anti") for rows in (quotes, coins))
-    unpulled = quotes.withColumn("pull_id", F.lit(None).cast("bigint"))
-    store.keyed_table("coin_history").replace(coins, coin_responses.as_history(unpulled))
+
+    def first_of_each_time(rows: DataFrame) -> DataFrame:
+        firsts = [F.min_by(name, "row_id").alias(name) for name in daily.QUOTE_VALUES]
+        quotes = daily.clean_quotes(rows).groupBy("asset", "unix_ms").agg(*firsts)
+        return coin_responses.as_history(quotes.withColumn("pull_id", F.lit(None).cast("bigint")))
+
+    no_pulls = first_of_each_time(loaded.limit(0))
+    coin_history(store).refresh(no_pulls, no_pulls, Archive(loaded, "first of each time", first_of_each_time))
 
 
 def pulled_rows(history: DataFrame) -> DataFrame:
@@ -98,9 +117,9 @@ def _first_closes(bars: DataFrame) -> DataFrame:
     return daily.daily_bars(daily.clean_bars(bars), "close_price")
 
 
-def import_stock_closes(store: Store, stock_history: DataFrame) -> None:
+def import_stock_closes(store: Store, loaded: DataFrame) -> None:
     """Start the stored closes from loaded bars, keeping the lowest row_id of each date."""
-    store.keyed_table("stock_closes").overwrite(_first_closes(stock_history))
+    store.keyed_table("stock_closes").overwrite(_first_closes(loaded))
 
 
 def upsert_stock_closes(store: Store, payloads: DataFrame) -> DataFrame:

@@ -88,10 +88,13 @@ def comparison_sheet(prices: DataFrame, listed: Sequence[str], anchor: str = ANC
     return wide_sheet(wide, titles, order_by="date")
 
 
-def publish_comparison(store: Store, quotes: DataFrame, listed: Sequence[str], anchor: str = ANCHOR) -> DataFrame:
-    """All coins' daily prices on the anchor's dates."""
-    alignment.require_anchor(quotes, anchor)
-    aligned = alignment.align(daily.daily_quotes(quotes, "price"), alignment.anchor_dates(quotes, anchor))
+def publish_comparison(
+    store: Store, quotes: DataFrame, listed: Sequence[str], anchor: str = ANCHOR, anchor_quotes: DataFrame | None = None
+) -> DataFrame:
+    """All coins' daily prices on the anchor's dates. Give ``anchor_quotes`` where those can be read by themselves."""
+    calendar = quotes if anchor_quotes is None else anchor_quotes
+    alignment.require_anchor(calendar, anchor)
+    aligned = alignment.align(daily.daily_quotes(quotes, "price"), alignment.anchor_dates(calendar, anchor))
     stored = store.table(COMPARISON).overwrite(aligned)
     store.page(COMPARISON).publish({"time_histories": comparison_sheet(stored, listed, anchor)})
     return stored

@@ -11,6 +11,9 @@ from tickerloom.operators.skew import reduce_chosen
 USABLE = "usable"
 IS_USABLE = f"status = '{USABLE}'"
 
+# The columns that tell whose a pull is, and how it ranks among that asset's pulls.
+PULL = ["asset", "fetched_at", "pull_id"]
+
 _SEAL = f"seal_{secrets.token_hex(16)}"
 
 _STRICT_JSON = """map(
@@ -83,6 +86,13 @@ def latest_pulls(pulls: DataFrame) -> DataFrame:
     return latest.select("asset", "pull.*")
 
 
+def newer_pulls(pulls: DataFrame, known: DataFrame) -> DataFrame:
+    """Per asset, the latest of ``pulls`` if it outranks all the asset's ``known`` ones."""
+    ranks = latest_pulls(known).select("asset", F.struct("fetched_at", "pull_id").alias("known"))
+    compared = latest_pulls(pulls).join(ranks, "asset", "left")
+    return compared.where("known IS NULL OR struct(fetched_at, pull_id) > known").drop("known")
+
+
 def payloads_of(payloads: DataFrame, pulls: DataFrame) -> DataFrame:
     """One payload row for each of the given pulls. Other bodies are thinned out before copies are merged."""
     return reduce_chosen(payloads, pulls.select("pull_id"), lambda chosen: chosen.dropDuplicates(["pull_id"]))

@@ -126,9 +126,9 @@ def record_cells(payloads: DataFrame) -> DataFrame:
 
 def pulled_closes(payloads: DataFrame) -> DataFrame:
     """Per usable pull and date, the close of that date's first record."""
-    records = _records(payloads.dropDuplicates(["pull_id"]))
     return (
-        records.withColumns({"trade_date": _trade_date(), "close_price": _number("close")})
+        _records(payloads)
+        .withColumns({"trade_date": _trade_date(), "close_price": _number("close")})
         .where("trade_date IS NOT NULL")
         .groupBy("pull_id", "asset", "fetched_at", "trade_date")
         .agg(F.min_by("close_price", "record_no").alias("close_price"))

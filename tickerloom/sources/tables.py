@@ -32,6 +32,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def table_stamp(spark: SparkSession, folder: str, name: str) -> str:
+    """A text that changes whenever a file of the table is added, removed or written again. No row is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{folder}/{name}.parquet")
+    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

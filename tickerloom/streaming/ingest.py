@@ -1,64 +1,36 @@
-"""Ingest of service responses as they land. A batch appends only its own rows, and the newest pull wins on reading."""
+"""Ingest of service responses as they land. A batch appends only its own rows, and the newest pull wins on reading.
+
+The page jobs see these pulls at once, through ``History.read``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.jobs.ingest import quarantine_pulls
-from tickerloom.operators.revisions import newest_closes
-from tickerloom.runtime import cached, in_parallel, on_all_cores
-from tickerloom.sinks.store import Journal, Store
-from tickerloom.sources.coin_responses import SERIES, parse_coin_pulls, series_values
-from tickerloom.sources.responses import IS_USABLE, latest_pulls, payloads_of, verdicts_of
-from tickerloom.sources.stock_responses import classify_stock_pulls, pulled_closes
+from tickerloom.jobs.history import coin_history, stock_history
+from tickerloom.jobs.ingest import append_coin_pulls, append_stock_pulls
+from tickerloom.sinks.store import Store
+from tickerloom.sources.coin_responses import SERIES
 from tickerloom.streaming.batches import start_updates
 
-_COIN_HISTORY = "live_coin_history"
-_STOCK_CLOSES = "live_stock_closes"
-_PULL = ["asset", "fetched_at", "pull_id"]
-
 
 def follow_coin_pulls(store: Store, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Replace a coin's rows in ``live_coin_history`` whenever a newer usable pull arrives."""
-
-    def update(batch: DataFrame) -> None:
-        with cached(verdicts_of(parse_coin_pulls(on_all_cores(batch)))) as verdicts:
-            pulls = latest_pulls(verdicts.where(IS_USABLE))
-            quotes = series_values(parse_coin_pulls(payloads_of(batch, pulls)), _PULL, list(SERIES))
-            # Each pull also gets a row without a time, so that an empty one still outranks older ones.
-            rows = quotes.unionByName(pulls, allowMissingColumns=True)
-            in_parallel(
-                store.spark, lambda: quarantine_pulls(store, "coin", verdicts), lambda: _coins(store).append(rows)
-            )
-
-    return start_updates(store, _COIN_HISTORY, payloads, update, every)
+    """Replace a coin's history whenever a newer usable pull arrives."""
+    history = coin_history(store)
+    return start_updates(store, history.journal_name, payloads, lambda batch: append_coin_pulls(history, batch), every)
 
 
 def live_coin_history(store: Store) -> DataFrame:
-    """The streamed history, which the page jobs take like the stored one."""
-    quotes = _coins(store).read().where("unix_ms IS NOT NULL")
+    """The rows of each coin's latest pull among those that the stream has seen."""
+    quotes = coin_history(store).journal().read().where("unix_ms IS NOT NULL")
     return quotes.selectExpr("asset", "unix_ms", *SERIES, "pull_id", "0L AS row_id")
 
 
 def follow_stock_pulls(store: Store, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep in ``live_stock_closes`` each symbol's and date's close from the newest pull that holds the date."""
-
-    def update(batch: DataFrame) -> None:
-        in_parallel(
-            store.spark,
-            lambda: quarantine_pulls(store, "stock", classify_stock_pulls(batch)),
-            lambda: store.journal(_STOCK_CLOSES, newest_closes).append(pulled_closes(batch)),
-        )
-
-    return start_updates(store, _STOCK_CLOSES, payloads, update, every)
+    history = stock_history(store)
+    return start_updates(store, history.journal_name, payloads, lambda batch: append_stock_pulls(history, batch), every)
 
 
 def live_stock_closes(store: Store) -> DataFrame:
-    return store.journal(_STOCK_CLOSES, newest_closes).read().select("asset", "trade_date", "close_price", "pull_id")
-
-
-def _coins(store: Store) -> Journal:
-    def of_latest_pulls(rows: DataFrame) -> DataFrame:
-        latest = latest_pulls(rows.where("unix_ms IS NULL")).select("pull_id")
-        return rows.join(latest, "pull_id", "left_semi").distinct()
-
-    return store.journal(_COIN_HISTORY, of_latest_pulls)
+    closes = stock_history(store).journal().read().where("trade_date IS NOT NULL")
+    return closes.select("asset", "trade_date", "close_price", "pull_id")
