@@ -87,12 +87,14 @@ def evaluate_rules(
         .when(~known, "unknown_series")
         .when(F.isnull("answered"), "no_such_asset_or_position")
     )
-    return (
-        _with_levels(rules, pages, quotes, gauges=True)
-        .withColumn("threshold", F.expr("IF(is_standard_threshold, 2 * current_level, threshold)"))
-        .withColumns({"triggered": F.expr("(current_level > threshold) IS TRUE"), "problem": problem})
-        .drop("question", "answered")
-    )
+    judged = with_verdict(_with_levels(rules, pages, quotes, gauges=True))
+    return judged.withColumn("problem", problem).drop("question", "answered")
+
+
+def with_verdict(levelled: DataFrame) -> DataFrame:
+    """Give rules that have their ``current_level`` the ``threshold`` in force, and whether they are ``triggered``."""
+    bounded = levelled.withColumn("threshold", F.expr("IF(is_standard_threshold, 2 * current_level, threshold)"))
+    return bounded.withColumn("triggered", F.expr("(current_level > threshold) IS TRUE"))
 
 
 def triggered_rules(rules: DataFrame, drawdowns: DataFrame, quotes: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import alerts, pages, sheet_alerts
+from tickerloom.jobs.refresh_alerts import DailyRefresh
 from tickerloom.operators import breaches, drawdown, estimates, rules, volatility
 from tickerloom.plans.inputs import Inputs
 from tickerloom.sinks.store import Store
@@ -28,6 +29,19 @@ def payloads_to_alerts(spark: SparkSession, data_dir: str, output: str | None =
     return alerts.alert_from_payloads(Store.open(spark, output), read("coin_payloads"), read("anomaly_rules"))
 
 
+def daily_refresh_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Refresh the coins once for each date on which pulls landed, and log what every run did to the alerts.
+
+    One row per run and rule: its level after the run, and whether the run raised or cleared its alert. A run touches
+    only the coins pulled that day. Called again with the same ``output``, it adds only the dates that are new.
+    """
+    read = Inputs(spark, data_dir).table
+    refresh = DailyRefresh(Store.open(spark, output), read("anomaly_rules"))
+    refresh.start(read("coin_history"))
+    log = refresh.catch_up(read("coin_payloads"))
+    return log.select("run_date", "rule_id", "threshold", "current_level", "triggered", "alert_change")
+
+
 def published_sheet_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the drawdown, comparison and stablecoin supply sheets, and hold rules against the files.
 
