@@ -154,7 +154,7 @@ def test_the_first_breach_is_the_earliest_quote_strictly_above_the_threshold(spa
     rows = quotes(spark, *[("a", f"2023-01-01 {time}", price) for time, price in prices.items()])
     configured = [(n, "", "history", "a", "price", False, t) for n, t in enumerate([1.2, 2.0, 3.0, 5.0])]
 
-    breached = breaches.breach_dates(frame(spark, "anomaly_rules", configured), rows)
-    found = breaches.with_first_breach(breached, rows.union(rows))
+    watching = breaches.live_rules(frame(spark, "anomaly_rules", configured))
+    found = breaches.first_breaches(watching, breaches.watched_highs(rows.union(rows), watching))
 
     assert tuples(found.select("rule_id", "first.row_id", "peak_level")) == [(0, 1, 5.0), (1, 4, 5.0), (2, 6, 5.0)]

@@ -2,20 +2,21 @@
 
 import random
 import shutil
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, quotes, sql_result, tuples
-from tickerloom.jobs import incremental
+from tests.support import assert_same_rows, bytes_moved, sql_result, write_table
+from tickerloom.functions.times import DAY_MS
 from tickerloom.operators.daily import clean_quotes
 from tickerloom.plans.catalog import QUERIES
 from tickerloom.settings import ANCHOR
 from tickerloom.sinks.store import Output
 from tickerloom.sources.tables import stream_table
-from tickerloom.streaming.quotes import CANDLES, follow_candles
+from tickerloom.streaming.quotes import CANDLES, follow_candles, live_alerts, live_candles
 
 STREAMED = ["coin_history", "stock_history", "coin_payloads", "stock_payloads"]
 
@@ -59,7 +60,7 @@ def test_any_batching_and_a_stop_give_the_batch_result(spark, odd_market, store,
 
     assert_same_rows(result, sql_result(odd_market, name))
     if name == "stream_threshold_alerts":
-        assert_same_rows(store.table("breach_alerts").read().select("rule_id"), result.select("rule_id"))
+        assert_same_rows(live_alerts(store).select("rule_id"), result.select("rule_id"))
 
 
 @pytest.mark.parametrize("name", ["stream_coin_ingest", "stream_stock_upsert", "stream_anchor_correlation"])
@@ -92,18 +93,36 @@ def test_a_running_stream_takes_files_one_by_one(spark, odd_market, store, tmp_p
     finally:
         running.stop()
 
-    assert store.table(CANDLES).version == 3
-    assert_same_rows(store.table(CANDLES).read(), sql_result(odd_market, "stream_daily_candles"))
-
-
-def test_a_late_quote_can_lower_the_high(spark, store):
-    first = quotes(spark, ("a", "2022-01-01 12:00", 100.0), ("a", "2023-01-01", 5.0), ("b", "2023-01-01", 1.0))
-    late = quotes(spark, ("a", "2022-01-01", 10.0), first_id=9)
-
-    before = incremental.update_drawdowns(store, first)
-    untouched = set(store.table("drawdown_days").folders())
-    after = [incremental.update_drawdowns(store, late) for _ in range(2)]
-
-    assert tuples(before.drop("as_of")) == [("a", 5.0, 100.0, 0.95), ("b", 1.0, 1.0, 0.0)]
-    assert all(tuples(rows.drop("as_of")) == [("a", 5.0, 10.0, 0.5), ("b", 1.0, 1.0, 0.0)] for rows in after)
-    assert len(untouched & set(store.table("drawdown_days").folders())) == 1
+    assert store.outputs()[f"journals/{CANDLES}"].version == 3
+    assert_same_rows(live_candles(store), sql_result(odd_market, "stream_daily_candles"))
+
+
+@pytest.mark.parametrize(
+    "name", ["daily_candles", "ath_drawdown", "threshold_alerts", "closes_in_anchor", "anchor_correlation"]
+)
+def test_a_batch_of_one_asset_reads_and_writes_the_same_among_any_number(spark, tmp_path, name):
+    rng = random.Random(1)
+
+    def cost_of(folder: Path, assets: list[str], days: range, lowest: float) -> tuple[int, int]:
+        rows = [(rng.getrandbits(60), asset, day, lowest + rng.random()) for asset, day in product(assets, days)]
+        tables = {
+            "coin_history": [(row_id, asset, day * DAY_MS, price) for row_id, asset, day, price in rows],
+            "stock_history": [(row_id, asset, day, *[price] * 4) for row_id, asset, day, price in rows],
+        }
+        for table, landed in tables.items():
+            (folder / f"{table}.parquet").mkdir(exist_ok=True)
+            write_table(folder / f"{table}.parquet", f"from-{days.start}", landed)
+        return bytes_moved(spark, lambda: QUERIES[f"stream_{name}"](spark, str(folder), str(folder / "store")))
+
+    def costs_among(count: int) -> tuple[int, int, int]:
+        (folder := tmp_path / str(count)).mkdir()
+        assets = [ANCHOR, *(f"{number:06}" for number in range(count))]
+        rules = [("", "history", asset, "price", False, level) for asset, level in product(assets, (1.0, 2.0))]
+        write_table(folder, "anomaly_rules", [(number, *rule) for number, rule in enumerate(rules)])
+        return cost_of(folder, assets, range(2), 1.0)[1], *cost_of(folder, ["000007"], range(2, 3), 2.0)
+
+    (stored, read, written), (more_stored, more_read, more_written) = costs_among(36_000), costs_among(180_000)
+
+    assert more_stored > 4 * stored
+    assert 0 < more_read < 1.5 * read
+    assert 0 < more_written < 1.2 * written

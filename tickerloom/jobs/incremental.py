@@ -1,18 +1,33 @@
-"""Keeping derived tables current from new quotes alone.
+"""Keeping drawdowns and correlations current from new quotes, at a cost that follows those quotes.
 
-A late quote can displace a date's first quote and so lower a high, which a running maximum could
-not undo. The state is therefore each date's first quote, stored by period. Every step ignores
-repeats, so applying the same quotes again, wholly or after a stop, changes nothing.
+Each coin has one row of state, which is enough to take in quotes that come in order. A late quote can displace a
+date's first quote, and so lower a high or change two past returns, which no running total could undo. Every date's
+first quote is therefore also appended to a journal, and only a coin that such a quote reaches is refilled from there.
+
+Every step ignores repeats, so applying the same quotes again, wholly or after a stop, changes nothing.
 """
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators import daily, drawdown
-from tickerloom.operators.lists import rows_of
-from tickerloom.sinks.store import Store
+from tickerloom.functions.numbers import drawdown
+from tickerloom.operators import daily, lists
+from tickerloom.operators.anchor import correlation_tails, tail_days
+from tickerloom.runtime import cached
+from tickerloom.settings import ANCHOR, LOOKBACKS
+from tickerloom.sinks.current_rows import CurrentRows
+from tickerloom.sinks.store import SUMMARY_SHARE, Journal, Store
+
+CORRELATIONS = "anchor_correlation"
+
+# The shared returns that a tail holds beyond the longest lookback, in case late quotes of the anchor void some.
+SPARE_RETURNS = 16
+
+_DAY = ["date", "unix_ms", "row_id", "price"]
 
 
 def first_quotes(quotes: DataFrame) -> DataFrame:
@@ -20,19 +35,41 @@ def first_quotes(quotes: DataFrame) -> DataFrame:
     return daily.daily_quotes(quotes, "unix_ms", "row_id", "price")
 
 
+def day_journal(store: Store, name: str) -> Journal:
+    """The first quotes of all dates behind the result of this name."""
+    return store.journal(f"{name}_days", first_quotes, ["asset", "date"])
+
+
 def update_drawdowns(store: Store, quotes: DataFrame, name: str = "drawdown") -> DataFrame:
-    """Merge new quotes into the drawdown table of this name, and return that table.
+    """Merge new quotes into the drawdowns of this name, and return those.
 
-    Only the periods that the quotes fall in are read by date; all others count through their summary.
+    A coin's state is the first quote of its ``latest`` date and that of its ``high``. Its other dates are read only
+    if a quote displaces the high, or would top it on a past date.
     """
-    days = store.dated_table(f"{name}_days")
-    reached_periods = days.fold(quotes, first_quotes)
-    summaries = store.table(f"{name}_periods", days.partitioning)
-    summaries.overwrite_partitions(drawdown.period_highs(reached_periods, days.partition))
-    reached_coins = rows_of(summaries.read(), quotes.select("asset").distinct())
-    drawdowns = store.summary_table(name)
-    drawdowns.upsert(drawdown.current_drawdowns(reached_coins, high="high"), ["asset"])
-    return drawdowns.read()
+    days, levels = day_journal(store, name), _drawdown_rows(store, name)
+    if not levels.exists():
+        days.append(quotes)
+        levels.put(_levels_of(days.read()))
+        return stored_drawdowns(store, name)
+
+    may_raise = "date < latest.date AND price > coalesce(high.price, double('-inf'))"
+    may_lower = f"date = high.date AND {_precedes('high')}"
+    advances = f"latest IS NULL OR date > latest.date OR date = latest.date AND {_precedes('latest')}"
+    with (
+        cached(first_quotes(quotes)) as arrived,
+        cached(_beside_state(arrived, levels, "latest", "high")) as placed,
+    ):
+        days.append(arrived)
+        unsure = placed.where(f"{may_raise} OR {may_lower}").select("asset")
+        sure = placed.where(advances).join(unsure, "asset", "left_anti")
+        known = sure.select("asset", F.inline(F.array_compact(F.array(F.struct(*_DAY), "latest", "high"))))
+        levels.put(_levels_of(first_quotes(known.unionByName(days.rows_of(unsure)))))
+    return stored_drawdowns(store, name)
+
+
+def stored_drawdowns(store: Store, name: str = "drawdown") -> DataFrame:
+    """Per coin: its latest date, its price then, its high and the drawdown."""
+    return _drawdown_rows(store, name).read().drop("latest", "high")
 
 
 def update_since(store: Store, quotes: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -45,3 +82,64 @@ def update_since(store: Store, quotes: DataFrame, cutoff: date) -> tuple[DataFra
     if not before.exists():
         before.overwrite(update_drawdowns(store, quotes.where(~is_new), name))
     return before.read(), update_drawdowns(store, quotes.where(is_new), name)
+
+
+def update_correlations(
+    store: Store,
+    quotes: DataFrame,
+    anchor: str = ANCHOR,
+    lookbacks: Sequence[int] = LOOKBACKS,
+    spare: int = SPARE_RETURNS,
+) -> None:
+    """Merge new quotes into every coin's correlations with the anchor.
+
+    A coin's state is the tail of prices behind its latest shared returns. A new date of the coin extends that tail,
+    and a new date of the anchor is held against the tails that reach it. A coin's history is read only if a late
+    quote falls within its tail, or if the anchor's late quotes have voided all its ``spare`` returns.
+    """
+    days, tails = day_journal(store, CORRELATIONS), CurrentRows(store, CORRELATIONS)
+    is_coin = F.col("asset") != anchor
+    with cached(first_quotes(quotes)) as arrived:
+        days.append(arrived)
+        anchor_days = days.read(lists.named(store.spark, anchor))
+        measure = partial(correlation_tails, anchor_days=anchor_days, lookbacks=lookbacks, spare=spare)
+        if not tails.exists():
+            tails.put(measure(days.read().where(is_coin)))
+            return
+
+        opened = anchor_days.join(arrived, ["asset", "unix_ms", "row_id"], "left_semi")
+        (moved_from,) = opened.agg(F.unix_date(F.min("date"))).first()
+        # A last date never falls, so this filter can go to the scan of all versions.
+        reached = tails.journal.rows_of(None).where(F.col("last_date") >= F.date_from_unix_date(F.lit(moved_from)))
+        with cached(_beside_state(arrived.where(is_coin), tails, "since", "last_date", "last")) as placed:
+            late = placed.where(f"{_precedes('last')} AND (since IS NULL OR date >= since)").select("asset")
+            added = placed.where("last IS NULL OR date > last_date").select(*arrived.columns)
+            moved = added.select("asset").union(reached.select("asset"))
+            extended = tail_days(tails.read(moved)).unionByName(added, allowMissingColumns=True)
+            with cached(measure(extended.join(late, "asset", "left_anti"))) as stepped:
+                refilled = measure(days.read(late.union(stepped.where("is_short").select("asset"))))
+                tails.put(stepped.where("NOT is_short").unionByName(refilled))
+
+
+def stored_correlations(store: Store) -> DataFrame:
+    """Per coin and lookback, the number of shared dates and the correlation. The tails stay unread."""
+    return CurrentRows(store, CORRELATIONS).read().select("asset", F.inline("correlations"))
+
+
+def _drawdown_rows(store: Store, name: str) -> CurrentRows:
+    return CurrentRows(store, name, share=SUMMARY_SHARE)
+
+
+def _levels_of(days: DataFrame) -> DataFrame:
+    day = F.struct(*_DAY)
+    marks = days.groupBy("asset").agg(F.max(day).alias("latest"), F.max_by(day, "price").alias("high"))
+    levels = marks.selectExpr("*", "latest.date AS as_of", "latest.price AS current_price", "high.price AS ath_price")
+    return levels.withColumn("percent_drawdown", drawdown("current_price", "ath_price"))
+
+
+def _beside_state(days: DataFrame, state: CurrentRows, *columns: str) -> DataFrame:
+    return days.join(state.read(days.select("asset")).select("asset", *columns), "asset", "left")
+
+
+def _precedes(quote: str) -> str:
+    return f"struct(unix_ms, row_id) < struct({quote}.unix_ms, {quote}.row_id)"

@@ -7,13 +7,19 @@ where their returns were computed.
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.panels import pearson_of_rows
 from tickerloom.functions.statistics import pearson
+from tickerloom.operators.daily import with_returns
 from tickerloom.operators.rolling import along_dates, trailing_frames
 
+_PAIR = [
+    "nvl2(anchor_rate, rate_of_return, NULL) AS asset_return",
+    "nvl2(rate_of_return, anchor_rate, NULL) AS anchor_return",
+]
+
 
 def _against_anchor(returns: DataFrame, anchor: str, shifts: Sequence[int] = (0,)) -> DataFrame:
     """All rows of the other assets, once per shift, with two returns that are both set or both null."""
@@ -21,13 +27,7 @@ def _against_anchor(returns: DataFrame, anchor: str, shifts: Sequence[int] = (0,
     anchor_returns = returns.where(is_anchor).selectExpr("date AS anchor_date", "rate_of_return AS anchor_rate")
     others = returns.where(~is_anchor).withColumn("shift_days", F.explode(F.lit(list(shifts))))
     joined = others.join(F.broadcast(anchor_returns), F.expr("anchor_date = date - shift_days"), "left")
-    return joined.selectExpr(
-        "asset",
-        "date",
-        "shift_days",
-        "nvl2(anchor_rate, rate_of_return, NULL) AS asset_return",
-        "nvl2(rate_of_return, anchor_rate, NULL) AS anchor_return",
-    )
+    return joined.selectExpr("asset", "date", "shift_days", *_PAIR)
 
 
 def _with_recency(rows: DataFrame) -> DataFrame:
@@ -52,6 +52,38 @@ def latest_correlations(returns: DataFrame, anchor: str, lookbacks: Sequence[int
     )
 
 
+def correlation_tails(days: DataFrame, anchor_days: DataFrame, lookbacks: Sequence[int], spare: int) -> DataFrame:
+    """Per coin, its ``correlations`` at all lookbacks, and all that is needed to carry them forward.
+
+    ``days`` are a coin's first quotes of each date: all of them, or its ``tail_days`` and any later ones. The ``tail``
+    holds the prices behind its latest shared returns, ``spare`` more than the longest lookback, and those that are not
+    shared yet. It starts on the date ``since``, which is null while it is the whole history, and ends with the quote
+    ``last``. A tail that ``is_short`` no longer fills the longest lookback, so its correlations do not count.
+    """
+    anchor_returns = with_returns(anchor_days).selectExpr("date", "rate_of_return AS anchor_rate")
+    dated = days if "since" in days.columns else days.withColumn("since", F.lit(None).cast("date"))
+    paired = with_returns(dated).join(F.broadcast(anchor_returns), "date", "left").selectExpr(*dated.columns, *_PAIR)
+    in_tail = F.col("recency") <= max(lookbacks) + spare + 1
+
+    def within(lookback: int) -> Column:
+        x, y = (F.when(F.col("recency") <= lookback, F.col(side)) for side in ("asset_return", "anchor_return"))
+        return F.struct(F.lit(lookback).alias("lookback"), F.count(x).alias("n"), pearson(x, y).alias("correlation"))
+
+    return _with_recency(paired).groupBy("asset").agg(
+        F.array(*map(within, lookbacks)).alias("correlations"),
+        F.collect_list(F.when(in_tail, F.struct("date", "price"))).alias("tail"),
+        F.when(F.every(in_tail), F.max("since")).otherwise(F.min(F.when(in_tail, F.col("date")))).alias("since"),
+        F.max("date").alias("last_date"),
+        F.max(F.struct("unix_ms", "row_id")).alias("last"),
+        (F.max("since").isNotNull() & (F.max("recency") < max(lookbacks))).alias("is_short"),
+    )
+
+
+def tail_days(tails: DataFrame) -> DataFrame:
+    """Tails as rows that ``correlation_tails`` takes again. Only the time of a coin's last quote matters there."""
+    return tails.selectExpr("asset", "since", "last.unix_ms", "last.row_id", "inline(tail)")
+
+
 def rolling_correlations(returns: DataFrame, anchor: str, lengths: Sequence[int] = (30, 90)) -> DataFrame:
     """On every shared date, the correlation over the latest shared dates up to it."""
     paired = _against_anchor(returns, anchor).where("asset_return IS NOT NULL")

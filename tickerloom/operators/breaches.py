@@ -1,15 +1,14 @@
 """When rules passed their thresholds: replayed over daily drawdowns, or found among raw quotes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.operators import drawdown
-from tickerloom.operators.daily import QUOTE_VALUES, per_asset
-from tickerloom.operators.quote_lookup import quotes_on_days_of
-from tickerloom.operators.skew import reduce_chosen, salted_join
+from tickerloom.operators.daily import QUOTE_VALUES
+from tickerloom.operators.ranking import ROWS_PER_TASK, running_totals
+from tickerloom.operators.skew import salted_join, thinned
 
-# Each rule is held against a whole series, so a task gets few of them.
-_RULES_PER_TASK = 2_000
+_SERIES = ["asset", "series_label"]
 
 
 def backtest_drawdown_rules(rules: DataFrame, prices: DataFrame) -> DataFrame:
@@ -56,61 +55,44 @@ def backtest_drawdown_rules(rules: DataFrame, prices: DataFrame) -> DataFrame:
     return per_rule.where("fired_on IS NOT NULL")
 
 
-def breach_dates(rules: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The breached rules on a coin's live quotes, each with its ``peak_level`` and breach ``dates``.
+def live_rules(rules: DataFrame) -> DataFrame:
+    """The rules that hold a fixed threshold against every quote of a coin."""
+    on_quotes = rules.where(f"feed = 'history' AND series_label IN {QUOTE_VALUES} AND row_index IS NULL")
+    fixed = on_quotes.where("NOT is_standard_threshold AND threshold IS NOT NULL AND asset IS NOT NULL")
+    return fixed.select("rule_id", *_SERIES, "threshold")
 
-    Both follow from daily peaks, so rules never meet all quotes.
+
+def watched_highs(quotes: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``new_highs`` of the series that some live rules watch, and of a few others.
+
+    A high of its date also tops its own minute. Sifting by minute first spreads a busy date over tasks.
     """
-    live = rules.where(
-        f"feed = 'history' AND series_label IN {QUOTE_VALUES} AND NOT is_standard_threshold AND row_index IS NULL"
-    ).select("rule_id", "asset", "series_label", "threshold")
-
-    def daily_peaks(own: DataFrame) -> DataFrame:
-        days = own.groupBy("asset", "date").agg(*[F.max(name).alias(name) for name in QUOTE_VALUES])
-        arrays = [F.expr(f"collect_list(coalesce({name}, double('-inf'))) AS {name}") for name in QUOTE_VALUES]
-        return per_asset(days).agg(F.collect_list("date").alias("days"), *arrays)
-
-    coins = reduce_chosen(quotes, live.select("asset").distinct(), daily_peaks)
-    watched = " ".join(f"WHEN '{name}' THEN {name}" for name in QUOTE_VALUES)
-    return (
-        salted_join(live, coins, "asset", "rule_id", rows_per_task=_RULES_PER_TASK)
-        .withColumn("peaks", F.expr(f"CASE series_label {watched} END"))
-        .withColumn("peak_level", F.array_max("peaks"))
-        .where("peak_level > threshold")
-        .selectExpr(*live.columns, "peak_level", "filter(days, (day, i) -> peaks[i] > threshold) AS dates")
-    )
+    levels = quotes.unpivot(["asset", "date", "unix_ms", "row_id"], list(QUOTE_VALUES), "series_label", "level")
+    watched = thinned(levels.where("level IS NOT NULL"), rules.select(*_SERIES))
+    return new_highs(new_highs(watched, F.expr("floor(unix_ms / 60000)")))
 
 
-def with_first_breach(breached: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Add ``first``: the one quote of a rule's first date that lifts the day's high over its threshold."""
-    dated = breached.withColumn("date", F.array_min("dates"))
-    day = F.struct("asset", "series_label", "date").alias("day")
-    highs = _new_highs(quotes_on_days_of(quotes, dated)).select(
-        day, "high_before", F.struct("unix_ms", "row_id", "level").alias("first")
-    )
-    met = salted_join(dated.select("*", day), highs, "day", "rule_id", rows_per_task=_RULES_PER_TASK)
-    crossing = met.where("first.level > threshold AND (high_before > threshold) IS NOT TRUE")
-    return crossing.select("rule_id", "first", "peak_level", "dates")
+def new_highs(levels: DataFrame, period: Column | str = "date") -> DataFrame:
+    """Per series, the levels above all earlier ones of their period. No other can be a first breach or a peak."""
+    by_time = Window.partitionBy(*_SERIES, period).orderBy("unix_ms", "row_id")
+    before = F.max("level").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    return levels.withColumn("before", before).where("before IS NULL OR level > before").drop("before")
 
 
-def _new_highs(quotes: DataFrame) -> DataFrame:
-    """Per series, the quotes above all earlier ones of their date, each with that ``high_before``.
+def first_breaches(rules: DataFrame, highs: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Per breached live rule: its ``first`` breaching quote, its ``peak_level`` and its number of ``breach_dates``.
 
-    Such a quote also tops its own minute. Sifting by minute first spreads a busy date over tasks.
+    A series' thresholds, highs and daily peaks are merged into one falling order. All that breaches a rule then
+    stands before it, and three running totals answer every rule. So the work grows with rules plus highs, and a series
+    with many of either spreads over tasks. ``highs`` may hold repeats and further levels.
     """
-    levels = quotes.unpivot(["asset", "date", "unix_ms", "row_id"], list(QUOTE_VALUES), "series_label", "level")
-    highs = levels.where("level IS NOT NULL").withColumn("minute", F.expr("floor(unix_ms / 60000)"))
-    for span in ("minute", "date"):
-        by_time = Window.partitionBy("asset", "series_label", span).orderBy("unix_ms", "row_id")
-        high_before = F.max("level").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-        highs = highs.withColumn("high_before", high_before).where("high_before IS NULL OR level > high_before")
-    return highs
-
-
-def merge_breaches(breaches: DataFrame) -> DataFrame:
-    """Combine what several sets of quotes say about the same rules."""
-    return breaches.groupBy("rule_id").agg(
-        F.min("first").alias("first"),
-        F.max("peak_level").alias("peak_level"),
-        F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
-    )
+    thresholds = rules.selectExpr(*_SERIES, "threshold AS level", "rule_id")
+    quotes = highs.selectExpr(*_SERIES, "level", "struct(unix_ms, row_id, level) AS first")
+    days = highs.groupBy(*_SERIES, "date").agg(F.max("level").alias("level"))
+    peaks = days.selectExpr(*_SERIES, "level", "level AS peak_level", "1L AS breach_dates")
+    merged = thresholds.unionByName(quotes, allowMissingColumns=True).unionByName(peaks, allowMissingColumns=True)
+    # A level that only equals a threshold comes after it.
+    falling = [F.desc("level"), F.asc_nulls_last("rule_id")]
+    totals = {"first": "min", "peak_level": "max", "breach_dates": "sum"}
+    answered = running_totals(merged, _SERIES, falling, totals, rows_per_task)
+    return answered.where("rule_id IS NOT NULL AND first IS NOT NULL").select("rule_id", *totals)

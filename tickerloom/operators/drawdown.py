@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import drawdown
@@ -20,27 +20,16 @@ METRIC_LABELS = {
 METRICS = tuple(METRIC_LABELS)
 
 
-def current_drawdowns(prices: DataFrame, high: str = "price") -> DataFrame:
-    """Per asset: its latest date, its price then (even if null), its high and the drawdown.
-
-    ``high`` names the column with each row's highest price, where rows stand for whole periods.
-    """
+def current_drawdowns(prices: DataFrame) -> DataFrame:
+    """Per asset: its latest date, its price then (even if null), its high and the drawdown."""
     levels = prices.groupBy("asset").agg(
         F.max("date").alias("as_of"),
         F.max_by("price", "date").alias("current_price"),
-        F.max(high).alias("ath_price"),
+        F.max("price").alias("ath_price"),
     )
     return levels.withColumn("percent_drawdown", drawdown("current_price", "ath_price"))
 
 
-def period_highs(prices: DataFrame, period: Column) -> DataFrame:
-    """Per asset and period, its last ``date`` and ``price`` and its ``high``."""
-    periods = prices.groupBy("asset", period.alias("period")).agg(
-        F.max("date").alias("date"), F.max_by("price", "date").alias("price"), F.max("price").alias("high")
-    )
-    return periods.drop("period")
-
-
 def metric_levels(drawdowns: DataFrame) -> DataFrame:
     """The three metrics as rows of (asset, as_of, series_label, level)."""
     return drawdowns.unpivot(["asset", "as_of"], list(METRICS), "series_label", "level")

@@ -3,19 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.operators.daily import QUOTE_VALUES, distinct_quotes, whole_quote
-from tickerloom.operators.skew import reduce_chosen, thinned
+from tickerloom.operators.daily import QUOTE_VALUES, whole_quote
+from tickerloom.operators.skew import thinned
 from tickerloom.runtime import checkpoint
 
 _HOUR_MS = 3_600_000
 
 
-def quotes_on_days_of(quotes: DataFrame, rows: DataFrame) -> DataFrame:
-    """The distinct quotes of every (asset, date) that occurs in ``rows``."""
-    days = rows.select("asset", "date").distinct()
-    return reduce_chosen(quotes, days, lambda own: distinct_quotes(own, *QUOTE_VALUES))
-
-
 def last_quotes(quotes: DataFrame) -> DataFrame:
     """The values of each coin's last quote. Copies do not matter here, so quotes combine before the shuffle."""
     latest = quotes.groupBy("asset").agg(F.max(whole_quote(*QUOTE_VALUES)).alias("last"))

@@ -1,4 +1,4 @@
-"""Positions and ranks within groups of any size.
+"""Positions, ranks and running totals within groups of any size.
 
 A window sends a whole group to one task, so it is used as it is only after a check of the group
 sizes. Otherwise rows are cut into even slices of their sort order, and a large group spans many
@@ -14,6 +14,9 @@ from tickerloom.runtime import checkpoint
 
 ROWS_PER_TASK = 100_000
 
+# How the totals of two runs of rows, of which either may be null, make the total of both.
+_TOGETHER = {"min": F.least, "max": F.greatest, "sum": lambda one, other: F.coalesce(one + other, one, other)}
+
 
 def largest_group(rows: DataFrame, group: list[str]) -> int:
     """The number of rows of the largest group; 0 without rows."""
@@ -45,6 +48,32 @@ def rank_descending(
     return in_tie.select(*rows.columns, F.expr("place - position + 1 AS rank"))
 
 
+def running_totals(
+    rows: DataFrame,
+    group: list[str],
+    order: list[Column | str],
+    totals: dict[str, str],
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Replace each column of ``totals`` by its 'min', 'max' or 'sum' over the group's rows so far, nulls skipped."""
+    aggregates = {name: F.call_function(how, F.col(name)) for name, how in totals.items()}
+
+    def so_far(within: list[str], by: list[Column | str], last: int = Window.currentRow) -> dict[str, Column]:
+        frame = Window.partitionBy(*within).orderBy(*by).rowsBetween(Window.unboundedPreceding, last)
+        return {name: total.over(frame) for name, total in aggregates.items()}
+
+    if largest_group(rows, group) <= rows_per_task:
+        return rows.withColumns(so_far(group, order))
+    sliced, piece = _slice(rows, [*group, *order]), [*group, "slice"]
+    pieces = sliced.groupBy(*piece).agg(*[total.alias(name) for name, total in aggregates.items()])
+    goes_on = F.col("slice") > F.min("slice").over(Window.partitionBy(*group))
+    # Only its first group can have begun before a slice: at most one row per slice.
+    carried = pieces.withColumns(so_far(group, ["slice"], last=-1) | {"goes_on": goes_on}).where("goes_on")
+    before = F.broadcast(carried.select(*piece, F.struct(*totals).alias("before")))
+    whole = {name: _TOGETHER[how](F.col(name), F.col("before")[name]) for name, how in totals.items()}
+    return sliced.withColumns(so_far(piece, order)).join(before, piece, "left").withColumns(whole).select(*rows.columns)
+
+
 def _number_in_task(rows: DataFrame, group: list[str], order: list[Column | str]) -> DataFrame:
     whole = Window.partitionBy(*group)
     position = (F.row_number().over(whole.orderBy(*order)) - 1).cast("bigint")

@@ -42,7 +42,7 @@ def stream_daily_candles(spark: SparkSession, data_dir: str, output: str | None
     """
     store = Store.open(spark, output)
     quotes.follow_candles(store, _quote_stream(spark, data_dir)).awaitTermination()
-    return store.table(quotes.CANDLES).read()
+    return quotes.live_candles(store)
 
 
 def stream_ath_drawdown(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def stream_ath_drawdown(spark: SparkSession, data_dir: str, output: str | None =
     """
     store = Store.open(spark, output)
     quotes.follow_drawdowns(store, _quote_stream(spark, data_dir)).awaitTermination()
-    return store.table(quotes.DRAWDOWNS).read()
+    return quotes.live_drawdowns(store)
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,12 +62,8 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str, output: str | No
     """
     store, rules = Store.open(spark, output), read_table(spark, data_dir, "anomaly_rules")
     quotes.follow_breaches(store, _quote_stream(spark, data_dir), rules).awaitTermination()
-    return store.table(quotes.BREACHES).read().selectExpr(
-        "rule_id",
-        "first.unix_ms AS first_unix_ms",
-        "first.level AS first_level",
-        "peak_level",
-        "CAST(size(dates) AS BIGINT) AS breach_dates",
+    return quotes.live_breaches(store).selectExpr(
+        "rule_id", "first.unix_ms AS first_unix_ms", "first.level AS first_level", "peak_level", "breach_dates"
     )
 
 
@@ -92,4 +88,4 @@ def stream_closes_in_anchor(spark: SparkSession, data_dir: str, output: str | No
     """
     store, bars = Store.open(spark, output), daily.clean_bars(stream_table(spark, data_dir, "stock_history"))
     closes.follow_closes_in_anchor(store, bars, _quote_stream(spark, data_dir)).awaitTermination()
-    return store.table(closes.CLOSES_IN_ANCHOR).read()
+    return closes.live_closes_in_anchor(store)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions.times import DAY_MS, HOUR_MS
-from tickerloom.runtime import in_parallel
+from tickerloom.runtime import cached, in_parallel
 from tickerloom.settings import ANCHOR
+from tickerloom.sinks.current_rows import CurrentRows
 from tickerloom.sinks.store import Store
 from tickerloom.streaming.batches import start_updates
 
@@ -36,28 +37,36 @@ def follow_closes_in_anchor(
     """Keep every close priced by the anchor's last quote up to its closing time.
 
     A later quote must revise rows already given out, which a stream-to-stream join cannot do. So both
-    streams feed one query, and the periods that either one reaches are joined again.
+    streams feed one query, which prices a batch's own closes and those of the dates whose last quote it brings.
     """
 
     def update(batch: DataFrame) -> None:
-        closes, closing_quotes = store.dated_table("closes_seen", "trade_date"), store.table("closing_quotes")
+        closes = store.journal("closes_seen", lambda rows: rows.distinct(), ["trade_date"])
+        closing_quotes = store.journal("closing_quotes", _last_quotes, ["trade_date"], share=0)
         new_closes = batch.where("quote IS NULL").drop("quote")
-        in_parallel(
-            store.spark,
-            lambda: closes.append_new(new_closes, new_closes.columns),
-            lambda: closing_quotes.fold(batch.where("quote IS NOT NULL"), _last_quotes),
-        )
-        one_quote_per_date = F.broadcast(closing_quotes.read())
-        priced = closes.read(near=batch).join(one_quote_per_date, "trade_date").selectExpr(
-            "row_id",
-            "asset",
-            "trade_date",
-            "quote.unix_ms AS quote_unix_ms",
-            "close_price / quote.price AS close_in_anchor",
-        )
-        store.table(CLOSES_IN_ANCHOR, closes.partitioning).overwrite_partitions(priced)
+        with cached(_last_quotes(batch.where("quote IS NOT NULL"))) as arrived:
+            closing_quotes.append(arrived)
+            one_per_date = closing_quotes.read()
+            revised = arrived.join(one_per_date, arrived.columns, "left_semi").select("trade_date")
+            due = new_closes.unionByName(closes.rows_of(revised)) if closes.exists() else new_closes
+            priced = due.join(F.broadcast(one_per_date), "trade_date").selectExpr(
+                "row_id",
+                "asset",
+                "trade_date",
+                "quote.unix_ms AS quote_unix_ms",
+                "close_price / quote.price AS close_in_anchor",
+            )
+            in_parallel(store.spark, lambda: closes.append(new_closes), lambda: _priced_closes(store).put(priced))
 
     stock_side = bars.where("close_price IS NOT NULL").select("row_id", "asset", "trade_date", "close_price")
     coin_side = _serving_dates(quotes.where((F.col("asset") == anchor) & (F.col("price") > 0)))
     both = stock_side.unionByName(coin_side, allowMissingColumns=True)
     return start_updates(store, CLOSES_IN_ANCHOR, both, update, every)
+
+
+def live_closes_in_anchor(store: Store) -> DataFrame:
+    return _priced_closes(store).read()
+
+
+def _priced_closes(store: Store) -> CurrentRows:
+    return CurrentRows(store, CLOSES_IN_ANCHOR, ["asset", "trade_date", "row_id"])

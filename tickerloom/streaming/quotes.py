@@ -1,4 +1,4 @@
-"""Tables kept current from a stream of cleaned coin quotes (see ``daily.clean_quotes``).
+"""Results kept current from a stream of cleaned coin quotes (see ``daily.clean_quotes``).
 
 Each ends up the same for any batching, arrival order and number of repeats.
 """
@@ -7,64 +7,90 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.jobs import incremental
-from tickerloom.operators import daily, lists, performance, supply
-from tickerloom.operators.anchor import latest_correlations
-from tickerloom.operators.breaches import breach_dates, merge_breaches, with_first_breach
-from tickerloom.operators.skew import reduce_chosen
-from tickerloom.runtime import cached
+from tickerloom.operators import breaches, daily, lists, performance, supply
+from tickerloom.operators.skew import of_keys, reduce_chosen
+from tickerloom.runtime import cached, in_parallel
 from tickerloom.settings import ANCHOR, LOOKBACKS
-from tickerloom.sinks.store import Store
+from tickerloom.sinks.current_rows import CurrentRows
+from tickerloom.sinks.store import SUMMARY_SHARE, Journal, Store
 from tickerloom.streaming.batches import start_updates
 
 CANDLES = "daily_candles"
 DRAWDOWNS = "live_drawdown"
 BREACHES = "rule_breaches"
-BREACH_ALERTS = "breach_alerts"
 STABLECOIN_SUMMARY = "current_stablecoin_summary"
-_ANCHOR_CORRELATIONS = "live_anchor_correlations"
+
+_QUOTE = ["asset", "date", "unix_ms", "row_id"]
+_DAY = ["asset", "date"]
+_WATCHING = "watching_rules"
 
 
 def follow_candles(store: Store, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep daily candles current. Quotes are kept once each, so that a repeat is never counted."""
+    """Keep ``live_candles`` current. A batch draws its own candles anew, so that a repeat is never counted."""
+
+    def candles_of(own: DataFrame) -> DataFrame:
+        return performance.daily_candles(own.distinct())
 
     def update(batch: DataFrame) -> None:
-        seen = store.dated_table("candle_quotes")
-        seen.append_new(batch, batch.columns)
-        candles, day = store.table(CANDLES, seen.partitioning), ["asset", "date"]
-        if candles.exists():
-            reached = batch.select(*day).distinct()
-            candles.upsert(reduce_chosen(seen.read(near=batch), reached, performance.daily_candles), day)
-        else:
-            candles.overwrite(performance.daily_candles(seen.read()))
+        seen = store.journal("candle_quotes", lambda rows: rows.distinct(), _DAY)
+        seen.append(batch)
+        with cached(batch.select(*_DAY).distinct()) as reached:
+            near = of_keys(seen.rows_of(reached.select("asset")), reached.select("date"))
+            CurrentRows(store, CANDLES, _DAY).put(reduce_chosen(near, reached, candles_of))
+
+    return start_updates(store, CANDLES, quotes.where("price > 0").select(*_QUOTE, "price"), update, every)
 
-    priced = quotes.where("price > 0").select("asset", "date", "unix_ms", "row_id", "price")
-    return start_updates(store, CANDLES, priced, update, every)
+
+def live_candles(store: Store) -> DataFrame:
+    return CurrentRows(store, CANDLES, _DAY).read()
 
 
 def follow_drawdowns(store: Store, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep every coin's all-time high and drawdown current."""
-    prices = quotes.select("asset", "date", "unix_ms", "row_id", "price")
-    return start_updates(store, DRAWDOWNS, prices, partial(incremental.update_drawdowns, store, name=DRAWDOWNS), every)
+    """Keep every coin's all-time high and drawdown current, in ``live_drawdowns``."""
+    update = partial(incremental.update_drawdowns, store, name=DRAWDOWNS)
+    return start_updates(store, DRAWDOWNS, quotes.select(*_QUOTE, "price"), update, every)
+
+
+def live_drawdowns(store: Store) -> DataFrame:
+    return incremental.stored_drawdowns(store, DRAWDOWNS)
 
 
 def follow_breaches(
     store: Store, quotes: DataFrame, anomaly_rules: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Track the breaches of each rule on live quotes, and append one alert when its first arrives."""
+    """Append one row to ``live_alerts`` when a rule's first breach arrives, and keep ``live_breaches`` current.
+
+    The state is the highs of the watched series, whatever the number of their rules. The rules are stored by coin
+    when the stream starts, so that a batch reads only those on its own coins.
+    """
+    rules = store.summary_table(_WATCHING)
+    rules.overwrite(breaches.live_rules(anomaly_rules))
+
+    def alert(breached: DataFrame) -> None:
+        alerts = _alerts(store)
+        with cached(breached.selectExpr("rule_id", "first.unix_ms", "first.level")) as found:
+            known = alerts.rows_of(found.select("rule_id")) if alerts.exists() else found.limit(0)
+            alerts.append(found.join(known, "rule_id", "left_anti").selectExpr("*", "current_timestamp() AS raised_at"))
 
     def update(batch: DataFrame) -> None:
-        breaches = store.summary_table(BREACHES, "rule_id")
-        with cached(breach_dates(anomaly_rules, batch)) as breached:
-            reached = breaches.fold(with_first_breach(breached, batch), merge_breaches)
-        alerts = reached.selectExpr("rule_id", "first.unix_ms", "first.level", "current_timestamp() AS raised_at")
-        store.table(BREACH_ALERTS).append_new(alerts, ["rule_id"])
+        with cached(batch.select("asset").distinct()) as coins:
+            watching = rules.rows_of(coins)
+            with cached(breaches.watched_highs(batch, watching)) as highs:
+                breached = breaches.first_breaches(watching, highs)
+                in_parallel(store.spark, partial(_highs(store).append, highs), partial(alert, breached))
 
-    values = quotes.select("asset", "date", "unix_ms", "row_id", *daily.QUOTE_VALUES)
-    return start_updates(store, BREACHES, values, update, every)
+    return start_updates(store, BREACHES, quotes.select(*_QUOTE, *daily.QUOTE_VALUES), update, every)
+
+
+def live_breaches(store: Store) -> DataFrame:
+    return breaches.first_breaches(store.table(_WATCHING).read(), _highs(store).rows_of(None))
+
+
+def live_alerts(store: Store) -> DataFrame:
+    return _alerts(store).read()
 
 
 def follow_stablecoins(
@@ -82,8 +108,7 @@ def follow_stablecoins(
         summary = store.table(STABLECOIN_SUMMARY, state.partitioning)
         summary.overwrite_partitions(supply.latest_dates(supply.metrics_of_day_edges(reached)))
 
-    values = quotes.select("asset", "date", "unix_ms", "row_id", *daily.QUOTE_VALUES)
-    return start_updates(store, STABLECOIN_SUMMARY, values, update, every)
+    return start_updates(store, STABLECOIN_SUMMARY, quotes.select(*_QUOTE, *daily.QUOTE_VALUES), update, every)
 
 
 def follow_anchor_correlations(
@@ -93,30 +118,18 @@ def follow_anchor_correlations(
     lookbacks: Sequence[int] = LOOKBACKS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each coin's correlation with the anchor current, in ``live_anchor_correlations``.
+    """Keep each coin's correlation with the anchor current, in ``live_anchor_correlations``."""
+    update = partial(incremental.update_correlations, store, anchor=anchor, lookbacks=lookbacks)
+    return start_updates(store, incremental.CORRELATIONS, quotes.select(*_QUOTE, "price"), update, every)
 
-    Only a quote that opens its date changes anything: for its own coin, or for all if it is the anchor's.
-    """
 
-    def update(batch: DataFrame) -> None:
-        days = store.journal("correlation_days", incremental.first_quotes)
-        correlations = store.journal(_ANCHOR_CORRELATIONS, _newest_correlations)
-        days.append(batch)
-        openings = days.read(batch.select("asset").distinct()).select("asset", "unix_ms", "row_id")
-        with cached(openings.intersect(batch.select(*openings.columns)).select("asset").distinct()) as changed:
-            only_some = correlations.exists() and changed.where(F.col("asset") == anchor).isEmpty()
-            concerned = days.read(lists.including(changed, anchor) if only_some else None)
-            fresh = latest_correlations(daily.with_returns(concerned), anchor, lookbacks)
-            correlations.append(fresh.withColumn("version", F.lit(days.version)))
-
-    prices = quotes.select("asset", "date", "unix_ms", "row_id", "price")
-    return start_updates(store, _ANCHOR_CORRELATIONS, prices, update, every)
+def live_anchor_correlations(store: Store) -> DataFrame:
+    return incremental.stored_correlations(store)
 
 
-def live_anchor_correlations(store: Store) -> DataFrame:
-    return store.journal(_ANCHOR_CORRELATIONS, _newest_correlations).read().drop("version")
+def _highs(store: Store) -> Journal:
+    return store.journal("watched_highs", breaches.new_highs, _DAY)
 
 
-def _newest_correlations(rows: DataFrame) -> DataFrame:
-    newest = rows.groupBy("asset", "lookback").agg(F.max(F.struct("version", "n", "correlation")).alias("newest"))
-    return newest.select("asset", "lookback", "newest.*")
+def _alerts(store: Store) -> Journal:
+    return store.journal("breach_alerts", lambda rows: rows.distinct(), ["rule_id"], SUMMARY_SHARE)
