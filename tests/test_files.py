@@ -32,6 +32,14 @@ def test_a_folder_loads_like_the_archive(spark, odd_market, store, unpacked_arch
     assert_same_rows(loaded.drop("row_id") if kind == "coin" else loaded, sql_result(odd_market, f"{kind}_csv_load"))
 
 
+def test_a_folder_is_audited_like_the_archive(spark, odd_market, store, unpacked_archive):
+    audit = files.audit_history_files(store, folder_lines(spark, unpacked_archive))
+
+    # A text that is null in the archive was unpacked as an empty file.
+    expected = spark.createDataFrame(sql_result(odd_market, "history_file_audit")).replace("unreadable", "empty")
+    assert_same_rows(audit, expected)
+
+
 def test_loaded_files_serve_as_histories_and_the_first_line_of_a_date_wins(spark, store, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()

@@ -4,8 +4,11 @@ import csv
 from datetime import datetime
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from tests.odd_market import coin_body, stock_body
 from tests.support import assert_same_rows, frame, tuples
+from tickerloom.functions import text
 from tickerloom.functions.times import DAY_MS
 from tickerloom.jobs import files, handoff
 from tickerloom.settings import ANCHOR
@@ -41,7 +44,7 @@ def test_a_stock_file_holds_every_field_oldest_first_and_loads_unchanged(spark,
         ["date", "open", "close", "label", "nested", 'a,"b"', "undated"],
         ["2023-01-01", "0.5", "", "", "", "true", ""],
         ["2023-01-01", "", "3.0", "", "", "", ""],
-        ["2023-01-02", "", "2.0", 'say "a, b" c', '{"k":["v",1]}', "", ""],
+        ["2023-01-02", "", "2.0", r'say "a, b"\nc', '{"k":["v",1]}', "", ""],
     ]
     loaded = files.load_stock_files(store, folder_lines(spark, str(folder), "stock"))
     assert tuples(loaded.select("row_id", "close_price")) == [(2, None), (3, 3.0), (4, 2.0)]
@@ -75,3 +78,30 @@ def test_a_second_run_replaces_pulled_files_and_keeps_the_others(spark, store):
     assert header == summary.columns
     assert [line[1] for line in lines] == ["emptied", "kept", ANCHOR, long_name, "S"]
     assert cells(Path(store.root) / "files" / lines[1][0])[1] == ["0", "2.0", "2.0", "2.0", "1970-01-01 00:00:00"]
+
+
+def test_every_name_that_can_be_stored_stands_at_its_path(spark, store):
+    storable = ["M&M.NS", "usd+", "café", "x" * 201, "é" * 116, "~~x", "a*[{%20#?\\", 'two\n"lines"']
+    refused = ["a:b", "~~a~2Fb", "nul\x00", "x" * 235, "é" * 118]
+    coins = pulls(spark, dict.fromkeys([*storable, "y" * 234, *refused], prices(1)))
+    stocks = pulls(spark, dict.fromkeys([*storable, *refused], stock_body({"date": "2023-01-01", "close": 1})))
+
+    summary = handoff.hand_off(store, coins, stocks).collect()
+
+    root = Path(store.root) / "files"
+    on_disk = {str(path.relative_to(root)) for path in root.glob("data/*/*.csv")}
+    assert sorted(row.asset for row in summary) == sorted(2 * (storable + refused) + ["y" * 234])
+    assert {row.asset for row in summary if row.file_path not in on_disk} == set(refused)
+    assert {row.row_count for row in summary} == {1}
+    assert_same_rows(folder_lines(spark, str(root)).where("line_no = 2").select("asset"), [row[1:2] for row in summary])
+
+
+def test_line_breaks_and_backslashes_are_recovered_exactly(spark, tmp_path):
+    values = ["a\r\nb", "a\\nb", "\\\n\\\\r\\", '"\n,']
+    record = {"date": "2023-01-01", **{value: value for value in values}}
+
+    handoff.write_stock_files(pulls(spark, {"S": stock_body(record)}), str(tmp_path))
+
+    recovered = F.transform(text.csv_fields("line"), lambda field: text.unescape_breaks(text.unquote(field)))
+    lines = folder_lines(spark, str(tmp_path), "stock").select("line_no", recovered)
+    assert tuples(lines) == [(1, list(record)), (2, list(record.values()))]

@@ -57,6 +57,13 @@ def load_csv(options: argparse.Namespace) -> None:
     print(f"Loaded {job(store, folder_lines(store.spark, options.input, options.market)).count()} lines.")
 
 
+def audit_csv(options: argparse.Namespace) -> None:
+    """Load the history files of both markets from a folder, and store what became of every file there."""
+    store = _store(options)
+    audit = files.audit_history_files(store, folder_lines(store.spark, options.input))
+    audit.groupBy("market", "status").count().orderBy("market", "status").show()
+
+
 def outputs(options: argparse.Namespace) -> None:
     """Print the folders that hold the current version of every output."""
     for name, output in _store(options).outputs().items():
@@ -84,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     command(queries)
     for loader in (load_json, load_csv):
         command(loader, "input", "output").add_argument("market", choices=["coin", "stock"])
+    command(audit_csv, "input", "output")
     command(outputs, "output").add_argument("--unused", action="store_true", help="print superseded folders instead")
     return parser
 

@@ -1,7 +1,8 @@
 """How the name of a history file, ``<market>_history_24h_<asset>.csv``, spells its asset.
 
-An ordinary name stands as it is. Any other follows ``~~``, URL-encoded with ``~`` for ``%``. One too long for a
-file system is shortened, and spelled out in the table ``_long_names`` beside the files.
+A name stands as it is wherever it can. One that Spark's file systems refuse, for a slash, colon or NUL, follows ``~~``,
+URL-encoded with ``~`` for ``%``; so does one that would be mistaken for such a spelling. One too long for a file system
+is shortened, and spelled out in the table ``_long_names`` beside the files.
 """
 
 from pyspark.sql import Column
@@ -9,25 +10,26 @@ from pyspark.sql import functions as F
 
 LONG_NAMES = "_long_names"
 
-_ORDINARY = r"\A[A-Za-z0-9^=. _-]+\z"
-_LONGEST = 200
+_REFUSED = r"[/:\x00]"
+_ENCODED = r"\A~~[\w.+~-]*~(00|2F|3A|7E)[\w.+~-]*\z"
+_MOST_BYTES = 255
 
 
 def spelled_asset() -> Column:
     encoded = F.expr("concat('~~', replace(replace(url_encode(asset), '*', '%2A'), '%', '~'))")
-    return F.when(F.col("asset").rlike(_ORDINARY), F.col("asset")).otherwise(encoded)
+    return F.when(F.col("asset").rlike(f"{_REFUSED}|{_ENCODED}"), encoded).otherwise(F.col("asset"))
 
 
-def is_overlong() -> Column:
-    return F.length(spelled_asset()) > _LONGEST
+def is_overlong(market: str) -> Column:
+    return F.octet_length(spelled_asset()) > _MOST_BYTES - len(f"{market}_history_24h_.csv")
 
 
-def asset_in_file_name() -> Column:
-    shortened = F.concat(F.regexp_replace(F.substring(spelled_asset(), 1, 60), "~", ""), F.lit("~"), F.sha1("asset"))
-    return F.when(is_overlong(), shortened).otherwise(spelled_asset())
+def asset_in_file_name(market: str) -> Column:
+    shortened = F.concat(F.substring(F.regexp_replace("asset", r"[^\w.-]", ""), 1, 60), F.lit("~"), F.sha1("asset"))
+    return F.when(is_overlong(market), shortened).otherwise(spelled_asset())
 
 
 def decoded_asset(spelled: Column) -> Column:
     """The asset that a name spells. A shortened name is left as it is."""
     decoded = F.try_url_decode(F.replace(F.substr(spelled, F.lit(3)), F.lit("~"), F.lit("%")))
-    return F.coalesce(F.when(spelled.startswith("~~"), decoded), spelled)
+    return F.coalesce(F.when(spelled.rlike(_ENCODED), decoded), spelled)

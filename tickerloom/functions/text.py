@@ -11,6 +11,8 @@ _CLOCK = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 # A comma and the field behind it. A quote that is never closed runs to the end of the line.
 _CSV_FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
 
+_ESCAPED_BREAKS = {"\r": r"\r", "\n": r"\n"}
+
 
 def _if_matching(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(rf"\A{pattern}\z"), text)
@@ -56,3 +58,21 @@ def csv_line(cells: Column | str) -> Column:
         return F.when(cell.rlike('[,"\r\n]'), doubled).otherwise(cell)
 
     return F.array_join(F.transform(cells, quoted), ",", "")
+
+
+def escape_breaks(text: Column | str) -> Column:
+    r"""A text on one line: its backslashes are doubled, and its line breaks become ``\r`` and ``\n``."""
+    for plain, escaped in {"\\": r"\\", **_ESCAPED_BREAKS}.items():
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
+
+
+def unescape_breaks(text: Column | str) -> Column:
+    """The text that ``escape_breaks`` was given."""
+
+    def with_breaks(piece: Column) -> Column:
+        for plain, escaped in _ESCAPED_BREAKS.items():
+            piece = F.replace(piece, F.lit(escaped), F.lit(plain))
+        return piece
+
+    return F.array_join(F.transform(F.split(text, r"\\{2}"), with_breaks), "\\")

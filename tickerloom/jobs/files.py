@@ -1,4 +1,4 @@
-"""Loading and exporting history CSV files, and splitting rows into sound ones and a quarantine."""
+"""Loading, auditing and exporting history CSV files, and splitting rows into sound ones and a quarantine."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.text import escape_breaks, unescape_breaks
 from tickerloom.functions.times import utc_text
 from tickerloom.operators import daily, quality, spikes
 from tickerloom.runtime import checkpoint, in_parallel
@@ -14,7 +15,11 @@ from tickerloom.sinks.store import Store
 from tickerloom.sources import history_files
 from tickerloom.sources.stock_responses import BAR_FIELDS
 
-_BAD_LINE = ["file_path", "line_no", "line", "reason"]
+# Market -> how its lines are typed, and the values of a good one.
+_LOADS = {
+    "coin": (history_files.type_coin_lines, ["unix_ms", *daily.QUOTE_VALUES, "date"]),
+    "stock": (history_files.type_stock_lines, ["trade_date", "close_price"]),
+}
 
 
 def _overwrite_all(store: Store, tables: dict[str, DataFrame]) -> list[DataFrame]:
@@ -22,33 +27,42 @@ def _overwrite_all(store: Store, tables: dict[str, DataFrame]) -> list[DataFrame
     return in_parallel(store.spark, *writes)
 
 
+def _load(store: Store, lines: DataFrame, market: str) -> DataFrame:
+    """Write the three tables of a market's load, and return all its typed lines."""
+    type_lines, values = _LOADS[market]
+    typed = checkpoint(type_lines(lines.where(F.col("market") == market)))
+    bad_lines = typed.where("line_no > 1 AND reason IS NOT NULL")
+    bad_files = typed.where(f"line_no = 1 AND reason != '{history_files.HEADER}'")
+    tables = {
+        f"{market}_file_rows": typed.where("reason IS NULL").selectExpr("asset", "line_no AS row_id", *values),
+        f"{market}_line_quarantine": bad_lines.select("file_path", "line_no", "line", "reason"),
+        f"{market}_files_skipped": bad_files.selectExpr("file_path", "line AS header", "reason"),
+    }
+    _overwrite_all(store, tables)
+    return typed
+
+
 def load_coin_files(store: Store, lines: DataFrame) -> DataFrame:
     """Store the good lines of coin files as a typed table, which is returned, and quarantine the rest.
 
-    A line's number becomes its row_id, so the table can serve as a history for the pages.
+    A line's number becomes its row_id, so the table can serve as a history for the pages. Files that are unreadable
+    or empty are reported.
     """
-    typed = checkpoint(history_files.type_coin_lines(lines))
-    tables = {
-        "coin_file_rows": typed.where("reason IS NULL").selectExpr(
-            "asset", "line_no AS row_id", "unix_ms", *daily.QUOTE_VALUES, "date"
-        ),
-        "coin_line_quarantine": typed.where("reason IS NOT NULL").select(*_BAD_LINE),
-    }
-    return _overwrite_all(store, tables)[0]
+    _load(store, lines, "coin")
+    return store.table("coin_file_rows").read()
 
 
 def load_stock_files(store: Store, lines: DataFrame) -> DataFrame:
-    """The same for stock files. Files that lack the date or the close column are reported."""
-    typed = checkpoint(history_files.type_stock_lines(lines))
-    unreadable = f"reason = '{history_files.MISSING_COLUMN}'"
-    tables = {
-        "stock_file_rows": typed.where("reason IS NULL").selectExpr(
-            "asset", "line_no AS row_id", "trade_date", "close_price"
-        ),
-        "stock_line_quarantine": typed.where(f"NOT {unreadable}").select(*_BAD_LINE),
-        "stock_files_skipped": typed.where(unreadable).selectExpr("file_path", "line AS header", "reason"),
-    }
-    return _overwrite_all(store, tables)[0]
+    """The same for stock files. Files that lack the date or the close column are reported too."""
+    _load(store, lines, "stock")
+    return store.table("stock_file_rows").read()
+
+
+def audit_history_files(store: Store, lines: DataFrame) -> DataFrame:
+    """Load the files of both markets, and store and return one row for every file, with what became of it."""
+    coins, stocks = in_parallel(store.spark, *[partial(_load, store, lines, market) for market in _LOADS])
+    audit = history_files.file_audit(coins, stocks, strays=lines.where("market IS NULL"))
+    return store.table("history_file_audit").overwrite(audit)
 
 
 def validate_stock_bars(store: Store, bars: DataFrame) -> DataFrame:
@@ -95,11 +109,12 @@ def export_coin_files(store: Store, quotes: DataFrame) -> DataFrame:
 def export_stock_files(store: Store, bars: DataFrame, further_fields: Sequence[str] = ()) -> DataFrame:
     """Write one CSV per symbol, oldest first, and return what reading the files back gives.
 
-    ``further_fields`` names entries of an ingested history's ``extra_fields``, which become one-line text columns.
+    ``further_fields`` names entries of an ingested history's ``extra_fields``, which become text columns. Their line
+    breaks are escaped in the files.
     """
     page = store.page("stock_files")
     further = {
-        f"further_{place}": F.translate(F.try_parse_json(bars["extra_fields"][field]).try_cast("string"), "\r\n", "  ")
+        f"further_{place}": escape_breaks(F.try_parse_json(bars["extra_fields"][field]).try_cast("string"))
         for place, field in enumerate(further_fields)
     }
     columns = {"date": "trade_date"} | {field: column for column, field in BAR_FIELDS.items()}
@@ -107,4 +122,6 @@ def export_stock_files(store: Store, bars: DataFrame, further_fields: Sequence[s
     rows = bars.withColumns(further).select("asset", *order, *BAR_FIELDS, *further)
     page.publish({"histories": AssetFiles(rows, "stock", columns | dict(zip(further_fields, further)), order)})
     types = ["trade_date DATE", *(f"{name} DOUBLE" for name in BAR_FIELDS), *(f"{name} STRING" for name in further)]
-    return read_asset_files(page, "stock", ", ".join(types)).withColumnsRenamed(dict(zip(further, further_fields)))
+    read_back = read_asset_files(page, "stock", ", ".join(types))
+    restored = [unescape_breaks(name).alias(field) for name, field in zip(further, further_fields)]
+    return read_back.select(*read_back.drop(*further).columns, *restored)

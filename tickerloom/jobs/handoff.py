@@ -23,8 +23,7 @@ from tickerloom.sources.responses import IS_USABLE, latest_pulls, payloads_of
 
 HANDOFF = "csv_handoff"
 
-_FOLDER = "data/{market}_histories"
-_FILE = _FOLDER + "/{market}_history_24h_%s.csv"
+_FILE = history_files.FOLDER + "/{market}_history_24h_%s.csv"
 _HAS_FILE_NAME = "asset != '' AND NOT contains(asset, '/')"
 
 
@@ -73,7 +72,7 @@ def summarize_files(spark: SparkSession, root: str, anchor: str = ANCHOR, lookba
     """One row per file: its columns and size, its asset's drawdown, and the correlation with the anchor's returns.
 
     Nothing but the files is read. The measures are null for a file without records, and so is every correlation
-    if the anchor has none.
+    if the anchor has none. A file that cannot be read has no records, and no field names either.
     """
     coins, stocks = in_parallel(spark, *[partial(_lines, spark, root, market) for market in ("coin", "stock")])
     # Series go by their file's path from here on, which names the market as well as the asset.
@@ -102,7 +101,7 @@ def _choose_pulls(classified: DataFrame, market: str) -> tuple[DataFrame, DataFr
 
 
 def _folder(root: str, market: str) -> str:
-    return f"{root}/{_FOLDER.format(market=market)}"
+    return f"{root}/{history_files.FOLDER.format(market=market)}"
 
 
 def _lines(spark: SparkSession, root: str, market: str) -> DataFrame:

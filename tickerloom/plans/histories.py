@@ -92,6 +92,16 @@ def stock_csv_load(spark: SparkSession, data_dir: str, output: str | None = None
     return rows.selectExpr("asset", "CAST(row_id AS INT) AS line_no", "trade_date", "close_price")
 
 
+def history_file_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the archived files of both markets, and account for every one of them.
+
+    One row per path: whether it is a stray, unreadable, empty, lacks a column, has no rows or was loaded, with its
+    good and bad lines and its last date. No file affects another.
+    """
+    lines = archive_lines(Inputs(spark, data_dir).table("history_files"))
+    return files.audit_history_files(Store.open(spark, output), lines)
+
+
 def coin_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every coin's quotes to a CSV of its own, for readers that take plain files.
 

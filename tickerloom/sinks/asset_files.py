@@ -13,7 +13,8 @@ from tickerloom.files import Location
 from tickerloom.functions import file_names
 from tickerloom.sinks.sheets import CSV_OPTIONS
 from tickerloom.sinks.store import Page
-from tickerloom.sources.history_files import FILE_PATH, file_pattern, with_asset
+from tickerloom.sources.folders import path_below
+from tickerloom.sources.history_files import file_pattern, with_asset
 from tickerloom.task_files import create_file
 
 
@@ -61,8 +62,8 @@ def write_asset_lines(
             yield pa.record_batch({"name": [name]})
 
     # Shortened names are spelled out first, so that no reader meets a file whose asset it cannot tell.
-    spelled = file_names.asset_in_file_name().alias("asset")
-    overlong = assets.select("asset").distinct().where(file_names.is_overlong())
+    spelled = file_names.asset_in_file_name(market).alias("asset")
+    overlong = assets.select("asset").distinct().where(file_names.is_overlong(market))
     long_names = overlong.select(spelled, F.col("asset").alias("in_full"))
     if not long_names.isEmpty():
         long_names.write.mode("append").parquet(f"{folder}/{file_names.LONG_NAMES}/{market}")
@@ -84,4 +85,5 @@ def read_asset_files(page: Page, market: str, schema: str) -> DataFrame:
     folder = page.sheet_path("histories")
     options = {"header": True, "mode": "FAILFAST", "pathGlobFilter": file_pattern(market), **CSV_OPTIONS}
     lines = page.spark.read.options(**options).csv(folder, schema)
-    return with_asset(lines.selectExpr("*", FILE_PATH), folder, market).select("asset", *lines.columns)
+    placed = lines.withColumn("file_path", path_below(page.spark, folder))
+    return with_asset(placed, folder).select("asset", *lines.columns)

@@ -1,7 +1,8 @@
 """Per-asset history CSV files, from an archive table or from a folder.
 
-Both inputs become the same rows of (file_path, asset, header, line_no, line). Lines are then typed
-one by one, so a bad line costs only itself and every stock file can have its own columns.
+Both inputs become the same rows of (file_path, market, asset, flaw, header, line_no, line). A file that is a stray,
+unreadable or empty is a single row with that ``flaw``. Lines are then typed one by one, so a bad line costs only itself
+and every stock file can have its own columns.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,80 +11,104 @@ from pyspark.sql import functions as F
 from tickerloom.files import Location
 from tickerloom.functions import file_names, text
 from tickerloom.runtime import checkpoint
+from tickerloom.sources.folders import UNREADABLE, listed_files, path_below, tolerant_reader
 
-MISSING_COLUMN = "missing_column"
+MARKETS = ("coin", "stock")
+FOLDER = "data/{market}_histories"
 
-FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path"
+# Why a file's first line gives no row, if nothing is wrong with the file.
+HEADER = "header"
 
+_FILE = ["file_path", "market", "asset"]
+_ARCHIVED = r"\Adata/(coin|stock)_histories/\1_history_24h_([^/]+)\.csv\z"
+_AT_ANY_DEPTH = r"(?:\A|/)(coin|stock)_history_24h_([^/]+)\.csv\z"
 
-def _asset_in(path: Column | str, prefix: str) -> Column:
-    """The asset that a path names; empty for stray paths."""
-    return F.regexp_extract(path, rf"\A{prefix}_history_24h_([^/]+)\.csv\z", 1)
+# Spark drops a byte order mark, so a file's lines can fall short of its size by this much.
+_MARK_BYTES = 3
 
 
 def file_pattern(market: str) -> str:
     return f"{market}_history_24h_?*.csv"
 
 
-def with_asset(rows: DataFrame, folder: str, market: str) -> DataFrame:
-    """Add the ``asset`` that ``file_path`` names, also where an export had to encode or shorten it."""
-    spelled = _asset_in(F.substring_index("file_path", "/", -1), market)
-    named = rows.withColumn("asset", file_names.decoded_asset(spelled))
-    table = Location(rows.sparkSession, f"{folder}/{file_names.LONG_NAMES}/{market}")
-    if not table.exists():
+def with_asset(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the ``market`` and ``asset`` that ``file_path`` names, also where an export had to encode or shorten it."""
+    spark = rows.sparkSession
+    named = _with_names(rows, _AT_ANY_DEPTH).withColumn("asset", file_names.decoded_asset(F.col("asset")))
+    places = [
+        f"{beside}/{file_names.LONG_NAMES}/{market}"
+        for market in MARKETS
+        for beside in (folder, f"{folder}/{FOLDER.format(market=market)}")
+    ]
+    if not (tables := [place for place in places if Location(spark, place).exists()]):
         return named
-    long_names = rows.sparkSession.read.schema("asset STRING, in_full STRING").parquet(table.path).distinct()
+    long_names = spark.read.schema("asset STRING, in_full STRING").parquet(*tables).distinct()
     return named.join(long_names, "asset", "left").withColumn("asset", F.coalesce("in_full", "asset")).drop("in_full")
 
 
-def archive_lines(history_files: DataFrame, market: str) -> DataFrame:
-    """Lines of the latest version of each file of one market, 'coin' or 'stock'."""
-    newest_first = Window.partitionBy("file_path").orderBy(F.desc("written_at"), F.desc("file_id"))
+def archive_lines(history_files: DataFrame, market: str | None = None) -> DataFrame:
+    """Lines of the latest version of each file of one market, or of every file. A null text is an unreadable file."""
+    named = _with_names(history_files, _ARCHIVED)
+    # With the market among the window's keys, a later filter on it still comes before the shuffle.
+    newest_first = Window.partitionBy("market", "file_path").orderBy(F.desc("written_at"), F.desc("file_id"))
     latest = (
-        history_files.withColumn("asset", _asset_in("file_path", f"data/{market}_histories/{market}"))
-        .where("asset != ''")
+        (named.where(F.col("market") == market) if market else named)
+        .withColumn("flaw", _flaw(is_unreadable=F.isnull("csv_text"), is_empty=F.col("csv_text") == ""))
+        .withColumn("csv_text", F.expr("nvl2(flaw, '', csv_text)"))
         .withColumn("recency", F.row_number().over(newest_first))
         .where("recency = 1")
-        .select("file_path", "asset", F.split(F.expr("coalesce(csv_text, '')"), r"\r?\n").alias("lines"))
+        .select(*_FILE, "flaw", F.split("csv_text", r"\r?\n").alias("lines"))
         .withColumn("header", text.csv_fields(F.get("lines", 0)))
     )
-    lines = latest.select("file_path", "asset", "header", F.posexplode_outer("lines").alias("line_no", "line"))
+    lines = latest.select(*_FILE, "flaw", "header", F.posexplode_outer("lines").alias("line_no", "line"))
     return lines.withColumn("line_no", F.expr("line_no + 1"))
 
 
-def folder_lines(spark: SparkSession, folder: str, market: str) -> DataFrame:
-    """Lines of the files ``<market>_history_24h_<asset>.csv`` anywhere below a folder.
+def folder_lines(spark: SparkSession, folder: str, market: str | None = None) -> DataFrame:
+    """Lines of the files ``<market>_history_24h_<asset>.csv`` anywhere below a folder, or of every file there.
 
-    Large files are read in splits by many tasks. A line's number is its place within its split
-    plus the number of lines in the splits before.
+    Large files are read in splits by many tasks. A line's number is its place within its split plus the number of
+    lines in the splits before. A file whose lines do not add up to its size failed in some split: it is unreadable,
+    and none of its lines count. Stray files are never opened.
     """
-    files = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=file_pattern(market))
+    files = with_asset(listed_files(spark, folder, file_pattern(market) if market else "*"), folder)
+    scanned = tolerant_reader(spark, file_pattern(market or "{coin,stock}")).text(folder, lineSep="\n")
     lines = checkpoint(
-        files.select(
-            F.expr(FILE_PATH),
+        scanned.select(
+            F.expr("_metadata.file_path AS url"),
             F.expr("_metadata.file_block_start AS split"),
             F.monotonically_increasing_id().alias("serial"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
+            F.expr("octet_length(value) + 1 AS bytes"),
         )
     )
-    in_file = Window.partitionBy("file_path").orderBy("split")
-    splits = (
-        lines.groupBy("file_path", "split")
+    whole_file = Window.partitionBy("file_path")
+    in_file = whole_file.orderBy("split")
+    is_complete = F.sum("bytes").over(whole_file).between(F.col("size") - _MARK_BYTES, F.col("size") + 1)
+    is_empty = F.col("size") == 0
+    splits = checkpoint(
+        lines.groupBy("url", "split")
         .agg(
             F.count("*").alias("lines"),
+            F.sum("bytes").alias("bytes"),
             F.max("serial").alias("last_serial"),
             F.min_by("line", "serial").alias("first_line"),
         )
+        .withColumn("file_path", path_below(spark, folder, "url"))
+        .join(files, "file_path", "right")
         .select(
-            "file_path",
+            *_FILE,
+            _flaw(~F.coalesce(is_complete, is_empty), is_empty).alias("flaw"),
+            "url",
             "split",
             text.csv_fields(F.first("first_line").over(in_file)).alias("header"),
             (F.sum("lines").over(in_file) - F.col("last_serial")).alias("offset"),
         )
     )
-    return lines.join(with_asset(splits, folder, market), ["file_path", "split"]).selectExpr(
-        "file_path", "asset", "header", "serial + offset AS line_no", "line"
-    )
+    flawed = splits.where("flaw IS NOT NULL").selectExpr(*_FILE, "flaw", "1L AS line_no").distinct()
+    sound = lines.join(splits.where("flaw IS NULL"), ["url", "split"])
+    numbered = sound.selectExpr(*_FILE, "flaw", "header", "serial + offset AS line_no", "line")
+    return numbered.unionByName(flawed, allowMissingColumns=True)
 
 
 def file_shapes(lines: DataFrame) -> DataFrame:
@@ -93,13 +118,17 @@ def file_shapes(lines: DataFrame) -> DataFrame:
     counts = lines.groupBy("file_path").agg(
         F.count_if(is_record).alias("row_count"), F.sum(F.when(is_record, filled).otherwise(0)).alias("filled_cells")
     )
-    names = F.array_join(F.sort_array(F.transform("header", text.unquote)), ",").alias("field_names")
+    titles = F.transform("header", lambda title: text.unescape_breaks(text.unquote(title)))
+    names = F.array_join(F.sort_array(titles), ",").alias("field_names")
     return lines.where("line_no = 1").select("file_path", "asset", names).join(counts, "file_path")
 
 
 def type_coin_lines(lines: DataFrame) -> DataFrame:
-    """Type data lines by position, whatever the header says. ``reason`` is null for good lines."""
-    split = lines.where("line_no > 1 AND line != ''").withColumn("fields", F.split("line", ","))
+    """Type data lines by position, whatever the header says.
+
+    ``reason`` is null for good lines. That of a file's first line is 'header', or what is wrong with the whole file.
+    """
+    split = lines.where("line_no = 1 OR line != ''").withColumn("fields", F.split("line", ","))
     typed = split.withColumns(
         {
             "unix_ms": text.parse_integer(F.get("fields", 0)),
@@ -110,7 +139,8 @@ def type_coin_lines(lines: DataFrame) -> DataFrame:
         }
     )
     reason = (
-        F.when(F.size("fields") != 5, "wrong_field_count")
+        F.when(F.col("line_no") == 1, HEADER)
+        .when(F.size("fields") != 5, "wrong_field_count")
         .when(F.isnull("unix_ms"), "bad_unix")
         .when(F.isnull("date"), "bad_time")
     )
@@ -118,9 +148,9 @@ def type_coin_lines(lines: DataFrame) -> DataFrame:
 
 
 def type_stock_lines(lines: DataFrame) -> DataFrame:
-    """Type data lines by the names in their file's header. ``reason`` is null for good lines.
+    """Type data lines by the names in their file's header, with a ``reason`` as for coins.
 
-    A file that lacks the date or the close column is reduced to its header line, with a reason.
+    A file that lacks the date or the close column is reduced to its first line, with the reason 'missing_column'.
     """
 
     def place(name: str) -> Column:
@@ -131,23 +161,55 @@ def type_stock_lines(lines: DataFrame) -> DataFrame:
         return text.unquote(F.try_element_at("fields", place_column))
 
     placed = lines.withColumns({"date_place": place("date"), "close_place": place("close")})
-    readable = F.expr("date_place IS NOT NULL AND close_place IS NOT NULL")
-    kept = F.when(readable, F.expr("line_no > 1 AND line != ''")).otherwise(F.expr("line_no = 1"))
+    has_columns = F.expr("date_place IS NOT NULL AND close_place IS NOT NULL")
     typed = (
-        placed.where(kept)
+        placed.where((F.col("line_no") == 1) | (has_columns & (F.col("line") != "")))
         .withColumn("fields", text.csv_fields("line"))
         .withColumn("trade_date", text.parse_date(field("date_place")))
         .withColumn("close_price", text.parse_decimal(field("close_place")))
     )
     reason = (
-        F.when(~readable, MISSING_COLUMN)
+        F.when(~has_columns, "missing_column")
+        .when(F.col("line_no") == 1, HEADER)
         .when(F.size("fields") != F.size("header"), "wrong_field_count")
         .when(F.isnull("trade_date"), "bad_date")
     )
     return _with_reason(typed, reason).drop("date_place", "close_place")
 
 
+def file_audit(coins: DataFrame, stocks: DataFrame, strays: DataFrame) -> DataFrame:
+    """From the typed lines of both markets and the rows of stray files: each file's ``status`` and what it gave."""
+    judged = (
+        coins.select(*_FILE, "line_no", "reason", "date")
+        .union(stocks.select(*_FILE, "line_no", "reason", "trade_date"))
+        .union(strays.selectExpr(*_FILE, "line_no", "flaw", "CAST(NULL AS DATE)"))
+    )
+    files = judged.groupBy(*_FILE).agg(
+        F.expr(f"max(IF(line_no = 1, nullif(reason, '{HEADER}'), NULL)) AS flaw"),
+        F.expr("count_if(reason IS NULL) AS good"),
+        F.expr("count_if(reason IS NOT NULL AND line_no > 1) AS bad"),
+        F.expr("max(IF(reason IS NULL, date, NULL)) AS last_date"),
+    )
+    return files.selectExpr(
+        *_FILE,
+        "coalesce(flaw, IF(good > 0, 'loaded', 'no_rows')) AS status",
+        "IF(flaw IS NULL, good, NULL) AS good_lines",
+        "IF(flaw IS NULL, bad, NULL) AS bad_lines",
+        "last_date",
+    )
+
+
+def _with_names(files: DataFrame, pattern: str) -> DataFrame:
+    """Add the ``market`` and ``asset`` that a path names; null for stray paths."""
+    market, asset = (F.nullif(F.regexp_extract("file_path", pattern, group), F.lit("")) for group in (1, 2))
+    return files.withColumns({"market": market, "asset": asset})
+
+
+def _flaw(is_unreadable: Column, is_empty: Column) -> Column:
+    return F.when(F.isnull("market"), "stray").when(is_unreadable, UNREADABLE).when(is_empty, "empty")
+
+
 def _with_reason(typed: DataFrame, reason: Column) -> DataFrame:
-    """Add the reason. Only bad lines keep their text."""
-    judged = typed.withColumn("reason", reason).withColumn("line", F.expr("nvl2(reason, line, NULL)"))
-    return judged.drop("header", "fields")
+    """Add the reason. Good lines lose their text."""
+    judged = typed.withColumn("reason", F.coalesce("flaw", reason))
+    return judged.withColumn("line", F.expr("nvl2(reason, line, NULL)")).drop("flaw", "header", "fields")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.times import utc_time
 from tickerloom.operators.skew import reduce_chosen
+from tickerloom.runtime import checkpoint
+from tickerloom.sources.folders import UNREADABLE, path_below, tolerant_reader
 
 USABLE = "usable"
 IS_USABLE = f"status = '{USABLE}'"
@@ -26,16 +28,21 @@ _STRICT_JSON = """map(
 def read_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Read files ``<folder>/<asset>/<any name>.json`` as rows of a payload table.
 
-    A file's modification time is the time of its pull.
+    A file's modification time is the time of its pull. A file whose read fails is a pull without a body that is marked
+    ``unreadable``. That pull has an id of its own, so the file still counts as new once it can be read.
     """
-    files = spark.read.format("binaryFile").load(f"{folder}/*/*.json")
-    return files.select(
+    files = tolerant_reader(spark, "*.json").format("binaryFile").load(f"{folder}/*")
+    landed = files.where(F.size(F.split(path_below(spark, folder), "/")) == 2).select(
         F.xxhash64("path", "modificationTime").alias("pull_id"),
         F.element_at(F.split("path", "/"), -2).alias("asset"),
         utc_time("unix_millis(modificationTime)").alias("fetched_at"),
         F.lit(None).cast("int").alias("http_status"),
         F.col("content").cast("string").alias("body"),
     )
+    read = checkpoint(landed.withColumn(UNREADABLE, F.lit(False)))
+    lost = landed.drop("body").join(read, "pull_id", "left_anti")
+    failed = lost.withColumns({"pull_id": F.xxhash64("pull_id"), UNREADABLE: F.lit(True)})
+    return read.unionByName(failed, allowMissingColumns=True)
 
 
 def _parse_enveloped(body: str, fields: str) -> str:
@@ -57,14 +64,16 @@ def _only_item(envelope: str) -> str:
 def parse_bodies(payloads: DataFrame, fields: str, is_sound: str, flaw: str, body: str = "body") -> DataFrame:
     """Add ``response``, the ``body`` parsed by the declared fields, and the pull's ``status``.
 
-    The status is 'no_body', 'bad_json', ``flaw`` for a JSON object that breaks the declared types
+    The status is 'unreadable', 'no_body', 'bad_json', ``flaw`` for a JSON object that breaks the declared types
     or the condition ``is_sound``, or else 'usable'. The HTTP status plays no part: errors also come with 200.
     """
     # Later filters cannot be pushed through a generator, so every body is parsed just once.
     parsed = payloads.withColumn("envelope", F.expr(f"explode(array({_parse_enveloped(body, fields)}))"))
     any_object = _parse_enveloped("body", "any_field: STRING")
+    is_unreadable = UNREADABLE if UNREADABLE in payloads.columns else "false"
     status = f"""CASE
         WHEN {is_sound} THEN '{USABLE}'
+        WHEN {is_unreadable} THEN '{UNREADABLE}'
         WHEN body IS NULL OR NOT body RLIKE r'(?U)\\S' THEN 'no_body'
         WHEN exists(array({any_object}), whole -> {_only_item("whole")} IS NOT NULL) THEN '{flaw}'
         ELSE 'bad_json'

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions.text import parse_date
+from tickerloom.functions.text import escape_breaks, parse_date
 from tickerloom.sources.responses import IS_USABLE, parse_bodies
 
 # History column -> field of a record.
@@ -93,23 +93,20 @@ def record_cells(payloads: DataFrame) -> DataFrame:
     """Each usable pull as lines of text ``cells``: its titles, without a ``trade_date``, and its dated records.
 
     The columns are the date and every other field that any record has, the bar's numbers first. A further field
-    holds its string or else its JSON text. Line breaks become spaces, since history files are read line by line.
+    holds its string or else its JSON text. Line breaks are escaped, since history files are read line by line.
     """
     numbers = [f"s{name}" for name in BAR_FIELDS.values()]
     seen = F.expr("flatten(transform(response.shistorical, record -> map_keys(record)))")
     names = F.array_union(F.array_prepend(F.array_intersect(F.lit(numbers), seen), "sdate"), seen)
 
-    def one_line(cell: Column) -> Column:
-        return F.translate(cell, "\r\n", "  ")
-
     def cell(name: Column) -> Column:
         value = F.col("record")[name]
         return (
-            F.when(F.isnull("record"), one_line(_unmarked(name)))
+            F.when(F.isnull("record"), escape_breaks(_unmarked(name)))
             .when(name == "sdate", F.col("trade_date").cast("string"))
             .when(name.isin(numbers), value.try_cast("double").cast("string"))
-            .when(value.startswith("s"), one_line(_unmarked(value)))
-            .when(value.isNotNull(), _json_text(value))
+            .when(value.startswith("s"), escape_breaks(_unmarked(value)))
+            .when(value.isNotNull(), escape_breaks(_json_text(value)))
         )
 
     titles_and_records = F.expr("concat(array(NULL), response.shistorical)")
