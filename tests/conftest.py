@@ -71,3 +71,11 @@ def as_if_large(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def small_splits(spark):
+    """Read even a small file with many tasks."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")

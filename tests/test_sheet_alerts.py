@@ -3,8 +3,6 @@
 import csv
 from pathlib import Path
 
-import pytest
-
 from tests.support import assert_same_rows, frame, quotes, tuples
 from tickerloom.jobs import sheet_alerts
 from tickerloom.settings import ANCHOR
@@ -14,13 +12,6 @@ from tickerloom.sources.sheets import SheetFile, read_series
 RULE = "sheet STRING, series_label STRING, row_index INT, is_standard_threshold BOOLEAN, threshold DOUBLE"
 
 
-@pytest.fixture
-def small_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
 def test_rules_read_any_sheet_with_series_as_columns_or_as_rows(spark, store, tmp_path):
     (tmp_path / "down.csv").write_bytes(b'a,"b,""c""",a\r\n1,7,9\r\n3,,9\r\n\r\n5\r\n')
     (tmp_path / "across.csv").write_bytes(b',x,y,z\r\n"two\nlines",2,n/a,4\r\nsingle,,1,\r\nsingle,8,8,8\r\n')

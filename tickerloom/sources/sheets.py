@@ -1,13 +1,14 @@
 """Reading published CSV sheets back."""
 
+from collections.abc import Mapping
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions import text
-from tickerloom.operators.ranking import number_rows
-from tickerloom.runtime import checkpoint
+from tickerloom.sources.csv_records import csv_records
+from tickerloom.sources.folders import path_below
 
 
 class SheetFile(NamedTuple):
@@ -22,11 +23,6 @@ class SheetFile(NamedTuple):
     skip: int = 0
 
 
-def read_sheet(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """A sheet's cells as text. Quoted cells may hold commas, quotes and line breaks."""
-    return spark.read.csv(path, header=header, escape='"', multiLine=True, lineSep="\n")
-
-
 def read_series(spark: SparkSession, sheet: SheetFile) -> DataFrame:
     """One row per cell of every series: ``series_label``, ``position`` from 0, and ``value``.
 
@@ -35,7 +31,7 @@ def read_series(spark: SparkSession, sheet: SheetFile) -> DataFrame:
     """
     if sheet.series_in not in ("columns", "rows"):
         raise ValueError(f"Series lie in 'columns' or in 'rows', not in {sheet.series_in!r}.")
-    lines = _numbered_lines(spark, sheet.path).withColumn("cells", F.slice("cells", sheet.skip + 1, F.size("cells")))
+    lines = csv_records(spark, sheet.path).withColumn("cells", F.slice("cells", sheet.skip + 1, F.size("cells")))
     header, body = lines.where("position = 0"), lines.where("position > 0")
     if sheet.series_in == "rows":
         series = body.groupBy(F.expr("coalesce(get(cells, 0), '') AS series_label")).agg(
@@ -54,35 +50,39 @@ def read_series(spark: SparkSession, sheet: SheetFile) -> DataFrame:
     return cells.select("series_label", F.col("position").cast("bigint"), value.alias("value"))
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A file's lines as ``cells``, with their ``position`` from 0. Blank lines do not count.
+def read_number_cells(spark: SparkSession, folder: str, text_columns: Mapping[str, list[int]]) -> DataFrame:
+    """The numbers of the sheets ``<folder>/<sheet>.csv``, all read in one scan, with a row per cell.
 
-    The file is read in splits by many tasks, unless a quoted cell spans lines: then no split could tell where it is.
+    ``text_columns`` gives for each sheet the places of its columns that hold no numbers, negative ones from the end.
+    The first of them labels the records. Returns ``sheet``, ``row_no`` and ``column_no`` (from 0, among records and
+    number columns), ``row_label``, ``column_name`` and ``cell_value``, which is null for an empty cell.
     """
-    lines = spark.read.text(path).where("value != ''")
-    cells = F.transform(text.csv_fields("value"), text.unquote)
-    if not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
-        lines = read_sheet(spark, path, header=False)
-        cells = F.array(*lines.columns[:-1], F.regexp_replace(lines.columns[-1], r"\r\z", ""))
-    order = ["_metadata.file_block_start AS split", "monotonically_increasing_id() AS serial"]
-    placed = checkpoint(lines.select(cells.alias("cells"), F.lit(path).alias("file"), *map(F.expr, order)))
-    return number_rows(placed, ["file"], ["split", "serial"]).select("position", "cells")
+    layouts = F.create_map(*[F.lit(part) for entry in text_columns.items() for part in entry])
+    records = csv_records(spark, *[f"{folder}/{name}.csv" for name in text_columns])
+    lines = (
+        records.withColumn("sheet", F.regexp_replace(path_below(spark, folder, "url"), r"\.csv\z", ""))
+        .withColumn("texts", F.transform(layouts[F.col("sheet")], lambda place: F.pmod(place, F.size("cells"))))
+        .withColumn("row_label", F.expr("cells[texts[0]]"))
+    )
+    numbers = "posexplode(filter(cells, (cell, place) -> NOT array_contains(texts, place))) AS (column_no, cell)"
+    cells = lines.selectExpr("sheet", "position - 1 AS row_no", "row_label", numbers)
+    # One line per sheet bounds the broadcast.
+    titles = F.broadcast(cells.where("row_no < 0").selectExpr("sheet", "column_no", "cell AS column_name"))
+    return cells.where("row_no >= 0").join(titles, ["sheet", "column_no"]).selectExpr(
+        "sheet", "row_no", "column_no", "row_label", "column_name", "try_cast(cell AS DOUBLE) AS cell_value"
+    )
 
 
 def read_transposed(spark: SparkSession, path: str, labels: dict[str, str]) -> DataFrame:
     """Turn a sheet with metrics as rows and assets as columns into one row per asset.
 
-    ``labels`` maps each wanted column to the label of its row. Assets are learned from the header
-    line, which is the line without a label; ``page_index`` is their place in it, from 0.
+    ``labels`` maps each wanted column to the label of its row. Assets are learned from the header line;
+    ``page_index`` is their place in it, from 0.
     """
-    lines = read_sheet(spark, path, header=False)
-    label, *asset_columns = lines.columns
-    cells = lines.select(
-        F.col(label).alias("label"),
-        F.posexplode(F.array(*asset_columns).cast("array<string>")).alias("page_index", "cell"),
-    )
+    lines = csv_records(spark, path).withColumn("label", F.expr("IF(position > 0, cells[0], NULL)"))
+    cells = lines.selectExpr("label", "posexplode(slice(cells, 2, size(cells))) AS (page_index, cell)")
     metrics = [
-        F.max(F.when(F.col("label") == row_label, F.col("cell").cast("double"))).alias(column)
+        F.max(F.when(F.col("label") == row_label, F.col("cell").try_cast("double"))).alias(column)
         for column, row_label in labels.items()
     ]
     assets = cells.groupBy("page_index").agg(F.expr("max(IF(label IS NULL, cell, '')) AS asset"), *metrics)
