@@ -105,6 +105,7 @@ def test_a_long_list_is_one_square_matrix(spark, store, as_if_large):
     pages.publish_correlations(store, daily.with_returns(daily.daily_quotes(rows, "price")), watchlist, lookbacks=[7])
 
     assert matrix_sheet(store, 7) == [["1", "", *names]] + [["1", a, *("1.0" * (a == b) for b in names)] for a in names]
+    assert {part.suffix for part in Path(store.root).glob("pages/**/lookback=7/part-*")} == {".csv"}
 
 
 def test_a_page_list_of_thousands_is_published_whole(spark, store):
@@ -128,6 +129,21 @@ def test_a_front_end_finds_each_current_sheet_through_a_fixed_path(spark, store)
         )[1][1] == str(price)
 
 
+def test_each_run_overwrites_the_anomaly_sheet_and_the_stablecoin_summary(spark, store):
+    assets = frame(spark, "assets", [("s", "coin", "stablecoin")])
+    rules = frame(spark, "anomaly_rules", [(1, "m", "drawdown", "s", "ath_price", False, 4.0, None, "two\nlines")])
+    for price in (1.0, 2.0):
+        rows = quotes(spark, ("s", "2023-01-01", price))
+        pages.store_drawdowns(store, rows)
+        pages.publish_stablecoin_summary(store, rows, assets)
+        pages.publish_anomalies(store, rows, rules)
+
+        summary = Path(store.root, "pages/stablecoin_summary_page/summary.csv").read_text()
+        status = Path(store.root, "pages/anomaly_page/anomaly-sheet.csv").read_text()
+        assert summary.splitlines()[1:] == [f"s,{price},,,2023-01-01,,,"]
+        assert status == f'Metric,Threshold,Current Level,Description\nm,4.0,{price},"two\nlines"\n'
+
+
 def test_wide_tables_follow_the_page_lists(spark, market):
     inputs = Inputs(spark, market)
     levels = {asset: values for asset, *values in tuples(sql_result(market, "ath_drawdown_page"))}

@@ -71,6 +71,13 @@ class Location:
             context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
             context.rename(draft, self._path, options)
 
+    def change_endings(self, pattern: str, old: str, new: str) -> None:
+        """Give the files below the folder that match a glob another extension."""
+        for status in self._system.globStatus(self._path.suffix(f"/{pattern}{old}")) or []:
+            path = status.getPath()
+            if not self._system.rename(path, path.getParent().suffix(f"/{path.getName().removesuffix(old)}{new}")):
+                raise OSError(f"{path.toString()} could not be renamed.")
+
     def remove_on_exit(self) -> None:
         """Remove a scratch folder that this application made, once the application ends."""
         self._system.deleteOnExit(self._path)

@@ -14,7 +14,7 @@ from tickerloom.operators.reshape import list_position, spread
 from tickerloom.operators.skew import reduce_chosen
 from tickerloom.runtime import checkpoint, in_parallel
 from tickerloom.settings import ANCHOR, LOOKBACKS
-from tickerloom.sinks.sheets import RaggedSheet, Sheet, last_updated, long_sheet, wide_sheet
+from tickerloom.sinks.sheets import JoinedSheet, RaggedSheet, Sheet, last_updated, table_sheet, wide_sheet
 from tickerloom.sinks.store import Store
 from tickerloom.sources.sheets import read_transposed
 
@@ -25,6 +25,9 @@ STABLECOINS = "stablecoin_pages"
 STABLECOIN_SUMMARY = "stablecoin_summary_page"
 ANOMALIES = "anomaly_page"
 
+ANOMALY_SHEET = "anomaly-sheet"
+MATRIX_SHEET = "correlation-matrix-{}day"
+
 # Column -> title, exactly as the front end expects them.
 SUMMARY_TITLES = {
     "asset": "coin",
@@ -57,7 +60,7 @@ def publish_drawdown_sheet(store: Store, drawdowns: DataFrame, listed: Sequence[
 
 def read_drawdown_sheet(store: Store) -> DataFrame:
     """The published drawdown sheet as one row per coin, with its place on the page."""
-    return read_transposed(store.spark, store.page(DRAWDOWN).sheet_path("ath_drawdown"), drawdown.METRIC_LABELS)
+    return read_transposed(store.spark, store.page(DRAWDOWN).fixed_path("ath_drawdown"), drawdown.METRIC_LABELS)
 
 
 def store_drawdowns(store: Store, quotes: DataFrame) -> DataFrame:
@@ -119,7 +122,7 @@ def publish_correlations(
         {
             "matrices": RaggedSheet(correlation.matrix_lines(cells), split_by="lookback"),
             "skipped_assets": Sheet(members.select("list_id", "asset").join(shown, shown.columns, "left_anti")),
-            **(_square_sheets(series, listed, lookbacks) if listed else {}),
+            **(correlation_sheets(series, listed, lookbacks) if listed else {}),
             **last_updated(store.spark),
         }
     )
@@ -131,13 +134,14 @@ def _with_history(listed_rows: DataFrame, listed: Sequence[str]) -> list[str]:
     return [asset for asset in listed if asset in present]
 
 
-def _square_sheets(series: DataFrame, listed: Sequence[str], lookbacks: Sequence[int]) -> dict[str, Sheet]:
+def correlation_sheets(series: DataFrame, listed: Sequence[str], lookbacks: Sequence[int]) -> dict[str, Sheet]:
+    """A square sheet per lookback, for the listed assets that have history."""
     own = checkpoint(series.where(F.col("asset").isin(*listed)))
     shown = _with_history(own, listed)
     squares = checkpoint(correlation.square_sheets(own, shown, lookbacks))
     titles = {"asset": None} | {f"correlation_{place}": asset for place, asset in enumerate(shown)}
     return {
-        f"correlation-matrix-{lookback}day": wide_sheet(squares.where(f"lookback = {lookback}"), titles, "list_pos")
+        MATRIX_SHEET.format(lookback): wide_sheet(squares.where(f"lookback = {lookback}"), titles, "list_pos")
         for lookback in lookbacks
     }
 
@@ -157,14 +161,15 @@ def publish_stablecoins(
 
     def publish_sheets() -> None:
         skipped = Sheet(requested.join(metrics.select("asset").distinct(), "asset", "left_anti"))
-        sheets = _stablecoin_sheets(metrics.where(F.col("asset").isin(list(listed))), dates, listed)
+        sheets = stablecoin_sheets(metrics.where(F.col("asset").isin(list(listed))), dates, listed)
         store.page(STABLECOINS).publish({**sheets, "skipped_assets": skipped, **last_updated(store.spark)})
 
     aligned = alignment.align(lists.rows_of(metrics, basket), dates)
     return in_parallel(store.spark, lambda: store.table(STABLECOINS).overwrite(aligned), publish_sheets)[0]
 
 
-def _stablecoin_sheets(metrics: DataFrame, dates: DataFrame, listed: Sequence[str]) -> dict[str, Sheet]:
+def stablecoin_sheets(metrics: DataFrame, dates: DataFrame, listed: Sequence[str]) -> dict[str, Sheet]:
+    """The summary, the full time history and the four keyword sheets, from the metrics of the listed coins."""
     shown = _with_history(metrics, listed)
     summary = supply.latest_dates(metrics).withColumn("list_pos", list_position(shown))
     wide = checkpoint(spread(metrics, dates, shown, supply.METRICS))
@@ -183,10 +188,15 @@ def publish_stablecoin_summary(store: Store, quotes: DataFrame, assets: DataFram
     """The supply metrics of the anchor and of every stablecoin on its own latest date."""
     metrics = reduce_chosen(quotes, lists.including(lists.stablecoins(assets), anchor), supply.supply_metrics)
     stored = store.table(STABLECOIN_SUMMARY).overwrite(supply.latest_dates(metrics))
-    store.page(STABLECOIN_SUMMARY).publish({"summary": long_sheet(stored, SUMMARY_TITLES, ["asset"])})
+    store.page(STABLECOIN_SUMMARY).publish({"summary": table_sheet(stored, ["asset"], SUMMARY_TITLES)})
     return stored
 
 
+def anomaly_sheet(status: DataFrame) -> JoinedSheet:
+    """A line per evaluated rule, with its free text intact."""
+    return table_sheet(status, ["rule_id"], ANOMALY_TITLES)
+
+
 def publish_anomalies(
     store: Store, quotes: DataFrame, anomaly_rules: DataFrame, further_feeds: Sequence[str] = ()
 ) -> DataFrame:
@@ -202,7 +212,7 @@ def publish_anomalies(
         "rule_id", "metric", "feed", "asset", "series_label", "row_index", "problem"
     )
     sheets = {
-        "anomaly-sheet": long_sheet(stored, ANOMALY_TITLES, ["rule_id"]),
+        ANOMALY_SHEET: anomaly_sheet(stored),
         "unresolved_rules": Sheet(unresolved),
         **last_updated(store.spark),
     }

@@ -1,8 +1,10 @@
-"""The query that runs the whole dashboard."""
+"""Queries that run the whole dashboard."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.jobs import sheet_set
 from tickerloom.jobs.daily_run import DailyRun
+from tickerloom.plans.inputs import Inputs
 from tickerloom.sinks.store import Store
 
 
@@ -13,3 +15,15 @@ def dashboard_daily_run(spark: SparkSession, data_dir: str, output: str | None =
     glance.
     """
     return DailyRun(data_dir, Store.open(spark, output)).run_all()
+
+
+def dashboard_sheet_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the thirteen sheets of the main dashboard in one folder, each as one CSV at a fixed path.
+
+    Returns what a front end finds in those files: one row per number cell, with its place, its record's label and its
+    column's title.
+    """
+    inputs, store = Inputs(spark, data_dir), Store.open(spark, output)
+    lists, rules = inputs.table("page_assets"), inputs.table("anomaly_rules")
+    sheet_set.publish_sheet_set(store, inputs.quotes(), inputs.bars(), lists, rules)
+    return sheet_set.read_sheet_set(store)

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.files import Location
 from tickerloom.functions.text import csv_line
 from tickerloom.functions.times import utc_text
 from tickerloom.runtime import small_table
@@ -42,6 +43,7 @@ class RaggedSheet:
     def write(self, path: str) -> None:
         # Spark's CSV writer pads all lines to one width, so finished lines go through its text writer.
         self.rows.select(self.split_by, csv_line("cells")).write.partitionBy(self.split_by).text(path)
+        Location(self.rows.sparkSession, path).change_endings("*/part-*", ".txt", ".csv")
 
 
 @dataclass(frozen=True)
@@ -59,10 +61,15 @@ class JoinedSheet:
         together.orderBy(F.asc_nulls_first("place")).select(csv_line("cells")).write.text(path)
 
 
-def table_sheet(rows: DataFrame, order_by: Sequence[str]) -> JoinedSheet:
-    """All rows of a table under its column names."""
-    header = rows.sparkSession.range(1, numPartitions=1).select(F.lit(rows.columns).alias("cells"))
-    cells = F.array(*[F.col(name).cast("string") for name in rows.columns])
+def is_one_file(sheet: Writable) -> bool:
+    return isinstance(sheet, JoinedSheet) or (isinstance(sheet, Sheet) and sheet.is_one_file)
+
+
+def table_sheet(rows: DataFrame, order_by: Sequence[str], titles: dict[str, str] | None = None) -> JoinedSheet:
+    """All rows of a table: the columns that ``titles`` names, or else all under their own names."""
+    titles = titles or dict(zip(rows.columns, rows.columns))
+    header = rows.sparkSession.range(1, numPartitions=1).select(F.lit(list(titles.values())).alias("cells"))
+    cells = F.array(*[F.col(name).cast("string") for name in titles])
     return JoinedSheet(header, rows.select(cells.alias("cells"), F.struct(*order_by).alias("place")))
 
 
@@ -90,11 +97,6 @@ def wide_sheet(rows: DataFrame, titles: dict[str, str | None], order_by: str) ->
     return Sheet(ordered, header=False, is_one_file=True)
 
 
-def long_sheet(rows: DataFrame, titles: dict[str, str], order_by: Sequence[str]) -> Sheet:
-    """A sheet of any length with fixed titles. A large one comes as consecutive part files."""
-    return Sheet(rows.orderBy(*order_by).select(*titles).toDF(*titles.values()))
-
-
 def last_updated(spark: SparkSession) -> dict[str, Sheet]:
     """The sheet that tells when a page was made, in UTC."""
     now = utc_text("unix_millis(current_timestamp())").alias("Last Updated")

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tickerloom.files import Location
 from tickerloom.operators.skew import of_keys
 from tickerloom.runtime import cached, in_parallel, temporary_folder
-from tickerloom.sinks.sheets import JoinedSheet, Sheet, Writable
+from tickerloom.sinks.sheets import Writable, is_one_file
 from tickerloom.task_files import concatenate
 
 Parts = dict[str, list[str]]
@@ -44,8 +44,13 @@ _MAX_FOLDERS = 16
 # A journal merges its newest folders once this many of them are of a similar size.
 _MERGE_WIDTH = 4
 
-# Sorted files get small row groups and pages, so that a filter on their key skips nearly all other rows.
-SORTED_FILES = {"parquet.block.row.count.limit": 1 << 17, "parquet.page.row.count.limit": 1 << 12}
+# Sorted files get small row groups, pages and dictionaries, so that a filter on their key skips nearly all other rows.
+SORTED_FILES = {
+    "parquet.block.row.count.limit": 1 << 17,
+    "parquet.page.row.count.limit": 1 << 12,
+    "parquet.page.size": 1 << 17,
+    "parquet.dictionary.page.size": 1 << 15,
+}
 
 
 class Output:
@@ -103,16 +108,9 @@ class Page(Output):
         in_parallel(self.spark, *writes)
         self._commit(parts={name: [f"{folder}/{name}"] for name in sheets})
 
-        page = Location(self.spark, self.path)
-
-        def copy(name: str) -> None:
-            written = page / f"{folder}/{name}"
-            Location(self.spark, self.fixed_path(name)).publish((written / written.names("part-*")[0]).read_text())
-
-        index = partial((page / "current.json").publish, json.dumps({name: f"{folder}/{name}" for name in sheets}))
-        single = [name for name, sheet in sheets.items() if isinstance(sheet, Sheet) and sheet.is_one_file]
-        joins = [partial(self._join_parts, name) for name, sheet in sheets.items() if isinstance(sheet, JoinedSheet)]
-        in_parallel(self.spark, index, *[partial(copy, name) for name in single], *joins)
+        self._join_parts([name for name, sheet in sheets.items() if is_one_file(sheet)])
+        index = json.dumps({name: f"{folder}/{name}" for name in sheets})
+        Location(self.spark, f"{self.path}/current.json").publish(index)
 
     def fixed_path(self, name: str) -> str:
         """Where every version of a sheet that is one file stands in turn."""
@@ -125,17 +123,24 @@ class Page(Output):
             raise KeyError(f"The page {self.path} has no sheet {name!r}.")
         return folders[0]
 
-    def _join_parts(self, name: str) -> None:
-        """Have an executor stream a sheet's finished parts to its fixed path."""
-        folder = Location(self.spark, self.sheet_path(name))
-        numbered = sorted(folder.names("part-*"), key=lambda part: int(part.split("-")[1]))
-        source, target = folder.address(), Location(self.spark, self.fixed_path(name)).address()
+    def _join_parts(self, names: list[str]) -> None:
+        """Have executors stream the finished parts of some sheets to their fixed paths, one task per sheet."""
+        copies = []
+        for name in names:
+            folder = Location(self.spark, self.sheet_path(name))
+            numbered = sorted(folder.names("part-*"), key=lambda part: int(part.split("-")[1]))
+            source, target = folder.address(), Location(self.spark, self.fixed_path(name)).address()
+            copies.append(([f"{source}/{part}" for part in numbered], target))
 
         def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            concatenate([f"{source}/{part}" for part in numbered], target)
-            yield from batches
-
-        self.spark.range(1, numPartitions=1).mapInArrow(join, "id BIGINT").write.format("noop").mode("append").save()
+            for batch in batches:
+                for number in batch["id"].to_pylist():
+                    concatenate(*copies[number])
+                yield batch
+
+        if copies:
+            tasks = self.spark.range(len(copies), numPartitions=len(copies))
+            tasks.mapInArrow(join, tasks.schema).write.format("noop").mode("append").save()
 
 
 class Partitioned(Output):
