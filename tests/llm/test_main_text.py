@@ -6,8 +6,11 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, pages, prose
+from tickerloom.llm import line_blocks
 from tickerloom.llm.main_text import extract_main_text, main_text
 from tickerloom.llm.queries import page_texts
 
@@ -143,6 +146,99 @@ def test_a_lone_closing_paragraph_stays_with_the_article_in_its_box():
     assert main_text(f"<div><div>{STORY}</div><p>Last.</p></div><div>{NOISE}</div>").split("\n") == [*BLOCKS, "Last."]
 
 
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([0, 0, 0, 3, 40, 90]), max_size=24), st.sets(st.integers(0, 24)), st.integers(1, 4))
+def test_windows_surges_and_dives_equal_brute_force(weights, edges, window):
+    size, runs = len(weights), []
+    for line in (line for line, weight in enumerate(weights) if weight):
+        if runs and line - runs[-1][-1] <= window and not any(runs[-1][-1] < edge <= line for edge in edges):
+            runs[-1].append(line)
+        else:
+            runs.append([line])
+
+    def peak(first: int, stop: int) -> int:
+        return max((sum(weights[line : min(line + window, stop)]) for line in range(first, stop)), default=0)
+
+    found = line_blocks.stretches(weights, [edge for edge in edges if edge <= size], window)
+    has_surge = line_blocks.surge_test(weights, window, 100)
+
+    assert [(part.first, part.stop, part.peak, part.mass) for part in found] == [
+        (run[0], run[-1] + 1, peak(run[0], run[-1] + 1), sum(weights[line] for line in run)) for run in runs
+    ]
+    spans = [line_blocks.Span(first, stop) for stop in range(size + 1) for first in range(stop + 1)]
+    assert [has_surge(span) for span in spans] == [peak(span.first, span.stop) >= 100 for span in spans]
+
+
+def test_no_page_gives_any_text_without_the_windows(sample_corpus, monkeypatch):
+    sources = [*pq.read_table(f"{sample_corpus}/pages.parquet")["html"].to_pylist(), *LAYOUTS.values()]
+    assert all(map(main_text, sources))
+
+    monkeypatch.setattr(line_blocks, "window_sums", lambda weights, window: [0] * (len(weights) + window - 1))
+
+    assert not any(map(main_text, sources))
+
+
+@pytest.mark.parametrize("words", [5, 600, 900, 20_000])
+@pytest.mark.parametrize("ending", [prose(5, 30), prose(5, 300)], ids=["dense", "long"])
+def test_a_surge_counts_however_long_its_neighbour(words, ending):
+    gap, lines = WEIGHTLESS["links"]
+
+    text = main_text(f"<body><h1>T</h1><p>{prose(4, words)}</p>{gap}<p>{ending}</p>{LINKS}<p>{NOISE}")
+
+    assert text.split("\n") == ["T", prose(4, words), *lines, ending]
+
+
+@pytest.mark.parametrize("words", [300, 20_000])
+def test_a_surge_in_a_box_apart_must_also_be_long(words):
+    page = f"<div><h1>T</h1><p>{prose(4, words)}</div>{LINKS}<div><p>Then<p>{{}}</div>"
+
+    assert main_text(page.format(prose(5, 30))).split("\n") == ["T", prose(4, words)]
+    assert main_text(page.format(prose(5, 200))).split("\n") == ["T", prose(4, words), "Then", prose(5, 200)]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article class="post comments-open">{title}{text}</article>',
+        '<article class="post sponsored">{title}{text}</article>',
+        "<form>{links}<div>{title}{text}</div></form>",
+        '<div class="content-sidebar-wrap"><div>{title}{text}</div><div class="sidebar"><p>{noise}</div></div>',
+        '<article>{title}<div class="text-widget">{text}</div></article>',
+        '<article>{title}<div class="widget">{text}</div><div class="share">{noise}</div></article>',
+        '<article>{title}{text}<div class="related-posts"><p>{reply}</div></article>',
+        "<article>{title}{text}<h3>Comments</h3><article><h2>A</h2>{reply}</article><article>Hi</article></article>",
+        "<article>{title}{text}<section><h2>2 Comments</h2><p>{reply}<p>Hi</section></article>",
+        "<div>{title}{text}<h2>Comments</h2><p>{reply}</div>",
+        "<main>{links}<article>{title}{text}</article><h2>More stories</h2>{links}</main>",
+        "<main><h3>Topics</h3>{links}<article>{title}{text}</article><div><p>Elsewhere</p>{links}</div></main>",
+        "<main><article>{title}{text}</article><h2>Read next</h2><article><h2>Next</h2><p>{reply}</article></main>",
+    ],
+)
+def test_an_article_without_a_headline_is_told_from_furniture(page):
+    filled = page.format(title=f"<h2>{BLOCKS[0]}</h2>", text=PARAGRAPHS, links=LINKS, noise=NOISE, reply=prose(7, 400))
+
+    assert main_text(f"<nav>{LINKS}</nav>{filled}<footer>{NOISE}</footer>").split("\n") == BLOCKS
+
+
+@pytest.mark.parametrize("frame", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    "part, lines",
+    [
+        (f'<section id="related-work"><h2>Work</h2><p>{prose(5, 4500)}</section>', ["Work", prose(5, 4500)]),
+        ('<section id="cookies"><h2>Cookies</h2><p>Bake them.</section>', ["Cookies", "Bake them."]),
+        (f'<div class="share-prices"><p>{prose(5, 40)}</div>', [prose(5, 40)]),
+        ('<h2 id="social-history">Past</h2><h2 class="section-header">Now</h2>', ["Past", "Now"]),
+        ('<pre>a = 1 <span class="token comment"># one</span></pre>', ["a = 1 # one"]),
+        ('<p>Please <b class="notice">mind</b> this.<p><a class="share">Share</a>', ["Please mind this."]),
+        ("<h2>Comments</h2><p>They start with #.<h2>Loops</h2>", ["Comments", "They start with #.", "Loops"]),
+        (f"<h3>Related stories</h3>{LINKS}", []),
+    ],
+    ids=["long section", "short section", "prose", "headings", "code", "inline", "on comments", "teasers"],
+)
+def test_labels_within_an_article_cost_none_of_its_text(frame, part, lines):
+    assert main_text(f"<{frame}>{STORY}{part}<p>Last.</{frame}>").split("\n") == [*BLOCKS, *lines, "Last."]
+
+
 def test_deeply_nested_sections_are_all_kept():
     assert main_text("<div><p>a<p>b" * 30_000).split("\n") == ["a", "b"] * 30_000
 

@@ -1,263 +1,143 @@
 """The main text of web pages, found by the distribution of text over blocks of lines.
 
-Stripping the markup and the page furniture leaves one line per block of the page. Summed over a sliding window of
-lines, the length of the text surges where prose begins, and dives to zero where it or its box ends. An article may
-dive many times, at a list of links for instance, so the element around the strongest stretch is kept whole. Lines
-come from the tags, not from the line breaks of the source, so a minified page gives the same result as an indented one.
+Stripping the markup and the page furniture leaves one line per block. Summed over a sliding window of lines, the
+length of the text rises where prose begins, and dives to zero where it or its box ends. The strongest stretch between
+a rise and a dive is the seed of the article, and further surges join it by their own density and place.
+
+An article may dive many times, at a list of links for instance. Tags may bridge such dives and extend a stretch to the
+edges of its element, but where the distribution finds no text, no tag brings any.
 """
 
-import re
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from html import unescape
-from itertools import accumulate, groupby, pairwise
-from typing import NamedTuple
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.frames import whole_text
+from tickerloom.llm.html_lines import NO_HEADING, Line, strip_page
+from tickerloom.llm.line_blocks import Span, covered, hull, innermost, outermost, stretches, summed
 
-# HTML elements by what they mean for the text.
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_DECLARED = frozenset("article main".split())
-_LAYOUT = frozenset("article body center div main section td".split())
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_CONTROLS = frozenset("audio button canvas label object select svg template video".split())
-_ITEMS = frozenset("dd dt li td th tr".split())
-_OTHER_BLOCKS = frozenset(
-    "address blockquote br caption details dl figcaption figure hr ol p pre summary table ul".split()
-)
-_BLOCKS = _HEADINGS | _LAYOUT | _FURNITURE | _ITEMS | _OTHER_BLOCKS
-
-# Headings rank by their names, and text without one ranks below them all.
-_NO_HEADING = "h7"
-
-# Words in a class, id or role by which pages label their furniture.
-_FURNITURE_LABELS = frozenset(
-    """ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr header masthead
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share
-    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-
-# Words that make a label say something else: "has-sidebar", "tag-cookies", "entry-header".
-_DISCLAIMING_LABELS = frozenset("category has no tag with without".split())
-_ARTICLE_LABELS = frozenset("article content entry post story".split())
-
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
-      | <(?P<closing>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
-      | <[!?][^>]*+>?""",
-    re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_LABEL_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-
-
-class Line(NamedTuple):
-    text: str
-    weight: int
-    heading: str = ""
-    block: str = ""
-
-
-class _Span(NamedTuple):
-    """The lines of an element, or without a name, those of a stretch of text."""
-
-    first: int
-    stop: int
-    name: str = ""
-    label: str = ""
-
-    def holds(self, other: "_Span") -> bool:
-        return self.first <= other.first and other.stop <= self.stop
-
-    def is_labelled_article(self) -> bool:
-        return any(word.lower() in _ARTICLE_LABELS for word in _LABEL_WORD.findall(self.label))
-
-
-class _Element(NamedTuple):
-    """An open element, and what the text inside inherits from it."""
-
-    name: str = ""
-    first_line: int = 0
-    label: str = ""
-    furniture: bool = False
-    block: str = ""
-    heading: str = ""
-    link: bool = False
-    muted: bool = False
-
-
-class _Stripper:
-    """Strips a page to lines, and notes which lines its articles, layout boxes and furniture span."""
-
-    def __init__(self, html: str):
-        self.lines: list[Line] = []
-        self.boxes: list[_Span] = []
-        self.furniture: list[_Span] = []
-        self._stack, self._open, self._pieces, self._unlinked = [_Element()], Counter(), [], 0
-        done = 0
-        for tag in _MARKUP.finditer(html):
-            self._text(html[done : tag.start()])
-            done = tag.end()
-            if tag["closing"]:
-                self._close(tag["name"].lower())
-            elif tag["name"]:
-                self._start(tag["name"].lower(), tag["attributes"])
-        self._text(html[done:])
-        self._end_line()
-        while len(self._stack) > 1:
-            self._pop()
-
-    def _text(self, source: str) -> None:
-        if source and not (inside := self._stack[-1]).muted:
-            self._pieces.append(text := unescape(_ENDLESS_REFERENCE.sub("\ufffd", source)))
-            if inside.heading or not inside.link:
-                self._unlinked += len(text.strip(" \t\r\n|·•/»>-"))
-
-    def _end_line(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                inside = self._stack[-1]
-                self.lines.append(Line(text, min(self._unlinked, len(text)), inside.heading, inside.block))
-            self._pieces, self._unlinked = [], 0
-
-    def _start(self, name: str, attributes: str) -> None:
-        if is_block := name in _BLOCKS:
-            self._close("p")
-            # An item or row ends the one before it, but a cell does not end its own row.
-            while name in _ITEMS and (before := self._stack[-1].block) in _ITEMS and (before != "tr" or name == "tr"):
-                self._close(before)
-        if name in _VOID or (name in _CONTROLS and attributes.endswith("/")):
-            return
-        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-        furniture, parent = self._is_furniture(name, values), self._stack[-1]
-        self._open[name] += 1
-        self._stack.append(
-            _Element(
-                name,
-                len(self.lines),
-                label=f"{values.get('class', '')} {values.get('id', '')}",
-                furniture=furniture and is_block,
-                block=name if is_block else parent.block,
-                heading=name if name in _HEADINGS else parent.heading,
-                link=parent.link or (name == "a" and "href" in values),
-                muted=(furniture and not is_block) or (parent.muted and name not in ("article", "main")),
-            )
-        )
-
-    def _is_furniture(self, name: str, values: dict[str, str]) -> bool:
-        if name in _CONTROLS or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-            return True
-        marks = {name} & _FURNITURE
-        for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-            if not (words := {word.lower() for word in _LABEL_WORD.findall(label)}) & _DISCLAIMING_LABELS:
-                marks |= words & _FURNITURE_LABELS - ({"header"} if words & _ARTICLE_LABELS else set())
-        return bool(marks - {"header"} if self._open["article"] else marks)
-
-    def _close(self, name: str) -> None:
-        if name in _BLOCKS:
-            self._end_line()
-        if self._open[name]:
-            while self._pop() != name:
-                pass
-
-    def _pop(self) -> str:
-        if (name := self._stack[-1].name) in _BLOCKS:
-            self._end_line()
-        element = self._stack.pop()
-        self._open[name] -= 1
-        span = _Span(element.first_line, len(self.lines), name, element.label)
-        if element.furniture and name != "body":
-            self.furniture.append(span)
-        if name in _DECLARED or (name in _LAYOUT and span.stop - span.first > 1):
-            self.boxes.append(span)
-        return name
-
-
-def _covered(spans: Iterable[_Span], size: int) -> list[int]:
-    """For each of ``size`` lines and for their end: the number of spans that hold it."""
-    steps = [0] * (size + 1)
-    for span in spans:
-        steps[span.first] += 1
-        steps[span.stop] -= 1
-    return list(accumulate(steps))
-
-
-def _outermost(spans: Iterable[_Span]) -> list[_Span]:
-    """The spans that lie in no other, in the order of the page. Of equal ones the first counts."""
-    outer = []
-    for span in sorted(spans, key=lambda span: (span.first, -span.stop)):
-        if not outer or span.first >= outer[-1].stop:
-            outer.append(span)
-    return outer
-
-
-def _furniture(page: _Stripper) -> list[_Span]:
-    """The spans to strip. A form or a labelled box around the title and most of the text is the page itself."""
-    declared = _covered((box for box in page.boxes if box.name in _DECLARED), len(page.lines))
-    prose = [0, *accumulate(0 if line.heading else line.weight for line in page.lines)]
-    titles = [0, *accumulate(line.heading == "h1" for line in page.lines)]
-    headlines = [0, *accumulate(line.heading == "h1" and inside > 0 for line, inside in zip(page.lines, declared))]
-    return [
-        _Span(first, stop)
-        for first, stop, *_ in page.furniture
-        if headlines[stop] == headlines[first]
-        and (titles[stop] == titles[first] or 2 * (prose[stop] - prose[first]) <= prose[-1])
-    ]
-
-
-def _strip(html: str) -> tuple[list[Line], list[_Span]]:
-    """The page's lines without furniture, and the boxes that hold some of them, inner ones first."""
-    page = _Stripper(html)
-    stripped = _covered(_furniture(page), len(page.lines))
-    shown = [0, *accumulate(not count for count in stripped)]
-    boxes = [box._replace(first=shown[box.first], stop=shown[box.stop]) for box in page.boxes]
-    lines = [line for line, count in zip(page.lines, stripped) if not count]
-    return lines, [box for box in boxes if box.stop > box.first]
-
-
-def _articles(boxes: list[_Span], size: int) -> list[_Span]:
-    """The outermost articles. A main element without an article in it counts as one."""
+# In the choice of the seed, text in an <article> or <main> counts this many times.
+_DECLARED_WEIGHT = 4
+
+# A surge that stands apart from the article needs as much text as this many windows that just surge.
+_SURGES_APART = 3
+
+
+def main_text(html: str, window: int = 3, surge: int = 200) -> str:
+    """The blocks from the first surge to the last dive, one per line.
+
+    A stretch surges if a window of it reaches ``surge`` characters, link text aside. The strongest one always counts,
+    however short the article, and with it every line of the ``<article>`` or ``<main>`` that holds it, or else the
+    title and all sections of its box. No other stretch is ever measured against it.
+    """
+    lines, boxes = strip_page(html, window, surge)
+    edges = (edge for box in boxes for edge in (box.first, box.stop))
+    parts = list(_bridged(stretches([line.weight for line in lines], edges, window), boxes, len(lines)))
+    if not parts:
+        return ""
+    strongest = max(parts, key=lambda part: part.mass * (_DECLARED_WEIGHT if part.name else 1))
+    titled = (part for part in parts if part.name and _top_heading(lines, [part]) == "h1")
+    seeds = [lead := max(titled, key=lambda part: part.mass, default=strongest)]
+    # An element that holds little more than the title leaves the text to what follows it.
+    if lead.peak < surge and strongest.first == lead.stop and lead.name not in ("", strongest.name):
+        seeds += [strongest] * _surges(strongest, surge, is_near=bool(strongest.name))
+    grown = [(_around_article if seed.name else _around_stretch)(lines, boxes, parts, seed, surge) for seed in seeds]
+    region = [span for spans in grown for span in spans]
+    kept = covered([*_title_before(lines, parts, hull(region)), *region], len(lines))
+    return "\n".join(line.text for line, count in zip(lines, kept) if count)
+
+
+def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 200) -> DataFrame:
+    """One row per page: ``page_id``, ``url``, and in ``text`` the article of its ``html``; see ``main_text``.
+
+    Character references are decoded, white space inside a block becomes one space, and blocks are joined by line
+    feeds. Null or empty HTML, and a page with nothing but furniture, give the empty text. Broken markup is read as
+    far as it goes, and a long page whole. Of equally strong stretches the first leads. Ids and URLs are only
+    passed on, so nulls and repeated rows come out as they went in. Further columns are ignored, and an empty table
+    gives no rows. Nothing is shuffled.
+    """
+
+    @F.arrow_udf("STRING")
+    def extract(sources: pa.Array) -> pa.Array:
+        return pa.array([main_text(html.as_py(), window, surge) for html in sources], pa.string())
+
+    return pages.select("page_id", "url", extract(whole_text("html")).alias("text"))
+
+
+def _bridged(found: Iterable[Span], boxes: list[Span], size: int) -> Iterator[Span]:
+    """The stretches, with all those of an outermost article as one. A main element without one counts as an article."""
     articles = [box for box in boxes if box.name == "article"]
-    inside = [0, *accumulate(_covered(articles, size))]
-    return _outermost(articles + [box for box in boxes if box.name == "main" and inside[box.stop] == inside[box.first]])
+    inside = summed(covered(articles, size))
+    declared = outermost(articles + [box for box in boxes if box.name == "main" and not inside(box)])
+    owners = innermost(declared, size)
+    for owner, run in groupby(found, key=lambda stretch: owners[stretch.first]):
+        own = list(run)
+        peak, mass = max(stretch.peak for stretch in own), sum(stretch.mass for stretch in own)
+        yield from [owner._replace(peak=peak, mass=mass)] if owner.name else own
+
+
+def _surges(part: Span, surge: int, is_near: bool) -> bool:
+    """Whether a stretch is prose of the article. Near it, to be dense or to be long will do; apart, it takes both."""
+    return (any if is_near else all)([part.peak >= surge, part.mass >= _SURGES_APART * surge])
+
+
+def _around_article(lines: list[Line], boxes: list[Span], parts: list[Span], seed: Span, surge: int) -> list[Span]:
+    """A declared article, surging ones of the same standing, and, unless it has the title, the prose of its <main>."""
+    rank = _top_heading(lines, [seed])
+    peers = [part for part in parts if part.name == seed.name and _top_heading(lines, [part]) == rank]
+    region = [seed, *(part for part in peers if _surges(part, surge, is_near=False))]
+    main = next((box for box in boxes if box.name == "main" and box.holds(seed)), None)
+    if rank == "h1" or not main:
+        return region
+    beside = [part for part in parts if main.holds(part)]
+    title = next((part for part in beside if part.first < seed.first and _top_heading(lines, [part]) == "h1"), None)
+    if not title:
+        return region + [part for part in beside if not part.name and _surges(part, surge, is_near=True)]
+    sections = (part for part in beside if not part.name or _top_heading(lines, [part]) <= rank)
+    return [*region, title, *(part for part in sections if part.first > title.first and _has_prose(lines, part))]
+
+
+def _around_stretch(lines: list[Line], boxes: list[Span], parts: list[Span], seed: Span, surge: int) -> list[Span]:
+    """An undeclared article's container, and the surges beyond it. One in the same box brings the dive between."""
+    container, owners = _container(lines, boxes, parts, seed, surge), innermost(boxes, len(lines))
+    own_boxes = set(owners[container.first : container.stop])
+    reach = next((box for box in boxes if box.is_labelled_article and box.holds(container)), Span(0, len(lines)))
+    if _top_heading(lines, [container]) == "h1":
+        reach = Span(container.first, reach.stop)
+    region = [container]
+    for part in parts:
+        is_near = owners[part.first] in own_boxes
+        if not part.name and reach.holds(part) and _surges(part, surge, is_near):
+            region.append(hull([container, part]) if is_near else part)
+    return region
+
+
+def _title_before(lines: list[Line], parts: list[Span], region: Span) -> list[Span]:
+    """The stretch before a region, if it opens with the title and the region with no heading."""
 
+    def opening(span: Span) -> str:
+        return next(line.heading for line in lines[span.first : span.stop] if line.weight)
 
-def _window_sums(lines: list[Line], window: int) -> list[int]:
-    totals = [0, *accumulate([line.weight for line in lines] + [0] * (window - 1))]
-    return [totals[end] - totals[max(end - window, 0)] for end in range(1, len(totals))]
+    before = [part for part in parts if part.stop <= region.first][-1:]
+    return [part for part in before if opening(part) == "h1" and not opening(region)]
 
 
-def _stretches(lines: list[Line], boxes: list[_Span], window: int) -> Iterator[_Span]:
-    """Each article with text, whole; elsewhere from each rise of the windows' sums to their dive or a box's edge."""
-    articles = _articles(boxes, len(lines))
-    yield from (box for box in articles if any(line.weight for line in lines[box.first : box.stop]))
-    in_article = _covered(articles, len(lines))
-    edges = {0, len(lines), *(edge for box in boxes for edge in (box.first, box.stop))}
-    for first, stop in pairwise(sorted(edges)):
-        sums = [] if in_article[first] else _window_sums(lines[first:stop], window)
-        for has_text, ends in groupby(range(len(sums)), key=lambda end: sums[end] > 0):
-            if has_text:
-                ends = list(ends)
-                yield _Span(first + ends[0], first + ends[-1] - window + 2)
+def _has_prose(lines: list[Line], part: Span) -> bool:
+    return any(line.weight and not line.heading for line in lines[part.first : part.stop])
 
 
-def _top_heading(lines: list[Line], parts: Iterable[_Span]) -> str:
+def _top_heading(lines: list[Line], parts: Iterable[Span]) -> str:
     headings = (line.heading for part in parts for line in lines[part.first : part.stop])
-    return min(filter(None, headings), default=_NO_HEADING)
+    return min(filter(None, headings), default=NO_HEADING)
 
 
-def _prose_parts(lines: list[Line], spans: list[_Span], best: _Span, surge: int) -> Iterator[_Span]:
+def _prose_parts(lines: list[Line], spans: list[Span], best: Span, surge: int) -> Iterator[Span]:
     """The strongest stretch, and what stands beside it or beside a box around it and has prose or may be its title."""
-    for part in _outermost(span for span in spans if span is best or not span.holds(best)):
+    for part in outermost(span for span in spans if span is best or not span.holds(best)):
         text = [line for line in lines[part.first : part.stop] if not line.heading]
         mass = sum(line.weight for line in text)
         is_title = part.first < best.first and (not text or _top_heading(lines, [part]) == "h1")
@@ -265,107 +145,53 @@ def _prose_parts(lines: list[Line], spans: list[_Span], best: _Span, surge: int)
             yield part
 
 
-def _opens_section(lines: list[Line], part: _Span, title: str) -> bool:
+def _opens_section(lines: list[Line], part: Span, title: str) -> bool:
     return part.name == "section" or "" < lines[part.first].heading <= max(title, "h2")
 
 
-def _adjoining(lines: list[Line], last: _Span, parts: Iterable[_Span]) -> Iterator[_Span]:
+def _adjoining(lines: list[Line], last: Span, parts: Iterable[Span]) -> Iterator[Span]:
     """Going outwards from ``last``: the parts that follow on directly, or open a section after a list of links."""
     for part in parts:
-        if part.first != last.stop and part.stop != last.first and not _opens_section(lines, part, _NO_HEADING):
+        if part.first != last.stop and part.stop != last.first and not _opens_section(lines, part, NO_HEADING):
             return
         yield (last := part)
 
 
-def _goes_on(lines: list[Line], box: _Span, title: str, beside: list[_Span], in_box: bool) -> bool:
+def _goes_on(lines: list[Line], box: Span, title: str, beside: list[Span], in_box: bool) -> bool:
     """Whether a box is one section among the parts beside it, rather than the whole article."""
     if box.name == "section":
         return True
     if title == "h1":
         beside = [part for part in beside if part.first >= box.stop or lines[part.first].heading == "h1"]
-        if box.is_labelled_article():
-            return any(part.is_labelled_article() for part in beside)
+        if box.is_labelled_article:
+            return any(part.is_labelled_article for part in beside)
     has_paragraphs = any(part.stop - part.first > 1 or lines[part.first].block == "p" for part in beside)
     return (has_paragraphs and (in_box or title != "h1")) or any(_opens_section(lines, part, title) for part in beside)
 
 
-def _container(lines: list[Line], boxes: list[_Span], stretches: list[_Span], best: _Span, surge: int) -> _Span:
-    """The lines of the article that the strongest stretch is, or is part of.
+def _container(lines: list[Line], boxes: list[Span], found: list[Span], best: Span, surge: int) -> Span:
+    """The lines of the undeclared article that the strongest stretch is part of.
 
-    An undeclared article grows box by box, for as long as the next box is labelled as an article, or brings the
-    title or further sections. The page itself also holds all that is not the article, so it adds only what adjoins.
+    Within a <main> it runs from the first prose to the last. Elsewhere it grows box by box, for as long as the next
+    box is labelled as an article, or brings the title or further sections. The page itself also holds all that is not
+    the article, so it adds only what adjoins.
     """
     around = [box for box in boxes if box.holds(best) and box.name != "body"]
-    main = next((box for box in around if box.name == "main"), None)
-    title = _top_heading(lines, [best])
-    if best.name and (title == "h1" or not main):
-        return best
-    if main:
-        return main
-    parts = list(_prose_parts(lines, boxes + stretches, best, surge))
+    parts, title = list(_prose_parts(lines, boxes + found, best, surge)), _top_heading(lines, [best])
+    if main := next((box for box in around if box.name == "main"), None):
+        return hull([part for part in parts if main.holds(part)])
     firsts = [part.first for part in parts]
-    page, inner, kept = _Span(0, len(lines)), best, [best]
+    page, inner, kept = Span(0, len(lines)), best, [best]
     for box in [*around, page]:
         before = parts[bisect_left(firsts, box.first) : bisect_left(firsts, inner.first)]
         after = parts[bisect_left(firsts, inner.stop) : bisect_left(firsts, box.stop)]
         beside = [*_adjoining(lines, inner, reversed(before)), *_adjoining(lines, inner, after)]
-        lacks_title = box is not page and (title == _NO_HEADING or _top_heading(lines, before) < title)
-        belongs = inner is best or lacks_title or box.is_labelled_article()
+        lacks_title = box is not page and (title == NO_HEADING or _top_heading(lines, before) < title)
+        belongs = inner is best or lacks_title or box.is_labelled_article
         if (before or after) and not belongs and not _goes_on(lines, inner, title, beside, box is not page):
             break
         kept += beside if box is page else before + after
         inner, title = box, min(title, _top_heading(lines, before))
-        if box.is_labelled_article():
+        if box.is_labelled_article:
             kept.append(box)
-    return _Span(min(part.first for part in kept), max(part.stop for part in kept))
-
-
-def main_text(html: str, window: int = 3, surge: int = 120, min_share: float = 0.4) -> str:
-    """The blocks from the first surge to the last dive, one per line.
-
-    The strongest stretch always counts, however short the article, and with it every line of the ``<article>`` or
-    ``<main>`` that holds it, or else the title and all sections of its box, of any length. A stretch outside of that
-    is a surge if a window of it reaches ``surge`` characters and it has ``min_share`` of the strongest one's text.
-    Link text weighs nothing.
-    """
-    lines, boxes = _strip(html)
-    stretches = sorted(_stretches(lines, boxes, window))
-    if not stretches:
-        return ""
-    texts = [lines[stretch.first : stretch.stop] for stretch in stretches]
-    declared = [stretch.name in _DECLARED for stretch in stretches]
-    masses = [sum(line.weight for line in text) for text in texts]
-    titled = [declared[n] and any(line.heading == "h1" for line in text) for n, text in enumerate(texts)]
-    best = max(range(len(stretches)), key=lambda n: (titled[n], masses[n] * (4 if declared[n] else 1)))
-    container = _container(lines, boxes, stretches, stretches[best], surge)
-    surges = [
-        n
-        for n, stretch in enumerate(stretches)
-        if container.holds(stretch)
-        or (masses[n] >= min_share * masses[best] and max(_window_sums(texts[n], window)) >= surge)
-        and declared[n] == declared[best]
-        and (titled[n] == titled[best] or stretch.name != stretches[best].name)
-    ]
-    first = surges[0]
-    openings = [next(line.heading for line in text if line.weight) for text in texts]
-    if first and not openings[first] and openings[first - 1] == "h1":
-        first -= 1
-    kept = _covered([container, *stretches[first : surges[-1] + 1]], len(lines))
-    return "\n".join(line.text for line, count in zip(lines, kept) if count)
-
-
-def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 120, min_share: float = 0.4) -> DataFrame:
-    """One row per page: ``page_id``, ``url``, and in ``text`` the article of its ``html``; see ``main_text``.
-
-    Character references are decoded, white space inside a block becomes one space, and blocks are joined by line
-    feeds. Null or empty HTML, and a page with nothing but furniture, give the empty text. Broken markup is read as
-    far as it goes, and a long page whole. Of equally strong stretches the first leads. Ids and URLs are only
-    passed on, so nulls and repeated rows come out as they went in. Further columns are ignored, and an empty table
-    gives no rows. Nothing is shuffled.
-    """
-
-    @F.arrow_udf("STRING")
-    def extract(sources: pa.Array) -> pa.Array:
-        return pa.array([main_text(html.as_py(), window, surge, min_share) for html in sources], pa.string())
-
-    return pages.select("page_id", "url", extract(whole_text("html")).alias("text"))
+    return Span(min(part.first for part in kept), max(part.stop for part in kept))
