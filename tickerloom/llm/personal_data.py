@@ -7,7 +7,8 @@ and each kind resumes where its last attempt ended, so the time is linear in the
 
 import ipaddress
 import re
-from collections.abc import Callable, Iterator
+import unicodedata
+from collections.abc import Callable, Container, Iterator
 from itertools import product
 from string import ascii_letters, ascii_uppercase, digits, hexdigits
 
@@ -45,19 +46,19 @@ _ASSIGNMENT = re.compile(r"""["']? {0,3}[=:] {0,3}["']?""")
 _HOUSE_AND_NAME = re.compile(r"\b[0-9]{1,5}[A-Za-z]?(?: (?:[A-Z][a-z]+|[0-9]{1,3}(?:st|nd|rd|th))){1,3}\Z")
 
 
-def _right(text: str, at: int, allowed: frozenset) -> int:
+def _right(text: str, at: int, allowed: Container) -> int:
     while at < len(text) and text[at] in allowed:
         at += 1
     return at
 
 
-def _left(text: str, at: int, allowed: frozenset, floor: int) -> int:
+def _left(text: str, at: int, allowed: Container, floor: int) -> int:
     while at > floor and text[at - 1] in allowed:
         at -= 1
     return at
 
 
-def _parts(text: str, at: int, allowed: frozenset, joints: str, most: int | None = None) -> tuple[list[str], int]:
+def _parts(text: str, at: int, allowed: Container, joints: str, most: int | None = None) -> tuple[list[str], int]:
     """Read runs of allowed characters with one joint between them. Returns the runs and where the last one ends."""
     parts, end = [], at
     while len(parts) != most and (stop := _right(text, at, allowed)) > at:
@@ -87,6 +88,31 @@ def _email(text: str, at: int, after: int, floor: int) -> Attempt:
     return (start, end, True) if start < at and len(labels) > 1 else (at, after, False)
 
 
+class _AnyScript:
+    """Some ASCII characters, and all other letters, marks and digits that can stand in one word with a given character.
+
+    East Asian text has no spaces around a Latin address, so wide and narrow characters do not mix.
+    """
+
+    def __init__(self, plain: frozenset, beside: str):
+        self._plain, self._wide = plain, bool(beside) and self._is_wide(beside)
+
+    def __contains__(self, character: str) -> bool:
+        if character.isascii():
+            return character in self._plain
+        return unicodedata.category(character)[0] in "LMN" and self._is_wide(character) == self._wide
+
+    @staticmethod
+    def _is_wide(character: str) -> bool:
+        return unicodedata.east_asian_width(character) in ("W", "F")
+
+
+def _international_email(text: str, at: int, after: int, floor: int) -> Attempt:
+    start = _left(text, at, _AnyScript(_MAILBOX, text[at - 1 : at]), floor)
+    labels, end = _parts(text, after, _AnyScript(_DOMAIN_LABEL, text[after : after + 1]), ".")
+    return (start, end, not text[start:end].isascii()) if start < at and len(labels) > 1 else (at, after, False)
+
+
 def _ip(text: str, at: int, after: int, floor: int) -> Attempt:
     parts, end = _parts(text, at, _DIGITS, ".", most=4)
     return at, end, len(parts) == 4 and all(int(part.lstrip("0")[:4] or 0) <= 255 for part in parts)
@@ -217,6 +243,7 @@ KINDS: dict[str, tuple[Parser, list[str]]] = {
     "phone": (_phone, ["+"]),
     "account": (_account, ["account", "acct", "passport", "routing", "ssn", "social security"]),
     "card_in_run": (_card_in_run, _shaped(digits, digits, digits, digits)),
+    "email_international": (_international_email, ["@"]),
     "iban": (_iban, _shaped(ascii_uppercase, digits, digits)),
     "ipv6": (_ipv6, [":"]),
     "login": (_login, ["://"]),
@@ -292,7 +319,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """The same rows and columns, with all that ``find_personal_data`` finds in ``text`` replaced by ``[KIND]``.
 
-    A null text stays null.
+    A null or empty text stays as it is, and a long one is searched whole. Each row is masked by itself, so repeated
+    rows stay repeated. Ids and further columns are only passed on, and an empty table gives no rows.
     """
 
     @F.arrow_udf("STRING")
