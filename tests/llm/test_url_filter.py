@@ -1,10 +1,14 @@
 """All URLs and lists here are made up for the tests."""
 
+import posixpath
 from collections import Counter
+from urllib.parse import quote, unquote, urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import bag, pages
+from tickerloom.llm.queries import url_verdicts
 from tickerloom.llm.url_filter import Rule, build_filter, canonical_url, judge_urls, probe_filter
 
 RULES = [
@@ -71,6 +75,42 @@ def test_the_filter_misses_nothing_and_lets_few_others_through(spark):
     assert 0 < passed.where("id >= 10000").count() < 200
 
 
+def page_of(url: str) -> tuple:
+    """What all spellings of a URL have in common, by the standard library."""
+    parts = urlsplit(url)
+    parameters = sorted(pair for pair in parts.query.split("&") if pair and not pair.startswith(("utm_", "ref=")))
+    return parts.hostname.removeprefix("www."), posixpath.normpath(unquote(parts.path)), tuple(parameters)
+
+
+def respelled(url: str) -> str:
+    parts = urlsplit(url)
+    path = quote(parts.path).replace("e", "%65")
+    return f"HTTP://{parts.hostname.upper()}:80/x/..{path}/?utm_medium=list&{parts.query}#listed"
+
+
+def test_the_sample_pages_equal_brute_force_under_a_list_in_other_spellings(spark, sample_corpus):
+    rules = {"org/": "allow", "com/fr/": "allow"} | dict.fromkeys(
+        ["example.org/es/", "example.org/en/1", "com/de/"], "block"
+    )
+    sample = pq.read_table(f"{sample_corpus}/pages.parquet", columns=["page_id", "url"]).to_pylist()
+    urls = [page["url"] for page in sample]
+    listed = [*map(respelled, urls[::3]), *(url.replace(".example.", ".elsewhere.") for url in urls)]
+
+    judged = url_verdicts(spark, sample_corpus, pages(spark, list(enumerate(listed))))
+
+    expected, blocked = Counter(), set(map(page_of, listed))
+    for page in sample:
+        host, path = urlsplit(page["url"]).netloc.lower(), urlsplit(page["url"]).path
+        domains = [host.split(".", cut)[-1] for cut in range(host.count(".") + 1)]
+        fitting = (rule for rule in rules for domain in domains if (domain + path).startswith(rule))
+        rule = max(fitting, key=len, default=None)
+        verdict = rules.get(rule, "block" if page_of(page["url"]) in blocked else "allow")
+        expected[page["page_id"], host, path, rule, verdict] += 1
+    assert bag(judged, "page_id", "host", "path", "rule", "verdict") == expected
+    assert {row[3:] for row in expected} == {*rules.items(), (None, "allow"), (None, "block")}
+    assert set(listed).isdisjoint(urls)
+
+
 def test_empty_tables(spark):
     some = pages(spark, [(1, "http://site.test/")])
 

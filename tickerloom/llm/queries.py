@@ -18,6 +18,7 @@ from tickerloom.llm import (
     quality,
     substring_dedup,
     token_files,
+    url_filter,
 )
 from tickerloom.llm.fragments import TOKEN
 from tickerloom.llm.frames import read_corpus, words_of
@@ -32,6 +33,14 @@ PACKED_END_ID = 1
 
 INFILL_SEED = 7
 
+URL_RULES = [
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
+
 # The letter of each audited filter, and its column in ``filter_audit.flag_documents``.
 AUDITED_FILTERS = {"A": "short", "B": "repetitive", "C": "shouting", "D": "symbols", "E": "copy"}
 
@@ -94,6 +103,11 @@ def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str, block_list: DataFrame) -> DataFrame:
+    """Whether each page is allowed or blocked: by the longest rule that fits it, and else by a list of ``url``."""
+    return url_filter.judge_urls(read_corpus(spark, sf_dir, "pages"), block_list, URL_RULES).drop("canonical_url")
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document goes as 50-byte strings of earlier ones, and a digest of what is left."""
     return passage_dedup.remove_repeated_passages(read_corpus(spark, sf_dir, "documents"), min_length=50).selectExpr(

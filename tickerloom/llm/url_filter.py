@@ -74,7 +74,8 @@ def judge_urls(
 
     A URL that is null or has no ``://`` has an empty host and path and is allowed; on the list it is ignored.
     Ids are only passed on, so null ids and repeated pages come out as they went in, also when the list repeats a
-    URL. Further columns are ignored. No pages give no rows, and an empty list blocks nothing.
+    URL. A very long URL is compared whole, and the HTML is never read. Further columns are ignored. No pages give no
+    rows, and an empty list blocks nothing.
     """
     listed = checkpoint(block_list.select(canonical_url("url").alias("canonical_url")).distinct()).dropna()
     blocks = min(int(listed.count() * bits_per_url) // (64 * _WORDS_PER_BLOCK) + 1, MAX_BLOCKS)
