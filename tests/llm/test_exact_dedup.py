@@ -1,3 +1,4 @@
+import hashlib
 import re
 from collections import Counter, defaultdict
 
@@ -5,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, documents, odd_rows, prose
+from tickerloom.llm import queries
 from tickerloom.llm.exact_dedup import drop_exact_copies, exact_copies
 from tickerloom.llm.frames import keep_rows, read_corpus, row_key
 from tickerloom.runtime import checkpoint
@@ -47,6 +49,15 @@ def test_every_shape_of_the_tree_equals_brute_force(spark, partitions, round_bit
     assert bag(groups, *RESULT) == brute_force(rows)
 
 
+def test_the_sample_documents_and_their_digests_equal_brute_force(spark, sample_corpus, sample_rows):
+    found = queries.exact_copies(spark, sample_corpus).collect()
+
+    assert Counter(row[:4] for row in found) == brute_force(sample_rows)
+    assert {row.doc_id: row.text_sha256 for row in found} == {
+        doc_id: hashlib.sha256(b"".join((text or "").encode().split())).hexdigest() for doc_id, text in sample_rows
+    }
+
+
 def test_colliding_digests_do_not_merge_different_texts(spark):
     rows = [(n, prose(n % 40, 4)) for n in range(200)]
 

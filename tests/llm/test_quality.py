@@ -73,6 +73,29 @@ def test_the_host_decides_how_its_documents_are_treated(spark):
     assert drop_low_quality(documents(spark, rows)).count() == 272
 
 
+def test_verdicts_equal_brute_force(spark):
+    draw = np.random.default_rng(2)
+    sizes = draw.integers(1, 60, 40)
+    failures = draw.binomial(sizes, draw.beta(0.4, 0.9, 40))
+    rows = [
+        (100 * host + n, prose(n, 60) if n >= failures[host] else with_symbols(n) if n % 2 else "short", f"{host}.test")
+        for host, size in enumerate(sizes)
+        for n in range(size)
+    ]
+
+    rates, by_chance = failures / sizes, np.mean(1 / sizes)
+    mean = rates.mean()
+    weight = np.clip((1 - by_chance) / (rates.var() / (mean * (1 - mean)) - by_chance) - 1, 2, 1000)
+    shrunk = (failures + mean * weight) / (sizes + weight)
+    blocked = shrunk - 2 * np.sqrt(shrunk * (1 - shrunk) / (sizes + weight + 1)) > 0.5
+    expected = Counter(
+        (n, bool(text != "short" and not blocked[n // 100] and (shrunk[n // 100] <= 0.1 or "#" not in text)))
+        for n, text, _ in rows
+    )
+    assert blocked.any() and (shrunk <= 0.1).any()
+    assert bag(judge_documents(documents(spark, rows)), "doc_id", "kept") == expected
+
+
 def test_the_prior_is_recovered_and_shrinking_beats_raw_rates(spark):
     draw = np.random.default_rng(5)
     true_rates, sizes = draw.beta(3, 12, 5000), draw.integers(1, 40, 5000)

@@ -51,8 +51,9 @@ def exact_copies(
     A round merges up to ``2 ** round_bits`` runs into one of about ``run_length`` entries. Neither
     affects the result.
 
-    A null text counts as empty. A null id loses a tie against any other id. Repeated rows all count, and exactly
-    one row of each group is ``kept``. Further columns are ignored, and an empty table gives no rows.
+    A null text counts as empty, and a long one is compared whole. A null id loses a tie against any other id.
+    Repeated rows all count, and exactly one row of each group is ``kept``. Further columns are ignored, and an empty
+    table gives no rows.
     """
     entries = checkpoint(_entries(docs, digest))
     last_lane, fullest = entries.groupBy("lane").count().agg(F.max("lane"), F.max("count")).first()

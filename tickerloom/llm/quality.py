@@ -58,7 +58,8 @@ def judge_documents(
 
     A null or blank text has no words and fails the base rules. Documents with a null or empty host have nothing
     in common: they get the host '' and are always screened. Repeated rows count each time and share their verdict.
-    Ids, also null ones, are only passed on. Further columns are ignored, and an empty table gives no rows.
+    A long text is measured whole. Ids, also null ones, are only passed on. Further columns are ignored, and an empty
+    table gives no rows.
     """
     host = _host_name(host)
     broken = [F.when(F.expr(rule), name) for name, rule in RULES.items()]
