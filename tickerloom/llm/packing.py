@@ -3,20 +3,22 @@
 The method is that of Krell et al., "Efficient Sequence Packing without Cross-contamination" (2021). Sequences
 with the same content so far form one pattern with a count, so the size of the plan is bounded by the sequence
 length, whatever the number of documents. Each piece then finds its place in the plan by its rank among the
-pieces of its length.
+pieces of its length. Ids are stored and shuffled in 16 bits where the vocabulary allows, and widened at the very end.
 """
 
 import heapq
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import offsets_of
+from tickerloom.llm.arrays import offsets_of, sliced
 from tickerloom.llm.fragments import TOKEN
-from tickerloom.llm.tokens import tokenize
+from tickerloom.llm.tokens import narrowest_id_type, read_tokenizer, recast, tokenize
 from tickerloom.runtime import checkpoint, small_table
 
 # Pieces are ranked in about this many groups of even size, so that no frequent length falls to one task.
@@ -61,16 +63,16 @@ def plan_packs(histogram: dict[int, int], capacity: int) -> list[Placement]:
     return placements
 
 
-def cut_pieces(encoded: DataFrame, capacity: int = 2048) -> DataFrame:
+def cut_pieces(encoded: DataFrame, capacity: int = 2048, id_type: np.dtype = TOKEN) -> DataFrame:
     """Cut ``token_ids`` only where a document is longer than a sequence: into full pieces and a rest.
 
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and the piece's ``token_ids``. A row without ids
     has no piece.
     """
-    sized = encoded.selectExpr("doc_id", "token_ids", f"length(token_ids) DIV {TOKEN.itemsize} AS doc_tokens")
+    sized = encoded.selectExpr("doc_id", "token_ids", f"length(token_ids) DIV {id_type.itemsize} AS doc_tokens")
     piece = f"""struct(
         start, least(doc_tokens - start, {capacity}) AS length,
-        substring(token_ids, int(start * {TOKEN.itemsize}) + 1, {capacity * TOKEN.itemsize}) AS token_ids)"""
+        substring(token_ids, int(start * {id_type.itemsize}) + 1, {capacity * id_type.itemsize}) AS token_ids)"""
     starts = f"filter(sequence(0, doc_tokens, {capacity}), start -> start < doc_tokens)"
     # Reading a binary column copies it. Bound to a lambda variable, a long document is read once for all its pieces.
     pieces = f"inline(transform(array(token_ids), token_ids -> transform({starts}, start -> {piece}))[0])"
@@ -116,10 +118,12 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048) -> DataFrame:
     """Encode, cut and place all documents: the columns of ``cut_pieces``, with ``sequence_id`` and ``offset``.
 
-    Every id lies in exactly one piece. A null or empty text is packed as the end id alone. Rows with null or
-    repeated ids are packed like any other. Further columns are ignored, and an empty table gives no rows.
+    Every id lies in exactly one piece, as a 32-bit integer. A null or empty text is packed as the end id alone, and a
+    long one in as many pieces as it needs. Rows with null or repeated ids are packed like any other. Further columns
+    are ignored, and an empty table gives no rows.
     """
-    return place_pieces(cut_pieces(tokenize(docs, tokenizer_path, end_id), capacity), capacity)
+    id_type = narrowest_id_type(read_tokenizer(docs.sparkSession, tokenizer_path), end_id)
+    return _widened(_placed(docs, tokenizer_path, end_id, capacity, id_type), id_type)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
@@ -139,6 +143,20 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 2048) ->
     )
 
 
+def _placed(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, id_type: np.dtype) -> DataFrame:
+    return place_pieces(cut_pieces(tokenize(docs, tokenizer_path, end_id, id_type), capacity, id_type), capacity)
+
+
+def _widened(rows: DataFrame, id_type: np.dtype) -> DataFrame:
+    place = rows.columns.index("token_ids")
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "token_ids"):
+            yield batch.set_column(place, batch.field(place), recast(batch["token_ids"], id_type, TOKEN))
+
+    return rows if id_type == TOKEN else rows.mapInArrow(widen, rows.schema)
+
+
 def _integer_table(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
     return small_table(spark, **dict(zip(names, np.array(rows, np.int64).reshape(-1, len(names)).T)))
 

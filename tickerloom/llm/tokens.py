@@ -98,11 +98,24 @@ def document_encoder(spark: SparkSession, definition: str, end_id: int) -> Coder
     return lambda texts: pc.binary_join_element_wise(encode(texts), end, b"")
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+def narrowest_id_type(definition: str, *further_ids: int) -> np.dtype:
+    """Unsigned 16-bit integers if the vocabulary and some further ids fit them, else 32-bit ones."""
+    highest = max(*further_ids, *Tokenizer.from_str(definition).get_vocab().values())
+    return np.dtype("<u2") if highest < 1 << 16 else TOKEN
+
+
+def recast(token_ids: pa.Array, source: np.dtype, target: np.dtype) -> pa.BinaryArray:
+    """Binary values of ids, as integers of another width."""
+    ids, offsets = from_binary(token_ids, source)
+    return to_binary(ids.astype(target, copy=False), offsets)
+
+
+def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_type: np.dtype = TOKEN) -> DataFrame:
     """One row per input row, in the same order: ``doc_id``, and ``token_ids`` with ``end_id`` appended.
 
     The ids are those of the tokenizers library without special tokens added, truncation or padding, as a binary
-    value of little-endian unsigned 32-bit integers. A null or empty text gives the end id alone.
+    value of little-endian unsigned integers, by default of 32 bits. A null or empty text gives the end id alone.
     """
     encode = document_encoder(docs.sparkSession, read_tokenizer(docs.sparkSession, tokenizer_path), end_id)
-    return texts_of(docs).mapInArrow(partial(encode_batches, encode), ENCODED)
+    narrowed = partial(encode_batches, lambda texts: recast(encode(texts), TOKEN, id_type))
+    return texts_of(docs).mapInArrow(narrowed, ENCODED)
