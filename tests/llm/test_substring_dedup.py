@@ -110,7 +110,7 @@ def test_a_passage_in_every_document_gives_no_anchor_a_large_group(spark, monkey
     monkeypatch.setattr(frame, "repartition", watched)
 
     assert found(spark, rows, crowd=100) == brute_force(rows, 20)
-    assert largest[0] <= 100
+    assert max(largest) <= 100
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")], [(1, "too short"), (2, "too short")]])

@@ -98,11 +98,24 @@ def remove_repeated_words(
     with prompt_shuffle_cleanup(docs.sparkSession), brief_checkpoint(answered) as answers:
         returned = chunks.groupBy("chunk").cogroup(plan.answers.forward(answers).groupBy("address"))
         sites = returned.applyInArrow(lambda chunk, own: _sites_of(plan, chunk, own), from_arrow_schema(_SITES))
-        met = sites.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "position")
-        repeats = checkpoint(met.mapInArrow(partial(_extend_hits, plan), from_arrow_schema(_REPEATS)))
+        repeats = _repeats_of(plan, sites)
     return chunks.groupBy("chunk").cogroup(repeats.groupBy("chunk")).applyInArrow(_cut, from_arrow_schema(_RESULT))
 
 
+def _repeats_of(plan: _Plan, sites: DataFrame) -> DataFrame:
+    """Bring the sites of each anchor together and extend them, half of the anchors at a time.
+
+    In the order of their text, sites overlap and compress well. Shuffled they do not, so only half of them ever are.
+    """
+
+    def extended(half: DataFrame) -> DataFrame:
+        met = half.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "position")
+        return checkpoint(met.mapInArrow(partial(_extend_hits, plan), from_arrow_schema(_REPEATS)))
+
+    with brief_checkpoint(sites) as stored:
+        return extended(stored.where("anchor & 1 = 0")).union(extended(stored.where("anchor & 1 = 1")))
+
+
 class _Words:
     """The words of a chunk, numbered through all its documents. Those of document d start at ``borders[d]``."""
 
@@ -238,7 +251,8 @@ def _sites_of(plan: _Plan, chunk: pa.Table, answers: pa.Table) -> pa.Table:
         }
     ).sort_by([(name, "ascending") for name in ("anchor", "doc_id", "position")])
     parts = (sites[start : start + _SITES_AT_ONCE] for start in range(0, len(sites), _SITES_AT_ONCE))
-    return pa.Table.from_batches([rows for part in parts for rows in _collapsed(plan, words, part)], _SITES)
+    collapsed = [rows for part in parts for rows in _collapsed(plan, words, part)]
+    return pa.Table.from_batches(collapsed, _SITES).sort_by("first")
 
 
 def _collapsed(plan: _Plan, words: _Words, sites: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
