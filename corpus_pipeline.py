@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.llm.exact_dedup import drop_exact_copies
-from tickerloom.llm.frames import read_corpus
 from tickerloom.llm.jaccard import drop_near_copies
-from tickerloom.llm.packing import pack_documents
+from tickerloom.llm.packing import pack_sequences
 from tickerloom.llm.personal_data import mask_personal_data
 from tickerloom.llm.quality import drop_low_quality
 from tickerloom.llm.queries import PACKED_END_ID, SEQUENCE_LENGTH
@@ -24,31 +23,46 @@ from tickerloom.runtime import build_session, release_shuffles, temporary_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the rules and the verdict on its ``source`` reject. Null and empty texts go."""
+    """Drop what the rules and the verdict on its ``source`` reject.
+
+    Null and empty texts go, and a long one is measured whole. Rows without a source are judged by the rules alone.
+    Repeated rows count each time, and all stay or all go.
+    """
     return drop_low_quality(docs, host="source")
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in blanks, and of repeated rows, keep one: the longest, then the smallest id."""
+    """Of texts that differ only in blanks, and of repeated rows, keep one: the longest, then the smallest id.
+
+    Null, empty and blank texts are copies of each other. A long text is compared whole, and a null id loses any tie.
+    """
     return drop_exact_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by five-word shingles at 0.8. Texts without words all stay."""
+    """Keep the smallest id of each group linked by five-word shingles at 0.8.
+
+    Null texts and those without words link with nothing and stay, and a long text is compared whole. Repeated rows
+    stay once, and a null id stays only if its group has no other.
+    """
     return drop_near_copies(docs, words_per_shingle=5, threshold=0.8)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and count ``n_chars`` anew. No row goes, and a null text stays null."""
+    """Mask personal data and count ``n_chars`` anew.
+
+    No row goes, not even a repeated one. A null or empty text stays as it is, and a long one is searched whole.
+    """
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its ids, their checksum and its place. A null or empty text is the end id alone."""
-    pieces = pack_documents(docs, tokenizer_file(), PACKED_END_ID, SEQUENCE_LENGTH)
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "token_ids"
-    )
+    """One row per training sequence, padded with the end id, with the document, start and length of each piece.
+
+    A null or empty text is the end id alone, and a long one fills as many sequences as it needs. Repeated rows are
+    packed each time, and null ids like any other.
+    """
+    return pack_sequences(docs, tokenizer_file(), PACKED_END_ID, pad_id=PACKED_END_ID, capacity=SEQUENCE_LENGTH)
 
 
 STAGES = [
@@ -63,7 +77,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents. Their tables go to ``output``, or to a temporary shared folder."""
     folder = output or temporary_folder(spark, "corpus")
-    docs = read_corpus(spark, sf_dir, "documents")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         release_shuffles(spark)
@@ -74,4 +88,4 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 if __name__ == "__main__":
     if len(sys.argv) != 3:
         sys.exit(__doc__)
-    print(run(build_session(), *sys.argv[1:]).count(), "pieces packed")
+    print(run(build_session(), *sys.argv[1:]).count(), "sequences packed")

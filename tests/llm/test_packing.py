@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, documents, odd_rows, prose
 from tickerloom.llm.fragments import TOKEN
-from tickerloom.llm.packing import assemble_sequences, pack_documents, place_pieces, plan_packs
+from tickerloom.llm.packing import assemble_sequences, pack_documents, pack_sequences, place_pieces, plan_packs
 from tickerloom.llm.queries import packed_pieces
 from tickerloom.llm.tokens import tokenizer_file
 
@@ -75,6 +75,25 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, words, padded):
     assert np.frombuffer(assemble_sequences(placed, pad_id=9, capacity=16).first().token_ids, TOKEN).tolist() == padded
 
 
+@pytest.mark.parametrize("pad_id, id_bytes", [(9, 2), (1 << 16, 4)])
+def test_ids_travel_in_the_narrowest_type_and_come_out_in_32_bits(spark, monkeypatch, pad_id, id_bytes):
+    widths = []
+
+    def place(pieces, capacity):
+        widths.extend(len(piece.token_ids) / piece.length for piece in pieces.collect())
+        return place_pieces(pieces, capacity)
+
+    monkeypatch.setattr("tickerloom.llm.packing.place_pieces", place)
+    docs = documents(spark, [(1, " a" * 19), (2, " a")])
+
+    full, rest = sorted(pack_sequences(docs, tokenizer_file(), 0xFFFF, pad_id, capacity=16).collect())
+
+    assert widths == [id_bytes] * 3
+    assert np.frombuffer(full.token_ids, TOKEN).tolist() == [257] * 16
+    assert np.frombuffer(rest.token_ids, TOKEN).tolist() == [257] * 3 + [0xFFFF, 257, 0xFFFF] + [pad_id] * 10
+    assert (rest.doc_ids, rest.starts, rest.lengths) == ([1, 2], [16, 0], [4, 2])
+
+
 def test_the_layout_does_not_depend_on_the_partitioning(spark):
     pieces = spark.range(50_000).selectExpr(
         "id AS doc_id", "0 AS start", "IF(id % 3 = 0, 7, 1 + id * id % 100) AS length"

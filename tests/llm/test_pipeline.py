@@ -10,7 +10,7 @@ import corpus_pipeline
 from tests.llm.corpus import bag, documents, odd_rows, prose
 from tickerloom.llm.fragments import TOKEN
 
-COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars", "kept"]
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, library_ids):
@@ -28,11 +28,11 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, libr
     docs = documents(spark, rows).withColumns({"lang": F.lit("xx"), "n_chars": F.length("text").cast("bigint")})
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 
-    pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).orderBy("start").collect()
+    sequences = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()
 
     stages = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
     ids = [bag(table, "doc_id") for table in [docs, *stages]]
-    assert all(table.columns == COLUMNS for table in stages)
+    assert all(table.columns == docs.columns for table in stages)
     assert [sorted(n for (n,) in before - after) for before, after in zip(ids, ids[1:])] == [
         [1, 2, 3],
         [10, 13, 50],
@@ -40,10 +40,16 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, libr
         [],
     ]
     texts = {n: text for n, text in clean.items() if n != 10} | {4: planted[4], 52: prose(52, 80) + " [EMAIL]"}
-    assert bag(stages[-1]) == Counter((n, text, "xx", "site", len(text)) for n, text in texts.items())
+    assert bag(stages[-1], *COLUMNS) == Counter((n, text, "xx", "site", len(text), "mine") for n, text in texts.items())
+    pieces = []
+    for sequence in sequences:
+        *own, padding = np.split(np.frombuffer(sequence.token_ids, TOKEN), np.cumsum(sequence.lengths))
+        filled = sum(sequence.lengths)
+        assert padding.tolist() == [1] * (0 if filled.bit_count() == 1 else 2048 - filled)
+        pieces += zip(sequence.doc_ids, sequence.starts, own)
     for doc_id, text in texts.items():
-        packed = b"".join(piece.token_ids for piece in pieces if piece.doc_id == doc_id)
-        assert np.frombuffer(packed, TOKEN).tolist() == [*library_ids(text), 1]
+        packed = np.concatenate([ids for owner, _, ids in sorted(pieces) if owner == doc_id])
+        assert packed.tolist() == [*library_ids(text), 1]
 
 
 def test_near_dedup_keeps_one_whole_row_of_each_group_of_odd_rows(spark):
@@ -66,9 +72,9 @@ def test_the_other_filters_take_odd_rows(spark, name, rows):
 
 
 def test_packing_takes_odd_rows(spark):
-    assert corpus_pipeline.packing(
-        spark, documents(spark, odd_rows()), ""
-    ).where("start = 0").count() == len(odd_rows())
+    sequences = corpus_pipeline.packing(spark, documents(spark, odd_rows()), "").collect()
+
+    assert sum(sequence.starts.count(0) for sequence in sequences) == len(odd_rows())
 
 
 def test_an_empty_table_passes_through(spark, tmp_path):

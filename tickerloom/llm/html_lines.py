@@ -220,7 +220,7 @@ class _Stripper:
 
 
 def _labels(name: str, values: dict[str, str]) -> list[set[str]]:
-    """The words of each class, role and id. A section's id is an anchor named after its topic, unless it is comments."""
+    """The words of each class, role and id. A section's id only names its topic, unless that is comments."""
     is_anchor = name == "section" and "comments" not in values.get("id", "").lower()
     labels = " ".join(values.get(key, "") for key in (("class", "role") if is_anchor else ("class", "role", "id")))
     return [{word.lower() for word in _LABEL_WORD.findall(label)} for label in labels.split()]

@@ -126,20 +126,28 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     return _widened(_placed(docs, tokenizer_path, end_id, capacity, id_type), id_type)
 
 
-def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
-    """Join placed pieces into ``sequence_id``, ``token_ids``, and the ``doc_ids`` and ``lengths`` of its pieces.
+def pack_sequences(docs: DataFrame, tokenizer_path: str, end_id: int, pad_id: int, capacity: int = 2048) -> DataFrame:
+    """The pieces of ``pack_documents``, joined into the padded sequences of ``assemble_sequences``."""
+    id_type = narrowest_id_type(read_tokenizer(docs.sparkSession, tokenizer_path), end_id, pad_id)
+    placed = _placed(docs, tokenizer_path, end_id, capacity, id_type)
+    return _widened(assemble_sequences(placed, pad_id, capacity, id_type), id_type)
+
+
+def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 2048, id_type: np.dtype = TOKEN) -> DataFrame:
+    """Join placed pieces into ``sequence_id``, ``token_ids``, and the pieces' ``doc_ids``, ``starts`` and ``lengths``.
 
     A sequence is padded to ``capacity``, unless its length is a power of two.
     """
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
-    sequences = placed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("filled"))
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "token_ids")))
+    # The pieces of a sequence seldom share a task, so nothing is gained by collecting them before the shuffle.
+    together = placed.repartition("sequence_id").groupBy("sequence_id")
+    sequences = together.agg(parts.alias("parts"), F.sum("length").alias("filled"))
     ids = F.aggregate("parts.token_ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
-    size = F.expr(f"int(IF(bit_count(filled) = 1, filled, {capacity}) * {TOKEN.itemsize})")
+    size = F.expr(f"int(IF(bit_count(filled) = 1, filled, {capacity}) * {id_type.itemsize})")
     return sequences.select(
         "sequence_id",
-        F.rpad(ids, size, F.lit(np.array(pad_id, TOKEN).tobytes())).alias("token_ids"),
-        F.col("parts.doc_id").alias("doc_ids"),
-        F.col("parts.length").alias("lengths"),
+        F.rpad(ids, size, F.lit(np.array(pad_id, id_type).tobytes())).alias("token_ids"),
+        *(F.col("parts")[name].alias(f"{name}s") for name in ("doc_id", "start", "length")),
     )
 
 
