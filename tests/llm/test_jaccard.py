@@ -11,9 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, documents, odd_rows, prose
+from tickerloom.llm import jaccard
 from tickerloom.llm.heavy_light import HeavyLight, cheapest_boundary
 from tickerloom.llm.jaccard import near_copy_groups, similar_pairs
 from tickerloom.llm.queries import near_copy_components
+from tickerloom.operators.groups import map_groups
 
 
 def shingles(text, size):
@@ -71,6 +73,10 @@ def test_every_boundary_finds_every_link(sets, threshold, boundary):
     found = [(row, other) for row, others, _ in HeavyLight(threshold, boundary).links(table) for other in others]
 
     assert found == links(sets, threshold)
+    owners, signatures, _, reach = HeavyLight(threshold, boundary).signatures(table)
+    for a, b in found:
+        reaching = [signatures[(owners == one) & (reach >= len(sets[other]))] for one, other in [(a, b), (b, a)]]
+        assert np.intersect1d(*reaching).size
 
 
 def test_the_boundary_rises_with_the_length_of_the_lists(spark):
@@ -106,6 +112,25 @@ def test_pairs_hold_every_link_between_different_sets_once(spark):
     assert bag(members) == Counter((doc_id, names[shingles(text, 3)]) for doc_id, text in rows)
 
 
+@pytest.mark.parametrize("excerpts", [0, 1], ids=["alone", "beside an excerpt"])
+def test_pages_that_share_only_a_template_cost_linear_work(spark, monkeypatch, excerpts):
+    """No two pages link, nor does the excerpt, which leads on the same signatures as they have."""
+    template, count, seats = prose(1, 100), 4000, []
+    rows = [(n, " ".join([template, *(f"own{n}-{place}" for place in range(10))])) for n in range(count)]
+    rows += [(-1, " ".join(template.split()[:93])), (-2, " ".join(template.split()[90:]))] * excerpts
+
+    def counted(tiles, *arguments):
+        seats.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard, "map_groups", counted)
+
+    groups = near_copy_groups(documents(spark, rows), 4, 0.85)
+
+    assert bag(groups, "doc_id", "component_id") == Counter((n, n) for n, _ in rows)
+    assert sum(seats) <= 4 * count * excerpts
+
+
 def test_the_sample_documents_equal_brute_force(spark, sample_corpus, sample_rows):
     assert bag(near_copy_components(spark, sample_corpus)) == brute_force(sample_rows, 4, 0.85)
 

@@ -4,6 +4,9 @@ Two sets that reach a Jaccard threshold share a shingle among the first few of e
 *Light* sets, those below a size boundary, enumerate the two-element subsets of that prefix and meet on equal
 subsets. *Heavy* sets would have too many, and scan the inverted list of each prefix shingle instead. A subset or
 shingle on which sets meet is called a signature here.
+
+The positional filter of Xiao et al. (WWW 2008) is added: sets that first meet on a signature have only the shingles
+from there on left to share, which bounds the size of the partners that a set can gain on it.
 """
 
 from collections.abc import Iterator
@@ -33,9 +36,10 @@ class HeavyLight(NamedTuple):
     threshold: Fraction
     boundary: int
 
-    def signatures(self, sets: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For all signatures of all sets: the set's row, the signature, and whether the set searches by it.
+    def signatures(self, sets: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For all signatures of all sets: the set's row, the signature, whether the set searches by it, and its reach.
 
+        The reach is the size of the largest set that can link with this one if they share nothing before the signature.
         A light set that is large enough for a heavy partner also stands in the inverted lists, only to be found.
         """
         shingles, offsets = from_binary(sets["shared"], np.uint64)
@@ -47,16 +51,22 @@ class HeavyLight(NamedTuple):
 
         scans = ~(light & self._is_light(smallest_partner))
         listed = prefix * (scans | ~self._is_light(largest_partner))
-        in_lists = np.repeat(rows, listed)
+        in_lists, single = np.repeat(rows, listed), ranges(offsets[:-1], listed)
 
         paired = (prefix + 1) * light
         first = ranges(offsets[:-1], paired)
         later = np.repeat(offsets[:-1] + paired, paired) - first - 1
-        subsets = np.repeat(mix(shingles[first]), later) + shingles[ranges(first + 1, later)]
+        second = ranges(first + 1, later)
+        subsets = np.repeat(mix(shingles[first]), later) + shingles[second]
+
+        owners = np.concatenate([in_lists, np.repeat(np.repeat(rows, paired), later)])
+        most_overlap = offsets[owners + 1] - np.concatenate([single, second - 1])
+        largest_union = most_overlap * self.threshold.denominator // self.threshold.numerator
         return (
-            np.concatenate([in_lists, np.repeat(np.repeat(rows, paired), later)]),
-            np.concatenate([shingles[ranges(offsets[:-1], listed)], subsets]).view(np.int64),
+            owners,
+            np.concatenate([shingles[single], subsets]).view(np.int64),
             np.concatenate([scans[in_lists], np.ones(len(subsets), dtype=bool)]),
+            largest_union + most_overlap - sizes[owners],
         )
 
     def links(self, sets: pa.Table, *apart: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -66,7 +76,7 @@ class HeavyLight(NamedTuple):
         """
         shingles, offsets = from_binary(sets["shared"], np.uint64)
         sizes, lengths = sets["size"].to_numpy(), np.diff(offsets)
-        owners, signatures, searches = self.signatures(sets)
+        owners, signatures, searches, _ = self.signatures(sets)
         shingles, signatures = (np.unique(values, return_inverse=True)[1] for values in (shingles, signatures))
         for row in range(len(sizes) - 1):
             wanted = sizes >= least_overlap(sizes[row], self.threshold)

@@ -9,6 +9,9 @@ that share a signature into one task, without a row per pair:
 2. Where a signature still has nodes of different components, their blocks are joined with each other.
    So no link is lost; only links inside a known component are skipped.
 
+The smaller set of a link *leads* on the pair's first signature: it is within its own reach there. Only leading nodes
+start a meeting. So pages that share a template, but too little else to link, never meet, however many they are.
+
 A signature, home or component may hold any share of all nodes, so the joins on them are salted.
 """
 
@@ -28,6 +31,7 @@ from tickerloom.llm.heavy_light import SETS_PER_BLOCK, HeavyLight, cheapest_boun
 from tickerloom.llm.shingles import ordered_sets
 from tickerloom.operators.graphs import connected_components
 from tickerloom.operators.groups import map_groups
+from tickerloom.operators.skew import salted_join
 from tickerloom.runtime import brief_checkpoint, checkpoint
 
 SHINGLES_PER_BLOCK = 1 << 16
@@ -35,6 +39,8 @@ SHINGLES_PER_BLOCK = 1 << 16
 # A tile is the work of one call: a block joined with itself or with another.
 _TILE = ["group_a", "block_a", "group_b", "block_b"]
 
+_LEADS = "reach >= size"
+
 
 def near_copy_groups(
     docs: DataFrame,
@@ -117,11 +123,14 @@ class _SelfJoin:
         # A node takes one of a block's seats, or more if it is long.
         seats = f"least(size * {SETS_PER_BLOCK} DIV {block_shingles} + 1, {SETS_PER_BLOCK // 8})"
         self._blocks = F.expr(f"ceil(sum({seats}) / {SETS_PER_BLOCK})")
-        schema = "signature BIGINT, node BIGINT, size BIGINT"
+        schema = "signature BIGINT, node BIGINT, size BIGINT, reach BIGINT"
         postings = nodes.select("node", "size", "shared").mapInArrow(partial(_postings, plan), schema)
         with brief_checkpoint(postings) as signed:
-            pivot = F.when(F.count("*") > 1, F.min("node")).alias("pivot")
-            self._lists = checkpoint(_with_total(signed, "signature", pivot).where("pivot IS NOT NULL"))
+            smallest, widest = (F.when(F.expr(_LEADS), F.col(name)) for name in ("size", "reach"))
+            span = F.struct(F.min("node").alias("pivot"), F.min(smallest).alias("size"), F.max(widest).alias("reach"))
+            listed = _with_total(signed, "signature", F.when(F.count("*") > 1, span).alias("leaders"))
+            within_reach = listed.where("reach >= leaders.size AND size <= leaders.reach")
+            self._lists = checkpoint(within_reach.select(*signed.columns, "leaders.pivot"))
         self._homes = checkpoint(self._lists.groupBy("node", "size").agg(F.min("pivot").alias("group")))
 
     def components(self) -> DataFrame:
@@ -163,23 +172,24 @@ class _SelfJoin:
 
     def _open_tiles(self, members: DataFrame, unfinished: DataFrame) -> DataFrame:
         """The sets of the block pairs that may hold a new link. Only ``unfinished`` groups also meet themselves."""
-        spans = [F.expr(f"{end}({name}) AS {end}_{name}") for name in ("label", "size") for end in ("min", "max")]
-        listed = self._lists.select("signature", "node").join(members, "node")
-        present = listed.groupBy("signature", "group", "blocks").agg(*spans)
-        top, bottom = self._plan.threshold.as_integer_ratio()
+        listed = self._lists.select("signature", "node", "reach").join(members, "node")
+        spans = [f"{end}({name}) AS {end}_{name}" for name in ("label", "size", "reach") for end in ("min", "max")]
+        leading = listed.where(_LEADS).groupBy("signature", "group", "block").agg(*map(F.expr, spans))
+        present = listed.groupBy("signature", "group", "blocks").agg(*map(F.expr, spans))
+        a = checkpoint(leading.select("signature", F.struct("*").alias("a")))
+        b = present.select("signature", F.struct("*").alias("b"))
         meetings = (
-            present.alias("a")
-            .join(present.alias("b"), "signature")
-            .where("a.group <= b.group AND least(a.min_label, b.min_label) < greatest(a.max_label, b.max_label)")
-            .where(f"a.max_size * {bottom} >= b.min_size * {top} AND b.max_size * {bottom} >= a.min_size * {top}")
-            .selectExpr("a.group AS group_a", "a.blocks AS blocks_a", "b.group AS group_b", "b.blocks AS blocks_b")
+            salted_join(a, b, "signature", spread_by="a", rows_per_task=SETS_PER_BLOCK)
+            .where("least(a.min_label, b.min_label) < greatest(a.max_label, b.max_label)")
+            .where("a.min_size <= least(b.max_size, b.max_reach) AND b.min_size <= a.max_reach")
+            .selectExpr("a.group", "a.block", "b.group AS other_group", "b.blocks")
             .distinct()
-            .join(unfinished.selectExpr("group AS group_a", "true AS unfinished"), "group_a", "left")
-            .where("group_a < group_b OR unfinished")
-        )
-        tiles = meetings.withColumn("block_a", F.expr("explode(sequence(0, blocks_a - 1))")).withColumn(
-            "block_b", F.expr("explode(sequence(IF(group_a = group_b, block_a, 0), blocks_b - 1))")
+            .join(unfinished.withColumn("unfinished", F.lit(True)), "group", "left")
+            .where("group != other_group OR unfinished")
+            .withColumn("other_block", F.expr("explode(sequence(0, blocks - 1))"))
         )
+        ends = F.flatten(F.sort_array(F.array(F.array("group", "block"), F.array("other_group", "other_block"))))
+        tiles = meetings.select(*(ends[place].alias(name) for place, name in enumerate(_TILE))).distinct()
         sides = tiles.withColumn("side", F.expr("explode(sequence(0, int(group_a != group_b OR block_a != block_b)))"))
         seats = sides.selectExpr(*_TILE, "side", *(f"IF(side = 0, {n}_a, {n}_b) AS {n}" for n in ("group", "block")))
         return self._with_sets(seats.join(members.select("group", "block", "node", "label"), ["group", "block"]))
@@ -202,8 +212,9 @@ def _with_labels(nodes: DataFrame, stars: DataFrame) -> DataFrame:
 
 def _postings(plan: HeavyLight, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for nodes in sliced(batches, "shared"):
-        rows, signatures, _ = plan.signatures(nodes)
-        yield nodes.select(["node", "size"]).take(rows).add_column(0, "signature", pa.array(signatures))
+        rows, signatures, _, reach = plan.signatures(nodes)
+        owners = {name: nodes[name].take(rows) for name in ("node", "size")}
+        yield pa.record_batch({"signature": signatures, **owners, "reach": reach})
 
 
 def _largest_first(tile: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
