@@ -20,7 +20,8 @@ def test_first_breaches_equal_brute_force(spark, as_if_large, rows_per_task):
 
     times = [rng.randrange(-2, 6) * DAY_MS + rng.randrange(9) * 20_000 for _ in range(600)]
     rows = [(row_id, rng.choice(coins), time, level(), level(), level()) for row_id, time in enumerate(times)]
-    rules = [(n, "", "history", rng.choice([*coins, "c", None]), rng.choice(labels), False, level()) for n in range(500)]
+    watched = rng.choices([*coins, "unknown", None], k=500)
+    rules = [(n, "", "history", coin, rng.choice(labels), False, level()) for n, coin in enumerate(watched)]
     watching = breaches.live_rules(frame(spark, "anomaly_rules", rules))
     highs = breaches.watched_highs(clean_quotes(frame(spark, "coin_history", rows + rows[::3])), watching)
 
@@ -43,7 +44,8 @@ def test_many_rules_on_one_rising_day_cost_their_sum_and_spread_over_tasks(spark
 
     def measured(*arguments):
         totals = ranking.running_totals(*arguments)
-        loads.extend(rows for _, rows in totals.selectExpr("spark_partition_id() task").groupBy("task").count().collect())
+        tasks = totals.selectExpr("spark_partition_id() AS task", "first").groupBy("task")
+        loads.extend(row["count(1)"] for row in tasks.agg({"*": "count", "first": "min"}).collect())
         return totals
 
     monkeypatch.setattr(breaches, "running_totals", measured)

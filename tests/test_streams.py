@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, bytes_moved, sql_result, write_table
+from tests.support import arrow_table, assert_same_rows, bytes_moved, sql_result, write_table
 from tickerloom.functions.times import DAY_MS
 from tickerloom.operators.daily import clean_quotes
 from tickerloom.plans.catalog import QUERIES
 from tickerloom.settings import ANCHOR
 from tickerloom.sinks.store import Output
 from tickerloom.sources.tables import stream_table
+from tickerloom.streaming.batches import start_updates
 from tickerloom.streaming.quotes import CANDLES, follow_candles, live_alerts, live_candles
 
 STREAMED = ["coin_history", "stock_history", "coin_payloads", "stock_payloads"]
@@ -100,8 +101,17 @@ def test_a_running_stream_takes_files_one_by_one(spark, odd_market, store, tmp_p
 @pytest.mark.parametrize(
     "name", ["daily_candles", "ath_drawdown", "threshold_alerts", "closes_in_anchor", "anchor_correlation"]
 )
-def test_a_batch_of_one_asset_reads_and_writes_the_same_among_any_number(spark, tmp_path, name):
-    rng = random.Random(1)
+def test_a_batch_of_one_asset_reads_and_writes_the_same_among_any_number(spark, tmp_path, monkeypatch, name):
+    rng, costs = random.Random(1), []
+
+    def start_measured(store, label, stream, update, every):
+        def measured(batch) -> None:
+            costs.append(bytes_moved(spark, lambda: update(batch)))
+
+        return start_updates(store, label, stream, measured, every)
+
+    for module in ("quotes", "closes"):
+        monkeypatch.setattr(f"tickerloom.streaming.{module}.start_updates", start_measured)
 
     def cost_of(folder: Path, assets: list[str], days: range, lowest: float) -> tuple[int, int]:
         rows = [(rng.getrandbits(60), asset, day, lowest + rng.random()) for asset, day in product(assets, days)]
@@ -111,8 +121,10 @@ def test_a_batch_of_one_asset_reads_and_writes_the_same_among_any_number(spark,
         }
         for table, landed in tables.items():
             (folder / f"{table}.parquet").mkdir(exist_ok=True)
-            write_table(folder / f"{table}.parquet", f"from-{days.start}", landed)
-        return bytes_moved(spark, lambda: QUERIES[f"stream_{name}"](spark, str(folder), str(folder / "store")))
+            pq.write_table(arrow_table(table, landed), folder / f"{table}.parquet/from-{days.start}.parquet")
+        # The stream's own session must start with the settings under which bytes are counted.
+        bytes_moved(spark, lambda: QUERIES[f"stream_{name}"](spark, str(folder), str(folder / "store")))
+        return costs.pop()
 
     def costs_among(count: int) -> tuple[int, int, int]:
         (folder := tmp_path / str(count)).mkdir()

@@ -8,6 +8,7 @@ Every step ignores repeats, so applying the same quotes again, wholly or after a
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date
 from functools import partial
 
@@ -20,7 +21,7 @@ from tickerloom.operators.anchor import correlation_tails, tail_days
 from tickerloom.runtime import cached
 from tickerloom.settings import ANCHOR, LOOKBACKS
 from tickerloom.sinks.current_rows import CurrentRows
-from tickerloom.sinks.store import SUMMARY_SHARE, Journal, Store
+from tickerloom.sinks.store import Journal, Store
 
 CORRELATIONS = "anchor_correlation"
 
@@ -46,7 +47,7 @@ def update_drawdowns(store: Store, quotes: DataFrame, name: str = "drawdown") ->
     A coin's state is the first quote of its ``latest`` date and that of its ``high``. Its other dates are read only
     if a quote displaces the high, or would top it on a past date.
     """
-    days, levels = day_journal(store, name), _drawdown_rows(store, name)
+    days, levels = day_journal(store, name), CurrentRows(store, name)
     if not levels.exists():
         days.append(quotes)
         levels.put(_levels_of(days.read()))
@@ -69,7 +70,7 @@ def update_drawdowns(store: Store, quotes: DataFrame, name: str = "drawdown") ->
 
 def stored_drawdowns(store: Store, name: str = "drawdown") -> DataFrame:
     """Per coin: its latest date, its price then, its high and the drawdown."""
-    return _drawdown_rows(store, name).read().drop("latest", "high")
+    return CurrentRows(store, name).read().drop("latest", "high")
 
 
 def update_since(store: Store, quotes: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -99,26 +100,29 @@ def update_correlations(
     """
     days, tails = day_journal(store, CORRELATIONS), CurrentRows(store, CORRELATIONS)
     is_coin = F.col("asset") != anchor
-    with cached(first_quotes(quotes)) as arrived:
+    with ExitStack() as held:
+        arrived = held.enter_context(cached(first_quotes(quotes)))
         days.append(arrived)
-        anchor_days = days.read(lists.named(store.spark, anchor))
+        anchor_days = held.enter_context(cached(days.read(lists.named(store.spark, anchor))))
         measure = partial(correlation_tails, anchor_days=anchor_days, lookbacks=lookbacks, spare=spare)
         if not tails.exists():
             tails.put(measure(days.read().where(is_coin)))
             return
 
+        placed = held.enter_context(cached(_beside_state(arrived.where(is_coin), tails, "since", "last_date", "last")))
+        late = placed.where(f"{_precedes('last')} AND (since IS NULL OR date >= since)").select("asset")
+        added = placed.where("last IS NULL OR date > last_date").select(*arrived.columns)
+
         opened = anchor_days.join(arrived, ["asset", "unix_ms", "row_id"], "left_semi")
         (moved_from,) = opened.agg(F.unix_date(F.min("date"))).first()
         # A last date never falls, so this filter can go to the scan of all versions.
         reached = tails.journal.rows_of(None).where(F.col("last_date") >= F.date_from_unix_date(F.lit(moved_from)))
-        with cached(_beside_state(arrived.where(is_coin), tails, "since", "last_date", "last")) as placed:
-            late = placed.where(f"{_precedes('last')} AND (since IS NULL OR date >= since)").select("asset")
-            added = placed.where("last IS NULL OR date > last_date").select(*arrived.columns)
-            moved = added.select("asset").union(reached.select("asset"))
-            extended = tail_days(tails.read(moved)).unionByName(added, allowMissingColumns=True)
-            with cached(measure(extended.join(late, "asset", "left_anti"))) as stepped:
-                refilled = measure(days.read(late.union(stepped.where("is_short").select("asset"))))
-                tails.put(stepped.where("NOT is_short").unionByName(refilled))
+        moved = added.select("asset").union(reached.select("asset"))
+
+        extended = tail_days(tails.read(moved)).unionByName(added, allowMissingColumns=True)
+        stepped = held.enter_context(cached(measure(extended.join(late, "asset", "left_anti"))))
+        refilled = measure(days.read(late.union(stepped.where("is_short").select("asset"))))
+        tails.put(stepped.where("NOT is_short").unionByName(refilled))
 
 
 def stored_correlations(store: Store) -> DataFrame:
@@ -126,10 +130,6 @@ def stored_correlations(store: Store) -> DataFrame:
     return CurrentRows(store, CORRELATIONS).read().select("asset", F.inline("correlations"))
 
 
-def _drawdown_rows(store: Store, name: str) -> CurrentRows:
-    return CurrentRows(store, name, share=SUMMARY_SHARE)
-
-
 def _levels_of(days: DataFrame) -> DataFrame:
     day = F.struct(*_DAY)
     marks = days.groupBy("asset").agg(F.max(day).alias("latest"), F.max_by(day, "price").alias("high"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import daily
 from tickerloom.sinks.store import Store
-from tickerloom.sources.tables import read_table, stream_table
+from tickerloom.sources.tables import read_table, stream_table, table_stamp
 from tickerloom.streaming import closes, ingest, quotes
 
 
@@ -61,7 +61,8 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str, output: str | No
     One row per breached rule: its first breach, its peak and its number of dates. Each rule alerts once.
     """
     store, rules = Store.open(spark, output), read_table(spark, data_dir, "anomaly_rules")
-    quotes.follow_breaches(store, _quote_stream(spark, data_dir), rules).awaitTermination()
+    stamp = table_stamp(spark, data_dir, "anomaly_rules")
+    quotes.follow_breaches(store, _quote_stream(spark, data_dir), rules, rules_stamp=stamp).awaitTermination()
     return quotes.live_breaches(store).selectExpr(
         "rule_id", "first.unix_ms AS first_unix_ms", "first.level AS first_level", "peak_level", "breach_dates"
     )

@@ -9,13 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerloom.files import Location
 from tickerloom.jobs import incremental
 from tickerloom.operators import breaches, daily, lists, performance, supply
 from tickerloom.operators.skew import of_keys, reduce_chosen
 from tickerloom.runtime import cached, in_parallel
 from tickerloom.settings import ANCHOR, LOOKBACKS
 from tickerloom.sinks.current_rows import CurrentRows
-from tickerloom.sinks.store import SUMMARY_SHARE, Journal, Store
+from tickerloom.sinks.store import Journal, Store
 from tickerloom.streaming.batches import start_updates
 
 CANDLES = "daily_candles"
@@ -59,15 +60,19 @@ def live_drawdowns(store: Store) -> DataFrame:
 
 
 def follow_breaches(
-    store: Store, quotes: DataFrame, anomaly_rules: DataFrame, every: str | None = None
+    store: Store, quotes: DataFrame, anomaly_rules: DataFrame, every: str | None = None, rules_stamp: str = ""
 ) -> StreamingQuery:
     """Append one row to ``live_alerts`` when a rule's first breach arrives, and keep ``live_breaches`` current.
 
     The state is the highs of the watched series, whatever the number of their rules. The rules are stored by coin
-    when the stream starts, so that a batch reads only those on its own coins.
+    when the stream starts, so that a batch reads only those on its own coins. They are not read at all while their
+    ``rules_stamp`` is that of the last start.
     """
-    rules = store.summary_table(_WATCHING)
-    rules.overwrite(breaches.live_rules(anomaly_rules))
+    rules = store.keyed_table(_WATCHING)
+    noted = Location(store.spark, f"{rules.path}/stamp.txt")
+    if not (rules_stamp and noted.exists() and noted.read_text() == rules_stamp):
+        rules.overwrite(breaches.live_rules(anomaly_rules))
+        noted.publish(rules_stamp)
 
     def alert(breached: DataFrame) -> None:
         alerts = _alerts(store)
@@ -132,4 +137,4 @@ def _highs(store: Store) -> Journal:
 
 
 def _alerts(store: Store) -> Journal:
-    return store.journal("breach_alerts", lambda rows: rows.distinct(), ["rule_id"], SUMMARY_SHARE)
+    return store.journal("breach_alerts", lambda rows: rows.distinct(), ["rule_id"])
