@@ -110,13 +110,17 @@ def bytes_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int,
         counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
         return [counters.getLong(name) for name in ("bytesRead", "bytesWritten")]
 
-    # Vectored reads bypass the counters.
+    # Vectored reads bypass the counters, and a large read-ahead would count bytes that nobody asked for.
+    settings = spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration()).getConf()
+    read_ahead = settings.get("io.file.buffer.size")
+    settings.set("io.file.buffer.size", "4096")
     spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
     try:
         read, written = so_far()
         action()
         return so_far()[0] - read, so_far()[1] - written
     finally:
+        settings.set("io.file.buffer.size", read_ahead)
         spark.conf.unset("parquet.hadoop.vectored.io.enabled")
 
 
