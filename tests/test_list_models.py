@@ -72,6 +72,24 @@ def test_long_lists_are_repaired_together_in_blocks(spark):
     assert_repaired(result.to_pandas(), tolerance=3e-4)
 
 
+def test_one_more_member_than_fits_a_task_changes_no_cell_beyond_the_bound(spark):
+    """The further member correlates with nothing, which leaves the nearest valid matrix of the others as it is."""
+    rng, size = np.random.default_rng(6), matrix_repair.BLOCK_SIZE
+    returns = pd.DataFrame(rng.normal(size=(90, 1)) + rng.normal(size=(90, size))).mask(rng.random((90, size)) < 0.2)
+    a, b = np.triu_indices(size + 1, 1)
+    pair = {"asset_a": a.astype(str), "asset_b": b.astype(str), "position_a": a, "position_b": b}
+    longer = pd.DataFrame({"list_id": 1, "correlation": np.pad(returns.corr().to_numpy(), (0, 1))[a, b], **pair})
+    both = pd.concat([longer[b < size].assign(list_id=0), longer])
+    cells = spark.createDataFrame(pa.Table.from_pandas(both, preserve_index=False))
+    members = cells.groupBy("list_id").agg(F.expr("explode(sequence(0, max(position_b))) AS position"))
+
+    result = matrix_repair.repair_matrices(cells, members).toArrow().to_pandas()
+
+    repaired = result.pivot(index=["asset_a", "asset_b"], columns="list_id", values="repaired")
+    assert (result.repaired - result.correlation).abs().max() > 0.01
+    assert (repaired[0].fillna(0) - repaired[1]).abs().max(skipna=False) < matrix_repair.MAX_ERROR
+
+
 def assert_equal_risks(weights: pd.DataFrame, market: str) -> None:
     panel = brute_force.recent_panel(market, ["coin", "stock"], 30).fillna(0)
     listed = pd.read_parquet(f"{market}/watchlists.parquet")[["list_id", "asset"]].drop_duplicates()

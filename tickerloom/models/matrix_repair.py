@@ -3,7 +3,7 @@
 A list that fits one block is repaired within its task, by descent on the dual problem (Malick, 2004).
 For longer ones the repair is sought as V V' with a thin V of unit rows (Burer and Monteiro, 2003).
 The matrix is then a table of tiles and V a table of row blocks. One join per step multiplies them, for all long
-lists together, and neither of them ever leaves the executors. Both ways end well within 0.001 of the target.
+lists together, and neither of them ever leaves the executors. Both ways end within ``MAX_ERROR`` of the target.
 """
 
 from collections.abc import Iterator
@@ -21,6 +21,9 @@ from tickerloom.runtime import brief_checkpoint, checkpoint
 BLOCK_SIZE = 512
 FIRST_RANK = 256
 
+# How far a repaired cell may lie from that of the nearest valid matrix, whatever the length of its list.
+MAX_ERROR = 5e-4
+
 _KEPT = ["list_id", "asset_a", "asset_b", "correlation"]
 _SCHEMA = "list_id BIGINT, asset_a STRING, asset_b STRING, correlation DOUBLE, repaired DOUBLE"
 _FACTORS = "list_id BIGINT, block BIGINT, rank BIGINT, factor BINARY, velocity BINARY, slope DOUBLE, done BOOLEAN"
@@ -29,7 +32,9 @@ _MAX_STEPS = 20_000
 
 # A step is stable as long as 1 / _DAMPING stays below 2 (1 + _MOMENTUM).
 _MOMENTUM, _DAMPING = 0.65, 0.35
-_LEVEL_SLOPE = 2e-4
+
+# A cell's error is about as large as the steepest slope that is left.
+_LEVEL_SLOPE = MAX_ERROR / 2.5
 
 # A direction that carries less than this share of one member's variance counts as unused.
 _UNUSED = 2e-3
