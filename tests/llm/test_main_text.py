@@ -202,6 +202,8 @@ def test_a_surge_in_a_box_apart_must_also_be_long(words):
         '<article class="post comments-open">{title}{text}</article>',
         '<article class="post sponsored">{title}{text}</article>',
         "<form>{links}<div>{title}{text}</div></form>",
+        "<form><div>{title}{text}</div></form>{links}<div>{noise} {noise}</div>",
+        "<main><header>{title}</header>{text}</main>",
         '<div class="content-sidebar-wrap"><div>{title}{text}</div><div class="sidebar"><p>{noise}</div></div>',
         '<article>{title}<div class="text-widget">{text}</div></article>',
         '<article>{title}<div class="widget">{text}</div><div class="share">{noise}</div></article>',

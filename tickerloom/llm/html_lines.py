@@ -180,7 +180,7 @@ class _Stripper:
             return 0
         if name in _CONTROLS or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
             return _SURE
-        if name in _FURNITURE and not (name == "header" and (self._open["article"] or self._open["section"])):
+        if name in _FURNITURE and not (name == "header" and any(map(self._open.get, (*_DECLARED, "section")))):
             return _SURE
         return max(map(self._doubt_of_label, labels), default=0)
 
@@ -275,7 +275,7 @@ def _furniture(page: _Stripper, asides: list[Span], window: int, surge: int) ->
         if 2 * prose(span) <= prose(whole):
             return False
         if span.name == "form":
-            return bool(titles(span) or (is_vacant and (leads(span) or has_surge(span))))
+            return bool(titles(span)) or is_vacant + bool(leads(span)) + has_surge(span) >= 2
         is_labelled = doubt < _SURE or span.name in _DECLARED
         return bool(titles(span) or (is_vacant and is_labelled and leads(span) and has_surge(span)))
 
