@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickerloom.llm.arrays import from_binary, mix, offsets_of, ranges
-from tickerloom.llm.shingles import LEVELS_PER_DOUBLING
+from tickerloom.llm.census import LEVELS_PER_DOUBLING
 
 # Sets are compared in blocks of at most about this many, so no scan covers more of one list at a time.
 SETS_PER_BLOCK = 256

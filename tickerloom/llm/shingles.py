@@ -1,8 +1,8 @@
 """Documents as sets of word shingles, each set ordered from its rarest shingle to its most common.
 
-Texts stay together in chunks. A chunk reports each of its distinct shingles once, with a count, to the bucket
-that owns it, and gets back how common the shingle is in the whole corpus. So no shingle travels with a document
-id, and one that stands in every document costs a single entry per chunk.
+Texts stay together in chunks. A chunk reports each of its distinct shingles once to a census, and gets back how common
+the shingle is in the whole corpus. So no shingle travels with a document id, and one that stands in every document
+costs a single entry per chunk. An inexact count changes the order of sets, and never a result.
 """
 
 from collections.abc import Iterator
@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from tickerloom.llm.arrays import from_binary, mix, offsets_of, opens_run, runs_of, sliced, to_binary
+from tickerloom.llm.arrays import SLICE_BYTES, mix, offsets_of, opens_run
+from tickerloom.llm.census import REPORTS, Census
+from tickerloom.llm.chunks import pack_chunks, unpack_chunk
 from tickerloom.llm.frames import row_key, whole_text
+from tickerloom.llm.parcels import FAN_OUT
 from tickerloom.runtime import brief_checkpoint, release_shuffles
 
-# A shingle in n documents has the level 4 log2(n), so 0 marks one that no other document has.
-LEVELS_PER_DOUBLING = 4
-
-_TEXT_BYTES_PER_BUCKET = 8 << 20
+_CHUNKS_PER_BUCKET = 2
 
 _SETS = """row_key STRUCT<doc_id: BIGINT, content: BIGINT>, size BIGINT,
     digest BINARY, shared BINARY, levels BINARY, mean_level BIGINT"""
@@ -52,76 +52,39 @@ def shingle_sets(texts: pa.Array, words_per_shingle: int) -> tuple[np.ndarray, n
 
 
 @contextmanager
-def ordered_sets(docs: DataFrame, words_per_shingle: int, threshold: Fraction) -> Iterator[DataFrame]:
+def ordered_sets(
+    docs: DataFrame, words_per_shingle: int, threshold: Fraction, chunk_bytes: int = SLICE_BYTES, fan_out: int = FAN_OUT
+) -> Iterator[DataFrame]:
     """A scratch table with one row per document: ``row_key``, ``size``, and what a join needs of its set.
 
     ``shared`` holds the shingles that other documents may have too, rarest first, and ``levels`` their levels.
     ``digest`` is equal for equal sets. All three are null if too few are shared for any link at the threshold.
     """
     texts = docs.select(row_key("text").alias("row_key"), whole_text().alias("text"))
-    packed = texts.mapInArrow(_pack_chunks, "text_bytes BIGINT, rows BINARY")
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, rows in zip(batch["chunk"].to_pylist(), batch["rows"]):
-                yield _census(chunk, shingle_sets(_unpack(rows)["text"], words_per_shingle)[0], buckets)
+                yield census.report(chunk, shingle_sets(unpack_chunk(rows)["text"], words_per_shingle)[0])
 
     def order(chunk: pa.Table, replies: pa.Table) -> pa.Table:
-        return _order(_unpack(chunk["rows"][0]), replies, words_per_shingle, threshold)
+        return _order(unpack_chunk(chunk["rows"][0]), replies, words_per_shingle, threshold)
 
     with ExitStack() as scratch:
-        with brief_checkpoint(packed.withColumn("chunk", F.monotonically_increasing_id())) as chunks:
-            buckets = (chunks.agg(F.sum("text_bytes")).first()[0] or 0) // _TEXT_BYTES_PER_BUCKET + 1
-            census = chunks.mapInArrow(report, "chunk BIGINT, bucket BIGINT, tags BINARY, counts BINARY")
-            replies = census.groupBy("bucket").applyInArrow(_reply, "chunk BIGINT, bucket BIGINT, levels BINARY")
-            ordered = chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(order, _SETS)
+        with brief_checkpoint(pack_chunks(texts, chunk_bytes)) as chunks:
+            text_bytes = chunks.agg(F.sum("text_bytes")).first()[0] or 0
+            census = Census(text_bytes // (_CHUNKS_PER_BUCKET * chunk_bytes) + 1, fan_out)
+            replies = census.replies(chunks.mapInArrow(report, REPORTS))
+            ordered = chunks.groupBy("chunk").cogroup(replies.groupBy("sender")).applyInArrow(order, _SETS)
             sets = scratch.enter_context(brief_checkpoint(ordered))
         release_shuffles(docs.sparkSession)
         yield sets
 
 
-def _pack_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for rows in sliced(batches, "text"):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
-            stream.write_batch(rows)
-        yield pa.record_batch({"text_bytes": [rows["text"].nbytes], "rows": [sink.getvalue().to_pybytes()]})
-
-
-def _unpack(rows: pa.BinaryScalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(rows.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
-
-
-def _census(chunk: int, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """The upper half of a hash picks its bucket, and the lower half is its tag there.
-
-    Two shingles with one tag seem more common than they are. That changes the order of sets, and never a result.
-    """
-    distinct, offsets = runs_of(np.sort(hashes))
-    owners, borders = runs_of((distinct >> 32) * buckets >> 32)
-    return pa.record_batch(
-        {
-            "chunk": np.full(len(owners), chunk),
-            "bucket": owners.astype(np.int64),
-            "tags": to_binary(distinct.astype(np.uint32), borders),
-            "counts": to_binary(np.minimum(np.diff(offsets), 0xFFFF).astype(np.uint16), borders),
-        }
-    )
-
-
-def _reply(reports: pa.Table) -> pa.Table:
-    tags, borders = from_binary(reports["tags"], np.uint32)
-    shingle = np.unique(tags, return_inverse=True)[1]
-    documents = np.bincount(shingle, weights=from_binary(reports["counts"], np.uint16)[0])
-    levels = (LEVELS_PER_DOUBLING * np.log2(documents)).astype(np.uint8)
-    return reports.select(["chunk", "bucket"]).append_column("levels", to_binary(levels[shingle], borders))
-
-
 def _order(rows: pa.RecordBatch, replies: pa.Table, words_per_shingle: int, threshold: Fraction) -> pa.Table:
-    """Shingle a chunk again, which is cheaper than storing its sets. The replies follow its sorted hashes."""
+    """Shingle a chunk again, which is cheaper than storing its sets."""
     hashes, offsets = shingle_sets(rows["text"], words_per_shingle)
-    levels = from_binary(replies.sort_by("bucket")["levels"])[0][np.unique(hashes, return_inverse=True)[1]]
+    levels = Census.levels(hashes, replies)
     sizes, n_shared = np.diff(offsets), np.diff(offsets_of(levels > 0)[offsets])
     linkable = (sizes > 0) & (n_shared * threshold.denominator >= sizes * threshold.numerator)
     columns = {name: [None] * len(sizes) for name in ("digest", "shared", "levels")}
