@@ -9,6 +9,7 @@ from tickerloom.plans.catalog import QUERIES
 from tickerloom.plans.inputs import Inputs
 from tickerloom.runtime import checkpoint
 from tickerloom.sources.responses import payloads_of
+from tickerloom.sources.stock_responses import record_fields
 
 
 @pytest.fixture
@@ -64,6 +65,18 @@ def test_bodies_are_thinned_before_their_only_shuffle(spark, sample_market, caps
     assert path[-1].startswith("Exchange")
 
 
+def test_fields_are_counted_before_any_shuffle(spark, sample_market, capsys, as_if_large):
+    record_fields(Inputs(spark, sample_market).table("stock_payloads")).explain()
+
+    (path,) = steps_above_scans(capsys.readouterr().out, "body#")
+    assert "partial_count" in path[-2]
+    assert path[-1].startswith("Exchange")
+
+
+def test_revisions_compare_stored_prices_without_reading_a_body_again(plan_of):
+    assert "body#" not in plan_of("coin_price_revisions")
+
+
 def test_rules_shuffle_raw_quotes_only_once(spark, sample_market, capsys, as_if_large, monkeypatch):
     def explained(rows):
         rows.explain()

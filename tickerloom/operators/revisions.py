@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from tickerloom.operators.ranking import number_rows
 from tickerloom.runtime import checkpoint, on_all_cores
 from tickerloom.sources.coin_responses import parse_coin_pulls, series_values
-from tickerloom.sources.responses import IS_USABLE
+from tickerloom.sources.responses import IS_USABLE, PULL
 
 
 def price_revisions(payloads: DataFrame) -> DataFrame:
     """Prices that differ between a coin's usable pull and its usable pull directly before.
 
-    Pulls are numbered without their bodies. Points then meet by coin and timestamp, which spreads
-    even a coin that is pulled very often.
+    Each body is parsed once, where it lies, and only its prices are kept. Points then meet by coin and timestamp,
+    which spreads even a coin that is pulled very often. Copies of a pull merge like repeated timestamps.
     """
-    pulls = parse_coin_pulls(on_all_cores(payloads))
-    usable = pulls.where(IS_USABLE).select("asset", "fetched_at", "pull_id").distinct()
-    numbers = number_rows(checkpoint(usable), ["asset"], ["fetched_at", "pull_id"]).where("group_size > 1")
-    numbered = payloads.dropDuplicates(["pull_id"]).join(numbers.select("pull_id", "position"), "pull_id")
-    prices = series_values(parse_coin_pulls(numbered), ["pull_id", "asset", "position"], ["price"])
+    usable = parse_coin_pulls(on_all_cores(payloads)).where(IS_USABLE)
+    pulls = checkpoint(usable.select(*PULL, F.struct("response.prices").alias("response")))
+    numbers = number_rows(pulls.select(*PULL).distinct(), ["asset"], ["fetched_at", "pull_id"]).where("group_size > 1")
+    numbered = pulls.join(numbers.select("pull_id", "position"), "pull_id")
+    prices = series_values(numbered, ["pull_id", "asset", "position"], ["price"])
     across_pulls = Window.partitionBy("unix_ms", "asset").orderBy("position")
     compared = prices.withColumn("before", F.lag(F.struct("position", "pull_id", "price")).over(across_pulls))
     return compared.where("before.position = position - 1 AND NOT price <=> before.price").selectExpr(

@@ -133,19 +133,26 @@ def pulled_closes(payloads: DataFrame) -> DataFrame:
 
 
 def record_fields(payloads: DataFrame) -> DataFrame:
-    """Per symbol and field name, how many records hold it, hold it as null or a number, or lack it."""
-    # Every record also yields one nameless field, which counts the records in the same pass.
+    """Per symbol and field name, how many records hold it, hold it as null or a number, or lack it.
+
+    No body is shuffled. All copies of a pull are counted where they lie, and its counts are divided by their number.
+    """
+    # Every record also yields one nameless field, which counts the records and the copies in the same pass.
     names = F.expr("array_union(map_keys(record), array(CAST(NULL AS STRING)))")
     value = F.expr("record[name]")
+    tallies = {
+        "present": F.count("*"),
+        "null_values": F.count_if(F.isnull(value)),
+        "numeric_values": F.count_if(value.rlike(r'\A[-\d"]')),
+    }
     counts = (
-        _records(payloads.dropDuplicates(["pull_id"]))
+        _records(payloads)
         .withColumn("name", F.explode(names))
-        .groupBy("asset", _unmarked(F.col("name")).alias("field_name"))
-        .agg(
-            F.count("*").alias("present"),
-            F.count_if(F.isnull(value)).alias("null_values"),
-            F.count_if(value.rlike(r'\A[-\d"]')).alias("numeric_values"),
-        )
+        .groupBy("pull_id", "asset", _unmarked(F.col("name")).alias("field_name"))
+        .agg(F.expr("count_if(record_no = 0) AS in_first"), *[tally.alias(name) for name, tally in tallies.items()])
+        .withColumn("copies", F.max("in_first").over(Window.partitionBy("pull_id")))
+        .groupBy("asset", "field_name")
+        .agg(*[F.expr(f"sum({name} DIV copies) AS {name}") for name in tallies])
     )
     absent = F.max("present").over(Window.partitionBy("asset")) - F.col("present")
     return counts.withColumn("absent", absent).where("field_name IS NOT NULL")
