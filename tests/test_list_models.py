@@ -12,6 +12,7 @@ from tickerloom.models import matrix_repair
 from tickerloom.models.risk_parity import risk_parity
 from tickerloom.plans import correlations, learning
 from tickerloom.plans.inputs import Inputs
+from tickerloom.runtime import checkpoint
 
 CELL = ["list_id", "asset_a", "asset_b", "correlation"]
 
@@ -113,3 +114,20 @@ def test_risk_parity_across_tasks(spark, odd_market):
     weights = risk_parity(series, inputs.table("watchlists"), calendar, max_in_task=10)
 
     assert_equal_risks(weights.toArrow().to_pandas(), odd_market)
+
+
+def test_many_long_lists_take_their_steps_together(spark, odd_market, monkeypatch):
+    """The longest lists need a second level of sums, and the last one has no member with a history."""
+    series, calendar = Inputs(spark, odd_market).recent_series(with_stocks=True)
+    series, tables = checkpoint(series), []
+    assets = sorted(row.asset for row in series.select("asset").collect())
+    entries = [(list_id, asset) for list_id in range(60) for asset in assets[list_id % 7 :: 1 + list_id % 3]]
+    entries += [(60, f"unknown-{number}") for number in range(9)]
+    watchlists = checkpoint(spark.createDataFrame(entries, "list_id BIGINT, asset STRING").coalesce(1))
+    monkeypatch.setattr("tickerloom.models.risk_parity._MERGE_WIDTH", max(2, len(assets) // 6))
+    monkeypatch.setattr("tickerloom.models.risk_parity.checkpoint", lambda rows: tables.append(1) or checkpoint(rows))
+
+    weights = risk_parity(series, watchlists, calendar, max_in_task=3)
+
+    assert_same_rows(weights, risk_parity(series, watchlists, calendar))
+    assert 5 < len(tables) < 40

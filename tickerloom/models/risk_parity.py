@@ -4,10 +4,12 @@ With U the members' centred returns as unit rows, the shrunk correlation matrix
 R = s UU' + (1 - s) I, and the weights follow from the positive y with y * (R y) = 1. Given the
 portfolio's own return series z = U'y, each y solves a quadratic by itself. So the unknown is z, which
 has one entry per day however long the list is, and Newton's method on it needs only sums over members.
-A short list is solved within one task. For a long one, Spark computes those sums.
+A short list is solved within one task. Long ones are cut into blocks of members and take their steps
+together: the searches are a table that meets the blocks in a join, and none of them leaves the executors.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,8 @@ from pyspark.sql import functions as F
 from tickerloom.functions import panels
 from tickerloom.operators.groups import map_groups
 from tickerloom.operators.lists import long_lists
-from tickerloom.operators.skew import salted_join
-from tickerloom.operators.vectors import CELLS, sum_cells, unit_vectors
+from tickerloom.operators.skew import of_keys, salted_join
+from tickerloom.operators.vectors import unit_vectors
 from tickerloom.runtime import checkpoint
 
 SHRINKAGE = 0.9
@@ -26,7 +28,42 @@ MIN_RETURNS = 30
 MAX_MEMBERS_IN_TASK = 100_000
 
 _SCHEMA = "list_id BIGINT, asset STRING, weight DOUBLE"
+_SEARCHES = "list_id BIGINT, blocks BIGINT, z ARRAY<DOUBLE>, step ARRAY<DOUBLE>, best DOUBLE, done BOOLEAN"
+_SHARES = f"{_SEARCHES}, block BIGINT, sums ARRAY<DOUBLE>"
+_BLOCKS = "list_id BIGINT, block BIGINT, assets ARRAY<STRING>, lengths ARRAY<DOUBLE>, units BINARY"
 _MAX_STEPS = 500
+_MEMBERS_PER_BLOCK = 1024
+
+# The sums of this many blocks are added in one task, then as many of those totals, and so on.
+_MERGE_WIDTH = 128
+
+
+class _Search(NamedTuple):
+    """Where Newton's method stands for one list: its ``best`` objective at ``z``, and the ``step`` to try next."""
+
+    z: np.ndarray
+    step: np.ndarray
+    best: float = np.inf
+    done: bool = False
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "_Search":
+        z, step = (rows[name][0].values.to_numpy() for name in ("z", "step"))
+        return cls(z, step, rows["best"][0].as_py(), rows["done"][0].as_py())
+
+    @property
+    def trial(self) -> np.ndarray:
+        return self.z + self.step
+
+    def advance(self, sums: np.ndarray) -> "_Search":
+        """Go on from the sums of all members at the trial point, halving any step that does not descend."""
+        z, size = self.trial, len(self.z)
+        objective = sums[0] + SHRINKAGE * (z @ z) / 2
+        if objective > self.best + 1e-10 * (1 + abs(objective)):
+            return self._replace(step=self.step / 2)
+        hessian = np.eye(size) + SHRINKAGE * sums[1 + size :].reshape(size, size)
+        step = np.linalg.solve(hessian, sums[1 : 1 + size] - z)
+        return _Search(z, step, objective, bool(np.abs(step).max() < 1e-8))
 
 
 def _holdings(units: np.ndarray, z: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,21 +81,12 @@ def _member_sums(units: np.ndarray, z: np.ndarray) -> np.ndarray:
     return np.concatenate([[objective], y @ units, ((units.T * (y / root)) @ units).ravel()])
 
 
-def _solve(member_sums: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """Newton's method for z, halving any step that does not descend."""
-    z, step, best = np.zeros(size), np.zeros(size), np.inf
+def _solve(units: np.ndarray) -> np.ndarray:
+    search = _Search(np.zeros(units.shape[1]), np.zeros(units.shape[1]))
     for _ in range(_MAX_STEPS):
-        trial = z + step
-        sums = member_sums(trial)
-        objective = sums[0] + SHRINKAGE * (trial @ trial) / 2
-        if objective > best + 1e-10 * (1 + abs(objective)):
-            step = step / 2
-            continue
-        z, best = trial, objective
-        hessian = np.eye(size) + SHRINKAGE * sums[1 + size :].reshape(size, size)
-        step = np.linalg.solve(hessian, sums[1 : 1 + size] - z)
-        if np.abs(step).max() < 1e-8:
-            return z + step
+        search = search.advance(_member_sums(units, search.trial))
+        if search.done:
+            return search.trial
     raise ArithmeticError("The risk parity weights did not converge.")
 
 
@@ -66,29 +94,79 @@ def _weigh_in_task(members: pa.Table) -> Iterator[pa.Table]:
     # A basis of the members' own span makes z no longer than the list.
     units = panels.to_matrix(members["vector"])
     units = np.linalg.qr(units.T, mode="r").T if len(units) < units.shape[1] else units
-    z = _solve(lambda z: _member_sums(units, z), units.shape[1])
-    weights = _holdings(units, z)[0] / members["length"].to_numpy()
+    weights = _holdings(units, _solve(units))[0] / members["length"].to_numpy()
     yield members.select(["list_id", "asset"]).append_column("weight", pa.array(weights / weights.sum()))
 
 
-def _weigh_across_tasks(members: DataFrame, days: int) -> DataFrame:
-    def member_sums(z: np.ndarray) -> np.ndarray:
-        def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sums = _member_sums(panels.to_matrix(batch["vector"]), z)
-                yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
+def _pack_block(members: pa.Table) -> Iterator[pa.Table]:
+    yield pa.table(
+        {
+            "list_id": members["list_id"][:1],
+            "block": members["block"][:1],
+            "assets": [members["asset"].to_pylist()],
+            "lengths": [members["length"].to_numpy()],
+            "units": [panels.to_matrix(members["vector"]).tobytes()],
+        }
+    )
 
-        return sum_cells(members.select("vector").mapInArrow(shares, CELLS), (1 + days + days**2,))
 
-    z = _solve(member_sums, days)
+def _met_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Each block that has met its list's search, with its members' unit rows and the trial point."""
+    for batch in batches:
+        for place in range(batch.num_rows):
+            row = pa.table(batch.slice(place, 1))
+            z = _Search.of(row).trial
+            yield row, np.frombuffer(row["units"][0].as_py()).reshape(-1, len(z)), z
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            weights = _holdings(panels.to_matrix(batch["vector"]), z)[0] / batch["length"].to_numpy()
-            yield batch.select(["list_id", "asset"]).append_column("weight", pa.array(weights))
 
-    unscaled = members.mapInArrow(weigh, _SCHEMA)
-    return unscaled.withColumn("weight", F.col("weight") / unscaled.agg(F.sum("weight")).scalar())
+def _block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row, units, z in _met_blocks(batches):
+        yield from row.drop("units").append_column("sums", pa.array([_member_sums(units, z)])).to_batches()
+
+
+def _add_up(shares: pa.Table) -> Iterator[pa.Table]:
+    yield shares[:1].drop("sums").append_column("sums", pa.array([panels.to_matrix(shares["sums"]).sum(axis=0)]))
+
+
+def _take_step(shares: pa.Table) -> Iterator[pa.Table]:
+    search = _Search.of(shares).advance(panels.to_matrix(shares["sums"]).sum(axis=0))
+    yield pa.Table.from_pylist([shares.select(["list_id", "blocks"])[:1].to_pylist()[0] | search._asdict()])
+
+
+def _block_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row, units, z in _met_blocks(batches):
+        weights = _holdings(units, z)[0] / row["lengths"][0].values.to_numpy()
+        list_ids = np.full(len(weights), row["list_id"][0].as_py())
+        yield pa.record_batch({"list_id": list_ids, "asset": row["assets"][0].values, "weight": weights})
+
+
+def _weigh_in_blocks(members: DataFrame, sizes: DataFrame, days: int, block_size: int) -> DataFrame:
+    def meeting(searches: DataFrame) -> DataFrame:
+        copies = searches.withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
+        return copies.join(blocks, ["list_id", "block"])
+
+    cuts = sizes.selectExpr("list_id", f"ceil(count / {block_size}) AS blocks")
+    most_blocks = cuts.agg(F.max("blocks")).first()[0]
+    placed = salted_join(members, cuts, "list_id", "asset").withColumn("block", F.pmod(F.xxhash64("asset"), "blocks"))
+    blocks = checkpoint(map_groups(placed, ["list_id", "block"], _pack_block, _BLOCKS))
+
+    origin = F.array_repeat(F.lit(0.0), days)
+    searches = cuts.withColumns({"z": origin, "step": origin, "best": F.lit(float("inf")), "done": F.lit(False)})
+    for _ in range(_MAX_STEPS):
+        if (moving := searches.where("NOT done")).isEmpty():
+            break
+        shares = meeting(moving).select(*searches.columns, "block", "units").mapInArrow(_block_sums, _SHARES)
+        merged = _MERGE_WIDTH
+        while merged < most_blocks:
+            lots = shares.withColumn("block", F.expr(f"block DIV {_MERGE_WIDTH}"))
+            shares, merged = map_groups(lots, ["list_id", "block"], _add_up, _SHARES), merged * _MERGE_WIDTH
+        searches = checkpoint(map_groups(shares, ["list_id"], _take_step, _SEARCHES).union(searches.where("done")))
+    else:
+        raise ArithmeticError("The risk parity weights did not converge.")
+
+    unscaled = checkpoint(meeting(searches).mapInArrow(_block_weights, _SCHEMA))
+    totals = unscaled.groupBy("list_id").agg(F.sum("weight").alias("total"))
+    return salted_join(unscaled, totals, "list_id", "asset").selectExpr("list_id", "asset", "weight / total AS weight")
 
 
 def risk_parity(
@@ -99,10 +177,9 @@ def risk_parity(
     vectors = unit_vectors(series, calendar, MIN_RETURNS, prepare=np.nan_to_num)
     members = salted_join(entries, vectors, "asset", spread_by="list_id")
     oversized = long_lists(watchlists, max_in_task)
-    if oversized:
-        members = checkpoint(members)
-    weights = map_groups(members.where(~F.col("list_id").isin(oversized)), ["list_id"], _weigh_in_task, _SCHEMA)
-    for list_id in oversized:
-        own = checkpoint(members.where(F.col("list_id") == list_id))
-        weights = weights.unionByName(_weigh_across_tasks(own, len(calendar)))
-    return weights
+    if oversized.isEmpty():
+        return map_groups(members, ["list_id"], _weigh_in_task, _SCHEMA)
+    members, oversized = checkpoint(members), checkpoint(oversized)
+    short, long = (of_keys(members, oversized.select("list_id"), keep) for keep in (False, True))
+    in_blocks = _weigh_in_blocks(long, oversized, len(calendar), min(max_in_task, _MEMBERS_PER_BLOCK))
+    return map_groups(short, ["list_id"], _weigh_in_task, _SCHEMA).unionByName(in_blocks)

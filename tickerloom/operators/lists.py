@@ -23,10 +23,9 @@ def longest_list(members: DataFrame) -> int:
     return max(largest_group(members, ["list_id"]), 1)
 
 
-def long_lists(members: DataFrame, max_members: int) -> list[int]:
-    """The lists that are too long for one task. Each of them is a job of its own."""
-    sizes = members.groupBy("list_id").count()
-    return sorted(row.list_id for row in sizes.where(f"count > {max_members}").collect())
+def long_lists(members: DataFrame, max_members: int) -> DataFrame:
+    """The lists that are too long for one task, with the ``count`` of their entries."""
+    return members.groupBy("list_id").count().where(f"count > {max_members}")
 
 
 def stablecoins(assets: DataFrame) -> DataFrame:

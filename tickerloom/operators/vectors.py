@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from tickerloom.functions import panels
 from tickerloom.operators.groups import map_groups
 
-CELLS = "cell BIGINT, value DOUBLE"
-
 
 def epoch_days(first: date, last: date) -> np.ndarray:
     """All days of a period, as days since 1970-01-01."""
@@ -69,14 +67,6 @@ def gram_and_sum(vectors: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
     return totals[:-1], totals[-1]
 
 
-def sum_cells(partial_sums: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
-    """Add up the tasks' shares of one small array, given as rows of (cell, value)."""
-    sums = partial_sums.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    totals = np.zeros(shape)
-    totals.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    return totals
-
-
 def project(vectors: DataFrame, directions: dict[str, np.ndarray]) -> DataFrame:
     """Each asset with one column per named direction: its vector's dot product with it."""
     basis = np.array(list(directions.values()))
