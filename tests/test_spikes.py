@@ -5,7 +5,8 @@ from math import inf, nan
 
 import pytest
 
-from tests.support import assert_same_rows, frame, ms, sql_result, tuples, write_table
+from tests.support import assert_same_rows, bytes_moved, frame, ms, sql_result, tuples, write_table
+from tickerloom.files import Location
 from tickerloom.functions.times import DAY_MS, HOUR_MS
 from tickerloom.jobs.files import quarantine_spikes
 from tickerloom.operators.spikes import mark_spikes
@@ -61,5 +62,12 @@ def test_the_next_row_of_a_date_replaces_a_spike_and_each_row_lands_once(spark,
     assert_same_rows(store.table("coin_history_clean").read(), history.where("row_id != 1").distinct())
 
 
+def test_the_history_is_written_only_once(spark, store, sample_market):
+    _, written = bytes_moved(spark, lambda: quarantine_spikes(store, read_table(spark, sample_market, "coin_history")))
+
+    clean = Location(spark, store.table("coin_history_clean").path).size()
+    assert clean < written < 1.2 * clean
+
+
 def test_an_empty_history_gives_no_rows(spark, store):
     assert quarantine_spikes(store, frame(spark, "coin_history", [])).isEmpty()

@@ -21,6 +21,19 @@ def failing(rows):
     return rows.withColumn("price", F.when(F.col("asset") == "b", F.raise_error("stopped")).otherwise(0))
 
 
+def test_flagged_rows_go_aside_and_either_table_may_end_up_empty(spark, store):
+    rows = prices(spark, ("a", 1), ("b", 2), ("c", None))
+
+    def written_apart(flag: str) -> tuple[list, list]:
+        store.table("kept").overwrite_apart(rows.withColumn("odd", F.expr(flag)), "odd", store.table("aside"))
+        return tuples(store.table("kept").read()), tuples(store.table("aside").read())
+
+    assert written_apart("price = 2") == ([("a", 1), ("c", None)], [("b", 2)])
+    assert written_apart("true") == ([], tuples(rows))
+    assert written_apart("false") == (tuples(rows), [])
+    assert len(store.table("kept").unused_folders()) == len(store.table("aside").unused_folders()) == 2
+
+
 def test_a_failed_write_leaves_the_last_version_in_force(spark, store):
     store.keyed_table("t").overwrite(prices(spark, ("a", 1), ("b", 2)))
 

@@ -71,6 +71,12 @@ class Location:
             context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
             context.rename(draft, self._path, options)
 
+    def move_to(self, target: "Location") -> None:
+        """Give a folder that was just written its final place, which must not exist yet."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"{self.path} could not be moved to {target.path}.")
+
     def change_endings(self, pattern: str, old: str, new: str) -> None:
         """Give the files below the folder that match a glob another extension."""
         for status in self._system.globStatus(self._path.suffix(f"/{pattern}{old}")) or []:

@@ -77,13 +77,9 @@ def validate_stock_bars(store: Store, bars: DataFrame) -> DataFrame:
 
 def quarantine_spikes(store: Store, coin_history: DataFrame) -> DataFrame:
     """Put each distinct quote into the clean history or into the quarantine, and return what that does to each coin."""
-    marked = checkpoint(spikes.mark_spikes(coin_history))
-    tables = {
-        "coin_spike_quarantine": marked.where("is_spike").drop("is_spike"),
-        "coin_history_clean": marked.where("NOT is_spike").drop("is_spike"),
-        "coin_spike_effects": spikes.spike_effects(marked),
-    }
-    return _overwrite_all(store, tables)[-1]
+    clean, quarantine = store.table("coin_history_clean"), store.table("coin_spike_quarantine")
+    marked = clean.overwrite_apart(spikes.mark_spikes(coin_history), "is_spike", quarantine)
+    return store.table("coin_spike_effects").overwrite(spikes.spike_effects(marked))
 
 
 def coin_file_columns() -> dict[str, Column]:

@@ -207,6 +207,23 @@ class Table(Partitioned):
         """Replace the whole table."""
         return self._write(rows, lambda written: written)
 
+    def overwrite_apart(self, rows: DataFrame, flag: str, aside: "Table") -> DataFrame:
+        """Replace two tables without partitions in one write. The rows whose ``flag`` is true go ``aside``.
+
+        Neither table stores the flag, but the returned rows have it. Only the files that go aside are moved.
+        """
+        if self.partitioning or aside.partitioning:
+            raise ValueError("Only tables without partitions can be written together.")
+        folder, plain = self._new_folder(), rows.drop(flag)
+        rows.withColumn(flag, F.col(flag).eqNullSafe(True)).write.partitionBy(flag).parquet(f"{self.path}/{folder}")
+        for table, part in [(aside, f"{folder}/{flag}=true"), (self, f"{folder}/{flag}=false")]:
+            written = Location(self.spark, f"{self.path}/{part}")
+            parts = {_WHOLE: [part]} if written.exists() else {}
+            if parts and table is aside:
+                written.move_to(Location(self.spark, f"{aside.path}/{part}"))
+            table._commit_parts(plain, parts)
+        return self.read().withColumn(flag, F.lit(False)).union(aside.read().withColumn(flag, F.lit(True)))
+
     def overwrite_partitions(self, rows: DataFrame) -> DataFrame:
         """Replace the partitions for which there are new rows."""
         return self._write(rows, lambda written: {**self._state.get("parts", {}), **written})
