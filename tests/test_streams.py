@@ -99,7 +99,15 @@ def test_a_running_stream_takes_files_one_by_one(spark, odd_market, store, tmp_p
 
 
 @pytest.mark.parametrize(
-    "name", ["daily_candles", "ath_drawdown", "threshold_alerts", "closes_in_anchor", "anchor_correlation"]
+    "name",
+    [
+        "daily_candles",
+        "ath_drawdown",
+        "threshold_alerts",
+        "closes_in_anchor",
+        "anchor_correlation",
+        "stablecoin_summary",
+    ],
 )
 def test_a_batch_of_one_asset_reads_and_writes_the_same_among_any_number(spark, tmp_path, monkeypatch, name):
     rng, costs = random.Random(1), []
@@ -131,6 +139,7 @@ def test_a_batch_of_one_asset_reads_and_writes_the_same_among_any_number(spark,
         assets = [ANCHOR, *(f"{number:06}" for number in range(count))]
         rules = [("", "history", asset, "price", False, level) for asset, level in product(assets, (1.0, 2.0))]
         write_table(folder, "anomaly_rules", [(number, *rule) for number, rule in enumerate(rules)])
+        write_table(folder, "assets", [(asset, "coin", "stablecoin") for asset in assets])
         return cost_of(folder, assets, range(2), 1.0)[1], *cost_of(folder, ["000007"], range(2, 3), 2.0)
 
     (stored, read, written), (more_stored, more_read, more_written) = costs_among(36_000), costs_among(180_000)

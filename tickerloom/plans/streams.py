@@ -71,8 +71,9 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str, output: str | No
 def stream_stablecoin_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stablecoin summary as a stream: per coin, its latest price, supply and changes."""
     store, assets = Store.open(spark, output), read_table(spark, data_dir, "assets")
-    quotes.follow_stablecoins(store, _quote_stream(spark, data_dir), assets).awaitTermination()
-    return store.table(quotes.STABLECOIN_SUMMARY).read().drop("market_cap", "volume")
+    stamp = table_stamp(spark, data_dir, "assets")
+    quotes.follow_stablecoins(store, _quote_stream(spark, data_dir), assets, assets_stamp=stamp).awaitTermination()
+    return quotes.live_stablecoins(store).drop("market_cap", "volume")
 
 
 def stream_anchor_correlation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

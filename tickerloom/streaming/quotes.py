@@ -16,13 +16,13 @@ from tickerloom.operators.skew import of_keys, reduce_chosen
 from tickerloom.runtime import cached, in_parallel
 from tickerloom.settings import ANCHOR, LOOKBACKS
 from tickerloom.sinks.current_rows import CurrentRows
-from tickerloom.sinks.store import Journal, Store
+from tickerloom.sinks.store import Journal, Store, Table
 from tickerloom.streaming.batches import start_updates
 
 CANDLES = "daily_candles"
 DRAWDOWNS = "live_drawdown"
 BREACHES = "rule_breaches"
-STABLECOIN_SUMMARY = "current_stablecoin_summary"
+STABLECOIN_SUMMARY = "live_stablecoin_summary"
 
 _QUOTE = ["asset", "date", "unix_ms", "row_id"]
 _DAY = ["asset", "date"]
@@ -68,11 +68,7 @@ def follow_breaches(
     when the stream starts, so that a batch reads only those on its own coins. They are not read at all while their
     ``rules_stamp`` is that of the last start.
     """
-    rules = store.keyed_table(_WATCHING)
-    noted = Location(store.spark, f"{rules.path}/stamp.txt")
-    if not (rules_stamp and noted.exists() and noted.read_text() == rules_stamp):
-        rules.overwrite(breaches.live_rules(anomaly_rules))
-        noted.publish(rules_stamp)
+    rules = _stored_by_asset(store, _WATCHING, breaches.live_rules(anomaly_rules), rules_stamp)
 
     def alert(breached: DataFrame) -> None:
         alerts = _alerts(store)
@@ -99,23 +95,39 @@ def live_alerts(store: Store) -> DataFrame:
 
 
 def follow_stablecoins(
-    store: Store, quotes: DataFrame, assets: DataFrame, anchor: str = ANCHOR, every: str | None = None
+    store: Store,
+    quotes: DataFrame,
+    assets: DataFrame,
+    anchor: str = ANCHOR,
+    every: str | None = None,
+    assets_stamp: str = "",
 ) -> StreamingQuery:
-    """Keep the latest supply metrics current. A coin's state is the edges of its last two dates."""
-    coins = lists.including(lists.stablecoins(assets), anchor)
+    """Keep the latest supply metrics current, in ``live_stablecoins``.
+
+    A coin's state is the edges of its last two dates. The coins to follow are stored when the stream starts, so that a
+    batch reads and writes only the rows of its own coins. ``assets`` is not read at all while its ``assets_stamp`` is
+    that of the last start.
+    """
+    basket = lists.including(lists.stablecoins(assets), anchor)
+    followed = _stored_by_asset(store, "followed_stablecoins", basket, assets_stamp and f"{assets_stamp} {anchor}")
 
     def last_two_dates(edges: DataFrame) -> DataFrame:
-        return supply.latest_dates(reduce_chosen(edges, coins, supply.merge_day_edges), count=2)
+        return supply.latest_dates(supply.merge_day_edges(edges), count=2)
 
     def update(batch: DataFrame) -> None:
-        state = store.summary_table("stablecoin_last_dates")
-        reached = state.fold(supply.as_day_edges(batch), last_two_dates)
-        summary = store.table(STABLECOIN_SUMMARY, state.partitioning)
-        summary.overwrite_partitions(supply.latest_dates(supply.metrics_of_day_edges(reached)))
+        state = store.journal("stablecoin_last_dates", last_two_dates, _DAY)
+        with cached(batch.select("asset").distinct()) as quoted, cached(followed.rows_of(quoted)) as coins:
+            state.append(reduce_chosen(supply.as_day_edges(batch), coins, supply.merge_day_edges))
+            metrics = supply.metrics_of_day_edges(state.read(coins))
+            CurrentRows(store, STABLECOIN_SUMMARY).put(supply.latest_dates(metrics))
 
     return start_updates(store, STABLECOIN_SUMMARY, quotes.select(*_QUOTE, *daily.QUOTE_VALUES), update, every)
 
 
+def live_stablecoins(store: Store) -> DataFrame:
+    return CurrentRows(store, STABLECOIN_SUMMARY).read()
+
+
 def follow_anchor_correlations(
     store: Store,
     quotes: DataFrame,
@@ -132,6 +144,16 @@ def live_anchor_correlations(store: Store) -> DataFrame:
     return incremental.stored_correlations(store)
 
 
+def _stored_by_asset(store: Store, name: str, rows: DataFrame, stamp: str) -> Table:
+    """A static input as a keyed table. It is written anew unless it has a stamp, and the same one as last time."""
+    table = store.keyed_table(name)
+    noted = Location(store.spark, f"{table.path}/stamp.txt")
+    if not (stamp and noted.exists() and noted.read_text() == stamp):
+        table.overwrite(rows)
+        noted.publish(stamp)
+    return table
+
+
 def _highs(store: Store) -> Journal:
     return store.journal("watched_highs", breaches.new_highs, _DAY)
 
