@@ -27,13 +27,13 @@ LOG = [
 ]
 
 
-def log_up_to(spark, store, last_day: int, rules: list[tuple] = RULES) -> list[tuple]:
+def log_up_to(spark, store, last_day: int, rules: list[tuple] = RULES, pulls: list[tuple] = PULLS) -> list[tuple]:
     def body(prices: list[float] | None) -> str:
         return "<html>" if prices is None else coin_body([[day * DAY_MS, price] for day, price in enumerate(prices)])
 
     landed = [
         (number, coin, datetime(2024, 1, day, 23, 59, 59), 200, body(prices))
-        for number, (day, coin, prices) in enumerate(PULLS)
+        for number, (day, coin, prices) in enumerate(pulls)
         if day <= last_day
     ]
     refresh = DailyRefresh(store, frame(spark, "anomaly_rules", rules))
@@ -70,4 +70,16 @@ def test_new_and_changed_rules_are_evaluated_on_coins_that_were_not_pulled(spark
     log_up_to(spark, store, 1)
     changed = [(*RULES[0], 0), (*RULES[2][:-1], 9.0), (4, "new", "history", "b", "price", False, 7.0)]
 
-    assert log_up_to(spark, store, 2, changed)[3:] == [(2, 1, 1.0, "cleared"), (2, 3, 8.0, "cleared"), (2, 4, 8.0, "raised")]
+    log = log_up_to(spark, store, 2, changed)
+
+    assert log[3:] == [(2, 1, 1.0, "cleared"), (2, 3, 8.0, "cleared"), (2, 4, 8.0, "raised")]
+
+
+def test_a_pull_that_lands_after_its_run_goes_into_the_next_even_across_a_stop(spark, store, monkeypatch):
+    log_up_to(spark, store, 1)
+    with_late = [*PULLS, (1, "b", [3.0]), (1, "c", None)]
+    with stopped_at(monkeypatch, STATUS_LOG):
+        log_up_to(spark, store, 2, pulls=with_late)
+
+    assert log_up_to(spark, store, 2, pulls=with_late) == [*LOG[:5], (2, 3, 3.0, "cleared")]
+    assert tuples(store.table("coin_pull_quarantine").read().select("asset")) == [("b",), ("c",)]

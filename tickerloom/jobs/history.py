@@ -18,7 +18,7 @@ from tickerloom.operators.skew import of_keys
 from tickerloom.runtime import checkpoint
 from tickerloom.sinks.store import SUMMARY_SHARE, Journal, Reduce, Store, Table
 from tickerloom.sources.coin_responses import as_history
-from tickerloom.sources.responses import IS_USABLE, PULL, latest_pulls, newer_pulls
+from tickerloom.sources.responses import IS_USABLE, PULL, latest_pulls, newer_pulls, payloads_beyond
 
 
 class Archive(NamedTuple):
@@ -73,10 +73,8 @@ class History:
         self.journal().append(rows.unionByName(pulls, allowMissingColumns=True))
 
     def unseen(self, payloads: DataFrame) -> DataFrame:
-        """The payloads that no refresh has recorded yet. Only their ids are compared."""
-        if not (log := self._pull_log()).exists():
-            return payloads
-        return of_keys(payloads, checkpoint(payloads.select("pull_id").join(log.rows_of(None), "pull_id", "left_anti")))
+        """The payloads that no refresh has recorded yet."""
+        return payloads_beyond(payloads, log.rows_of(None)) if (log := self._pull_log()).exists() else payloads
 
     def winning_pulls(self, verdicts: DataFrame) -> DataFrame:
         """Per asset, the latest of some classified pulls that is usable, if the table holds none as late."""

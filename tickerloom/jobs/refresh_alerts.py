@@ -16,7 +16,8 @@ from tickerloom.jobs.history import coin_history
 from tickerloom.operators import daily, drawdown, rules
 from tickerloom.operators.skew import of_keys
 from tickerloom.runtime import brief_checkpoint, checkpoint
-from tickerloom.sinks.store import Store
+from tickerloom.sinks.store import SUMMARY_SHARE, Store
+from tickerloom.sources.responses import payloads_beyond
 
 STATUS_LOG = "refresh_status_log"
 
@@ -36,6 +37,7 @@ class DailyRefresh:
         self._starting_status = store.table("refresh_starting_status")
         self._drawdowns = store.summary_table("refresh_drawdowns")
         self._log = store.table(STATUS_LOG, "unix_date(run_date)")
+        self._taken = store.journal("refresh_taken_pulls", lambda ids: ids.distinct(), ["pull_id"], SUMMARY_SHARE)
 
     def start(self, loaded: DataFrame) -> None:
         """Store the distinct loaded quotes, and every rule's status on them. Later calls do nothing."""
@@ -50,14 +52,20 @@ class DailyRefresh:
         """Do one run per UTC date of ``fetched_at`` after the last complete run, and return the whole status log.
 
         The log has a row per ``run_date`` and rule, whose ``alert_change`` is 'raised', 'cleared' or 'none'. Every step
-        of a run can be repeated, so a stopped one is simply done again. A complete one is never reopened, so land all
-        of a date's pulls before its run.
+        of a run can be repeated, so a stopped one is simply done again. A complete one is never reopened: a pull that
+        lands after its date's run goes into the next run.
         """
         last = max(map(date.fromisoformat, self._receipts.names("????-??-??")), default=None)
         waiting = payloads.where(_fetched_from(last + timedelta(1))) if last else payloads
-        for (run_date,) in sorted(waiting.select(F.col("fetched_at").cast("date")).distinct().collect()):
-            self._run(run_date, payloads, self._status_after(last))
+        run_dates = sorted(day for (day,) in waiting.select(F.col("fetched_at").cast("date")).distinct().collect())
+        for run_date in run_dates:
+            pulls = payloads.where(_fetched_from(run_date) & ~_fetched_from(run_date + timedelta(1)))
+            if last and run_date == run_dates[0]:
+                pulls = pulls.union(self._not_taken(payloads.where(~_fetched_from(run_date))))
+            self._run(run_date, pulls, self._status_after(last))
             (self._receipts / run_date.isoformat()).create("")
+            # Noted last: a stop before this only makes the next run take the same pulls again.
+            self._taken.append(pulls.select("pull_id"))
             last = run_date
         if self._log.exists():
             return self._log.read()
@@ -69,11 +77,13 @@ class DailyRefresh:
             return self._starting_status.read()
         return self._log.read(near=self.store.spark.range(1, numPartitions=1).select(F.lit(run_date).alias("run_date")))
 
-    def _run(self, run_date: date, payloads: DataFrame, before: DataFrame) -> None:
-        is_own = _fetched_from(run_date) & ~_fetched_from(run_date + timedelta(1))
-        ingest.append_coin_pulls(self.history, payloads.where(is_own))
-        appended = self.history.journal().rows_of(payloads.where(is_own).select("asset"))
-        replaced = checkpoint(appended.where(is_own & F.isnull("unix_ms")).select("asset"))
+    def _not_taken(self, payloads: DataFrame) -> DataFrame:
+        return payloads_beyond(payloads, self._taken.rows_of(None)) if self._taken.exists() else payloads
+
+    def _run(self, run_date: date, pulls: DataFrame, before: DataFrame) -> None:
+        ingest.append_coin_pulls(self.history, pulls)
+        appended = self.history.journal().rows_of(pulls.select("asset")).where("unix_ms IS NULL")
+        replaced = checkpoint(appended.join(pulls, "pull_id", "left_semi").select("asset"))
 
         settled, open_rules = self._split_rules(before, replaced)
         needed = checkpoint(open_rules.where("feed = 'history'").select("asset").union(replaced).distinct())

@@ -33,7 +33,8 @@ def daily_refresh_alerts(spark: SparkSession, data_dir: str, output: str | None
     """Refresh the coins once for each date on which pulls landed, and log what every run did to the alerts.
 
     One row per run and rule: its level after the run, and whether the run raised or cleared its alert. A run touches
-    only the coins pulled that day. Called again with the same ``output``, it adds only the dates that are new.
+    only the coins pulled that day. Called again with the same ``output``, it adds only the dates that are new. A pull
+    that lands after its date's run goes into the next run.
     """
     read = Inputs(spark, data_dir).table
     refresh = DailyRefresh(Store.open(spark, output), read("anomaly_rules"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import utc_time
-from tickerloom.operators.skew import reduce_chosen
+from tickerloom.operators.skew import of_keys, reduce_chosen
 from tickerloom.runtime import checkpoint
 from tickerloom.sources.folders import UNREADABLE, path_below, tolerant_reader
 
@@ -105,3 +105,8 @@ def newer_pulls(pulls: DataFrame, known: DataFrame) -> DataFrame:
 def payloads_of(payloads: DataFrame, pulls: DataFrame) -> DataFrame:
     """One payload row for each of the given pulls. Other bodies are thinned out before copies are merged."""
     return reduce_chosen(payloads, pulls.select("pull_id"), lambda chosen: chosen.dropDuplicates(["pull_id"]))
+
+
+def payloads_beyond(payloads: DataFrame, known: DataFrame) -> DataFrame:
+    """The payload rows of all but the ``known`` pulls. Only their ids are compared."""
+    return of_keys(payloads, checkpoint(payloads.select("pull_id").join(known, "pull_id", "left_anti")))
