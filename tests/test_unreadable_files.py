@@ -4,11 +4,15 @@ import os
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from tests.odd_market import coin_body
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, bytes_moved, tuples
 from tickerloom.cli import main
 from tickerloom.files import Location
 from tickerloom.jobs import ingest
+from tickerloom.runtime import checkpoint
+from tickerloom.sources.history_files import folder_lines
 from tickerloom.sources.responses import read_landed_responses
 
 
@@ -80,3 +84,42 @@ def test_an_unreadable_response_is_quarantined_and_taken_in_once_it_can_be_read(
     assert prices_after_a_flip() == [("sound", 1.0)]
     assert tuples(store.table("coin_pull_quarantine").read().select("asset", "reason")) == [(".damaged", "unreadable")]
     assert prices_after_a_flip() == [(".damaged", 2.0), ("sound", 1.0)]
+
+
+def fail_once(monkeypatch, module: str, path: Path) -> None:
+    """Damage a file until a module of ``sources`` has stored its first attempt."""
+
+    def store_and_mend(rows):
+        stored = checkpoint(rows)
+        flip_a_bit(path, 0.5)
+        monkeypatch.setattr(f"tickerloom.sources.{module}.checkpoint", checkpoint)
+        return stored
+
+    flip_a_bit(path, 0.5)
+    monkeypatch.setattr(f"tickerloom.sources.{module}.checkpoint", store_and_mend)
+
+
+def test_a_history_file_that_fails_once_is_read_again_and_no_other_is(spark, tmp_path, monkeypatch):
+    lines = [f"{number},1,2,3,1970-01-01 00:00:00" for number in range(10_000)]
+    shaky = write_with_checksum(spark, tmp_path / "coin_history_24h_shaky 5%+.csv", "\n".join(lines))
+    large = write_with_checksum(spark, tmp_path / "coin_history_24h_large.csv", ("0" * 999 + "\n") * 5_000)
+    fail_once(monkeypatch, "history_files", shaky)
+    loaded = []
+
+    read, _ = bytes_moved(spark, lambda: loaded.append(folder_lines(spark, str(tmp_path), "coin")))
+
+    assert_same_rows(loaded[0].where("asset != 'large'").select("line_no", "line"), list(enumerate(lines, 1)))
+    assert large.stat().st_size < read < 1.5 * large.stat().st_size
+
+
+@pytest.mark.parametrize("one_slot", [False, True])
+def test_a_response_that_fails_once_comes_once(spark, tmp_path, monkeypatch, one_slot):
+    paths = {name: write_with_checksum(spark, tmp_path / name / "pull.json", "{}") for name in ("lost", "shaky", "sound")}
+    flip_a_bit(paths["lost"], 0)
+    fail_once(monkeypatch, "responses", paths["shaky"])
+    if one_slot:
+        monkeypatch.setattr("tickerloom.sources.folders._SLOT", "0")
+
+    pulls = read_landed_responses(spark, str(tmp_path)).select("asset", "body", "unreadable")
+
+    assert tuples(pulls) == [("lost", None, True), ("shaky", "{}", False), ("sound", "{}", False)]

@@ -1,19 +1,26 @@
 """Reading a folder so that a file whose read fails costs only itself.
 
 Spark can pass over such a file, but says nothing of it and keeps the rows that it read up to the failure. So the
-readers built on this module hold what they got against the folder's listing.
+readers built on this module hold what they got against the folder's listing. Nor does Spark repeat a task that has
+passed over a failure, so ``read_with_retries`` gives the files that failed further attempts.
 """
 
 import re
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.files import Location
+from tickerloom.operators.skew import of_keys
 from tickerloom.runtime import small_table
 
 UNREADABLE = "unreadable"
+READ_ATTEMPTS = 3
+
+# Failed files are named to a scan by these slots, which bound the filter however many files fail.
+_SLOT = "pmod(xxhash64(file_path), 65536)"
 
 _SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
 
@@ -39,3 +46,19 @@ def listed_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     named = small_table(spark, url=pa.array(files.inputFiles(), "string")).withColumn("length", F.lit(0))
     paths = sized.unionByName(named).groupBy(path_below(spark, folder, "url").alias("file_path"))
     return paths.agg(F.max("length").alias("size"))
+
+
+def read_with_retries(read: Callable[[Column], tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Each file's rows from the first attempt that got all of it, and one row for each file that failed every time.
+
+    ``read`` takes a condition on ``file_path`` and reads the files that meet it. It returns the rows of those that
+    it got whole, and a row for each of the others. Both have a ``file_path``, and neither may open a file again.
+    """
+    rows, failed = read(F.lit(True))
+    for _ in range(READ_ATTEMPTS - 1):
+        if not (slots := [str(slot) for (slot,) in failed.selectExpr(_SLOT).distinct().collect()]):
+            break
+        wanted = failed.select("file_path")
+        recovered, failed = (of_keys(part, wanted) for part in read(F.expr(f"{_SLOT} IN ({', '.join(slots)})")))
+        rows = rows.union(recovered)
+    return rows.unionByName(failed, allowMissingColumns=True)

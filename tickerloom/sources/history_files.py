@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickerloom.files import Location
 from tickerloom.functions import file_names, text
 from tickerloom.runtime import checkpoint
-from tickerloom.sources.folders import UNREADABLE, listed_files, path_below, tolerant_reader
+from tickerloom.sources.folders import UNREADABLE, listed_files, path_below, read_with_retries, tolerant_reader
 
 MARKETS = ("coin", "stock")
 FOLDER = "data/{market}_histories"
@@ -68,11 +68,17 @@ def folder_lines(spark: SparkSession, folder: str, market: str | None = None) ->
     """Lines of the files ``<market>_history_24h_<asset>.csv`` anywhere below a folder, or of every file there.
 
     Large files are read in splits by many tasks. A line's number is its place within its split plus the number of
-    lines in the splits before. A file whose lines do not add up to its size failed in some split: it is unreadable,
-    and none of its lines count. Stray files are never opened.
+    lines in the splits before. A file whose lines do not add up to its size failed in some split, and is read again.
+    If it fails every time it is unreadable, and none of its lines count. Stray files are never opened.
     """
     files = with_asset(listed_files(spark, folder, file_pattern(market) if market else "*"), folder)
     scanned = tolerant_reader(spark, file_pattern(market or "{coin,stock}")).text(folder, lineSep="\n")
+    named = scanned.withColumn("file_path", path_below(spark, folder))
+    return read_with_retries(lambda chosen: _read_lines(named.where(chosen), files.where(chosen), folder))
+
+
+def _read_lines(scanned: DataFrame, files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """One attempt at some listed files: the rows of all but the unreadable ones, and the rows of those."""
     lines = checkpoint(
         scanned.select(
             F.expr("_metadata.file_path AS url"),
@@ -94,7 +100,7 @@ def folder_lines(spark: SparkSession, folder: str, market: str | None = None) ->
             F.max("serial").alias("last_serial"),
             F.min_by("line", "serial").alias("first_line"),
         )
-        .withColumn("file_path", path_below(spark, folder, "url"))
+        .withColumn("file_path", path_below(files.sparkSession, folder, "url"))
         .join(files, "file_path", "right")
         .select(
             *_FILE,
@@ -108,7 +114,8 @@ def folder_lines(spark: SparkSession, folder: str, market: str | None = None) ->
     flawed = splits.where("flaw IS NOT NULL").selectExpr(*_FILE, "flaw", "1L AS line_no").distinct()
     sound = lines.join(splits.where("flaw IS NULL"), ["url", "split"])
     numbered = sound.selectExpr(*_FILE, "flaw", "header", "serial + offset AS line_no", "line")
-    return numbered.unionByName(flawed, allowMissingColumns=True)
+    has_failed = F.col("flaw") == UNREADABLE
+    return numbered.unionByName(flawed.where(~has_failed), allowMissingColumns=True), flawed.where(has_failed)
 
 
 def file_shapes(lines: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import utc_time
 from tickerloom.operators.skew import of_keys, reduce_chosen
 from tickerloom.runtime import checkpoint
-from tickerloom.sources.folders import UNREADABLE, path_below, tolerant_reader
+from tickerloom.sources.folders import UNREADABLE, path_below, read_with_retries, tolerant_reader
 
 USABLE = "usable"
 IS_USABLE = f"status = '{USABLE}'"
@@ -28,21 +28,25 @@ _STRICT_JSON = """map(
 def read_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Read files ``<folder>/<asset>/<any name>.json`` as rows of a payload table.
 
-    A file's modification time is the time of its pull. A file whose read fails is a pull without a body that is marked
-    ``unreadable``. That pull has an id of its own, so the file still counts as new once it can be read.
+    A file's modification time is the time of its pull. A file whose read fails every time is a pull without a body that
+    is marked ``unreadable``. That pull has an id of its own, so the file still counts as new once it can be read.
     """
     files = tolerant_reader(spark, "*.json").format("binaryFile").load(f"{folder}/*")
-    landed = files.where(F.size(F.split(path_below(spark, folder), "/")) == 2).select(
+    landed = files.withColumn("file_path", path_below(spark, folder)).where("size(split(file_path, '/')) = 2").select(
+        "file_path",
         F.xxhash64("path", "modificationTime").alias("pull_id"),
         F.element_at(F.split("path", "/"), -2).alias("asset"),
         utc_time("unix_millis(modificationTime)").alias("fetched_at"),
         F.lit(None).cast("int").alias("http_status"),
         F.col("content").cast("string").alias("body"),
     )
-    read = checkpoint(landed.withColumn(UNREADABLE, F.lit(False)))
-    lost = landed.drop("body").join(read, "pull_id", "left_anti")
-    failed = lost.withColumns({"pull_id": F.xxhash64("pull_id"), UNREADABLE: F.lit(True)})
-    return read.unionByName(failed, allowMissingColumns=True)
+
+    def attempt(chosen: Column) -> tuple[DataFrame, DataFrame]:
+        read = checkpoint(landed.where(chosen).withColumn(UNREADABLE, F.lit(False)))
+        lost = landed.where(chosen).drop("body").join(read, "pull_id", "left_anti")
+        return read, lost.withColumns({"pull_id": F.xxhash64("pull_id"), UNREADABLE: F.lit(True)})
+
+    return read_with_retries(attempt).drop("file_path")
 
 
 def _parse_enveloped(body: str, fields: str) -> str:
