@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.functions.times import HOUR_MS
 from tickerloom.operators.daily import QUOTE_VALUES, whole_quote
+from tickerloom.operators.ranking import ROWS_PER_TASK, split_crowded_blocks
 from tickerloom.operators.skew import thinned
 from tickerloom.runtime import checkpoint
 
-_HOUR_MS = 3_600_000
-
 
 def last_quotes(quotes: DataFrame) -> DataFrame:
     """The values of each coin's last quote. Copies do not matter here, so quotes combine before the shuffle."""
@@ -16,37 +16,41 @@ def last_quotes(quotes: DataFrame) -> DataFrame:
     return latest.select("asset", *(f"last.{name}" for name in QUOTE_VALUES))
 
 
-def numbered_quotes(quotes: DataFrame) -> DataFrame:
-    """Each distinct quote with its ``hour``, and its ``place`` among its coin's quotes of that hour, in one shuffle."""
-    timed = quotes.selectExpr("asset", f"unix_ms DIV {_HOUR_MS} AS hour", "unix_ms", "row_id", *QUOTE_VALUES)
-    place = F.row_number().over(Window.partitionBy("asset", "hour").orderBy("unix_ms", "row_id")).cast("bigint") - 1
-    return timed.repartition("asset", "hour").distinct().select("asset", "hour", place.alias("place"), *QUOTE_VALUES)
+def numbered_quotes(quotes: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Each distinct quote with its ``block`` of time, and its ``place`` among its coin's quotes there, in one shuffle.
+
+    A block is an hour. Only an hour that is too crowded for a task is first sorted into smaller blocks.
+    """
+    hours = quotes.selectExpr("asset", f"unix_ms DIV {HOUR_MS} AS block", "unix_ms", "row_id", *QUOTE_VALUES)
+    timed = split_crowded_blocks(hours, "asset", "block", ["unix_ms", "row_id"], rows_per_task)
+    place = F.row_number().over(Window.partitionBy("asset", "block").orderBy("unix_ms", "row_id")).cast("bigint") - 1
+    return timed.repartition("asset", "block").distinct().select("asset", "block", place.alias("place"), *QUOTE_VALUES)
 
 
 def quotes_at(numbered: DataFrame, positions: DataFrame) -> DataFrame:
     """For each distinct (asset, row_index), the values of the coin's quote at that place in time order.
 
-    A negative index counts from the end. Quote counts tell in which hour each place falls. A coin's places are cut
-    into as many bands as it has hours, so a position meets only the hours of its own band.
+    A negative index counts from the end. Quote counts tell in which block each place falls. A coin's places are cut
+    into as many bands as it has blocks, so a position meets only the blocks of its own band.
     """
     coin = Window.partitionBy("asset")
-    hours = numbered.groupBy("asset", "hour").count().withColumns(
+    blocks = numbered.groupBy("asset", "block").count().withColumns(
         {
-            "start": F.sum("count").over(coin.orderBy("hour")) - F.col("count"),
+            "start": F.sum("count").over(coin.orderBy("block")) - F.col("count"),
             "total": F.sum("count").over(coin),
             "width": F.ceil(F.avg("count").over(coin)),
         }
     )
-    banded = hours.selectExpr(
-        "asset", "hour", "start", "count", "explode(sequence(start DIV width, (start + count - 1) DIV width)) AS band"
+    banded = blocks.selectExpr(
+        "asset", "block", "start", "count", "explode(sequence(start DIV width, (start + count - 1) DIV width)) AS band"
     )
     located = checkpoint(
-        positions.join(hours.where("start = 0").select("asset", "total", "width"), "asset")
+        positions.join(blocks.where("start = 0").select("asset", "total", "width"), "asset")
         .withColumn("position", F.expr("row_index + IF(row_index < 0, total, 0)"))
         .withColumn("band", F.expr("position DIV width"))
         .join(banded, ["asset", "band"])
         .where("position >= start AND position < start + count")
-        .selectExpr("asset", "hour", "position - start AS place", "row_index")
+        .selectExpr("asset", "block", "position - start AS place", "row_index")
     )
-    key = ["asset", "hour", "place"]
+    key = ["asset", "block", "place"]
     return located.join(thinned(numbered, located.select(*key)), key).select("asset", "row_index", *QUOTE_VALUES)

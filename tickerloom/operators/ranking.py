@@ -14,6 +14,9 @@ from tickerloom.runtime import checkpoint
 
 ROWS_PER_TASK = 100_000
 
+# The size of a block is estimated from this many rows for each task's worth.
+_SAMPLED_PER_TASK = 100
+
 # How the totals of two runs of rows, of which either may be null, make the total of both.
 _TOGETHER = {"min": F.least, "max": F.greatest, "sum": lambda one, other: F.coalesce(one + other, one, other)}
 
@@ -74,6 +77,28 @@ def running_totals(
     return sliced.withColumns(so_far(piece, order)).join(before, piece, "left").withColumns(whole).select(*rows.columns)
 
 
+def split_crowded_blocks(
+    rows: DataFrame, key: str, block: str, order: list[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Cut up each block of a key that holds more than ``rows_per_task`` rows, and more than an average task gets.
+
+    ``block`` is a number that rises along ``order``, such as the hour of a time, and still does afterwards. A null one
+    stays null. Rows that tie in the order are copies, of which a crowded block keeps one. Only crowded blocks are
+    sorted and stored. A sample finds them, so it decides how the work is spread and nothing else.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    name, share = F.xxhash64(key, block), min(_SAMPLED_PER_TASK / rows_per_task, 1.0)
+    sampled = rows.dropna(subset=block).select(name.alias("name")).sample(share, seed=0)
+    sizes = sampled.groupBy("name").count().where(F.col("count") > share * rows_per_task)
+    largest = sizes.orderBy(F.desc("count")).take(tasks)
+    average = sampled.count() / tasks if largest else 0
+    if not (crowded := [crowd for crowd, size in largest if size > average]):
+        return rows
+    calm = rows.where(~name.isin(crowded)).withColumn(block, F.col(block) * tasks)
+    sliced = _slice(rows.where(name.isin(crowded)).dropDuplicates([key, *order]), [key, *order])
+    return calm.union(sliced.withColumn(block, F.col(block) * tasks + F.col("slice")).drop("slice"))
+
+
 def _number_in_task(rows: DataFrame, group: list[str], order: list[Column | str]) -> DataFrame:
     whole = Window.partitionBy(*group)
     position = (F.row_number().over(whole.orderBy(*order)) - 1).cast("bigint")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.times import HOUR_MS
 from tickerloom.operators import daily, drawdown
-from tickerloom.operators.ranking import ROWS_PER_TASK
+from tickerloom.operators.ranking import ROWS_PER_TASK, split_crowded_blocks
 from tickerloom.operators.skew import hot_keys
 
 _IN_BLOCK = "OVER (PARTITION BY asset, block ORDER BY unix_ms, row_id)"
@@ -19,15 +19,16 @@ def mark_spikes(coin_history: DataFrame, factor: float = 10.0, rows_per_task: in
     price never are.
 
     Rows are shuffled once. A coin with more than ``rows_per_task`` rows is cut into blocks of an hour, and each
-    block is told the prices just outside it.
+    block is told the prices just outside it. Only an hour that is too crowded for a task is sorted into smaller blocks.
     """
     usable_price = "IF(price > 0 AND price < double('inf'), price, NULL) AS level"
     quotes = coin_history.selectExpr("asset", "unix_ms", "row_id", usable_price, "struct(*) AS row")
-    blocks = quotes.join(hot_keys(quotes, "asset", rows_per_task), "asset", "left").withColumn(
-        "block", F.expr(f"nvl2(salts, unix_ms DIV {HOUR_MS}, 0)")
+    hours = quotes.join(hot_keys(quotes, "asset", rows_per_task), "asset", "left").withColumn(
+        "block", F.expr(f"nvl2(salts, unix_ms DIV {HOUR_MS}, NULL)")
     )
+    blocks = split_crowded_blocks(hours, "asset", "block", ["unix_ms", "row_id"], rows_per_task)
     distinct = blocks.repartition("asset", "block").dropDuplicates(["asset", "block", "unix_ms", "row_id"])
-    flanked = distinct.join(_outer_levels(blocks.where("salts IS NOT NULL")), ["asset", "block"], "left").selectExpr(
+    flanked = distinct.join(_outer_levels(blocks.where("block IS NOT NULL")), ["asset", "block"], "left").selectExpr(
         "row",
         "level",
         f"coalesce(lag(level) IGNORE NULLS {_IN_BLOCK}, before_block) AS before",
