@@ -26,7 +26,7 @@ from tickerloom.files import Location
 from tickerloom.llm.arrays import from_binary, opens_run, runs_of, to_binary
 from tickerloom.llm.frames import shuffle_partitions
 from tickerloom.llm.suffix_arrays import ORIGIN, SPAN, Excerpts, LevelFamily, SuffixArray, Windows, hashes_at
-from tickerloom.runtime import checkpoint, release_shuffles
+from tickerloom.runtime import checkpoint, prompt_shuffle_cleanup
 from tickerloom.task_files import create_file, map_file
 
 SUFFIXES_PER_SHARD = 1 << 18
@@ -75,10 +75,9 @@ def remove_repeated_passages(
     """
     texts = _indexed_texts(docs)
     sharding = _plan_shards(texts, min_length, shard_size)
-    found = []
-    for number in range(passes):
-        found.append(checkpoint(_scan(_route(texts, sharding, number, passes), sharding, passes)))
-        release_shuffles(docs.sparkSession)
+    scans = (_scan(_route(texts, sharding, number, passes), sharding, passes) for number in range(passes))
+    with prompt_shuffle_cleanup(docs.sparkSession):
+        found = [checkpoint(scan) for scan in scans]
     return cut_spans(docs, reduce(DataFrame.union, found))
 
 
