@@ -19,7 +19,7 @@ from tickerloom.llm.personal_data import mask_personal_data
 from tickerloom.llm.quality import drop_low_quality
 from tickerloom.llm.queries import PACKED_END_ID, SEQUENCE_LENGTH
 from tickerloom.llm.tokens import tokenizer_file
-from tickerloom.runtime import build_session, release_shuffles, temporary_folder
+from tickerloom.runtime import build_session, prompt_shuffle_cleanup, temporary_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,8 +79,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     folder = output or temporary_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        release_shuffles(spark)
+        with prompt_shuffle_cleanup(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 

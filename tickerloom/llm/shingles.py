@@ -22,7 +22,7 @@ from tickerloom.llm.census import REPORTS, Census
 from tickerloom.llm.chunks import pack_chunks, unpack_chunk
 from tickerloom.llm.frames import row_key, whole_text
 from tickerloom.llm.parcels import FAN_OUT
-from tickerloom.runtime import brief_checkpoint, release_shuffles
+from tickerloom.runtime import brief_checkpoint, prompt_shuffle_cleanup
 
 _CHUNKS_PER_BUCKET = 2
 
@@ -71,13 +71,12 @@ def ordered_sets(
         return _order(unpack_chunk(chunk["rows"][0]), replies, words_per_shingle, threshold)
 
     with ExitStack() as scratch:
-        with brief_checkpoint(pack_chunks(texts, chunk_bytes)) as chunks:
+        with prompt_shuffle_cleanup(docs.sparkSession), brief_checkpoint(pack_chunks(texts, chunk_bytes)) as chunks:
             text_bytes = chunks.agg(F.sum("text_bytes")).first()[0] or 0
             census = Census(text_bytes // (_CHUNKS_PER_BUCKET * chunk_bytes) + 1, fan_out)
             replies = census.replies(chunks.mapInArrow(report, REPORTS))
             ordered = chunks.groupBy("chunk").cogroup(replies.groupBy("sender")).applyInArrow(order, _SETS)
             sets = scratch.enter_context(brief_checkpoint(ordered))
-        release_shuffles(docs.sparkSession)
         yield sets
 
 
