@@ -1,8 +1,6 @@
 """Session set-up, shared scratch space and concurrent actions."""
 
-import gc
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -89,20 +87,6 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Free the disk that finished steps' shuffles take, which Spark does only after a garbage collection."""
-    gc.collect()
-
-    def collect() -> None:
-        with suppress(Py4JError, OSError):
-            spark._jvm.System.gc()
-
-    # Python tells the JVM about the plans it has dropped only once a second.
-    timer = threading.Timer(1.5, collect)
-    timer.daemon = True
-    timer.start()
-
-
 def on_all_cores(stored: DataFrame) -> DataFrame:
     """Deal out a scan that has far fewer splits than there are cores, before costly work on each row."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
