@@ -114,7 +114,8 @@ def test_a_history_file_that_fails_once_is_read_again_and_no_other_is(spark, tmp
 
 @pytest.mark.parametrize("one_slot", [False, True])
 def test_a_response_that_fails_once_comes_once(spark, tmp_path, monkeypatch, one_slot):
-    paths = {name: write_with_checksum(spark, tmp_path / name / "pull.json", "{}") for name in ("lost", "shaky", "sound")}
+    assets = ("lost", "shaky", "sound")
+    paths = {asset: write_with_checksum(spark, tmp_path / asset / "pull.json", "{}") for asset in assets}
     flip_a_bit(paths["lost"], 0)
     fail_once(monkeypatch, "responses", paths["shaky"])
     if one_slot:
