@@ -79,3 +79,32 @@ def small_splits(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.fixture
+def one_task(spark):
+    """Send all rows of a shuffle to one task, as full as one of a large table."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.fixture
+def light_batches(spark, one_task, monkeypatch):
+    """Fail any job that hands Python an Arrow batch of more than 1 MB, when batches have 500 rows."""
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def weighed(batch):
+        if batch.nbytes > 1 << 20:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes reached Python.")
+        return batch
+
+    def watched(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: work(map(weighed, batches)), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

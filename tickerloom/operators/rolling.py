@@ -1,19 +1,18 @@
 """Long sliding frames and recurrences along each asset's dates.
 
 Spark evaluates a sliding frame anew for every row, one value at a time, which dominates the whole
-job when a frame has 90 rows. Here each asset's daily values are packed and handed to NumPy.
+job when a frame has 90 rows. Here each asset's daily values are handed to NumPy.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.daily import per_asset
-
 
 def along_dates(
     daily: DataFrame, inputs: Sequence[str], outputs: Sequence[str], compute: Callable[..., Sequence[np.ndarray]]
@@ -22,24 +21,38 @@ def along_dates(
 
     ``compute`` gets one asset's input columns, oldest first, and returns its output columns.
     Null and NaN stand for each other.
+
+    Days travel as plain rows, so Python holds one Arrow batch and one asset's calendar, however large the task is.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            dates, lengths = batch["date"].flatten(), batch["date"].value_lengths().to_numpy()
-            owners = np.repeat(np.arange(len(lengths)), lengths)
-            order = np.argsort((owners << 32) + dates.cast(pa.int32()).to_numpy(), kind="stable")
-            values = np.stack([batch[name].flatten().to_numpy()[order] for name in inputs])
-            offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-            results = np.hstack([compute(*own) for own in np.hsplit(values, offsets[1:-1])])
-            flat = [dates.take(order), *(pa.array(result, mask=np.isnan(result)) for result in results)]
-            packed = [pa.ListArray.from_arrays(offsets, column) for column in flat]
-            yield pa.record_batch([batch["asset"], *packed], names=["asset", "date", *outputs])
-
-    schema = ", ".join(["asset STRING, date ARRAY<DATE>", *(f"{name} ARRAY<DOUBLE>" for name in outputs)])
-    arrays = [F.expr(f"collect_list(coalesce({name}, double('NaN'))) AS {name}") for name in inputs]
-    assets = per_asset(daily).agg(F.collect_list("date").alias("date"), *arrays)
-    return assets.mapInArrow(run, schema).select("asset", F.inline(F.arrays_zip("date", *outputs)))
+        for batch in _whole_assets(batches):
+            values = np.stack([batch[name].to_numpy() for name in inputs])
+            results = np.hstack([compute(*own) for own in np.hsplit(values, _asset_borders(batch))])
+            columns = [pa.array(result, pa.float64(), mask=np.isnan(result)) for result in results]
+            yield pa.record_batch([batch["asset"], batch["date"], *columns], names=["asset", "date", *outputs])
+
+    schema = ", ".join(["asset STRING, date DATE", *(f"{name} DOUBLE" for name in outputs)])
+    numbers = [F.expr(f"coalesce({name}, double('NaN')) AS {name}") for name in inputs]
+    ordered = daily.select("asset", "date", *numbers).repartition("asset").sortWithinPartitions("asset", "date")
+    return ordered.mapInArrow(run, schema)
+
+
+def _asset_borders(batch: pa.RecordBatch) -> np.ndarray:
+    """The rows at which another asset begins."""
+    return pc.run_end_encode(batch["asset"]).run_ends.to_numpy()[:-1]
+
+
+def _whole_assets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by asset anew, so that no asset spans two of them."""
+    unfinished = []
+    for batch in batches:
+        if batch.num_rows:
+            (rows,) = pa.Table.from_batches([*unfinished, batch]).combine_chunks().to_batches()
+            if last := _asset_borders(rows).max(initial=0):
+                yield rows.slice(0, last)
+            unfinished = [rows.slice(last)]
+    yield from unfinished
 
 
 def lagged(values: np.ndarray, rows: int = 1) -> np.ndarray:
