@@ -22,3 +22,9 @@ def test_volatility_is_forecast_from_light_batches(spark, store):
     scored = forecasts.forecast_volatility(store.table("model"), daily_values(spark, "rate_of_return"), CUTOFF)
 
     assert scored.where("predicted >= 0").count() == ASSETS * (SCORED - 7)
+
+
+def test_volume_is_forecast_from_light_batches(spark, store):
+    scored = forecasts.forecast_volume(store.table("model"), daily_values(spark, "volume"), CUTOFF)
+
+    assert scored.where("abs(predicted) < 10").count() == ASSETS * SCORED
