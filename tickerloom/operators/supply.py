@@ -72,13 +72,13 @@ def wide_titles(assets: Sequence[str]) -> dict[str, str]:
     }
 
 
-def keyword_cells(aligned: DataFrame) -> DataFrame:
-    """The cells of the keyword sheets, one per row, so that any number of coins fits.
+def keyword_cells(aligned: DataFrame, names: Sequence[str] = tuple(KEYWORD_SHEETS)) -> DataFrame:
+    """The cells of the named keyword sheets, one per row, so that any number of coins fits.
 
     The keyword may stand anywhere in a title, even inside the coin's name.
     """
     endings = F.create_map(*[part for name, end in TITLE_ENDINGS.items() for part in (F.lit(end), F.col(name))])
-    sheets = F.create_map(*[F.lit(text) for entry in KEYWORD_SHEETS.items() for text in entry])
+    sheets = F.create_map(*[F.lit(text) for name in names for text in (name, KEYWORD_SHEETS[name])])
     return (
         aligned.select("asset", "date", F.explode(endings).alias("ending", "cell_value"))
         .withColumn("column_name", F.concat_ws("-", "asset", "ending"))

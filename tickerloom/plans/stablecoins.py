@@ -6,6 +6,7 @@ from tickerloom.jobs import pages
 from tickerloom.operators import alignment, daily, supply
 from tickerloom.operators.reshape import column_names, spread
 from tickerloom.plans.inputs import Inputs
+from tickerloom.runtime import checkpoint
 from tickerloom.settings import ANCHOR
 from tickerloom.sinks.store import Store
 
@@ -45,8 +46,9 @@ def stablecoin_keyword_sheets(spark: SparkSession, data_dir: str, output: str |
     """
     inputs = Inputs(spark, data_dir)
     metrics = inputs.of_stablecoins(supply.supply_metrics, with_anchor=True)
-    cells = supply.keyword_cells(alignment.align(metrics, alignment.anchor_dates(inputs.quotes(), ANCHOR)))
-    return Store.open(spark, output).table("stablecoin_keyword_sheets", partitioning="sheet").overwrite(cells)
+    aligned = checkpoint(alignment.align(metrics, alignment.anchor_dates(inputs.quotes(), ANCHOR)))
+    sheets = {name: supply.keyword_cells(aligned, [name]) for name in supply.KEYWORD_SHEETS}
+    return Store.open(spark, output).table("stablecoin_keyword_sheets", partitioning="sheet").overwrite_each(sheets)
 
 
 def coin_supply_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

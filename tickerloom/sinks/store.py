@@ -173,10 +173,14 @@ class Partitioned(Output):
             return {_WHOLE}
         return {str(part) for (part,) in rows.select(self.partition).distinct().collect()}
 
+    def _write_folder(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.sortWithinPartitions(*self.order).write.options(**SORTED_FILES) if self.order else rows.write
+        writer.parquet(f"{self.path}/{folder}")
+
     def _write_files(self, rows: DataFrame, folder: str) -> Parts:
         target, options = f"{self.path}/{folder}", SORTED_FILES if self.order else {}
         if not self.partitioning:
-            (rows.sortWithinPartitions(*self.order) if self.order else rows).write.options(**options).parquet(target)
+            self._write_folder(rows, folder)
             return {_WHOLE: [folder]}
         # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
         placed = rows.withColumn(_PART, self.partition).hint("rebalance", _PART)
@@ -224,6 +228,18 @@ class Table(Partitioned):
             table._commit_parts(plain, parts)
         return self.read().withColumn(flag, F.lit(False)).union(aside.read().withColumn(flag, F.lit(True)))
 
+    def overwrite_each(self, partitions: dict[str, DataFrame]) -> DataFrame:
+        """Replace the whole table by partitions whose rows come apart already, each under its value.
+
+        Rows stream straight to their files. Parting them would take a shuffle, and a sort in every writing task.
+        """
+        folder = self._new_folder()
+        parts = {name: [f"{folder}/{_PART}={name}"] for name in partitions}
+        writes = [partial(self._write_folder, rows, *parts[name]) for name, rows in partitions.items()]
+        in_parallel(self.spark, *writes)
+        self._commit_parts(next(iter(partitions.values())), parts)
+        return self.read()
+
     def overwrite_partitions(self, rows: DataFrame) -> DataFrame:
         """Replace the partitions for which there are new rows."""
         return self._write(rows, lambda written: {**self._state.get("parts", {}), **written})
