@@ -2,8 +2,10 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,9 @@ from tickerloom.sources.folders import path_below
 from tickerloom.sources.history_files import file_pattern, with_asset
 from tickerloom.task_files import create_file
 
+# An Arrow batch holds 10,000 rows by default, so blocks of this size reach the writing task some 10 MB at a time.
+_BLOCK_BYTES = 1 << 10
+
 
 @dataclass(frozen=True)
 class AssetFiles:
@@ -35,8 +40,10 @@ class AssetFiles:
         order = ["asset", *self.order_by]
         ordered = self.rows.distinct().repartitionByRange(*order).sortWithinPartitions(*order)
         lines = ordered.select(*order, F.to_csv(F.struct(*self.columns.values()), CSV_OPTIONS).alias("text"))
-        blocks = lines.mapInArrow(_join_lines, lines.schema)
-        write_asset_lines(blocks, self.rows, path, self.market, self.order_by, header=",".join(self.columns))
+        blocks = lines.mapInArrow(partial(_join_lines, block_bytes=_BLOCK_BYTES), lines.schema)
+        # Rows that tie in the order share a range, within which the serial keeps their blocks in turn.
+        numbered, header = blocks.withColumn("serial", F.monotonically_increasing_id()), ",".join(self.columns)
+        write_asset_lines(numbered, self.rows, path, self.market, [*self.order_by, "serial"], header)
 
 
 def write_asset_lines(
@@ -72,10 +79,17 @@ def write_asset_lines(
     ordered.mapInArrow(write_files, "name STRING").write.format("noop").mode("append").save()
 
 
-def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Make one row of each run of an asset's lines: its first row, with the ``text`` of them all."""
+def _join_lines(batches: Iterator[pa.RecordBatch], block_bytes: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Make one row of each run of an asset's lines: its first row, with the ``text`` of them all.
+
+    With ``block_bytes``, runs are cut between lines, so that none is more than one line longer than that.
+    """
     for batch in batches:
-        borders = pa.concat_arrays([pa.array([0], pa.int32()), pc.run_end_encode(batch["asset"]).run_ends])
+        cuts = np.append(0, pc.run_end_encode(batch["asset"]).run_ends)
+        if block_bytes:
+            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1)
+            cuts = np.union1d(cuts, np.flatnonzero(np.diff(ends // block_bytes)) + 1)
+        borders = pa.array(cuts, pa.int32())
         blocks = pc.binary_join(pa.ListArray.from_arrays(borders, batch["text"]), "\n")
         yield batch.drop_columns("text").take(borders[:-1]).append_column("text", blocks)
 
