@@ -28,3 +28,9 @@ def test_volume_is_forecast_from_light_batches(spark, store):
     scored = forecasts.forecast_volume(store.table("model"), daily_values(spark, "volume"), CUTOFF)
 
     assert scored.where("abs(predicted) < 10").count() == ASSETS * SCORED
+
+
+def test_falls_are_forecast_from_light_batches(spark, store):
+    scored = forecasts.forecast_falls(store.table("model"), daily_values(spark, "price"), CUTOFF)
+
+    assert scored.where("risk BETWEEN 0 AND 1").count() == ASSETS * (SCORED - 30)
