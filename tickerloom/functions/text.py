@@ -10,6 +10,7 @@ _CLOCK = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 # A comma and the field behind it. A quote that is never closed runs to the end of the line.
 _CSV_FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
+_SPECIAL = '[,"\r\n]'
 
 _ESCAPED_BREAKS = {"\r": r"\r", "\n": r"\n"}
 
@@ -41,7 +42,8 @@ def parse_date_of_time(text: Column) -> Column:
 
 def csv_fields(line: Column | str) -> Column:
     """Split a line at the commas outside double quotes. Fields keep their quotes and padding."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+    return F.when(F.contains(line, F.lit('"')), with_quotes).otherwise(F.split(line, ","))
 
 
 def unquote(field: Column) -> Column:
@@ -52,12 +54,15 @@ def unquote(field: Column) -> Column:
 
 def csv_line(cells: Column | str) -> Column:
     """An array of texts as one CSV line, quoted only where needed. Null cells are empty."""
+    plain = F.col(cells) if isinstance(cells, str) else cells
 
     def quoted(cell: Column) -> Column:
         doubled = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike('[,"\r\n]'), doubled).otherwise(cell)
+        return F.when(cell.rlike(_SPECIAL), doubled).otherwise(cell)
 
-    return F.array_join(F.transform(cells, quoted), ",", "")
+    # One search of the whole line spares most lines a search of each cell.
+    needs_quotes = F.array_join(cells, "").rlike(_SPECIAL)
+    return F.array_join(F.when(needs_quotes, F.transform(cells, quoted)).otherwise(plain), ",", "")
 
 
 def escape_breaks(text: Column | str) -> Column:

@@ -4,6 +4,7 @@ The files lie at fixed paths below one folder, as ``data/<market>_histories/<mar
 Each is replaced at once and none is ever removed, so a stopped run leaves every asset its old file or its new one.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from tickerloom.functions import text
 from tickerloom.jobs.files import coin_file_columns
 from tickerloom.operators import daily, drawdown
 from tickerloom.operators.anchor import latest_correlations
+from tickerloom.operators.skew import of_keys
 from tickerloom.runtime import checkpoint, in_parallel, on_all_cores
 from tickerloom.settings import ANCHOR, LOOKBACKS
 from tickerloom.sinks.asset_files import write_asset_lines
@@ -50,22 +52,30 @@ def write_coin_files(payloads: DataFrame, root: str) -> DataFrame:
 
     A pull without points leaves a file with only its header.
     """
-    pulls, skipped = _choose_pulls(coin_responses.parse_coin_pulls(on_all_cores(payloads)), "coin")
-    columns = coin_file_columns()
-    line = text.csv_line(F.array(*[value.cast("string") for value in columns.values()]))
-    quotes = daily.clean_quotes(coin_responses.coin_rows(payloads_of(payloads, pulls)))
-    headers = pulls.select("asset", F.lit(",".join(columns)).alias("text"))
-    lines = quotes.select("asset", "unix_ms", line.alias("text")).unionByName(headers, allowMissingColumns=True)
-    write_asset_lines(lines, pulls, _folder(root, "coin"), "coin", ["unix_ms"])
-    return skipped
+    columns, folder = coin_file_columns(), _folder(root, "coin")
+    header = ",".join(columns)
+    # Numbers and times never need quotes.
+    line = F.concat_ws(",", *[F.coalesce(value.cast("string"), F.lit("")) for value in columns.values()])
+
+    def write(pulls: DataFrame, are_usable: bool) -> DataFrame:
+        quotes = daily.clean_quotes(coin_responses.coin_rows(payloads_of(payloads, pulls)))
+        lines = quotes.select("asset", "unix_ms", line.alias("text"))
+        if not are_usable:
+            return write_asset_lines(lines, pulls, folder, "coin", ["unix_ms"], header)
+        titled = lines.unionByName(pulls.select("asset", F.lit(header).alias("text")), allowMissingColumns=True)
+        return write_asset_lines(titled, pulls, folder, "coin", ["unix_ms"])
+
+    return _write_latest(payloads, "coin", coin_responses.parse_coin_pulls, write)
 
 
 def write_stock_files(payloads: DataFrame, root: str) -> DataFrame:
     """The same for stocks. A symbol's file has a column for every field that its own pull holds."""
-    pulls, skipped = _choose_pulls(stock_responses.classify_stock_pulls(on_all_cores(payloads)), "stock")
-    lines = stock_responses.record_cells(payloads_of(payloads, pulls)).withColumn("text", text.csv_line("cells"))
-    write_asset_lines(lines, pulls, _folder(root, "stock"), "stock", ["trade_date", "record_no"])
-    return skipped
+
+    def write(pulls: DataFrame, _are_usable: bool) -> DataFrame:
+        lines = stock_responses.record_cells(payloads_of(payloads, pulls)).withColumn("text", text.csv_line("cells"))
+        return write_asset_lines(lines, pulls, _folder(root, "stock"), "stock", ["trade_date", "record_no"])
+
+    return _write_latest(payloads, "stock", stock_responses.classify_stock_pulls, write)
 
 
 def summarize_files(spark: SparkSession, root: str, anchor: str = ANCHOR, lookback: int = max(LOOKBACKS)) -> DataFrame:
@@ -91,13 +101,26 @@ def summarize_files(spark: SparkSession, root: str, anchor: str = ANCHOR, lookba
     return history_files.file_shapes(coins.unionByName(stocks)).join(measures, "file_path", "left")
 
 
-def _choose_pulls(classified: DataFrame, market: str) -> tuple[DataFrame, DataFrame]:
-    """The pulls to write, and the assets that have none."""
-    verdicts = checkpoint(classified.select("asset", "fetched_at", "pull_id", "status"))
-    pulls = latest_pulls(verdicts.where(f"{IS_USABLE} AND {_HAS_FILE_NAME}"))
-    skipped = verdicts.select("asset").distinct().join(pulls, "asset", "left_anti")
+def _write_latest(
+    payloads: DataFrame,
+    market: str,
+    classify: Callable[[DataFrame], DataFrame],
+    write: Callable[[DataFrame, bool], DataFrame],
+) -> DataFrame:
+    """Write each asset's latest usable pull, and return the assets that have none.
+
+    ``write`` takes pulls and whether they are known to be usable, and returns those that got a file. It is first given
+    every asset's newest pull, which is thus parsed just once. Only the assets that this leaves without a file have all
+    their pulls classified.
+    """
+    named = payloads.where(_HAS_FILE_NAME)
+    newest = checkpoint(latest_pulls(named))
+    left = checkpoint(payloads.select("asset").distinct().join(write(newest, False), "asset", "left_anti"))
+    pulls = checkpoint(latest_pulls(classify(of_keys(on_all_cores(named), left)).where(IS_USABLE)))
+    if not pulls.isEmpty():
+        write(pulls, True)
     reason = f"IF({_HAS_FILE_NAME}, 'no_usable_pull', 'bad_name') AS reason"
-    return pulls, skipped.selectExpr(f"'{market}' AS market", "asset", reason)
+    return left.join(pulls, "asset", "left_anti").selectExpr(f"'{market}' AS market", "asset", reason)
 
 
 def _folder(root: str, market: str) -> str:
@@ -106,4 +129,5 @@ def _folder(root: str, market: str) -> str:
 
 def _lines(spark: SparkSession, root: str, market: str) -> DataFrame:
     lines = history_files.folder_lines(spark, _folder(root, market), market)
-    return lines.withColumn("file_path", F.format_string(_FILE.format(market=market), "asset"))
+    before, after = map(F.lit, _FILE.format(market=market).split("%s"))
+    return lines.withColumn("file_path", F.concat(before, "asset", after))

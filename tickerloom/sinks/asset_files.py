@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.files import Location
 from tickerloom.functions import file_names
+from tickerloom.runtime import checkpoint
 from tickerloom.sinks.sheets import CSV_OPTIONS
 from tickerloom.sinks.store import Page
 from tickerloom.sources.folders import path_below
@@ -48,11 +49,11 @@ class AssetFiles:
 
 def write_asset_lines(
     lines: DataFrame, assets: DataFrame, folder: str, market: str, order_by: list[str], header: str | None = None
-) -> None:
+) -> DataFrame:
     """Stream the ``text`` of each ``asset`` into its file, nulls of ``order_by`` first, after a shared ``header``.
 
     A file takes the place of the asset's earlier one at once, and the folder's other files stay. ``assets`` names
-    the same assets as ``lines``, and should be cheaper to read.
+    at least the assets of ``lines``, and should be cheaper to read. Returns those of its rows that got a file.
     """
     target = Location(lines.sparkSession, folder)
     target.make_folder()
@@ -76,7 +77,8 @@ def write_asset_lines(
         long_names.write.mode("append").parquet(f"{folder}/{file_names.LONG_NAMES}/{market}")
 
     ordered = lines.repartition("asset").sortWithinPartitions("asset", *order_by).select(spelled, "text")
-    ordered.mapInArrow(write_files, "name STRING").write.format("noop").mode("append").save()
+    written = checkpoint(ordered.mapInArrow(write_files, "name STRING"))
+    return assets.join(written, file_names.asset_in_file_name(market) == written["name"], "left_semi")
 
 
 def _join_lines(batches: Iterator[pa.RecordBatch], block_bytes: int | None = None) -> Iterator[pa.RecordBatch]:

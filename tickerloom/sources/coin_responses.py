@@ -23,25 +23,21 @@ def series_values(pulls: DataFrame, keys: list[str], columns: list[str]) -> Data
     """Per parsed pull, one row for each timestamp that all the named series hold.
 
     Points without a timestamp are dropped, and a repeated timestamp keeps its first point.
-    One grouping does the work of joining the series.
+    One grouping does the work of joining the series. Points that share their place and timestamp, as nearly all do,
+    enter it as one row.
     """
-    chosen = F.array(*[f"response.{SERIES[column]}" for column in columns])
+    series = pulls.select(*keys, *[F.col(f"response.{SERIES[column]}").alias(column) for column in columns])
+    times = {f"{column}_ms": F.expr(f"try_cast(get(points.{column}, 0) AS BIGINT)") for column in columns}
+    first, *others = times
     points = (
-        pulls.select(*keys, F.posexplode(chosen).alias("series_no", "points"))
-        .select(*keys, "series_no", F.posexplode("points").alias("point_no", "point"))
-        .withColumn("unix_ms", F.expr("try_cast(get(point, 0) AS BIGINT)"))
+        series.select(*keys, F.posexplode(F.arrays_zip(*columns)).alias("point_no", "points"))
+        .withColumns(times | {column: F.get(f"points.{column}", 1) for column in columns})
+        .withColumn("unix_ms", F.explode(F.array(first, *[F.nullif(time, first) for time in others])))
         .where("unix_ms IS NOT NULL")
     )
-    firsts = [
-        F.expr(f"min_by(get(point, 1), IF(series_no = {number}, point_no, NULL)) AS {column}")
-        for number, column in enumerate(columns)
-    ]
-    return (
-        points.groupBy(*keys, "unix_ms")
-        .agg(*firsts, F.expr("bit_count(bit_or(shiftleft(1, series_no))) AS series_seen"))
-        .where(f"series_seen = {len(columns)}")
-        .drop("series_seen")
-    )
+    firsts = [F.expr(f"min_by({column}, IF({column}_ms = unix_ms, point_no, NULL)) AS {column}") for column in columns]
+    is_shared = F.expr(" AND ".join(f"bool_or({time} <=> unix_ms)" for time in times)).alias("is_shared")
+    return points.groupBy(*keys, "unix_ms").agg(*firsts, is_shared).where("is_shared").drop("is_shared")
 
 
 def as_history(rows: DataFrame) -> DataFrame:
@@ -51,9 +47,9 @@ def as_history(rows: DataFrame) -> DataFrame:
     )
 
 
-def coin_rows(usable_payloads: DataFrame) -> DataFrame:
-    """The history rows of usable pulls."""
-    return as_history(series_values(parse_coin_pulls(usable_payloads), ["pull_id", "asset"], list(SERIES)))
+def coin_rows(payloads: DataFrame) -> DataFrame:
+    """The history rows of the usable pulls."""
+    return as_history(series_values(parse_coin_pulls(payloads).where(IS_USABLE), ["pull_id", "asset"], list(SERIES)))
 
 
 def audit_coin_pulls(payloads: DataFrame) -> DataFrame:

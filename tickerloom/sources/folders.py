@@ -22,6 +22,7 @@ READ_ATTEMPTS = 3
 # Failed files are named to a scan by these slots, which bound the filter however many files fail.
 _SLOT = "pmod(xxhash64(file_path), 65536)"
 
+_MERGED_TASKS = 32
 _SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
 
 
@@ -38,10 +39,21 @@ def path_below(spark: SparkSession, folder: str, url: str = "_metadata.file_path
     return F.when(path.startswith(top), F.substr(path, F.lit(len(top) + 1))).otherwise(path)
 
 
-def listed_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The ``file_path`` and ``size`` of every matching file, without opening any."""
-    files = tolerant_reader(spark, pattern).format("binaryFile").load(folder)
-    sized = files.selectExpr("_metadata.file_path AS url", "length")
+def whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """A row for each matching file that is not empty. A file is opened only for its ``content``."""
+    return tolerant_reader(spark, pattern).format("binaryFile").load(folder)
+
+
+def in_few_tasks(scanned: DataFrame) -> DataFrame:
+    """Merge the tasks of a scan of small files, of which Spark gives a task a few dozen at most."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.coalesce(max(cores, scanned.rdd.getNumPartitions() // _MERGED_TASKS))
+
+
+def listed_files(files: DataFrame, folder: str) -> DataFrame:
+    """The ``file_path`` and ``size`` of every file that ``whole_files`` listed, without opening any."""
+    spark = files.sparkSession
+    sized = in_few_tasks(files.selectExpr("_metadata.file_path AS url", "_metadata.file_size AS length"))
     # A scan leaves empty files out. Their names are only in the listing, which Spark keeps on the driver in any case.
     named = small_table(spark, url=pa.array(files.inputFiles(), "string")).withColumn("length", F.lit(0))
     paths = sized.unionByName(named).groupBy(path_below(spark, folder, "url").alias("file_path"))

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from tickerloom.files import Location
 from tickerloom.functions import file_names, text
 from tickerloom.runtime import checkpoint
-from tickerloom.sources.folders import UNREADABLE, listed_files, path_below, read_with_retries, tolerant_reader
+from tickerloom.sources.folders import (
+    UNREADABLE,
+    in_few_tasks,
+    listed_files,
+    path_below,
+    read_with_retries,
+    tolerant_reader,
+    whole_files,
+)
 
 MARKETS = ("coin", "stock")
 FOLDER = "data/{market}_histories"
@@ -26,6 +34,9 @@ _AT_ANY_DEPTH = r"(?:\A|/)(coin|stock)_history_24h_([^/]+)\.csv\z"
 # Spark drops a byte order mark, so a file's lines can fall short of its size by this much.
 _MARK_BYTES = 3
 
+# Files up to this size are read in one piece. It holds some ten years of daily quotes.
+WHOLE_FILE_BYTES = 1 << 18
+
 
 def file_pattern(market: str) -> str:
     return f"{market}_history_24h_?*.csv"
@@ -67,18 +78,51 @@ def archive_lines(history_files: DataFrame, market: str | None = None) -> DataFr
 def folder_lines(spark: SparkSession, folder: str, market: str | None = None) -> DataFrame:
     """Lines of the files ``<market>_history_24h_<asset>.csv`` anywhere below a folder, or of every file there.
 
-    Large files are read in splits by many tasks. A line's number is its place within its split plus the number of
-    lines in the splits before. A file whose lines do not add up to its size failed in some split, and is read again.
-    If it fails every time it is unreadable, and none of its lines count. Stray files are never opened.
+    Small files are read whole, so their lines need no shuffle to find their number and header. Large files are read in
+    splits by many tasks. A line's number is its place within its split plus the number of lines in the splits before.
+    A file whose lines do not add up to its size failed somewhere, and is read again. If it fails every time it is
+    unreadable, and none of its lines count. Stray files are never opened.
     """
-    files = with_asset(listed_files(spark, folder, file_pattern(market) if market else "*"), folder)
-    scanned = tolerant_reader(spark, file_pattern(market or "{coin,stock}")).text(folder, lineSep="\n")
-    named = scanned.withColumn("file_path", path_below(spark, folder))
-    return read_with_retries(lambda chosen: _read_lines(named.where(chosen), files.where(chosen), folder))
+    listing = whole_files(spark, folder, file_pattern(market) if market else "*")
+    files = with_asset(listed_files(listing, folder), folder)
+    small_files, large_files = files.where(f"size <= {WHOLE_FILE_BYTES}"), files.where(f"size > {WHOLE_FILE_BYTES}")
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    small, large = listing.where(~is_large).withColumn("file_path", path_below(spark, folder)), None
+    if not listing.where(is_large).select("length").isEmpty():
+        scanned = tolerant_reader(spark, file_pattern(market or "{coin,stock}")).text(folder, lineSep="\n")
+        large = scanned.where(is_large).withColumn("file_path", path_below(spark, folder))
+
+    def attempt(chosen: Column) -> tuple[DataFrame, DataFrame]:
+        if large is None:
+            return _read_whole(small.where(chosen), small_files.where(chosen), folder)
+        lines, failed = _read_lines(large.where(chosen), large_files.where(chosen), folder)
+        more_lines, more_failed = _read_whole(small.where(chosen), small_files.where(chosen), folder)
+        return lines.unionByName(more_lines), failed.unionByName(more_failed)
+
+    return read_with_retries(attempt)
+
+
+def _read_whole(scanned: DataFrame, files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """One attempt at some small files: the rows of all but the unreadable ones, and the rows of those."""
+    opened = scanned.where(F.col("file_path").rlike(_AT_ANY_DEPTH)).where("length(content) = _metadata.file_size")
+    unmarked = f"IF(startswith(content, X'EFBBBF'), substr(content, {_MARK_BYTES + 1}), content)"
+    read = opened.selectExpr("file_path", f"string({unmarked}) AS csv_text").where("csv_text != ''")
+    texts = checkpoint(with_asset(in_few_tasks(read), folder))
+
+    is_empty = F.col("size") == 0
+    missed = files.join(texts, "file_path", "left_anti").withColumn("flaw", _flaw(~is_empty, is_empty))
+    ended = F.expr(r"IF(endswith(csv_text, '\n'), csv_text, concat(csv_text, '\n'))")
+    numbered = (
+        texts.select(*_FILE, F.split(F.replace(ended, F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"))
+        .withColumns({"flaw": F.lit(None).cast("string"), "header": text.csv_fields(F.get("lines", 0))})
+        .selectExpr(*_FILE, "flaw", "header", "posexplode(slice(lines, 1, size(lines) - 1)) AS (place, line)")
+        .selectExpr(*_FILE, "flaw", "header", "place + 1L AS line_no", "line")
+    )
+    return _apart_from_failed(numbered, checkpoint(missed.selectExpr(*_FILE, "flaw", "1L AS line_no")))
 
 
 def _read_lines(scanned: DataFrame, files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """One attempt at some listed files: the rows of all but the unreadable ones, and the rows of those."""
+    """The same for large files, in splits."""
     lines = checkpoint(
         scanned.select(
             F.expr("_metadata.file_path AS url"),
@@ -114,6 +158,10 @@ def _read_lines(scanned: DataFrame, files: DataFrame, folder: str) -> tuple[Data
     flawed = splits.where("flaw IS NOT NULL").selectExpr(*_FILE, "flaw", "1L AS line_no").distinct()
     sound = lines.join(splits.where("flaw IS NULL"), ["url", "split"])
     numbered = sound.selectExpr(*_FILE, "flaw", "header", "serial + offset AS line_no", "line")
+    return _apart_from_failed(numbered, flawed)
+
+
+def _apart_from_failed(numbered: DataFrame, flawed: DataFrame) -> tuple[DataFrame, DataFrame]:
     has_failed = F.col("flaw") == UNREADABLE
     return numbered.unionByName(flawed.where(~has_failed), allowMissingColumns=True), flawed.where(has_failed)
 
@@ -218,5 +266,6 @@ def _flaw(is_unreadable: Column, is_empty: Column) -> Column:
 
 def _with_reason(typed: DataFrame, reason: Column) -> DataFrame:
     """Add the reason. Good lines lose their text."""
-    judged = typed.withColumn("reason", F.coalesce("flaw", reason))
+    # A filter on the reason cannot be pushed through a generator, where it would split and parse each line again.
+    judged = typed.withColumn("reason", F.explode(F.array(F.coalesce("flaw", reason))))
     return judged.withColumn("line", F.expr("nvl2(reason, line, NULL)")).drop("flaw", "header", "fields")
