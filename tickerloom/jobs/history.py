@@ -61,16 +61,26 @@ class History:
         if not journal.exists():
             return table.rows_of(assets)
         appended, is_pull = journal.rows_of(assets), F.isnull(self.time)
-        newer = checkpoint(self._outranking(appended.where(is_pull), assets))
-        streamed = self.as_stored(of_keys(appended.where(~is_pull), newer.select("pull_id")).distinct())
+        pulls = checkpoint(appended.where(is_pull).select(*PULL))
+        newer = checkpoint(self._outranking(pulls, assets))
+        rows = of_keys(appended.where(~is_pull), newer.select("pull_id"))
+        # No folder of the journal holds a row twice, so rows repeat only if their pull does.
+        is_each_once = pulls.groupBy("pull_id").count().where("count > 1").isEmpty()
+        streamed = self.as_stored(rows if is_each_once else rows.distinct())
         if not table.exists():
             return streamed
-        kept = of_keys(table.rows_of(assets), newer.select("asset"), keep=False)
+        if assets is None:
+            kept = of_keys(table.read(), newer.select("asset"), keep=False)
+        else:
+            kept = table.rows_of(checkpoint(assets.join(newer, "asset", "left_anti")))
         return kept.unionByName(streamed, allowMissingColumns=True)
 
-    def append(self, pulls: DataFrame, rows: DataFrame) -> None:
-        """Add pulls and their rows to the journal, in any order and however often."""
-        self.journal().append(rows.unionByName(pulls, allowMissingColumns=True))
+    def append(self, pulls: DataFrame, rows: DataFrame, is_reduced: bool = False) -> None:
+        """Add pulls and their rows to the journal, in any order and however often.
+
+        ``is_reduced`` says that there is one pull per asset, with only its own rows and each of them once.
+        """
+        self.journal().append(rows.unionByName(pulls, allowMissingColumns=True), is_reduced)
 
     def unseen(self, payloads: DataFrame) -> DataFrame:
         """The payloads that no refresh has recorded yet."""

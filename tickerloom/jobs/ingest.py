@@ -78,10 +78,11 @@ def append_coin_pulls(history: History, payloads: DataFrame) -> None:
     with cached(verdicts_of(coin_responses.parse_coin_pulls(on_all_cores(payloads)))) as verdicts:
         pulls = latest_pulls(verdicts.where(IS_USABLE))
         chosen = coin_responses.parse_coin_pulls(payloads_of(payloads, pulls))
+        rows = coin_responses.series_values(chosen, PULL, list(coin_responses.SERIES))
         in_parallel(
             payloads.sparkSession,
             partial(quarantine_pulls, history.store, "coin", verdicts),
-            partial(history.append, pulls, coin_responses.series_values(chosen, PULL, list(coin_responses.SERIES))),
+            partial(history.append, pulls, rows, is_reduced=True),
         )
 
 

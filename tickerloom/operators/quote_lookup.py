@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.times import HOUR_MS
 from tickerloom.operators.daily import QUOTE_VALUES, whole_quote
 from tickerloom.operators.ranking import ROWS_PER_TASK, split_crowded_blocks
-from tickerloom.operators.skew import thinned
+from tickerloom.operators.skew import hot_keys, thinned
 from tickerloom.runtime import checkpoint
 
 
@@ -19,10 +19,13 @@ def last_quotes(quotes: DataFrame) -> DataFrame:
 def numbered_quotes(quotes: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each distinct quote with its ``block`` of time, and its ``place`` among its coin's quotes there, in one shuffle.
 
-    A block is an hour. Only an hour that is too crowded for a task is first sorted into smaller blocks.
+    A coin that fits in a task is one block, so blocks are far fewer than quotes. A busier coin has a block per hour.
+    Only an hour that is too crowded for a task is first sorted into smaller blocks.
     """
-    hours = quotes.selectExpr("asset", f"unix_ms DIV {HOUR_MS} AS block", "unix_ms", "row_id", *QUOTE_VALUES)
-    timed = split_crowded_blocks(hours, "asset", "block", ["unix_ms", "row_id"], rows_per_task)
+    busy = [asset for asset, _ in hot_keys(quotes, "asset", rows_per_task).collect()]
+    block = F.when(F.col("asset").isin(busy), F.expr(f"unix_ms DIV {HOUR_MS}")).when(F.isnotnull("unix_ms"), 0)
+    blocks = quotes.select("asset", block.alias("block"), "unix_ms", "row_id", *QUOTE_VALUES)
+    timed = split_crowded_blocks(blocks, "asset", "block", ["unix_ms", "row_id"], rows_per_task) if busy else blocks
     place = F.row_number().over(Window.partitionBy("asset", "block").orderBy("unix_ms", "row_id")).cast("bigint") - 1
     return timed.repartition("asset", "block").distinct().select("asset", "block", place.alias("place"), *QUOTE_VALUES)
 

@@ -314,8 +314,9 @@ class Journal(Partitioned):
         """The content, or that of some keys."""
         return self._reduce(self.rows_of(keys))
 
-    def append(self, rows: DataFrame) -> None:
-        self._add(rows, in_place_of=[])
+    def append(self, rows: DataFrame, is_reduced: bool = False) -> None:
+        """Add rows. With ``is_reduced``, ``reduce`` would leave them as they are, and is spared."""
+        self._add(rows if is_reduced else self._reduce(rows), in_place_of=[])
         sizes = self._state["sizes"]
         newest = [*sizes][-1:]
         for folder in reversed([*sizes][:-1]):
@@ -324,10 +325,11 @@ class Journal(Partitioned):
             newest.append(folder)
         if len(newest) >= _MERGE_WIDTH:
             merged = tuple(f"{self.path}/{folder}" for folder in newest)
-            self._add(self._read([folder for folder in self.folders() if folder.startswith(merged)]), newest)
+            stored = self._read([folder for folder in self.folders() if folder.startswith(merged)])
+            self._add(self._reduce(stored), newest)
 
-    def _add(self, rows: DataFrame, in_place_of: list[str]) -> None:
-        folder, reduced = self._new_folder(), self._reduce(rows)
+    def _add(self, reduced: DataFrame, in_place_of: list[str]) -> None:
+        folder = self._new_folder()
         parts = {
             part: [name for name in folders if not name.startswith(tuple(in_place_of))]
             for part, folders in self._extended(self._write_files(reduced, folder)).items()
